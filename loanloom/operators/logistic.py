@@ -1,0 +1,122 @@
+"""Many L2-penalised logistic regressions, fitted together by Newton's method.
+
+Spark ML fits one model at a time and reads the rows once per L-BFGS step. Credit models are
+narrow, so a task can afford to return curvature along with the gradient. Fewer than ten passes
+then reach the minimum, and all folds, penalties or products share those passes.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+
+MAX_ITERATIONS = 300
+# A fit ends when a further step promises less than this share of the objective.
+TOLERANCE = 1e-9
+
+
+@dataclass(frozen=True)
+class Problem:
+    """Minimise ``|w|^2 / 2 + c * sum(class weight * log loss)`` over the rows of one sample."""
+
+    sample: int
+    width: int
+    c: float = 1.0
+    class_weights: tuple[float, float] = (1.0, 1.0)
+
+
+@dataclass
+class Solution:
+    """``weights`` starts with the intercept, which is not penalised."""
+
+    weights: np.ndarray
+    objective: float = np.inf
+    iterations: int = 0
+    converged: bool = False
+
+
+def minimise(
+    rows: DataFrame, problems: Sequence[Problem], max_iterations: int = MAX_ITERATIONS
+) -> list[Solution]:
+    """Solve each problem over sparse rows of ``sample, label, positions, values``.
+
+    Labels lie between 0 and 1. The two arrays have the same length in every row; positions
+    count from 1, and 0 marks an unused entry.
+    """
+    solutions = [Solution(np.zeros(problem.width + 1)) for problem in problems]
+    trials = {number: solution.weights for number, solution in enumerate(solutions)}
+    rows = rows.select("sample", "label", "positions", "values").persist()
+    try:
+        for _ in range(max_iterations):
+            if not trials:
+                break
+            sums = _sum_over_rows(rows, problems, trials)
+            steps = {n: _advance(solutions[n], problems[n], trials[n], sums[n]) for n in trials}
+            trials = {number: trial for number, trial in steps.items() if trial is not None}
+    finally:
+        rows.unpersist()
+    return solutions
+
+
+def _advance(
+    best: Solution, problem: Problem, trial: np.ndarray, sums: np.ndarray
+) -> np.ndarray | None:
+    """Keep the trial if it is better; return the weights to try next, or None when done."""
+    size = len(trial)
+    penalised = np.r_[0.0, np.ones(size - 1)]
+    objective = problem.c * sums[0] + (penalised * trial) @ trial / 2
+    best.iterations += 1
+    if objective > best.objective:
+        return (best.weights + trial) / 2
+    gradient = problem.c * sums[1 : size + 1] + penalised * trial
+    curvature = problem.c * sums[size + 1 :].reshape(size, size) + np.diag(penalised)
+    step = np.linalg.solve(curvature, gradient)
+    best.weights, best.objective = trial, float(objective)
+    best.converged = bool(gradient @ step / 2 <= TOLERANCE * max(objective, 1.0))
+    return None if best.converged else trial - step
+
+
+def _sum_over_rows(
+    rows: DataFrame, problems: Sequence[Problem], trials: dict[int, np.ndarray]
+) -> dict[int, np.ndarray]:
+    """Per problem: the weighted loss, its gradient and its curvature, in one flat vector."""
+    by_sample = defaultdict(list)
+    for number, weights in trials.items():
+        by_sample[problems[number].sample].append((number, weights, problems[number].class_weights))
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(float)
+        for batch in filter(len, batches):
+            samples, labels = batch["sample"].to_numpy(), batch["label"].to_numpy()
+            positions = batch["positions"].flatten().to_numpy().reshape(len(batch), -1)
+            values = batch["values"].flatten().to_numpy().reshape(len(batch), -1)
+            for sample in by_sample.keys() & set(np.unique(samples)):
+                chosen, fits = samples == sample, by_sample[sample]
+                y = labels[chosen]
+                x = np.zeros((len(y), len(fits[0][1])))
+                np.put_along_axis(x, positions[chosen], values[chosen], axis=1)
+                x[:, 0] = 1.0
+                for number, weights, (weight_0, weight_1) in fits:
+                    say = weight_0 + (weight_1 - weight_0) * y
+                    z = x @ weights
+                    loss_if_0, loss_if_1 = np.logaddexp(0, z), np.logaddexp(0, -z)
+                    loss = say @ (y * loss_if_1 + (1 - y) * loss_if_0)
+                    gradient = (say * (np.exp(-loss_if_1) - y)) @ x
+                    scaled = x * np.sqrt(say * np.exp(-loss_if_0 - loss_if_1))[:, None]
+                    sums[number] += np.r_[loss, gradient, (scaled.T @ scaled).ravel()]
+        if sums:
+            yield pa.record_batch({"problem": list(sums), "sums": list(sums.values())})
+
+    totals = (
+        rows.mapInArrow(sum_partition, "problem bigint, sums array<double>")
+        .groupBy("problem")
+        .agg(Summarizer.sum(array_to_vector("sums")))
+    )
+    return {number: vector.toArray() for number, vector in totals.collect()}
