@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.plans.evaluation import calibration, classification, discrimination, monitoring
 from loanloom.schemas import CLIENTS, LOANS, SCORE_UPLOADS, SCORES
-from loanloom.sources.extract import Extract
+from loanloom.sources.warehouse import open_tables
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,28 +44,28 @@ def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking quality and error rates by client and product segment."""
-    clients = Extract(spark, data_dir).read(CLIENTS)
+    clients = open_tables(spark, data_dir).read(CLIENTS)
     scored = _scored(spark, data_dir).join(clients, "client_id", "left")
     return discrimination.segment_quality(scored)
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate ROC-AUC and Kolmogorov-Smirnov distance of every outside scoring run."""
-    extract = Extract(spark, data_dir)
-    latest = monitoring.latest_uploads(extract.read(SCORE_UPLOADS))
-    scored = discrimination.scored_loans(extract.read(LOANS), latest)
+    tables = open_tables(spark, data_dir)
+    latest = monitoring.latest_uploads(tables.read(SCORE_UPLOADS))
+    scored = discrimination.scored_loans(tables.read(LOANS), latest)
     return discrimination.sketched_quality(scored, "run_no")
 
 
 def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each run's score distribution is from the staged one."""
-    extract = Extract(spark, data_dir)
-    return monitoring.stability(extract.read(SCORE_UPLOADS), extract.read(SCORES))
+    tables = open_tables(spark, data_dir)
+    return monitoring.stability(tables.read(SCORE_UPLOADS), tables.read(SCORES))
 
 
 def score_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between score bands from each run to the next."""
-    return monitoring.migration(Extract(spark, data_dir).read(SCORE_UPLOADS))
+    return monitoring.migration(open_tables(spark, data_dir).read(SCORE_UPLOADS))
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,5 +85,5 @@ def pd_isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    extract = Extract(spark, data_dir)
-    return discrimination.scored_loans(extract.read(LOANS), extract.read(SCORES))
+    tables = open_tables(spark, data_dir)
+    return discrimination.scored_loans(tables.read(LOANS), tables.read(SCORES))

@@ -17,8 +17,7 @@ from loanloom.schemas import (
     PAYMENTS,
     SCORE_REQUESTS,
 )
-from loanloom.sources.extract import Extract
-from loanloom.sources.warehouse import open_trial
+from loanloom.sources.warehouse import open_tables, open_trial
 
 
 def pay_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,34 +36,34 @@ def pay_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pay_features_lenient_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of the delivered payments when offsets like ``-412.0`` are read as well."""
-    return repayment.lenient_features(Extract(spark, data_dir).read(PAYMENT_FEED))
+    return repayment.lenient_features(open_tables(spark, data_dir).read(PAYMENT_FEED))
 
 
 def pay_features_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features over the last 90, 180, 365 and 730 days before the application."""
-    return repayment.lookback_features(Extract(spark, data_dir).read(PAYMENTS))
+    return repayment.lookback_features(open_tables(spark, data_dir).read(PAYMENTS))
 
 
 def instalment_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every instalment with its loan's running arrears."""
-    return delinquency.arrears(Extract(spark, data_dir).read(PAYMENTS))
+    return delinquency.arrears(open_tables(spark, data_dir).read(PAYMENTS))
 
 
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's transition rates between delinquency buckets."""
-    extract = Extract(spark, data_dir)
-    return delinquency.roll_rates(extract.read(PAYMENTS), extract.read(LOANS))
+    tables = open_tables(spark, data_dir)
+    return delinquency.roll_rates(tables.read(PAYMENTS), tables.read(LOANS))
 
 
 def delinquency_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's runs of late instalments, and whether it recovered."""
-    return delinquency.spells(Extract(spark, data_dir).read(PAYMENTS))
+    return delinquency.spells(open_tables(spark, data_dir).read(PAYMENTS))
 
 
 def delinquency_onset_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's survival curve until a first delay of 30 days."""
-    extract = Extract(spark, data_dir)
-    return delinquency.onset_curve(extract.read(PAYMENTS), extract.read(LOANS))
+    tables = open_tables(spark, data_dir)
+    return delinquency.onset_curve(tables.read(PAYMENTS), tables.read(LOANS))
 
 
 def numeric_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +93,9 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the applicants to be scored are from the stored loans, feature by feature."""
-    requests = Extract(spark, data_dir).read(SCORE_REQUESTS).distinct()
+    requests = open_tables(spark, data_dir).read(SCORE_REQUESTS).distinct()
     return screening.drift(_dataset(spark, data_dir), requests)
 
 
 def _dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MODEL_DATASET.over(Extract(spark, data_dir))
+    return MODEL_DATASET.over(open_tables(spark, data_dir))

@@ -24,27 +24,26 @@ from loanloom.schemas import (
     SCORE_REQUESTS,
     SCORES,
 )
-from loanloom.sources.extract import Extract
-from loanloom.sources.warehouse import Warehouse, open_trial
+from loanloom.sources.warehouse import Tables, Warehouse, open_tables, open_trial
 
 ENCODING_TERMS = replace(MODEL_TERMS, name="encoding_terms")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which loans are held out: a quarter, in the classes' exact proportions."""
-    return training.split_of(Extract(spark, data_dir).read(LOANS))
+    return training.split_of(open_tables(spark, data_dir).read(LOANS))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that give defaults and other loans the same say in training."""
-    loans = Extract(spark, data_dir).read(LOANS)
+    loans = open_tables(spark, data_dir).read(LOANS)
     return fitting.class_weights(loans.select(*named(defaulted=risk.defaulted("status_default"))))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's model input, under an encoding that is learnt from all loans and stored."""
-    extract, warehouse = open_trial(spark, data_dir)
-    dataset = MODEL_DATASET.over(extract)
+    tables, warehouse = open_tables(spark, data_dir), Warehouse.trial(spark)
+    dataset = MODEL_DATASET.over(tables)
     rows = fitting.labelled(dataset)
     encoding = learn_encoding(rows, Features.of(dataset))
     warehouse.table(ENCODING_TERMS).replace(Scorecard(encoding.terms).to_frame(spark), "all loans")
@@ -53,7 +52,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pd_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the default model on all loans; no rows if they lack a class."""
-    fit = _fit_all_loans(Extract(spark, data_dir))
+    fit = _fit_all_loans(open_tables(spark, data_dir))
     if fit is None:
         return spark.createDataFrame([], "term string, weight double, objective double")
     terms = fit.model.to_frame(spark)
@@ -70,7 +69,7 @@ def pd_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pd_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's quality on the held-out loans; no rows if the training loans lack a class."""
-    split = SplitDataset.of(MODEL_DATASET.over(Extract(spark, data_dir)))
+    split = SplitDataset.of(MODEL_DATASET.over(open_tables(spark, data_dir)))
     try:
         return holdout_summary(split.fit().model.score(split.rows))
     except MissingClass:
@@ -79,13 +78,13 @@ def pd_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pd_model_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a model, then score the applicants with the copy that storage gives back."""
-    extract, warehouse = Extract(spark, data_dir), Warehouse.trial(spark)
-    fit = _fit_all_loans(extract)
+    tables, warehouse = open_tables(spark, data_dir), Warehouse.trial(spark)
+    fit = _fit_all_loans(tables)
     if fit is None:
         return spark.createDataFrame([], "request_id bigint, n_unseen int, pd_score double")
     fit.model.save(warehouse, "all loans")
     model = Scorecard.load(warehouse.reopened())
-    answers = model.score(extract.read(SCORE_REQUESTS)).select(
+    answers = model.score(tables.read(SCORE_REQUESTS)).select(
         "request_id", *named(n_unseen=model.count_unknown(CATEGORICAL_FEATURES)), "pd_score"
     )
     return answers.dropDuplicates(["request_id"])
@@ -93,37 +92,37 @@ def pd_model_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's score and predicted outcome under the saved model."""
-    extract = Extract(spark, data_dir)
-    scored = Scorecard.load(extract).score(MODEL_DATASET.over(extract))
+    tables = open_tables(spark, data_dir)
+    scored = Scorecard.load(tables).score(MODEL_DATASET.over(tables))
     return scored.select("loan_id", "pd_score", *named(predicted_default=f"int({risk.flagged()})"))
 
 
 def score_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three features that raise each loan's risk most under the saved model."""
-    extract = Extract(spark, data_dir)
-    return explaining.reason_codes(MODEL_DATASET.over(extract), Scorecard.load(extract))
+    tables = open_tables(spark, data_dir)
+    return explaining.reason_codes(MODEL_DATASET.over(tables), Scorecard.load(tables))
 
 
 def pd_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking quality that the saved model loses when each feature is shuffled."""
-    extract = Extract(spark, data_dir)
-    return explaining.permutation_importance(MODEL_DATASET.over(extract), Scorecard.load(extract))
+    tables = open_tables(spark, data_dir)
+    return explaining.permutation_importance(MODEL_DATASET.over(tables), Scorecard.load(tables))
 
 
 def pd_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-fold cross-validation of three penalties, with the best one marked."""
-    folds = alternatives.cross_validate(MODEL_DATASET.over(Extract(spark, data_dir)))
+    folds = alternatives.cross_validate(MODEL_DATASET.over(open_tables(spark, data_dir)))
     return folds.withColumn("c", folds.c.cast("decimal(3,2)"))
 
 
 def pd_models_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's score under its product's own model, where the product has enough history."""
-    return alternatives.score_by_product(MODEL_DATASET.over(Extract(spark, data_dir)))
+    return alternatives.score_by_product(MODEL_DATASET.over(open_tables(spark, data_dir)))
 
 
 def pd_boosted_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic and boosted-tree scores side by side; no rows if training lacks a class."""
-    split = SplitDataset.of(MODEL_DATASET.over(Extract(spark, data_dir)))
+    split = SplitDataset.of(MODEL_DATASET.over(open_tables(spark, data_dir)))
     try:
         return alternatives.boosted_challenger(split)
     except MissingClass:
@@ -135,10 +134,10 @@ def pd_boosted_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lgd_ead_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected loss with a learnt loss given default and exposure for each loan."""
-    extract = Extract(spark, data_dir)
-    return severity.modelled_expected_loss(*map(extract.read, (CLIENTS, LOANS, PAYMENTS, SCORES)))
+    tables = open_tables(spark, data_dir)
+    return severity.modelled_expected_loss(*map(tables.read, (CLIENTS, LOANS, PAYMENTS, SCORES)))
 
 
-def _fit_all_loans(extract: Extract) -> fitting.Fit | None:
-    dataset = MODEL_DATASET.over(extract)
+def _fit_all_loans(tables: Tables) -> fitting.Fit | None:
+    dataset = MODEL_DATASET.over(tables)
     return fitting.fit_model(fitting.labelled(dataset), Features.of(dataset))

@@ -19,8 +19,7 @@ from loanloom.functions.conversions import finite
 from loanloom.functions.sql_text import literal, lookup, named, pick
 from loanloom.plans.features.distributions import Features
 from loanloom.schemas import MODEL_TERMS
-from loanloom.sources.extract import Extract
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.warehouse import Tables, Warehouse
 
 INTERCEPT, NUMERIC, CATEGORY = "intercept", "numeric", "category"
 
@@ -57,8 +56,10 @@ class Scorecard:
     terms: tuple[Term, ...] = ()
 
     @classmethod
-    def load(cls, source: Extract | Warehouse) -> Scorecard:
+    def load(cls, source: Tables) -> Scorecard:
         rows = collect_terms(source.read(MODEL_TERMS), "term")
+        if not rows:
+            raise LookupError("there is no saved model; train one first")
         return cls(tuple(Term(**row.asDict()) for row in rows))
 
     def save(self, warehouse: Warehouse, label: str) -> None:

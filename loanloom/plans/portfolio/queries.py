@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.plans.modelling import training
 from loanloom.plans.portfolio import publishing, reports, scheduled
 from loanloom.plans.warehouse import views
-from loanloom.plans.warehouse.queries import FIRST_LOAD, build_from_feeds
+from loanloom.plans.warehouse.build import build_from_feeds
 from loanloom.schemas import CLIENTS, LANDING_FILES, LOANS, PAYMENTS, SCORE_UPLOADS, SCORES
 from loanloom.sources.database import Database
 from loanloom.sources.extract import Extract
-from loanloom.sources.warehouse import Warehouse, open_trial
+from loanloom.sources.warehouse import Tables, Warehouse, open_tables, open_trial
+
+RUN_ID = "run-1"
 
 
 def files_to_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from delivered files to each loan's expected loss, starting with an empty warehouse."""
     warehouse = Warehouse.trial(spark)
-    losses = scheduled.run_all(Extract(spark, data_dir).path(LANDING_FILES), warehouse, FIRST_LOAD)
+    losses = scheduled.run_all(Extract(spark, data_dir).path(LANDING_FILES), warehouse, RUN_ID)
     return (
         losses.join(training.split_of(warehouse.read(LOANS)), "loan_id")
         .join(views.LOAN_PAY_FEATURES.read(warehouse), "loan_id", "left")
@@ -32,7 +34,7 @@ def new_application_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feeds, then score and stage just the new loans with the saved model."""
     extract, warehouse = open_trial(spark, data_dir)
     build_from_feeds(extract, warehouse)
-    return scheduled.score_new_loans(warehouse, FIRST_LOAD)
+    return scheduled.score_new_loans(warehouse, RUN_ID)
 
 
 def scores_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,7 @@ def scores_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scores_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload the staged scores to a database twice, the second replacing the first; read them."""
-    scores, database = Extract(spark, data_dir).read(SCORES), Database.from_settings(spark)
+    scores, database = open_tables(spark, data_dir).read(SCORES), Database.from_settings(spark)
     database.replace_scores(scores, SCORES.name)
     database.replace_scores(scores, SCORES.name)
     return database.read(SCORES.name, SCORES.key, database.even_cuts(scores, SCORES.key))
@@ -62,26 +64,26 @@ def scored_dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_risk_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten loans most likely to default, with all their features."""
-    return reports.top_risk(Extract(spark, data_dir))
+    return reports.top_risk(open_tables(spark, data_dir))
 
 
 def expected_loss_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposure, expected loss and score coverage by product, region rating and education."""
-    return reports.cube(_exposures_with_clients(Extract(spark, data_dir)))
+    return reports.cube(_exposures_with_clients(open_tables(spark, data_dir)))
 
 
 def expected_loss_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All loans ranked by expected loss, with the share of it that they carry together."""
-    extract = Extract(spark, data_dir)
-    return reports.concentration(reports.exposures(extract.read(LOANS), extract.read(SCORES)))
+    tables = open_tables(spark, data_dir)
+    return reports.concentration(reports.exposures(tables.read(LOANS), tables.read(SCORES)))
 
 
 def segment_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's ten performing loans with the highest expected loss."""
-    extract = Extract(spark, data_dir)
-    return reports.watchlist(_exposures_with_clients(extract), extract.read(PAYMENTS))
+    tables = open_tables(spark, data_dir)
+    return reports.watchlist(_exposures_with_clients(tables), tables.read(PAYMENTS))
 
 
-def _exposures_with_clients(extract: Extract) -> DataFrame:
-    exposed = reports.exposures(extract.read(LOANS), extract.read(SCORES))
-    return exposed.join(extract.read(CLIENTS), "client_id", "left")
+def _exposures_with_clients(tables: Tables) -> DataFrame:
+    exposed = reports.exposures(tables.read(LOANS), tables.read(SCORES))
+    return exposed.join(tables.read(CLIENTS), "client_id", "left")

@@ -14,9 +14,8 @@ from loanloom.operators.skew import narrowed
 from loanloom.plans.features.repayment import pay_features
 from loanloom.plans.warehouse.views import PD_SCORES
 from loanloom.schemas import LOANS, SCORES
-from loanloom.sources.extract import Extract
 from loanloom.sources.storage import materialize
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.warehouse import Tables
 
 TOP_LOANS = 10
 CUBE_DIMENSIONS = ("product_type", "region_rating", "education")
@@ -30,7 +29,7 @@ def exposures(
     return scored.select("*", *named(el=risk.expected_loss("pd_score", "principal", lgd)))
 
 
-def top_risk(source: Extract | Warehouse, k: int = TOP_LOANS) -> DataFrame:
+def top_risk(source: Tables, k: int = TOP_LOANS) -> DataFrame:
     """The score view's ``k`` highest-scoring rows, with their ``risk_rank``.
 
     The ids are picked from loans and scores alone. As a filter they then reach the scan of the

@@ -72,8 +72,6 @@ def score_new_loans(
     appended is read: the cost follows the new business, not the history.
     """
     model = Scorecard.load(warehouse)
-    if not model.terms:
-        raise LookupError("the warehouse has no saved model; train one first")
     dataset = views.MODEL_DATASET.over(
         warehouse,
         loans=warehouse.table(LOANS).added_by(load_id),

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from loanloom.plans.warehouse import applications, views
 from loanloom.plans.warehouse.payments import MatchRules, new_payments, with_payment_ids
 from loanloom.plans.warehouse.typed_rows import TypingRules, typed_applications, typed_payments
-from loanloom.schemas import CLIENTS, LOANS, PAYMENTS, TableSpec
+from loanloom.schemas import APPLICATION_FEED, CLIENTS, LOANS, PAYMENT_FEED, PAYMENTS, TableSpec
+from loanloom.sources.extract import Extract
 from loanloom.sources.storage import materialize
 from loanloom.sources.warehouse import Warehouse
 
@@ -92,3 +93,8 @@ def build_warehouse(
     ApplicationLoad(warehouse, raw_applications, load_id, typing, strict).run()
     load_payments(warehouse, typed_payments(raw_payments, typing), load_id, matching)
     return views.MODEL_DATASET.read(warehouse)
+
+
+def build_from_feeds(feeds: Extract, warehouse: Warehouse, load_id: str) -> DataFrame:
+    raw = feeds.read(APPLICATION_FEED), feeds.read(PAYMENT_FEED)
+    return build_warehouse(warehouse, *raw, load_id)

@@ -15,7 +15,7 @@ from loanloom.plans.warehouse import applications, audits, strict, views
 from loanloom.plans.warehouse.backfill import backfill
 from loanloom.plans.warehouse.build import (
     ApplicationLoad,
-    build_warehouse,
+    build_from_feeds,
     load_payments,
     payments_to_insert,
 )
@@ -31,19 +31,14 @@ from loanloom.schemas import (
     TableSpec,
 )
 from loanloom.sources.extract import Extract
-from loanloom.sources.warehouse import Warehouse, open_trial
+from loanloom.sources.warehouse import Warehouse, open_tables, open_trial
 
 FIRST_LOAD, SECOND_LOAD = "load-1", "load-2"
 
 
-def build_from_feeds(extract: Extract, warehouse: Warehouse, load_id: str = FIRST_LOAD) -> DataFrame:
-    feeds = extract.read(APPLICATION_FEED), extract.read(PAYMENT_FEED)
-    return build_warehouse(warehouse, *feeds, load_id)
-
-
 def warehouse_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both feeds and return the modelling view over stored and new loans."""
-    return build_from_feeds(*open_trial(spark, data_dir))
+    return build_from_feeds(*open_trial(spark, data_dir), FIRST_LOAD)
 
 
 def warehouse_load_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +99,8 @@ def warehouse_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     extract, warehouse = open_trial(spark, data_dir)
     _application_load(extract, warehouse).run()
     warehouse.table(PAYMENTS).stage(payments_to_insert(warehouse, _payments(extract)))
-    build_from_feeds(extract, warehouse.reopened())
-    build_from_feeds(extract, warehouse.reopened())
+    build_from_feeds(extract, warehouse.reopened(), FIRST_LOAD)
+    build_from_feeds(extract, warehouse.reopened(), FIRST_LOAD)
     return audits.payments_per_loan(warehouse.read(LOANS), warehouse.read(PAYMENTS))
 
 
@@ -147,8 +142,8 @@ def ignored_application_changes(spark: SparkSession, data_dir: str) -> DataFrame
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve checks of the stored tables' keys, parents, coverage and repeats."""
-    extract = Extract(spark, data_dir)
-    return audits.integrity(*map(extract.read, (CLIENTS, LOANS, PAYMENTS, SCORES)))
+    tables = open_tables(spark, data_dir)
+    return audits.integrity(*map(tables.read, (CLIENTS, LOANS, PAYMENTS, SCORES)))
 
 
 def loan_pay_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +167,10 @@ def expected_loss_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_view(spark: SparkSession, data_dir: str, view: views.View) -> DataFrame:
-    return view.read(Warehouse.trial(spark, Extract(spark, data_dir)))
+    tables = open_tables(spark, data_dir)
+    if isinstance(tables, Warehouse):
+        return view.over(tables)
+    return view.read(Warehouse.trial(spark, tables))
 
 
 def _applications(extract: Extract) -> DataFrame:

@@ -11,8 +11,7 @@ from loanloom.functions import risk
 from loanloom.functions.sql_text import literal
 from loanloom.plans.features.repayment import FEATURE_AGGREGATES
 from loanloom.schemas import CLIENTS, LOANS, PAY_FEATURES, PAYMENTS, SCORES, TableSpec
-from loanloom.sources.extract import Extract
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.warehouse import Tables, Warehouse
 
 
 @dataclass(frozen=True)
@@ -23,7 +22,7 @@ class View:
     sql: str
     inputs: Mapping[str, TableSpec | View]
 
-    def over(self, source: Extract | Warehouse, **instead: DataFrame) -> DataFrame:
+    def over(self, source: Tables, **instead: DataFrame) -> DataFrame:
         """The view's rows, without adding it to the catalog; ``instead`` swaps tables by name."""
 
         def rows(item: TableSpec | View) -> DataFrame:

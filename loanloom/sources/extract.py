@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.schemas import CLIENTS, LOANS, PAYMENTS, TableSpec
-from loanloom.sources.storage import escape_glob
+from loanloom.sources.storage import Location, escape_glob
 
 
 class Extract:
@@ -13,6 +13,8 @@ class Extract:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder).rstrip("/")
+        if not Location(spark, self.folder).exists():
+            raise FileNotFoundError(f"the folder of tables does not exist: {folder}")
 
     def path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{self.file_name(spec)}"

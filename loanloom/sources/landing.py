@@ -76,20 +76,36 @@ class FolderLanding:
         return self.records(files).where("is_header").select("file_id", "record")
 
     def records(self, files: DataFrame) -> DataFrame:
-        """Files are read in parallel blocks of lines; where a record spans lines, they are joined."""
+        """Files are read in parallel blocks of lines, and a record's several lines are joined."""
         lines = self._lines(files)
-        has_text = r"line NOT IN ('', '\r')"
-        shapes = lines.groupBy("file_id").agg(
-            *named(header_at=f"min(place) FILTER (WHERE {has_text})", spans="any(toggle = 1)")
+        # The reader drops line feeds and a three-byte order mark; the sizes show a missing one.
+        lacks_last_feed = "pmod(max(file_size) - sum(octet_length(line) + 1), 3) != 0"
+        shapes = materialize(
+            lines.groupBy("file_id").agg(
+                *named(
+                    n_lines="count(*)",
+                    header_at=r"min(place) FILTER (WHERE line NOT IN ('', '\r'))",
+                    unended_at=f"if({lacks_last_feed}, max(place), NULL)",
+                    has_spans="any(toggle = 1)",
+                )
+            )
         )
-        hot = HotKeys.find(lines, ["file_id"])
-        lines = hot.join(lines, materialize(shapes), ["file_id"], "inner")
-        whole = lines.where("NOT spans").unionByName(
-            _join_spanning_lines(lines.where("spans")), allowMissingColumns=True
+        lines = (
+            HotKeys.among(shapes, ["file_id"], "n_lines")
+            .join(lines, shapes, ["file_id"], "inner")
+            .select(
+                *("file_id", "header_at", "has_spans", "place", "toggle"),
+                *named(
+                    ends_in_crlf=r"endswith(line, '\r') AND NOT place <=> unended_at",
+                    text="if(ends_in_crlf, left(line, length(line) - 1), line)",
+                ),
+            )
         )
-        record = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
-        return whole.where(has_text).select(
-            "file_id", *named(is_header="place = header_at", record=record)
+        joined = _join_spanning_lines(lines.where("has_spans"))
+        return (
+            joined.union(lines.where("NOT has_spans").select(joined.columns))
+            .where("text != ''")
+            .select("file_id", *named(is_header="place <=> header_at", record="text"))
         )
 
     def _lines(self, files: DataFrame) -> DataFrame:
@@ -103,6 +119,7 @@ class FolderLanding:
             *named(
                 file_id=self._file_id("_metadata.file_path"),
                 place="struct(_metadata.file_block_start, monotonically_increasing_id() AS line)",
+                file_size="_metadata.file_size",
                 line="value",
                 toggle="""(octet_length(value) - octet_length(replace(value, '"'))) % 2""",
             )
@@ -173,26 +190,24 @@ def _join_spanning_lines(lines: DataFrame) -> DataFrame:
             open_after="toggles_running % 2 = 1",
         ),
     )
-    closed_line = """concat(if(open_before, '"', ''), line,
-                            if(open_after, '"', ''))"""
-    closed_line = rf"regexp_replace({closed_line}, r'\r\z', '')"
+    closed_text = """concat(if(open_before, '"', ''), text, if(open_after, '"', ''))"""
     never_closed = "open_after AND toggles_running = toggles_total"
-    span = ["file_id", "header_at", "span"]
+    span = ["file_id", "span"]
     pieces = materialize(counted.where("open_before OR open_after"))
     spans = pieces.groupBy(*span).agg(
         *named(
             start="min(place)",
-            broken=f"any({never_closed} OR NOT {csv_text.well_formed(closed_line)})",
+            broken=f"any({never_closed} OR NOT {csv_text.well_formed(closed_text)})",
         )
     )
-    text = r"""if(broken, '"',
-                  array_join(sort_array(collect_list(struct(place, line))).line, '\n'))"""
+    piece = r"text || CASE WHEN NOT open_after THEN '' WHEN ends_in_crlf THEN '\r\n' ELSE '\n' END"
+    in_order = f"sort_array(collect_list(struct(place, {piece} AS piece))).piece"
     joined = (
         HotKeys.find(pieces, span)
         .join(pieces, spans, span, "inner")
         .where("NOT broken OR place = start")
-        .groupBy(*span, "broken")
-        .agg(*named(line=text, place="min(place)"))
+        .groupBy("file_id", "header_at", "start")
+        .agg(*named(text=f"""if(any(broken), '"', array_join({in_order}, ''))"""))
     )
-    kept = ["file_id", "header_at", "place", "line"]
-    return counted.where("NOT open_before AND NOT open_after").select(kept).union(joined[kept])
+    single = counted.where("NOT open_before AND NOT open_after")
+    return single.select("file_id", "header_at", "place", "text").union(joined)

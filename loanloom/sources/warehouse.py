@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from loanloom.sources.ledger import Ledger
 from loanloom.sources.storage import Location, shared_folder, unique_name
 from loanloom.sources.tables import APPEND, REPLACE, Table
 
+PREFIX_SETTING = "spark.loanloom.schemaPrefix"
+
 _ADOPTABLE = (CLIENTS, LOANS, PAYMENTS, SCORES, MODEL_TERMS)
 
 
@@ -54,7 +57,7 @@ class Warehouse:
         name, folder = self.prefix + layer, self.path(layer)
         if name not in self._schemas:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {literal(folder)}")
-            actual = self.spark.catalog.getDatabase(name).locationUri
+            actual = unquote(self.spark.catalog.getDatabase(name).locationUri)
             if actual != folder:
                 raise ValueError(f"schema {name} belongs to {actual}; choose another prefix")
             self._schemas.add(name)
@@ -64,6 +67,8 @@ class Warehouse:
         return bool(Ledger(self.spark, self.path(spec.layer, spec.name)).entries())
 
     def table(self, spec: TableSpec) -> Table:
+        if spec.layer == "feed":
+            raise LookupError(f"{spec.name} is a feed, which only an extract has")
         name = f"{self.schema(spec.layer)}.{spec.name}"
         if name not in self._tables:
             folder = self.path(spec.layer, spec.name)
@@ -123,6 +128,16 @@ class Warehouse:
         return location.absolute() if location.exists() else None
 
 
+Tables = Extract | Warehouse
+
+
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables that a report reads: a warehouse if the folder holds one, else an extract."""
+    if Location(spark, f"{folder}/dwh").exists():
+        return Warehouse(spark, folder, spark.conf.get(PREFIX_SETTING, ""))
+    return Extract(spark, folder)
+
+
 def open_trial(spark: SparkSession, data_dir: str) -> tuple[Extract, Warehouse]:
     """A folder of Parquet tables, and a trial warehouse that starts with its stored tables."""
     extract = Extract(spark, data_dir)

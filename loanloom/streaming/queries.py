@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions import risk
 from loanloom.functions.sql_text import named
-from loanloom.plans.modelling.scorecard import Scorecard
 from loanloom.schemas import (
     APPLICATION_FEED,
     LANDING_FILES,
@@ -68,7 +67,7 @@ def stream_daily_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """One decision of the saved model for every streamed request."""
     extract, runner = _open(spark, data_dir)
-    return scores.answer_requests(runner, extract.stream(SCORE_REQUESTS), Scorecard.load(extract))
+    return scores.answer_requests(runner, extract.stream(SCORE_REQUESTS))
 
 
 def stream_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,11 +25,12 @@ DECISIONS = TableSpec(
 UNUSABLE_SCORES = "unusable_scores"
 
 
-def answer_requests(runner: StreamRunner, requests: DataFrame, model: Scorecard) -> DataFrame:
-    """Append one decision per request, however often it is retried; return the decisions.
+def answer_requests(runner: StreamRunner, requests: DataFrame) -> DataFrame:
+    """Append the saved model's decision once per request, retried or not; return them all.
 
     Each says how many inputs had to be filled in and how many were unknown to the model.
     """
+    model = Scorecard.load(runner.warehouse)
     values = [*map(finite, NUMERIC_FEATURES), *CATEGORICAL_FEATURES]
     answers = model.score(requests).select(
         "request_id",

@@ -12,7 +12,7 @@ from pathlib import Path
 
 from loanloom import schemas
 from loanloom.schemas import CATEGORICAL_FEATURES, DELIVERED_COLUMNS, NUMERIC_FEATURES
-from tests.support import NOON, write_table
+from tests.support import NOON, run_sql, write_table
 
 POOLED_LOAN = 7
 STORED_IDS = [*range(-3, 90), 2**40 + 1, 2**63 - 1, -(2**63)]
@@ -45,6 +45,13 @@ def write_all(folder: Path, seed: int = 1) -> None:
         write_table(folder, spec, rows)
 
 
+def unpack_landing(data_dir: str, root: Path) -> None:
+    """Write the archived deliveries out as real files."""
+    for file in run_sql("SELECT * FROM landing_files", data_dir).to_pylist():
+        (root / file["folder"]).mkdir(parents=True, exist_ok=True)
+        (root / file["folder"] / file["file_name"]).write_bytes(file["file_text"].encode())
+
+
 def csv_file(header: list[str], rows: list[list[str | None]], ending: str = "\n") -> str:
     def cell(text: str | None) -> str:
         text = text or ""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -18,6 +19,8 @@ from loanloom import plain_sql
 from loanloom.schemas import MONEY, TableSpec
 from loanloom.sources.extract import Extract
 
+Rows = Iterable[Mapping | tuple]
+
 NOON = datetime(2025, 3, 3, 12)
 
 _ARROW_TYPES = {
@@ -34,7 +37,32 @@ def shared_data(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def arrow_table(spec: TableSpec, rows: Iterable[Mapping | tuple]) -> pa.Table:
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def column(rows: DataFrame, name: str) -> list:
+    """A column's values in ascending order, nulls first."""
+    return [row[0] for row in rows.select(name).orderBy(name).collect()]
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed at a chosen point."""
+
+
+def stop(*_: object, **__: object) -> None:
+    raise Stopped
+
+
+def arrow_table(spec: TableSpec, rows: Rows) -> pa.Table:
     """Rows are dicts or leading values in column order; whatever they leave out is null."""
     rows = [row if isinstance(row, Mapping) else dict(zip(spec.columns, row)) for row in rows]
     columns = {}
@@ -46,11 +74,11 @@ def arrow_table(spec: TableSpec, rows: Iterable[Mapping | tuple]) -> pa.Table:
     return pa.table(columns)
 
 
-def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[Mapping | tuple]) -> DataFrame:
+def frame(spark: SparkSession, spec: TableSpec, rows: Rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(spec, rows), spec.ddl)
 
 
-def write_table(folder: Path, spec: TableSpec, rows: Iterable[Mapping | tuple]) -> None:
+def write_table(folder: Path, spec: TableSpec, rows: Rows) -> None:
     pq.write_table(arrow_table(spec, rows), folder / Extract.file_name(spec))
 
 
@@ -74,7 +102,7 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> No
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
-def assert_same_rows(actual: Iterable[Mapping | tuple], expected: Iterable[Mapping | tuple]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Equal as multisets: exactly, except that floats may differ in their last digits."""
     actual, expected = (sorted(map(_values, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
@@ -83,7 +111,7 @@ def assert_same_rows(actual: Iterable[Mapping | tuple], expected: Iterable[Mappi
 
 
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(getattr(field.type, "value_type", field.type))) for field in table.schema]
+    return [(f.name, str(getattr(f.type, "value_type", f.type))) for f in table.schema]
 
 
 def _values(row: Mapping | tuple) -> list:
