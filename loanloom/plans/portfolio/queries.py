@@ -33,7 +33,7 @@ def files_to_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_application_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feeds, then score and stage just the new loans with the saved model."""
     extract, warehouse = open_trial(spark, data_dir)
-    build_from_feeds(extract, warehouse)
+    build_from_feeds(extract, warehouse, RUN_ID)
     return scheduled.score_new_loans(warehouse, RUN_ID)
 
 
