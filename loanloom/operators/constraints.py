@@ -33,7 +33,10 @@ def violations(
     ``parents`` holds the parent table's rows for each foreign-key column. Keys are counted or
     made distinct before they are shuffled, so a heavily repeated one costs no more than others.
     """
-    found = [_row_violations(rows, spec), _repeated_keys(rows, spec.key, stored)]
+    found = [
+        _report(rows, _broken_row_rule(spec), spec.key).where("rule IS NOT NULL"),
+        _repeated_keys(rows, spec.key, stored),
+    ]
     for column, parent in (parents or {}).items():
         known = parent.selectExpr(f"{spec.parents[column].key} AS {column}")
         unknown = rows.select(column).dropna().distinct().join(known, column, "left_anti")
@@ -47,18 +50,65 @@ def enforce(
     stored: DataFrame | None = None,
     parents: Mapping[str, DataFrame] | None = None,
 ) -> None:
-    """Raise ``ConstraintViolation`` if there are any ``violations``."""
-    found = violations(rows, spec, stored, parents).orderBy("rule", "offending_id")
-    if examples := found.limit(EXAMPLES_IN_ERROR).collect():
-        raise ConstraintViolation(spec.name, [tuple(row) for row in examples])
+    """Raise ``ConstraintViolation`` if there are any ``violations``. Keys must be integers."""
+    if not _all_rules_hold(rows, spec, stored, parents or {}):
+        found = violations(rows, spec, stored, parents).orderBy("rule", "offending_id")
+        raise ConstraintViolation(spec.name, list(map(tuple, found.take(EXAMPLES_IN_ERROR))))
 
 
-def _row_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def with_new_keys(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
+    """Number rows above the highest stored key. Write the result once to fix the numbers.
+
+    Each task numbers its rows in a range of its own, which leaves gaps but takes no sort and no
+    second pass. An overflow gives null, which ``enforce`` refuses.
+    """
+    highest = stored.selectExpr(f"coalesce(max({key}), 0)").first()[0]
+    return rows.selectExpr("*", f"try_add({highest}L, monotonically_increasing_id() + 1) AS {key}")
+
+
+def _all_rules_hold(
+    rows: DataFrame, spec: TableSpec, stored: DataFrame | None, parents: Mapping[str, DataFrame]
+) -> bool:
+    """Decide exactly, in one aggregation, without naming the offenders.
+
+    Every 64 neighbouring ids share a bit mask, so running numbers shuffle one row in 64. New ids
+    repeat if there are more of them than bits, and masks compare like sets.
+    """
+    columns = [spec.key, *parents]
+    each_id = ", ".join(f"{index}, bigint({name})" for index, name in enumerate(columns))
+    ids = rows.selectExpr(
+        f"stack({len(columns)}, {each_id}) AS (column_no, id)",
+        "true AS is_new",
+        f"{_broken_row_rule(spec)} IS NOT NULL AS broken",
+    )
+    keys = [spec.key, *(spec.parents[column].key for column in parents)]
+    for index, (table, key) in enumerate(zip([stored, *parents.values()], keys)):
+        if table is not None:
+            ids = ids.union(table.selectExpr(str(index), key, "false", "false"))
+    bit = "shiftleft(1L, int(id & 63))"
+    repeated, unknown = "n_new > bit_count(new) OR new & old != 0", "new & ~old != 0"
+    faulty = (
+        ids.groupBy("column_no", *named(block="shiftright(id, 6)"))
+        .agg(
+            *named(
+                broken="any(broken)",
+                n_new="count_if(is_new)",
+                new=f"bit_or(if(is_new, {bit}, 0))",
+                old=f"bit_or(if(is_new, 0, {bit}))",
+            )
+        )
+        .where(f"broken OR if(column_no = 0, {repeated}, {unknown})")
+    )
+    return not faulty.orderBy("block").take(1)
+
+
+def _broken_row_rule(spec: TableSpec) -> str:
+    """The name of the first rule that a row breaks all by itself, or null."""
     rules = {f"missing {name}": f"{name} IS NULL" for name in (spec.key, *spec.parents)}
     for name, limit in spec.max_lengths.items():
         rules[f"{name} too long"] = f"length({name}) > {limit}"
     cases = " ".join(f"WHEN {broken} THEN {literal(rule)}" for rule, broken in rules.items())
-    return _report(rows, f"CASE {cases} END", spec.key).where("rule IS NOT NULL")
+    return f"CASE {cases} END"
 
 
 def _repeated_keys(rows: DataFrame, key: str, stored: DataFrame | None) -> DataFrame:

@@ -5,11 +5,14 @@ account alike. Here the rows are range-partitioned into slices of similar size t
 through a group. Windows run inside the slices, and each slice learns from a small table what
 came before it. Only the first and the last group of a slice can continue elsewhere, so that
 table has at most two rows per slice and is safe to broadcast.
+
+With ``sliced=False`` the same columns come from plain windows, for groups known to be small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,83 +26,104 @@ WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def running_totals(
-    rows: DataFrame, order: Sequence[str], amounts: Mapping[str, str], groups: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[str],
+    amounts: Mapping[str, str],
+    groups: Sequence[str] = (),
+    sliced: bool = True,
 ) -> DataFrame:
     """Add ``<name>_running`` (this row included) and ``<name>_total`` for each named amount.
 
     ``order`` lists ascending expressions that tell all rows of a group apart. Amounts must not
     be null; the amount ``1`` yields each row's rank and its group's size.
     """
-    slices = _Slices(rows, order, groups)
-    local, summary, carried, final = {}, {}, {}, {}
+    scan = _Scan(order, groups)
     for name, amount in amounts.items():
-        local[f"{name}_running"] = f"sum({amount}) OVER ({slices.within} {_SO_FAR})"
-        local[f"{name}_total"] = f"sum({amount}) OVER ({slices.within} {WHOLE_GROUP})"
-        summary[f"_sum_{name}"] = f"sum({amount})"
-        carried[f"_before_{name}"] = f"sum(_sum_{name}) OVER ({slices.across} {_BEFORE})"
-        carried[f"_total_{name}"] = f"sum(_sum_{name}) OVER ({slices.across} {WHOLE_GROUP})"
-        final[f"{name}_running"] = f"coalesce(_before_{name} + {name}_running, {name}_running)"
-        final[f"{name}_total"] = f"coalesce(_total_{name}, {name}_total)"
-    return slices.scan(local, summary, carried, final)
+        running, total = f"{name}_running", f"{name}_total"
+        scan.local[running] = f"sum({amount}) OVER ({scan.within_slice} {_SO_FAR})"
+        scan.local[total] = f"sum({amount}) OVER ({scan.within_slice} {WHOLE_GROUP})"
+        scan.summary[f"_sum_{name}"] = f"sum({amount})"
+        scan.carried[f"_before_{name}"] = f"sum(_sum_{name}) OVER ({scan.by_slice} {_BEFORE})"
+        scan.carried[f"_all_{name}"] = f"sum(_sum_{name}) OVER ({scan.by_slice} {WHOLE_GROUP})"
+        scan.final[running] = f"coalesce(_before_{name} + {running}, {running})"
+        scan.final[total] = f"coalesce(_all_{name}, {total})"
+    return scan.over_slices(rows) if sliced else scan.over_whole_groups(rows)
 
 
 def with_previous(
-    rows: DataFrame, order: Sequence[str], column: str, groups: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[str],
+    column: str,
+    groups: Sequence[str] = (),
+    sliced: bool = True,
 ) -> DataFrame:
     """Add ``previous_<column>``: the value one row earlier in the group, null in its first row."""
-    slices = _Slices(rows, order, groups)
-    return slices.scan(
-        local={"_previous": f"lag(struct({column})) OVER ({slices.within})"},
-        summary={"_last": f"max_by(struct({column}), struct({', '.join(order)}))"},
-        carried={"_carried": f"lag(_last) OVER ({slices.across})"},
-        final={f"previous_{column}": f"coalesce(_previous, _carried).{column}"},
-    )
+    scan = _Scan(order, groups)
+    scan.local["_previous"] = f"lag(struct({column})) OVER ({scan.within_slice})"
+    scan.summary["_last"] = f"max_by(struct({column}), struct({', '.join(order)}))"
+    scan.carried["_carried"] = f"lag(_last) OVER ({scan.by_slice})"
+    scan.final[f"previous_{column}"] = f"coalesce(_previous, _carried).{column}"
+    return scan.over_slices(rows) if sliced else scan.over_whole_groups(rows)
 
 
-class _Slices:
-    """Rows cut into consecutive ranges.
+@dataclass
+class _Scan:
+    """A window computation in four sets of named expressions.
 
-    The cuts come from a sample, so they are checkpointed before two plans rely on them. Sorting
-    first makes a slice's total add up floating-point values in the order of its running total.
+    ``local`` windows see one group's rows in one slice, and ``summary`` aggregates those rows.
+    ``carried`` windows run over a group's summaries. ``final`` combines local and carried values.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], groups: Sequence[str]):
-        self.columns = rows.columns
-        self.groups = list(groups) or ["_whole"]
-        keys = [F.expr(key) for key in (*groups, *order)]
+    order: Sequence[str]
+    groups: Sequence[str]
+    local: dict[str, str] = field(default_factory=dict)
+    summary: dict[str, str] = field(default_factory=dict)
+    carried: dict[str, str] = field(default_factory=dict)
+    final: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def within_slice(self) -> str:
+        keys = ", ".join([*self.groups, "_slice"])
+        return f"PARTITION BY {keys} ORDER BY {', '.join(self.order)}"
+
+    @property
+    def by_slice(self) -> str:
+        return f"PARTITION BY {', '.join(self.groups) or '_slice >= 0'} ORDER BY _slice"
+
+    def over_whole_groups(self, rows: DataFrame) -> DataFrame:
+        return self._uncut(rows.selectExpr("*", "0 AS _slice"), rows.columns)
+
+    def over_slices(self, rows: DataFrame) -> DataFrame:
+        """The cuts come from a sample, so they are checkpointed before two plans rely on them.
+
+        Sorting first makes a slice's total add up floating-point values in the order of its
+        running total.
+        """
+        keys = [F.expr(key) for key in (*self.groups, *self.order)]
         ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        extra = [] if groups else ["true AS _whole"]
-        self.rows = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice", *extra))
-        self.within = f"PARTITION BY {', '.join([*groups, '_slice'])} ORDER BY {', '.join(order)}"
-        self.across = f"PARTITION BY {', '.join(self.groups)} ORDER BY _slice"
-
-    def scan(
-        self,
-        local: Mapping[str, str],
-        summary: Mapping[str, str],
-        carried: Mapping[str, str],
-        final: Mapping[str, str],
-    ) -> DataFrame:
-        """Combine ``local`` windows with windows ``carried`` over each slice's ``summary``."""
-        n_slices = self.rows.rdd.getNumPartitions()
+        slices = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
+        n_slices = slices.rdd.getNumPartitions()
         if n_slices <= 1:
-            scanned = self.rows.select("*", *named(**local, **dict.fromkeys(carried, "NULL")))
-            return scanned.select(*self.columns, *named(**final))
+            return self._uncut(slices.coalesce(1), rows.columns)
 
-        keys = [*self.groups, "_slice"]
+        place = [*self.groups, "_slice"]
         edges = (
-            self.rows.groupBy(*keys)
-            .agg(*named(**summary))
+            slices.groupBy(*place)
+            .agg(*named(**self.summary))
             .select(
-                *named(**{f"_edge{key}": key for key in keys}, **carried),
-                *named(_is_cut=f"count(*) OVER ({self.across} {WHOLE_GROUP}) > 1"),
+                *named(**{f"_edge{key}": key for key in place}, **self.carried),
+                *named(_is_cut=f"count(*) OVER ({self.by_slice} {WHOLE_GROUP}) > 1"),
             )
             .where("_is_cut")
         )
-        same_place = F.expr(" AND ".join(f"{key} <=> _edge{key}" for key in keys))
+        same_place = F.expr(" AND ".join(f"{key} <=> _edge{key}" for key in place))
         return (
-            self.rows.repartitionById(n_slices, "_slice")
-            .select("*", *named(**local))
+            slices.repartitionById(n_slices, "_slice")
+            .select("*", *named(**self.local))
             .join(F.broadcast(edges), same_place, "left")
-            .select(*self.columns, *named(**final))
+            .select(*rows.columns, *named(**self.final))
         )
+
+    def _uncut(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        scanned = rows.select("*", *named(**self.local, **dict.fromkeys(self.carried, "NULL")))
+        return scanned.select(*columns, *named(**self.final))

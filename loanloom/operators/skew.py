@@ -10,103 +10,118 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import array_of, named
 
-HOT_KEY_ROWS = 20_000
+HOT_KEY_ROWS = 50_000
 SAMPLE_SHARE = 0.01
 # A key that is not among this many largest ones has under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
+# Rows of an id and a few flags; this many make a hash table of about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys that are too frequent for one task.
+    """Hashes of those values of the columns ``keys`` that are too frequent for one task.
 
-    They only steer where rows go: a join's result is the same whichever keys are listed.
+    They only steer where rows go: a join's result is the same whichever values are listed.
     """
 
-    hashes: tuple[int, ...] = ()
+    keys: Sequence[str]
+    hashes: Sequence[int] = ()
 
     @classmethod
-    def find(
-        cls,
-        rows: DataFrame,
-        *key_sets: Sequence[str],
-        min_rows: int = HOT_KEY_ROWS,
-        sample_share: float = SAMPLE_SHARE,
-    ) -> HotKeys:
-        """Estimate, in one pass, the frequent values of every given set of key columns."""
-        sizes = (
-            rows.sample(fraction=sample_share, seed=0)
-            .selectExpr(f"explode({array_of(map(_hash, key_sets))}) AS key_hash")
-            .groupBy("key_hash")
-            .agg(*named(size=f"count(*) / {sample_share}"))
-        )
-        return cls._largest(sizes, min_rows)
-
-    @classmethod
-    def among(cls, groups: DataFrame, keys: Sequence[str], size: str) -> HotKeys:
-        """Pick the frequent keys from groups whose sizes are counted already."""
-        return cls._largest(groups.select(*named(key_hash=_hash(keys), size=size)), HOT_KEY_ROWS)
+    def find(cls, rows: DataFrame, *keys: str) -> HotKeys:
+        return cls.find_each(rows, keys)[0]
 
     @classmethod
-    def _largest(cls, sizes: DataFrame, min_rows: int) -> HotKeys:
-        largest = sizes.where(f"size >= {min_rows}").orderBy(F.desc("size")).limit(MAX_HOT_KEYS)
-        return cls(tuple(row.key_hash for row in largest.collect()))
+    def find_each(cls, rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
+        """Estimate the frequent values of several sets of columns from one sample."""
+        sizes = (
+            rows.sample(fraction=SAMPLE_SHARE, seed=0)
+            .selectExpr(f"posexplode({array_of(map(_hash, key_sets))}) AS (key_set, key_hash)")
+            .groupBy("key_set", "key_hash")
+            .agg(*named(size=f"count(*) / {SAMPLE_SHARE}"))
+        )
+        largest = _largest(sizes, MAX_HOT_KEYS * len(key_sets))
+        return [
+            cls(keys, [row.key_hash for row in largest if row.key_set == index])
+            for index, keys in enumerate(key_sets)
+        ]
+
+    @property
+    def is_hot(self) -> str:
+        """The condition that a row has one of these values; never null."""
+        listed = ", ".join(f"{value}L" for value in self.hashes)
+        return f"({_hash(self.keys)} IN ({listed}))" if listed else "false"
 
     def join(
-        self,
-        rows: DataFrame,
-        lookup: DataFrame,
-        keys: Sequence[str],
-        how: str,
-        nulls_match: bool = False,
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", nulls_match: bool = False
     ) -> DataFrame:
-        """An inner or left join to a lookup that has one row per key.
+        """An inner, left, semi or anti join to a lookup that has one row per key.
 
         A hot key's rows are dealt out by their content and, for exact copies, by the partition
         they come from. Neither depends on row order, so a retried task deals them out alike.
         """
-        equals = "<=>" if nulls_match else "="
+        keys = list(self.keys)
         if self.hashes:
             n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            is_hot = f"{_hash(keys)} IN ({', '.join(f'{value}L' for value in self.hashes)})"
-            salt = f"if({is_hot}, pmod(hash(*, spark_partition_id()), {n_salts}), 0) AS _salt"
-            every_salt = f"explode(sequence(0, if({is_hot}, {n_salts - 1}, 0))) AS _salt"
-            rows, lookup = rows.selectExpr("*", salt), lookup.selectExpr("*", every_salt)
-            keys = [*keys, "_salt"]
+            salt = f"if({self.is_hot}, pmod(hash(*, spark_partition_id()), {n_salts}), 0)"
+            every_salt = f"explode(sequence(0, if({self.is_hot}, {n_salts - 1}, 0)))"
+            rows = rows.select("*", *named(_salt=salt))
+            lookup = lookup.select("*", *named(_salt=every_salt))
+            keys.append("_salt")
+        equals = "<=>" if nulls_match else "="
         renamed = {key: f"_lookup_{key}" for key in keys}
         matches = F.expr(" AND ".join(f"{key} {equals} {other}" for key, other in renamed.items()))
         joined = rows.join(lookup.withColumnsRenamed(renamed), matches, how)
         return joined.drop("_salt", *renamed.values())
 
-    def mark(
-        self,
-        rows: DataFrame,
-        lookup: DataFrame,
-        keys: Sequence[str],
-        flag: str,
-        nulls_match: bool = False,
-    ) -> DataFrame:
+    def mark(self, rows: DataFrame, lookup: DataFrame, flag: str) -> DataFrame:
         """Add the column ``flag``: whether a lookup with one row per key has the row's key."""
-        joined = self.join(rows, lookup.selectExpr(*keys, f"1 AS {flag}"), keys, "left", nulls_match)
+        joined = self.join(rows, lookup.selectExpr(*self.keys, f"1 AS {flag}"), "left")
         return joined.withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose key is not wanted, if that needs no shuffle; otherwise keep all rows.
+class CountedKeys:
+    """Ids that are worth joining to a large table, and the cheapest safe way of doing that.
 
-    For use before a join or aggregation whose result only matters for the wanted keys.
+    ``lookup`` is materialized and has one narrow row per ``key``. It is counted first, and only
+    broadcast if it has at most ``MAX_BROADCAST_KEYS`` rows.
     """
-    keys = wanted.select(key).distinct()
-    if keys.count() > MAX_BROADCAST_KEYS:
+
+    def __init__(self, lookup: DataFrame, key: str):
+        self.lookup, self.key = lookup, key
+        n_keys, *self._range = lookup.selectExpr("count(*)", f"min({key})", f"max({key})").first()
+        self._are_few = n_keys <= MAX_BROADCAST_KEYS
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Drop as many rows with other keys as is possible without a shuffle.
+
+        For use before a join or an aggregation whose result only matters for these keys. Their
+        range reaches the scan, where it skips files.
+        """
+        rows = rows.where(F.col(self.key).between(*self._range))
+        if self._are_few:
+            return rows.join(F.broadcast(self.lookup.select(self.key)), self.key, "left_semi")
         return rows
-    return rows.join(F.broadcast(keys), key, "left_semi")
+
+    def join(self, rows: DataFrame, how: str = "inner", nulls_match: bool = False) -> DataFrame:
+        """Join the rows that the lookup has counted, per key, in its column ``n_rows``."""
+        lookup = self.lookup.drop("n_rows")
+        if self._are_few:
+            return HotKeys([self.key]).join(rows, F.broadcast(lookup), how, nulls_match)
+        sizes = self.lookup.select(*named(key_hash=_hash([self.key]), size="n_rows"))
+        hot = HotKeys([self.key], [row.key_hash for row in _largest(sizes, MAX_HOT_KEYS)])
+        return hot.join(rows, lookup, how, nulls_match)
+
+
+def _largest(sizes: DataFrame, at_most: int) -> list[Row]:
+    return sizes.where(f"size >= {HOT_KEY_ROWS}").orderBy(F.desc("size")).limit(at_most).collect()
 
 
 def _hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({len(keys)}, {', '.join(keys)})"
+    return f"xxhash64({', '.join(keys)})"
