@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from loanloom.functions.sql_text import array_of, named
-from loanloom.operators.skew import narrowed
+from loanloom.operators.skew import CountedKeys
 from loanloom.plans.warehouse.typed_rows import TypingRules, typed_payments
 from loanloom.schemas import PAY_FEATURES, TableSpec
 from loanloom.sources.storage import materialize
@@ -66,7 +66,8 @@ def refresh(table: Table, new_payments: DataFrame, label: str) -> None:
     if table.has(label):
         return
     changes = materialize(mergeable_features(new_payments))
-    touched = narrowed(table.read(), changes, "loan_id").join(changes, "loan_id", "left_semi")
+    nearby = CountedKeys(changes, "loan_id").narrow(table.read())
+    touched = nearby.join(changes, "loan_id", "left_semi")
     table.upsert(merge_features(touched.unionByName(changes)), label)
 
 

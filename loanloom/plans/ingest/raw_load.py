@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions import csv_text
 from loanloom.functions.sql_text import identifier, literal, named
-from loanloom.operators.skew import HotKeys
+from loanloom.operators.skew import CountedKeys
 from loanloom.plans.ingest import deliveries
 from loanloom.plans.ingest.deliveries import Layouts
 from loanloom.schemas import DELIVERED_COLUMNS, TableSpec
@@ -74,9 +74,8 @@ class RawLayer:
         for dataset, status, n_files in outcomes:
             level = logging.INFO if status == "loaded" else logging.WARNING
             log.log(level, "%s: %d files %s (see %s)", dataset, n_files, status, self.file_log.name)
-        large = HotKeys.among(verdicts, ["file_id"], "n_rows")
         row_folders = {
-            dataset: self.tables[dataset].stage(self._rows(dataset, records, verdicts, large))
+            dataset: self.tables[dataset].stage(self._rows(dataset, records, verdicts))
             for dataset, status, _ in outcomes
             if status == "loaded"
         }
@@ -104,15 +103,13 @@ class RawLayer:
         )
         return reduce(DataFrame.unionByName, counts)
 
-    def _rows(
-        self, dataset: str, records: DataFrame, verdicts: DataFrame, large: HotKeys
-    ) -> DataFrame:
+    def _rows(self, dataset: str, records: DataFrame, verdicts: DataFrame) -> DataFrame:
         loadable = verdicts.where(f"status = 'loaded' AND dataset = {literal(dataset)}")
         columns = {
             name: csv_text.unless_missing(f"get(cells, positions[{index}])")
             for index, name in enumerate(self.layouts[dataset])
         }
-        rows = large.join(records.where("NOT is_header"), loadable, ["file_id"], "inner")
+        rows = CountedKeys(loadable, "file_id").join(records.where("NOT is_header"))
         return rows.select("file_id", *named(**columns))
 
 

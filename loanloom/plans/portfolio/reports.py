@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanloom.functions import risk
 from loanloom.functions.sql_text import array_of, money_total, named, total
 from loanloom.operators.ordered import running_totals
-from loanloom.operators.skew import narrowed
+from loanloom.operators.skew import CountedKeys
 from loanloom.plans.features.repayment import pay_features
 from loanloom.plans.warehouse.views import PD_SCORES
 from loanloom.schemas import LOANS, SCORES
@@ -103,5 +103,5 @@ def watchlist(exposed: DataFrame, payments: DataFrame, k: int = TOP_LOANS) -> Da
         )
         .where(f"watch_rank <= {k}")
     )
-    trouble = pay_features(narrowed(payments, watched, "loan_id"))
+    trouble = pay_features(CountedKeys(watched, "loan_id").narrow(payments))
     return watched.join(trouble.select("loan_id", "max_dpd", "cnt_missed"), "loan_id", "left")

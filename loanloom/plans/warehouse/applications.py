@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.conversions import too_long
 from loanloom.functions.sql_text import named
-from loanloom.operators.skew import HotKeys
+from loanloom.operators.skew import CountedKeys
 from loanloom.schemas import CLIENT_VALUES, CLIENTS, LOAN_VALUES, LOANS, TableSpec
 
 _VALUES = (*CLIENT_VALUES, *LOAN_VALUES)
@@ -38,13 +38,13 @@ def screen(applications: DataFrame, loads: Sequence[str] = ()) -> DataFrame:
 
 def rejects(applications: DataFrame, screened: DataFrame) -> DataFrame:
     """Every row of an id that is not accepted, with the ``reason``."""
-    refused = screened.where("NOT accepted")
+    refused = screened.where("NOT accepted").select("loan_id", "conflict", "n_rows")
     reason = f"""CASE WHEN loan_id IS NULL THEN 'bad_id'
                       WHEN {_TOO_LONG} THEN 'too_long'
                       WHEN conflict THEN 'conflict' END"""
     return (
-        HotKeys.among(refused, ["loan_id"], "n_rows")
-        .join(applications, refused.select("loan_id", "conflict"), ["loan_id"], "left")
+        CountedKeys(refused, "loan_id")
+        .join(applications, "left")
         .select("*", *named(reason=reason))
         .where("reason IS NOT NULL")
         .drop("conflict", *_VALUES)

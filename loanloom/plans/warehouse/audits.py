@@ -30,8 +30,8 @@ def orphans(payments: DataFrame, screened: DataFrame, loans: DataFrame) -> DataF
                      WHEN is_loan IS NULL THEN 'no_application'
                      ELSE 'application_rejected' END"""
     return (
-        HotKeys.find(payments, ["loan_id"])
-        .join(payments, ids, ["loan_id"], "left")
+        HotKeys.find(payments, "loan_id")
+        .join(payments, ids, "left")
         .where("is_loan IS NOT TRUE")
         .select(*payments.columns, *named(reason=reason))
     )
@@ -51,14 +51,14 @@ def orphans_per_loan(orphaned: DataFrame) -> DataFrame:
 def reconciliation(payments: DataFrame, loans: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows, loans and money per batch and per outcome that a load gives the delivered payments."""
     payments = payments.select("batch_no", *PAYMENT_VALUES)
-    hot = hot_payment_keys(payments)
+    hot_loans, hot_keys = hot_payment_keys(payments)
     outcome = f"""CASE WHEN loan_id IS NULL THEN 'bad_id'
                        WHEN NOT is_known THEN 'unknown_loan'
                        WHEN is_stored THEN 'already_stored'
                        WHEN {HAS_NULL_KEY} THEN 'inserted_null_key'
                        ELSE 'inserted' END"""
     return (
-        mark_stored(mark_known(payments, loans, hot), stored, hot)
+        mark_stored(mark_known(payments, loans, hot_loans), stored, hot_keys)
         .groupBy("batch_no", *named(outcome=outcome))
         .agg(
             *named(

@@ -82,11 +82,11 @@ def _payment_outcomes(
     payments: DataFrame, new_loans: DataFrame, loans: DataFrame, stored: DataFrame
 ) -> DataFrame:
     """Mark each payment as 'orphaned', 'known' or 'added' in its batch."""
-    hot = hot_payment_keys(payments)
+    hot_loans, hot_keys = hot_payment_keys(payments)
     booked = new_loans.selectExpr("loan_id", "bigint(batch_no) AS booked_in").union(
         loans.selectExpr("loan_id", _BEFORE_ALL)
     )
-    placed = materialize(hot.join(payments, booked, ["loan_id"], "left"))
+    placed = materialize(hot_loans.join(payments, booked, "left"))
     first_seen = (
         placed.where("booked_in <= batch_no")
         .selectExpr(*PAYMENT_MATCH_KEY, "bigint(batch_no) AS batch_no")
@@ -98,7 +98,7 @@ def _payment_outcomes(
     outcome = """CASE WHEN booked_in IS NULL OR booked_in > batch_no THEN 'orphaned'
                       WHEN stored_in < batch_no THEN 'known'
                       ELSE 'added' END"""
-    matched = hot.join(placed, first_seen, PAYMENT_MATCH_KEY, "left")
+    matched = hot_keys.join(placed, first_seen, "left")
     return matched.select(*payments.columns, *named(outcome=outcome))
 
 

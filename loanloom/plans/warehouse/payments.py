@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions.sql_text import any_null, named
+from loanloom.functions.sql_text import any_null
+from loanloom.operators.constraints import with_new_keys
 from loanloom.operators.skew import HotKeys
 from loanloom.schemas import PAYMENT_MATCH_KEY, PAYMENT_VALUES
 
@@ -28,21 +29,20 @@ class MatchRules:
 IDEMPOTENT = MatchRules(nulls_match=True, collapse_repeats=True)
 
 
-def hot_payment_keys(payments: DataFrame) -> HotKeys:
-    return HotKeys.find(payments, ["loan_id"], PAYMENT_MATCH_KEY)
+def hot_payment_keys(payments: DataFrame) -> list[HotKeys]:
+    """The frequent loans and the frequent match keys."""
+    return HotKeys.find_each(payments, ["loan_id"], PAYMENT_MATCH_KEY)
 
 
 def mark_known(payments: DataFrame, loans: DataFrame, hot: HotKeys) -> DataFrame:
     """Add ``is_known``: whether the payment's loan is among these loans."""
-    return hot.mark(payments, loans, ["loan_id"], "is_known")
+    return hot.mark(payments, loans, "is_known")
 
 
-def mark_stored(
-    payments: DataFrame, stored: DataFrame, hot: HotKeys, nulls_match: bool = False
-) -> DataFrame:
+def mark_stored(payments: DataFrame, stored: DataFrame, hot: HotKeys) -> DataFrame:
     """Add ``is_stored``: whether a stored payment has the same match key."""
     keys = stored.select(*PAYMENT_MATCH_KEY).distinct()
-    return hot.mark(payments, keys, PAYMENT_MATCH_KEY, "is_stored", nulls_match)
+    return hot.mark(payments, keys, "is_stored")
 
 
 def new_payments(
@@ -50,19 +50,12 @@ def new_payments(
 ) -> DataFrame:
     """The payments of known loans that are not stored yet."""
     payments = payments.select(*PAYMENT_VALUES)
-    hot = hot_payment_keys(payments)
-    known = hot.join(payments, loans.select("loan_id"), ["loan_id"], "inner")
-    new = mark_stored(known, stored, hot, rules.nulls_match).where("NOT is_stored")
-    new = new.select(*PAYMENT_VALUES)
+    hot_loans, hot_keys = hot_payment_keys(payments)
+    known = hot_loans.join(payments, loans.select("loan_id"), "left_semi")
+    stored_keys = stored.select(*PAYMENT_MATCH_KEY).distinct()
+    new = hot_keys.join(known, stored_keys, "left_anti", rules.nulls_match)
     return new.distinct() if rules.collapse_repeats else new
 
 
 def with_payment_ids(payments: DataFrame, stored: DataFrame) -> DataFrame:
-    """Number payments above the highest stored id. Write the result once to fix the ids.
-
-    Each task numbers its rows in a range of its own, which leaves gaps but takes no sort and no
-    second pass. An overflow gives null, which the table's key check refuses.
-    """
-    highest = stored.selectExpr("coalesce(max(payment_id), 0)").first()[0]
-    payment_id = f"try_add({highest}L, monotonically_increasing_id() + 1)"
-    return payments.select(*named(payment_id=payment_id), *PAYMENT_VALUES)
+    return with_new_keys(payments.select(*PAYMENT_VALUES), "payment_id", stored)

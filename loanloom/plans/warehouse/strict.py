@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.conversions import too_long
 from loanloom.functions.sql_text import as_rows, literal, named, total
-from loanloom.operators.skew import HotKeys
+from loanloom.operators.skew import CountedKeys
 from loanloom.schemas import CLIENT_VALUES, CLIENTS, LOAN_VALUES, LOANS, TableSpec
 from loanloom.sources.storage import materialize
 from loanloom.sources.warehouse import Warehouse
@@ -30,8 +30,8 @@ def try_batches(warehouse: Warehouse, applications: DataFrame, load_id: str) ->
     """
     ids = materialize(_candidates(applications, warehouse.read(CLIENTS), warehouse.read(LOANS)))
     batches = materialize(_verdicts(ids))
-    decisions = batches.select("batch_no", "clients_pass", "loans_pass")
-    ids = HotKeys.among(batches, ["batch_no"], "n_ids").join(ids, decisions, ["batch_no"], "inner")
+    decisions = batches.select("batch_no", "clients_pass", "loans_pass", "n_rows")
+    ids = CountedKeys(decisions, "batch_no").join(ids)
     warehouse.quarantine(OFFENDING_IDS, _offenders(ids), load_id)
     for spec in (CLIENTS, LOANS):
         passed = ids.where(f"{spec.name}_pass AND {spec.name}.n_rows > 0")
@@ -92,7 +92,7 @@ def _candidates(applications: DataFrame, clients: DataFrame, loans: DataFrame) -
 
 
 def _verdicts(ids: DataFrame) -> DataFrame:
-    counts = {"n_ids": "count(*)", "need_client": total("loans.n_rows", "clients IS NOT NULL")}
+    counts = {"n_rows": "count(*)", "need_client": total("loans.n_rows", "clients IS NOT NULL")}
     for table in ("clients", "loans"):
         counts[f"{table}_rows"] = total(f"{table}.n_rows")
         counts[f"{table}_repeated"] = f"count_if({table}.n_rows > 1)"

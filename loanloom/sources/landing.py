@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.functions import csv_text
 from loanloom.functions.sql_text import named
 from loanloom.operators.ordered import running_totals
-from loanloom.operators.skew import HotKeys
+from loanloom.operators.skew import CountedKeys, HotKeys
 from loanloom.schemas import LANDING_FILES
 from loanloom.sources.storage import Location, escape_glob, materialize
 
@@ -83,7 +83,7 @@ class FolderLanding:
         shapes = materialize(
             lines.groupBy("file_id").agg(
                 *named(
-                    n_lines="count(*)",
+                    n_rows="count(*)",
                     header_at=r"min(place) FILTER (WHERE line NOT IN ('', '\r'))",
                     unended_at=f"if({lacks_last_feed}, max(place), NULL)",
                     has_spans="any(toggle = 1)",
@@ -91,8 +91,8 @@ class FolderLanding:
             )
         )
         lines = (
-            HotKeys.among(shapes, ["file_id"], "n_lines")
-            .join(lines, shapes, ["file_id"], "inner")
+            CountedKeys(shapes, "file_id")
+            .join(lines)
             .select(
                 *("file_id", "header_at", "has_spans", "place", "toggle"),
                 *named(
@@ -203,8 +203,8 @@ def _join_spanning_lines(lines: DataFrame) -> DataFrame:
     piece = r"text || CASE WHEN NOT open_after THEN '' WHEN ends_in_crlf THEN '\r\n' ELSE '\n' END"
     in_order = f"sort_array(collect_list(struct(place, {piece} AS piece))).piece"
     joined = (
-        HotKeys.find(pieces, span)
-        .join(pieces, spans, span, "inner")
+        HotKeys.find(pieces, *span)
+        .join(pieces, spans)
         .where("NOT broken OR place = start")
         .groupBy("file_id", "header_at", "start")
         .agg(*named(text=f"""if(any(broken), '"', array_join({in_order}, ''))"""))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import money_total, named
-from loanloom.operators.skew import HotKeys, narrowed
+from loanloom.operators.skew import CountedKeys, HotKeys
 from loanloom.plans.features import repayment
 from loanloom.plans.warehouse.payments import mark_known, with_payment_ids
 from loanloom.plans.warehouse.typed_rows import typed_applications, typed_payments
@@ -54,12 +54,13 @@ def load_payments(runner: StreamRunner, raw_payments: DataFrame) -> DataFrame:
         if table.has(label):
             return
         typed = typed_payments(batch)
-        hot = HotKeys.find(typed, ["loan_id"])
+        hot = HotKeys.find(typed, "loan_id")
         with cached(mark_known(typed, warehouse.read(LOANS), hot)) as marked:
             unknown = marked.where("NOT is_known").select(*batch.columns)
             warehouse.quarantine(PAYMENTS_WITHOUT_LOAN, unknown, label)
             known = marked.where("is_known").select(*PAYMENT_VALUES).distinct()
-            stored = narrowed(table.marked(f"{name}/", "is_own"), known, "loan_id")
+            touched = CountedKeys(known.select("loan_id").distinct(), "loan_id")
+            stored = touched.narrow(table.marked(f"{name}/", "is_own"))
             new = _not_held_back(known, stored)
             warehouse.insert(PAYMENTS, with_payment_ids(new, table.read()), label)
 
@@ -127,11 +128,11 @@ def match_payments(
         with cached(batch):
             seen.append(_first_batches(batch.where("is_payment IS NULL")), label)
             arrived = batch.where("is_payment").drop("is_payment")
-            hot = HotKeys.find(waiting.read().union(arrived), ["loan_id"])
+            hot = HotKeys.find(waiting.read().union(arrived), "loan_id")
             unknown = mark_known(arrived, warehouse.read(LOANS), hot).where("NOT is_known")
             pool = waiting.read().union(unknown.drop("is_known"))
             applied = seen.read().select("loan_id").distinct()
-            marked = hot.mark(pool, applied, ["loan_id"], "is_released")
+            marked = hot.mark(pool, applied, "is_released")
             released.append(marked.where("is_released"), label)
             waiting.replace(marked.where("NOT is_released"), label)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from loanloom.functions import risk
 from loanloom.functions.conversions import finite
 from loanloom.functions.sql_text import named
-from loanloom.operators.skew import narrowed
+from loanloom.operators.skew import CountedKeys
 from loanloom.plans.modelling.scorecard import Scorecard
 from loanloom.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SCORES, TableSpec
 from loanloom.streaming.runner import Sink, StreamRunner, cached
@@ -60,7 +60,7 @@ def upsert_scores(runner: StreamRunner, uploads: DataFrame) -> DataFrame:
         warehouse.quarantine(UNUSABLE_SCORES, batch.where(f"NOT {risk.IS_USABLE_UPLOAD}"), label)
         usable = batch.where(risk.IS_USABLE_UPLOAD)
         with cached(usable.groupBy("loan_id").agg(*named(offered=f"max({version})"))) as offers:
-            staged = narrowed(table.read(), offers, "loan_id")
+            staged = CountedKeys(offers, "loan_id").narrow(table.read())
             both = offers.join(staged.select("loan_id", *named(staged=version)), "loan_id", "left")
             newer = both.where("staged IS NULL OR offered > staged")
             table.upsert(newer.select("loan_id", "offered.*"), label)

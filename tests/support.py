@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -54,6 +55,12 @@ def column(rows: DataFrame, name: str) -> list:
     return [row[0] for row in rows.select(name).orderBy(name).collect()]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 class Stopped(Exception):
     """Stands for a job that is killed at a chosen point."""
 

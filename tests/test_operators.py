@@ -9,11 +9,11 @@ from loanloom.operators import skew
 from loanloom.operators.constraints import violations
 from loanloom.operators.ordered import running_totals, with_previous
 from loanloom.operators.ranking import roc_auc
-from loanloom.operators.skew import HotKeys, narrowed
+from loanloom.operators.skew import CountedKeys, HotKeys
 from loanloom.operators.split import class_quotas, holdout
 from loanloom.schemas import CLIENTS, LOANS
 from tests import brute_force
-from tests.support import assert_same_rows, column, frame
+from tests.support import assert_same_rows, column, frame, physical_plan
 
 
 @pytest.fixture
@@ -67,13 +67,15 @@ def test_running_totals_of_no_rows(lopsided):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("nulls_match", [False, True])
-def test_salting_does_not_change_a_join(lopsided, how, nulls_match):
+def test_salting_does_not_change_a_join(lopsided, monkeypatch, how, nulls_match):
     lookup = lopsided.where("step < 40").selectExpr("owner", "string(owner) AS name").distinct()
-    hot = HotKeys.find(lopsided, ["owner"], min_rows=200, sample_share=1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 200)
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    hot = HotKeys.find(lopsided, "owner")
     assert len(hot.hashes) == 2
     same = F.expr(f"a.owner {'<=>' if nulls_match else '='} b.owner")
     expected = lopsided.alias("a").join(lookup.alias("b"), same, how).select("a.*", "name")
-    actual = hot.join(lopsided, lookup, ["owner"], how, nulls_match)
+    actual = hot.join(lopsided, lookup, how, nulls_match)
     assert_same_rows(actual.collect(), expected.collect())
 
 
@@ -82,15 +84,15 @@ def test_salting_shares_a_hot_key_among_tasks(spread, payload):
     rows = spread.range(0, 60_000, 1, 40).selectExpr("1L AS owner", f"{payload} AS payload")
     rows = rows.checkpoint()
     lookup = spread.range(10).groupBy(F.col("id").alias("owner")).count()
-    assert largest_share(HotKeys().join(rows, lookup, ["owner"], "inner")) == 1
-    assert largest_share(HotKeys.find(rows, ["owner"]).join(rows, lookup, ["owner"], "inner")) < 0.6
+    assert largest_share(HotKeys(["owner"]).join(rows, lookup)) == 1
+    assert largest_share(HotKeys.find(rows, "owner").join(rows, lookup)) < 0.6
 
 
 def test_keys_are_broadcast_only_while_they_are_few(lopsided, monkeypatch):
     wanted = lopsided.where("step < 5")
-    assert column(narrowed(lopsided, wanted, "step"), "step") == [0, 1, 2, 3, 4]
+    assert column(CountedKeys(wanted, "step").narrow(lopsided), "step") == [0, 1, 2, 3, 4]
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 4)
-    assert narrowed(lopsided, wanted, "step") is lopsided
+    assert "Broadcast" not in physical_plan(CountedKeys(wanted, "step").narrow(lopsided))
 
 
 @pytest.mark.parametrize(("n_rows", "n_ones"), [(0, 0), (1, 1), (2, 1), (9, 0), (300_001, 24_000)])
