@@ -1,7 +1,9 @@
 """Strict conversion of delivered text to numbers, as SQL expressions.
 
-Spark's own casts are more generous than a ledger should be: they skip tabs and line breaks
-and read ``1e5`` as an amount. A pattern therefore decides first whether the text is a number.
+Spark's own casts are more generous than a ledger should be: they skip tabs and line breaks at
+either end, and read ``1e5`` and non-ASCII digits as amounts. The patterns below say what counts as
+a number. Matching costs more than casting, so a text that cannot profit from that generosity goes
+straight to the cast.
 """
 
 from __future__ import annotations
@@ -10,9 +12,9 @@ from collections.abc import Mapping
 
 from loanloom.schemas import MONEY
 
-_INTEGER = r"^ *[+-]?[0-9]+ *\z"
-_WHOLE_FLOAT = r"^ *[+-]?[0-9]+(?:[.]0+)? *\z"
-_AMOUNT = r"^ *[+-]?(?:[0-9]++[.]?[0-9]*|[.][0-9]+) *\z"
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
+AMOUNT_PATTERN = r"^ *[+-]?(?:[0-9]++[.]?[0-9]*|[.][0-9]+) *\z"
+WHOLE_FLOAT_PATTERN = r"^ *[+-]?[0-9]+[.]0+ *\z"
 
 
 def to_integer(text: str, sql_type: str = "int", whole_floats: bool = False) -> str:
@@ -21,14 +23,28 @@ def to_integer(text: str, sql_type: str = "int", whole_floats: bool = False) ->
     With ``whole_floats``, ``-412.0`` is accepted too: tools that hold integer columns with gaps
     as floating point write them this way.
     """
-    pattern = _WHOLE_FLOAT if whole_floats else _INTEGER
-    digits = f"substring_index({text}, '.', 1)" if whole_floats else text
-    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({digits} AS {sql_type}) END"
+    return f"""CASE
+        WHEN contains({text}, '.') THEN {whole_float(text, sql_type) if whole_floats else "NULL"}
+        WHEN {_unpadded(text)} OR {text} RLIKE r'{INTEGER_PATTERN}'
+        THEN try_cast({text} AS {sql_type})
+    END"""
+
+
+def whole_float(text: str, sql_type: str = "int") -> str:
+    """The integer that a text like ``-412.0`` stands for; null for any other text."""
+    number = f"try_cast(substring_index({text}, '.', 1) AS {sql_type})"
+    return f"CASE WHEN {text} RLIKE r'{WHOLE_FLOAT_PATTERN}' THEN {number} END"
 
 
 def to_amount(text: str) -> str:
     """A plain decimal number to the cent, halves away from zero, else null."""
-    return f"CASE WHEN {text} RLIKE r'{_AMOUNT}' THEN try_cast({text} AS {MONEY}) END"
+    is_ascii = f"octet_length({text}) = length({text})"
+    has_exponent = f"(contains({text}, 'e') OR contains({text}, 'E'))"
+    return f"""CASE
+        WHEN ({_unpadded(text)} AND {is_ascii} AND NOT {has_exponent})
+            OR {text} RLIKE r'{AMOUNT_PATTERN}'
+        THEN try_cast({text} AS {MONEY})
+    END"""
 
 
 def to_number(text: str, sql_type: str) -> str:
@@ -50,3 +66,9 @@ def too_long(max_lengths: Mapping[str, int]) -> str:
     """Whether any column has more code points than its limit; never null."""
     over = " OR ".join(f"length({name}) > {limit}" for name, limit in max_lengths.items())
     return f"coalesce({over}, false)"
+
+
+def _unpadded(text: str) -> str:
+    """Whether the text starts with a character from '+' to '9' and ends with a digit."""
+    last = f"substr({text}, -1)"
+    return f"({text} >= '+' AND {text} < ':' AND {last} >= '0' AND {last} <= '9')"

@@ -1,22 +1,38 @@
-"""Running independent Spark actions at the same time."""
+"""Running independent Spark actions at the same time.
+
+One action's last tasks then leave no executors idle, and its planning overlaps with the work of
+the others.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_CONCURRENT_ACTIONS = 8
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Start all actions, wait for all of them and return their results in order.
 
-    One action's last tasks then leave no executors idle, and its planning overlaps with the work
-    of the others. The threads inherit the caller's job group, so cancelling that reaches them.
-    If any action fails, the first such error is raised once all have ended.
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield ``start(action, *args)``. The block ends only when all started actions have ended.
+
+    The threads inherit the caller's job group, so cancelling that reaches them too.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+
+        def start(action: Callable[..., Any], *args: Any) -> Future:
+            return pool.submit(inheritable_thread_target(spark)(action), *args)
+
+        yield start
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The actions' results in order. If some fail, the first error is raised once all ended."""
+    with background(spark) as start:
+        running = [start(action) for action in actions]
     return [action.result() for action in running]

@@ -7,7 +7,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions.sql_text import literal, named
+from loanloom.functions.sql_text import as_rows, literal, named
+from loanloom.operators.id_filter import bit_of, word_of
 from loanloom.schemas import TableSpec
 
 EXAMPLES_IN_ERROR = 20
@@ -71,35 +72,27 @@ def _all_rules_hold(
 ) -> bool:
     """Decide exactly, in one aggregation, without naming the offenders.
 
-    Every 64 neighbouring ids share a bit mask, so running numbers shuffle one row in 64. New ids
-    repeat if there are more of them than bits, and masks compare like sets.
+    Ids are gathered into bitmap words, so running numbers shuffle one row in 64. New keys repeat
+    if there are more of them than bits, and words compare like sets.
     """
-    columns = [spec.key, *parents]
-    each_id = ", ".join(f"{index}, bigint({name})" for index, name in enumerate(columns))
-    ids = rows.selectExpr(
-        f"stack({len(columns)}, {each_id}) AS (column_no, id)",
-        "true AS is_new",
-        f"{_broken_row_rule(spec)} IS NOT NULL AS broken",
-    )
-    keys = [spec.key, *(spec.parents[column].key for column in parents)]
-    for index, (table, key) in enumerate(zip([stored, *parents.values()], keys)):
-        if table is not None:
-            ids = ids.union(table.selectExpr(str(index), key, "false", "false"))
-    bit = "shiftleft(1L, int(id & 63))"
-    repeated, unknown = "n_new > bit_count(new) OR new & old != 0", "new & ~old != 0"
-    faulty = (
-        ids.groupBy("column_no", *named(block="shiftright(id, 6)"))
-        .agg(
-            *named(
-                broken="any(broken)",
-                n_new="count_if(is_new)",
-                new=f"bit_or(if(is_new, {bit}, 0))",
-                old=f"bit_or(if(is_new, 0, {bit}))",
-            )
+    each_id = as_rows({"name": literal(name), "id": name} for name in (spec.key, *parents))
+    broken = f"{_broken_row_rule(spec)} IS NOT NULL"
+    ids = rows.select(each_id, *named(is_new="true", broken=broken))
+    if stored is not None:
+        ids = ids.union(stored.selectExpr(literal(spec.key), spec.key, "false", "false"))
+    for name, parent in parents.items():
+        ids = ids.union(parent.selectExpr(literal(name), spec.parents[name].key, "false", "false"))
+    words = ids.groupBy("name", *named(word=word_of("id"))).agg(
+        *named(
+            broken="any(broken)",
+            n_new="count_if(is_new)",
+            new=f"bit_or(if(is_new, {bit_of('id')}, 0))",
+            old=f"bit_or(if(is_new, 0, {bit_of('id')}))",
         )
-        .where(f"broken OR if(column_no = 0, {repeated}, {unknown})")
     )
-    return not faulty.orderBy("block").take(1)
+    repeated, unknown = "n_new > bit_count(new) OR (new & old) != 0", "(new & ~old) != 0"
+    faulty = words.where(f"broken OR if(name = {literal(spec.key)}, {repeated}, {unknown})")
+    return faulty.count() == 0
 
 
 def _broken_row_rule(spec: TableSpec) -> str:

@@ -7,17 +7,19 @@ came before it. Only the first and the last group of a slice can continue elsewh
 table has at most two rows per slice and is safe to broadcast.
 
 With ``sliced=False`` the same columns come from plain windows, for groups known to be small.
+``by_group_size`` chooses between the two ways group by group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import named
+from loanloom.operators import skew
 from loanloom.sources.storage import materialize
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -25,6 +27,23 @@ _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
+def by_group_size(
+    rows: DataFrame, group: str, compute: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Run ``compute(rows, sliced)`` on the small groups and on the large ones, and unite them.
+
+    The small groups are shuffled once, and all of ``compute``'s aggregations and windows within a
+    group then reuse that partitioning. Only the large ones pay for being sliced.
+    """
+    large = skew.HotKeys.find(rows, group)
+    if len(large.hashes) >= skew.MAX_HOT_KEYS:
+        return compute(rows, True)
+    of_small = compute(rows.where(f"NOT {large.is_hot}").repartition(group), False)
+    if not large.hashes:
+        return of_small
+    return of_small.unionByName(compute(rows.where(large.is_hot), True))
+
+
 def running_totals(
     rows: DataFrame,
     order: Sequence[str],
@@ -104,7 +123,7 @@ class _Scan:
         slices = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
         n_slices = slices.rdd.getNumPartitions()
         if n_slices <= 1:
-            return self._uncut(slices.coalesce(1), rows.columns)
+            return self._uncut(slices, rows.columns)
 
         place = [*self.groups, "_slice"]
         edges = (

@@ -17,10 +17,11 @@ from loanloom.functions.sql_text import array_of, named
 
 HOT_KEY_ROWS = 50_000
 SAMPLE_SHARE = 0.01
-# A key that is not among this many largest ones has under a thousandth of the rows.
+# A key that is not among this many largest ones has under a thousandth of the rows. It is joined
+# like any other, without salt.
 MAX_HOT_KEYS = 1000
-# Rows of an id and a few flags; this many make a hash table of about 100 MB.
-MAX_BROADCAST_KEYS = 2_000_000
+# Rows of a few numbers each; this many make a hash table of under 100 MB.
+MAX_BROADCAST_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -35,16 +36,17 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: str) -> HotKeys:
+        """Estimate the frequent values from a sample of the rows."""
         return cls.find_each(rows, keys)[0]
 
     @classmethod
     def find_each(cls, rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
-        """Estimate the frequent values of several sets of columns from one sample."""
+        """Like ``find`` for several sets of columns, from one sample."""
         sizes = (
             rows.sample(fraction=SAMPLE_SHARE, seed=0)
             .selectExpr(f"posexplode({array_of(map(_hash, key_sets))}) AS (key_set, key_hash)")
             .groupBy("key_set", "key_hash")
-            .agg(*named(size=f"count(*) / {SAMPLE_SHARE}"))
+            .agg(*named(n_rows=f"count(*) / {SAMPLE_SHARE}D"))
         )
         largest = _largest(sizes, MAX_HOT_KEYS * len(key_sets))
         return [
@@ -74,53 +76,46 @@ class HotKeys:
             rows = rows.select("*", *named(_salt=salt))
             lookup = lookup.select("*", *named(_salt=every_salt))
             keys.append("_salt")
-        equals = "<=>" if nulls_match else "="
-        renamed = {key: f"_lookup_{key}" for key in keys}
-        matches = F.expr(" AND ".join(f"{key} {equals} {other}" for key, other in renamed.items()))
-        joined = rows.join(lookup.withColumnsRenamed(renamed), matches, how)
-        return joined.drop("_salt", *renamed.values())
+        return _join_on(rows, lookup, keys, how, nulls_match).drop("_salt")
 
-    def mark(self, rows: DataFrame, lookup: DataFrame, flag: str) -> DataFrame:
+    def mark(
+        self, rows: DataFrame, lookup: DataFrame, flag: str, nulls_match: bool = False
+    ) -> DataFrame:
         """Add the column ``flag``: whether a lookup with one row per key has the row's key."""
-        joined = self.join(rows, lookup.selectExpr(*self.keys, f"1 AS {flag}"), "left")
+        joined = self.join(rows, lookup.selectExpr(*self.keys, f"1 AS {flag}"), "left", nulls_match)
         return joined.withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 
-class CountedKeys:
-    """Ids that are worth joining to a large table, and the cheapest safe way of doing that.
+def join_summary(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Hand what an aggregation found out about each key back to that key's rows.
 
-    ``lookup`` is materialized and has one narrow row per ``key``. It is counted first, and only
-    broadcast if it has at most ``MAX_BROADCAST_KEYS`` rows.
+    ``summary`` is materialized and has one narrow row per key, with the key's size in ``n_rows``.
+    It is broadcast only if a count shows it to be small; otherwise its large keys are salted.
     """
+    lookup = summary.drop("n_rows")
+    if summary.count() <= MAX_BROADCAST_ROWS:
+        return _join_on(rows, F.broadcast(lookup), keys, how, nulls_match)
+    largest = _largest(summary.select("n_rows", *named(key_hash=_hash(keys))), MAX_HOT_KEYS)
+    return HotKeys(keys, [row.key_hash for row in largest]).join(rows, lookup, how, nulls_match)
 
-    def __init__(self, lookup: DataFrame, key: str):
-        self.lookup, self.key = lookup, key
-        n_keys, *self._range = lookup.selectExpr("count(*)", f"min({key})", f"max({key})").first()
-        self._are_few = n_keys <= MAX_BROADCAST_KEYS
-
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """Drop as many rows with other keys as is possible without a shuffle.
-
-        For use before a join or an aggregation whose result only matters for these keys. Their
-        range reaches the scan, where it skips files.
-        """
-        rows = rows.where(F.col(self.key).between(*self._range))
-        if self._are_few:
-            return rows.join(F.broadcast(self.lookup.select(self.key)), self.key, "left_semi")
-        return rows
 
-    def join(self, rows: DataFrame, how: str = "inner", nulls_match: bool = False) -> DataFrame:
-        """Join the rows that the lookup has counted, per key, in its column ``n_rows``."""
-        lookup = self.lookup.drop("n_rows")
-        if self._are_few:
-            return HotKeys([self.key]).join(rows, F.broadcast(lookup), how, nulls_match)
-        sizes = self.lookup.select(*named(key_hash=_hash([self.key]), size="n_rows"))
-        hot = HotKeys([self.key], [row.key_hash for row in _largest(sizes, MAX_HOT_KEYS)])
-        return hot.join(rows, lookup, how, nulls_match)
+def _join_on(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
+) -> DataFrame:
+    equals = "<=>" if nulls_match else "="
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    matches = F.expr(" AND ".join(f"{key} {equals} {other}" for key, other in renamed.items()))
+    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def _largest(sizes: DataFrame, at_most: int) -> list[Row]:
-    return sizes.where(f"size >= {HOT_KEY_ROWS}").orderBy(F.desc("size")).limit(at_most).collect()
+    return sizes.where(f"n_rows >= {HOT_KEY_ROWS}").orderBy(F.desc("n_rows")).take(at_most)
 
 
 def _hash(keys: Sequence[str]) -> str:

@@ -1,7 +1,10 @@
 """How loans fall behind and recover, instalment by instalment.
 
-Pooled accounts have too many instalments for one task, so anything that depends on the order
-within a loan goes through the sliced scans of ``operators.ordered`` rather than a plain window.
+An instalment is the payments that share a loan, a due day and a number; payments that lack one of
+these are left out. A loan's instalments are ordered by due day, then by number.
+
+Pooled accounts have too many instalments for one task. Whatever depends on that order therefore
+goes through ``operators.ordered``, which slices them and uses plain windows for all other loans.
 """
 
 from __future__ import annotations
@@ -9,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from loanloom.functions.sql_text import money_total, named
-from loanloom.operators.ordered import running_totals, with_previous
+from loanloom.operators.ordered import by_group_size, running_totals, with_previous
 from loanloom.schemas import MONEY, PAYMENT_VALUES
 
 # Lower ends, in days past due, of the delinquency buckets after "on time".
@@ -42,34 +45,50 @@ def instalments(payments: DataFrame) -> DataFrame:
 
 def arrears(payments: DataFrame) -> DataFrame:
     """Each instalment with what its loan owes in all up to there; negative when overpaid."""
+    return by_group_size(payments, "loan_id", _arrears)
+
+
+def _arrears(payments: DataFrame, sliced: bool) -> DataFrame:
     dues = instalments(payments).drop("delay")
-    return running_totals(dues, _ORDER, {"short": "owed - paid"}, ["loan_id"]).select(
+    return running_totals(dues, _ORDER, {"short": "owed - paid"}, ["loan_id"], sliced).select(
         *dues.columns, *named(arrears="CAST(short_running AS decimal(38,2))")
     )
 
 
 def roll_rates(payments: DataFrame, loans: DataFrame) -> DataFrame:
     """Per product, how often an instalment in one bucket is followed by one in another."""
-    reached = " ".join(f"WHEN delay >= {days} THEN {days}" for days in reversed(BUCKETS))
-    buckets = _delays(payments).select(*_INSTALMENT, *named(bucket=f"CASE {reached} ELSE 0 END"))
     roll_rate = "n_moves / sum(n_moves) OVER (PARTITION BY product_type, from_bucket)"
     return (
-        with_previous(buckets, _ORDER, "bucket", ["loan_id"])
-        .where("previous_bucket IS NOT NULL")
-        # At most 25 rows per loan are left for the join, however many instalments it has.
-        .groupBy("loan_id", *named(from_bucket="previous_bucket", to_bucket="bucket"))
-        .count()
+        by_group_size(payments, "loan_id", _moves_per_loan)
         .join(loans.select("loan_id", "product_type"), "loan_id")
         .groupBy("product_type", "from_bucket", "to_bucket")
-        .agg(*named(n_moves="sum(count)"))
+        .agg(*named(n_moves="sum(n_moves)"))
         .select("*", *named(roll_rate=roll_rate))
     )
 
 
+def _moves_per_loan(payments: DataFrame, sliced: bool) -> DataFrame:
+    """At most 25 rows per loan, however many instalments it has."""
+    reached = " ".join(f"WHEN delay >= {days} THEN {days}" for days in reversed(BUCKETS))
+    buckets = _delays(payments).select(*_INSTALMENT, *named(bucket=f"CASE {reached} ELSE 0 END"))
+    return (
+        with_previous(buckets, _ORDER, "bucket", ["loan_id"], sliced)
+        .where("previous_bucket IS NOT NULL")
+        .groupBy("loan_id", *named(from_bucket="previous_bucket", to_bucket="bucket"))
+        .agg(*named(n_moves="count(*)"))
+    )
+
+
 def spells(payments: DataFrame) -> DataFrame:
-    """Unbroken runs of late instalments. Those of one run have equally many timely ones before."""
+    """Each loan's unbroken runs of late instalments; ``cured`` if a timely one follows."""
+    return by_group_size(payments, "loan_id", _spells)
+
+
+def _spells(payments: DataFrame, sliced: bool) -> DataFrame:
+    """The late instalments of one run are those that have equally many timely ones before."""
+    timely = {"timely": "int(delay <= 0)"}
     runs = (
-        running_totals(_delays(payments), _ORDER, {"timely": "int(delay <= 0)"}, ["loan_id"])
+        running_totals(_delays(payments), _ORDER, timely, ["loan_id"], sliced)
         .where("delay > 0")
         .groupBy("loan_id", "timely_running")
         .agg(
@@ -82,8 +101,14 @@ def spells(payments: DataFrame) -> DataFrame:
             )
         )
     )
-    return running_totals(runs, ["timely_running"], {"spell": "1"}, ["loan_id"]).select(
-        "loan_id", *named(spell_no="spell_running"), *runs.columns[2:]
+    return running_totals(runs, ["timely_running"], {"spell": "1"}, ["loan_id"], sliced).selectExpr(
+        "loan_id",
+        "spell_running AS spell_no",
+        "first_due_day",
+        "last_due_day",
+        "n_instalments",
+        "max_dpd",
+        "cured",
     )
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from loanloom.functions.conversions import finite
@@ -42,13 +43,14 @@ def value_counts(
     The value is in ``number`` or in ``category``; both are null for the missing values, which
     include NaN and the infinities.
     """
-    triples = [f"{literal(name)}, {finite(name)}, string(NULL)" for name in features.numeric]
-    triples += [f"{literal(name)}, double(NULL), string({name})" for name in features.categorical]
-    stacked = f"stack({len(triples)}, {', '.join(triples)}) AS (feature, number, category)"
+    values = [f"{finite(name)}, string(NULL)" for name in features.numeric]
+    values += [f"double(NULL), string({name})" for name in features.categorical]
+    triples = ", ".join(f"{index}, {value}" for index, value in enumerate(values))
     return (
-        rows.selectExpr("*", stacked)
+        rows.selectExpr("*", f"stack({len(values)}, {triples}) AS (feature, number, category)")
         .groupBy(*groups, "feature", "number", "category")
         .agg(*named(**(counts or {"n": "count(*)"})))
+        .withColumn("feature", F.lit(list(features.names))[F.col("feature")])
     )
 
 

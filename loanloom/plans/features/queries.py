@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.plans.features import delinquency, distributions, repayment, screening
 from loanloom.plans.warehouse.applications import loan_ids_after_load, screen
-from loanloom.plans.warehouse.payments import new_payments
+from loanloom.plans.warehouse.payments import Delivery
 from loanloom.plans.warehouse.typed_rows import typed_applications, typed_payments
 from loanloom.plans.warehouse.views import MODEL_DATASET
 from loanloom.schemas import (
@@ -29,8 +29,8 @@ def pay_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     before = table.read()
     screened = screen(typed_applications(extract.read(APPLICATION_FEED)))
     loans = loan_ids_after_load(screened, extract.read(LOANS))
-    delivered = typed_payments(extract.read(PAYMENT_FEED))
-    repayment.refresh(table, new_payments(delivered, loans, stored), "delivered")
+    delivery = Delivery(typed_payments(extract.read(PAYMENT_FEED)))
+    repayment.refresh(table, delivery.new_payments(loans, stored), "delivered")
     return repayment.changes_between(before, table.read())
 
 

@@ -58,12 +58,20 @@ def judge_files(files: DataFrame, records: DataFrame, layouts: Layouts) -> DataF
 
     ``positions`` says for each column of the dataset's layout which cell fills it, or -1.
     """
-    shapes = records.groupBy("file_id").agg(
-        *named(
-            names=header_names("max(if(is_header, cells, NULL))"),
-            n_records="count(*)",
-            broken="any(cells IS NULL)",
-            widest="max(array_size(cells))",
+    # A file has few different widths, so the first grouping leaves little to shuffle.
+    shapes = (
+        records.groupBy(
+            "file_id", *named(header="if(is_header, cells, NULL)", width="array_size(cells)")
+        )
+        .count()
+        .groupBy("file_id")
+        .agg(
+            *named(
+                names=header_names("max(header)"),
+                n_records="sum(count)",
+                broken="any(width IS NULL)",
+                widest="max(width)",
+            )
         )
     )
     # The intersection has no duplicates, so it is shorter for repeated names as well.

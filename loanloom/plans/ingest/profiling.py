@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions.conversions import to_integer, to_number
+from loanloom.functions.conversions import to_number, whole_float
 from loanloom.functions.sql_text import as_rows, literal, named
 from loanloom.schemas import MONEY
 
@@ -30,7 +30,7 @@ def conversion_audit(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
     counts = {}
     for name, sql_type in types.items():
         strict = to_number(name, sql_type)
-        lenient = "NULL" if sql_type == MONEY else to_integer(name, sql_type, whole_floats=True)
+        lenient = "NULL" if sql_type == MONEY else whole_float(name, sql_type)
         counts[f"{name}_present"] = f"count({name})"
         counts[f"{name}_converted"] = f"count({strict})"
         counts[f"{name}_whole"] = f"count(if(contains({name}, '.'), {lenient}, NULL))"

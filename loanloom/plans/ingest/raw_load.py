@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions import csv_text
 from loanloom.functions.sql_text import identifier, literal, named
-from loanloom.operators.skew import CountedKeys
+from loanloom.operators.concurrency import background
+from loanloom.operators.skew import join_summary
 from loanloom.plans.ingest import deliveries
 from loanloom.plans.ingest.deliveries import Layouts
 from loanloom.schemas import DELIVERED_COLUMNS, TableSpec
@@ -74,12 +75,11 @@ class RawLayer:
         for dataset, status, n_files in outcomes:
             level = logging.INFO if status == "loaded" else logging.WARNING
             log.log(level, "%s: %d files %s (see %s)", dataset, n_files, status, self.file_log.name)
-        row_folders = {
-            dataset: self.tables[dataset].stage(self._rows(dataset, records, verdicts))
-            for dataset, status, _ in outcomes
-            if status == "loaded"
-        }
-        return StagedFiles(self.file_log.stage(verdicts), row_folders)
+        loaded = [dataset for dataset, status, _ in outcomes if status == "loaded"]
+        with background(files.sparkSession) as start:
+            writes = {name: start(self._stage_rows, name, records, verdicts) for name in loaded}
+            log_folder = self.file_log.stage(verdicts)
+        return StagedFiles(log_folder, {name: write.result() for name, write in writes.items()})
 
     def commit(self, staged: StagedFiles) -> None:
         self._together.commit(staged.log_folder, staged.row_folders)
@@ -103,14 +103,15 @@ class RawLayer:
         )
         return reduce(DataFrame.unionByName, counts)
 
-    def _rows(self, dataset: str, records: DataFrame, verdicts: DataFrame) -> DataFrame:
+    def _stage_rows(self, dataset: str, records: DataFrame, verdicts: DataFrame) -> str:
         loadable = verdicts.where(f"status = 'loaded' AND dataset = {literal(dataset)}")
         columns = {
             name: csv_text.unless_missing(f"get(cells, positions[{index}])")
             for index, name in enumerate(self.layouts[dataset])
         }
-        rows = CountedKeys(loadable, "file_id").join(records.where("NOT is_header"))
-        return rows.select("file_id", *named(**columns))
+        layouts = loadable.select("file_id", "n_rows", "positions")
+        rows = join_summary(records.where("NOT is_header"), layouts, ["file_id"])
+        return self.tables[dataset].stage(rows.select("file_id", *named(**columns)))
 
 
 def load_raw(landing_path: str, warehouse: Warehouse, probe_headers: bool = False) -> DataFrame:

@@ -101,7 +101,8 @@ def boosted_challenger(split: SplitDataset, **tree_settings: float) -> DataFrame
     inputs = [scaled([Encoding(champion.terms)], name) for name in split.features.numeric]
     inputs += [points.get(name, "0D") for name in split.features.categorical]
     vector = array_to_vector(F.expr(array_of(inputs)))
-    rows = champion.score(split.rows).withColumn("inputs", vector)
+    kept = ("loan_id", "defaulted", "in_test", "pd_score")
+    rows = materialize(champion.score(split.rows).select(*kept, vector.alias("inputs")))
     learner = GBTClassifier(
         featuresCol="inputs", labelCol="defaulted", seed=SEED, **(TREE_SETTINGS | tree_settings)
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions import risk
 from loanloom.functions.sql_text import named
+from loanloom.operators.concurrency import side_by_side
 from loanloom.operators.logistic import MAX_ITERATIONS, Problem, Solution, minimise
 from loanloom.plans.features.distributions import Features
 from loanloom.plans.modelling.encoding import Encoding, filled, learn_encodings, scaled, sparse_rows
@@ -74,10 +75,14 @@ def fit_models(
     Every sample learns its own encoding and class weights. One that lacks a class gets no model.
     """
     rows = rows.selectExpr("sample", f"double({label}) AS label", *features.names)
-    encodings = learn_encodings(rows, features, settings.missing_category)
+    encodings, balancing = side_by_side(
+        rows.sparkSession,
+        lambda: learn_encodings(rows, features, settings.missing_category),
+        lambda: _balancing_weights(rows),
+    )
     problems = [
         Problem(sample, len(encodings[sample].terms), c, weights if settings.balanced else (1, 1))
-        for sample, weights in _balancing_weights(rows).items()
+        for sample, weights in balancing.items()
         for c in penalties
     ]
     narrow = [problem for problem in problems if problem.width <= settings.max_newton_width]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions import risk
 from loanloom.functions.sql_text import literal, named, total
+from loanloom.operators.id_filter import IdFilter
 from loanloom.plans.features.delinquency import ONSET_DAYS, instalments
 from loanloom.plans.features.distributions import Features
 from loanloom.plans.modelling.fitting import FitSettings, fit_models
@@ -28,8 +29,9 @@ APPLICATION_FEATURES = Features(tuple(n for n in NUMERIC_FEATURES if n not in PA
 def realised_severity(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """The defaulted loans that have instalments, with ``lost_share`` and ``exposed_share``."""
     troubled = f"(delay >= {ONSET_DAYS} OR paid < owed)"
+    defaults = loans.where("status_default = 1")
     history = (
-        instalments(payments)
+        instalments(IdFilter(defaults, "loan_id").candidates(payments))
         .groupBy("loan_id")
         .agg(
             *named(
@@ -39,16 +41,12 @@ def realised_severity(loans: DataFrame, payments: DataFrame) -> DataFrame:
             )
         )
     )
-    return (
-        loans.where("status_default = 1")
-        .join(history, "loan_id")
-        .select(
-            *loans.columns,
-            *named(
-                lost_share=_share_left("recovered", "at_stake"),
-                exposed_share=_share_left("repaid", "principal"),
-            ),
-        )
+    return defaults.join(history, "loan_id").select(
+        *loans.columns,
+        *named(
+            lost_share=_share_left("recovered", "at_stake"),
+            exposed_share=_share_left("repaid", "principal"),
+        ),
     )
 
 
@@ -60,9 +58,9 @@ def modelled_expected_loss(
     Both shares are fitted as fractional logistic regressions, which keeps them between 0 and 1.
     Where the history has nothing to learn from, the constants stay.
     """
-    loans = loans.join(clients, "client_id", "left")
     history = materialize(
         realised_severity(loans, payments)
+        .join(clients, "client_id", "left")
         .selectExpr("*", "posexplode(array(lost_share, exposed_share)) AS (sample, share)")
         .where("share IS NOT NULL")
     )
@@ -71,7 +69,8 @@ def modelled_expected_loss(
         probability([fits[sample, 1.0].model]) if (sample, 1.0) in fits else literal(constant)
         for sample, constant in enumerate((risk.LOSS_GIVEN_DEFAULT, 1.0))
     )
-    return loans.join(scores.select("loan_id", "pd_score"), "loan_id", "left").select(
+    scored = loans.join(scores.select("loan_id", "pd_score"), "loan_id", "left")
+    return scored.join(clients, "client_id", "left").select(
         "loan_id",
         *named(
             pd="coalesce(pd_score, 0D)",

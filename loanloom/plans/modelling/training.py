@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark.sql import DataFrame, Row
 
 from loanloom.functions import risk
 from loanloom.functions.sql_text import named
+from loanloom.operators.concurrency import background
 from loanloom.operators.ranking import roc_auc
 from loanloom.operators.split import SEED, TEST_SHARE, holdout
 from loanloom.plans.evaluation import classification
@@ -20,7 +22,8 @@ from loanloom.plans.portfolio.reports import top_risk
 from loanloom.plans.warehouse import views
 from loanloom.schemas import SCORES
 from loanloom.sources.csv_export import CsvExport
-from loanloom.sources.storage import materialize, unique_name
+from loanloom.sources.storage import Location, materialize, unique_name
+from loanloom.sources.tables import REPLACE
 from loanloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -66,8 +69,8 @@ class TrainingReport:
     classification: list[Row]
     confusion: list[Row]
     export_folder: str
-    riskiest: list[Row]
     scored: DataFrame
+    riskiest: Sequence[Row] = ()
 
     def __str__(self) -> str:
         sections = (
@@ -98,7 +101,8 @@ def train(warehouse: Warehouse, settings: FitSettings = FitSettings()) -> Traini
     """Train on the warehouse's loans and replace its model, its export and its scores.
 
     The scores are published last and in one step, so a run that stops leaves the former ones in
-    place and can simply be started again. Model and scores of one run carry the same label.
+    place and can simply be started again. Model, scores and the text of the report, which is
+    kept under ``reports``, carry the same label.
     """
     label = f"training-{unique_name()}"
     dataset = views.MODEL_DATASET.read(warehouse)
@@ -109,26 +113,34 @@ def train(warehouse: Warehouse, settings: FitSettings = FitSettings()) -> Traini
         fit.model.score(split.rows).select("loan_id", "defaulted", "in_test", "pd_score")
     )
 
-    fit.model.save(warehouse, label)
-    folder = dataset_export(warehouse).write(exported)
-    warehouse.publish(SCORES, as_staged_scores(scored), label)
-    views.PD_SCORES.create(warehouse)
-
     held_out = scored.where("in_test")
+    with background(warehouse.spark) as start:
+        export_folder = start(dataset_export(warehouse).write, exported)
+        scores_folder = start(warehouse.stage_content, SCORES, as_staged_scores(scored))
+        auc = start(lambda: roc_auc(held_out).first().roc_auc)
+        by_class = start(classification.report(held_out).collect)
+        confusion = start(classification.confusion_matrix(held_out).collect)
+        preview = start(exported.take, PREVIEW_ROWS)
+        n_loans = start(scored.count)
+        fit.model.save(warehouse, label)
     report = TrainingReport(
-        shape=(scored.count(), len(dataset.columns)),
-        preview=exported.take(PREVIEW_ROWS),
+        shape=(n_loans.result(), len(dataset.columns)),
+        preview=preview.result(),
         fit=fit,
-        roc_auc=roc_auc(held_out).first().roc_auc,
-        classification=classification.report(held_out).collect(),
-        confusion=classification.confusion_matrix(held_out).collect(),
-        export_folder=folder,
-        riskiest=sorted(top_risk(warehouse).collect()),
+        roc_auc=auc.result(),
+        classification=by_class.result(),
+        confusion=confusion.result(),
+        export_folder=export_folder.result(),
         scored=scored,
     )
+
+    warehouse.table(SCORES).commit(scores_folder.result(), REPLACE, label)
+    views.PD_SCORES.create(warehouse)
+    report = replace(report, riskiest=sorted(top_risk(warehouse).collect()))
+    Location(warehouse.spark, warehouse.path("reports")).create(f"{label}.txt", str(report))
     log.info("%s\n%s", label, report)
     return report
 
 
-def _tabulate(rows: list[Row]) -> str:
+def _tabulate(rows: Sequence[Row]) -> str:
     return pd.DataFrame([row.asDict() for row in rows]).to_string(index=False)

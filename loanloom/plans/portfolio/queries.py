@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.plans.modelling import training
 from loanloom.plans.portfolio import publishing, reports, scheduled
 from loanloom.plans.warehouse import views
-from loanloom.plans.warehouse.build import build_from_feeds
+from loanloom.plans.warehouse.build import Load
 from loanloom.schemas import CLIENTS, LANDING_FILES, LOANS, PAYMENTS, SCORE_UPLOADS, SCORES
 from loanloom.sources.database import Database
 from loanloom.sources.extract import Extract
@@ -33,7 +33,7 @@ def files_to_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_application_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feeds, then score and stage just the new loans with the saved model."""
     extract, warehouse = open_trial(spark, data_dir)
-    build_from_feeds(extract, warehouse, RUN_ID)
+    Load.of_feeds(extract, warehouse, RUN_ID).run()
     return scheduled.score_new_loans(warehouse, RUN_ID)
 
 
@@ -55,8 +55,7 @@ def scores_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the modelling view and its scores as CSV, and return what the files hold."""
     extract, warehouse = open_trial(spark, data_dir)
-    scores = extract.read(SCORES).select("loan_id", "pd_score")
-    rows = views.MODEL_DATASET.over(extract).join(scores, "loan_id", "left")
+    rows = views.scored_dataset(extract)
     export = training.dataset_export(warehouse)
     export.write(rows)
     return export.read(rows.schema)

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions import risk
-from loanloom.functions.sql_text import array_of, money_total, named, total
+from loanloom.functions.sql_text import money_total, named, total
+from loanloom.operators.id_filter import IdFilter
 from loanloom.operators.ordered import running_totals
-from loanloom.operators.skew import CountedKeys
 from loanloom.plans.features.repayment import pay_features
 from loanloom.plans.warehouse.views import PD_SCORES
-from loanloom.schemas import LOANS, SCORES
+from loanloom.schemas import CLIENTS, LOANS, SCORES
 from loanloom.sources.storage import materialize
 from loanloom.sources.warehouse import Tables
 
@@ -32,15 +32,17 @@ def exposures(
 def top_risk(source: Tables, k: int = TOP_LOANS) -> DataFrame:
     """The score view's ``k`` highest-scoring rows, with their ``risk_rank``.
 
-    The ids are picked from loans and scores alone. As a filter they then reach the scan of the
-    payments, so features are computed for ``k`` loans instead of for all.
+    The ``k`` loans are picked from loans and scores alone. As filters, their ids then reach the
+    scans of payments and clients, so features are computed for them instead of for all loans.
     """
-    scored = source.read(LOANS).select("loan_id").join(source.read(SCORES), "loan_id", "left")
-    top = scored.orderBy(F.desc_nulls_last("pd_score"), "loan_id").limit(k).select("loan_id")
-    ids = [row.loan_id for row in top.collect()]
-    rank = f"int(array_position(CAST({array_of(map(str, ids))} AS array<bigint>), loan_id))"
-    rows = PD_SCORES.over(source).where(F.col("loan_id").isin(ids))
-    return rows.select(*named(risk_rank=rank), "*")
+    scored = source.read(LOANS).join(source.read(SCORES), "loan_id", "left")
+    ranked = scored.orderBy(F.desc_nulls_last("pd_score"), "loan_id")
+    top = ranked.select("loan_id", "client_id").take(k)
+    loan_ids = [row.loan_id for row in top]
+    clients = source.read(CLIENTS).where(F.col("client_id").isin([row.client_id for row in top]))
+    rows = PD_SCORES.over(source, clients=clients).where(F.col("loan_id").isin(loan_ids))
+    rank = F.array_position(F.lit(loan_ids).cast("array<bigint>"), F.col("loan_id"))
+    return rows.select(rank.cast("int").alias("risk_rank"), "*")
 
 
 def cube(exposed: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
@@ -103,5 +105,5 @@ def watchlist(exposed: DataFrame, payments: DataFrame, k: int = TOP_LOANS) -> Da
         )
         .where(f"watch_rank <= {k}")
     )
-    trouble = pay_features(CountedKeys(watched, "loan_id").narrow(payments))
+    trouble = pay_features(IdFilter(watched, "loan_id").candidates(payments))
     return watched.join(trouble.select("loan_id", "max_dpd", "cnt_missed"), "loan_id", "left")

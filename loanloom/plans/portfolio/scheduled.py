@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions import risk
 from loanloom.functions.sql_text import named
+from loanloom.operators.id_filter import IdFilter
 from loanloom.plans.ingest.raw_load import RawLayer, load_raw
 from loanloom.plans.modelling.scorecard import Scorecard
 from loanloom.plans.modelling.training import train
 from loanloom.plans.portfolio.publishing import as_staged_scores
 from loanloom.plans.warehouse import views
-from loanloom.plans.warehouse.build import build_warehouse
+from loanloom.plans.warehouse.build import Load, LoadRules
 from loanloom.plans.warehouse.payments import MatchRules
 from loanloom.plans.warehouse.typed_rows import TypingRules
-from loanloom.schemas import APPLICATION_DATASET, LOANS, PAYMENT_DATASET, PAYMENTS, SCORES
+from loanloom.schemas import APPLICATION_DATASET, CLIENTS, LOANS, PAYMENT_DATASET, PAYMENTS, SCORES
 from loanloom.sources.ledger import Ledger
 from loanloom.sources.storage import materialize
 from loanloom.sources.warehouse import Warehouse
@@ -33,7 +34,8 @@ def build_from_raw(
     """
     raw = RawLayer(warehouse).tables
     feeds = raw[APPLICATION_DATASET].read(), raw[PAYMENT_DATASET].read()
-    return build_warehouse(warehouse, *feeds, load_id, typing, MatchRules(nulls_match=True), strict)
+    rules = LoadRules(typing, MatchRules(nulls_match=True), strict)
+    return Load(warehouse, *feeds, load_id, rules).run()
 
 
 def run_all(
@@ -72,9 +74,11 @@ def score_new_loans(
     appended is read: the cost follows the new business, not the history.
     """
     model = Scorecard.load(warehouse)
+    loans = warehouse.table(LOANS).added_by(load_id)
     dataset = views.MODEL_DATASET.over(
         warehouse,
-        loans=warehouse.table(LOANS).added_by(load_id),
+        loans=loans,
+        clients=IdFilter(loans, "client_id").candidates(warehouse.read(CLIENTS)),
         payments=warehouse.table(PAYMENTS).appended(since=load_id),
     )
     scored = materialize(

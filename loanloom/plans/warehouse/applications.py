@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.conversions import too_long
 from loanloom.functions.sql_text import named
-from loanloom.operators.skew import CountedKeys
+from loanloom.operators.skew import join_summary
 from loanloom.schemas import CLIENT_VALUES, CLIENTS, LOAN_VALUES, LOANS, TableSpec
 
 _VALUES = (*CLIENT_VALUES, *LOAN_VALUES)
@@ -38,19 +38,23 @@ def screen(applications: DataFrame, loads: Sequence[str] = ()) -> DataFrame:
 
 def rejects(applications: DataFrame, screened: DataFrame) -> DataFrame:
     """Every row of an id that is not accepted, with the ``reason``."""
-    refused = screened.where("NOT accepted").select("loan_id", "conflict", "n_rows")
+    refused = screened.where("NOT accepted").select("loan_id", "n_rows")
     reason = f"""CASE WHEN loan_id IS NULL THEN 'bad_id'
                       WHEN {_TOO_LONG} THEN 'too_long'
-                      WHEN conflict THEN 'conflict' END"""
+                      ELSE 'conflict' END"""
     return (
-        CountedKeys(refused, "loan_id")
-        .join(applications, "left")
+        join_summary(applications, refused, ["loan_id"], "left_semi", nulls_match=True)
         .select("*", *named(reason=reason))
-        .where("reason IS NOT NULL")
-        .drop("conflict", *_VALUES)
+        .drop(*_VALUES)
     )
 
 
+def unscreened(applications: DataFrame, spec: TableSpec) -> DataFrame:
+    """What a strict load offers a table: a loan for every row, and each distinct client."""
+    rows = applications.where("loan_id IS NOT NULL").selectExpr("*", "loan_id AS client_id")
+    return rows.select(*spec.columns).distinct() if spec == CLIENTS else rows
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows whose key is not stored: loads only insert, so the first version stays."""
     return rows.select(*spec.columns).join(stored.select(spec.key), spec.key, "left_anti")
@@ -58,5 +62,5 @@ def absent_from(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFram
 
 def loan_ids_after_load(screened: DataFrame, stored_loans: DataFrame) -> DataFrame:
     """The loans that there would be once the accepted applications are in."""
-    accepted = screened.where("accepted").select("loan_id")
-    return stored_loans.select("loan_id").union(accepted).distinct()
+    new = absent_from(screened.where("accepted"), stored_loans, LOANS)
+    return stored_loans.select("loan_id").union(new.select("loan_id"))

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from loanloom.functions.sql_text import as_rows, literal, money_total, named, total
+from loanloom.operators.id_filter import bit_of, word_of
 from loanloom.operators.skew import HotKeys
-from loanloom.plans.warehouse.payments import (
-    HAS_NULL_KEY,
-    hot_payment_keys,
-    mark_known,
-    mark_stored,
-)
-from loanloom.schemas import CLIENT_VALUES, LOAN_VALUES, PAYMENT_VALUES
+from loanloom.plans.warehouse.payments import HAS_NULL_KEY, Delivery
+from loanloom.schemas import CLIENT_VALUES, LOAN_VALUES, PAYMENT_VALUES, TableSpec
 
 
 def orphans(payments: DataFrame, screened: DataFrame, loans: DataFrame) -> DataFrame:
@@ -50,15 +46,14 @@ def orphans_per_loan(orphaned: DataFrame) -> DataFrame:
 
 def reconciliation(payments: DataFrame, loans: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows, loans and money per batch and per outcome that a load gives the delivered payments."""
-    payments = payments.select("batch_no", *PAYMENT_VALUES)
-    hot_loans, hot_keys = hot_payment_keys(payments)
     outcome = f"""CASE WHEN loan_id IS NULL THEN 'bad_id'
                        WHEN NOT is_known THEN 'unknown_loan'
                        WHEN is_stored THEN 'already_stored'
                        WHEN {HAS_NULL_KEY} THEN 'inserted_null_key'
                        ELSE 'inserted' END"""
     return (
-        mark_stored(mark_known(payments, loans, hot_loans), stored, hot_keys)
+        Delivery(payments.select("batch_no", *PAYMENT_VALUES))
+        .marked(loans, stored)
         .groupBy("batch_no", *named(outcome=outcome))
         .agg(
             *named(
@@ -74,15 +69,18 @@ def reconciliation(payments: DataFrame, loans: DataFrame, stored: DataFrame) ->
 def ignored_changes(applications: DataFrame, clients: DataFrame, loans: DataFrame) -> DataFrame:
     """Every delivered value that differs from the stored one, which loads never update."""
     clients = clients.withColumnRenamed("client_id", "loan_id")
+    hot = HotKeys.find(applications, "loan_id")
     return (
-        _differences(applications, clients, CLIENT_VALUES)
-        .unionByName(_differences(applications, loans, LOAN_VALUES))
+        _differences(applications, clients, CLIENT_VALUES, hot)
+        .unionByName(_differences(applications, loans, LOAN_VALUES, hot))
         .groupBy("application_id", "column_name", "incoming_value", "stored_value")
         .agg(*named(n_rows="count(*)", first_batch="min(batch_no)"))
     )
 
 
-def _differences(applications: DataFrame, stored: DataFrame, columns: Iterable[str]) -> DataFrame:
+def _differences(
+    applications: DataFrame, stored: DataFrame, columns: Collection[str], hot: HotKeys
+) -> DataFrame:
     stored = stored.selectExpr("loan_id", *(f"{name} AS stored_{name}" for name in columns))
     unchanged = " AND ".join(f"{name} <=> stored_{name}" for name in columns)
     per_column = as_rows(
@@ -94,7 +92,7 @@ def _differences(applications: DataFrame, stored: DataFrame, columns: Iterable[s
         for name in columns
     )
     return (
-        applications.join(stored, "loan_id")
+        hot.join(applications.select("loan_id", "batch_no", *columns), stored)
         .where(f"NOT ({unchanged})")
         .select(*named(application_id="loan_id"), "batch_no", per_column)
         .where("NOT incoming_value <=> stored_value")
@@ -113,6 +111,26 @@ def payments_per_loan(loans: DataFrame, payments: DataFrame) -> DataFrame:
     return loans.select("loan_id", "client_id").join(totals, "loan_id", "left").fillna(0)
 
 
+def growth(spec: TableSpec, before: DataFrame, between: DataFrame, after: DataFrame) -> DataFrame:
+    """What two loads added to a table, from its three states, and how many ids it has then."""
+    words = after.groupBy(*named(word=word_of(spec.key))).agg(
+        *named(n_rows="count(*)", n_ids=f"bit_count(bit_or({bit_of(spec.key)}))")
+    )
+    return (
+        words.agg(*named(n_final=total("n_rows"), n_distinct_ids=total("n_ids")))
+        .withColumn("n_stored", before.selectExpr("count(*)").scalar())
+        .withColumn("n_between", between.selectExpr("count(*)").scalar())
+        .selectExpr(
+            f"{literal(spec.name)} AS table_name",
+            "n_stored",
+            "n_between - n_stored AS n_first",
+            "n_final - n_between AS n_second",
+            "n_final",
+            "n_distinct_ids",
+        )
+    )
+
+
 def integrity(
     clients: DataFrame, loans: DataFrame, payments: DataFrame, scores: DataFrame
 ) -> DataFrame:

@@ -12,8 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from loanloom.functions.sql_text import money_total, named, total
+from loanloom.operators.concurrency import side_by_side
+from loanloom.operators.id_filter import IdFilter
+from loanloom.operators.skew import HotKeys, join_summary
 from loanloom.plans.warehouse.applications import screen
-from loanloom.plans.warehouse.payments import HAS_NULL_KEY, hot_payment_keys, with_payment_ids
+from loanloom.plans.warehouse.payments import HAS_NULL_KEY, with_payment_ids
 from loanloom.schemas import (
     CLIENTS,
     LOANS,
@@ -54,13 +57,18 @@ def backfill(warehouse: Warehouse, applications: DataFrame, payments: DataFrame)
     clients, loans, stored = (table.read() for table in tables)
 
     firsts = materialize(_first_accepted(applications, clients, loans))
-    outcomes = materialize(_payment_outcomes(payments, firsts.where("new_loan"), loans, stored))
-    folders = warehouse.stage_inserts(
-        (CLIENTS, firsts.where("new_client")),
-        (LOANS, firsts.where("new_loan")),
-        (PAYMENTS, with_payment_ids(outcomes.where("outcome = 'added'"), stored)),
+    outcomes = _payment_outcomes(payments, firsts.where("new_loan"), loans, stored)
+    totals = _batch_totals(applications, firsts, outcomes)
+    added = outcomes.where("outcome = 'added'")
+    record_folder, *inserts = side_by_side(
+        warehouse.spark,
+        lambda: record.stage(totals),
+        lambda: warehouse.stage(CLIENTS, firsts.where("new_client")),
+        lambda: warehouse.stage(LOANS, firsts.where("new_loan")),
+        lambda: warehouse.stage(PAYMENTS, with_payment_ids(added, stored)),
     )
-    together.commit(record.stage(_batch_totals(applications, firsts, outcomes)), folders)
+    folders = {insert.spec.name: insert.folder for insert in warehouse.checked(inserts)}
+    together.commit(record_folder, folders)
     return record.read()
 
 
@@ -82,23 +90,25 @@ def _payment_outcomes(
     payments: DataFrame, new_loans: DataFrame, loans: DataFrame, stored: DataFrame
 ) -> DataFrame:
     """Mark each payment as 'orphaned', 'known' or 'added' in its batch."""
-    hot_loans, hot_keys = hot_payment_keys(payments)
     booked = new_loans.selectExpr("loan_id", "bigint(batch_no) AS booked_in").union(
         loans.selectExpr("loan_id", _BEFORE_ALL)
     )
-    placed = materialize(hot_loans.join(payments, booked, "left"))
-    first_seen = (
+    placed = materialize(HotKeys.find(payments, "loan_id").join(payments, booked, "left"))
+    history = IdFilter(placed, "loan_id").candidates(stored)
+    sent_again = materialize(
         placed.where("booked_in <= batch_no")
         .selectExpr(*PAYMENT_MATCH_KEY, "bigint(batch_no) AS batch_no")
-        .union(stored.selectExpr(*PAYMENT_MATCH_KEY, _BEFORE_ALL))
+        .union(history.selectExpr(*PAYMENT_MATCH_KEY, _BEFORE_ALL))
         .where(f"NOT {HAS_NULL_KEY}")
         .groupBy(*PAYMENT_MATCH_KEY)
-        .agg(*named(stored_in="min(batch_no)"))
+        .agg(*named(stored_in="min(batch_no)", last_in="max(batch_no)", n_rows="count(*)"))
+        .where("stored_in < last_in")
+        .drop("last_in")
     )
     outcome = """CASE WHEN booked_in IS NULL OR booked_in > batch_no THEN 'orphaned'
                       WHEN stored_in < batch_no THEN 'known'
                       ELSE 'added' END"""
-    matched = hot_keys.join(placed, first_seen, "left")
+    matched = join_summary(placed, sent_again, PAYMENT_MATCH_KEY, "left")
     return matched.select(*payments.columns, *named(outcome=outcome))
 
 

@@ -3,98 +3,91 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from loanloom.operators.concurrency import side_by_side
 from loanloom.plans.warehouse import applications, views
-from loanloom.plans.warehouse.payments import MatchRules, new_payments, with_payment_ids
+from loanloom.plans.warehouse.payments import Delivery, MatchRules, with_payment_ids
 from loanloom.plans.warehouse.typed_rows import TypingRules, typed_applications, typed_payments
 from loanloom.schemas import APPLICATION_FEED, CLIENTS, LOANS, PAYMENT_FEED, PAYMENTS, TableSpec
 from loanloom.sources.extract import Extract
 from loanloom.sources.storage import materialize
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.warehouse import StagedInsert, Warehouse
 
-REJECTED_APPLICATIONS = "applications"
 
+@dataclass(frozen=True)
+class LoadRules:
+    """Normally, ids that conflict or do not fit go to quarantine and the others go in.
 
-@dataclass
-class ApplicationLoad:
-    """One load of raw applications. A step that ``load_id`` has committed is not done again.
-
-    Normally, ids that conflict or do not fit go to quarantine and the others go in. A ``strict``
-    load treats the table's constraints as a database would: one such row refuses the insert.
+    A ``strict`` load treats the tables' constraints as a database would: one such row refuses the
+    whole insert, and the load ends there.
     """
 
-    warehouse: Warehouse
-    raw: DataFrame
-    load_id: str
     typing: TypingRules = TypingRules()
+    matching: MatchRules = MatchRules()
     strict: bool = False
 
-    @cached_property
-    def typed(self) -> DataFrame:
-        return typed_applications(self.raw, self.typing)
-
-    @cached_property
-    def screened(self) -> DataFrame:
-        return materialize(applications.screen(self.typed))
-
-    def run(self) -> None:
-        if not self.strict:
-            self.quarantine()
-        self.insert(CLIENTS)
-        self.insert(LOANS)
-
-    def quarantine(self) -> DataFrame:
-        rejects = applications.rejects(self.typed, self.screened)
-        return self.warehouse.quarantine(REJECTED_APPLICATIONS, rejects, self.load_id)
-
-    def insert(self, spec: TableSpec) -> None:
-        if not self.warehouse.table(spec).has(self.load_id):
-            new = applications.absent_from(self._candidates(spec), self.warehouse.read(spec), spec)
-            self.warehouse.insert(spec, new, self.load_id)
-
-    def _candidates(self, spec: TableSpec) -> DataFrame:
-        if not self.strict:
-            return self.screened.where("accepted")
-        rows = self.typed.where("loan_id IS NOT NULL").selectExpr("*", "loan_id AS client_id")
-        return rows.select(*spec.columns).distinct() if spec is CLIENTS else rows
-
-
-def payments_to_insert(
-    warehouse: Warehouse, payments: DataFrame, matching: MatchRules = MatchRules()
-) -> DataFrame:
-    stored = warehouse.read(PAYMENTS)
-    return with_payment_ids(new_payments(payments, warehouse.read(LOANS), stored, matching), stored)
-
-
-def load_payments(
-    warehouse: Warehouse, payments: DataFrame, load_id: str, matching: MatchRules = MatchRules()
-) -> None:
-    """Append the typed payments that are new and belong to a stored loan."""
-    if not warehouse.table(PAYMENTS).has(load_id):
-        warehouse.insert(PAYMENTS, payments_to_insert(warehouse, payments, matching), load_id)
-
-
-def build_warehouse(
-    warehouse: Warehouse,
-    raw_applications: DataFrame,
-    raw_payments: DataFrame,
-    load_id: str,
-    typing: TypingRules = TypingRules(),
-    matching: MatchRules = MatchRules(),
-    strict: bool = False,
-) -> DataFrame:
-    """Load the raw rows and return the modelling view. Stored rows never change.
-
-    Starting a stopped build again under the same ``load_id`` does only what is still missing.
-    """
-    ApplicationLoad(warehouse, raw_applications, load_id, typing, strict).run()
-    load_payments(warehouse, typed_payments(raw_payments, typing), load_id, matching)
-    return views.MODEL_DATASET.read(warehouse)
 
+@dataclass(frozen=True)
+class Load:
+    """One insert-only load of raw rows. An insert that ``load_id`` has committed is not redone."""
 
-def build_from_feeds(feeds: Extract, warehouse: Warehouse, load_id: str) -> DataFrame:
-    raw = feeds.read(APPLICATION_FEED), feeds.read(PAYMENT_FEED)
-    return build_warehouse(warehouse, *raw, load_id)
+    warehouse: Warehouse
+    raw_applications: DataFrame
+    raw_payments: DataFrame
+    load_id: str
+    rules: LoadRules = LoadRules()
+
+    @classmethod
+    def of_feeds(
+        cls, feeds: Extract, warehouse: Warehouse, load_id: str, rules: LoadRules = LoadRules()
+    ) -> Load:
+        raw = feeds.read(APPLICATION_FEED), feeds.read(PAYMENT_FEED)
+        return cls(warehouse, *raw, load_id, rules)
+
+    @property
+    def quarantine(self) -> TableSpec:
+        """The table of rejected applications, which keeps all their raw columns."""
+        columns = {**dict(self.raw_applications.dtypes), "loan_id": "bigint", "reason": "string"}
+        return TableSpec("quarantine", "applications", columns)
+
+    def run(self) -> DataFrame:
+        """Load every table and return the modelling view.
+
+        Starting a stopped load again under the same ``load_id`` does only what is still missing.
+        """
+        set_aside = [] if self.rules.strict else [self.quarantine]
+        self.insert(*set_aside, CLIENTS, LOANS, PAYMENTS)
+        return views.MODEL_DATASET.read(self.warehouse)
+
+    def insert(self, *specs: TableSpec) -> None:
+        """Load just these tables; parents must come before their children."""
+        self.warehouse.commit_inserts(self.stage(*specs), self.load_id)
+
+    def stage(self, *specs: TableSpec) -> list[StagedInsert]:
+        """Write the new rows of those tables that lack them, side by side, without committing."""
+        pending = [spec for spec in specs if not self.warehouse.table(spec).has(self.load_id)]
+        if not pending:
+            return []
+        typed = typed_applications(self.raw_applications, self.rules.typing)
+        screened = materialize(applications.screen(typed))
+
+        def write(spec: TableSpec) -> StagedInsert:
+            return self.warehouse.stage(spec, self._new_rows(spec, typed, screened))
+
+        return side_by_side(self.warehouse.spark, *(partial(write, spec) for spec in pending))
+
+    def _new_rows(self, spec: TableSpec, typed: DataFrame, screened: DataFrame) -> DataFrame:
+        if spec == self.quarantine:
+            return applications.rejects(typed, screened)
+        stored = self.warehouse.read(spec)
+        if spec == PAYMENTS:
+            loans = applications.loan_ids_after_load(screened, self.warehouse.read(LOANS))
+            delivery = Delivery(typed_payments(self.raw_payments, self.rules.typing))
+            new = delivery.new_payments(loans, stored, self.rules.matching)
+            return with_payment_ids(new, stored)
+        if self.rules.strict:
+            return applications.absent_from(applications.unscreened(typed, spec), stored, spec)
+        return applications.absent_from(screened.where("accepted"), stored, spec)

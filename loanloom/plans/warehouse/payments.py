@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.sql_text import any_null
 from loanloom.operators.constraints import with_new_keys
+from loanloom.operators.id_filter import IdFilter
 from loanloom.operators.skew import HotKeys
 from loanloom.schemas import PAYMENT_MATCH_KEY, PAYMENT_VALUES
 
@@ -29,33 +30,52 @@ class MatchRules:
 IDEMPOTENT = MatchRules(nulls_match=True, collapse_repeats=True)
 
 
-def hot_payment_keys(payments: DataFrame) -> list[HotKeys]:
-    """The frequent loans and the frequent match keys."""
-    return HotKeys.find_each(payments, ["loan_id"], PAYMENT_MATCH_KEY)
+class Delivery:
+    """Typed payments, made ready for being looked up among the loans and the stored payments.
 
+    Only the loans that occur in the delivery matter, so the rest of the warehouse is filtered out
+    before any shuffle. Pooled accounts and mass copies of one payment are salted.
+    """
+
+    def __init__(self, payments: DataFrame):
+        self.payments = payments
+        self._own_loans = IdFilter(payments, "loan_id")
+        self._by_loan, self._by_key = HotKeys.find_each(payments, ["loan_id"], PAYMENT_MATCH_KEY)
+
+    def new_payments(
+        self, loans: DataFrame, stored: DataFrame, rules: MatchRules = MatchRules()
+    ) -> DataFrame:
+        """The payments of known loans whose match key is not stored yet.
+
+        Loans are joined last. That shuffle leaves each loan's payments next to each other in the
+        written files, where the feature view can total them before it shuffles.
+        """
+        new = self.payments.select(*PAYMENT_VALUES)
+        new = self._by_key.join(new, self._stored_keys(stored), "left_anti", rules.nulls_match)
+        if rules.collapse_repeats:
+            new = new.distinct()
+        return self._by_loan.join(new, self._loan_ids(loans), "left_semi")
 
-def mark_known(payments: DataFrame, loans: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add ``is_known``: whether the payment's loan is among these loans."""
-    return hot.mark(payments, loans, "is_known")
+    def without_loan(self, loans: DataFrame) -> DataFrame:
+        """The payments whose id is null or not among the loans."""
+        return self._by_loan.join(self.payments, self._loan_ids(loans), "left_anti")
 
+    def marked(self, loans: DataFrame, stored: DataFrame) -> DataFrame:
+        """All payments, with whether their loan ``is_known`` and their match key ``is_stored``."""
+        marked = self._by_key.mark(self.payments, self._stored_keys(stored), "is_stored")
+        return self._by_loan.mark(marked, self._loan_ids(loans), "is_known")
 
-def mark_stored(payments: DataFrame, stored: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add ``is_stored``: whether a stored payment has the same match key."""
-    keys = stored.select(*PAYMENT_MATCH_KEY).distinct()
-    return hot.mark(payments, keys, "is_stored")
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        """Drop most rows of loans that do not occur in the delivery, and none of those that do."""
+        return self._own_loans.candidates(rows)
 
+    def _loan_ids(self, loans: DataFrame) -> DataFrame:
+        return self.relevant(loans).select("loan_id")
 
-def new_payments(
-    payments: DataFrame, loans: DataFrame, stored: DataFrame, rules: MatchRules = MatchRules()
-) -> DataFrame:
-    """The payments of known loans that are not stored yet."""
-    payments = payments.select(*PAYMENT_VALUES)
-    hot_loans, hot_keys = hot_payment_keys(payments)
-    known = hot_loans.join(payments, loans.select("loan_id"), "left_semi")
-    stored_keys = stored.select(*PAYMENT_MATCH_KEY).distinct()
-    new = hot_keys.join(known, stored_keys, "left_anti", rules.nulls_match)
-    return new.distinct() if rules.collapse_repeats else new
+    def _stored_keys(self, stored: DataFrame) -> DataFrame:
+        return self.relevant(stored).select(*PAYMENT_MATCH_KEY).distinct()
 
 
 def with_payment_ids(payments: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give each payment a unique id above all stored ones."""
     return with_new_keys(payments.select(*PAYMENT_VALUES), "payment_id", stored)

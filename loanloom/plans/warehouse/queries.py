@@ -10,26 +10,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.functions.sql_text import literal, named
 from loanloom.plans.warehouse import applications, audits, strict, views
 from loanloom.plans.warehouse.backfill import backfill
-from loanloom.plans.warehouse.build import (
-    ApplicationLoad,
-    build_from_feeds,
-    load_payments,
-    payments_to_insert,
-)
+from loanloom.plans.warehouse.build import Load, LoadRules
 from loanloom.plans.warehouse.payments import IDEMPOTENT
 from loanloom.plans.warehouse.typed_rows import typed_applications, typed_payments
-from loanloom.schemas import (
-    APPLICATION_FEED,
-    CLIENTS,
-    LOANS,
-    PAYMENT_FEED,
-    PAYMENTS,
-    SCORES,
-    TableSpec,
-)
+from loanloom.schemas import APPLICATION_FEED, CLIENTS, LOANS, PAYMENT_FEED, PAYMENTS, SCORES
 from loanloom.sources.extract import Extract
 from loanloom.sources.warehouse import Warehouse, open_tables, open_trial
 
@@ -38,39 +24,36 @@ FIRST_LOAD, SECOND_LOAD = "load-1", "load-2"
 
 def warehouse_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both feeds and return the modelling view over stored and new loans."""
-    return build_from_feeds(*open_trial(spark, data_dir), FIRST_LOAD)
+    return _trial_load(spark, data_dir).run()
 
 
 def warehouse_load_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client table after loading the applications, with the inserted rows marked."""
-    extract, warehouse = open_trial(spark, data_dir)
-    load = _application_load(extract, warehouse)
-    load.quarantine()
-    load.insert(CLIENTS)
-    return _marked_new(extract, warehouse, CLIENTS)
+    load = _trial_load(spark, data_dir)
+    load.insert(CLIENTS, load.quarantine)
+    return load.warehouse.table(CLIENTS).marked(load.load_id, "is_new")
 
 
 def warehouse_load_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan table after loading the applications, with the inserted rows marked."""
-    extract, warehouse = open_trial(spark, data_dir)
-    _application_load(extract, warehouse).run()
-    return _marked_new(extract, warehouse, LOANS)
+    load = _trial_load(spark, data_dir)
+    load.insert(CLIENTS, LOANS, load.quarantine)
+    return load.warehouse.table(LOANS).marked(load.load_id, "is_new")
 
 
 def warehouse_load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that a load appends, with their new ids."""
-    extract, warehouse = open_trial(spark, data_dir)
-    _book_loans(extract, warehouse)
-    load_payments(warehouse, _payments(extract), FIRST_LOAD)
-    return warehouse.table(PAYMENTS).appended()
+    load = _trial_load(spark, data_dir)
+    load.insert(CLIENTS, LOANS, PAYMENTS)
+    return load.warehouse.table(PAYMENTS).appended()
 
 
 def payments_load_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that two loads of one feed append when repeats collapse and nulls match."""
     extract, warehouse = open_trial(spark, data_dir)
-    _book_loans(extract, warehouse)
-    for load_id in (FIRST_LOAD, SECOND_LOAD):
-        load_payments(warehouse, _payments(extract), load_id, IDEMPOTENT)
+    rules = LoadRules(matching=IDEMPOTENT)
+    Load.of_feeds(extract, warehouse, FIRST_LOAD, rules).insert(CLIENTS, LOANS, PAYMENTS)
+    Load.of_feeds(extract, warehouse, SECOND_LOAD, rules).insert(PAYMENTS)
     return warehouse.table(PAYMENTS).appended().drop("payment_id")
 
 
@@ -86,9 +69,9 @@ def warehouse_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = (CLIENTS, LOANS, PAYMENTS)
     snapshots = [[warehouse.read(spec) for spec in specs]]
     for load_id in (FIRST_LOAD, SECOND_LOAD):
-        build_from_feeds(extract, warehouse.reopened(), load_id)
+        Load.of_feeds(extract, warehouse.reopened(), load_id).run()
         snapshots.append([warehouse.read(spec) for spec in specs])
-    return reduce(DataFrame.unionByName, map(_growth, specs, *snapshots))
+    return reduce(DataFrame.unionByName, map(audits.growth, specs, *snapshots))
 
 
 def warehouse_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +80,12 @@ def warehouse_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     When the first run is abandoned, clients and loans are committed and payments only written.
     """
     extract, warehouse = open_trial(spark, data_dir)
-    _application_load(extract, warehouse).run()
-    warehouse.table(PAYMENTS).stage(payments_to_insert(warehouse, _payments(extract)))
-    build_from_feeds(extract, warehouse.reopened(), FIRST_LOAD)
-    build_from_feeds(extract, warehouse.reopened(), FIRST_LOAD)
+    abandoned = Load.of_feeds(extract, warehouse, FIRST_LOAD)
+    staged = abandoned.stage(abandoned.quarantine, CLIENTS, LOANS, PAYMENTS)
+    warehouse.commit_inserts([insert for insert in staged if insert.spec != PAYMENTS], FIRST_LOAD)
+    for _ in range(2):
+        warehouse = warehouse.reopened()
+        Load.of_feeds(extract, warehouse, FIRST_LOAD).run()
     return audits.payments_per_loan(warehouse.read(LOANS), warehouse.read(PAYMENTS))
 
 
@@ -112,7 +97,9 @@ def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def application_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the applications that cannot be loaded and list them with the reason."""
-    quarantined = _application_load(*open_trial(spark, data_dir)).quarantine()
+    load = _trial_load(spark, data_dir)
+    load.insert(load.quarantine)
+    quarantined = load.warehouse.read(load.quarantine)
     return quarantined.select("sk_id_curr", "batch_no", "loan_id", "reason")
 
 
@@ -181,32 +168,5 @@ def _payments(extract: Extract) -> DataFrame:
     return typed_payments(extract.read(PAYMENT_FEED))
 
 
-def _application_load(extract: Extract, warehouse: Warehouse) -> ApplicationLoad:
-    return ApplicationLoad(warehouse, extract.read(APPLICATION_FEED), FIRST_LOAD)
-
-
-def _book_loans(extract: Extract, warehouse: Warehouse) -> None:
-    load = _application_load(extract, warehouse)
-    load.insert(CLIENTS)
-    load.insert(LOANS)
-
-
-def _marked_new(extract: Extract, warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    inserted = warehouse.table(spec).appended().selectExpr("*", "true AS is_new")
-    return extract.read(spec).selectExpr("*", "false AS is_new").unionByName(inserted)
-
-
-def _growth(spec: TableSpec, before: DataFrame, between: DataFrame, after: DataFrame) -> DataFrame:
-    sizes = after.agg(*named(n_final="count(*)", n_distinct_ids=f"count(DISTINCT {spec.key})"))
-    return sizes.withColumns(
-        {
-            "n_stored": before.selectExpr("count(*)").scalar(),
-            "n_between": between.selectExpr("count(*)").scalar(),
-        }
-    ).select(
-        *named(table_name=literal(spec.name)),
-        "n_stored",
-        *named(n_first="n_between - n_stored", n_second="n_final - n_between"),
-        "n_final",
-        "n_distinct_ids",
-    )
+def _trial_load(spark: SparkSession, data_dir: str) -> Load:
+    return Load.of_feeds(*open_trial(spark, data_dir), FIRST_LOAD)

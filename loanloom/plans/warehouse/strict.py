@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.conversions import too_long
 from loanloom.functions.sql_text import as_rows, literal, named, total
-from loanloom.operators.skew import CountedKeys
+from loanloom.operators.concurrency import side_by_side
+from loanloom.operators.skew import join_summary
 from loanloom.schemas import CLIENT_VALUES, CLIENTS, LOAN_VALUES, LOANS, TableSpec
 from loanloom.sources.storage import materialize
 from loanloom.sources.warehouse import Warehouse
@@ -31,11 +32,18 @@ def try_batches(warehouse: Warehouse, applications: DataFrame, load_id: str) ->
     ids = materialize(_candidates(applications, warehouse.read(CLIENTS), warehouse.read(LOANS)))
     batches = materialize(_verdicts(ids))
     decisions = batches.select("batch_no", "clients_pass", "loans_pass", "n_rows")
-    ids = CountedKeys(decisions, "batch_no").join(ids)
-    warehouse.quarantine(OFFENDING_IDS, _offenders(ids), load_id)
-    for spec in (CLIENTS, LOANS):
+    ids = join_summary(ids, decisions, ["batch_no"])
+
+    def write_passed(spec: TableSpec) -> None:
         passed = ids.where(f"{spec.name}_pass AND {spec.name}.n_rows > 0")
         warehouse.table(tried_table(spec)).append(passed, load_id)
+
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.quarantine(OFFENDING_IDS, _offenders(ids), load_id),
+        lambda: write_passed(CLIENTS),
+        lambda: write_passed(LOANS),
+    )
     return batches.select(
         "batch_no",
         as_rows(
@@ -76,8 +84,9 @@ def _candidates(applications: DataFrame, clients: DataFrame, loans: DataFrame) -
             )
         )
     )
+    old_clients = clients.selectExpr("client_id AS loan_id", "1 AS old_client")
     return (
-        per_id.join(clients.selectExpr("client_id AS loan_id", "1 AS old_client"), "loan_id", "left")
+        per_id.join(old_clients, "loan_id", "left")
         .join(loans.selectExpr("loan_id", "1 AS old_loan"), "loan_id", "left")
         .selectExpr(
             "batch_no",

@@ -71,16 +71,29 @@ MODEL_DATASET = View(
     {"loans": LOANS, "features": LOAN_PAY_FEATURES, "clients": CLIENTS},
 )
 
+# Written out rather than stacked on the modelling view, so that scores join while the rows are
+# still partitioned by loan.
 PD_SCORES = View(
     "v_pd_scores",
     f"""SELECT loan_id, client_id, gender, income, education, family_status, region_rating,
                product_type, principal AS amt_credit, annuity AS amt_annuity,
-               goods_price AS amt_goods_price, {_FEATURES}, pd_score, default_flag
-        FROM {{dataset}} LEFT JOIN {{scores}} USING (loan_id)""",
-    {"dataset": MODEL_DATASET, "scores": SCORES},
+               goods_price AS amt_goods_price, {_FEATURES}, pd_score,
+               status_default AS default_flag
+        FROM {{loans}}
+        LEFT JOIN {{features}} USING (loan_id)
+        LEFT JOIN {{scores}} USING (loan_id)
+        LEFT JOIN {{clients}} USING (client_id)""",
+    {**MODEL_DATASET.inputs, "scores": SCORES},
 )
 
 
+def scored_dataset(source: Tables) -> DataFrame:
+    """The score view under the modelling view's column names, with ``pd_score`` last."""
+    names = {"amt_credit": "principal", "amt_annuity": "annuity", "amt_goods_price": "goods_price"}
+    rows = PD_SCORES.over(source).withColumnsRenamed(names)
+    return rows.select(*rows.drop("pd_score").columns, "pd_score")
+
+
 def expected_loss(lgd: float = risk.LOSS_GIVEN_DEFAULT) -> View:
     """Probability of default x loss given default x exposure; an unscored loan counts as safe.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.functions import csv_text
 from loanloom.functions.sql_text import named
 from loanloom.operators.ordered import running_totals
-from loanloom.operators.skew import CountedKeys, HotKeys
+from loanloom.operators.skew import HotKeys, join_summary
 from loanloom.schemas import LANDING_FILES
 from loanloom.sources.storage import Location, escape_glob, materialize
 
@@ -90,16 +90,12 @@ class FolderLanding:
                 )
             )
         )
-        lines = (
-            CountedKeys(shapes, "file_id")
-            .join(lines)
-            .select(
-                *("file_id", "header_at", "has_spans", "place", "toggle"),
-                *named(
-                    ends_in_crlf=r"endswith(line, '\r') AND NOT place <=> unended_at",
-                    text="if(ends_in_crlf, left(line, length(line) - 1), line)",
-                ),
-            )
+        lines = join_summary(lines, shapes, ["file_id"]).select(
+            *("file_id", "header_at", "has_spans", "place", "toggle"),
+            *named(
+                ends_in_crlf=r"endswith(line, '\r') AND NOT place <=> unended_at",
+                text="if(ends_in_crlf, left(line, length(line) - 1), line)",
+            ),
         )
         joined = _join_spanning_lines(lines.where("has_spans"))
         return (

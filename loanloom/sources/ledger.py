@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -31,11 +32,13 @@ class Ledger:
     def __init__(self, spark: SparkSession, folder: str):
         self._location = Location(spark, f"{folder}/_ledger")
         self._known: list[Entry] = []
+        self._lock = RLock()
 
     def entries(self) -> list[Entry]:
-        while (text := self._location.read(self._next_file())) is not None:
-            self._known.append(Entry(**json.loads(text)))
-        return list(self._known)
+        with self._lock:
+            while (text := self._location.read(self._next_file())) is not None:
+                self._known.append(Entry(**json.loads(text)))
+            return list(self._known)
 
     def find(self, label: str) -> Entry | None:
         return next((entry for entry in self.entries() if entry.label == label), None)
@@ -43,10 +46,11 @@ class Ledger:
     def add(
         self, action: str, label: str, folder: str | None, details: Mapping[str, str] | None = None
     ) -> Entry:
-        entry = Entry(len(self.entries()), action, label, folder, dict(details or {}))
-        self._location.create(self._next_file(), json.dumps(asdict(entry)))
-        self._known.append(entry)
-        return entry
+        with self._lock:
+            entry = Entry(len(self.entries()), action, label, folder, dict(details or {}))
+            self._location.create(self._next_file(), json.dumps(asdict(entry)))
+            self._known.append(entry)
+            return entry
 
     def _next_file(self) -> str:
         return f"{len(self._known):08d}.json"

@@ -8,6 +8,7 @@ read earlier keeps showing the rows of its time. Nothing is ever overwritten or
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +39,7 @@ class Table:
         self.columns = dict(entries[0].details)
         self._ddl = ", ".join(f"{identifier(name)} {kind}" for name, kind in self.columns.items())
         self._n_published = 0
+        self._publishing = Lock()
         self._publish()
 
     def read(self) -> DataFrame:
@@ -117,9 +119,13 @@ class Table:
 
     def _publish(self) -> None:
         """Bring the catalog up to date with the ledger."""
-        live = self._live()
-        if live[-1].number < self._n_published:
-            return
+        with self._publishing:
+            live = self._live()
+            if live[-1].number >= self._n_published:
+                self._replace_view(live)
+                self._n_published = live[-1].number + 1
+
+    def _replace_view(self, live: list[Entry]) -> None:
         names = ", ".join(map(identifier, self.columns))
         parts = []
         if live[0].action == CREATE and live[0].folder:
@@ -134,7 +140,6 @@ class Table:
             age = f"row_number() OVER (PARTITION BY {self.spec.key} ORDER BY commit_no DESC)"
             rows = f"SELECT * FROM (SELECT *, {age} AS _age FROM ({rows})) WHERE _age = 1"
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {names} FROM ({rows})")
-        self._n_published = live[-1].number + 1
 
     def _attach_adopted(self, creation: Entry) -> str:
         table = f"{self.name}__adopted"

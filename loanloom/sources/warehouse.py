@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import product
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.sql_text import literal
+from loanloom.operators.concurrency import background
 from loanloom.operators.constraints import enforce
 from loanloom.schemas import CLIENTS, LOANS, MODEL_TERMS, PAYMENTS, SCORES, TableSpec
 from loanloom.sources.extract import Extract
@@ -20,6 +25,14 @@ PREFIX_SETTING = "spark.loanloom.schemaPrefix"
 _ADOPTABLE = (CLIENTS, LOANS, PAYMENTS, SCORES, MODEL_TERMS)
 
 
+@dataclass(frozen=True)
+class StagedInsert:
+    """New rows of a table that are written to ``folder`` but that no reader sees yet."""
+
+    spec: TableSpec
+    folder: str
+
+
 class Warehouse:
     """Schemas and tables are created on first use. All state lies under ``root``.
 
@@ -39,6 +52,7 @@ class Warehouse:
         self._schemas: set[str] = set()
         self._tables: dict[str, Table] = {}
         self._views: dict[str, str] = {}
+        self._opening = Lock()
 
     @classmethod
     def trial(cls, spark: SparkSession, adopt: Extract | None = None) -> Warehouse:
@@ -69,11 +83,12 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         if spec.layer == "feed":
             raise LookupError(f"{spec.name} is a feed, which only an extract has")
-        name = f"{self.schema(spec.layer)}.{spec.name}"
-        if name not in self._tables:
-            folder = self.path(spec.layer, spec.name)
-            self._tables[name] = Table(self.spark, spec, name, folder, self._adopted_path(spec))
-        return self._tables[name]
+        with self._opening:
+            name = f"{self.schema(spec.layer)}.{spec.name}"
+            if name not in self._tables:
+                folder = self.path(spec.layer, spec.name)
+                self._tables[name] = Table(self.spark, spec, name, folder, self._adopted_path(spec))
+            return self._tables[name]
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
@@ -88,32 +103,37 @@ class Warehouse:
 
     def insert(self, spec: TableSpec, rows: DataFrame, label: str) -> None:
         """Append rows if all of them keep the table's constraints, else raise and add none."""
-        table = self.table(spec)
-        if not table.has(label):
-            table.commit(self.stage_inserts((spec, rows))[spec.name], APPEND, label)
-
-    def stage_inserts(self, *inserts: tuple[TableSpec, DataFrame]) -> dict[str, str]:
-        """Stage rows, parents first, and check the very files that a commit would publish."""
-        folders, with_staged = {}, {}
-        for spec, rows in inserts:
-            table = self.table(spec)
-            folders[spec.name] = table.stage(rows)
-            stored, staged = table.read(), table.staged(folders[spec.name])
-            parents = {
-                column: with_staged[parent.name] if parent.name in folders else self.read(parent)
-                for column, parent in spec.parents.items()
-            }
-            enforce(staged, spec, stored, parents)
-            with_staged[spec.name] = stored.union(staged)
-        return folders
+        if not self.table(spec).has(label):
+            self.commit_inserts([self.stage(spec, rows)], label)
+
+    def stage(self, spec: TableSpec, rows: DataFrame) -> StagedInsert:
+        return StagedInsert(spec, self.table(spec).stage(rows))
+
+    def commit_inserts(self, inserts: Sequence[StagedInsert], label: str) -> None:
+        """Commit in order, up to the first insert that breaks a constraint, which raises."""
+        for insert in self.checked(inserts):
+            self.table(insert.spec).commit(insert.folder, APPEND, label)
+
+    def checked(self, inserts: Sequence[StagedInsert]) -> Iterator[StagedInsert]:
+        """Check the very files that commits would publish, and yield the inserts as they pass."""
+        with background(self.spark) as start:
+            checks = [start(self._check, insert, inserts) for insert in inserts]
+            for insert, check in zip(inserts, checks):
+                check.result()
+                yield insert
 
     def publish(self, spec: TableSpec, rows: DataFrame, label: str) -> None:
         """Make rows the table's whole content if they keep its constraints, else raise."""
         table = self.table(spec)
         if not table.has(label):
-            folder = table.stage(rows)
-            enforce(table.staged(folder), spec)
-            table.commit(folder, REPLACE, label)
+            table.commit(self.stage_content(spec, rows), REPLACE, label)
+
+    def stage_content(self, spec: TableSpec, rows: DataFrame) -> str:
+        """The first half of ``publish``: write and check the rows, and return their folder."""
+        table = self.table(spec)
+        folder = table.stage(rows)
+        enforce(table.staged(folder), spec)
+        return folder
 
     def quarantine(self, name: str, rows: DataFrame, label: str) -> DataFrame:
         """Set refused rows aside, whatever their columns, and return all that the table holds."""
@@ -121,6 +141,17 @@ class Warehouse:
         table.append(rows, label)
         return table.read()
 
+    def _check(self, insert: StagedInsert, together: Sequence[StagedInsert]) -> None:
+        """A foreign key may point at a stored row or at one that is staged along with it."""
+        spec = insert.spec
+        if spec.key is None:
+            return
+        parents = {column: self.read(parent) for column, parent in spec.parents.items()}
+        for column, other in product(parents, together):
+            if other.spec == spec.parents[column]:
+                parents[column] = parents[column].union(self.table(other.spec).staged(other.folder))
+        enforce(self.table(spec).staged(insert.folder), spec, self.read(spec), parents)
+
     def _adopted_path(self, spec: TableSpec) -> str | None:
         if self._adopt is None or spec not in _ADOPTABLE:
             return None

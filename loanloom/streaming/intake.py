@@ -48,7 +48,7 @@ def book_loans(runner: StreamRunner, raw_applications: DataFrame) -> DataFrame:
     without_id = typed.where("loan_id IS NULL").select(*raw_applications.columns)
     set_aside = partial(warehouse.quarantine, APPLICATIONS_WITHOUT_ID)
     runner.run(
-        Sink.into(table, _earliest_versions(typed, warehouse.read(LOANS)), "update"),
+        Sink.upserting(table, _earliest_versions(typed, warehouse.read(LOANS))),
         Sink(APPLICATIONS_WITHOUT_ID, without_id, set_aside),
     )
     return table.read()

@@ -5,21 +5,14 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import money_total, named
-from loanloom.operators.skew import CountedKeys, HotKeys
+from loanloom.operators.concurrency import side_by_side
+from loanloom.operators.skew import HotKeys
 from loanloom.plans.features import repayment
-from loanloom.plans.warehouse.payments import mark_known, with_payment_ids
-from loanloom.plans.warehouse.typed_rows import typed_applications, typed_payments
-from loanloom.schemas import (
-    LOANS,
-    MONEY_TOTAL,
-    PAYMENT_MATCH_KEY,
-    PAYMENT_VALUES,
-    PAYMENTS,
-    TableSpec,
-)
+from loanloom.plans.warehouse.payments import Delivery, MatchRules, with_payment_ids
+from loanloom.plans.warehouse.typed_rows import typed_payments
+from loanloom.schemas import LOANS, MONEY_TOTAL, PAYMENT_VALUES, PAYMENTS, TableSpec
 from loanloom.sources.warehouse import Warehouse
 from loanloom.streaming.runner import Sink, StreamRunner, cached
 
@@ -39,6 +32,8 @@ WAITING = replace(RELEASED, name="waiting_payments")
 APPLICATIONS_SEEN = TableSpec("dwh", "applications_seen", {"loan_id": "bigint", "batch_no": "int"})
 PAYMENTS_WITHOUT_LOAN = "payments_without_loan"
 
+_NULLS_MATCH = MatchRules(nulls_match=True)
+
 
 def load_payments(runner: StreamRunner, raw_payments: DataFrame) -> DataFrame:
     """Append each distinct payment of a stored loan once; return what the stream has appended.
@@ -51,37 +46,37 @@ def load_payments(runner: StreamRunner, raw_payments: DataFrame) -> DataFrame:
     table = warehouse.table(PAYMENTS)
 
     def append(batch: DataFrame, label: str) -> None:
-        if table.has(label):
-            return
-        typed = typed_payments(batch)
-        hot = HotKeys.find(typed, "loan_id")
-        with cached(mark_known(typed, warehouse.read(LOANS), hot)) as marked:
-            unknown = marked.where("NOT is_known").select(*batch.columns)
-            warehouse.quarantine(PAYMENTS_WITHOUT_LOAN, unknown, label)
-            known = marked.where("is_known").select(*PAYMENT_VALUES).distinct()
-            touched = CountedKeys(known.select("loan_id").distinct(), "loan_id")
-            stored = touched.narrow(table.marked(f"{name}/", "is_own"))
-            new = _not_held_back(known, stored)
-            warehouse.insert(PAYMENTS, with_payment_ids(new, table.read()), label)
+        delivery, loans = Delivery(typed_payments(batch)), warehouse.read(LOANS)
+        stored = table.marked(f"{name}/", "is_own")
+        offered = delivery.new_payments(loans, stored.where("NOT is_own"), _NULLS_MATCH)
+        new = _distinct_except(offered, delivery.relevant(stored.where("is_own")))
+        unknown = delivery.without_loan(loans).select(*batch.columns)
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.quarantine(PAYMENTS_WITHOUT_LOAN, unknown, label),
+            lambda: warehouse.insert(PAYMENTS, with_payment_ids(new, stored), label),
+        )
 
     runner.run(Sink(name, raw_payments, append))
     return table.marked(f"{name}/", "is_own").where("is_own").drop("is_own")
 
 
-def _not_held_back(payments: DataFrame, stored: DataFrame) -> DataFrame:
-    """Both sides are distinct, so copies of one payment cannot skew the join."""
-    same = {name: f"new.{name} <=> old.{name}" for name in PAYMENT_VALUES}
-    same_key = " AND ".join(same.pop(name) for name in PAYMENT_MATCH_KEY)
-    held_back = f"{same_key} AND (NOT old.is_own OR {' AND '.join(same.values())})"
-    stored = stored.drop("payment_id").distinct()
-    return payments.alias("new").join(stored.alias("old"), F.expr(held_back), "left_anti")
+def _distinct_except(offered: DataFrame, appended: DataFrame) -> DataFrame:
+    """As one aggregation, so that copies of a payment collapse before they are shuffled."""
+    return (
+        offered.selectExpr(*PAYMENT_VALUES, "true AS is_new")
+        .union(appended.selectExpr(*PAYMENT_VALUES, "false"))
+        .groupBy(*PAYMENT_VALUES)
+        .agg(*named(is_new="every(is_new)"))
+        .where("is_new")
+    )
 
 
 def track_features(runner: StreamRunner, raw_payments: DataFrame) -> DataFrame:
     """Keep every loan's repayment features current; the state is eight numbers per loan."""
     payments = typed_payments(raw_payments).where("loan_id IS NOT NULL")
     table = runner.warehouse.table(LIVE_FEATURES)
-    runner.run(Sink.into(table, repayment.mergeable_features(payments), "update"))
+    runner.run(Sink.upserting(table, repayment.mergeable_features(payments)))
     return table.read()
 
 
@@ -103,7 +98,7 @@ def track_days(runner: StreamRunner, raw_payments: DataFrame) -> DataFrame:
         )
     )
     table = runner.warehouse.table(DAILY_DELINQUENCY)
-    runner.run(Sink.into(table, days, "update"))
+    runner.run(Sink.upserting(table, days))
     return table.read()
 
 
@@ -117,26 +112,29 @@ def match_payments(
     """
     warehouse = runner.warehouse
     seen, released, waiting = map(warehouse.table, (APPLICATIONS_SEEN, RELEASED, WAITING))
-    applications = typed_applications(raw_applications).select("loan_id", "batch_no")
-    payments = typed_payments(raw_payments).selectExpr(*WAITING.columns, "true AS is_payment")
-    events = payments.unionByName(applications, allowMissingColumns=True)
+    # Rows are typed inside the batch, where each pass converts only the columns that it needs.
+    events = raw_payments.selectExpr("*", "true AS is_payment").unionByName(
+        raw_applications.select("sk_id_curr", "batch_no"), allowMissingColumns=True
+    )
 
     def match(batch: DataFrame, label: str) -> None:
         # The waiting table changes last: until then a retry sees the same rows waiting.
         if waiting.has(label):
             return
-        with cached(batch):
-            seen.append(_first_batches(batch.where("is_payment IS NULL")), label)
-            arrived = batch.where("is_payment").drop("is_payment")
-            hot = HotKeys.find(waiting.read().union(arrived), "loan_id")
-            unknown = mark_known(arrived, warehouse.read(LOANS), hot).where("NOT is_known")
-            pool = waiting.read().union(unknown.drop("is_known"))
-            applied = seen.read().select("loan_id").distinct()
-            marked = hot.mark(pool, applied, "is_released")
-            released.append(marked.where("is_released"), label)
-            waiting.replace(marked.where("NOT is_released"), label)
+        typed = typed_payments(batch).where("loan_id IS NOT NULL")
+        arrived = typed.where("is_payment").selectExpr(*WAITING.columns, "false AS waited")
+        pool = arrived.union(waiting.read().selectExpr("*", "true"))
+        hot, _ = side_by_side(
+            warehouse.spark,
+            lambda: HotKeys.find(pool, "loan_id"),
+            lambda: seen.append(_first_batches(typed.where("is_payment IS NULL")), label),
+        )
+        standing = _standing_of_ids(warehouse.read(LOANS), seen.read())
+        with cached(hot.join(pool, standing, "left").where("waited OR booked IS NOT TRUE")) as held:
+            released.append(held.where("applied"), label)
+            waiting.replace(held.where("applied IS NOT TRUE"), label)
 
-    runner.run(Sink("payment_matching", events.where("loan_id IS NOT NULL"), match))
+    runner.run(Sink("payment_matching", events, match))
 
 
 def matching_status(warehouse: Warehouse) -> DataFrame:
@@ -160,5 +158,15 @@ def matching_status(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _standing_of_ids(loans: DataFrame, applications: DataFrame) -> DataFrame:
+    """Per id, whether it is ``booked`` as a loan and whether somebody ``applied`` under it."""
+    return (
+        loans.selectExpr("loan_id", "true AS is_loan")
+        .union(applications.selectExpr("loan_id", "false"))
+        .groupBy("loan_id")
+        .agg(*named(booked="any(is_loan)", applied="any(NOT is_loan)"))
+    )
+
+
 def _first_batches(applications: DataFrame) -> DataFrame:
     return applications.groupBy("loan_id").agg(*named(batch_no="min(batch_no)"))

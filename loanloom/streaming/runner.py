@@ -35,19 +35,17 @@ class Sink:
     mode: str = "append"
 
     @classmethod
-    def into(cls, table: Table, rows: DataFrame, mode: str = "append") -> Sink:
-        """Append the rows or, in mode 'update', upsert the groups that a micro-batch changes."""
+    def upserting(cls, table: Table, aggregate: DataFrame) -> Sink:
+        """Keep the table equal to a streaming aggregate by writing the groups that change."""
 
         def handle(batch: DataFrame, label: str) -> None:
             if table.has(label):
                 # The stream's state advances only if the batch is computed, needed or not.
                 batch.write.format("noop").mode("append").save()
-            elif mode == "update":
-                table.upsert(batch, label)
             else:
-                table.append(batch, label)
+                table.upsert(batch, label)
 
-        return cls(table.spec.name, rows, handle, mode)
+        return cls(table.spec.name, aggregate, handle, "update")
 
 
 @dataclass(frozen=True)

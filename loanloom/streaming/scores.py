@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from loanloom.functions import risk
 from loanloom.functions.conversions import finite
 from loanloom.functions.sql_text import named
-from loanloom.operators.skew import CountedKeys
+from loanloom.operators.id_filter import IdFilter
 from loanloom.plans.modelling.scorecard import Scorecard
 from loanloom.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SCORES, TableSpec
 from loanloom.streaming.runner import Sink, StreamRunner, cached
@@ -28,7 +28,9 @@ UNUSABLE_SCORES = "unusable_scores"
 def answer_requests(runner: StreamRunner, requests: DataFrame) -> DataFrame:
     """Append the saved model's decision once per request, retried or not; return them all.
 
-    Each says how many inputs had to be filled in and how many were unknown to the model.
+    Each says how many inputs had to be filled in and how many were unknown to the model. The table
+    itself is the memory of what was answered: unlike a stream's own de-duplication, that keeps no
+    second copy of every id, and a storm of retries collapses before it is shuffled.
     """
     model = Scorecard.load(runner.warehouse)
     values = [*map(finite, NUMERIC_FEATURES), *CATEGORICAL_FEATURES]
@@ -42,7 +44,13 @@ def answer_requests(runner: StreamRunner, requests: DataFrame) -> DataFrame:
         ),
     )
     table = runner.warehouse.table(DECISIONS)
-    runner.run(Sink.into(table, answers.dropDuplicates(["request_id"])))
+
+    def append_unanswered(batch: DataFrame, label: str) -> None:
+        with cached(batch.dropDuplicates(["request_id"])) as distinct:
+            answered = IdFilter(distinct, "request_id").candidates(table.read())
+            table.append(distinct.join(answered, "request_id", "left_anti"), label)
+
+    runner.run(Sink(DECISIONS.name, answers, append_unanswered))
     return table.read()
 
 
@@ -60,7 +68,7 @@ def upsert_scores(runner: StreamRunner, uploads: DataFrame) -> DataFrame:
         warehouse.quarantine(UNUSABLE_SCORES, batch.where(f"NOT {risk.IS_USABLE_UPLOAD}"), label)
         usable = batch.where(risk.IS_USABLE_UPLOAD)
         with cached(usable.groupBy("loan_id").agg(*named(offered=f"max({version})"))) as offers:
-            staged = CountedKeys(offers, "loan_id").narrow(table.read())
+            staged = IdFilter(offers, "loan_id").candidates(table.read())
             both = offers.join(staged.select("loan_id", *named(staged=version)), "loan_id", "left")
             newer = both.where("staged IS NULL OR offered > staged")
             table.upsert(newer.select("loan_id", "offered.*"), label)

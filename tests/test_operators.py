@@ -5,11 +5,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.operators import skew
-from loanloom.operators.constraints import violations
-from loanloom.operators.ordered import running_totals, with_previous
+from loanloom.operators import id_filter, skew
+from loanloom.operators.constraints import ConstraintViolation, enforce, violations
+from loanloom.operators.id_filter import IdFilter
+from loanloom.operators.ordered import by_group_size, running_totals, with_previous
 from loanloom.operators.ranking import roc_auc
-from loanloom.operators.skew import CountedKeys, HotKeys
+from loanloom.operators.skew import HotKeys, join_summary
 from loanloom.operators.split import class_quotas, holdout
 from loanloom.schemas import CLIENTS, LOANS
 from tests import brute_force
@@ -88,11 +89,49 @@ def test_salting_shares_a_hot_key_among_tasks(spread, payload):
     assert largest_share(HotKeys.find(rows, "owner").join(rows, lookup)) < 0.6
 
 
-def test_keys_are_broadcast_only_while_they_are_few(lopsided, monkeypatch):
-    wanted = lopsided.where("step < 5")
-    assert column(CountedKeys(wanted, "step").narrow(lopsided), "step") == [0, 1, 2, 3, 4]
-    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 4)
-    assert "Broadcast" not in physical_plan(CountedKeys(wanted, "step").narrow(lopsided))
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(102, True), (101, False)])
+def test_a_summary_is_broadcast_only_while_it_is_small(lopsided, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 200)
+    summary = lopsided.groupBy("owner").agg(F.count("*").alias("n_rows"), F.max("step"))
+    joined = join_summary(lopsided, summary.checkpoint(), ["owner"], nulls_match=True)
+    assert ("Broadcast" in physical_plan(joined)) == is_broadcast
+    expected = lopsided.selectExpr("*", "max(step) OVER (PARTITION BY owner)")
+    assert_same_rows(joined.collect(), expected.collect())
+
+
+def test_an_id_filter_keeps_exactly_the_listed_running_numbers(spread):
+    listed = spread.range(-500, 500, 7)
+    kept = IdFilter(listed, "id").candidates(spread.range(-1000, 1000))
+    assert column(kept, "id") == column(listed, "id")
+
+
+def test_an_overfull_id_filter_lets_more_through_but_loses_nothing(spread, monkeypatch):
+    monkeypatch.setattr(id_filter, "MAX_WORDS", 3)
+    wanted = [-(2**63), -1, 5, 2**63 - 1]
+    ids = spread.createDataFrame([(key,) for key in [*wanted, None]], "id bigint")
+    kept = column(IdFilter(ids, "id").candidates(ids.union(spread.range(6, 1000))), "id")
+    assert set(wanted) < set(kept) and len(kept) == len(set(kept)) < 50
+
+
+@pytest.mark.parametrize(
+    ("hot_key_rows", "max_hot_keys", "ways"),
+    [(5000, 10, [False]), (200, 10, [False, True]), (200, 2, [True])],
+    ids=["no large group", "some", "too many to list"],
+)
+def test_groups_are_sliced_only_where_needed(lopsided, monkeypatch, hot_key_rows, max_hot_keys, ways):
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_key_rows)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
+    used = []
+
+    def ranks(rows, sliced):
+        used.append(sliced)
+        return running_totals(rows, ["step"], {"rank": "1"}, ["owner"], sliced).drop("rank_total")
+
+    expected = lopsided.selectExpr("*", "row_number() OVER (PARTITION BY owner ORDER BY step)")
+    assert_same_rows(by_group_size(lopsided, "owner", ranks).collect(), expected.collect())
+    assert used == ways
 
 
 @pytest.mark.parametrize(("n_rows", "n_ones"), [(0, 0), (1, 1), (2, 1), (9, 0), (300_001, 24_000)])
@@ -136,3 +175,23 @@ def test_every_kind_of_violation_is_named(spark):
         ("product_type too long", "5"),
     ]
     assert_same_rows(found.collect(), expected)
+
+
+@pytest.mark.parametrize(
+    ("row", "rule"),
+    [
+        ((64, 1), "repeated loan_id"),
+        ((-1, 1), "repeated loan_id"),
+        ((None, 1), "missing loan_id"),
+        ((7, None), "missing client_id"),
+        ((7, 65), "unknown client_id"),
+        ((7, 1, "x" * 51), "product_type too long"),
+    ],
+)
+def test_one_bad_row_among_good_ones_is_refused(spark, row, rule):
+    good = [(0, 1), (63, 1), (64, -(2**63)), (2**63 - 1, 1, "x" * 50)]
+    stored = frame(spark, LOANS, [(-1, 1), (8, 1), (8, 1)])
+    parents = {"client_id": frame(spark, CLIENTS, [(1,), (-(2**63),)])}
+    enforce(frame(spark, LOANS, good), LOANS, stored, parents)
+    with pytest.raises(ConstraintViolation, match=rule):
+        enforce(frame(spark, LOANS, [*good, row]), LOANS, stored, parents)

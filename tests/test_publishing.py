@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from loanloom import cli
 from loanloom.operators.constraints import ConstraintViolation
 from loanloom.plans.portfolio import publishing, queries, scheduled
-from loanloom.plans.warehouse.build import build_from_feeds
+from loanloom.plans.warehouse.build import Load
 from loanloom.schemas import (
     APPLICATION_FEED,
     CLIENTS,
@@ -77,7 +77,7 @@ def test_an_export_is_strict_csv_and_replaces_the_last_one(spark, tmp_path):
 
 def test_new_scores_replace_only_those_of_new_loans(spark, awkward):
     extract, warehouse = open_trial(spark, awkward)
-    build_from_feeds(extract, warehouse, "first")
+    Load.of_feeds(extract, warehouse, "first").run()
     new = dict(scheduled.score_new_loans(warehouse, "first").select("loan_id", "pd_score").collect())
     before = dict(extract.read(SCORES).select("loan_id", "pd_score").collect())
     assert new.keys() & before.keys()

@@ -6,7 +6,7 @@ from loanloom.operators.constraints import ConstraintViolation
 from loanloom.plans.features import repayment
 from loanloom.plans.warehouse import audits, queries, strict, views
 from loanloom.plans.warehouse.backfill import backfill
-from loanloom.plans.warehouse.build import ApplicationLoad, build_from_feeds, load_payments
+from loanloom.plans.warehouse.build import Load, LoadRules
 from loanloom.plans.warehouse.typed_rows import TypingRules, typed_applications, typed_payments
 from loanloom.schemas import (
     APPLICATION_FEED,
@@ -33,6 +33,12 @@ from tests.support import (
 )
 
 
+def load_of(warehouse, applications=(), payments=(), **rules):
+    raw_applications = frame(warehouse.spark, APPLICATION_FEED, applications)
+    raw_payments = frame(warehouse.spark, PAYMENT_FEED, payments)
+    return Load(warehouse, raw_applications, raw_payments, "first", LoadRules(**rules))
+
+
 def test_features_of_hand_counted_payments(spark):
     delays, amounts = [29, 30, 60, 90, None], [(5, None), (0, 0), (5, 5), (5, 4), (None, -1)]
     rows = [(n, 1, n, 0, 0, *amounts[n], delays[n]) for n in range(5)]
@@ -54,7 +60,7 @@ def test_payment_ids_never_wrap(spark, tmp_path):
     write_table(tmp_path, PAYMENTS, [(2**63 - 1, 1)])
     _, warehouse = open_trial(spark, tmp_path)
     with pytest.raises(ConstraintViolation, match="missing payment_id"):
-        load_payments(warehouse, typed_payments(frame(spark, PAYMENT_FEED, [("1",)])), "first")
+        load_of(warehouse, payments=[("1",)]).insert(PAYMENTS)
 
 
 @pytest.mark.parametrize("stopped_at", [LOANS, PAYMENTS], ids=lambda spec: spec.name)
@@ -62,22 +68,22 @@ def test_a_stopped_build_ends_like_an_unbroken_one(spark, awkward, monkeypatch,
     extract, warehouse = open_trial(spark, awkward)
     monkeypatch.setattr(warehouse.table(stopped_at), "commit", stop)
     with pytest.raises(Stopped):
-        build_from_feeds(extract, warehouse, "first")
+        Load.of_feeds(extract, warehouse, "first").run()
     assert warehouse.read(stopped_at).count() == extract.read(stopped_at).count()
-    finished = build_from_feeds(extract, warehouse.reopened(), "first")
+    finished = Load.of_feeds(extract, warehouse.reopened(), "first").run()
     assert_matches_sql(finished, "warehouse_build_job", awkward)
     quarantined = spark.table(f"{warehouse.prefix}quarantine.applications")
     assert quarantined.count() == len(expected_rows("application_rejects", awkward))
     assert set(APPLICATION_FEED.columns) < set(quarantined.columns)
 
 
-def test_a_strict_load_takes_repeated_clients_but_refuses_repeated_loans(spark, warehouse):
-    raw = frame(spark, APPLICATION_FEED, [("1",), ("01",), ("2",), ("junk",)])
+def test_a_strict_load_takes_repeated_clients_but_refuses_repeated_loans(warehouse):
+    load = load_of(warehouse, [("1",), ("01",), ("2",), ("junk",)], [("2",)], strict=True)
     with pytest.raises(ConstraintViolation) as refusal:
-        ApplicationLoad(warehouse, raw, "first", strict=True).run()
+        load.run()
     assert refusal.value.examples == [("repeated loan_id", "1")]
     assert column(warehouse.read(CLIENTS), "client_id") == [1, 2]
-    assert warehouse.read(LOANS).count() == 0
+    assert warehouse.read(LOANS).count() == warehouse.read(PAYMENTS).count() == 0
 
 
 def test_tried_batches_write_what_passes_and_name_the_offenders(spark, warehouse):
@@ -98,11 +104,11 @@ def test_tried_batches_write_what_passes_and_name_the_offenders(spark, warehouse
     )
 
 
-def test_a_collation_lets_spellings_agree(spark, warehouse):
+def test_a_collation_lets_spellings_agree(warehouse):
     spellings = [("1", "m", "School"), ("1", "M ", "SCHOOL "), ("2", "x", "School")]
     names = ("sk_id_curr", "code_gender", "name_education_type")
-    raw = frame(spark, APPLICATION_FEED, [dict(zip(names, row)) for row in spellings])
-    ApplicationLoad(warehouse, raw, "first", TypingRules(collation="UTF8_LCASE_RTRIM")).run()
+    rows = [dict(zip(names, row)) for row in spellings]
+    load_of(warehouse, rows, typing=TypingRules(collation="UTF8_LCASE_RTRIM")).run()
     clients = warehouse.read(CLIENTS).selectExpr("client_id", "upper(gender)")
     assert_same_rows(clients.collect(), [(1, "M"), (2, None)])
 
