@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -15,6 +16,7 @@ from loanloom.plans.modelling import training
 from loanloom.plans.modelling.fitting import FitSettings
 from loanloom.plans.portfolio import publishing, scheduled
 from loanloom.plans.warehouse.backfill import backfill
+from loanloom.plans.warehouse.migrate import import_tables
 from loanloom.plans.warehouse.typed_rows import TypingRules, typed_applications, typed_payments
 from loanloom.schemas import APPLICATION_FEED, PAYMENT_FEED, SCORE_REQUESTS, SCORE_UPLOADS, SCORES
 from loanloom.session import build_session
@@ -24,6 +26,7 @@ from loanloom.sources.warehouse import PREFIX_SETTING, Warehouse
 from loanloom.streaming import intake, payments, scores
 from loanloom.streaming.runner import StreamRunner
 
+# Each stream's job, and the feeds that it takes.
 _FEED_STREAMS = {
     "loans": (intake.book_loans, [APPLICATION_FEED]),
     "payments": (payments.load_payments, [PAYMENT_FEED]),
@@ -47,77 +50,91 @@ _OPTIONS = {
     "--missing-category": {"help": "encode null categories under this name, not as the mode"},
     "--lgd": {"type": float, "default": LOSS_GIVEN_DEFAULT, "help": "loss given default"},
     "--interval": {"help": "keep running, such as '1 minute'; otherwise stop when caught up"},
+    "--files-per-batch": {"type": int, "help": "work a backlog off in steps of this many files"},
     "--table": {"default": SCORES.name, "help": "name of the table in the database"},
+    "--schema": {"default": "dwh", "help": "schema of the tables in the database"},
     "--data": {"required": True, "help": "folder of Parquet tables, or a warehouse"},
     "--output": {"help": "new folder for the whole result as Parquet; otherwise show 20 rows"},
     "stream": {"choices": list(_FEED_STREAMS)},
-    "query": {"choices": list(QUERIES), "metavar": "QUERY", "help": ", ".join(QUERIES)},
+    "query": {"choices": list(QUERIES), "metavar": "QUERY", "help": "see the command 'list'"},
+    "name": {"choices": list(QUERIES), "metavar": "NAME", "nargs": "?", "help": "explain this one"},
 }
 
 
-def _run(spark: SparkSession, args: Namespace) -> None:
+def _run(args: Namespace) -> None:
     """Load the deliveries, build the warehouse, train, and publish the scores."""
-    warehouse = _warehouse(spark, args)
     scheduled.run_all(
-        args.landing, warehouse, args.run_id, _typing(args), args.probe_headers, args.lgd
+        args.landing, _warehouse(args), args.run_id, _typing(args), args.probe_headers, args.lgd
     )
 
 
-def _load_raw(spark: SparkSession, args: Namespace) -> None:
+def _load_raw(args: Namespace) -> None:
     """Append new delivered CSV files to the raw tables."""
-    report = raw_load.load_raw(args.landing, _warehouse(spark, args), args.probe_headers)
+    report = raw_load.load_raw(args.landing, _warehouse(args), args.probe_headers)
     report.groupBy("dataset", "status").count().show()
 
 
-def _build(spark: SparkSession, args: Namespace) -> None:
+def _build(args: Namespace) -> None:
     """Type the raw tables into clients, loans and payments, and create the views."""
-    scheduled.build_from_raw(_warehouse(spark, args), args.run_id, _typing(args), args.strict)
+    scheduled.build_from_raw(_warehouse(args), args.run_id, _typing(args), args.strict, args.lgd)
 
 
-def _backfill(spark: SparkSession, args: Namespace) -> None:
+def _backfill(args: Namespace) -> None:
     """Apply a backlog of numbered deliveries in order."""
-    feeds, typing = Extract(spark, args.feeds), _typing(args)
-    applications = typed_applications(feeds.read(APPLICATION_FEED), typing)
-    repayments = typed_payments(feeds.read(PAYMENT_FEED), typing)
-    backfill(_warehouse(spark, args), applications, repayments).orderBy("batch_no").show()
+    applications = typed_applications(_feeds(args).read(APPLICATION_FEED), _typing(args))
+    repayments = typed_payments(_feeds(args).read(PAYMENT_FEED), _typing(args))
+    backfill(_warehouse(args), applications, repayments).orderBy("batch_no").show()
 
 
-def _train(spark: SparkSession, args: Namespace) -> None:
+def _train(args: Namespace) -> None:
     """Fit, evaluate and save the default model, and publish its scores."""
-    training.train(_warehouse(spark, args), FitSettings(missing_category=args.missing_category))
+    training.train(_warehouse(args), FitSettings(missing_category=args.missing_category))
 
 
-def _score_new(spark: SparkSession, args: Namespace) -> None:
+def _score_new(args: Namespace) -> None:
     """Score the loans that one build inserted with the saved model."""
-    scheduled.score_new_loans(_warehouse(spark, args), args.run_id, args.lgd).show()
+    scheduled.score_new_loans(_warehouse(args), args.run_id, args.lgd).show()
 
 
-def _publish(spark: SparkSession, args: Namespace) -> None:
+def _publish(args: Namespace) -> None:
     """Replace the staged scores with the last valid outside run."""
-    publishing.publish_runs(_warehouse(spark, args), Extract(spark, args.feeds).read(SCORE_UPLOADS))
+    publishing.publish_runs(_warehouse(args), _feeds(args).read(SCORE_UPLOADS))
 
 
-def _sync_scores(spark: SparkSession, args: Namespace) -> None:
+def _sync_scores(args: Namespace) -> None:
     """Copy the staged scores to the database that spark.loanloom.database.url names."""
-    database = Database(spark, spark.conf.get(URL_SETTING))
-    database.replace_scores(_warehouse(spark, args).read(SCORES), args.table)
+    _database().replace_scores(_warehouse(args).read(SCORES), args.table)
 
 
-def _watch(spark: SparkSession, args: Namespace) -> None:
+def _import_database(args: Namespace) -> None:
+    """Take over clients, loans and payments from the database at spark.loanloom.database.url."""
+    import_tables(_database(), args.schema, _warehouse(args))
+
+
+def _watch(args: Namespace) -> None:
     """Load delivered CSV files as they land."""
-    intake.ingest_files(StreamRunner(_warehouse(spark, args), args.interval), args.landing)
+    intake.ingest_files(StreamRunner(_warehouse(args), args.interval), args.landing)
 
 
-def _stream(spark: SparkSession, args: Namespace) -> None:
+def _stream(args: Namespace) -> None:
     """Keep a table current from the feeds."""
     job, specs = _FEED_STREAMS[args.stream]
-    runner = StreamRunner(_warehouse(spark, args), args.interval)
-    job(runner, *map(Extract(spark, args.feeds).stream, specs))
+    streams = [_feeds(args).stream(spec, args.files_per_batch) for spec in specs]
+    job(StreamRunner(_warehouse(args), args.interval), *streams)
+
 
+def _list(args: Namespace) -> None:
+    """Name the ready-made queries, or explain one of them."""
+    if args.name:
+        print(inspect.getdoc(QUERIES[args.name]))
+        return
+    for name, query in QUERIES.items():
+        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
 
-def _query(spark: SparkSession, args: Namespace) -> None:
+
+def _query(args: Namespace) -> None:
     """Run a report, or try a job without changing its input."""
-    result = QUERIES[args.query](spark, args.data)
+    result = QUERIES[args.query](_spark(), args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -126,17 +143,19 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 _DESTINATION = ("--warehouse", "--adopt")
 _TYPING = ("--whole-floats", "--collation")
-_COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[str]]] = {
+_COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
     "run": (_run, (*_DESTINATION, "--landing", "--run-id", "--probe-headers", *_TYPING, "--lgd")),
     "load-raw": (_load_raw, (*_DESTINATION, "--landing", "--probe-headers")),
-    "build": (_build, (*_DESTINATION, "--run-id", *_TYPING, "--strict")),
+    "build": (_build, (*_DESTINATION, "--run-id", *_TYPING, "--strict", "--lgd")),
     "backfill": (_backfill, (*_DESTINATION, "--feeds", *_TYPING)),
     "train": (_train, (*_DESTINATION, "--missing-category")),
     "score-new": (_score_new, (*_DESTINATION, "--run-id", "--lgd")),
     "publish": (_publish, (*_DESTINATION, "--feeds")),
     "sync-scores": (_sync_scores, (*_DESTINATION, "--table")),
+    "import-database": (_import_database, (*_DESTINATION, "--schema")),
     "watch": (_watch, (*_DESTINATION, "--landing", "--interval")),
-    "stream": (_stream, ("stream", *_DESTINATION, "--feeds", "--interval")),
+    "stream": (_stream, ("stream", *_DESTINATION, "--feeds", "--interval", "--files-per-batch")),
+    "list": (_list, ("name",)),
     "query": (_query, ("query", "--data", "--output")),
 }
 
@@ -152,13 +171,27 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loanloom").setLevel(logging.INFO)
-    args.handler(SparkSession.getActiveSession() or build_session(), args)
+    args.handler(args)
+
 
+def _spark() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
 
-def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+
+def _warehouse(args: Namespace) -> Warehouse:
+    spark = _spark()
     adopt = Extract(spark, args.adopt) if args.adopt else None
     return Warehouse(spark, args.warehouse, spark.conf.get(PREFIX_SETTING, ""), adopt)
 
 
+def _feeds(args: Namespace) -> Extract:
+    return Extract(_spark(), args.feeds)
+
+
+def _database() -> Database:
+    spark = _spark()
+    return Database(spark, spark.conf.get(URL_SETTING))
+
+
 def _typing(args: Namespace) -> TypingRules:
     return TypingRules(args.whole_floats, args.collation)

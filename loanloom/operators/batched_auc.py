@@ -1,0 +1,112 @@
+"""The exact ROC-AUC of many scorings of the same loans.
+
+``ranking.roc_auc`` shuffles and sorts a row per loan and scoring, which is too much for a hundred
+scorings. Here every task sorts its share of each scoring with NumPy and ships it as arrays, one
+per range of scores. The ranges are cut so that each holds a bounded number of distinct scores.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loanloom.functions.sql_text import array_of, literal, named
+from loanloom.sources.storage import materialize
+
+SCORES_PER_RANGE = 1_000_000
+_SAMPLED_PER_RANGE = 100
+_BATCHES_PER_SORT = 30
+
+_LADDER_PIECES = "trial int, range int, levels array<double>, loans array<int>, defaults array<int>"
+_RANGE_TOTALS = "trial bigint, range bigint, defaults double, others double, wins double"
+
+
+def roc_auc_per_trial(scored: DataFrame, n_loans: int) -> DataFrame:
+    """``trial, roc_auc`` from rows of ``defaulted``, ``first_trial`` and an array ``scores``.
+
+    The scores belong to consecutive trials from ``first_trial`` on, and every trial scores
+    ``n_loans`` loans. The result is null if they lack a class.
+    """
+    n_ranges, cuts = math.ceil(n_loans / SCORES_PER_RANGE), {}
+    if n_ranges > 1:
+        scored = materialize(scored)
+        cuts = _cut_points(scored, n_ranges)
+    others_below = "sum(others) OVER (PARTITION BY trial ORDER BY range) - others"
+    auc = "try_divide(sum(wins + defaults * others_below), sum(defaults) * sum(others))"
+    return (
+        _range_totals(_ladder_pieces(scored, cuts))
+        .select("*", *named(others_below=others_below))
+        .groupBy("trial")
+        .agg(*named(roc_auc=auc))
+    )
+
+
+def _cut_points(scored: DataFrame, n_ranges: int) -> dict[int, np.ndarray]:
+    """Each trial's estimated quantiles. They balance the work and do not affect the result."""
+    shares = array_of(literal(step / n_ranges) for step in range(1, n_ranges))
+    quantiles = (
+        scored.sample(fraction=min(_SAMPLED_PER_RANGE / SCORES_PER_RANGE, 1.0), seed=0)
+        .selectExpr("first_trial", "posexplode(scores) AS (index, score)")
+        .groupBy(F.expr("first_trial + index"))
+        .agg(F.expr(f"percentile_approx(score, {shares}, {10 * n_ranges})"))
+    )
+    return {trial: np.array(points) for trial, points in quantiles.collect()}
+
+
+def _ladder_pieces(scored: DataFrame, cuts: dict[int, np.ndarray]) -> DataFrame:
+    """Per task, trial and range: the distinct scores, and the loans and defaults at each."""
+
+    def pieces(trial: int, scores: np.ndarray, defaulted: np.ndarray) -> pa.RecordBatch:
+        levels, level_of, loans = np.unique(scores, return_inverse=True, return_counts=True)
+        ranges, starts = np.unique(np.searchsorted(cuts.get(trial, []), levels), return_index=True)
+        offsets = pa.array([*starts, len(levels)], pa.int32())
+        defaults = np.bincount(level_of, defaulted)
+        return pa.record_batch(
+            {
+                "trial": np.full(len(ranges), trial, np.int32),
+                "range": ranges.astype(np.int32),
+                "levels": pa.ListArray.from_arrays(offsets, levels),
+                "loans": pa.ListArray.from_arrays(offsets, loans.astype(np.int32)),
+                "defaults": pa.ListArray.from_arrays(offsets, defaults.astype(np.int32)),
+            }
+        )
+
+    def sort_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for several in batched(filter(len, batches), _BATCHES_PER_SORT):
+            rows = pa.Table.from_batches(several)
+            firsts, defaulted = rows["first_trial"].to_numpy(), rows["defaulted"].to_numpy()
+            scores = rows["scores"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+            for first in np.unique(firsts):
+                own = firsts == first
+                for trial, column in enumerate(scores[own].T, start=first):
+                    yield pieces(trial, column, defaulted[own])
+
+    return scored.mapInArrow(sort_partition, _LADDER_PIECES)
+
+
+def _range_totals(pieces: DataFrame) -> DataFrame:
+    """Per trial and range, the class sizes and the pairs within it that the default wins."""
+
+    def merge(key: tuple[pa.Scalar, pa.Scalar], table: pa.Table) -> pa.Table:
+        levels, loans, defaults = (
+            table[name].combine_chunks().flatten().to_numpy()
+            for name in ("levels", "loans", "defaults")
+        )
+        level_of = np.unique(levels, return_inverse=True)[1]
+        defaults, others = np.bincount(level_of, defaults), np.bincount(level_of, loans - defaults)
+        totals = {
+            "trial": key[0].as_py(),
+            "range": key[1].as_py(),
+            "defaults": defaults.sum(),
+            "others": others.sum(),
+            "wins": defaults @ (np.cumsum(others) - others / 2),
+        }
+        return pa.Table.from_pylist([totals])
+
+    return pieces.groupBy("trial", "range").applyInArrow(merge, _RANGE_TOTALS)

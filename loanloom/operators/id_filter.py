@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import named
+from loanloom.sources.storage import materialize
 
 # The bitmap never has more words than this, however many ids go in, so it is safe to broadcast.
 # A prime keeps regularly spaced ids from piling onto a few words.
@@ -32,7 +33,7 @@ class IdFilter:
     def __init__(self, ids: DataFrame, key: str):
         word = f"pmod({word_of(key)}, {MAX_WORDS})"
         words = ids.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit_of(key)})"))
-        self._words = F.broadcast(words.where("_word IS NOT NULL AND _bits IS NOT NULL"))
+        self._words = F.broadcast(materialize(words))
         self._passes = F.expr(f"{word} = _word AND (_bits & {bit_of(key)}) != 0")
 
     def candidates(self, rows: DataFrame) -> DataFrame:

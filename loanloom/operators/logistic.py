@@ -8,7 +8,7 @@ then reach the minimum, and all folds, penalties or products share those passes.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,14 +17,22 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
+from loanloom.sources.storage import cached
+
 MAX_ITERATIONS = 300
 # A fit ends when a further step promises less than this share of the objective.
 TOLERANCE = 1e-9
 
+# Turns a batch of rows into a matrix of model inputs whose first column is all ones.
+BatchEncoder = Callable[[pa.RecordBatch], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Problem:
-    """Minimise ``|w|^2 / 2 + c * sum(class weight * log loss)`` over the rows of one sample."""
+    """Minimise ``|w|^2 / 2 + c * sum(class weight * log loss)`` over the rows of one sample.
+
+    ``width`` is the number of weights, not counting the intercept.
+    """
 
     sample: int
     width: int
@@ -43,25 +51,25 @@ class Solution:
 
 
 def minimise(
-    rows: DataFrame, problems: Sequence[Problem], max_iterations: int = MAX_ITERATIONS
-) -> list[Solution]:
-    """Solve each problem over sparse rows of ``sample, label, positions, values``.
-
-    Labels lie between 0 and 1. The two arrays have the same length in every row; positions
-    count from 1, and 0 marks an unused entry.
+    rows: DataFrame,
+    problems: Sequence[Problem],
+    encoders: Mapping[int, BatchEncoder],
+    max_iterations: int = MAX_ITERATIONS,
+) -> dict[Problem, Solution]:
+    """Solve each problem. Rows have a ``sample``, a ``label`` from 0 to 1 and the features.
+
+    ``encoders`` has each sample's way of turning features into inputs. The rows are cached with
+    their lineage, so a lost executor costs only the recomputation of its partitions.
     """
-    solutions = [Solution(np.zeros(problem.width + 1)) for problem in problems]
-    trials = {number: solution.weights for number, solution in enumerate(solutions)}
-    rows = rows.select("sample", "label", "positions", "values").persist()
-    try:
+    solutions = {problem: Solution(np.zeros(problem.width + 1)) for problem in problems}
+    trials = {problem: solution.weights for problem, solution in solutions.items()}
+    with cached(rows):
         for _ in range(max_iterations):
             if not trials:
                 break
-            sums = _sum_over_rows(rows, problems, trials)
-            steps = {n: _advance(solutions[n], problems[n], trials[n], sums[n]) for n in trials}
-            trials = {number: trial for number, trial in steps.items() if trial is not None}
-    finally:
-        rows.unpersist()
+            sums = _sum_over_rows(rows, trials, encoders)
+            steps = {p: _advance(solutions[p], p, trial, sums[p]) for p, trial in trials.items()}
+            trials = {problem: trial for problem, trial in steps.items() if trial is not None}
     return solutions
 
 
@@ -84,39 +92,37 @@ def _advance(
 
 
 def _sum_over_rows(
-    rows: DataFrame, problems: Sequence[Problem], trials: dict[int, np.ndarray]
-) -> dict[int, np.ndarray]:
+    rows: DataFrame, trials: Mapping[Problem, np.ndarray], encoders: Mapping[int, BatchEncoder]
+) -> dict[Problem, np.ndarray]:
     """Per problem: the weighted loss, its gradient and its curvature, in one flat vector."""
     by_sample = defaultdict(list)
-    for number, weights in trials.items():
-        by_sample[problems[number].sample].append((number, weights, problems[number].class_weights))
+    for number, (problem, weights) in enumerate(trials.items()):
+        by_sample[problem.sample].append((number, weights, problem.class_weights))
+
+    def measure(x: np.ndarray, y: np.ndarray, weights: np.ndarray, say: np.ndarray) -> np.ndarray:
+        log_odds = x @ weights
+        loss_if_0, loss_if_1 = np.logaddexp(0, log_odds), np.logaddexp(0, -log_odds)
+        loss = say @ (y * loss_if_1 + (1 - y) * loss_if_0)
+        gradient = (say * (np.exp(-loss_if_1) - y)) @ x
+        scaled = x * np.sqrt(say * np.exp(-loss_if_0 - loss_if_1))[:, None]
+        return np.r_[loss, gradient, (scaled.T @ scaled).ravel()]
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)
-        for batch in filter(len, batches):
-            samples, labels = batch["sample"].to_numpy(), batch["label"].to_numpy()
-            positions = batch["positions"].flatten().to_numpy().reshape(len(batch), -1)
-            values = batch["values"].flatten().to_numpy().reshape(len(batch), -1)
+        for batch in batches:
+            samples = batch["sample"].to_numpy()
             for sample in by_sample.keys() & set(np.unique(samples)):
-                chosen, fits = samples == sample, by_sample[sample]
-                y = labels[chosen]
-                x = np.zeros((len(y), len(fits[0][1])))
-                np.put_along_axis(x, positions[chosen], values[chosen], axis=1)
-                x[:, 0] = 1.0
-                for number, weights, (weight_0, weight_1) in fits:
-                    say = weight_0 + (weight_1 - weight_0) * y
-                    z = x @ weights
-                    loss_if_0, loss_if_1 = np.logaddexp(0, z), np.logaddexp(0, -z)
-                    loss = say @ (y * loss_if_1 + (1 - y) * loss_if_0)
-                    gradient = (say * (np.exp(-loss_if_1) - y)) @ x
-                    scaled = x * np.sqrt(say * np.exp(-loss_if_0 - loss_if_1))[:, None]
-                    sums[number] += np.r_[loss, gradient, (scaled.T @ scaled).ravel()]
+                own = batch.filter(samples == sample)
+                x, y = encoders[sample](own), own["label"].to_numpy()
+                for number, weights, (weight_0, weight_1) in by_sample[sample]:
+                    sums[number] += measure(x, y, weights, weight_0 + (weight_1 - weight_0) * y)
         if sums:
             yield pa.record_batch({"problem": list(sums), "sums": list(sums.values())})
 
-    totals = (
+    totals = dict(
         rows.mapInArrow(sum_partition, "problem bigint, sums array<double>")
         .groupBy("problem")
         .agg(Summarizer.sum(array_to_vector("sums")))
+        .collect()
     )
-    return {number: vector.toArray() for number, vector in totals.collect()}
+    return {problem: totals[number].toArray() for number, problem in enumerate(trials)}

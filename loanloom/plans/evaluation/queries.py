@@ -13,44 +13,76 @@ from loanloom.sources.warehouse import open_tables
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Right and wrong predictions of the staged scores at 0.5."""
+    """Right and wrong predictions of the staged scores at 0.5.
+
+    Always four rows, one per actual and predicted class. A score of exactly 0.5 predicts a
+    default.
+    """
     return classification.confusion_matrix(_scored(spark, data_dir))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall, F1 and accuracy of the staged scores at 0.5."""
+    """Precision, recall, F1 and accuracy of the staged scores at 0.5.
+
+    One row per class, then their plain and their weighted average. With defaults so rare, accuracy
+    alone would say little.
+    """
     return classification.report(_scored(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged scores' exact ROC-AUC and Gini coefficient."""
+    """The staged scores' exact ROC-AUC and Gini coefficient.
+
+    ROC-AUC is the chance that a default scores higher than another loan, ties counting half. It
+    judges the ranking whatever the threshold.
+    """
     return discrimination.auc_and_gini(_scored(spark, data_dir))
 
 
 def auc_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged scores' ROC-AUC with its 95% confidence interval."""
+    """The staged scores' ROC-AUC with its 95% confidence interval.
+
+    A change in ROC-AUC that stays within the interval may be noise. All three figures are null if
+    a class has under two loans.
+    """
     return discrimination.auc_interval(_scored(spark, data_dir))
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full ROC and precision-recall curves, with the exposure that each cut-off lets pass."""
+    """The full ROC and precision-recall curves, with the exposure that each cut-off lets pass.
+
+    For choosing a screening threshold: one row per distinct score, showing the effect of flagging
+    all loans that reach it.
+    """
     return discrimination.threshold_curve(_scored(spark, data_dir))
 
 
 def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gains table of the staged scores."""
+    """The gains table of the staged scores.
+
+    Ten equally large groups, the riskiest first, show how many of all defaults a review of the top
+    tenth, fifth and so on would catch.
+    """
     return discrimination.gains_table(_scored(spark, data_dir))
 
 
 def segment_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranking quality and error rates by client and product segment."""
+    """Ranking quality and error rates by client and product segment.
+
+    A model that is good overall can be weak for one group or raise more false alarms there. One
+    row per feature and value, null included.
+    """
     clients = open_tables(spark, data_dir).read(CLIENTS)
     scored = _scored(spark, data_dir).join(clients, "client_id", "left")
     return discrimination.segment_quality(scored)
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate ROC-AUC and Kolmogorov-Smirnov distance of every outside scoring run."""
+    """Approximate ROC-AUC and Kolmogorov-Smirnov distance of every outside scoring run.
+
+    One row per run. It uses quantile sketches instead of a sort, and so is cheap enough to follow
+    every upload; both figures are off by about 0.001 at most.
+    """
     tables = open_tables(spark, data_dir)
     latest = monitoring.latest_uploads(tables.read(SCORE_UPLOADS))
     scored = discrimination.scored_loans(tables.read(LOANS), latest)
@@ -58,28 +90,47 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each run's score distribution is from the staged one."""
+    """How far each run's score distribution is from the staged one.
+
+    It needs no outcomes, so it warns long before defaults could. One row per run and score band,
+    with the band's part of the run's population stability index ``psi``.
+    """
     tables = open_tables(spark, data_dir)
     return monitoring.stability(tables.read(SCORE_UPLOADS), tables.read(SCORES))
 
 
 def score_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moves between score bands from each run to the next."""
+    """Moves between score bands from each run to the next.
+
+    A steady distribution can hide many loans trading places. One row per pair of runs and pair of
+    bands; a null band means that the run did not score the loan.
+    """
     return monitoring.migration(open_tables(spark, data_dir).read(SCORE_UPLOADS))
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted against observed default rates in ten score bands."""
+    """Predicted against observed default rates in ten score bands.
+
+    Expected loss takes the scores for probabilities, and this shows how far they are from that.
+    """
     return calibration.backtest(_scored(spark, data_dir))
 
 
 def pd_level_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's correction of the score level, and its expected loss before and after."""
+    """Each product's correction of the score level, and its expected loss before and after.
+
+    Class balancing inflates all scores. ``odds_factor`` scales a product's odds so that its scores
+    add up to its defaults, which leaves their order as it is.
+    """
     return calibration.level_shift(_scored(spark, data_dir))
 
 
 def pd_isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scored loan's probability after a monotone fit to the observed defaults."""
+    """Every scored loan's probability after a monotone fit to the observed defaults.
+
+    Unlike one factor, this corrects the shape of the scale too. The loans that share a
+    ``calibrated_pd`` have exactly that default rate.
+    """
     calibrated = calibration.isotonic(_scored(spark, data_dir))
     return calibrated.select("loan_id", "pd_score", "calibrated_pd")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.operators.concurrency import side_by_side
 from loanloom.plans.features import delinquency, distributions, repayment, screening
 from loanloom.plans.warehouse.applications import loan_ids_after_load, screen
 from loanloom.plans.warehouse.payments import Delivery
@@ -11,6 +12,7 @@ from loanloom.plans.warehouse.typed_rows import typed_applications, typed_paymen
 from loanloom.plans.warehouse.views import MODEL_DATASET
 from loanloom.schemas import (
     APPLICATION_FEED,
+    CLIENTS,
     LOANS,
     NUMERIC_FEATURES,
     PAYMENT_FEED,
@@ -21,78 +23,137 @@ from loanloom.sources.warehouse import open_tables, open_trial
 
 
 def pay_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the features, merge in the newly delivered payments and show what changed."""
+    """Store the features, merge in the newly delivered payments and show what changed.
+
+    The table keeps totals that can be added to, so a refresh totals only the new payments and
+    still equals a full recount. One row per loan; ``change`` is 'inserted', 'updated' or
+    'unchanged'.
+    """
     extract, warehouse = open_trial(spark, data_dir)
     stored = extract.read(PAYMENTS)
     table = warehouse.table(repayment.FEATURE_TABLE)
-    table.replace(repayment.mergeable_features(stored), "stored")
+    delivery, _ = side_by_side(
+        spark,
+        lambda: Delivery(typed_payments(extract.read(PAYMENT_FEED))),
+        lambda: table.replace(repayment.mergeable_features(stored), "stored"),
+    )
     before = table.read()
     screened = screen(typed_applications(extract.read(APPLICATION_FEED)))
     loans = loan_ids_after_load(screened, extract.read(LOANS))
-    delivery = Delivery(typed_payments(extract.read(PAYMENT_FEED)))
     repayment.refresh(table, delivery.new_payments(loans, stored), "delivered")
     return repayment.changes_between(before, table.read())
 
 
 def pay_features_lenient_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features of the delivered payments when offsets like ``-412.0`` are read as well."""
+    """Features of the delivered payments when offsets like ``-412.0`` are read as well.
+
+    Strict typing turns those into null, which makes late payers look punctual. One row per loan
+    id, with the payments so recovered and the worst delay that strict typing would have seen.
+    """
     return repayment.lenient_features(open_tables(spark, data_dir).read(PAYMENT_FEED))
 
 
 def pay_features_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features over the last 90, 180, 365 and 730 days before the application."""
+    """Features over the last 90, 180, 365 and 730 days before the application.
+
+    They let a model tell recent trouble from old. One row per loan and period in which at least
+    one of its payments fell due.
+    """
     return repayment.lookback_features(open_tables(spark, data_dir).read(PAYMENTS))
 
 
 def instalment_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every instalment with its loan's running arrears."""
+    """Every instalment with its loan's running arrears.
+
+    An instalment that was paid in pieces looks underpaid in every one of its rows. Here the pieces
+    are added up first, so that only money that is really missing counts as arrears.
+    """
     return delinquency.arrears(open_tables(spark, data_dir).read(PAYMENTS))
 
 
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's transition rates between delinquency buckets."""
+    """Each product's transition rates between delinquency buckets.
+
+    A bucket is 0, 1, 30, 60 or 90 days late, and a move is from one instalment of a loan to its
+    next. The rates out of a bucket add up to 1 and show how often a delay heals or worsens.
+    """
     tables = open_tables(spark, data_dir)
     return delinquency.roll_rates(tables.read(PAYMENTS), tables.read(LOANS))
 
 
 def delinquency_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loan's runs of late instalments, and whether it recovered."""
+    """Each loan's runs of late instalments, and whether it recovered.
+
+    One long run and many short ones give the same counts in the features but mean different things
+    to collections. One row per loan and ``spell_no``.
+    """
     return delinquency.spells(open_tables(spark, data_dir).read(PAYMENTS))
 
 
 def delinquency_onset_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's survival curve until a first delay of 30 days."""
+    """Each product's survival curve until a first delay of 30 days.
+
+    A plain share of late loans would flatter young products, whose loans have had less time to
+    fall behind. One row per product and instalment number at which a loan turns late or its
+    history ends.
+    """
     tables = open_tables(spark, data_dir)
     return delinquency.onset_curve(tables.read(PAYMENTS), tables.read(LOANS))
 
 
 def numeric_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median and the scale of each numeric feature."""
+    """The exact median and the scale of each numeric feature.
+
+    Training fills gaps with the median and then divides by the population standard deviation, or
+    by 1 for a constant feature. One row per feature.
+    """
     return distributions.numeric_stats(_dataset(spark, data_dir))
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories and the mode of each categorical feature."""
-    return distributions.vocabulary(_dataset(spark, data_dir))
+    """The categories and the mode of each categorical feature.
+
+    ``position`` is the category's place in the one-hot encoding, and the mode stands in for nulls.
+    Texts compare exactly, so spelling variants are categories of their own.
+    """
+    tables = open_tables(spark, data_dir)
+    loans = tables.read(LOANS).join(tables.read(CLIENTS), "client_id", "left")
+    return distributions.vocabulary(loans)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quartiles and 1% tails of each numeric feature."""
+    """Estimated quartiles and 1% tails of each numeric feature.
+
+    A cheap look for outliers and fill values where exact ranks would cost a sort. One row per
+    feature and percent; every estimate is a value that occurs.
+    """
     return distributions.approximate_quantiles(_dataset(spark, data_dir))
 
 
 def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each feature, binned, separates defaults from other loans."""
+    """How well each feature, binned, separates defaults from other loans.
+
+    For choosing features before any model is fitted. One row per feature and bin, with the bin's
+    weight of evidence and the feature's information value. Numbers are cut at their deciles.
+    """
     return screening.information_value(_dataset(spark, data_dir))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlations among the numeric features and with the default flag."""
+    """Correlations among the numeric features and with the default flag.
+
+    Strongly correlated features share one effect, which makes their weights hard to read. One row
+    per pair of columns.
+    """
     return screening.correlations(_dataset(spark, data_dir), [*NUMERIC_FEATURES, "default_flag"])
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the applicants to be scored are from the stored loans, feature by feature."""
+    """How far the applicants to be scored are from the stored loans, feature by feature.
+
+    A high population stability index ``psi`` says that the model is being applied to people unlike
+    those that it learnt from. Retried requests count once.
+    """
     requests = open_tables(spark, data_dir).read(SCORE_REQUESTS).distinct()
     return screening.drift(_dataset(spark, data_dir), requests)
 

@@ -27,24 +27,39 @@ from loanloom.sources.warehouse import Warehouse
 
 
 def raw_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all deliveries; one row per folder and dataset says what became of its file."""
+    """Load all deliveries into the all-text raw tables and report on every file.
+
+    One row per delivery folder and dataset. ``status`` is 'loaded' or says why not: 'missing',
+    'empty', 'malformed' or 'bad_header'. A faulty file adds no rows and holds up no other, so
+    this is the list of files to ask the source for again.
+    """
     return load_raw(_landing_path(spark, data_dir), Warehouse.trial(spark))
 
 
 def raw_load_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw application table after loading every sound application file."""
+    """The raw application table after loading every sound application file.
+
+    One row per record, with its ``file_id``. Cells go to columns by header name and keep their
+    spaces, quotes and line breaks; only the missing markers become null. Typing can thus be redone
+    later without going back to the files.
+    """
     return _load_dataset(spark, data_dir, APPLICATION_DATASET)
 
 
 def raw_load_installments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw repayment table after loading every sound repayment file."""
+    """The raw repayment table after loading every sound repayment file.
+
+    One row per record, with its ``file_id``. No number is parsed or written anew, so '007' stays
+    '007' and a gap in one row cannot turn another row's '-12' into '-12.0'.
+    """
     return _load_dataset(spark, data_dir, PAYMENT_DATASET)
 
 
 def raw_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: abandon a raw load halfway, start it twice more and count each file's rows.
 
-    When the first run is abandoned, applications are committed and repayments only written.
+    When the first run is abandoned, applications are committed and repayments only written. The
+    counts, one row per file, must equal those of a load that was never interrupted.
     """
     path, warehouse = _landing_path(spark, data_dir), Warehouse.trial(spark)
     landing = open_landing(spark, path)
@@ -58,14 +73,22 @@ def raw_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unknown, repeated, missing and moved columns in the files that a load would choose."""
+    """Warn of layout changes at the source before the files are loaded.
+
+    One row per file that a load would choose, column name and ``issue``: 'unknown', 'repeated',
+    'missing' or 'moved'. The first two make the load refuse the file.
+    """
     landing = open_landing(spark, _landing_path(spark, data_dir))
     chosen = deliveries.choose_files(landing.files())
     return deliveries.header_drift(chosen, landing.headers(chosen), DELIVERED_COLUMNS)
 
 
 def raw_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many values strict conversion turns into null, per delivery and column."""
+    """How many values strict conversion turns into null, per feed, delivery and numeric column.
+
+    A failed conversion raises no error, so a source that changes its number format would
+    otherwise show up only as a worse model.
+    """
     return _per_feed(
         Extract(spark, data_dir),
         lambda raw, dataset: profiling.conversion_audit(raw, RAW_NUMBER_TYPES[dataset]),
@@ -73,7 +96,11 @@ def raw_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_raw_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null counts and estimated distinct values of every raw column."""
+    """Exact null counts and estimated distinct texts of every raw column, from one scan.
+
+    One row per feed, column and delivery, and one with a null ``batch_no`` for the whole feed.
+    A column that is suddenly empty or constant stands out against the other deliveries.
+    """
     return _per_feed(
         Extract(spark, data_dir),
         lambda raw, dataset: profiling.cardinality(raw, DELIVERED_COLUMNS[dataset]),
@@ -81,12 +108,20 @@ def approx_raw_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that make up a hundredth or more of a payment delivery."""
+    """Accounts that make up about a hundredth or more of a payment delivery.
+
+    These are pooled or runaway accounts, whose counts would dwarf those of real loans in the
+    features. ``n_estimated`` comes from a sketch; ``n_batch`` is exact.
+    """
     return profiling.heavy_loans(typed_payments(Extract(spark, data_dir).read(PAYMENT_FEED)))
 
 
 def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category spellings that the model would tell apart although people would not."""
+    """Category spellings that differ only in case or trailing spaces.
+
+    The model would give each a weight of its own. One row per column and spelling, with the most
+    frequent one of its kind as ``preferred``.
+    """
     return profiling.spelling_variants(Extract(spark, data_dir).read(APPLICATION_FEED))
 
 

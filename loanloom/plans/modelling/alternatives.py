@@ -16,9 +16,9 @@ from loanloom.operators.ranking import roc_auc
 from loanloom.operators.split import SEED
 from loanloom.plans.features.distributions import Features
 from loanloom.plans.modelling import scorecard
-from loanloom.plans.modelling.encoding import Encoding, scaled
+from loanloom.plans.modelling.encoding import scaled
 from loanloom.plans.modelling.fitting import fit_models, labelled
-from loanloom.plans.modelling.scorecard import Scorecard
+from loanloom.plans.modelling.scorecard import NUMERIC, Scorecard
 from loanloom.plans.modelling.training import SplitDataset
 from loanloom.sources.storage import materialize
 
@@ -98,7 +98,7 @@ def boosted_challenger(split: SplitDataset, **tree_settings: float) -> DataFrame
     """
     champion = split.fit().model
     points = scorecard.points([champion])
-    inputs = [scaled([Encoding(champion.terms)], name) for name in split.features.numeric]
+    inputs = [scaled(term) for term in champion.terms if term.kind == NUMERIC]
     inputs += [points.get(name, "0D") for name in split.features.categorical]
     vector = array_to_vector(F.expr(array_of(inputs)))
     kept = ("loan_id", "defaulted", "in_test", "pd_score")

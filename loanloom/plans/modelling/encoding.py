@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 
 from loanloom.functions.conversions import finite
-from loanloom.functions.sql_text import array_of, literal, lookup, named, pick
+from loanloom.functions.sql_text import array_of, literal
+from loanloom.operators.logistic import BatchEncoder
 from loanloom.plans.features.distributions import Features, summarise
 from loanloom.plans.modelling.scorecard import (
     CATEGORY,
@@ -32,62 +37,69 @@ class Encoding:
     terms: tuple[Term, ...] = ()
 
     @property
-    def kinds(self) -> dict[str, str]:
-        """The encoded features in order, each with the kind of its terms."""
-        return {term.feature: term.kind for term in self.terms}
+    def numeric(self) -> list[Term]:
+        return [term for term in self.terms if term.kind == NUMERIC]
+
+    @property
+    def categorical(self) -> dict[str, list[Term]]:
+        """Each categorical feature's terms, which all have the same ``fill_text``."""
+        terms = (term for term in self.terms if term.kind == CATEGORY)
+        return {name: list(own) for name, own in groupby(terms, lambda term: term.feature)}
 
     def with_weights(self, intercept: float, weights: Iterable[float]) -> Scorecard:
         fitted = (replace(t, weight=float(w)) for t, w in zip(self.terms, weights, strict=True))
         return Scorecard((Term(INTERCEPT, INTERCEPT, weight=float(intercept)), *fitted))
 
-    def first_term(self, feature: str) -> Term:
-        """The term that carries the feature's fill and scale; a neutral one if it has none."""
-        return next((term for term in self.terms if term.feature == feature), Term("", ""))
-
-    def positions(self, feature: str) -> dict[str, int]:
-        """Where the feature's terms stand, from 1, by category ('' for a numeric term)."""
-        numbered = enumerate(self.terms, start=1)
-        return {term.category: index for index, term in numbered if term.feature == feature}
-
     def dense(self) -> str:
         """The expression for a row's model input as an array of doubles."""
-        blocks = ["CAST(array() AS array<double>)"]
-        for name, kind in self.kinds.items():
-            if kind == NUMERIC:
-                blocks.append(array_of([scaled([self], name)]))
-            else:
-                categories = array_of(map(literal, self.positions(name)))
-                blocks.append(f"transform({categories}, c -> double(c = {filled([self], name)}))")
+        blocks = [f"CAST({array_of(map(scaled, self.numeric))} AS array<double>)"]
+        for terms in self.categorical.values():
+            categories = array_of(literal(term.category) for term in terms)
+            blocks.append(f"transform({categories}, c -> double(c = {filled(terms[0])}))")
         return f"concat({', '.join(blocks)})"
 
+    @property
+    def centre(self) -> np.ndarray:
+        """The model input with every number at its fill value and no category set."""
+        return np.array([term.fill_number / term.divisor for term in self.terms])
 
-def scaled(encodings: Sequence[Encoding], name: str, chooser: str = "0") -> str:
-    """A numeric feature, filled and scaled by the encoding whose index ``chooser`` gives."""
-    terms = [encoding.first_term(name) for encoding in encodings]
-    fill = pick([literal(term.fill_number) for term in terms], chooser)
-    divisor = pick([literal(term.divisor) for term in terms], chooser)
-    return f"coalesce({finite(name)}, {fill}) / {divisor}"
+    def batch_encoder(self) -> BatchEncoder:
+        """``dense`` minus ``centre`` for Arrow batches, after a column of ones for the intercept.
 
+        The shift moves only the intercept, and keeps a fit stable where a large number hardly
+        varies. Numbers must come as finite doubles or null, and categories as text.
+        """
+        numbers = [(term.feature, term.fill_number, term.divisor) for term in self.numeric]
+        blocks = [
+            (name, terms[0].fill_text, [term.category for term in terms])
+            for name, terms in self.categorical.items()
+        ]
+        width = len(self.terms)
 
-def filled(encodings: Sequence[Encoding], name: str, chooser: str = "0") -> str:
-    """A categorical feature, filled by the encoding whose index ``chooser`` gives."""
-    fill = pick([literal(encoding.first_term(name).fill_text) for encoding in encodings], chooser)
-    return f"coalesce(string({name}), {fill})"
+        def encode(batch: pa.RecordBatch) -> np.ndarray:
+            x = np.ones((len(batch), 1 + width), order="F")
+            for column, (name, fill, divisor) in enumerate(numbers, start=1):
+                x[:, column] = (batch[name].fill_null(fill).to_numpy() - fill) / divisor
+            start = 1 + len(numbers)
+            for name, fill, categories in blocks:
+                found = pc.index_in(batch[name].fill_null(fill), pa.array(categories)).fill_null(-1)
+                end = start + len(categories)
+                x[:, start:end] = found.to_numpy()[:, None] == np.arange(len(categories))
+                start = end
+            return x
 
+        return encode
 
-def sparse_rows(rows: DataFrame, encodings: Sequence[Encoding], features: Features) -> DataFrame:
-    """Add ``positions`` and ``values``, one of each per feature, by the encoding of ``sample``."""
-    positions = [
-        pick([str(encoding.positions(name).get("", 0)) for encoding in encodings], "sample")
-        for name in features.numeric
-    ]
-    for name in features.categorical:
-        tables = [encoding.positions(name) for encoding in encodings]
-        found = lookup(tables, filled(encodings, name, "sample"), "sample")
-        positions.append(f"coalesce({found}, 0)")
-    values = [scaled(encodings, name, "sample") for name in features.numeric]
-    values += ["1D"] * len(features.categorical)
-    return rows.select("*", *named(positions=array_of(positions), values=array_of(values)))
+
+def scaled(term: Term) -> str:
+    """The expression for a numeric term's value."""
+    value = f"coalesce({finite(term.feature)}, {literal(term.fill_number)})"
+    return f"{value} / {literal(term.divisor)}"
+
+
+def filled(term: Term) -> str:
+    """The expression for the text that a category term is compared with."""
+    return f"coalesce(string({term.feature}), {literal(term.fill_text)})"
 
 
 def learn_encodings(
@@ -113,6 +125,7 @@ def learn_encodings(
 def learn_encoding(
     rows: DataFrame, features: Features, missing_category: str | None = None
 ) -> Encoding:
+    """Learn medians, scales, modes and categories from all the rows."""
     one_sample = rows.selectExpr("*", "0 AS sample")
     return learn_encodings(one_sample, features, missing_category).get(0, Encoding())
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from loanloom.functions import risk
-from loanloom.functions.sql_text import array_of, literal, named
+from loanloom.functions.sql_text import array_of, listed, literal, named
+from loanloom.operators.batched_auc import roc_auc_per_trial
 from loanloom.operators.ordered import running_totals
-from loanloom.operators.ranking import roc_auc
 from loanloom.operators.split import SEED
 from loanloom.plans.features.distributions import Features
 from loanloom.plans.modelling.scorecard import Scorecard, log_odds, points
@@ -59,36 +59,30 @@ def permutation_importance(
             ),
         )
     )
-    # Ordering 0 lines the loans up; each further ordering hands every place in line a donor.
+    # Ordering 0 lines the loans up, and every ordering hands each place in line a donor. In
+    # ordering 0 that is the loan itself, which yields the unshuffled scores.
     orderings = loans.select("*", *named(shuffle=f"explode(sequence(0, {n_shuffles}))"))
     orderings = orderings.select("*", *named(draw=f"xxhash64({seed}, shuffle, loan_id)"))
     lined_up = running_totals(orderings, ["draw"], {"place": "1"}, ["shuffle"])
-    donors = lined_up.where("shuffle > 0").selectExpr("place_running", "shuffle", "points AS lent")
-    shuffled = (
+    donors = lined_up.selectExpr(
+        "place_running", f"shuffle * {len(names)} AS first_trial", "points AS lent"
+    )
+    swapped = risk.logistic("nanvl(log_odds + (borrowed - own), log_odds)")
+    scores = f"zip_with(points, lent, (own, borrowed) -> {swapped})"
+    scored = (
         lined_up.where("shuffle = 0")
-        .drop("shuffle")
         .join(donors, "place_running")
-        .selectExpr("*", "posexplode(lent) AS (index, borrowed)")
-        .select(
-            "defaulted",
-            *named(
-                trial=f"index * {n_shuffles} + shuffle",
-                pd_score=risk.logistic("log_odds + (borrowed - points[index])"),
-            ),
-        )
+        .select("defaulted", "first_trial", *named(scores=scores))
+    )
+    trials = listed(
+        dataset.sparkSession,
+        trial=range((1 + n_shuffles) * len(names)),
+        feature=names * (1 + n_shuffles),
     )
-    unshuffled = loans.selectExpr("defaulted", "0", risk.logistic("log_odds"))
-    losses = f"transform(slice(aucs, 2 + index * {n_shuffles}, {n_shuffles}), auc -> aucs[0] - auc)"
     return (
-        roc_auc(shuffled.union(unshuffled), ["trial"])
-        .agg(*named(aucs="sort_array(collect_list(struct(trial, roc_auc))).roc_auc"))
-        .selectExpr("aucs", f"posexplode({array_of(map(literal, names))}) AS (index, feature)")
-        .select(
-            "feature",
-            *named(
-                base_auc="get(aucs, 0)",
-                shuffled_auc=f"base_auc - aggregate({losses}, 0D, (a, b) -> a + b) / {n_shuffles}",
-                auc_drop="base_auc - shuffled_auc",
-            ),
-        )
+        trials.join(roc_auc_per_trial(scored, loans.count()), "trial", "left")
+        .select("*", *named(base_auc="first(roc_auc) OVER (PARTITION BY feature ORDER BY trial)"))
+        .groupBy("feature", "base_auc")
+        .agg(*named(auc_drop=f"sum(base_auc - roc_auc) / {n_shuffles}"))
+        .select("feature", "base_auc", *named(shuffled_auc="base_auc - auc_drop"), "auc_drop")
     )

@@ -13,12 +13,13 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame
 
 from loanloom.functions import risk
-from loanloom.functions.sql_text import named
+from loanloom.functions.conversions import finite
+from loanloom.functions.sql_text import literal, named
 from loanloom.operators.concurrency import side_by_side
 from loanloom.operators.logistic import MAX_ITERATIONS, Problem, Solution, minimise
 from loanloom.plans.features.distributions import Features
-from loanloom.plans.modelling.encoding import Encoding, filled, learn_encodings, scaled, sparse_rows
-from loanloom.plans.modelling.scorecard import NUMERIC, Scorecard
+from loanloom.plans.modelling.encoding import Encoding, filled, learn_encodings, scaled
+from loanloom.plans.modelling.scorecard import Scorecard
 from loanloom.sources.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -40,6 +41,8 @@ class FitSettings:
 
 @dataclass(frozen=True)
 class Fit:
+    """A fitted model, with the value of the objective that it reached and how it got there."""
+
     model: Scorecard
     objective: float
     iterations: int
@@ -74,7 +77,12 @@ def fit_models(
 
     Every sample learns its own encoding and class weights. One that lacks a class gets no model.
     """
-    rows = rows.selectExpr("sample", f"double({label}) AS label", *features.names)
+    rows = rows.selectExpr(
+        "sample",
+        f"double({label}) AS label",
+        *(f"{finite(name)} AS {name}" for name in features.numeric),
+        *(f"string({name}) AS {name}" for name in features.categorical),
+    )
     encodings, balancing = side_by_side(
         rows.sparkSession,
         lambda: learn_encodings(rows, features, settings.missing_category),
@@ -86,17 +94,15 @@ def fit_models(
         for c in penalties
     ]
     narrow = [problem for problem in problems if problem.width <= settings.max_newton_width]
-    solutions = {}
-    if narrow:
-        used = {problem.sample for problem in narrow}
-        by_index = [encodings[n] if n in used else Encoding() for n in range(max(encodings) + 1)]
-        encoded = sparse_rows(rows, by_index, features)
-        solutions = dict(zip(narrow, minimise(encoded, narrow, settings.max_iterations)))
+    encoders = {problem.sample: encodings[problem.sample].batch_encoder() for problem in narrow}
+    solutions = minimise(rows, narrow, encoders, settings.max_iterations)
     fits = {}
     for problem in problems:
         encoding = encodings[problem.sample]
         solution = solutions.get(problem) or _fit_wide(rows, encoding, problem, settings)
-        model = encoding.with_weights(solution.weights[0], solution.weights[1:])
+        # Both ways fit centred inputs, whereas the model is stated for uncentred ones.
+        intercept, weights = solution.weights[0], solution.weights[1:]
+        model = encoding.with_weights(intercept - encoding.centre @ weights, weights)
         fit = Fit(model, solution.objective, solution.iterations, solution.converged)
         level = logging.INFO if fit.converged else logging.WARNING
         log.log(level, "sample %d, C=%g: %s", problem.sample, problem.c, fit)
@@ -132,22 +138,22 @@ def _fit_wide(
     rows: DataFrame, encoding: Encoding, problem: Problem, settings: FitSettings
 ) -> Solution:
     """Fit on sparse vectors. Spark ML averages the loss, so its penalty is divided likewise."""
-    inputs, stages = [], []
-    for name, kind in encoding.kinds.items():
-        if kind == NUMERIC:
-            inputs.append(f"{scaled([encoding], name)} AS {name}_encoded")
-        else:
-            inputs.append(f"array({filled([encoding], name)}) AS {name}")
-            categories = list(encoding.positions(name))
-            stages.append(CountVectorizerModel.from_vocabulary(categories, name, f"{name}_encoded"))
+    inputs = [
+        f"{scaled(term)} - {literal(centre)} AS {term.feature}_encoded"
+        for term, centre in zip(encoding.numeric, encoding.centre)
+    ]
+    stages = []
+    for name, terms in encoding.categorical.items():
+        inputs.append(f"array({filled(terms[0])}) AS {name}")
+        categories = [term.category for term in terms]
+        stages.append(CountVectorizerModel.from_vocabulary(categories, name, f"{name}_encoded"))
     # A label between 0 and 1 counts as both outcomes, each with its share of the weight.
     weight_0, weight_1 = problem.class_weights
     outcomes = f"posexplode(array((1 - label) * {weight_0}D, label * {weight_1}D)) AS (label, say)"
     rows = rows.where(f"sample = {problem.sample}").selectExpr(*inputs, outcomes).where("say > 0")
     scale = problem.c * rows.selectExpr("sum(say)").first()[0]
-    assembler = VectorAssembler(
-        inputCols=[f"{name}_encoded" for name in encoding.kinds], outputCol="features"
-    )
+    encoded = dict.fromkeys(f"{term.feature}_encoded" for term in encoding.terms)
+    assembler = VectorAssembler(inputCols=list(encoded), outputCol="features")
     learner = LogisticRegression(
         weightCol="say",
         regParam=1 / scale,

@@ -30,18 +30,30 @@ ENCODING_TERMS = replace(MODEL_TERMS, name="encoding_terms")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which loans are held out: a quarter, in the classes' exact proportions."""
+    """Which loans are held out: a quarter, in the classes' exact proportions.
+
+    The choice follows from a seeded hash of the loan id, so the same loans give the same split on
+    any cluster and in any row order.
+    """
     return training.split_of(open_tables(spark, data_dir).read(LOANS))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights that give defaults and other loans the same say in training."""
+    """The weights that give defaults and other loans the same say in training.
+
+    Defaults are rare, and an unweighted fit would hardly flag any. One row per class, with its
+    size, its share and its weight.
+    """
     loans = open_tables(spark, data_dir).read(LOANS)
     return fitting.class_weights(loans.select(*named(defaulted=risk.defaulted("status_default"))))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loan's model input, under an encoding that is learnt from all loans and stored."""
+    """Every loan's model input, under an encoding that is learnt from all loans and stored.
+
+    ``features`` holds the filled and scaled numbers, then one entry per category. It is what the
+    default model sees, in a form that other learners can take too.
+    """
     tables, warehouse = open_tables(spark, data_dir), Warehouse.trial(spark)
     dataset = MODEL_DATASET.over(tables)
     rows = fitting.labelled(dataset)
@@ -51,7 +63,11 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pd_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coefficients of the default model on all loans; no rows if they lack a class."""
+    """The coefficients of the default model on all loans; no rows if they lack a class.
+
+    The model is a class-balanced logistic regression with an L2 penalty. One row per term, on the
+    scale of ``feature_matrix``. The iterations used and whether the fit converged are logged.
+    """
     fit = _fit_all_loans(open_tables(spark, data_dir))
     if fit is None:
         return spark.createDataFrame([], "term string, weight double, objective double")
@@ -60,7 +76,11 @@ def pd_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pd_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Do a whole modelling run; return each loan's label, side of the split and published score."""
+    """Do a whole modelling run; return each loan's label, side of the split and published score.
+
+    The run fits on three quarters of the loans and reports its quality on the rest. It then saves
+    the model, exports the scored dataset as CSV and replaces the staged scores.
+    """
     _, warehouse = open_trial(spark, data_dir)
     scored = training.train(warehouse).scored
     split = scored.select("loan_id", *named(default_flag="defaulted"), "in_test")
@@ -68,7 +88,11 @@ def pd_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pd_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's quality on the held-out loans; no rows if the training loans lack a class."""
+    """The model's quality on the held-out loans; no rows if the training loans lack a class.
+
+    One row with the confusion matrix, ROC-AUC, accuracy, precision, recall and F1. Split and fit
+    are those of ``pd_training_job``, but nothing is published, so a model can be signed off first.
+    """
     split = SplitDataset.of(MODEL_DATASET.over(open_tables(spark, data_dir)))
     try:
         return holdout_summary(split.fit().model.score(split.rows))
@@ -77,7 +101,11 @@ def pd_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pd_model_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a model, then score the applicants with the copy that storage gives back."""
+    """Fit and save a model, then score the applicants with the copy that storage gives back.
+
+    It proves that the saved terms suffice without the training data. One row per request;
+    ``n_unseen`` counts its categories that training never met, which add nothing to the score.
+    """
     tables, warehouse = open_tables(spark, data_dir), Warehouse.trial(spark)
     fit = _fit_all_loans(tables)
     if fit is None:
@@ -91,37 +119,61 @@ def pd_model_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loan's score and predicted outcome under the saved model."""
+    """Every loan's score and predicted outcome under the saved model.
+
+    Nothing is learnt, so this is how scores are brought up to date between trainings. A score of
+    0.5 or more predicts a default.
+    """
     tables = open_tables(spark, data_dir)
     scored = Scorecard.load(tables).score(MODEL_DATASET.over(tables))
     return scored.select("loan_id", "pd_score", *named(predicted_default=f"int({risk.flagged()})"))
 
 
 def score_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three features that raise each loan's risk most under the saved model."""
+    """The three features that raise each loan's risk most under the saved model.
+
+    They are what an adviser can tell a client about a poor score. One row per loan and
+    ``reason_rank``; a loan with fewer features against it has fewer rows.
+    """
     tables = open_tables(spark, data_dir)
     return explaining.reason_codes(MODEL_DATASET.over(tables), Scorecard.load(tables))
 
 
 def pd_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking quality that the saved model loses when each feature is shuffled."""
+    """The ranking quality that the saved model loses when each feature is shuffled.
+
+    Unlike a weight, this takes into account how much the feature varies in today's portfolio. One
+    row per feature, averaged over five seeded shuffles.
+    """
     tables = open_tables(spark, data_dir)
     return explaining.permutation_importance(MODEL_DATASET.over(tables), Scorecard.load(tables))
 
 
 def pd_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four-fold cross-validation of three penalties, with the best one marked."""
+    """Four-fold cross-validation of three penalties, with the best one marked.
+
+    One row per inverse penalty ``c`` and fold. Encoding and class weights are learnt without the
+    tested fold too, so nothing of it leaks into its scores.
+    """
     folds = alternatives.cross_validate(MODEL_DATASET.over(open_tables(spark, data_dir)))
     return folds.withColumn("c", folds.c.cast("decimal(3,2)"))
 
 
 def pd_models_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loan's score under its product's own model, where the product has enough history."""
+    """Every loan's score under its product's own model, where the product has enough history.
+
+    A feature can mean something else for a card than for a cash loan. Products with under ten
+    loans in either class are scored by the portfolio's model, and ``own_model`` tells which.
+    """
     return alternatives.score_by_product(MODEL_DATASET.over(open_tables(spark, data_dir)))
 
 
 def pd_boosted_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic and boosted-tree scores side by side; no rows if training lacks a class."""
+    """Logistic and boosted-tree scores side by side; no rows if training lacks a class.
+
+    Both learn from the same loans, so their hold-out ROC-AUC, which is logged, shows what a linear
+    model misses.
+    """
     split = SplitDataset.of(MODEL_DATASET.over(open_tables(spark, data_dir)))
     try:
         return alternatives.boosted_challenger(split)
@@ -133,7 +185,11 @@ def pd_boosted_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lgd_ead_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected loss with a learnt loss given default and exposure for each loan."""
+    """Expected loss with a learnt loss given default and exposure for each loan.
+
+    One row per loan with ``pd``, ``lgd``, ``ead`` and ``el``. ``flat_el`` is the loss under the
+    constant 0.45 and the whole principal, for comparison.
+    """
     tables = open_tables(spark, data_dir)
     return severity.modelled_expected_loss(*map(tables.read, (CLIENTS, LOANS, PAYMENTS, SCORES)))
 

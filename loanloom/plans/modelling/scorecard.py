@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from loanloom.functions import risk
@@ -53,10 +55,13 @@ class Term:
 
 @dataclass(frozen=True)
 class Scorecard:
+    """The log-odds of default are the sum of these terms."""
+
     terms: tuple[Term, ...] = ()
 
     @classmethod
     def load(cls, source: Tables) -> Scorecard:
+        """The model that was saved last."""
         rows = collect_terms(source.read(MODEL_TERMS), "term")
         if not rows:
             raise LookupError("there is no saved model; train one first")
@@ -101,6 +106,11 @@ class Scorecard:
         """Add ``pd_score``, the probability of default."""
         return rows.select("*", *named(pd_score=probability([self])))
 
+    def to_pipeline(self) -> PipelineModel:
+        """The model for Spark ML, which can save, load and apply it without this package."""
+        statement = f"SELECT *, {probability([self])} AS pd_score FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=statement)])
+
     def count_unknown(self, categorical: Sequence[str]) -> str:
         """How many of a row's non-null categories the model has no term for."""
         unknown = (
@@ -120,17 +130,13 @@ def features_of(cards: Sequence[Scorecard]) -> Features:
 
 
 def points(cards: Sequence[Scorecard], chooser: str = "0") -> Mapping[str, str]:
-    """Each feature's part of the log-odds, under the card whose index ``chooser`` gives.
-
-    Every part is kept finite, so that their sum cannot be NaN however extreme the row is.
-    """
+    """Each feature's part of the log-odds, under the card whose index ``chooser`` gives."""
     features, parts = features_of(cards), {}
     for name in features.names:
         missing = pick([literal(card.missing_points(name)) for card in cards], chooser)
         if name in features.numeric:
             slope = pick([literal(card.slope(name)) for card in cards], chooser)
-            part = f"coalesce({finite(name)} * {slope}, {missing})"
-            parts[name] = f"least(greatest({part}, {literal(-_LARGEST)}), {literal(_LARGEST)})"
+            parts[name] = f"coalesce({finite(name)} * {slope}, {missing})"
         else:
             known = lookup([card.category_points(name) for card in cards], name, chooser)
             parts[name] = f"if({name} IS NULL, {missing}, coalesce({known}, 0D))"
@@ -138,8 +144,9 @@ def points(cards: Sequence[Scorecard], chooser: str = "0") -> Mapping[str, str]:
 
 
 def log_odds(cards: Sequence[Scorecard], chooser: str = "0") -> str:
+    """The sum of all parts. It is never NaN: parts that overflow in opposite directions cancel."""
     intercept = pick([literal(card.intercept) for card in cards], chooser)
-    return " + ".join([intercept, *points(cards, chooser).values()])
+    return f"nanvl({' + '.join([intercept, *points(cards, chooser).values()])}, 0D)"
 
 
 def probability(cards: Sequence[Scorecard], chooser: str = "0") -> str:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.plans.evaluation.monitoring import latest_uploads
 from loanloom.plans.modelling import training
-from loanloom.plans.portfolio import publishing, reports, scheduled
+from loanloom.plans.portfolio import publishing, reports, scheduled, what_if
 from loanloom.plans.warehouse import views
 from loanloom.plans.warehouse.build import Load
 from loanloom.schemas import CLIENTS, LANDING_FILES, LOANS, PAYMENTS, SCORE_UPLOADS, SCORES
@@ -17,7 +18,12 @@ RUN_ID = "run-1"
 
 
 def files_to_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from delivered files to each loan's expected loss, starting with an empty warehouse."""
+    """Go from delivered files to each loan's expected loss, starting with an empty warehouse.
+
+    This is the run that a scheduler starts: raw load, warehouse build, training and publishing.
+    The result is the expected-loss view with each loan's label, side of the split and payment
+    history.
+    """
     warehouse = Warehouse.trial(spark)
     losses = scheduled.run_all(Extract(spark, data_dir).path(LANDING_FILES), warehouse, RUN_ID)
     return (
@@ -31,21 +37,35 @@ def files_to_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_application_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feeds, then score and stage just the new loans with the saved model."""
+    """Load the feeds, then score and stage just the new loans with the saved model.
+
+    This is the run between trainings; the scores of stored loans stay as they are. One row per new
+    loan, where ``has_history`` tells whether any payment went into its score.
+    """
     extract, warehouse = open_trial(spark, data_dir)
     Load.of_feeds(extract, warehouse, RUN_ID).run()
     return scheduled.score_new_loans(warehouse, RUN_ID)
 
 
 def scores_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table after the outside scoring runs have been offered to it."""
+    """The staging table after the outside scoring runs have been offered to it.
+
+    A run with a null or repeated loan id, or with a score that is not finite, is refused and
+    logged. The last valid run replaces the whole table in one step, so readers never see a
+    mixture.
+    """
     extract, warehouse = open_trial(spark, data_dir)
     publishing.publish_runs(warehouse, extract.read(SCORE_UPLOADS))
     return warehouse.read(SCORES).select("loan_id", "pd_score", "run_no")
 
 
 def scores_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upload the staged scores to a database twice, the second replacing the first; read them."""
+    """Upload the staged scores to a database twice, the second replacing the first; read them.
+
+    This serves reporting tools that read a relational database. The session names it in
+    ``spark.loanloom.database.url``. A session that runs in one process may leave that unset and
+    gets an embedded database, which no other process can see.
+    """
     scores, database = open_tables(spark, data_dir).read(SCORES), Database.from_settings(spark)
     database.replace_scores(scores, SCORES.name)
     database.replace_scores(scores, SCORES.name)
@@ -53,7 +73,11 @@ def scores_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the modelling view and its scores as CSV, and return what the files hold."""
+    """Export the modelling view and its scores as CSV, and return what the files hold.
+
+    The export is for tools outside Spark and loses nothing, except that empty text comes back as
+    null.
+    """
     extract, warehouse = open_trial(spark, data_dir)
     rows = views.scored_dataset(extract)
     export = training.dataset_export(warehouse)
@@ -62,27 +86,73 @@ def scored_dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_risk_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten loans most likely to default, with all their features."""
+    """The ten loans most likely to default, with all their features.
+
+    A quick check of freshly published scores. Ties go to the lower loan id, and unscored loans
+    come last.
+    """
     return reports.top_risk(open_tables(spark, data_dir))
 
 
 def expected_loss_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exposure, expected loss and score coverage by product, region rating and education."""
+    """Exposure, expected loss and score coverage by product, region rating and education.
+
+    All subtotals are there, so a dashboard can drill down without reading loans. ``level`` tells a
+    dimension that is totalled over from one whose value is null; 7 is the grand total.
+    """
     return reports.cube(_exposures_with_clients(open_tables(spark, data_dir)))
 
 
 def expected_loss_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All loans ranked by expected loss, with the share of it that they carry together."""
-    tables = open_tables(spark, data_dir)
-    return reports.concentration(reports.exposures(tables.read(LOANS), tables.read(SCORES)))
+    """All loans ranked by expected loss, with the share of it that they carry together.
+
+    It shows how few loans one would have to attend to for a given part of the loss. Loans without
+    a positive expected loss are left out.
+    """
+    return reports.concentration(_exposures(open_tables(spark, data_dir)))
 
 
 def segment_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each segment's ten performing loans with the highest expected loss."""
+    """Each segment's ten performing loans with the highest expected loss.
+
+    A segment is a product and a region rating. The worst delay and the missed payments come along,
+    so that whoever calls the client knows what has happened.
+    """
     tables = open_tables(spark, data_dir)
     return reports.watchlist(_exposures_with_clients(tables), tables.read(PAYMENTS))
 
 
+def client_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposure and expected loss per borrower instead of per loan.
+
+    Credit limits apply to clients, and a default on one loan puts the client's others in doubt.
+    One row per client with a loan.
+    """
+    return reports.by_client(_exposures(open_tables(spark, data_dir)))
+
+
+def expected_loss_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's expected loss as it is, in an adverse and in a severe downturn.
+
+    A downturn raises both the odds of default and the share that is lost. One row per product and
+    scenario; ``what_if.stress`` takes scenarios of your own.
+    """
+    return what_if.stress(_exposures(open_tables(spark, data_dir)))
+
+
+def score_run_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What publishing each outside scoring run would do to flags and to expected loss.
+
+    For approving a run before it replaces the staged scores. One row per run with usable scores
+    for stored loans, counting the loans that would gain, change or lose their score.
+    """
+    tables = open_tables(spark, data_dir)
+    return what_if.publishing_impact(_exposures(tables), latest_uploads(tables.read(SCORE_UPLOADS)))
+
+
+def _exposures(tables: Tables) -> DataFrame:
+    return reports.exposures(tables.read(LOANS), tables.read(SCORES))
+
+
 def _exposures_with_clients(tables: Tables) -> DataFrame:
-    exposed = reports.exposures(tables.read(LOANS), tables.read(SCORES))
-    return exposed.join(tables.read(CLIENTS), "client_id", "left")
+    return _exposures(tables).join(tables.read(CLIENTS), "client_id", "left")

@@ -85,6 +85,25 @@ def concentration(exposed: DataFrame) -> DataFrame:
     )
 
 
+def by_client(exposed: DataFrame) -> DataFrame:
+    """Each borrower's loans taken together.
+
+    ``cross_default_exposure`` is the principal of the performing loans of a client who has
+    defaulted on another one. A score per loan does not show that risk.
+    """
+    performing = money_total("principal", "NOT status_default <=> 1")
+    return exposed.groupBy("client_id").agg(
+        *named(
+            n_loans="count(*)",
+            n_defaults="count_if(status_default = 1)",
+            exposure=money_total("principal"),
+            highest_pd="max(pd_score)",
+            expected_loss=total("el"),
+            cross_default_exposure=f"if(any(status_default = 1), {performing}, 0)",
+        )
+    )
+
+
 def watchlist(exposed: DataFrame, payments: DataFrame, k: int = TOP_LOANS) -> DataFrame:
     """Per product and region rating, the ``k`` performing loans with the highest expected loss.
 

@@ -26,16 +26,24 @@ log = logging.getLogger(__name__)
 
 
 def build_from_raw(
-    warehouse: Warehouse, load_id: str, typing: TypingRules = TypingRules(), strict: bool = False
+    warehouse: Warehouse,
+    load_id: str,
+    typing: TypingRules = TypingRules(),
+    strict: bool = False,
+    lgd: float = risk.LOSS_GIVEN_DEFAULT,
 ) -> DataFrame:
-    """Build from all raw rows, so that payments delivered before their loan get in later.
+    """Load the warehouse from the raw tables, create all views and return the modelling view.
 
-    Nulls match here, since otherwise every run would add the payments with gaps once more.
+    All raw rows are offered, so that payments delivered before their loan get in later. Nulls
+    match here, since otherwise every run would add the payments with gaps once more.
     """
     raw = RawLayer(warehouse).tables
     feeds = raw[APPLICATION_DATASET].read(), raw[PAYMENT_DATASET].read()
     rules = LoadRules(typing, MatchRules(nulls_match=True), strict)
-    return Load(warehouse, *feeds, load_id, rules).run()
+    dataset = Load(warehouse, load_id, *feeds, rules).run()
+    views.PD_SCORES.create(warehouse)
+    views.expected_loss(lgd).create(warehouse)
+    return dataset
 
 
 def run_all(
@@ -52,7 +60,7 @@ def run_all(
     """
     stages = {
         "load": lambda: load_raw(landing_path, warehouse, probe_headers),
-        "build": lambda: build_from_raw(warehouse, run_id, typing),
+        "build": lambda: build_from_raw(warehouse, run_id, typing, lgd=lgd),
         "train": lambda: train(warehouse),
     }
     finished = Ledger(warehouse.spark, warehouse.path("runs"))

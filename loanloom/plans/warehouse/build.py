@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from loanloom.operators.concurrency import side_by_side
+from loanloom.operators.concurrency import background
 from loanloom.plans.warehouse import applications, views
 from loanloom.plans.warehouse.payments import Delivery, MatchRules, with_payment_ids
 from loanloom.plans.warehouse.typed_rows import TypingRules, typed_applications, typed_payments
@@ -35,9 +35,9 @@ class Load:
     """One insert-only load of raw rows. An insert that ``load_id`` has committed is not redone."""
 
     warehouse: Warehouse
-    raw_applications: DataFrame
-    raw_payments: DataFrame
     load_id: str
+    raw_applications: DataFrame
+    raw_payments: DataFrame | None = None
     rules: LoadRules = LoadRules()
 
     @classmethod
@@ -45,7 +45,7 @@ class Load:
         cls, feeds: Extract, warehouse: Warehouse, load_id: str, rules: LoadRules = LoadRules()
     ) -> Load:
         raw = feeds.read(APPLICATION_FEED), feeds.read(PAYMENT_FEED)
-        return cls(warehouse, *raw, load_id, rules)
+        return cls(warehouse, load_id, *raw, rules)
 
     @property
     def quarantine(self) -> TableSpec:
@@ -59,7 +59,8 @@ class Load:
         Starting a stopped load again under the same ``load_id`` does only what is still missing.
         """
         set_aside = [] if self.rules.strict else [self.quarantine]
-        self.insert(*set_aside, CLIENTS, LOANS, PAYMENTS)
+        payments = [] if self.raw_payments is None else [PAYMENTS]
+        self.insert(*set_aside, CLIENTS, LOANS, *payments)
         return views.MODEL_DATASET.read(self.warehouse)
 
     def insert(self, *specs: TableSpec) -> None:
@@ -71,23 +72,32 @@ class Load:
         pending = [spec for spec in specs if not self.warehouse.table(spec).has(self.load_id)]
         if not pending:
             return []
-        typed = typed_applications(self.raw_applications, self.rules.typing)
-        screened = materialize(applications.screen(typed))
-
-        def write(spec: TableSpec) -> StagedInsert:
-            return self.warehouse.stage(spec, self._new_rows(spec, typed, screened))
-
-        return side_by_side(self.warehouse.spark, *(partial(write, spec) for spec in pending))
+        with background(self.warehouse.spark) as start:
+            screening = start(materialize, applications.screen(self._typed_applications()))
+            writes = [start(self._stage_one, spec, screening) for spec in pending]
+        return [write.result() for write in writes]
 
-    def _new_rows(self, spec: TableSpec, typed: DataFrame, screened: DataFrame) -> DataFrame:
-        if spec == self.quarantine:
-            return applications.rejects(typed, screened)
-        stored = self.warehouse.read(spec)
+    def _stage_one(self, spec: TableSpec, screening: Future[DataFrame]) -> StagedInsert:
         if spec == PAYMENTS:
-            loans = applications.loan_ids_after_load(screened, self.warehouse.read(LOANS))
-            delivery = Delivery(typed_payments(self.raw_payments, self.rules.typing))
-            new = delivery.new_payments(loans, stored, self.rules.matching)
-            return with_payment_ids(new, stored)
+            rows = self._new_payments(screening)
+        elif spec == self.quarantine:
+            rows = applications.rejects(self._typed_applications(), screening.result())
+        else:
+            offered = self._offered_to(spec, screening.result())
+            rows = applications.absent_from(offered, self.warehouse.read(spec), spec)
+        return self.warehouse.stage(spec, rows)
+
+    def _typed_applications(self) -> DataFrame:
+        return typed_applications(self.raw_applications, self.rules.typing)
+
+    def _offered_to(self, spec: TableSpec, screened: DataFrame) -> DataFrame:
         if self.rules.strict:
-            return applications.absent_from(applications.unscreened(typed, spec), stored, spec)
-        return applications.absent_from(screened.where("accepted"), stored, spec)
+            return applications.unscreened(self._typed_applications(), spec)
+        return screened.where("accepted")
+
+    def _new_payments(self, screening: Future[DataFrame]) -> DataFrame:
+        """The delivery is looked over while the applications are still being screened."""
+        delivery = Delivery(typed_payments(self.raw_payments, self.rules.typing))
+        stored = self.warehouse.read(PAYMENTS)
+        loans = applications.loan_ids_after_load(screening.result(), self.warehouse.read(LOANS))
+        return with_payment_ids(delivery.new_payments(loans, stored, self.rules.matching), stored)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from loanloom.functions.sql_text import any_null
+from loanloom.operators.concurrency import side_by_side
 from loanloom.operators.constraints import with_new_keys
 from loanloom.operators.id_filter import IdFilter
 from loanloom.operators.skew import HotKeys
@@ -39,8 +40,11 @@ class Delivery:
 
     def __init__(self, payments: DataFrame):
         self.payments = payments
-        self._own_loans = IdFilter(payments, "loan_id")
-        self._by_loan, self._by_key = HotKeys.find_each(payments, ["loan_id"], PAYMENT_MATCH_KEY)
+        self._own_loans, (self._by_loan, self._by_key) = side_by_side(
+            payments.sparkSession,
+            lambda: IdFilter(payments, "loan_id"),
+            lambda: HotKeys.find_each(payments, ["loan_id"], PAYMENT_MATCH_KEY),
+        )
 
     def new_payments(
         self, loans: DataFrame, stored: DataFrame, rules: MatchRules = MatchRules()

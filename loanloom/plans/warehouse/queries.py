@@ -1,7 +1,7 @@
 """The warehouse loads, views and audits on a folder of Parquet tables.
 
 Loads go to a trial warehouse that starts with the folder's stored tables and leaves them as they
-are.
+are. Unless a query says otherwise, all batches of the two feeds form one load.
 """
 
 from __future__ import annotations
@@ -23,33 +23,53 @@ FIRST_LOAD, SECOND_LOAD = "load-1", "load-2"
 
 
 def warehouse_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load both feeds and return the modelling view over stored and new loans."""
-    return _trial_load(spark, data_dir).run()
+    """Load clients, loans and payments from the feeds and return the modelling view.
+
+    One row per loan, stored or new, with features over its stored and its new payments.
+    Applications that cannot go in are quarantined, and every insert is checked before it shows.
+    """
+    return Load.of_feeds(*open_trial(spark, data_dir), FIRST_LOAD).run()
 
 
 def warehouse_load_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The client table after loading the applications, with the inserted rows marked."""
-    load = _trial_load(spark, data_dir)
-    load.insert(CLIENTS, load.quarantine)
+    """The client table after loading the applications; ``is_new`` marks the inserted rows.
+
+    An id goes in if all its rows agree and its texts fit. Stored clients never change, so loading
+    the same applications again adds nothing.
+    """
+    load = _application_load(spark, data_dir)
+    load.insert(load.quarantine, CLIENTS)
     return load.warehouse.table(CLIENTS).marked(load.load_id, "is_new")
 
 
 def warehouse_load_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loan table after loading the applications, with the inserted rows marked."""
-    load = _trial_load(spark, data_dir)
-    load.insert(CLIENTS, LOANS, load.quarantine)
+    """The loan table after loading the applications; ``is_new`` marks the inserted rows.
+
+    Each accepted application becomes one loan, which is a default if its target reads as 1.
+    Clients are loaded first, since every loan must have one.
+    """
+    load = _application_load(spark, data_dir)
+    load.insert(load.quarantine, CLIENTS, LOANS)
     return load.warehouse.table(LOANS).marked(load.load_id, "is_new")
 
 
 def warehouse_load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments that a load appends, with their new ids."""
-    load = _trial_load(spark, data_dir)
+    """The payments that a load appends, with their days past due and their new ids.
+
+    A payment goes in if its loan is known and no stored one has the same loan, instalment, due
+    day and pay day. A null among these matches nothing, and repeats within the load all go in.
+    """
+    load = Load.of_feeds(*open_trial(spark, data_dir), FIRST_LOAD)
     load.insert(CLIENTS, LOANS, PAYMENTS)
     return load.warehouse.table(PAYMENTS).appended()
 
 
 def payments_load_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments that two loads of one feed append when repeats collapse and nulls match."""
+    """The payments that two loads of one feed append when repeats collapse and nulls match.
+
+    These are the rules for a source that may send anything twice: the second load adds nothing.
+    Rows that differ only in amount all go in, as they may be pieces of one payment.
+    """
     extract, warehouse = open_trial(spark, data_dir)
     rules = LoadRules(matching=IDEMPOTENT)
     Load.of_feeds(extract, warehouse, FIRST_LOAD, rules).insert(CLIENTS, LOANS, PAYMENTS)
@@ -58,26 +78,36 @@ def payments_load_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each delivery would get past all-or-nothing constraints, and why not."""
+    """Whether each delivery by itself gets past all-or-nothing constraints, and why not.
+
+    One row per batch and table. A single repeated id, overlong text or missing client refuses the
+    whole insert, as in a relational database; the offending ids go to quarantine.
+    """
     extract, warehouse = open_trial(spark, data_dir)
     return strict.try_batches(warehouse, _applications(extract), FIRST_LOAD)
 
 
 def warehouse_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build twice from the same feeds and count what each run adds to each table."""
+    """Build twice from the same feeds and count what each run adds to each table.
+
+    It shows what an accidental second run costs under the default rules: no client or loan, but
+    every payment with a null in its match key once more.
+    """
     extract, warehouse = open_trial(spark, data_dir)
     specs = (CLIENTS, LOANS, PAYMENTS)
     snapshots = [[warehouse.read(spec) for spec in specs]]
     for load_id in (FIRST_LOAD, SECOND_LOAD):
-        Load.of_feeds(extract, warehouse.reopened(), load_id).run()
+        Load.of_feeds(extract, warehouse, load_id).run()
         snapshots.append([warehouse.read(spec) for spec in specs])
+        warehouse = warehouse.reopened()
     return reduce(DataFrame.unionByName, map(audits.growth, specs, *snapshots))
 
 
 def warehouse_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovery drill: abandon a build, start it twice more and return each loan's totals.
+    """Recovery drill: abandon a build, start it twice more and return each loan's control totals.
 
     When the first run is abandoned, clients and loans are committed and payments only written.
+    The totals must equal those of one unbroken build.
     """
     extract, warehouse = open_trial(spark, data_dir)
     abandoned = Load.of_feeds(extract, warehouse, FIRST_LOAD)
@@ -90,21 +120,33 @@ def warehouse_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the deliveries in order and report what each one added."""
+    """Catch up on a backlog as if each batch had been loaded in its turn.
+
+    One row per batch, with the rows and the money that it added and the payments that it skipped.
+    An id's first accepted version wins, and a payment delivered before its loan is dropped.
+    """
     extract, warehouse = open_trial(spark, data_dir)
     return backfill(warehouse, _applications(extract), _payments(extract))
 
 
 def application_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the applications that cannot be loaded and list them with the reason."""
-    load = _trial_load(spark, data_dir)
+    """Quarantine the applications that cannot be loaded, for the source to correct.
+
+    One row per rejected raw row. ``reason`` is 'bad_id', 'too_long', or 'conflict' where rows
+    with one id disagree. The quarantine table keeps all their raw columns.
+    """
+    load = _application_load(spark, data_dir)
     load.insert(load.quarantine)
     quarantined = load.warehouse.read(load.quarantine)
     return quarantined.select("sk_id_curr", "batch_no", "loan_id", "reason")
 
 
 def orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the payments without a loan and total them per unknown id."""
+    """Quarantine the payments that a load drops for lack of a loan, and total their money.
+
+    One row per unknown id, and one for all unreadable ids together. ``reason`` tells whether the
+    application never came or was rejected.
+    """
     extract, warehouse = open_trial(spark, data_dir)
     screened = applications.screen(_applications(extract))
     payments = _payments(extract).select(*PAYMENT_FEED.columns, "loan_id", "paid_amount")
@@ -113,7 +155,11 @@ def orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a load would put every delivered payment and its money."""
+    """Where a load puts every delivered payment: inserted, already stored, or dropped and why.
+
+    One row per batch and outcome. Rows and money add up to the feed's, so that they can be agreed
+    with the source's own totals.
+    """
     extract = Extract(spark, data_dir)
     screened = applications.screen(_applications(extract))
     loans = applications.loan_ids_after_load(screened, extract.read(LOANS))
@@ -121,35 +167,57 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ignored_application_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corrections to stored clients and loans that the insert-only load passes over."""
+    """Corrections to stored clients and loans that the insert-only load passes over.
+
+    One row per id, column and delivered value that differs from the stored one. Defaults that are
+    reported late matter most, since the model goes on learning from the outdated label.
+    """
     extract = Extract(spark, data_dir)
     stored = extract.read(CLIENTS), extract.read(LOANS)
     return audits.ignored_changes(_applications(extract), *stored)
 
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twelve checks of the stored tables' keys, parents, coverage and repeats."""
+    """Twelve checks of the stored tables' keys, parents, coverage and repeats.
+
+    Parquet enforces none of these, and other writers may have been at the tables. One row per
+    table and rule, with the rows checked and the rows that fail.
+    """
     tables = open_tables(spark, data_dir)
     return audits.integrity(*map(tables.read, (CLIENTS, LOANS, PAYMENTS, SCORES)))
 
 
 def loan_pay_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment-feature view: each loan's repayment behaviour in eight numbers."""
+    """The payment-feature view: each loan's repayment behaviour in eight numbers.
+
+    They are the number of payments, the whole-day average and the maximum of days past due, and
+    the counts of payments that were 30, 60 or 90 days late, short, or missed.
+    """
     return _read_view(spark, data_dir, views.LOAN_PAY_FEATURES)
 
 
 def model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modelling view: each loan with its client, its payment features and its outcome."""
+    """The modelling view: each loan with its client, its payment features and its outcome.
+
+    Nothing is filled in here. A loan without payments has null features rather than the zeros of
+    a clean record.
+    """
     return _read_view(spark, data_dir, views.MODEL_DATASET)
 
 
 def pd_scores_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score view: the modelling view with each loan's published score."""
+    """The score view for dashboards: each loan's features, published score and outcome.
+
+    An unscored loan has a null score. Newly published scores show without rebuilding the view.
+    """
     return _read_view(spark, data_dir, views.PD_SCORES)
 
 
 def expected_loss_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected-loss view: probability, exposure, loss given default and their product."""
+    """The expected-loss view: each loan's probability of default x 0.45 x its principal.
+
+    An unscored loan counts with probability 0; a loan without a principal has a null loss.
+    """
     return _read_view(spark, data_dir, views.expected_loss())
 
 
@@ -168,5 +236,6 @@ def _payments(extract: Extract) -> DataFrame:
     return typed_payments(extract.read(PAYMENT_FEED))
 
 
-def _trial_load(spark: SparkSession, data_dir: str) -> Load:
-    return Load.of_feeds(*open_trial(spark, data_dir), FIRST_LOAD)
+def _application_load(spark: SparkSession, data_dir: str) -> Load:
+    extract, warehouse = open_trial(spark, data_dir)
+    return Load(warehouse, FIRST_LOAD, extract.read(APPLICATION_FEED))

@@ -57,6 +57,13 @@ class Database:
         shares = [step / self.connections for step in range(1, self.connections)]
         return sorted({int(cut) for cut in rows.approxQuantile(key, shares, 0.01)})
 
+    def equal_steps(self, table: str, key: str) -> list[int]:
+        """Key values that cut a table's span of keys into one stretch per connection."""
+        bounds = f"(SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {table}) bounds"
+        low, high = self.read(bounds).first()
+        steps = range(1, self.connections) if low is not None else ()
+        return sorted({low + (high - low) * step // self.connections for step in steps})
+
     def replace_scores(self, scores: DataFrame, table: str) -> None:
         """Empty the score table, which is created if absent, and upload these scores.
 
@@ -78,6 +85,7 @@ class Database:
         ).jdbc(self.url, table, mode="overwrite", properties=dict(self.options))
 
     def execute(self, statement: str) -> None:
+        """Run a statement that Spark's JDBC source has no means for, such as adding a key."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.options.items():

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions import csv_text
 from loanloom.functions.sql_text import named
-from loanloom.operators.ordered import running_totals
-from loanloom.operators.skew import HotKeys, join_summary
 from loanloom.schemas import LANDING_FILES
-from loanloom.sources.storage import Location, escape_glob, materialize
+from loanloom.sources.csv_files import read_records
+from loanloom.sources.storage import Location, escape_glob
 
 _RECORDS_PER_CHUNK = 5000
 _SCHEME = r"^[^:/]+:/+"
@@ -76,50 +75,12 @@ class FolderLanding:
         return self.records(files).where("is_header").select("file_id", "record")
 
     def records(self, files: DataFrame) -> DataFrame:
-        """Files are read in parallel blocks of lines, and a record's several lines are joined."""
-        lines = self._lines(files)
-        # The reader drops line feeds and a three-byte order mark; the sizes show a missing one.
-        lacks_last_feed = "pmod(max(file_size) - sum(octet_length(line) + 1), 3) != 0"
-        shapes = materialize(
-            lines.groupBy("file_id").agg(
-                *named(
-                    n_rows="count(*)",
-                    header_at=r"min(place) FILTER (WHERE line NOT IN ('', '\r'))",
-                    unended_at=f"if({lacks_last_feed}, max(place), NULL)",
-                    has_spans="any(toggle = 1)",
-                )
-            )
-        )
-        lines = join_summary(lines, shapes, ["file_id"]).select(
-            *("file_id", "header_at", "has_spans", "place", "toggle"),
-            *named(
-                ends_in_crlf=r"endswith(line, '\r') AND NOT place <=> unended_at",
-                text="if(ends_in_crlf, left(line, length(line) - 1), line)",
-            ),
-        )
-        joined = _join_spanning_lines(lines.where("has_spans"))
-        return (
-            joined.union(lines.where("NOT has_spans").select(joined.columns))
-            .where("text != ''")
-            .select("file_id", *named(is_header="place <=> header_at", record="text"))
-        )
-
-    def _lines(self, files: DataFrame) -> DataFrame:
-        """``toggle`` is 1 for a line with an odd number of quotes: it opens or closes a span."""
         wanted = self.entries.selectExpr("uri", f"{self._file_id('uri')} AS file_id").join(
             files.select("file_id"), "file_id", "left_semi"
         )
         # Spark's readers take a list of paths, and this one is part of a listing it holds anyway.
-        paths = [escape_glob(unquote(row.uri)) for row in wanted.collect()]
-        return self.entries.sparkSession.read.text(paths, lineSep="\n").select(
-            *named(
-                file_id=self._file_id("_metadata.file_path"),
-                place="struct(_metadata.file_block_start, monotonically_increasing_id() AS line)",
-                file_size="_metadata.file_size",
-                line="value",
-                toggle="""(octet_length(value) - octet_length(replace(value, '"'))) % 2""",
-            )
-        )
+        paths = [unquote(row.uri) for row in wanted.collect()]
+        return read_records(wanted.sparkSession, paths, self._file_id("_metadata.file_path"))
 
     def _below_root(self, uri: str) -> str:
         root = re.sub(_SCHEME, "", self.root_uri).rstrip("/")
@@ -170,40 +131,3 @@ def _existing(spark: SparkSession, path: str) -> Location:
 
 def _is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
-
-
-def _join_spanning_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines from each opening toggle to the next closing one.
-
-    Stray quotes can enclose most of a file. Each line of a span is therefore checked by itself
-    first, and a span with a faulty line becomes a lone quote, a broken record, without gathering.
-    """
-    counted = running_totals(lines, ["place"], {"toggles": "toggle"}, ["file_id"]).select(
-        "*",
-        *named(
-            span="(toggles_running - 1) div 2",
-            open_before="(toggles_running - toggle) % 2 = 1",
-            open_after="toggles_running % 2 = 1",
-        ),
-    )
-    closed_text = """concat(if(open_before, '"', ''), text, if(open_after, '"', ''))"""
-    never_closed = "open_after AND toggles_running = toggles_total"
-    span = ["file_id", "span"]
-    pieces = materialize(counted.where("open_before OR open_after"))
-    spans = pieces.groupBy(*span).agg(
-        *named(
-            start="min(place)",
-            broken=f"any({never_closed} OR NOT {csv_text.well_formed(closed_text)})",
-        )
-    )
-    piece = r"text || CASE WHEN NOT open_after THEN '' WHEN ends_in_crlf THEN '\r\n' ELSE '\n' END"
-    in_order = f"sort_array(collect_list(struct(place, {piece} AS piece))).piece"
-    joined = (
-        HotKeys.find(pieces, *span)
-        .join(pieces, spans)
-        .where("NOT broken OR place = start")
-        .groupBy("file_id", "header_at", "start")
-        .agg(*named(text=f"""if(any(broken), '"', array_join({in_order}, ''))"""))
-    )
-    single = counted.where("NOT open_before AND NOT open_after")
-    return single.select("file_id", "header_at", "place", "text").union(joined)

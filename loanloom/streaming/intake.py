@@ -14,7 +14,8 @@ from loanloom.plans.ingest.raw_load import RawLayer
 from loanloom.plans.warehouse.typed_rows import typed_applications
 from loanloom.schemas import LOAN_VALUES, LOANS, TableSpec
 from loanloom.sources.landing import watch_landing
-from loanloom.streaming.runner import Sink, StreamRunner, cached
+from loanloom.sources.storage import cached
+from loanloom.streaming.runner import Sink, StreamRunner
 
 LOAN_INTAKE = TableSpec(
     "dwh",

@@ -13,8 +13,9 @@ from loanloom.plans.features import repayment
 from loanloom.plans.warehouse.payments import Delivery, MatchRules, with_payment_ids
 from loanloom.plans.warehouse.typed_rows import typed_payments
 from loanloom.schemas import LOANS, MONEY_TOTAL, PAYMENT_VALUES, PAYMENTS, TableSpec
+from loanloom.sources.storage import cached
 from loanloom.sources.warehouse import Warehouse
-from loanloom.streaming.runner import Sink, StreamRunner, cached
+from loanloom.streaming.runner import Sink, StreamRunner
 
 LIVE_FEATURES = replace(repayment.FEATURE_TABLE, name="live_pay_features")
 DAILY_DELINQUENCY = TableSpec(

@@ -25,7 +25,11 @@ from loanloom.streaming.runner import StreamRunner
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load files as they land; one row per file, with its rows counted in the raw tables."""
+    """Load files as they land; one row per file, with its rows counted in the raw tables.
+
+    Every file that is named like a dataset is taken, once, however late it comes. A faulty one is
+    logged with its status and the stream goes on.
+    """
     extract, runner = _open(spark, data_dir)
     layer = intake.ingest_files(runner, extract.path(LANDING_FILES))
     counted = layer.rows_per_file().select("file_id", *named(rows_loaded="n_rows"), "n_without_id")
@@ -34,44 +38,71 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_loan_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Book streamed applications so that each id's earliest delivery wins."""
+    """Book streamed applications so that each id's earliest delivery wins.
+
+    One row per id that is not a stored loan. ``status`` is 'booked', 'conflict' or 'too_long', and
+    is revised if an earlier batch turns up later. Rows without an id go to quarantine.
+    """
     extract, runner = _open(spark, data_dir)
     return intake.book_loans(runner, extract.stream(APPLICATION_FEED))
 
 
 def stream_payments_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streamed payments that are appended to the warehouse, each once."""
+    """The streamed payments that are appended to the warehouse, each once.
+
+    Copies add nothing however far apart they arrive, and payments of unknown loans are set aside.
+    """
     extract, runner = _open(spark, data_dir)
     return payments.load_payments(runner, extract.stream(PAYMENT_FEED)).drop("payment_id")
 
 
 def stream_pay_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loan's repayment features over all streamed payments."""
+    """Each loan's repayment features over all streamed payments.
+
+    The feature table follows the payments without waiting for the next build. One row per loan id,
+    stored or not.
+    """
     extract, runner = _open(spark, data_dir)
     return payments.track_features(runner, extract.stream(PAYMENT_FEED)).drop("dpd_total")
 
 
 def stream_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per new loan, whether its streamed payments are released or still wait for it."""
+    """Per new loan, whether its streamed payments are released or still wait for it.
+
+    Payments often overtake their application, and a batch load would drop them. ``n_early`` counts
+    those that were saved by waiting.
+    """
     extract, runner = _open(spark, data_dir)
     payments.match_payments(runner, extract.stream(APPLICATION_FEED), extract.stream(PAYMENT_FEED))
     return payments.matching_status(runner.warehouse)
 
 
 def stream_daily_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collections and delinquency per day of sending."""
+    """Collections and delinquency per day of sending.
+
+    One row per day, for noticing a bad day or a silent source at once. A late row corrects its own
+    day.
+    """
     extract, runner = _open(spark, data_dir)
     return payments.track_days(runner, extract.stream(PAYMENT_FEED))
 
 
 def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One decision of the saved model for every streamed request."""
+    """One decision of the saved model for every streamed request.
+
+    A retried request is answered once. ``n_filled`` and ``n_unknown`` tell how much of a decision
+    rests on fill values or on categories that the model lacks.
+    """
     extract, runner = _open(spark, data_dir)
     return scores.answer_requests(runner, extract.stream(SCORE_REQUESTS))
 
 
 def stream_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged scores, and the expected loss they imply, after all uploads have streamed in."""
+    """The staged scores, and the expected loss they imply, after all uploads have streamed in.
+
+    One row per loan id. The newest run wins, whatever the order of arrival, and unusable uploads
+    go to quarantine.
+    """
     extract, runner = _open(spark, data_dir)
     staged = scores.upsert_scores(runner, extract.stream(SCORE_UPLOADS))
     el = risk.expected_loss("coalesce(pd_score, 0D)", "principal")

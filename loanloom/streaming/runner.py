@@ -82,15 +82,6 @@ class StreamRunner:
         )
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch while it is written to several tables."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open; a stream copies them as it starts."""

@@ -10,7 +10,8 @@ from loanloom.functions.sql_text import named
 from loanloom.operators.id_filter import IdFilter
 from loanloom.plans.modelling.scorecard import Scorecard
 from loanloom.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SCORES, TableSpec
-from loanloom.streaming.runner import Sink, StreamRunner, cached
+from loanloom.sources.storage import cached
+from loanloom.streaming.runner import Sink, StreamRunner
 
 DECISIONS = TableSpec(
     "dwh",

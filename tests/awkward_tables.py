@@ -17,6 +17,7 @@ from tests.support import NOON, run_sql, write_table
 POOLED_LOAN = 7
 STORED_IDS = [*range(-3, 90), 2**40 + 1, 2**63 - 1, -(2**63)]
 NEW_IDS = list(range(100, 150))
+DUE_DAYS = [1, 0, -1, -90, -91, -180, -365, -730, -731]
 
 TEXTS = ["a", "A", "a ", " a", "", "NA", "É", "é", "e\N{COMBINING ACUTE ACCENT}", "～", "😀", None]
 TRICKY_TEXTS = ['say "x", twice', "two\nlines", "cr\r\nlf\r", "it's ${x} \\n\\", "#tag", '"']
@@ -112,7 +113,7 @@ def _stored_payments(draw: random.Random) -> list[tuple]:
         (
             _sometimes(draw, draw.choice(STORED_IDS[20:]), [POOLED_LOAN], 1 / 3),
             _sometimes(draw, draw.randrange(1, 9), [None], 0.05),
-            _sometimes(draw, draw.choice([1, 0, -1, -90, -91, -180, -365, -730, -731]), [None], 0.05),
+            _sometimes(draw, draw.choice(DUE_DAYS), [None], 0.05),
             _sometimes(draw, draw.randrange(-3, 0), [None]),
             _money(draw),
             _money(draw),
@@ -219,7 +220,7 @@ def _terms(draw: random.Random) -> list[tuple]:
 
 
 def _landing_files(draw: random.Random) -> list[tuple]:
-    application, payment = ([name.upper() for name in names] for names in DELIVERED_COLUMNS.values())
+    application, payment = (list(map(str.upper, names)) for names in DELIVERED_COLUMNS.values())
 
     def applications(ids: range, ending: str = "\n") -> str:
         return csv_file(application, [_application(draw, number) for number in ids], ending)
@@ -228,16 +229,18 @@ def _landing_files(draw: random.Random) -> list[tuple]:
         return csv_file(payment, [_raw_payment(draw, _payment_key(draw)) for _ in range(n_rows)])
 
     a, p = "application_train", "installments_payments"
+    ragged = '\N{BYTE ORDER MARK}\n\r\nTARGET,sk_id_curr\n\n1\n"0","NA"\n \n,\n""\nna,7'
+    lookalike_header = 'S\N{KELVIN SIGN}_ID_CURR,"two\nlines"\n1,2,3\n'
     folders = [
         {f"{a}.csv": applications(range(80, 120)), f"{p}.csv": payments(200), "note.txt": "hello"},
         {f"{a}.csv.csv": applications(range(120, 160), "\r\n"), f"{a.upper()}.csv": "TARGET\n1"},
-        {f"{a.title()}.csv": "\N{BYTE ORDER MARK}\n\r\nTARGET,sk_id_curr\n\n1\n\"0\",\"NA\"\n \n,\n\"\"\nna,7"},
+        {f"{a.title()}.csv": ragged},
         {f"{a}.CSV": applications(range(3)), f"{p}_old.csv": payments(3)},
         {f"{a}.csv": "", f"{p}.csv": "\N{BYTE ORDER MARK}\r\n\n"},
         {f"{a}.csv": 'TARGET\n"cut off', f"{p}.csv": "SK_ID_CURR\n1,\n"},
         {f"{a}.csv": 'TARGET\na"b"\n', f"{p}.csv": '"SK_ID_CURR"x\n1\n'},
         {f"{a}.csv": "TARGET,target\n1,1\n", f"{p}.csv": "SK_ID_CURR, PAY_CHANNEL,,\n1,x\n"},
-        {f"{a}.csv": ",".join(application), f"{p}.csv": 'S\N{KELVIN SIGN}_ID_CURR,"two\nlines"\n1,2,3\n'},
+        {f"{a}.csv": ",".join(application), f"{p}.csv": lookalike_header},
         {f"{p.upper()}.csv": payments(5), f"{p.title()}.csv": payments(6), f"{p}.CSV.csv": "x\n"},
         {"note.txt": "nothing today"},
     ]

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from loanloom.operators import id_filter, skew
 from loanloom.session import build_session
 from loanloom.sources.warehouse import Warehouse
 from tests import awkward_tables
@@ -23,6 +24,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
@@ -41,6 +43,16 @@ def spread(spark):
         yield spark
 
 
+@pytest.fixture
+def strained(spread, monkeypatch):
+    """Like ``spread``, with limits so low that a dozen rows are a hot key and bitmaps overflow."""
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(id_filter, "MAX_WORDS", 3)
+    return spread
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.trial(spark)

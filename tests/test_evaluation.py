@@ -43,7 +43,8 @@ def test_the_interval_follows_from_all_pairs(spread, data_dir):
     placements = wins.mean(axis=0), wins.mean(axis=1)
     margin = 1.959964 * sum(side.var(ddof=1) / len(side) for side in placements) ** 0.5
     expected = wins.mean(), wins.mean() - margin, wins.mean() + margin
-    assert tuple(queries.auc_confidence_interval(spread, data_dir).first()) == pytest.approx(expected)
+    interval = queries.auc_confidence_interval(spread, data_dir).first()
+    assert tuple(interval) == pytest.approx(expected)
 
 
 def test_isotonic_calibration_equals_pooling_by_hand(spread, data_dir):
@@ -107,7 +108,8 @@ def test_sketched_quality_of_tightly_clustered_scores(spark):
         "1 AS run", "int(id % 97 = 0 AND id > 9000) AS defaulted", "0.5 + id * 1e-13 AS pd_score"
     )
     rows = scored.toPandas()
-    assert_quality_close(discrimination.sketched_quality(scored, "run").first(), rows.defaulted, rows.pd_score)
+    sketched = discrimination.sketched_quality(scored, "run").first()
+    assert_quality_close(sketched, rows.defaulted, rows.pd_score)
 
 
 @pytest.mark.parametrize("sample", [None, "sf0.1"])
@@ -126,8 +128,9 @@ def test_estimated_quantiles_have_nearly_the_right_rank(spread, awkward, sample)
 
 def test_estimated_cardinalities(spread, data_dir):
     cells = brute_force.table("raw_cells", data_dir)
-    expected = {key: texts for key, texts in cells.groupby(["dataset", "column_name", "batch_no"]).text}
-    expected |= {(*key, None): texts for key, texts in cells.groupby(["dataset", "column_name"]).text}
+    by_column = ["dataset", "column_name"]
+    expected = {key: texts for key, texts in cells.groupby([*by_column, "batch_no"]).text}
+    expected |= {(*key, None): texts for key, texts in cells.groupby(by_column).text}
     result = approx_raw_cardinality(spread, data_dir).collect()
     assert len(result) == len(expected)
     for row in result:
@@ -148,7 +151,8 @@ def test_heavy_loans_are_all_found(spread, data_dir):
 
 def test_a_loan_at_the_limit_is_found_among_far_more_ids_than_counters(spark):
     payments = spark.range(500_000).selectExpr(
-        "1 AS batch_no", "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END loan_id"
+        "1 AS batch_no",
+        "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS loan_id",
     )
     (row,) = profiling.heavy_loans(payments).collect()
     assert row.loan_id == -1 and row.n_estimated == pytest.approx(5000, abs=500)

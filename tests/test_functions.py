@@ -1,7 +1,10 @@
 """Row-level expressions. The broken numbers and files are made up for the tests."""
 
-from decimal import Decimal
+import re
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,10 +14,13 @@ from loanloom.functions.conversions import days_past_due, finite, to_amount, to_
 from loanloom.functions.sql_text import literal
 from tests import brute_force
 
+CENT = Decimal("0.01")
+
 
 def evaluate(spark, expression, texts):
     rows = ", ".join(f"(string({literal(text)}))" for text in texts)
-    return [row[0] for row in spark.sql(f"SELECT {expression} FROM VALUES {rows} AS t(x)").collect()]
+    results = spark.sql(f"SELECT {expression} FROM VALUES {rows} AS t(x)")
+    return [row[0] for row in results.collect()]
 
 
 def check(spark, expression, cases):
@@ -40,6 +46,18 @@ def test_amounts_go_to_the_nearest_cent_away_from_zero(spark):
     check(spark, to_amount("x"), cases)
 
 
+def test_conversions_agree_with_their_rules_on_all_short_texts(spark):
+    alphabet = " +-.,/07eEdL_\t\n\x00\x7f\N{NO-BREAK SPACE}\N{FULLWIDTH DIGIT FIVE}"
+    texts = ["".join(chars) for size in range(5) for chars in product(alphabet, repeat=size)]
+    rows = spark.createDataFrame(pa.table({"x": texts}))
+    converted = rows.checkpoint().selectExpr("x", to_integer("x"), to_amount("x")).toArrow()
+    for text, integer, amount in zip(*converted.to_pydict().values()):
+        is_integer = re.fullmatch(" *[+-]?[0-9]+ *", text)
+        is_amount = re.fullmatch(" *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *", text)
+        assert integer == (is_integer and int(text)), repr(text)
+        assert amount == (is_amount and Decimal(text).quantize(CENT, ROUND_HALF_UP)), repr(text)
+
+
 @pytest.mark.parametrize(
     ("due", "paid", "expected"),
     [(-30, -25, 5), (-30, -35, 0), (None, -1, None), (-1, None, None), (-2, 2**31 - 1, None)],

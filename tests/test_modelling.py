@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
 from loanloom.plans.features.distributions import Features
 from loanloom.plans.modelling import alternatives, explaining, queries, severity
@@ -14,12 +15,21 @@ from loanloom.plans.modelling.fitting import FitSettings, fit_model, labelled
 from loanloom.plans.modelling.scorecard import NUMERIC, Scorecard, Term
 from loanloom.plans.modelling.training import MissingClass, SplitDataset, dataset_export, train
 from loanloom.plans.warehouse.views import MODEL_DATASET
-from loanloom.schemas import CATEGORICAL_FEATURES, CLIENTS, LOANS, PAYMENTS, SCORES
+from loanloom.schemas import CATEGORICAL_FEATURES, CLIENTS, LOANS, PAYMENTS, SCORE_REQUESTS, SCORES
 from loanloom.sources.extract import Extract
 from loanloom.sources.warehouse import open_trial
 from tests import awkward_tables, brute_force
 from tests.brute_force import LogisticModel, auc, loans_with_features
-from tests.support import Stopped, assert_same_rows, frame, run_sql, shared_data, stop, write_table
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    column,
+    frame,
+    run_sql,
+    shared_data,
+    stop,
+    write_table,
+)
 
 SCORE_TOLERANCE = 1e-4
 
@@ -66,6 +76,24 @@ def test_wide_models_reach_the_same_minimum_with_spark_ml(spark, awkward):
     assert fit.objective == pytest.approx(exact.objective(exact.weights), rel=1e-6)
 
 
+def test_a_huge_constant_feature_does_not_upset_the_fit(spark):
+    rows = spark.range(500).selectExpr(
+        "id AS x", "1e15 AS huge", "int(id % 7 < id / 200) AS defaulted"
+    )
+    with_it, without = (
+        fit_model(rows, Features(names, ())).objective for names in (("x", "huge"), ("x",))
+    )
+    assert with_it == pytest.approx(without, rel=1e-9)
+
+
+def test_spark_ml_saves_and_applies_a_model_without_changing_a_score(spark, awkward, tmp_path):
+    extract = Extract(spark, awkward)
+    model, requests = Scorecard.load(extract), extract.read(SCORE_REQUESTS)
+    model.to_pipeline().save(str(tmp_path / "model"))
+    reloaded = PipelineModel.load(str(tmp_path / "model")).transform(requests)
+    assert column(reloaded, "pd_score") == column(model.score(requests), "pd_score")
+
+
 def test_a_training_run_learns_from_the_training_part_and_publishes_everything(spark):
     data_dir = shared_data("sf0.01")
     _, warehouse = open_trial(spark, data_dir)
@@ -73,7 +101,8 @@ def test_a_training_run_learns_from_the_training_part_and_publishes_everything(s
     loans = loans_with_features(data_dir).join(by_loan(report.scored).in_test)
     published = by_loan(warehouse.read(SCORES)).pd_score
     assert_scores_close(published, LogisticModel(loans[~loans.in_test]).score(loans))
-    assert_scores_close(loans.in_test * 1, by_loan(queries.stratified_split(spark, data_dir)).in_test)
+    split = by_loan(queries.stratified_split(spark, data_dir))
+    assert_scores_close(loans.in_test * 1, split.in_test)
 
     held = loans[loans.in_test].assign(score=published)
     assert report.shape == (len(loans), 20) and len(report.preview) == 5
@@ -133,8 +162,9 @@ def test_a_reloaded_model_scores_untidy_requests(spark, awkward):
 
 def test_extreme_values_still_score_between_0_and_1(spark):
     weights = {"a": 5.0, "b": -5.0, "c": 0.0}
-    model = Scorecard(tuple(Term(n, NUMERIC, n, divisor=1e-300, weight=weights[n]) for n in weights))
-    rows = spark.createDataFrame([(1e308,) * 3, (1e308, 0.0, 0.0), (0.0, 1e308, 0.0)], list(weights))
+    terms = (Term(name, NUMERIC, name, divisor=1e-300, weight=weights[name]) for name in weights)
+    extremes = [(1e308,) * 3, (1e308, 0.0, 0.0), (0.0, 1e308, 0.0)]
+    model, rows = Scorecard(tuple(terms)), spark.createDataFrame(extremes, list(weights))
     assert [row.pd_score for row in model.score(rows).collect()] == [0.5, 1, 0]
 
 
@@ -184,7 +214,8 @@ def test_the_challenger_finds_what_a_linear_model_cannot(spark):
 def test_permutation_importance_is_near_its_expectation(spread):
     data_dir = shared_data("sf0.01")
     result = queries.pd_permutation_importance(spread, data_dir).toPandas().set_index("feature")
-    points = brute_force.table("loan_points", data_dir).pivot(index="loan_id", columns="feature").points
+    points = brute_force.table("loan_points", data_dir)
+    points = points.pivot(index="loan_id", columns="feature").points
     labels, log_odds = loans_with_features(data_dir).label[points.index], points.sum(axis=1)
     assert list(result.base_auc) == pytest.approx([auc(labels, log_odds)] * 17)
     shuffle = np.random.default_rng(0).permutation
@@ -198,10 +229,10 @@ def test_shuffles_repeat_and_leave_a_constant_feature_alone(spark):
         "id AS loan_id", "id AS signal", "3 AS constant", "int(id >= 300) AS default_flag"
     )
     model = Scorecard(tuple(Term(n, NUMERIC, n, weight=0.01) for n in ("signal", "constant")))
-    signal, constant = explaining.permutation_importance(dataset, model).collect()
+    constant, signal = sorted(explaining.permutation_importance(dataset, model).collect())
     assert constant.auc_drop == 0 and signal.auc_drop == pytest.approx(0.5, abs=0.05)
     again = explaining.permutation_importance(dataset.repartition(3), model)
-    assert again.collect() == [signal, constant]
+    assert sorted(again.collect()) == [constant, signal]
 
 
 def test_severity_models_predict_loans_that_they_did_not_learn_from(spark):
@@ -212,7 +243,8 @@ def test_severity_models_predict_loans_that_they_did_not_learn_from(spark):
         lost, exposed = (share + draw.uniform(-0.1, 0.1) for share in truth[product])
         repaid, recovered = round(1000 * (1 - exposed), 2), round(100 * (1 - lost), 2)
         loans.append((loan_id, loan_id, product, 1000, None, None, int(loan_id < 400)))
-        payments += [(1, loan_id, 1, -60, -60, repaid, repaid, 0), (2, loan_id, 2, -30, 0, 100, recovered, 30)]
+        payments.append((1, loan_id, 1, -60, -60, repaid, repaid, 0))
+        payments.append((2, loan_id, 2, -30, 0, 100, recovered, 30))
     tables = ((CLIENTS, []), (LOANS, loans), (PAYMENTS, payments), (SCORES, [(599, 0.1)]))
     result = by_loan(severity.modelled_expected_loss(*(frame(spark, *table) for table in tables)))
     for loan_id, _, product, *_ in loans[400:]:

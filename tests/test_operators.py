@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.operators import id_filter, skew
+from loanloom.operators import batched_auc, id_filter, skew
 from loanloom.operators.constraints import ConstraintViolation, enforce, violations
 from loanloom.operators.id_filter import IdFilter
 from loanloom.operators.ordered import by_group_size, running_totals, with_previous
@@ -119,7 +119,9 @@ def test_an_overfull_id_filter_lets_more_through_but_loses_nothing(spread, monke
     [(5000, 10, [False]), (200, 10, [False, True]), (200, 2, [True])],
     ids=["no large group", "some", "too many to list"],
 )
-def test_groups_are_sliced_only_where_needed(lopsided, monkeypatch, hot_key_rows, max_hot_keys, ways):
+def test_groups_are_sliced_only_where_needed(
+    lopsided, monkeypatch, hot_key_rows, max_hot_keys, ways
+):
     monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_key_rows)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
@@ -137,7 +139,8 @@ def test_groups_are_sliced_only_where_needed(lopsided, monkeypatch, hot_key_rows
 @pytest.mark.parametrize(("n_rows", "n_ones"), [(0, 0), (1, 1), (2, 1), (9, 0), (300_001, 24_000)])
 def test_holdout_has_the_exact_size_and_proportions(spark, n_rows, n_ones):
     rows = spark.range(n_rows).selectExpr("id", f"int(id < {n_ones}) AS label")
-    held = Counter(dict(rows.where(holdout(rows, "id", "label")).groupBy("label").count().collect()))
+    held_out = rows.where(holdout(rows, "id", "label"))
+    held = Counter(dict(held_out.groupBy("label").count().collect()))
     assert held.total() == math.ceil(n_rows / 4)
     assert abs(held[1] * n_rows - held.total() * n_ones) < max(n_rows, 1)
 
@@ -162,8 +165,30 @@ def test_auc_equals_the_share_of_winning_pairs(spread):
     assert result.roc_auc == pytest.approx(brute_force.auc(*zip(*rows)), abs=1e-12)
 
 
+@pytest.mark.parametrize("scores_per_range", [1000, 60])
+def test_batched_aucs_equal_the_shares_of_winning_pairs(spread, monkeypatch, scores_per_range):
+    monkeypatch.setattr(batched_auc, "SCORES_PER_RANGE", scores_per_range)
+    draw = random.Random(4)
+    labels = [draw.randrange(2) for _ in range(400)]
+    trials = [
+        [0.5] * 400,
+        [draw.choice([0.5, draw.random()]) for _ in labels],
+        [0.5 + 1e-12 * (label + 3 * draw.random()) for label in labels],
+        [-1e9 * label * draw.random() for label in labels],
+    ]
+    rows = [
+        (label, first, [trials[first][loan], trials[first + 1][loan]])
+        for loan, label in enumerate(labels)
+        for first in (0, 2)
+    ]
+    scored = spread.createDataFrame(rows, "defaulted int, first_trial int, scores array<double>")
+    expected = [(trial, brute_force.auc(labels, scores)) for trial, scores in enumerate(trials)]
+    assert_same_rows(batched_auc.roc_auc_per_trial(scored, 400).collect(), expected)
+
+
 def test_every_kind_of_violation_is_named(spark):
-    rows = [(1, 1), (2, 1), (2, 1), (None, 1), (3, None), (4, 9), (5, 1, "x" * 51), (6, 1, "x" * 50)]
+    rows = [(1, 1), (2, 1), (2, 1), (None, 1), (3, None), (4, 9)]
+    rows += [(5, 1, "x" * 51), (6, 1, "x" * 50)]
     stored, clients = frame(spark, LOANS, [(1, 1), (8, 1), (8, 1)]), frame(spark, CLIENTS, [(1,)])
     found = violations(frame(spark, LOANS, rows), LOANS, stored, {"client_id": clients})
     expected = [

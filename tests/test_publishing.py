@@ -8,9 +8,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from loanloom import cli
+from loanloom.catalogue import QUERIES
 from loanloom.operators.constraints import ConstraintViolation
 from loanloom.plans.portfolio import publishing, queries, scheduled
 from loanloom.plans.warehouse.build import Load
+from loanloom.plans.warehouse.migrate import import_tables
+from loanloom.plans.warehouse.views import MODEL_DATASET
 from loanloom.schemas import (
     APPLICATION_FEED,
     CLIENTS,
@@ -22,11 +25,13 @@ from loanloom.schemas import (
 )
 from loanloom.sources.csv_export import CsvExport
 from loanloom.sources.database import Database
+from loanloom.sources.extract import Extract
 from loanloom.sources.warehouse import open_trial
 from tests import brute_force
 from tests.awkward_tables import TRICKY_TEXTS, unpack_landing
 from tests.support import (
     Stopped,
+    assert_matches_sql,
     assert_same_rows,
     column,
     expected_rows,
@@ -62,6 +67,16 @@ def test_a_database_table_is_emptied_but_keeps_its_key(spark):
     assert sorted(map(tuple, database.read("scores", "loan_id", [0, 7]).collect())) == rows
 
 
+def test_a_warehouse_is_taken_over_from_a_database(spark, warehouse, awkward):
+    database, extract = Database.from_settings(spark), Extract(spark, awkward)
+    for spec in (CLIENTS, LOANS, PAYMENTS):
+        rows = extract.read(spec)
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(database.url, f"dwh.{spec.name}")
+    for _ in range(2):
+        import_tables(database, "dwh", warehouse.reopened())
+    assert_matches_sql(MODEL_DATASET.read(warehouse), "model_dataset", awkward)
+
+
 def test_an_export_is_strict_csv_and_replaces_the_last_one(spark, tmp_path):
     export, schema = CsvExport(spark, str(tmp_path / "export")), "id int, text string"
     export.write(spark.createDataFrame([(99, "earlier")], schema))
@@ -78,7 +93,8 @@ def test_an_export_is_strict_csv_and_replaces_the_last_one(spark, tmp_path):
 def test_new_scores_replace_only_those_of_new_loans(spark, awkward):
     extract, warehouse = open_trial(spark, awkward)
     Load.of_feeds(extract, warehouse, "first").run()
-    new = dict(scheduled.score_new_loans(warehouse, "first").select("loan_id", "pd_score").collect())
+    scored = scheduled.score_new_loans(warehouse, "first")
+    new = dict(scored.select("loan_id", "pd_score").collect())
     before = dict(extract.read(SCORES).select("loan_id", "pd_score").collect())
     assert new.keys() & before.keys()
     after = warehouse.read(SCORES).select("loan_id", "pd_score").collect()
@@ -121,6 +137,13 @@ def test_the_command_line_resumes_a_run_and_reports_on_it(spark, awkward, tmp_pa
     assert column(spark.read.parquet(output).where("level = 7"), "n_loans") == [n_loans]
 
 
+def test_the_command_line_explains_every_query(capsys):
+    cli.main(["list"])
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    cli.main(["list", "roc_auc"])
+    assert "ties counting half" in " ".join(capsys.readouterr().out.split())
+
+
 def test_building_from_the_raw_tables_again_adds_nothing(spark, warehouse, awkward):
     scheduled.load_raw(f"{awkward}/landing_files.parquet", warehouse)
     first = scheduled.build_from_raw(warehouse, "monday").collect()

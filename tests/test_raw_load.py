@@ -8,6 +8,7 @@ import pytest
 from loanloom.plans.ingest import deliveries
 from loanloom.plans.ingest.raw_load import RawLayer, load_raw
 from loanloom.schemas import APPLICATION_DATASET, DELIVERED_COLUMNS, LANDING_FILES, PAYMENT_DATASET
+from loanloom.sources.csv_files import read_records
 from loanloom.sources.landing import open_landing
 from loanloom.sources.warehouse import Warehouse
 from tests.awkward_tables import TRICKY_TEXTS, csv_file, unpack_landing
@@ -59,6 +60,16 @@ def test_records_may_span_lines_and_blocks(spread, warehouse, tmp_path, ending):
     assert_same_rows(raw_rows(warehouse).select("sk_id_curr", "remarks", "target").collect(), rows)
 
 
+def test_records_do_not_depend_on_how_each_pass_splits_the_file(spread, tmp_path):
+    """Spark splits files anew for every scan, and differently once executors have been lost."""
+    lines = [*[""] * 900, "TARGET", *["1", "TARGET"] * 200]
+    deliver(tmp_path, "", "\n".join(lines))
+    records = read_records(spread, [str(tmp_path / "application_train.csv")], "1L")
+    with settings(spread, SMALL_BLOCKS):
+        counts = records.groupBy("is_header", "record").count().collect()
+    assert_same_rows(counts, [(True, "TARGET", 1), (False, "TARGET", 200), (False, "1", 200)])
+
+
 def test_a_faulty_file_adds_nothing_and_stops_no_other(spread, warehouse, tmp_path):
     body = "1\n" * 900
     files = {

@@ -36,7 +36,7 @@ from tests.support import (
 def load_of(warehouse, applications=(), payments=(), **rules):
     raw_applications = frame(warehouse.spark, APPLICATION_FEED, applications)
     raw_payments = frame(warehouse.spark, PAYMENT_FEED, payments)
-    return Load(warehouse, raw_applications, raw_payments, "first", LoadRules(**rules))
+    return Load(warehouse, "first", raw_applications, raw_payments, LoadRules(**rules))
 
 
 def test_features_of_hand_counted_payments(spark):
@@ -148,7 +148,8 @@ def test_a_backfill_in_two_goes_equals_loading_batch_by_batch(spark, awkward):
 
 
 def test_features_merge_in_lots_and_ignore_retries(spark, warehouse, awkward):
-    payments, table = Extract(spark, awkward).read(PAYMENTS), warehouse.table(repayment.FEATURE_TABLE)
+    payments = Extract(spark, awkward).read(PAYMENTS)
+    table = warehouse.table(repayment.FEATURE_TABLE)
     for lot in (0, 1, 1, 2, 0):
         repayment.refresh(table, payments.where(f"pmod(payment_id, 3) = {lot}"), f"lot {lot}")
     assert_matches_sql(table.read().drop("dpd_total"), "loan_pay_features", awkward)
@@ -169,6 +170,7 @@ def test_the_audit_finds_broken_keys_and_parents(spark, tmp_path):
     write_table(tmp_path, LOANS, [(1, 1), (1, 1), (None, None), (3, 9)])
     write_table(tmp_path, PAYMENTS, [(1, 1), (1, 3), (None, None), (2, 8), (3, 8)])
     write_table(tmp_path, SCORES, [(1, None), (1, 0.5), (None, 0.5), (8, 0.5)])
-    audit = audits.integrity(*map(Extract(spark, tmp_path).read, (CLIENTS, LOANS, PAYMENTS, SCORES)))
+    extract = Extract(spark, tmp_path)
+    audit = audits.integrity(*map(extract.read, (CLIENTS, LOANS, PAYMENTS, SCORES)))
     assert_matches_sql(audit, "warehouse_integrity_audit", tmp_path)
     assert min(column(audit, "n_failed")) > 0
