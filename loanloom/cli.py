@@ -16,6 +16,7 @@ from loanloom.plans.modelling import training
 from loanloom.plans.modelling.fitting import FitSettings
 from loanloom.plans.portfolio import publishing, scheduled
 from loanloom.plans.warehouse.backfill import backfill
+from loanloom.plans.warehouse.incremental import build_from_raw
 from loanloom.plans.warehouse.migrate import import_tables
 from loanloom.plans.warehouse.typed_rows import TypingRules, typed_applications, typed_payments
 from loanloom.schemas import APPLICATION_FEED, PAYMENT_FEED, SCORE_REQUESTS, SCORE_UPLOADS, SCORES
@@ -26,6 +27,8 @@ from loanloom.sources.warehouse import PREFIX_SETTING, Warehouse
 from loanloom.streaming import intake, payments, scores
 from loanloom.streaming.runner import StreamRunner
 
+_FAILED_FILES_SHOWN = 1000
+
 # Each stream's job, and the feeds that it takes.
 _FEED_STREAMS = {
     "loans": (intake.book_loans, [APPLICATION_FEED]),
@@ -72,11 +75,12 @@ def _load_raw(args: Namespace) -> None:
     """Append new delivered CSV files to the raw tables."""
     report = raw_load.load_raw(args.landing, _warehouse(args), args.probe_headers)
     report.groupBy("dataset", "status").count().show()
+    report.where("status != 'loaded'").orderBy("folder").show(_FAILED_FILES_SHOWN, truncate=False)
 
 
 def _build(args: Namespace) -> None:
-    """Type the raw tables into clients, loans and payments, and create the views."""
-    scheduled.build_from_raw(_warehouse(args), args.run_id, _typing(args), args.strict, args.lgd)
+    """Type the new raw rows into clients, loans and payments, and create the views."""
+    build_from_raw(_warehouse(args), args.run_id, _typing(args), args.strict, args.lgd)
 
 
 def _backfill(args: Namespace) -> None:
@@ -161,6 +165,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that ``argv``, or else the process's arguments, name."""
     parser = ArgumentParser(prog="loanloom", description="Retail-loan default risk on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (handler, options) in _COMMANDS.items():

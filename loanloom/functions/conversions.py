@@ -48,6 +48,7 @@ def to_amount(text: str) -> str:
 
 
 def to_number(text: str, sql_type: str) -> str:
+    """The strict conversion that belongs to a column's type."""
     return to_amount(text) if sql_type == MONEY else to_integer(text, sql_type)
 
 

@@ -55,6 +55,7 @@ def first_record(file_text: str) -> str:
 
 
 def well_formed(record: str) -> str:
+    """Whether every cell is either free of quotes and line breaks or wholly quoted."""
     return f"({record} RLIKE r'{_WELL_FORMED}')"
 
 
@@ -71,8 +72,10 @@ def cells(record: str) -> str:
 
 
 def unless_missing(cell: str) -> str:
+    """The cell's content, or null if it is exactly one of the missing markers."""
     return f"if({cell} IN ({', '.join(map(literal, MISSING_MARKERS))}), NULL, {cell})"
 
 
 def ascii_lower(text: str) -> str:
+    """Lower-case A to Z only, so that no other letter can pass for one of them."""
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"

@@ -20,6 +20,7 @@ def defaulted(status: str) -> str:
 
 
 def flagged(threshold: float = THRESHOLD, score: str = "pd_score") -> str:
+    """Whether the score predicts a default."""
     return f"({score} >= {literal(float(threshold))})"
 
 
@@ -29,10 +30,12 @@ def score_band(score: str = "pd_score") -> str:
 
 
 def expected_loss(probability: str, exposure: str, lgd: float = LOSS_GIVEN_DEFAULT) -> str:
+    """Probability of default x loss given default x exposure, in floating point."""
     return f"({probability} * {literal(float(lgd))} * double({exposure}))"
 
 
 def logistic(log_odds: str) -> str:
+    """The probability that belongs to the log-odds; exactly 0 or 1 for extreme ones."""
     return f"(1D / (1D + exp(-({log_odds}))))"
 
 

@@ -28,6 +28,7 @@ def literal(value: str | float | int | None) -> str:
 
 
 def identifier(name: str) -> str:
+    """A column name in quotes, for names that come from data."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -79,4 +80,5 @@ def total(value: str, where: str | None = None) -> str:
 
 
 def money_total(amount: str, where: str | None = None) -> str:
+    """``total`` for amounts, in one fixed type however often it is totalled again."""
     return f"CAST({total(amount, where)} AS {MONEY_TOTAL})"

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import as_rows, literal, named
 from loanloom.operators.id_filter import bit_of, word_of
@@ -79,7 +80,9 @@ def _all_rules_hold(
     broken = f"{_broken_row_rule(spec)} IS NOT NULL"
     ids = rows.select(each_id, *named(is_new="true", broken=broken))
     if stored is not None:
-        ids = ids.union(stored.selectExpr(literal(spec.key), spec.key, "false", "false"))
+        # Where new keys lie above the stored ones, this lets the scan skip all stored files.
+        rivals = stored.where(F.col(spec.key) >= rows.select(F.min(spec.key)).scalar())
+        ids = ids.union(rivals.selectExpr(literal(spec.key), spec.key, "false", "false"))
     for name, parent in parents.items():
         ids = ids.union(parent.selectExpr(literal(name), spec.parents[name].key, "false", "false"))
     words = ids.groupBy("name", *named(word=word_of("id"))).agg(

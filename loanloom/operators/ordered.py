@@ -102,11 +102,13 @@ class _Scan:
 
     @property
     def within_slice(self) -> str:
+        """The window over a group's rows in one slice."""
         keys = ", ".join([*self.groups, "_slice"])
         return f"PARTITION BY {keys} ORDER BY {', '.join(self.order)}"
 
     @property
     def by_slice(self) -> str:
+        """The window over a group's summaries, of which there is at most one per slice."""
         return f"PARTITION BY {', '.join(self.groups) or '_slice >= 0'} ORDER BY _slice"
 
     def over_whole_groups(self, rows: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ def _texts() -> dict[str, str]:
 
 
 def names() -> list[str]:
+    """All results that have a statement, intermediate ones included."""
     return list(_texts())
 
 

@@ -23,6 +23,7 @@ def scored_loans(loans: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def auc_and_gini(scored: DataFrame) -> DataFrame:
+    """One row with the class sizes, the exact ROC-AUC and the Gini coefficient."""
     return roc_auc(scored).select("*", *named(gini="2 * roc_auc - 1"))
 
 

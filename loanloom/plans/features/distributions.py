@@ -20,6 +20,8 @@ PERCENTS = (1, 25, 50, 75, 99)
 
 @dataclass(frozen=True)
 class Features:
+    """The names of a model's input columns; by default the 17 of the modelling view."""
+
     numeric: tuple[str, ...] = NUMERIC_FEATURES
     categorical: tuple[str, ...] = CATEGORICAL_FEATURES
 
@@ -67,6 +69,7 @@ def summarise(rows: DataFrame, features: Features, groups: Sequence[str] = ()) -
         [*groups, "feature"],
     )
     mean = "try_divide(mass_total, rank_total)"
+    # Filling the gaps with the median adds this much to the sum of squared deviations.
     filling = "double(n_present) * (n_rows - n_present) / n_rows * pow(median - mean, 2)"
     return (
         ranked.groupBy(*groups, "feature", "category")

@@ -51,6 +51,7 @@ def pay_features(payments: DataFrame, keys: Sequence[str] = ("loan_id",), **more
 
 
 def mergeable_features(payments: DataFrame, keys: Sequence[str] = ("loan_id",)) -> DataFrame:
+    """The features with ``dpd_total``, from which a merged average can be worked out."""
     return pay_features(payments, keys, dpd_total=_TOTALS["dpd_total"])
 
 

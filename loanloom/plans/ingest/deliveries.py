@@ -50,6 +50,7 @@ def split_cells(records: DataFrame) -> DataFrame:
 
 
 def header_names(cells: str) -> str:
+    """The column names that a header's cells stand for; case is ignored, spaces are not."""
     return f"transform({cells}, name -> {csv_text.ascii_lower('name')})"
 
 

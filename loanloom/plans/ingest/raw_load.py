@@ -37,6 +37,7 @@ FILE_LOG = TableSpec(
 
 
 def raw_table(dataset: str, columns: Sequence[str] | None = None) -> TableSpec:
+    """A dataset's all-text table, with the standard columns unless others are given."""
     text = dict.fromkeys(columns or DELIVERED_COLUMNS[dataset], "string")
     return TableSpec("raw", dataset, {"file_id": "bigint", **text})
 
@@ -59,6 +60,7 @@ class RawLayer:
         self._together = TableGroup(self.file_log, self.tables.values())
 
     def load(self, landing: Landing, files: DataFrame) -> None:
+        """Load the ``files`` (rows of folder, dataset and file id) that are not in the log yet."""
         if staged := self.stage(landing, files):
             self.commit(staged)
 
@@ -82,6 +84,7 @@ class RawLayer:
         return StagedFiles(log_folder, {name: write.result() for name, write in writes.items()})
 
     def commit(self, staged: StagedFiles) -> None:
+        """Show the log's new entries and the files' rows, all or none."""
         self._together.commit(staged.log_folder, staged.row_folders)
 
     def rows_per_file(self) -> DataFrame:
@@ -104,6 +107,7 @@ class RawLayer:
         return reduce(DataFrame.unionByName, counts)
 
     def _stage_rows(self, dataset: str, records: DataFrame, verdicts: DataFrame) -> str:
+        """Write the sound files' records, each cell under the column that its header names."""
         loadable = verdicts.where(f"status = 'loaded' AND dataset = {literal(dataset)}")
         columns = {
             name: csv_text.unless_missing(f"get(cells, positions[{index}])")

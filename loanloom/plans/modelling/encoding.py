@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from itertools import groupby
 
 import numpy as np
@@ -23,7 +23,12 @@ from loanloom.plans.modelling.scorecard import (
     Scorecard,
     Term,
     collect_terms,
+    terms_frame,
 )
+from loanloom.schemas import MODEL_TERMS, TableSpec
+from loanloom.sources.warehouse import Warehouse
+
+ENCODING_TERMS = TableSpec("dwh", "encoding_terms", {"position": "int", **MODEL_TERMS.columns})
 
 
 @dataclass(frozen=True)
@@ -36,6 +41,18 @@ class Encoding:
 
     terms: tuple[Term, ...] = ()
 
+    @classmethod
+    def load(cls, warehouse: Warehouse) -> Encoding:
+        """The encoding that was saved last, for applying it to other rows."""
+        rows = collect_terms(warehouse.read(ENCODING_TERMS), "position")
+        return cls(tuple(Term(*row[1:]) for row in rows))
+
+    def save(self, warehouse: Warehouse, label: str) -> None:
+        """Store the encoding by itself. That of a fitted model is saved along with its weights."""
+        rows = [{"position": index, **asdict(term)} for index, term in enumerate(self.terms)]
+        table = warehouse.table(ENCODING_TERMS)
+        table.replace(terms_frame(warehouse.spark, ENCODING_TERMS, rows), label)
+
     @property
     def numeric(self) -> list[Term]:
         return [term for term in self.terms if term.kind == NUMERIC]
@@ -47,6 +64,7 @@ class Encoding:
         return {name: list(own) for name, own in groupby(terms, lambda term: term.feature)}
 
     def with_weights(self, intercept: float, weights: Iterable[float]) -> Scorecard:
+        """The model that has these weights, in the order of the terms."""
         fitted = (replace(t, weight=float(w)) for t, w in zip(self.terms, weights, strict=True))
         return Scorecard((Term(INTERCEPT, INTERCEPT, weight=float(intercept)), *fitted))
 

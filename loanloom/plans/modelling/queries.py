@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions import risk
@@ -19,15 +17,12 @@ from loanloom.schemas import (
     CATEGORICAL_FEATURES,
     CLIENTS,
     LOANS,
-    MODEL_TERMS,
     PAYMENTS,
     SCORE_REQUESTS,
     SCORES,
 )
 from loanloom.sources.warehouse import Tables, Warehouse, open_tables, open_trial
 
-ENCODING_TERMS = replace(MODEL_TERMS, name="encoding_terms")
-
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which loans are held out: a quarter, in the classes' exact proportions.
@@ -58,7 +53,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = MODEL_DATASET.over(tables)
     rows = fitting.labelled(dataset)
     encoding = learn_encoding(rows, Features.of(dataset))
-    warehouse.table(ENCODING_TERMS).replace(Scorecard(encoding.terms).to_frame(spark), "all loans")
+    encoding.save(warehouse, "all loans")
     return rows.select("loan_id", *named(features=encoding.dense(), default_flag="defaulted"))
 
 

@@ -20,7 +20,7 @@ from loanloom.functions import risk
 from loanloom.functions.conversions import finite
 from loanloom.functions.sql_text import literal, lookup, named, pick
 from loanloom.plans.features.distributions import Features
-from loanloom.schemas import MODEL_TERMS
+from loanloom.schemas import MODEL_TERMS, TableSpec
 from loanloom.sources.warehouse import Tables, Warehouse
 
 INTERCEPT, NUMERIC, CATEGORY = "intercept", "numeric", "category"
@@ -50,6 +50,7 @@ class Term:
 
     @property
     def slope(self) -> float:
+        """What one more unit of a numeric feature adds to the log-odds."""
         return _bounded(self.weight / self.divisor)
 
 
@@ -72,8 +73,7 @@ class Scorecard:
         warehouse.table(MODEL_TERMS).replace(self.to_frame(warehouse.spark), label)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        rows = [asdict(term) for term in self.terms]
-        return spark.createDataFrame(pa.Table.from_pylist(rows) if rows else [], MODEL_TERMS.ddl)
+        return terms_frame(spark, MODEL_TERMS, [asdict(term) for term in self.terms])
 
     @property
     def intercept(self) -> float:
@@ -83,9 +83,11 @@ class Scorecard:
         return [term for term in self.terms if term.feature == feature and term.kind != INTERCEPT]
 
     def slope(self, feature: str) -> float:
+        """What one more unit of a numeric feature adds to the log-odds."""
         return _bounded(sum(term.slope for term in self.terms_of(feature)))
 
     def category_points(self, feature: str) -> dict[str, float]:
+        """What each of the feature's known categories adds to the log-odds."""
         points = defaultdict(float)
         for term in self.terms_of(feature):
             points[term.category] += term.weight
@@ -121,6 +123,7 @@ class Scorecard:
 
 
 def features_of(cards: Sequence[Scorecard]) -> Features:
+    """The features that any of these models uses."""
     used = {(term.feature, term.kind) for card in cards for term in card.terms}
     numeric, categorical = (
         tuple(sorted(name for name, kind in used if kind == wanted))
@@ -150,9 +153,15 @@ def log_odds(cards: Sequence[Scorecard], chooser: str = "0") -> str:
 
 
 def probability(cards: Sequence[Scorecard], chooser: str = "0") -> str:
+    """The probability of default, under the card whose index ``chooser`` gives."""
     return risk.logistic(log_odds(cards, chooser))
 
 
+def terms_frame(spark: SparkSession, spec: TableSpec, rows: list[dict]) -> DataFrame:
+    """Hand a few rows to Spark. By way of Arrow, reading them later needs no Python worker."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows) if rows else [], spec.ddl)
+
+
 def collect_terms(rows: DataFrame, order: str) -> list[Row]:
     """Fetch rows of which there is one per model term, refusing an absurd number of them."""
     collected = rows.orderBy(order).limit(MAX_TERMS + 1).collect()

@@ -46,6 +46,7 @@ class SplitDataset:
     def of(
         cls, dataset: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
     ) -> SplitDataset:
+        """Compute the view once and hold out a stratified share of its loans."""
         rows = labelled(dataset)
         in_test = holdout(rows, "loan_id", "defaulted", test_share, seed)
         return cls(rows.withColumn("in_test", in_test), Features.of(dataset))
@@ -94,6 +95,7 @@ def split_of(loans: DataFrame) -> DataFrame:
 
 
 def dataset_export(warehouse: Warehouse) -> CsvExport:
+    """Where the warehouse keeps the modelling view with its scores as CSV."""
     return CsvExport(warehouse.spark, warehouse.path("exports", "scored_dataset"))
 
 
@@ -122,7 +124,6 @@ def train(warehouse: Warehouse, settings: FitSettings = FitSettings()) -> Traini
         confusion = start(classification.confusion_matrix(held_out).collect)
         preview = start(exported.take, PREVIEW_ROWS)
         n_loans = start(scored.count)
-        fit.model.save(warehouse, label)
     report = TrainingReport(
         shape=(n_loans.result(), len(dataset.columns)),
         preview=preview.result(),
@@ -134,7 +135,9 @@ def train(warehouse: Warehouse, settings: FitSettings = FitSettings()) -> Traini
         scored=scored,
     )
 
-    warehouse.table(SCORES).commit(scores_folder.result(), REPLACE, label)
+    checked_scores = scores_folder.result()
+    fit.model.save(warehouse, label)
+    warehouse.table(SCORES).commit(checked_scores, REPLACE, label)
     views.PD_SCORES.create(warehouse)
     report = replace(report, riskiest=sorted(top_risk(warehouse).collect()))
     Location(warehouse.spark, warehouse.path("reports")).create(f"{label}.txt", str(report))

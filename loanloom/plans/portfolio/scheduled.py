@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame
 from loanloom.functions import risk
 from loanloom.functions.sql_text import named
 from loanloom.operators.id_filter import IdFilter
-from loanloom.plans.ingest.raw_load import RawLayer, load_raw
+from loanloom.plans.ingest.raw_load import load_raw
 from loanloom.plans.modelling.scorecard import Scorecard
 from loanloom.plans.modelling.training import train
 from loanloom.plans.portfolio.publishing import as_staged_scores
 from loanloom.plans.warehouse import views
-from loanloom.plans.warehouse.build import Load, LoadRules
-from loanloom.plans.warehouse.payments import MatchRules
+from loanloom.plans.warehouse.incremental import build_from_raw
 from loanloom.plans.warehouse.typed_rows import TypingRules
-from loanloom.schemas import APPLICATION_DATASET, CLIENTS, LOANS, PAYMENT_DATASET, PAYMENTS, SCORES
+from loanloom.schemas import CLIENTS, LOANS, PAYMENTS, SCORES
 from loanloom.sources.ledger import Ledger
 from loanloom.sources.storage import materialize
 from loanloom.sources.warehouse import Warehouse
@@ -25,27 +24,6 @@ from loanloom.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def build_from_raw(
-    warehouse: Warehouse,
-    load_id: str,
-    typing: TypingRules = TypingRules(),
-    strict: bool = False,
-    lgd: float = risk.LOSS_GIVEN_DEFAULT,
-) -> DataFrame:
-    """Load the warehouse from the raw tables, create all views and return the modelling view.
-
-    All raw rows are offered, so that payments delivered before their loan get in later. Nulls
-    match here, since otherwise every run would add the payments with gaps once more.
-    """
-    raw = RawLayer(warehouse).tables
-    feeds = raw[APPLICATION_DATASET].read(), raw[PAYMENT_DATASET].read()
-    rules = LoadRules(typing, MatchRules(nulls_match=True), strict)
-    dataset = Load(warehouse, load_id, *feeds, rules).run()
-    views.PD_SCORES.create(warehouse)
-    views.expected_loss(lgd).create(warehouse)
-    return dataset
-
-
 def run_all(
     landing_path: str,
     warehouse: Warehouse,
@@ -79,7 +57,7 @@ def score_new_loans(
     """Score the loans that a build inserted with the saved model, and upsert their scores.
 
     A loan cannot have payments from before it was stored, so only what that build and later ones
-    appended is read: the cost follows the new business, not the history.
+    appended is read of the payments, however long the history is.
     """
     model = Scorecard.load(warehouse)
     loans = warehouse.table(LOANS).added_by(load_id)

@@ -34,6 +34,7 @@ def orphans(payments: DataFrame, screened: DataFrame, loans: DataFrame) -> DataF
 
 
 def orphans_per_loan(orphaned: DataFrame) -> DataFrame:
+    """Count and total the ``orphans`` per id; those without one share a row."""
     return orphaned.groupBy("loan_id", "reason").agg(
         *named(
             n_payments="count(*)",
@@ -81,6 +82,7 @@ def ignored_changes(applications: DataFrame, clients: DataFrame, loans: DataFram
 def _differences(
     applications: DataFrame, stored: DataFrame, columns: Collection[str], hot: HotKeys
 ) -> DataFrame:
+    """One row per application and column in which it differs from its stored row."""
     stored = stored.selectExpr("loan_id", *(f"{name} AS stored_{name}" for name in columns))
     unchanged = " AND ".join(f"{name} <=> stored_{name}" for name in columns)
     per_column = as_rows(

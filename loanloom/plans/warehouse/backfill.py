@@ -113,6 +113,7 @@ def _payment_outcomes(
 
 
 def _batch_totals(applications: DataFrame, firsts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The rows for ``APPLIED_BATCHES``. A batch that adds nothing gets one too."""
     parts = (
         applications.select("batch_no"),
         firsts.select(

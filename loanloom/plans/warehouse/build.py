@@ -44,6 +44,7 @@ class Load:
     def of_feeds(
         cls, feeds: Extract, warehouse: Warehouse, load_id: str, rules: LoadRules = LoadRules()
     ) -> Load:
+        """A load of all applications and payments in an extract."""
         raw = feeds.read(APPLICATION_FEED), feeds.read(PAYMENT_FEED)
         return cls(warehouse, load_id, *raw, rules)
 
@@ -78,6 +79,7 @@ class Load:
         return [write.result() for write in writes]
 
     def _stage_one(self, spec: TableSpec, screening: Future[DataFrame]) -> StagedInsert:
+        """Write one table's new rows, waiting for the screening only once it is needed."""
         if spec == PAYMENTS:
             rows = self._new_payments(screening)
         elif spec == self.quarantine:

@@ -101,6 +101,7 @@ def _candidates(applications: DataFrame, clients: DataFrame, loans: DataFrame) -
 
 
 def _verdicts(ids: DataFrame) -> DataFrame:
+    """Per batch, each table's faults and whether it passes. Loans fall with their clients."""
     counts = {"n_rows": "count(*)", "need_client": total("loans.n_rows", "clients IS NOT NULL")}
     for table in ("clients", "loans"):
         counts[f"{table}_rows"] = total(f"{table}.n_rows")
@@ -121,6 +122,7 @@ def _verdicts(ids: DataFrame) -> DataFrame:
 
 
 def _offenders(ids: DataFrame) -> DataFrame:
+    """One row per batch, id, table and rule that the id breaks."""
     rules = (
         ("clients", "repeated_id", "clients.n_rows > 1"),
         ("clients", "too_long", "clients.n_long > 0"),

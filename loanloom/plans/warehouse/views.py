@@ -45,6 +45,7 @@ class View:
         return warehouse.define_view(self.name, self.sql.format(**names))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
+        """Create or replace the view and return its rows."""
         return warehouse.spark.table(self.create(warehouse))
 
 

@@ -35,12 +35,14 @@ class CsvExport:
         return self._ledger.add(REPLACE, name, f"{self.folder}/{name}").folder
 
     def current(self) -> str:
+        """The folder with the files of the last complete export."""
         entries = self._ledger.entries()
         if not entries:
             raise FileNotFoundError(f"nothing has been exported to {self.folder}")
         return entries[-1].folder
 
     def read(self, schema: StructType | str) -> DataFrame:
+        """The current export's rows. A header or a cell that does not fit the schema fails."""
         reader = self.spark.read.schema(schema).options(
             **_DIALECT, multiLine=True, lineSep="\n", enforceSchema=False, mode="FAILFAST"
         )

@@ -25,6 +25,7 @@ class Extract:
         return f"{prefix}{spec.name}.parquet"
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """Declared columns that the files lack come back as null."""
         return self.spark.read.schema(spec.ddl).parquet(escape_glob(self.path(spec)))
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:

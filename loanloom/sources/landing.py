@@ -29,9 +29,11 @@ class ArchiveLanding:
     entries: DataFrame
 
     def files(self) -> DataFrame:
+        """``file_id, folder, file_name`` of everything in the landing place."""
         return self.entries.select("file_id", "folder", "file_name")
 
     def headers(self, files: DataFrame) -> DataFrame:
+        """The first ``record`` of each of these files."""
         header = csv_text.first_record("file_text")
         return self._texts(files).selectExpr("file_id", f"{header} AS record")
 
@@ -62,6 +64,7 @@ class FolderLanding:
     root_uri: str
 
     def files(self) -> DataFrame:
+        """``file_id, folder, file_name`` of everything in the landing place."""
         path = f"url_decode(replace({self._below_root('uri')}, '+', '%2B'))"
         return self.entries.select(
             *named(
@@ -72,9 +75,11 @@ class FolderLanding:
         )
 
     def headers(self, files: DataFrame) -> DataFrame:
+        """The first ``record`` of each of these files."""
         return self.records(files).where("is_header").select("file_id", "record")
 
     def records(self, files: DataFrame) -> DataFrame:
+        """All records of these files, which are read in parallel blocks."""
         wanted = self.entries.selectExpr("uri", f"{self._file_id('uri')} AS file_id").join(
             files.select("file_id"), "file_id", "left_semi"
         )

@@ -16,14 +16,18 @@ from pyspark.sql import SparkSession
 
 from loanloom.sources.storage import Location
 
+Details = Mapping[str, str | int]
+
 
 @dataclass(frozen=True)
 class Entry:
+    """One recorded step: what was done, by which load, and where its rows are."""
+
     number: int
     action: str
     label: str
     folder: str | None
-    details: Mapping[str, str] = field(default_factory=dict)
+    details: Details = field(default_factory=dict)
 
 
 class Ledger:
@@ -35,17 +39,20 @@ class Ledger:
         self._lock = RLock()
 
     def entries(self) -> list[Entry]:
+        """All entries, oldest first, including those that other jobs have added meanwhile."""
         with self._lock:
             while (text := self._location.read(self._next_file())) is not None:
                 self._known.append(Entry(**json.loads(text)))
             return list(self._known)
 
     def find(self, label: str) -> Entry | None:
+        """The first entry with this label, if any."""
         return next((entry for entry in self.entries() if entry.label == label), None)
 
     def add(
-        self, action: str, label: str, folder: str | None, details: Mapping[str, str] | None = None
+        self, action: str, label: str, folder: str | None, details: Details | None = None
     ) -> Entry:
+        """Record a step. Raises ``FileExistsError`` if another job was seen to get there first."""
         with self._lock:
             entry = Entry(len(self.entries()), action, label, folder, dict(details or {}))
             self._location.create(self._next_file(), json.dumps(asdict(entry)))

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _choosing_folder:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="loanloom-")
-        if context.getCheckpointDir() is None:
+        if in_use is None or urlsplit(folder).path not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -65,9 +67,11 @@ class Location:
         return self._files.exists(self._path)
 
     def absolute(self) -> str:
+        """The path with its file system's scheme, for use from any process."""
         return self._files.makeQualified(self._path).toString()
 
     def uri(self) -> str:
+        """Like ``absolute``, but percent-encoded as Spark reports the paths of files."""
         return self._files.makeQualified(self._path).toUri().toString()
 
     def read(self, name: str) -> str | None:
@@ -95,4 +99,5 @@ class Location:
 
 
 def unique_name() -> str:
+    """A random name for a folder or a label."""
     return uuid.uuid4().hex[:16]

@@ -43,10 +43,17 @@ class Table:
         self._publish()
 
     def read(self) -> DataFrame:
+        """The rows that are committed now."""
         self._publish()
         return self.spark.table(self.name)
 
+    @property
+    def version(self) -> int:
+        """The number of the last commit; 0 for a table that has only been created."""
+        return self.ledger.entries()[-1].number
+
     def has(self, label: str) -> bool:
+        """Whether a change with this label is committed."""
         return self.ledger.find(label) is not None
 
     def stage(self, rows: DataFrame) -> str:
@@ -60,18 +67,22 @@ class Table:
         return folder
 
     def staged(self, *folders: str) -> DataFrame:
+        """The rows in folders that ``stage`` wrote, committed or not."""
         return self.spark.read.schema(self._ddl).parquet(*map(escape_glob, folders))
 
     def commit(
         self, folder: str, action: str, label: str, details: Mapping[str, str] | None = None
     ) -> None:
+        """Make a staged folder count, as an ``APPEND``, an ``UPSERT`` or a ``REPLACE``."""
         self.ledger.add(action, label, folder, details)
         self._publish()
 
     def append(self, rows: DataFrame, label: str) -> None:
+        """Add rows without checking them; ``Warehouse.insert`` does check."""
         self._write(rows, APPEND, label)
 
     def replace(self, rows: DataFrame, label: str) -> None:
+        """Make rows the whole content without checking them; ``Warehouse.publish`` does check."""
         self._write(rows, REPLACE, label)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
@@ -81,12 +92,16 @@ class Table:
             self.replace(self.read(), f"{label}/compaction")
 
     def added_by(self, label: str) -> DataFrame:
+        """The rows that the change with this label wrote."""
         return self.staged(self._entry(label).folder)
 
     def appended(self, since: str | None = None) -> DataFrame:
         """The rows appended to the table's starting content, from the load ``since`` on."""
-        first = self._entry(since).number if since else 0
-        appends = (e for e in self._live() if e.action == APPEND and e.number >= first)
+        return self.appended_between(self._entry(since).number - 1 if since else 0, self.version)
+
+    def appended_between(self, earlier: int, later: int) -> DataFrame:
+        """The rows that one version of an append-only table has beyond an earlier one."""
+        appends = (e for e in self._live() if e.action == APPEND and earlier < e.number <= later)
         return self.staged(*(entry.folder for entry in appends))
 
     def marked(self, label_prefix: str, flag: str) -> DataFrame:
@@ -126,6 +141,7 @@ class Table:
                 self._n_published = live[-1].number + 1
 
     def _replace_view(self, live: list[Entry]) -> None:
+        """Point the table's name at its live commits; of upserted keys, the last row counts."""
         names = ", ".join(map(identifier, self.columns))
         parts = []
         if live[0].action == CREATE and live[0].folder:
@@ -151,6 +167,7 @@ class Table:
         return table
 
     def _attach_commits(self, live: list[Entry]) -> str:
+        """Register the commits' folders as partitions, and return that table's name."""
         table = f"{self.name}__commits"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({self._ddl}, commit_no int)"
@@ -179,6 +196,7 @@ class TableGroup:
         self._catch_up()
 
     def commit(self, record_folder: str, member_folders: Mapping[str, str]) -> None:
+        """Append the staged folders; ``member_folders`` has them by table name."""
         self.record.commit(record_folder, APPEND, unique_name(), member_folders)
         self._catch_up()
 

@@ -68,6 +68,7 @@ class Warehouse:
         return "/".join((self.root, *parts))
 
     def schema(self, layer: str) -> str:
+        """The layer's name in the catalog, where it is created if absent."""
         name, folder = self.prefix + layer, self.path(layer)
         if name not in self._schemas:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {literal(folder)}")
@@ -78,9 +79,11 @@ class Warehouse:
         return name
 
     def has_table(self, spec: TableSpec) -> bool:
+        """Whether the table exists, without creating it."""
         return bool(Ledger(self.spark, self.path(spec.layer, spec.name)).entries())
 
     def table(self, spec: TableSpec) -> Table:
+        """Open a table, creating it and its schema if absent."""
         if spec.layer == "feed":
             raise LookupError(f"{spec.name} is a feed, which only an extract has")
         with self._opening:
@@ -91,6 +94,7 @@ class Warehouse:
             return self._tables[name]
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """A table's committed rows."""
         return self.table(spec).read()
 
     def define_view(self, name: str, sql: str) -> str:
@@ -107,6 +111,7 @@ class Warehouse:
             self.commit_inserts([self.stage(spec, rows)], label)
 
     def stage(self, spec: TableSpec, rows: DataFrame) -> StagedInsert:
+        """Write rows for a later ``commit_inserts``."""
         return StagedInsert(spec, self.table(spec).stage(rows))
 
     def commit_inserts(self, inserts: Sequence[StagedInsert], label: str) -> None:

@@ -11,8 +11,15 @@ from loanloom.operators.concurrency import side_by_side
 from loanloom.operators.skew import HotKeys
 from loanloom.plans.features import repayment
 from loanloom.plans.warehouse.payments import Delivery, MatchRules, with_payment_ids
-from loanloom.plans.warehouse.typed_rows import typed_payments
-from loanloom.schemas import LOANS, MONEY_TOTAL, PAYMENT_VALUES, PAYMENTS, TableSpec
+from loanloom.plans.warehouse.typed_rows import RAW_NUMBER_TYPES, typed_payments
+from loanloom.schemas import (
+    LOANS,
+    MONEY_TOTAL,
+    PAYMENT_DATASET,
+    PAYMENT_VALUES,
+    PAYMENTS,
+    TableSpec,
+)
 from loanloom.sources.storage import cached
 from loanloom.sources.warehouse import Warehouse
 from loanloom.streaming.runner import Sink, StreamRunner
@@ -114,7 +121,8 @@ def match_payments(
     warehouse = runner.warehouse
     seen, released, waiting = map(warehouse.table, (APPLICATIONS_SEEN, RELEASED, WAITING))
     # Rows are typed inside the batch, where each pass converts only the columns that it needs.
-    events = raw_payments.selectExpr("*", "true AS is_payment").unionByName(
+    payments = raw_payments.select(*RAW_NUMBER_TYPES[PAYMENT_DATASET], "batch_no")
+    events = payments.selectExpr("*", "true AS is_payment").unionByName(
         raw_applications.select("sk_id_curr", "batch_no"), allowMissingColumns=True
     )
 

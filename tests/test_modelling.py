@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 
 from loanloom.plans.features.distributions import Features
 from loanloom.plans.modelling import alternatives, explaining, queries, severity
-from loanloom.plans.modelling.encoding import learn_encoding
+from loanloom.plans.modelling.encoding import Encoding, learn_encoding
 from loanloom.plans.modelling.fitting import FitSettings, fit_model, labelled
 from loanloom.plans.modelling.scorecard import NUMERIC, Scorecard, Term
 from loanloom.plans.modelling.training import MissingClass, SplitDataset, dataset_export, train
@@ -43,14 +43,17 @@ def assert_scores_close(actual, expected):
     assert (actual - expected).abs().mean(skipna=False) < SCORE_TOLERANCE
 
 
-def test_the_encoding_fills_scales_and_ignores_unseen_categories(spark):
+def test_the_encoding_fills_scales_and_ignores_unseen_categories(spark, warehouse):
     schema = "x double, constant int, absent double, kind string"
     kinds, numbers = ["b", "b", "a", "a", None], [1.0, 2.0, 4.0, 9.0, math.inf]
     rows = spark.createDataFrame([(x, 5, None, kind) for x, kind in zip(numbers, kinds)], schema)
     new = spark.createDataFrame([(math.nan, 7, 1.0, None), (6.0, None, None, "z")], schema)
     spread = np.std([1, 2, 4, 9, 3])
     for missing_category, blocks in ((None, ([1, 0], [0, 0])), ("~", ([0, 0, 1], [0, 0, 0]))):
-        encoding = learn_encoding(rows, Features.of(rows), missing_category)
+        learnt = learn_encoding(rows, Features.of(rows), missing_category)
+        learnt.save(warehouse, f"nulls as {missing_category}")
+        encoding = Encoding.load(warehouse.reopened())
+        assert encoding == learnt
         first, second = (row[0] for row in new.selectExpr(encoding.dense()).collect())
         assert first == pytest.approx([3 / spread, 7, *blocks[0]])
         assert second == pytest.approx([6 / spread, 5, *blocks[1]])

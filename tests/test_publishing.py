@@ -142,9 +142,3 @@ def test_the_command_line_explains_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
     cli.main(["list", "roc_auc"])
     assert "ties counting half" in " ".join(capsys.readouterr().out.split())
-
-
-def test_building_from_the_raw_tables_again_adds_nothing(spark, warehouse, awkward):
-    scheduled.load_raw(f"{awkward}/landing_files.parquet", warehouse)
-    first = scheduled.build_from_raw(warehouse, "monday").collect()
-    assert_same_rows(scheduled.build_from_raw(warehouse, "tuesday").collect(), first)

@@ -6,10 +6,10 @@ from loanloom.operators.constraints import ConstraintViolation
 from loanloom.schemas import CLIENTS, LOANS, TableSpec
 from loanloom.sources import tables
 from loanloom.sources.extract import Extract
-from loanloom.sources.storage import Location, shared_folder, unique_name
+from loanloom.sources.storage import Location, materialize, shared_folder, unique_name
 from loanloom.sources.tables import TableGroup
 from loanloom.sources.warehouse import Warehouse
-from tests.support import Stopped, column, frame, stop, write_table
+from tests.support import Stopped, column, frame, settings, stop, write_table
 
 NOTES = TableSpec("dwh", "notes", {"id": "bigint", "text": "string"}, key="id")
 
@@ -102,6 +102,13 @@ def test_the_shared_folder_is_the_one_that_the_session_names(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
 
 
+def test_checkpoints_follow_a_changed_setting(spark, tmp_path):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            materialize(spark.range(3))
+    assert any(tmp_path.rglob("part-*"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
