@@ -40,10 +40,6 @@ _CELL = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _WELL_FORMED = rf"^{_CELL}(?:,{_CELL})*+\z"
 
 
-def _without_byte_order_mark(text: str) -> str:
-    return rf"if(startswith({text}, '\uFEFF'), substring({text}, 2), {text})"
-
-
 def records(file_text: str) -> str:
     """The records of a file, without their line endings and without empty lines."""
     return f"regexp_extract_all({_without_byte_order_mark(file_text)}, r'{_RECORD}', 0)"
@@ -61,8 +57,8 @@ def well_formed(record: str) -> str:
 
 def cells(record: str) -> str:
     """The unquoted cells of a record, or null if its quoting is broken."""
-    return rf"""CASE
-        WHEN NOT contains({record}, '"') AND NOT contains({record}, '\r') THEN split({record}, ',')
+    return f"""CASE
+        WHEN {_is_plain(record)} THEN split({record}, ',')
         WHEN {well_formed(record)} THEN transform(
             regexp_extract_all({record} || ',', r'({_CELL}),', 1),
             cell -> if(startswith(cell, '"'),
@@ -71,6 +67,13 @@ def cells(record: str) -> str:
     END"""
 
 
+def cell_count(record: str) -> str:
+    """How many ``cells`` the record has, or null. A plain one is not taken apart for that."""
+    commas = f"octet_length({record}) - octet_length(replace({record}, ','))"
+    quoted = f"if({well_formed(record)}, regexp_count({record} || ',', r'{_CELL},'), NULL)"
+    return f"if({_is_plain(record)}, {commas} + 1, {quoted})"
+
+
 def unless_missing(cell: str) -> str:
     """The cell's content, or null if it is exactly one of the missing markers."""
     return f"if({cell} IN ({', '.join(map(literal, MISSING_MARKERS))}), NULL, {cell})"
@@ -79,3 +82,11 @@ def unless_missing(cell: str) -> str:
 def ascii_lower(text: str) -> str:
     """Lower-case A to Z only, so that no other letter can pass for one of them."""
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
+def _is_plain(record: str) -> str:
+    return rf"""(NOT contains({record}, '"') AND NOT contains({record}, '\r'))"""
+
+
+def _without_byte_order_mark(text: str) -> str:
+    return rf"if(startswith({text}, '\uFEFF'), substring({text}, 2), {text})"

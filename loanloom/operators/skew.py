@@ -7,13 +7,13 @@ are salted explicitly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql_text import array_of, named
+from loanloom.functions.sql_text import array_of, identifier, named
 
 HOT_KEY_ROWS = 50_000
 SAMPLE_SHARE = 0.01
@@ -65,15 +65,16 @@ class HotKeys:
     ) -> DataFrame:
         """An inner, left, semi or anti join to a lookup that has one row per key.
 
-        A hot key's rows are dealt out by their content and, for exact copies, by the partition
-        they come from. Neither depends on row order, so a retried task deals them out alike.
+        The hot rows are dealt out in turn, which spreads even exact copies. Each task first sorts
+        them by content, so that a retry deals them out alike in whatever order they reach it.
         """
         keys = list(self.keys)
         if self.hashes:
             n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            salt = f"if({self.is_hot}, pmod(hash(*, spark_partition_id()), {n_salts}), 0)"
+            content = f"if({self.is_hot}, {_hash(map(identifier, rows.columns))}, NULL)"
+            salt = f"if({self.is_hot}, int(monotonically_increasing_id() % {n_salts}), 0)"
             every_salt = f"explode(sequence(0, if({self.is_hot}, {n_salts - 1}, 0)))"
-            rows = rows.select("*", *named(_salt=salt))
+            rows = rows.sortWithinPartitions(F.expr(content)).select("*", *named(_salt=salt))
             lookup = lookup.select("*", *named(_salt=every_salt))
             keys.append("_salt")
         return _join_on(rows, lookup, keys, how, nulls_match).drop("_salt")
@@ -118,5 +119,5 @@ def _largest(sizes: DataFrame, at_most: int) -> list[Row]:
     return sizes.where(f"n_rows >= {HOT_KEY_ROWS}").orderBy(F.desc("n_rows")).take(at_most)
 
 
-def _hash(keys: Sequence[str]) -> str:
+def _hash(keys: Iterable[str]) -> str:
     return f"xxhash64({', '.join(keys)})"

@@ -44,14 +44,9 @@ def matching_files(files: DataFrame) -> DataFrame:
     )
 
 
-def split_cells(records: DataFrame) -> DataFrame:
-    """Replace ``record`` by its ``cells``, which are null where the quoting is broken."""
-    return records.select("*", *named(cells=csv_text.cells("record"))).drop("record")
-
-
-def header_names(cells: str) -> str:
-    """The column names that a header's cells stand for; case is ignored, spaces are not."""
-    return f"transform({cells}, name -> {csv_text.ascii_lower('name')})"
+def header_names(record: str) -> str:
+    """The column names in a header, or null if it is broken. Case is ignored, spaces are not."""
+    return f"transform({csv_text.cells(record)}, name -> {csv_text.ascii_lower('name')})"
 
 
 def judge_files(files: DataFrame, records: DataFrame, layouts: Layouts) -> DataFrame:
@@ -62,13 +57,14 @@ def judge_files(files: DataFrame, records: DataFrame, layouts: Layouts) -> DataF
     # A file has few different widths, so the first grouping leaves little to shuffle.
     shapes = (
         records.groupBy(
-            "file_id", *named(header="if(is_header, cells, NULL)", width="array_size(cells)")
+            "file_id",
+            *named(header="if(is_header, record, NULL)", width=csv_text.cell_count("record")),
         )
         .count()
         .groupBy("file_id")
         .agg(
             *named(
-                names=header_names("max(header)"),
+                header="max(header)",
                 n_records="sum(count)",
                 broken="any(width IS NULL)",
                 widest="max(width)",
@@ -84,6 +80,7 @@ def judge_files(files: DataFrame, records: DataFrame, layouts: Layouts) -> DataF
     END"""
     return (
         files.join(shapes, "file_id", "left")
+        .select("*", *named(names=header_names("header")))
         .select("*", *named(status=status))
         .select(
             *files.columns,
@@ -105,9 +102,8 @@ def header_drift(files: DataFrame, headers: DataFrame, layouts: Layouts) -> Data
         "moved": "expected_at > 0 AND position != expected_at",
     }
     return (
-        split_cells(headers)
-        .join(files, "file_id")
-        .select("*", *named(names=header_names("cells"), expected=_layout(layouts)))
+        headers.join(files, "file_id")
+        .select("*", *named(names=header_names("record"), expected=_layout(layouts)))
         .select("*", *named(column_name="explode(array_union(names, expected))"))
         .select(
             "*",

@@ -69,7 +69,7 @@ class RawLayer:
         logged = self.file_log.read()
         pending = files.where("file_id IS NOT NULL").join(logged, "file_id", "left_anti")
         pending = materialize(pending)
-        records = materialize(deliveries.split_cells(landing.records(pending)))
+        records = materialize(landing.records(pending))
         verdicts = materialize(deliveries.judge_files(pending, records, self.layouts))
         outcomes = verdicts.groupBy("dataset", "status").count().collect()
         if not outcomes:
@@ -115,6 +115,7 @@ class RawLayer:
         }
         layouts = loadable.select("file_id", "n_rows", "positions")
         rows = join_summary(records.where("NOT is_header"), layouts, ["file_id"])
+        rows = rows.select("file_id", "positions", *named(cells=csv_text.cells("record")))
         return self.tables[dataset].stage(rows.select("file_id", *named(**columns)))
 
 
@@ -145,8 +146,8 @@ def first_headers(landing: Landing, chosen: DataFrame) -> Layouts:
     """Per dataset, the names in the first folder's file, then any standard ones that it lacks."""
     present = chosen.where("file_id IS NOT NULL")
     firsts = present.groupBy("dataset").agg(*named(file_id="min_by(file_id, folder)"))
-    headers = deliveries.split_cells(landing.headers(firsts)).join(firsts, "file_id")
-    found = headers.selectExpr("dataset", deliveries.header_names("cells")).dropna().collect()
+    headers = landing.headers(firsts).join(firsts, "file_id")
+    found = headers.selectExpr("dataset", deliveries.header_names("record")).dropna().collect()
     return {
         dataset: list(dict.fromkeys([*filter(None, names), *DELIVERED_COLUMNS[dataset]]))
         for dataset, names in found

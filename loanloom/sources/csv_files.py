@@ -32,8 +32,8 @@ def read_records(spark: SparkSession, paths: Sequence[str], file_id: str) -> Dat
     needs_order = "has_spans OR xxhash64(text) = first_hash"
     plain = lines.where(f"NOT ({needs_order})").selectExpr("file_id", "false", "text")
     cut_off = outlines.where("ends_in_half_a_break").selectExpr("file_id", "false", _BROKEN_RECORD)
-    records = _records_in_order(lines.where(needs_order)).union(plain).union(cut_off)
-    return records.where("record != ''")
+    ordered = _records_in_order(lines.where(needs_order))
+    return ordered.union(plain).union(cut_off).where("record != ''")
 
 
 def _read_lines(spark: SparkSession, paths: Sequence[str], file_id: str) -> DataFrame:
@@ -85,7 +85,7 @@ def _outline_files(lines: DataFrame) -> DataFrame:
 
 def _records_in_order(lines: DataFrame) -> DataFrame:
     """Mark each file's first record, and join the lines from an opening toggle to the next."""
-    lines = lines.select("file_id", "block", "line_no", "text", "ends_in_cr", "toggle")
+    lines = materialize(lines.select("file_id", "block", "line_no", "text", "ends_in_cr", "toggle"))
     counts = {"toggles": "toggle", "filled": "int(text != '')", "place": "1"}
     counted = running_totals(lines, ["block", "line_no"], counts, ["file_id"]).select(
         "file_id",

@@ -10,6 +10,7 @@ import re
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions import csv_text
@@ -105,7 +106,7 @@ def open_landing(spark: SparkSession, path: str) -> Landing:
         return ArchiveLanding(spark.read.schema(LANDING_FILES.ddl).parquet(escape_glob(path)))
     # Unlike a scan, the listing includes files of length zero.
     listing = spark.read.text(escape_glob(path), recursiveFileLookup=True).inputFiles()
-    entries = spark.createDataFrame([(uri,) for uri in listing], "uri string")
+    entries = spark.createDataFrame(pa.table({"uri": pa.array(listing, pa.string())}))
     return FolderLanding(entries, location.uri())
 
 

@@ -97,6 +97,9 @@ def test_records_and_cells_agree_with_a_character_by_character_reader(spark, fil
     parse = f"transform({csv_text.records('x')}, record -> {csv_text.cells('record')})"
     for text, records in zip(files, evaluate(spark, parse, files)):
         assert (None if None in records else records) == brute_force.parse_csv(text), repr(text)
+    counted_alike = f"{csv_text.cell_count('record')} <=> array_size({csv_text.cells('record')})"
+    all_alike = f"forall({csv_text.records('x')}, record -> {counted_alike})"
+    assert all(evaluate(spark, all_alike, files))
 
 
 def test_very_long_cells_are_read_whole(spark):

@@ -82,13 +82,26 @@ def test_salting_does_not_change_a_join(lopsided, monkeypatch, how, nulls_match)
 
 @pytest.mark.parametrize("payload", ["id", "0"], ids=["different rows", "exact copies"])
 def test_salting_shares_a_hot_key_among_tasks(spread, payload):
-    rows = spread.range(0, 60_000, 1, 40).selectExpr("1L AS owner", f"{payload} AS payload")
+    rows = spread.range(0, 60_000, 1, 1).selectExpr("1L AS owner", f"{payload} AS payload")
     rows = rows.checkpoint()
     lookup = spread.range(10).groupBy(F.col("id").alias("owner")).count()
     assert largest_share(HotKeys(["owner"]).join(rows, lookup)) == 1
     assert largest_share(HotKeys.find(rows, "owner").join(rows, lookup)) < 0.6
 
 
+def test_a_retry_that_sees_the_rows_in_another_order_salts_them_alike(spread):
+    rows = spread.range(0, 60_000, 1, 1).selectExpr("id", "id div 59000 AS owner", "id % 5 AS kind")
+    lookup, hot = spread.range(2).toDF("owner"), HotKeys.find(rows, "owner")
+    assert hot.hashes
+    first, retry = (
+        hot.join(rows.sortWithinPartitions(order).drop("id").checkpoint(), lookup)
+        .groupBy(F.spark_partition_id(), "owner", "kind")
+        .count()
+        for order in ("id", F.hash("id"))
+    )
+    assert_same_rows(first.collect(), retry.collect())
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(102, True), (101, False)])
 def test_a_summary_is_broadcast_only_while_it_is_small(lopsided, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
