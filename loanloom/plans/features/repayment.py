@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from loanloom.functions.sql_text import array_of, named
-from loanloom.operators.id_filter import IdFilter
 from loanloom.plans.warehouse.typed_rows import TypingRules, typed_payments
 from loanloom.schemas import PAY_FEATURES, TableSpec
 from loanloom.sources.storage import materialize
@@ -67,8 +66,7 @@ def refresh(table: Table, new_payments: DataFrame, label: str) -> None:
     if table.has(label):
         return
     changes = materialize(mergeable_features(new_payments))
-    nearby = IdFilter(changes, "loan_id").candidates(table.read())
-    touched = nearby.join(changes, "loan_id", "left_semi")
+    touched = table.read_for(changes).join(changes, "loan_id", "left_semi")
     table.upsert(merge_features(touched.unionByName(changes)), label)
 
 

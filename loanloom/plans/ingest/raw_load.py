@@ -69,11 +69,11 @@ class RawLayer:
         logged = self.file_log.read()
         pending = files.where("file_id IS NOT NULL").join(logged, "file_id", "left_anti")
         pending = materialize(pending)
+        if pending.isEmpty():
+            return None
         records = materialize(landing.records(pending))
         verdicts = materialize(deliveries.judge_files(pending, records, self.layouts))
         outcomes = verdicts.groupBy("dataset", "status").count().collect()
-        if not outcomes:
-            return None
         for dataset, status, n_files in outcomes:
             level = logging.INFO if status == "loaded" else logging.WARNING
             log.log(level, "%s: %d files %s (see %s)", dataset, n_files, status, self.file_log.name)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions import risk
 from loanloom.functions.sql_text import named
-from loanloom.operators.id_filter import IdFilter
 from loanloom.plans.ingest.raw_load import load_raw
 from loanloom.plans.modelling.scorecard import Scorecard
 from loanloom.plans.modelling.training import train
@@ -64,7 +63,7 @@ def score_new_loans(
     dataset = views.MODEL_DATASET.over(
         warehouse,
         loans=loans,
-        clients=IdFilter(loans, "client_id").candidates(warehouse.read(CLIENTS)),
+        clients=warehouse.table(CLIENTS).read_for(loans),
         payments=warehouse.table(PAYMENTS).appended(since=load_id),
     )
     scored = materialize(

@@ -85,8 +85,9 @@ class Load:
         elif spec == self.quarantine:
             rows = applications.rejects(self._typed_applications(), screening.result())
         else:
-            offered = self._offered_to(spec, screening.result())
-            rows = applications.absent_from(offered, self.warehouse.read(spec), spec)
+            screened = screening.result()
+            stored = self.warehouse.table(spec).read_for(screened)
+            rows = applications.absent_from(self._offered_to(spec, screened), stored, spec)
         return self.warehouse.stage(spec, rows)
 
     def _typed_applications(self) -> DataFrame:
@@ -99,7 +100,8 @@ class Load:
 
     def _new_payments(self, screening: Future[DataFrame]) -> DataFrame:
         """The delivery is looked over while the applications are still being screened."""
-        delivery = Delivery(typed_payments(self.raw_payments, self.rules.typing))
-        stored = self.warehouse.read(PAYMENTS)
-        loans = applications.loan_ids_after_load(screening.result(), self.warehouse.read(LOANS))
-        return with_payment_ids(delivery.new_payments(loans, stored, self.rules.matching), stored)
+        typed = typed_payments(self.raw_payments, self.rules.typing)
+        delivery = Delivery(typed, self.rules.matching)
+        stored, loans = self.warehouse.read(PAYMENTS), delivery.relevant(self.warehouse.read(LOANS))
+        loans = applications.loan_ids_after_load(screening.result(), loans)
+        return with_payment_ids(delivery.new_payments(loans, stored), stored)

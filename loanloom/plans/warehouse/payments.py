@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import any_null
 from loanloom.operators.concurrency import side_by_side
@@ -13,7 +14,10 @@ from loanloom.operators.id_filter import IdFilter
 from loanloom.operators.skew import HotKeys
 from loanloom.schemas import PAYMENT_MATCH_KEY, PAYMENT_VALUES
 
-HAS_NULL_KEY = any_null(PAYMENT_MATCH_KEY[1:])
+_NULLABLE_KEY = PAYMENT_MATCH_KEY[1:]
+_BEYOND_INT = 2**32
+
+HAS_NULL_KEY = any_null(_NULLABLE_KEY)
 
 
 @dataclass(frozen=True)
@@ -38,35 +42,40 @@ class Delivery:
     before any shuffle. Pooled accounts and mass copies of one payment are salted.
     """
 
-    def __init__(self, payments: DataFrame):
-        self.payments = payments
+    def __init__(self, payments: DataFrame, rules: MatchRules = MatchRules()):
+        self.payments, self.rules = payments, rules
         self._own_loans, (self._by_loan, self._by_key) = side_by_side(
             payments.sparkSession,
             lambda: IdFilter(payments, "loan_id"),
-            lambda: HotKeys.find_each(payments, ["loan_id"], PAYMENT_MATCH_KEY),
+            lambda: HotKeys.find_each(self._comparable(payments), ["loan_id"], PAYMENT_MATCH_KEY),
         )
 
-    def new_payments(
-        self, loans: DataFrame, stored: DataFrame, rules: MatchRules = MatchRules()
-    ) -> DataFrame:
+    def new_payments(self, loans: DataFrame, stored: DataFrame) -> DataFrame:
         """The payments of known loans whose match key is not stored yet.
 
         Loans are joined last. That shuffle leaves each loan's payments next to each other in the
         written files, where the feature view can total them before it shuffles.
         """
-        new = self.payments.select(*PAYMENT_VALUES)
-        new = self._by_key.join(new, self._stored_keys(stored), "left_anti", rules.nulls_match)
-        if rules.collapse_repeats:
-            new = new.distinct()
-        return self._by_loan.join(new, self._loan_ids(loans), "left_semi")
+        return self.with_loan(self.not_stored(self.payments, stored), loans)
+
+    def not_stored(self, some: DataFrame, stored: DataFrame) -> DataFrame:
+        """Those of ``some`` of the delivered payments whose match key no stored payment has."""
+        offered = self._comparable(some.select(*PAYMENT_VALUES))
+        new = self._by_key.join(offered, self._stored_keys(stored), "left_anti")
+        return self._restored(new.distinct() if self.rules.collapse_repeats else new)
 
-    def without_loan(self, loans: DataFrame) -> DataFrame:
-        """The payments whose id is null or not among the loans."""
-        return self._by_loan.join(self.payments, self._loan_ids(loans), "left_anti")
+    def with_loan(self, some: DataFrame, loans: DataFrame) -> DataFrame:
+        """Those of ``some`` of the delivered payments whose id is among the loans."""
+        return self._by_loan.join(some, self._loan_ids(loans), "left_semi")
+
+    def without_loan(self, some: DataFrame, loans: DataFrame) -> DataFrame:
+        """The opposite of ``with_loan``; it includes the payments without an id."""
+        return self._by_loan.join(some, self._loan_ids(loans), "left_anti")
 
     def marked(self, loans: DataFrame, stored: DataFrame) -> DataFrame:
         """All payments, with whether their loan ``is_known`` and their match key ``is_stored``."""
-        marked = self._by_key.mark(self.payments, self._stored_keys(stored), "is_stored")
+        offered = self._comparable(self.payments)
+        marked = self._restored(self._by_key.mark(offered, self._stored_keys(stored), "is_stored"))
         return self._by_loan.mark(marked, self._loan_ids(loans), "is_known")
 
     def relevant(self, rows: DataFrame) -> DataFrame:
@@ -77,7 +86,20 @@ class Delivery:
         return self.relevant(loans).select("loan_id")
 
     def _stored_keys(self, stored: DataFrame) -> DataFrame:
-        return self.relevant(stored).select(*PAYMENT_MATCH_KEY).distinct()
+        return self._comparable(self.relevant(stored).select(*PAYMENT_MATCH_KEY)).distinct()
+
+    def _comparable(self, rows: DataFrame) -> DataFrame:
+        """Where nulls match, give them a value.
+
+        A null-safe join would do as well, but Spark partitions for it in a way of its own, and
+        would shuffle both sides again for making them distinct.
+        """
+        filled = {name: F.expr(f"coalesce({name}, {_BEYOND_INT})") for name in _NULLABLE_KEY}
+        return rows.withColumns(filled) if self.rules.nulls_match else rows
+
+    def _restored(self, rows: DataFrame) -> DataFrame:
+        as_ints = {name: F.expr(f"int(nullif({name}, {_BEYOND_INT}))") for name in _NULLABLE_KEY}
+        return rows.withColumns(as_ints) if self.rules.nulls_match else rows
 
 
 def with_payment_ids(payments: DataFrame, stored: DataFrame) -> DataFrame:

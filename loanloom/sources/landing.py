@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions import csv_text
 from loanloom.functions.sql_text import named
+from loanloom.operators.id_filter import IdFilter
 from loanloom.schemas import LANDING_FILES
 from loanloom.sources.csv_files import read_records
 from loanloom.sources.storage import Location, escape_glob
@@ -35,23 +36,24 @@ class ArchiveLanding:
 
     def headers(self, files: DataFrame) -> DataFrame:
         """The first ``record`` of each of these files."""
-        header = csv_text.first_record("file_text")
-        return self._texts(files).selectExpr("file_id", f"{header} AS record")
+        firsts = self.entries.select("file_id", *named(record=csv_text.first_record("file_text")))
+        return firsts.join(files.select("file_id"), "file_id")
 
     def records(self, files: DataFrame) -> DataFrame:
-        """A large file's records are dealt out in chunks, so that many tasks parse them."""
+        """All records of these files, and perhaps of others: an exact join would move all text.
+
+        A large file's records are dealt out in chunks, so that many tasks parse them.
+        """
         split = f"posexplode({csv_text.records('file_text')}) AS (position, record)"
         return (
-            self._texts(files)
+            IdFilter(files, "file_id")
+            .candidates(self.entries)
             .selectExpr("file_id", split)
             .selectExpr("*", f"position div {_RECORDS_PER_CHUNK} AS chunk")
             .repartition("file_id", "chunk")
             .selectExpr("file_id", "position = 0 AS is_header", "record")
         )
 
-    def _texts(self, files: DataFrame) -> DataFrame:
-        return self.entries.join(files.select("file_id"), "file_id", "left_semi")
-
 
 @dataclass(frozen=True)
 class FolderLanding:

@@ -13,6 +13,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.sql_text import identifier, literal
+from loanloom.operators.id_filter import IdFilter
 from loanloom.schemas import TableSpec
 from loanloom.sources.ledger import Entry, Ledger
 from loanloom.sources.storage import escape_glob, unique_name
@@ -38,7 +39,8 @@ class Table:
         entries = self.ledger.entries() or [self.ledger.add(CREATE, "", adopt, spec.columns)]
         self.columns = dict(entries[0].details)
         self._ddl = ", ".join(f"{identifier(name)} {kind}" for name, kind in self.columns.items())
-        self._n_published = 0
+        self._names = ", ".join(map(identifier, self.columns))
+        self._n_published, self._all_versions, self._has_upserts = 0, "", False
         self._publishing = Lock()
         self._publish()
 
@@ -47,6 +49,16 @@ class Table:
         self._publish()
         return self.spark.table(self.name)
 
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """The committed rows that have the key of one of these rows, and possibly some more.
+
+        The rest is dropped before upserts are resolved, so a small change to a large table does
+        not shuffle all of it.
+        """
+        self._publish()
+        versions = IdFilter(rows, self.spec.key).candidates(self.spark.sql(self._all_versions))
+        return self.spark.sql(self._current_rows("{versions}"), versions=versions)
+
     @property
     def version(self) -> int:
         """The number of the last commit; 0 for a table that has only been created."""
@@ -136,26 +148,33 @@ class Table:
         """Bring the catalog up to date with the ledger."""
         with self._publishing:
             live = self._live()
-            if live[-1].number >= self._n_published:
-                self._replace_view(live)
-                self._n_published = live[-1].number + 1
+            if live[-1].number < self._n_published:
+                return
+            self._all_versions = self._attach(live)
+            self._has_upserts = UPSERT in [entry.action for entry in live if entry.folder][1:]
+            current = self._current_rows(f"({self._all_versions})")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {current}")
+            self._n_published = live[-1].number + 1
+
+    def _current_rows(self, versions: str) -> str:
+        """The query that picks, from rows with a ``commit_no``, each upserted key's last one."""
+        if self._has_upserts:
+            age = f"row_number() OVER (PARTITION BY {self.spec.key} ORDER BY commit_no DESC)"
+            versions = f"(SELECT *, {age} AS _age FROM {versions}) WHERE _age = 1"
+        return f"SELECT {self._names} FROM {versions}"
 
-    def _replace_view(self, live: list[Entry]) -> None:
-        """Point the table's name at its live commits; of upserted keys, the last row counts."""
-        names = ", ".join(map(identifier, self.columns))
+    def _attach(self, live: list[Entry]) -> str:
+        """Make the commits known to the catalog; return the query for all their rows."""
         parts = []
         if live[0].action == CREATE and live[0].folder:
-            parts.append(f"SELECT {names}, 0 AS commit_no FROM {self._attach_adopted(live[0])}")
+            adopted = self._attach_adopted(live[0])
+            parts.append(f"SELECT {self._names}, 0 AS commit_no FROM {adopted}")
         if live[-1].action != CREATE or not parts:
             parts.append(
-                f"SELECT {names}, commit_no FROM {self._attach_commits(live)}"
+                f"SELECT {self._names}, commit_no FROM {self._attach_commits(live)}"
                 f" WHERE commit_no BETWEEN {live[0].number} AND {live[-1].number}"
             )
-        rows = " UNION ALL ".join(parts)
-        if any(entry.action == UPSERT for entry in [e for e in live if e.folder][1:]):
-            age = f"row_number() OVER (PARTITION BY {self.spec.key} ORDER BY commit_no DESC)"
-            rows = f"SELECT * FROM (SELECT *, {age} AS _age FROM ({rows})) WHERE _age = 1"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {names} FROM ({rows})")
+        return " UNION ALL ".join(parts)
 
     def _attach_adopted(self, creation: Entry) -> str:
         table = f"{self.name}__adopted"

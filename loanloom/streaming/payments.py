@@ -40,8 +40,6 @@ WAITING = replace(RELEASED, name="waiting_payments")
 APPLICATIONS_SEEN = TableSpec("dwh", "applications_seen", {"loan_id": "bigint", "batch_no": "int"})
 PAYMENTS_WITHOUT_LOAN = "payments_without_loan"
 
-_NULLS_MATCH = MatchRules(nulls_match=True)
-
 
 def load_payments(runner: StreamRunner, raw_payments: DataFrame) -> DataFrame:
     """Append each distinct payment of a stored loan once; return what the stream has appended.
@@ -54,11 +52,13 @@ def load_payments(runner: StreamRunner, raw_payments: DataFrame) -> DataFrame:
     table = warehouse.table(PAYMENTS)
 
     def append(batch: DataFrame, label: str) -> None:
-        delivery, loans = Delivery(typed_payments(batch)), warehouse.read(LOANS)
-        stored = table.marked(f"{name}/", "is_own")
-        offered = delivery.new_payments(loans, stored.where("NOT is_own"), _NULLS_MATCH)
+        delivery = Delivery(typed_payments(batch), MatchRules(nulls_match=True))
+        loans, stored = warehouse.read(LOANS), table.marked(f"{name}/", "is_own")
+        known = delivery.with_loan(delivery.payments.select(*PAYMENT_VALUES), loans)
+        offered = delivery.not_stored(known, stored.where("NOT is_own"))
         new = _distinct_except(offered, delivery.relevant(stored.where("is_own")))
-        unknown = delivery.without_loan(loans).select(*batch.columns)
+        as_delivered = delivery.payments.select(*batch.columns, "loan_id")
+        unknown = delivery.without_loan(as_delivered, loans).drop("loan_id")
         side_by_side(
             warehouse.spark,
             lambda: warehouse.quarantine(PAYMENTS_WITHOUT_LOAN, unknown, label),

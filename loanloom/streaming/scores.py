@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from loanloom.functions import risk
 from loanloom.functions.conversions import finite
 from loanloom.functions.sql_text import named
-from loanloom.operators.id_filter import IdFilter
 from loanloom.plans.modelling.scorecard import Scorecard
 from loanloom.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SCORES, TableSpec
 from loanloom.sources.storage import cached
@@ -48,7 +47,7 @@ def answer_requests(runner: StreamRunner, requests: DataFrame) -> DataFrame:
 
     def append_unanswered(batch: DataFrame, label: str) -> None:
         with cached(batch.dropDuplicates(["request_id"])) as distinct:
-            answered = IdFilter(distinct, "request_id").candidates(table.read())
+            answered = table.read_for(distinct)
             table.append(distinct.join(answered, "request_id", "left_anti"), label)
 
     runner.run(Sink(DECISIONS.name, answers, append_unanswered))
@@ -69,7 +68,7 @@ def upsert_scores(runner: StreamRunner, uploads: DataFrame) -> DataFrame:
         warehouse.quarantine(UNUSABLE_SCORES, batch.where(f"NOT {risk.IS_USABLE_UPLOAD}"), label)
         usable = batch.where(risk.IS_USABLE_UPLOAD)
         with cached(usable.groupBy("loan_id").agg(*named(offered=f"max({version})"))) as offers:
-            staged = IdFilter(offers, "loan_id").candidates(table.read())
+            staged = table.read_for(offers)
             both = offers.join(staged.select("loan_id", *named(staged=version)), "loan_id", "left")
             newer = both.where("staged IS NULL OR offered > staged")
             table.upsert(newer.select("loan_id", "offered.*"), label)

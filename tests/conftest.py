@@ -2,19 +2,10 @@ from __future__ import annotations
 
 import pytest
 
-from loanloom.operators import id_filter, skew
 from loanloom.session import build_session
 from loanloom.sources.warehouse import Warehouse
 from tests import awkward_tables
-from tests.support import settings
-
-# Small inputs would otherwise be broadcast or merged into one partition, and so never reach the
-# code that deals with many.
-SPREAD_OUT = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "4",
-}
+from tests.support import SPREAD_OUT, settings
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +14,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
@@ -43,16 +34,6 @@ def spread(spark):
         yield spark
 
 
-@pytest.fixture
-def strained(spread, monkeypatch):
-    """Like ``spread``, with limits so low that a dozen rows are a hot key and bitmaps overflow."""
-    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
-    monkeypatch.setattr(id_filter, "MAX_WORDS", 3)
-    return spread
-
-
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.trial(spark)

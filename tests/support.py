@@ -14,9 +14,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom import plain_sql
+from loanloom.operators import id_filter, skew
 from loanloom.schemas import MONEY, TableSpec
 from loanloom.sources.extract import Extract
 
@@ -24,6 +26,14 @@ Rows = Iterable[Mapping | tuple]
 
 NOON = datetime(2025, 3, 3, 12)
 
+# Small inputs would otherwise be broadcast or merged into one partition, and so never reach the
+# code that deals with many.
+SPREAD_OUT = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "4",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -50,6 +60,23 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def as_if_large_and_skewed(spark: SparkSession) -> Iterator[None]:
+    """Plan as for large inputs, with limits at which a dozen rows are hot and bitmaps overflow."""
+    with settings(spark, SPREAD_OUT), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "SAMPLE_SHARE", 1.0)
+        patch.setattr(skew, "HOT_KEY_ROWS", 12)
+        patch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
+        patch.setattr(id_filter, "MAX_WORDS", 3)
+        yield
+
+
+def selected_names(request: pytest.FixtureRequest) -> list[str]:
+    """The ``name`` parameters of those tests in this run that use the requesting fixture."""
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    return sorted({item.callspec.params["name"] for item in users})
+
+
 def column(rows: DataFrame, name: str) -> list:
     """A column's values in ascending order, nulls first."""
     return [row[0] for row in rows.select(name).orderBy(name).collect()]

@@ -9,7 +9,7 @@ from loanloom.sources.extract import Extract
 from loanloom.sources.storage import Location, materialize, shared_folder, unique_name
 from loanloom.sources.tables import TableGroup
 from loanloom.sources.warehouse import Warehouse
-from tests.support import Stopped, column, frame, settings, stop, write_table
+from tests.support import Stopped, column, frame, physical_plan, settings, stop, write_table
 
 NOTES = TableSpec("dwh", "notes", {"id": "bigint", "text": "string"}, key="id")
 
@@ -51,6 +51,16 @@ def test_upserts_supersede_by_key_and_are_compacted(spark, warehouse, monkeypatc
     assert len(table.superseded_folders()) == 3
 
 
+def test_reading_for_a_few_keys_drops_the_others_before_any_shuffle(spark, warehouse):
+    table = warehouse.table(NOTES)
+    table.upsert(notes(spark, (1, "a"), (2, "b"), (3, "c")), "first")
+    table.upsert(notes(spark, (2, "d")), "second")
+    rows = table.read_for(notes(spark, (2,), (3,), (4,)))
+    plan = physical_plan(rows)
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    assert column(rows, "text") == ["c", "d"]
+
+
 def test_another_catalog_finds_everything_in_the_folder(spark, tmp_path):
     write_table(tmp_path, CLIENTS, [(1,)])
     root = str(tmp_path / "a warehouse's folder")
