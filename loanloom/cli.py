@@ -21,7 +21,7 @@ from loanloom.plans.warehouse.migrate import import_tables
 from loanloom.plans.warehouse.typed_rows import TypingRules, typed_applications, typed_payments
 from loanloom.schemas import APPLICATION_FEED, PAYMENT_FEED, SCORE_REQUESTS, SCORE_UPLOADS, SCORES
 from loanloom.session import build_session
-from loanloom.sources.database import URL_SETTING, Database
+from loanloom.sources.database import Database
 from loanloom.sources.extract import Extract
 from loanloom.sources.warehouse import PREFIX_SETTING, Warehouse
 from loanloom.streaming import intake, payments, scores
@@ -107,12 +107,12 @@ def _publish(args: Namespace) -> None:
 
 def _sync_scores(args: Namespace) -> None:
     """Copy the staged scores to the database that spark.loanloom.database.url names."""
-    _database().replace_scores(_warehouse(args).read(SCORES), args.table)
+    Database.from_settings(_spark()).replace_scores(_warehouse(args).read(SCORES), args.table)
 
 
 def _import_database(args: Namespace) -> None:
     """Take over clients, loans and payments from the database at spark.loanloom.database.url."""
-    import_tables(_database(), args.schema, _warehouse(args))
+    import_tables(Database.from_settings(_spark()), args.schema, _warehouse(args))
 
 
 def _watch(args: Namespace) -> None:
@@ -193,10 +193,5 @@ def _feeds(args: Namespace) -> Extract:
     return Extract(_spark(), args.feeds)
 
 
-def _database() -> Database:
-    spark = _spark()
-    return Database(spark, spark.conf.get(URL_SETTING))
-
-
 def _typing(args: Namespace) -> TypingRules:
     return TypingRules(args.whole_floats, args.collation)

@@ -1,8 +1,8 @@
 """Many L2-penalised logistic regressions, fitted together by Newton's method.
 
 Spark ML fits one model at a time and reads the rows once per L-BFGS step. Credit models are
-narrow, so a task can afford to return curvature along with the gradient. Fewer than ten passes
-then reach the minimum, and all folds, penalties or products share those passes.
+narrow, so a task can afford to return curvature along with the gradient. Five to ten passes
+then usually reach the minimum, and all folds, penalties or products share those passes.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def minimise(
     encoders: Mapping[int, BatchEncoder],
     max_iterations: int = MAX_ITERATIONS,
 ) -> dict[Problem, Solution]:
-    """Solve each problem. Rows have a ``sample``, a ``label`` from 0 to 1 and the features.
+    """Solve each problem. Rows have features, a ``label`` from 0 to 1 and their ``samples``.
 
     ``encoders`` has each sample's way of turning features into inputs. The rows are cached with
     their lineage, so a lost executor costs only the recomputation of its partitions.
@@ -101,7 +101,8 @@ def _sum_over_rows(
 
     def measure(x: np.ndarray, y: np.ndarray, weights: np.ndarray, say: np.ndarray) -> np.ndarray:
         log_odds = x @ weights
-        loss_if_0, loss_if_1 = np.logaddexp(0, log_odds), np.logaddexp(0, -log_odds)
+        loss_if_0 = np.logaddexp(0, log_odds)
+        loss_if_1 = loss_if_0 - log_odds
         loss = say @ (y * loss_if_1 + (1 - y) * loss_if_0)
         gradient = (say * (np.exp(-loss_if_1) - y)) @ x
         scaled = x * np.sqrt(say * np.exp(-loss_if_0 - loss_if_1))[:, None]
@@ -110,9 +111,10 @@ def _sum_over_rows(
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)
         for batch in batches:
-            samples = batch["sample"].to_numpy()
+            samples = batch["samples"].flatten().to_numpy()
+            row_numbers = batch["samples"].value_parent_indices().to_numpy()
             for sample in by_sample.keys() & set(np.unique(samples)):
-                own = batch.filter(samples == sample)
+                own = batch.take(row_numbers[samples == sample])
                 x, y = encoders[sample](own), own["label"].to_numpy()
                 for number, weights, (weight_0, weight_1) in by_sample[sample]:
                     sums[number] += measure(x, y, weights, weight_0 + (weight_1 - weight_0) * y)

@@ -49,7 +49,7 @@ def header_names(record: str) -> str:
     return f"transform({csv_text.cells(record)}, name -> {csv_text.ascii_lower('name')})"
 
 
-def judge_files(files: DataFrame, records: DataFrame, layouts: Layouts) -> DataFrame:
+def check_files(files: DataFrame, records: DataFrame, layouts: Layouts) -> DataFrame:
     """Add each file's ``status``, its ``n_rows`` to load and its ``positions``.
 
     ``positions`` says for each column of the dataset's layout which cell fills it, or -1.

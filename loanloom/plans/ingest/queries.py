@@ -23,7 +23,7 @@ from loanloom.schemas import (
 )
 from loanloom.sources.extract import Extract
 from loanloom.sources.landing import open_landing
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.warehouse import Tables, Warehouse, open_tables
 
 
 def raw_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def raw_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     otherwise show up only as a worse model.
     """
     return _per_feed(
-        Extract(spark, data_dir),
+        open_tables(spark, data_dir),
         lambda raw, dataset: profiling.conversion_audit(raw, RAW_NUMBER_TYPES[dataset]),
     )
 
@@ -102,7 +102,7 @@ def approx_raw_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     A column that is suddenly empty or constant stands out against the other deliveries.
     """
     return _per_feed(
-        Extract(spark, data_dir),
+        open_tables(spark, data_dir),
         lambda raw, dataset: profiling.cardinality(raw, DELIVERED_COLUMNS[dataset]),
     )
 
@@ -113,7 +113,7 @@ def approx_heavy_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     These are pooled or runaway accounts, whose counts would dwarf those of real loans in the
     features. ``n_estimated`` comes from a sketch; ``n_batch`` is exact.
     """
-    return profiling.heavy_loans(typed_payments(Extract(spark, data_dir).read(PAYMENT_FEED)))
+    return profiling.heavy_loans(typed_payments(open_tables(spark, data_dir).read(PAYMENT_FEED)))
 
 
 def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     The model would give each a weight of its own. One row per column and spelling, with the most
     frequent one of its kind as ``preferred``.
     """
-    return profiling.spelling_variants(Extract(spark, data_dir).read(APPLICATION_FEED))
+    return profiling.spelling_variants(open_tables(spark, data_dir).read(APPLICATION_FEED))
 
 
 def _landing_path(spark: SparkSession, data_dir: str) -> str:
@@ -137,9 +137,9 @@ def _load_dataset(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame
     return layer.tables[dataset].read()
 
 
-def _per_feed(extract: Extract, profile: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def _per_feed(tables: Tables, profile: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     applications, payments = (
-        profile(extract.read(feed), feed.name).select(*named(dataset=literal(feed.name)), "*")
+        profile(tables.read(feed), feed.name).select(*named(dataset=literal(feed.name)), "*")
         for feed in (APPLICATION_FEED, PAYMENT_FEED)
     )
     return applications.unionByName(payments)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,7 +14,7 @@ from loanloom.operators.concurrency import background
 from loanloom.operators.skew import join_summary
 from loanloom.plans.ingest import deliveries
 from loanloom.plans.ingest.deliveries import Layouts
-from loanloom.schemas import DELIVERED_COLUMNS, TableSpec
+from loanloom.schemas import DELIVERED_COLUMNS, TableSpec, raw_table
 from loanloom.sources.landing import Landing, open_landing
 from loanloom.sources.storage import materialize
 from loanloom.sources.tables import TableGroup
@@ -36,12 +35,6 @@ FILE_LOG = TableSpec(
 )
 
 
-def raw_table(dataset: str, columns: Sequence[str] | None = None) -> TableSpec:
-    """A dataset's all-text table, with the standard columns unless others are given."""
-    text = dict.fromkeys(columns or DELIVERED_COLUMNS[dataset], "string")
-    return TableSpec("raw", dataset, {"file_id": "bigint", **text})
-
-
 @dataclass(frozen=True)
 class StagedFiles:
     """Folders that are written but not committed: the log's, and each dataset's rows."""
@@ -65,14 +58,14 @@ class RawLayer:
             self.commit(staged)
 
     def stage(self, landing: Landing, files: DataFrame) -> StagedFiles | None:
-        """Judge and write those of the files that the log lacks; None if there are none."""
+        """Check and write those of the files that the log lacks; None if there are none."""
         logged = self.file_log.read()
         pending = files.where("file_id IS NOT NULL").join(logged, "file_id", "left_anti")
         pending = materialize(pending)
         if pending.isEmpty():
             return None
         records = materialize(landing.records(pending))
-        verdicts = materialize(deliveries.judge_files(pending, records, self.layouts))
+        verdicts = materialize(deliveries.check_files(pending, records, self.layouts))
         outcomes = verdicts.groupBy("dataset", "status").count().collect()
         for dataset, status, n_files in outcomes:
             level = logging.INFO if status == "loaded" else logging.WARNING

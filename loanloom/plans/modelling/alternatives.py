@@ -36,8 +36,8 @@ def cross_validate(
 ) -> DataFrame:
     """Each fold's ROC-AUC under each C, learnt from the other folds in shared passes."""
     rows = labelled(dataset).select("*", *named(fold=f"int(pmod(loan_id, {n_folds}))"))
-    other_folds = f"explode(array_remove(sequence(0, {n_folds - 1}), fold))"
-    fits = fit_models(rows.select("*", *named(sample=other_folds)), Features.of(dataset), penalties)
+    other_folds = f"array_remove(sequence(0, {n_folds - 1}), fold) AS samples"
+    fits = fit_models(rows.selectExpr("*", other_folds), Features.of(dataset), penalties)
 
     trials = [(fold, c) for c in penalties for fold in range(n_folds)]
     cards = [fits[trial].model if trial in fits else Scorecard() for trial in trials]
@@ -83,7 +83,7 @@ def score_by_product(dataset: DataFrame, min_per_class: int = MIN_LOANS_PER_CLAS
     found = lookup([numbers], "product_type")
     rows = rows.selectExpr("*", f"nvl2(product_type, coalesce({found}, 0), {unnamed}) AS model")
 
-    samples = rows.select("*", *named(sample="explode(array_distinct(array(0, model)))"))
+    samples = rows.selectExpr("*", "array_distinct(array(0, model)) AS samples")
     fits = fit_models(samples, Features.of(dataset))
     cards = [fits[key].model for key in sorted(fits)]
     pd_score = scorecard.probability(cards, "model") if cards else "double(NULL)"

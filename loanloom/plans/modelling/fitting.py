@@ -62,7 +62,7 @@ def fit_model(
     rows: DataFrame, features: Features, c: float = 1.0, settings: FitSettings = FitSettings()
 ) -> Fit | None:
     """Fit the label ``defaulted``; None if the rows lack a class."""
-    one_sample = rows.selectExpr("*", "0 AS sample")
+    one_sample = rows.selectExpr("*", "array(0) AS samples")
     return fit_models(one_sample, features, [c], settings).get((0, c))
 
 
@@ -73,20 +73,22 @@ def fit_models(
     settings: FitSettings = FitSettings(),
     label: str = "defaulted",
 ) -> dict[tuple[int, float], Fit]:
-    """Fit a model for each ``sample`` (numbered from 0) and each inverse penalty C.
+    """Fit a model for each sample and each inverse penalty C.
 
-    Every sample learns its own encoding and class weights. One that lacks a class gets no model.
+    The array ``samples`` has the numbers of the samples that a row belongs to. Every sample learns
+    its own encoding and class weights. One that lacks a class gets no model.
     """
     rows = rows.selectExpr(
-        "sample",
+        "samples",
         f"double({label}) AS label",
         *(f"{finite(name)} AS {name}" for name in features.numeric),
         *(f"string({name}) AS {name}" for name in features.categorical),
     )
+    by_sample = rows.selectExpr("*", "explode(samples) AS sample")
     encodings, balancing = side_by_side(
         rows.sparkSession,
-        lambda: learn_encodings(rows, features, settings.missing_category),
-        lambda: _balancing_weights(rows),
+        lambda: learn_encodings(by_sample, features, settings.missing_category),
+        lambda: _balancing_weights(by_sample),
     )
     problems = [
         Problem(sample, len(encodings[sample].terms), c, weights if settings.balanced else (1, 1))
@@ -99,7 +101,7 @@ def fit_models(
     fits = {}
     for problem in problems:
         encoding = encodings[problem.sample]
-        solution = solutions.get(problem) or _fit_wide(rows, encoding, problem, settings)
+        solution = solutions.get(problem) or _fit_wide(by_sample, encoding, problem, settings)
         # Both ways fit centred inputs, whereas the model is stated for uncentred ones.
         intercept, weights = solution.weights[0], solution.weights[1:]
         model = encoding.with_weights(intercept - encoding.centre @ weights, weights)

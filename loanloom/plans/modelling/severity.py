@@ -62,6 +62,7 @@ def modelled_expected_loss(
         realised_severity(loans, payments)
         .join(clients, "client_id", "left")
         .selectExpr("*", "posexplode(array(lost_share, exposed_share)) AS (sample, share)")
+        .selectExpr("*", "array(sample) AS samples")
         .where("share IS NOT NULL")
     )
     fits = fit_models(history, APPLICATION_FEATURES, [1.0], FitSettings(balanced=False), "share")

@@ -66,7 +66,7 @@ def scores_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     ``spark.loanloom.database.url``. A session that runs in one process may leave that unset and
     gets an embedded database, which no other process can see.
     """
-    scores, database = open_tables(spark, data_dir).read(SCORES), Database.from_settings(spark)
+    scores, database = open_tables(spark, data_dir).read(SCORES), Database.for_trial(spark)
     database.replace_scores(scores, SCORES.name)
     database.replace_scores(scores, SCORES.name)
     return database.read(SCORES.name, SCORES.key, database.even_cuts(scores, SCORES.key))

@@ -9,28 +9,33 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.sql_text import as_rows, literal, money_total, named, total
 from loanloom.operators.id_filter import bit_of, word_of
-from loanloom.operators.skew import HotKeys
+from loanloom.operators.skew import HotKeys, join_summary
 from loanloom.plans.warehouse.payments import HAS_NULL_KEY, Delivery
 from loanloom.schemas import CLIENT_VALUES, LOAN_VALUES, PAYMENT_VALUES, TableSpec
+from loanloom.sources.storage import materialize
 
 
 def orphans(payments: DataFrame, screened: DataFrame, loans: DataFrame) -> DataFrame:
-    """The payments that have no loan even after the applications are in, with the ``reason``."""
-    ids = (
-        screened.select("loan_id", "accepted")
-        .union(loans.selectExpr("loan_id", "true"))
-        .groupBy("loan_id")
-        .agg(*named(is_loan="any(accepted)"))
+    """The payments that have no loan even after the applications are in, with the ``reason``.
+
+    The unknown ids are worked out first. They are usually few, and the payments then stay put.
+    """
+    per_id = _counts_by(
+        "loan_id",
+        payments.selectExpr("loan_id", "1 AS n_rows"),
+        screened.selectExpr("loan_id", "1 AS applications", "int(accepted) AS loans"),
+        loans.selectExpr("loan_id", "1 AS loans"),
+    )
+    unknown = materialize(
+        per_id.where("n_rows > 0 AND loans = 0").selectExpr(
+            "id AS loan_id", "n_rows", "applications"
+        )
     )
     reason = """CASE WHEN loan_id IS NULL THEN 'bad_id'
-                     WHEN is_loan IS NULL THEN 'no_application'
+                     WHEN applications = 0 THEN 'no_application'
                      ELSE 'application_rejected' END"""
-    return (
-        HotKeys.find(payments, "loan_id")
-        .join(payments, ids, "left")
-        .where("is_loan IS NOT TRUE")
-        .select(*payments.columns, *named(reason=reason))
-    )
+    orphaned = join_summary(payments, unknown, ["loan_id"], nulls_match=True)
+    return orphaned.select(*payments.columns, *named(reason=reason))
 
 
 def orphans_per_loan(orphaned: DataFrame) -> DataFrame:
@@ -180,6 +185,7 @@ def integrity(
 
 
 def _counts_by(key: str, *parts: DataFrame) -> DataFrame:
+    """One row per ``id``, with the sum of every other column that any of the parts has."""
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     counts = {name: total(name) for name in stacked.columns if name != key}
     return stacked.groupBy(*named(id=key)).agg(*named(**counts))

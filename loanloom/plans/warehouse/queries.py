@@ -16,8 +16,7 @@ from loanloom.plans.warehouse.build import Load, LoadRules
 from loanloom.plans.warehouse.payments import IDEMPOTENT
 from loanloom.plans.warehouse.typed_rows import typed_applications, typed_payments
 from loanloom.schemas import APPLICATION_FEED, CLIENTS, LOANS, PAYMENT_FEED, PAYMENTS, SCORES
-from loanloom.sources.extract import Extract
-from loanloom.sources.warehouse import Warehouse, open_tables, open_trial
+from loanloom.sources.warehouse import Tables, Warehouse, open_tables, open_trial
 
 FIRST_LOAD, SECOND_LOAD = "load-1", "load-2"
 
@@ -160,10 +159,10 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per batch and outcome. Rows and money add up to the feed's, so that they can be agreed
     with the source's own totals.
     """
-    extract = Extract(spark, data_dir)
-    screened = applications.screen(_applications(extract))
-    loans = applications.loan_ids_after_load(screened, extract.read(LOANS))
-    return audits.reconciliation(_payments(extract), loans, extract.read(PAYMENTS))
+    tables = open_tables(spark, data_dir)
+    screened = applications.screen(_applications(tables))
+    loans = applications.loan_ids_after_load(screened, tables.read(LOANS))
+    return audits.reconciliation(_payments(tables), loans, tables.read(PAYMENTS))
 
 
 def ignored_application_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,9 +171,8 @@ def ignored_application_changes(spark: SparkSession, data_dir: str) -> DataFrame
     One row per id, column and delivered value that differs from the stored one. Defaults that are
     reported late matter most, since the model goes on learning from the outdated label.
     """
-    extract = Extract(spark, data_dir)
-    stored = extract.read(CLIENTS), extract.read(LOANS)
-    return audits.ignored_changes(_applications(extract), *stored)
+    tables = open_tables(spark, data_dir)
+    return audits.ignored_changes(_applications(tables), tables.read(CLIENTS), tables.read(LOANS))
 
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,12 +226,12 @@ def _read_view(spark: SparkSession, data_dir: str, view: views.View) -> DataFram
     return view.read(Warehouse.trial(spark, tables))
 
 
-def _applications(extract: Extract) -> DataFrame:
-    return typed_applications(extract.read(APPLICATION_FEED))
+def _applications(tables: Tables) -> DataFrame:
+    return typed_applications(tables.read(APPLICATION_FEED))
 
 
-def _payments(extract: Extract) -> DataFrame:
-    return typed_payments(extract.read(PAYMENT_FEED))
+def _payments(tables: Tables) -> DataFrame:
+    return typed_payments(tables.read(PAYMENT_FEED))
 
 
 def _application_load(spark: SparkSession, data_dir: str) -> Load:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 MONEY = "decimal(18,2)"
@@ -60,7 +60,14 @@ DELIVERED_COLUMNS = {
 }
 
 
+def raw_table(dataset: str, columns: Sequence[str] | None = None) -> TableSpec:
+    """A dataset's all-text table, with the standard columns unless others are given."""
+    text = dict.fromkeys(columns or DELIVERED_COLUMNS[dataset], "string")
+    return TableSpec("raw", dataset, {"file_id": "bigint", **text})
+
+
 def _delivered(dataset: str) -> TableSpec:
+    """A dataset's rows as text, with the batch that brought each and the time of its sending."""
     text = dict.fromkeys(DELIVERED_COLUMNS[dataset], "string")
     return TableSpec("feed", dataset, {**text, "batch_no": "int", "sent_at": "timestamp_ntz"})
 

@@ -15,7 +15,8 @@ from loanloom.operators.constraints import enforce
 from loanloom.schemas import SCORES
 from loanloom.sources.storage import unique_name
 
-URL_SETTING = "spark.loanloom.database.url"
+SETTINGS = "spark.loanloom.database"
+URL_SETTING = f"{SETTINGS}.url"
 ROWS_PER_BATCH = 50_000
 
 
@@ -33,11 +34,19 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database:
-        """The database that the session names or, in a one-process session, an embedded one."""
-        if url := spark.conf.get(URL_SETTING, None):
-            return cls(spark, url)
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        """The database that the session names, with the user and password if it has those."""
+        url = spark.conf.get(URL_SETTING, None)
+        if not url:
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+        login = {name: spark.conf.get(f"{SETTINGS}.{name}", None) for name in ("user", "password")}
+        return cls(spark, url, {name: value for name, value in login.items() if value})
+
+    @classmethod
+    def for_trial(cls, spark: SparkSession) -> Database:
+        """The session's database or, if it has none and runs in one process, an embedded one."""
+        one_process = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+        if spark.conf.get(URL_SETTING, None) or not one_process:
+            return cls.from_settings(spark)
         spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
         return cls(spark, f"jdbc:derby:memory:loanloom_{unique_name()};create=true")
 

@@ -55,10 +55,14 @@ class Table:
         The rest is dropped before upserts are resolved, so a small change to a large table does
         not shuffle all of it.
         """
-        self._publish()
-        versions = IdFilter(rows, self.spec.key).candidates(self.spark.sql(self._all_versions))
+        versions = IdFilter(rows, self.spec.key).candidates(self.history())
         return self.spark.sql(self._current_rows("{versions}"), versions=versions)
 
+    def history(self) -> DataFrame:
+        """All rows written since the table was last replaced, each with its ``commit_no``."""
+        self._publish()
+        return self.spark.sql(self._all_versions)
+
     @property
     def version(self) -> int:
         """The number of the last commit; 0 for a table that has only been created."""

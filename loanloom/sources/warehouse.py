@@ -11,10 +11,21 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.functions.sql_text import literal
+from loanloom.functions.sql_text import literal, named
 from loanloom.operators.concurrency import background
 from loanloom.operators.constraints import enforce
-from loanloom.schemas import CLIENTS, LOANS, MODEL_TERMS, PAYMENTS, SCORES, TableSpec
+from loanloom.schemas import (
+    APPLICATION_FEED,
+    CLIENTS,
+    DELIVERED_COLUMNS,
+    LOANS,
+    MODEL_TERMS,
+    PAYMENT_FEED,
+    PAYMENTS,
+    SCORES,
+    TableSpec,
+    raw_table,
+)
 from loanloom.sources.extract import Extract
 from loanloom.sources.ledger import Ledger
 from loanloom.sources.storage import Location, shared_folder, unique_name
@@ -94,7 +105,14 @@ class Warehouse:
             return self._tables[name]
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """A table's committed rows."""
+        """A table's committed rows.
+
+        The raw tables stand in for the two delivered feeds, with each raw load as one batch.
+        """
+        if spec in (APPLICATION_FEED, PAYMENT_FEED):
+            rows = self.table(raw_table(spec.name)).history()
+            delivery = named(batch_no="commit_no", sent_at="CAST(NULL AS timestamp_ntz)")
+            return rows.select(*DELIVERED_COLUMNS[spec.name], *delivery)
         return self.table(spec).read()
 
     def define_view(self, name: str, sql: str) -> str:
@@ -169,7 +187,7 @@ Tables = Extract | Warehouse
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables that a report reads: a warehouse if the folder holds one, else an extract."""
-    if Location(spark, f"{folder}/dwh").exists():
+    if any(Location(spark, f"{folder}/{layer}").exists() for layer in ("raw", "dwh")):
         return Warehouse(spark, folder, spark.conf.get(PREFIX_SETTING, ""))
     return Extract(spark, folder)
 

@@ -4,9 +4,11 @@ import pytest
 
 from loanloom.plans.ingest.raw_load import load_raw
 from loanloom.plans.warehouse.incremental import build_from_raw
+from loanloom.plans.warehouse.queries import load_reconciliation
 from loanloom.schemas import LANDING_FILES, LOANS, PAYMENTS
 from loanloom.sources.extract import Extract
-from tests.support import NOON, Stopped, assert_same_rows, column, stop, write_table
+from loanloom.sources.warehouse import PREFIX_SETTING
+from tests.support import NOON, Stopped, assert_same_rows, column, settings, stop, write_table
 
 
 @pytest.fixture
@@ -52,6 +54,15 @@ def test_rows_that_arrive_during_a_stop_go_to_the_next_build(warehouse, deliver,
         assert column(warehouse.read(PAYMENTS), "loan_id") == loan_ids
 
 
+def test_reports_on_the_feeds_see_each_raw_load_as_a_batch(spark, warehouse, deliver):
+    deliver("monday", ["1,100"], ["1,10", "junk,5"])
+    deliver("tuesday", ["1,555"], ["1,20"])
+    with settings(spark, {PREFIX_SETTING: warehouse.prefix}):
+        report = load_reconciliation(spark, warehouse.root)
+    expected = [(1, "bad_id", 5), (1, "unknown_loan", 10), (2, "unknown_loan", 20)]
+    assert_same_rows(report.select("batch_no", "outcome", "paid_total").collect(), expected)
+
+
 def test_building_from_the_raw_tables_again_adds_nothing(warehouse, awkward):
     load_raw(f"{awkward}/landing_files.parquet", warehouse)
     first = build_from_raw(warehouse, "monday").collect()

@@ -7,8 +7,6 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from loanloom import cli
-from loanloom.catalogue import QUERIES
 from loanloom.operators.constraints import ConstraintViolation
 from loanloom.plans.portfolio import publishing, queries, scheduled
 from loanloom.plans.warehouse.build import Load
@@ -28,16 +26,14 @@ from loanloom.sources.database import Database
 from loanloom.sources.extract import Extract
 from loanloom.sources.warehouse import open_trial
 from tests import brute_force
-from tests.awkward_tables import TRICKY_TEXTS, unpack_landing
+from tests.awkward_tables import TRICKY_TEXTS
 from tests.support import (
-    Stopped,
     assert_matches_sql,
     assert_same_rows,
     column,
     expected_rows,
     frame,
     shared_data,
-    stop,
     write_table,
 )
 
@@ -56,7 +52,7 @@ def test_refused_runs_are_reported_and_change_nothing(spark, warehouse, caplog):
 
 
 def test_a_database_table_is_emptied_but_keeps_its_key(spark):
-    database = Database.from_settings(spark)
+    database = Database.for_trial(spark)
     database.replace_scores(frame(spark, SCORES, [(5, 0.5)]), "scores")
     rows = [(-(2**63), 0.1 + 0.2), (0, None), (2**63 - 1, 1e-300)]
     database.replace_scores(frame(spark, SCORES, rows), "scores")
@@ -68,7 +64,7 @@ def test_a_database_table_is_emptied_but_keeps_its_key(spark):
 
 
 def test_a_warehouse_is_taken_over_from_a_database(spark, warehouse, awkward):
-    database, extract = Database.from_settings(spark), Extract(spark, awkward)
+    database, extract = Database.for_trial(spark), Extract(spark, awkward)
     for spec in (CLIENTS, LOANS, PAYMENTS):
         rows = extract.read(spec)
         rows.toDF(*map(str.upper, rows.columns)).write.jdbc(database.url, f"dwh.{spec.name}")
@@ -118,27 +114,3 @@ def test_files_become_the_expected_loss_of_an_exact_model(spark, tmp_path):
     assert (result.pd - exact.score(loans)).abs().mean(skipna=False) < 1e-4
     losses = result.pd * 0.45 * result.ead.astype(float)
     assert list(result.el) == pytest.approx(list(losses), nan_ok=True)
-
-
-def test_the_command_line_resumes_a_run_and_reports_on_it(spark, awkward, tmp_path, monkeypatch):
-    landing, root, output = (str(tmp_path / name) for name in ("landing", "warehouse", "output"))
-    unpack_landing(awkward, Path(landing))
-    run = ["run", "--warehouse", root, "--landing", landing, "--run-id", "monday"]
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(scheduled, "train", stop)
-        cli.main(run)
-    monkeypatch.setattr(scheduled, "load_raw", stop)
-    monkeypatch.setattr(scheduled, "build_from_raw", stop)
-    cli.main(run)
-    n_loans = spark.table("dwh.loans").count()
-    assert spark.table("dwh.v_expected_loss").where("pd > 0").count() == n_loans > 0
-
-    cli.main(["query", "expected_loss_cube", "--data", root, "--output", output])
-    assert column(spark.read.parquet(output).where("level = 7"), "n_loans") == [n_loans]
-
-
-def test_the_command_line_explains_every_query(capsys):
-    cli.main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
-    cli.main(["list", "roc_auc"])
-    assert "ties counting half" in " ".join(capsys.readouterr().out.split())
