@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -46,7 +46,11 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "folder of deliveries, or a Parquet archive of them"},
     "--feeds": {"required": True, "help": "folder with the feeds as Parquet tables"},
     "--run-id": {"required": True, "help": "name of this run; give it again to resume"},
-    "--probe-headers": {"action": "store_true", "help": "shape new raw tables like their files"},
+    "--probe-headers": {
+        "action": BooleanOptionalAction,
+        "default": True,
+        "help": "give a new raw table all columns of its first file, not just the standard ones",
+    },
     "--whole-floats": {"action": "store_true", "help": "read day offsets written like -412.0"},
     "--collation": {"help": "compare texts under this collation, such as UTF8_LCASE_RTRIM"},
     "--strict": {"action": "store_true", "help": "refuse a load instead of quarantining rows"},

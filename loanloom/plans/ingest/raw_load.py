@@ -121,8 +121,8 @@ def load_raw(landing_path: str, warehouse: Warehouse, probe_headers: bool = Fals
     landing = open_landing(warehouse.spark, landing_path)
     chosen = deliveries.choose_files(landing.files())
     layouts = dict(DELIVERED_COLUMNS)
-    if probe_headers:
-        new = [dataset for dataset in layouts if not warehouse.has_table(raw_table(dataset))]
+    new = [dataset for dataset in layouts if not warehouse.has_table(raw_table(dataset))]
+    if probe_headers and new:
         layouts.update(first_headers(landing, chosen.where(chosen.dataset.isin(new))))
     layer = RawLayer(warehouse, layouts)
     layer.load(landing, chosen)
