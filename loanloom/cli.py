@@ -62,7 +62,7 @@ _OPTIONS = {
     "--schema": {"default": "dwh", "help": "schema of the tables in the database"},
     "--data": {"required": True, "help": "folder of Parquet tables, or a warehouse"},
     "--output": {"help": "new folder for the whole result as Parquet; otherwise show 20 rows"},
-    "stream": {"choices": list(_FEED_STREAMS)},
+    "stream": {"choices": list(_FEED_STREAMS), "help": "the stream to run"},
     "query": {"choices": list(QUERIES), "metavar": "QUERY", "help": "see the command 'list'"},
     "name": {"choices": list(QUERIES), "metavar": "NAME", "nargs": "?", "help": "explain this one"},
 }

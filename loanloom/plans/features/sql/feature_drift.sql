@@ -15,9 +15,9 @@ WITH sides AS (
     FROM bins
     WINDOW own AS (PARTITION BY feature)
 )
-SELECT feature, count(*) AS n_bins,
-       sum(if(bin IS NULL, n_old, 0))::BIGINT AS n_missing_baseline,
-       sum(if(bin IS NULL, n_new, 0))::BIGINT AS n_missing_requests,
-       sum((new_share - old_share) * ln(new_share / old_share)) AS psi
-FROM shares
+SELECT feature, count(n_old) AS n_bins,
+       coalesce(sum(n_old) FILTER (bin IS NULL), 0)::BIGINT AS n_missing_baseline,
+       coalesce(sum(n_new) FILTER (bin IS NULL), 0)::BIGINT AS n_missing_requests,
+       coalesce(sum((new_share - old_share) * ln(new_share / old_share)), 0) AS psi
+FROM feature_names LEFT JOIN shares USING (feature)
 GROUP BY feature

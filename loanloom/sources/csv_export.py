@@ -21,7 +21,8 @@ _DIALECT = {
 class CsvExport:
     """A folder whose current export is the part files in the subfolder ``current()``.
 
-    A new export replaces the last one only once it is complete, and deletes nothing.
+    A new export replaces the last one only once it is complete, and deletes nothing. Subfolders
+    are numbered, so other tools can take the highest one that has a ``_SUCCESS`` file.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -30,7 +31,7 @@ class CsvExport:
 
     def write(self, rows: DataFrame) -> str:
         """Null and empty text both become an empty cell. Returns the folder with the files."""
-        name = unique_name()
+        name = f"{len(self._ledger.entries()):06d}-{unique_name()}"
         rows.write.options(**_DIALECT, emptyValue="").csv(f"{self.folder}/{name}")
         return self._ledger.add(REPLACE, name, f"{self.folder}/{name}").folder
 

@@ -52,9 +52,13 @@ class Ledger:
     def add(
         self, action: str, label: str, folder: str | None, details: Details | None = None
     ) -> Entry:
-        """Record a step. Raises ``FileExistsError`` if another job was seen to get there first."""
+        """Record a step as the one after those that were last read.
+
+        Raises ``FileExistsError`` if another job has taken that place meanwhile, since this step
+        was then worked out from an outdated state.
+        """
         with self._lock:
-            entry = Entry(len(self.entries()), action, label, folder, dict(details or {}))
+            entry = Entry(len(self._known), action, label, folder, dict(details or {}))
             self._location.create(self._next_file(), json.dumps(asdict(entry)))
             self._known.append(entry)
             return entry

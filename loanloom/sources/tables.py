@@ -74,6 +74,7 @@ class Table:
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows, matched by column name, to a new folder that no reader sees yet."""
+        self._publish()
         folder = f"{self.folder}/{unique_name()}"
         casts = (
             f"CAST({identifier(name)} AS {kind}) AS {identifier(name)}"

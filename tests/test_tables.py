@@ -32,6 +32,15 @@ def test_a_label_is_committed_once(spark, warehouse):
     assert warehouse.read(NOTES).count() == 1
 
 
+def test_a_job_that_is_overtaken_by_another_commits_nothing(spark, warehouse):
+    slow, fast = warehouse.table(NOTES), warehouse.reopened().table(NOTES)
+    folder = slow.stage(notes(spark, (1, "slow")))
+    fast.append(notes(spark, (1, "fast")), "fast")
+    with pytest.raises(FileExistsError):
+        slow.commit(folder, tables.APPEND, "slow")
+    assert column(slow.read(), "text") == ["fast"]
+
+
 def test_a_reader_keeps_the_rows_of_its_time(spark, warehouse):
     table = warehouse.table(NOTES)
     table.append(notes(spark, (1, "a")), "first")
