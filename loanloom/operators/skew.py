@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import array_of, identifier, named
@@ -47,8 +47,9 @@ class HotKeys:
             .selectExpr(f"posexplode({array_of(map(_hash, key_sets))}) AS (key_set, key_hash)")
             .groupBy("key_set", "key_hash")
             .agg(*named(n_rows=f"count(*) / {SAMPLE_SHARE}D"))
+            .where(f"n_rows >= {HOT_KEY_ROWS}")
         )
-        largest = _largest(sizes, MAX_HOT_KEYS * len(key_sets))
+        largest = sizes.orderBy(F.desc("n_rows")).take(MAX_HOT_KEYS * len(key_sets))
         return [
             cls(keys, [row.key_hash for row in largest if row.key_set == index])
             for index, keys in enumerate(key_sets)
@@ -94,14 +95,12 @@ def join_summary(
 ) -> DataFrame:
     """Hand what an aggregation found out about each key back to that key's rows.
 
-    ``summary`` is materialized and has one narrow row per key, with the key's size in ``n_rows``.
-    It is broadcast only if a count shows it to be small; otherwise its large keys are salted.
+    ``summary`` is materialized and has at most one narrow row per key. It is broadcast only if a
+    count shows it to be small. Otherwise the rows' hot keys are salted, whether it has them or not.
     """
-    lookup = summary.drop("n_rows")
     if summary.count() <= MAX_BROADCAST_ROWS:
-        return _join_on(rows, F.broadcast(lookup), keys, how, nulls_match)
-    largest = _largest(summary.select("n_rows", *named(key_hash=_hash(keys))), MAX_HOT_KEYS)
-    return HotKeys(keys, [row.key_hash for row in largest]).join(rows, lookup, how, nulls_match)
+        return _join_on(rows, F.broadcast(summary), keys, how, nulls_match)
+    return HotKeys.find(rows, *keys).join(rows, summary, how, nulls_match)
 
 
 def _join_on(
@@ -113,9 +112,5 @@ def _join_on(
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _largest(sizes: DataFrame, at_most: int) -> list[Row]:
-    return sizes.where(f"n_rows >= {HOT_KEY_ROWS}").orderBy(F.desc("n_rows")).take(at_most)
-
-
 def _hash(keys: Iterable[str]) -> str:
     return f"xxhash64({', '.join(keys)})"

@@ -106,7 +106,7 @@ class RawLayer:
             name: csv_text.unless_missing(f"get(cells, positions[{index}])")
             for index, name in enumerate(self.layouts[dataset])
         }
-        layouts = loadable.select("file_id", "n_rows", "positions")
+        layouts = loadable.select("file_id", "positions")
         rows = join_summary(records.where("NOT is_header"), layouts, ["file_id"])
         rows = rows.select("file_id", "positions", *named(cells=csv_text.cells("record")))
         return self.tables[dataset].stage(rows.select("file_id", *named(**columns)))

@@ -24,21 +24,15 @@ def screen(applications: DataFrame, loads: Sequence[str] = ()) -> DataFrame:
     version = f"struct({', '.join(_VALUES)})"
     return (
         applications.groupBy(*loads, "loan_id")
-        .agg(
-            *named(
-                version=f"min({version})",
-                conflict=f"min({version}) != max({version})",
-                n_rows="count(*)",
-            )
-        )
-        .selectExpr(*loads, "loan_id", "loan_id AS client_id", "version.*", "conflict", "n_rows")
+        .agg(*named(version=f"min({version})", conflict=f"min({version}) != max({version})"))
+        .selectExpr(*loads, "loan_id", "loan_id AS client_id", "version.*", "conflict")
         .select("*", *named(accepted=f"loan_id IS NOT NULL AND NOT conflict AND NOT {_TOO_LONG}"))
     )
 
 
 def rejects(applications: DataFrame, screened: DataFrame) -> DataFrame:
     """Every row of an id that is not accepted, with the ``reason``."""
-    refused = screened.where("NOT accepted").select("loan_id", "n_rows")
+    refused = screened.where("NOT accepted").select("loan_id")
     reason = f"""CASE WHEN loan_id IS NULL THEN 'bad_id'
                       WHEN {_TOO_LONG} THEN 'too_long'
                       ELSE 'conflict' END"""

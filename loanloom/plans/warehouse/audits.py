@@ -22,14 +22,12 @@ def orphans(payments: DataFrame, screened: DataFrame, loans: DataFrame) -> DataF
     """
     per_id = _counts_by(
         "loan_id",
-        payments.selectExpr("loan_id", "1 AS n_rows"),
+        payments.selectExpr("loan_id", "1 AS payments"),
         screened.selectExpr("loan_id", "1 AS applications", "int(accepted) AS loans"),
         loans.selectExpr("loan_id", "1 AS loans"),
     )
     unknown = materialize(
-        per_id.where("n_rows > 0 AND loans = 0").selectExpr(
-            "id AS loan_id", "n_rows", "applications"
-        )
+        per_id.where("payments > 0 AND loans = 0").selectExpr("id AS loan_id", "applications")
     )
     reason = """CASE WHEN loan_id IS NULL THEN 'bad_id'
                      WHEN applications = 0 THEN 'no_application'

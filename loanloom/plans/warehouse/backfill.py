@@ -101,7 +101,7 @@ def _payment_outcomes(
         .union(history.selectExpr(*PAYMENT_MATCH_KEY, _BEFORE_ALL))
         .where(f"NOT {HAS_NULL_KEY}")
         .groupBy(*PAYMENT_MATCH_KEY)
-        .agg(*named(stored_in="min(batch_no)", last_in="max(batch_no)", n_rows="count(*)"))
+        .agg(*named(stored_in="min(batch_no)", last_in="max(batch_no)"))
         .where("stored_in < last_in")
         .drop("last_in")
     )

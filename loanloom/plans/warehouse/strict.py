@@ -31,7 +31,7 @@ def try_batches(warehouse: Warehouse, applications: DataFrame, load_id: str) ->
     """
     ids = materialize(_candidates(applications, warehouse.read(CLIENTS), warehouse.read(LOANS)))
     batches = materialize(_verdicts(ids))
-    decisions = batches.select("batch_no", "clients_pass", "loans_pass", "n_rows")
+    decisions = batches.select("batch_no", "clients_pass", "loans_pass")
     ids = join_summary(ids, decisions, ["batch_no"])
 
     def write_passed(spec: TableSpec) -> None:
@@ -102,7 +102,7 @@ def _candidates(applications: DataFrame, clients: DataFrame, loans: DataFrame) -
 
 def _verdicts(ids: DataFrame) -> DataFrame:
     """Per batch, each table's faults and whether it passes. Loans fall with their clients."""
-    counts = {"n_rows": "count(*)", "need_client": total("loans.n_rows", "clients IS NOT NULL")}
+    counts = {"need_client": total("loans.n_rows", "clients IS NOT NULL")}
     for table in ("clients", "loans"):
         counts[f"{table}_rows"] = total(f"{table}.n_rows")
         counts[f"{table}_repeated"] = f"count_if({table}.n_rows > 1)"

@@ -62,7 +62,6 @@ def _outline_files(lines: DataFrame) -> DataFrame:
     lacks_last_feed = "pmod(file_size - sum(n_bytes), 3) != 0"
     blocks = lines.groupBy("file_id", "file_size", "block").agg(
         *named(
-            n_rows="count(*)",
             n_bytes="sum(n_bytes)",
             first_hash="min_by(xxhash64(text), line_no) FILTER (WHERE text != '')",
             ends_in_cr="max_by(ends_in_cr, line_no)",
@@ -73,7 +72,6 @@ def _outline_files(lines: DataFrame) -> DataFrame:
         blocks.groupBy("file_id", "file_size")
         .agg(
             *named(
-                n_rows="sum(n_rows)",
                 first_hash="min_by(first_hash, block) FILTER (WHERE first_hash IS NOT NULL)",
                 ends_in_half_a_break=f"max_by(ends_in_cr, block) AND {lacks_last_feed}",
                 has_spans="any(has_spans)",

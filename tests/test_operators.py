@@ -106,13 +106,20 @@ def test_a_retry_that_sees_the_rows_in_another_order_salts_them_alike(spread):
 def test_a_summary_is_broadcast_only_while_it_is_small(lopsided, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 200)
-    summary = lopsided.groupBy("owner").agg(F.count("*").alias("n_rows"), F.max("step"))
+    summary = lopsided.groupBy("owner").agg(F.max("step"))
     joined = join_summary(lopsided, summary.checkpoint(), ["owner"], nulls_match=True)
     assert ("Broadcast" in physical_plan(joined)) == is_broadcast
     expected = lopsided.selectExpr("*", "max(step) OVER (PARTITION BY owner)")
     assert_same_rows(joined.collect(), expected.collect())
 
 
+def test_a_hot_key_that_a_large_summary_lacks_is_shared_among_tasks_too(spread, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
+    rows = spread.range(70_000).selectExpr("greatest(id - 60000, 0) AS owner").checkpoint()
+    summary = spread.range(1, 10).toDF("owner")
+    assert largest_share(join_summary(rows, summary, ["owner"], "left")) < 0.6
+
+
 def test_an_id_filter_keeps_exactly_the_listed_running_numbers(spread):
     listed = spread.range(-500, 500, 7)
     kept = IdFilter(listed, "id").candidates(spread.range(-1000, 1000))

@@ -1,6 +1,7 @@
 """Loading real files from folders. All file contents, broken ones included, are made up."""
 
 import os
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,15 @@ from loanloom.sources.csv_files import read_records
 from loanloom.sources.landing import open_landing
 from loanloom.sources.warehouse import Warehouse
 from tests.awkward_tables import TRICKY_TEXTS, csv_file, unpack_landing
-from tests.support import NOON, assert_matches_sql, assert_same_rows, column, settings, write_table
+from tests.support import (
+    NOON,
+    as_if_large_and_skewed,
+    assert_matches_sql,
+    assert_same_rows,
+    column,
+    settings,
+    write_table,
+)
 
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
 
@@ -48,13 +57,14 @@ def test_a_folder_loads_like_an_archive_of_it(spread, warehouse, awkward, tmp_pa
         assert_matches_sql(result, name, tmp_path)
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_records_may_span_lines_and_blocks(spread, warehouse, tmp_path, ending):
+@pytest.mark.parametrize(("ending", "skewed"), [("\n", False), ("\r\n", False), ("\r\n", True)])
+def test_records_may_span_lines_and_blocks(spread, warehouse, tmp_path, ending, skewed):
     remarks = [*TRICKY_TEXTS, "\n\n", 'long ""\r\n' * 300, "plain"]
     rows = [(str(n), remarks[n % 9], remarks[n % 4]) for n in range(45)]
     text = csv_file(["SK_ID_CURR", "REMARKS", "TARGET"], rows, ending)
     deliver(tmp_path, "drop [1], 100% + {more}", "\N{BYTE ORDER MARK}" + ending + text)
-    with settings(spread, SMALL_BLOCKS):
+    planning = as_if_large_and_skewed(spread) if skewed else nullcontext()
+    with settings(spread, SMALL_BLOCKS), planning:
         report = load_raw(str(tmp_path), warehouse)
     assert column(report.where("status = 'loaded'"), "folder") == ["drop [1], 100% + {more}"]
     assert_same_rows(raw_rows(warehouse).select("sk_id_curr", "remarks", "target").collect(), rows)
