@@ -108,15 +108,22 @@ def numeric_stats(rows: DataFrame, names: Sequence[str] = NUMERIC_FEATURES) -> D
     return every_feature.join(found, "feature", "left").fillna(0, ["n_present", "n_missing"])
 
 
-def vocabulary(rows: DataFrame, names: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
+def vocabulary(loans: DataFrame, clients: DataFrame) -> DataFrame:
     """Each feature's categories in sorted order, and the mode that stands in for nulls.
 
+    A client counts once per loan; loans are counted before the join, however many one client has.
     The windows run over the counted categories, as many rows as the model has terms.
     """
+    of_loan, of_client = (
+        Features((), tuple(name for name in CATEGORICAL_FEATURES if name in table.columns))
+        for table in (loans, clients)
+    )
+    borrowers = loans.groupBy("client_id").count().join(clients, "client_id", "left")
     feature = "PARTITION BY feature"
     mode = f"min_by(category, struct(category IS NULL, -n, category)) OVER ({feature})"
     return (
-        value_counts(rows, Features((), tuple(names)))
+        value_counts(loans, of_loan)
+        .union(value_counts(borrowers, of_client, n="sum(count)"))
         .select(
             "feature",
             "category",

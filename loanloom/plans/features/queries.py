@@ -117,8 +117,7 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     Texts compare exactly, so spelling variants are categories of their own.
     """
     tables = open_tables(spark, data_dir)
-    loans = tables.read(LOANS).join(tables.read(CLIENTS), "client_id", "left")
-    return distributions.vocabulary(loans)
+    return distributions.vocabulary(tables.read(LOANS), tables.read(CLIENTS))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
