@@ -68,6 +68,7 @@ class HotKeys:
 
         The hot rows are dealt out in turn, which spreads even exact copies. Each task first sorts
         them by content, so that a retry deals them out alike in whatever order they reach it.
+        The key columns must have the same types on both sides, since their hashes are compared.
         """
         keys = list(self.keys)
         if self.hashes:
