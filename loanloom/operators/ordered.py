@@ -36,10 +36,8 @@ def by_group_size(
     group then reuse that partitioning. Only the large ones pay for being sliced.
     """
     large = skew.HotKeys.find(rows, group)
-    if len(large.hashes) >= skew.MAX_HOT_KEYS:
-        return compute(rows, True)
     of_small = compute(rows.where(f"NOT {large.is_hot}").repartition(group), False)
-    if not large.hashes:
+    if not large.salts:
         return of_small
     return of_small.unionByName(compute(rows.where(large.is_hot), True))
 

@@ -7,32 +7,34 @@ are salted explicitly.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import array_of, identifier, named
 
-HOT_KEY_ROWS = 50_000
 SAMPLE_SHARE = 0.01
-# A key that is not among this many largest ones has under a thousandth of the rows. It is joined
-# like any other, without salt.
-MAX_HOT_KEYS = 1000
+# The sample cannot tell a key with fewer rows from chance, and no task would notice it.
+HOT_KEY_ROWS = 1000
+SALTS_PER_PARTITION = 4
 # Rows of a few numbers each; this many make a hash table of under 100 MB.
 MAX_BROADCAST_ROWS = 500_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of those values of the columns ``keys`` that are too frequent for one task.
+    """Those values of the columns ``keys`` that alone would overfill a shuffle partition.
 
-    They only steer where rows go: a join's result is the same whichever values are listed.
+    ``salts`` maps each one's hash to the number of pieces that its rows are split into. There are
+    always fewer such values than partitions. They only steer where rows go: a join's result is the
+    same whichever values are listed.
     """
 
     keys: Sequence[str]
-    hashes: Sequence[int] = ()
+    salts: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: str) -> HotKeys:
@@ -42,42 +44,67 @@ class HotKeys:
     @classmethod
     def find_each(cls, rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
         """Like ``find`` for several sets of columns, from one sample."""
-        sizes = (
+        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # The constant is a key that every row has, so the largest count is that of all rows.
+        hashes = array_of([*map(_hash, key_sets), "0L"])
+        largest = (
             rows.sample(fraction=SAMPLE_SHARE, seed=0)
-            .selectExpr(f"posexplode({array_of(map(_hash, key_sets))}) AS (key_set, key_hash)")
+            .selectExpr(f"posexplode({hashes}) AS (key_set, key_hash)")
             .groupBy("key_set", "key_hash")
             .agg(*named(n_rows=f"count(*) / {SAMPLE_SHARE}D"))
             .where(f"n_rows >= {HOT_KEY_ROWS}")
+            .orderBy(F.desc("n_rows"))
+            .take(1 + n_partitions * len(key_sets))
         )
-        largest = sizes.orderBy(F.desc("n_rows")).take(MAX_HOT_KEYS * len(key_sets))
-        return [
-            cls(keys, [row.key_hash for row in largest if row.key_set == index])
-            for index, keys in enumerate(key_sets)
-        ]
+        salts: list[dict[int, int]] = [{} for _ in key_sets]
+        for key_set, key_hash, n_rows in largest:
+            filled = n_partitions * n_rows / largest[0].n_rows
+            if key_set < len(key_sets) and filled > 1:
+                salts[key_set][key_hash] = SALTS_PER_PARTITION * 2 ** math.ceil(math.log2(filled))
+        return [cls(keys, found) for keys, found in zip(key_sets, salts)]
 
     @property
     def is_hot(self) -> str:
         """The condition that a row has one of these values; never null."""
-        listed = ", ".join(f"{value}L" for value in self.hashes)
-        return f"({_hash(self.keys)} IN ({listed}))" if listed else "false"
+        return self._is_among(self.salts) if self.salts else "false"
+
+    @property
+    def n_salts(self) -> str:
+        """The number of pieces of a row's key. They are powers of two, so the cases are few."""
+        cases = (
+            f"WHEN {self._is_among(key for key in self.salts if self.salts[key] == n)} THEN {n}"
+            for n in sorted(set(self.salts.values()))
+        )
+        return f"(CASE {' '.join(cases)} ELSE 1 END)" if self.salts else "1"
+
+    def _is_among(self, hashes: Iterable[int]) -> str:
+        return f"({_hash(self.keys)} IN ({', '.join(f'{value}L' for value in hashes)}))"
 
     def join(
-        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", nulls_match: bool = False
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        how: str = "inner",
+        nulls_match: bool = False,
+        spread_by: Sequence[str] = (),
     ) -> DataFrame:
-        """An inner, left, semi or anti join to a lookup that has one row per key.
+        """An inner, left, semi or anti join to a lookup that has few rows per key.
 
-        The hot rows are dealt out in turn, which spreads even exact copies. Each task first sorts
-        them by content, so that a retry deals them out alike in whatever order they reach it.
+        ``spread_by`` names columns in which the rows of a key differ. Without it the hot rows are
+        dealt out in turn, which spreads even exact copies; each task then first sorts them by
+        content, so that a retry deals them out alike in whatever order they reach it.
         The key columns must have the same types on both sides, since their hashes are compared.
         """
         keys = list(self.keys)
-        if self.hashes:
-            n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            content = f"if({self.is_hot}, {_hash(map(identifier, rows.columns))}, NULL)"
-            salt = f"if({self.is_hot}, int(monotonically_increasing_id() % {n_salts}), 0)"
-            every_salt = f"explode(sequence(0, if({self.is_hot}, {n_salts - 1}, 0)))"
-            rows = rows.sortWithinPartitions(F.expr(content)).select("*", *named(_salt=salt))
-            lookup = lookup.select("*", *named(_salt=every_salt))
+        if self.salts:
+            if spread_by:
+                turn = _hash(spread_by)
+            else:
+                turn = "monotonically_increasing_id()"
+                content = f"if({self.is_hot}, {_hash(map(identifier, rows.columns))}, NULL)"
+                rows = rows.sortWithinPartitions(F.expr(content))
+            rows = rows.select("*", *named(_salt=f"int(pmod({turn}, {self.n_salts}))"))
+            lookup = lookup.select("*", *named(_salt=f"explode(sequence(0, {self.n_salts} - 1))"))
             keys.append("_salt")
         return _join_on(rows, lookup, keys, how, nulls_match).drop("_salt")
 
@@ -93,6 +120,7 @@ def join_summary(
     keys: Sequence[str],
     how: str = "inner",
     nulls_match: bool = False,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Hand what an aggregation found out about each key back to that key's rows.
 
@@ -101,7 +129,7 @@ def join_summary(
     """
     if summary.count() <= MAX_BROADCAST_ROWS:
         return _join_on(rows, F.broadcast(summary), keys, how, nulls_match)
-    return HotKeys.find(rows, *keys).join(rows, summary, how, nulls_match)
+    return HotKeys.find(rows, *keys).join(rows, summary, how, nulls_match, spread_by)
 
 
 def _join_on(

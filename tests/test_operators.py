@@ -14,7 +14,7 @@ from loanloom.operators.skew import HotKeys, join_summary
 from loanloom.operators.split import class_quotas, holdout
 from loanloom.schemas import CLIENTS, LOANS
 from tests import brute_force
-from tests.support import assert_same_rows, column, frame, physical_plan
+from tests.support import assert_same_rows, column, frame, physical_plan, settings
 
 
 @pytest.fixture
@@ -68,15 +68,17 @@ def test_running_totals_of_no_rows(lopsided):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("nulls_match", [False, True])
-def test_salting_does_not_change_a_join(lopsided, monkeypatch, how, nulls_match):
+@pytest.mark.parametrize("spread_by", [[], ["step"]])
+def test_salting_does_not_change_a_join(lopsided, monkeypatch, how, nulls_match, spread_by):
     lookup = lopsided.where("step < 40").selectExpr("owner", "string(owner) AS name").distinct()
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 200)
     monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
-    hot = HotKeys.find(lopsided, "owner")
-    assert len(hot.hashes) == 2
+    with settings(lopsided.sparkSession, {"spark.sql.shuffle.partitions": "10"}):
+        hot = HotKeys.find(lopsided, "owner")
+    assert len(hot.salts) == 2
     same = F.expr(f"a.owner {'<=>' if nulls_match else '='} b.owner")
     expected = lopsided.alias("a").join(lookup.alias("b"), same, how).select("a.*", "name")
-    actual = hot.join(lopsided, lookup, how, nulls_match)
+    actual = hot.join(lopsided, lookup, how, nulls_match, spread_by)
     assert_same_rows(actual.collect(), expected.collect())
 
 
@@ -89,10 +91,19 @@ def test_salting_shares_a_hot_key_among_tasks(spread, payload):
     assert largest_share(HotKeys.find(rows, "owner").join(rows, lookup)) < 0.6
 
 
+def test_every_key_that_overfills_a_partition_is_hot_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
+    rows = spark.range(30_000).selectExpr("id % 1500 AS wide", "id % 2500 AS wider", "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "3000"}):
+        found = HotKeys.find_each(rows, ["wide"], ["wider"], ["id"])
+    assert [len(hot.salts) for hot in found] == [1500, 2500, 0]
+
+
 def test_a_retry_that_sees_the_rows_in_another_order_salts_them_alike(spread):
     rows = spread.range(0, 60_000, 1, 1).selectExpr("id", "id div 59000 AS owner", "id % 5 AS kind")
     lookup, hot = spread.range(2).toDF("owner"), HotKeys.find(rows, "owner")
-    assert hot.hashes
+    assert hot.salts
     first, retry = (
         hot.join(rows.sortWithinPartitions(order).drop("id").checkpoint(), lookup)
         .groupBy(F.spark_partition_id(), "owner", "kind")
@@ -135,16 +146,13 @@ def test_an_overfull_id_filter_lets_more_through_but_loses_nothing(spread, monke
 
 
 @pytest.mark.parametrize(
-    ("hot_key_rows", "max_hot_keys", "ways"),
-    [(5000, 10, [False]), (200, 10, [False, True]), (200, 2, [True])],
-    ids=["no large group", "some", "too many to list"],
+    ("hot_key_rows", "ways"),
+    [(5000, [False]), (200, [False, True]), (1, [False, True])],
+    ids=["no large group", "some", "only those that overfill a partition"],
 )
-def test_groups_are_sliced_only_where_needed(
-    lopsided, monkeypatch, hot_key_rows, max_hot_keys, ways
-):
+def test_groups_are_sliced_only_where_needed(lopsided, monkeypatch, hot_key_rows, ways):
     monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_key_rows)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
     used = []
 
     def ranks(rows, sliced):
