@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import io
 import re
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from threading import Lock
 from urllib.parse import urlsplit
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_choosing_folder = Lock()
+_choosing_folder, _shipping = Lock(), Lock()
+_shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +47,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in tasks, by a zip in the shared folder, once per application."""
+    package = Path(__file__).resolve().parents[1]
+    with _shipping:
+        # A package that is no folder came in a zip with ``--py-files``, and is there already.
+        if spark.sparkContext in _shipped_to or not package.is_dir():
+            return
+        with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder, name = Location(spark, shared_folder(spark)), f"{package.name}_{unique_name()}.zip"
+        folder.create(name, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.uri()}/{name}")
+        _shipped_to.add(spark.sparkContext)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors during several passes. Lost partitions are computed again."""
@@ -85,13 +107,13 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
+    def create(self, name: str, content: str | bytes) -> None:
         """Add a small file to this folder. It appears whole or not at all and replaces nothing."""
         draft = self._new_path(self._path, f"_{name}.{unique_name()}")
         final = self._new_path(self._path, name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
