@@ -58,13 +58,12 @@ def enforce(
         raise ConstraintViolation(spec.name, list(map(tuple, found.take(EXAMPLES_IN_ERROR))))
 
 
-def with_new_keys(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
-    """Number rows above the highest stored key. Write the result once to fix the numbers.
+def with_new_keys(rows: DataFrame, key: str, highest: int) -> DataFrame:
+    """Number rows above the ``highest`` stored key. Write the result once to fix the numbers.
 
     Each task numbers its rows in a range of its own, which leaves gaps but takes no sort and no
     second pass. An overflow gives null, which ``enforce`` refuses.
     """
-    highest = stored.selectExpr(f"coalesce(max({key}), 0)").first()[0]
     return rows.selectExpr("*", f"try_add({highest}L, monotonically_increasing_id() + 1) AS {key}")
 
 

@@ -1,7 +1,9 @@
-"""Sparing a large table a shuffle when only the rows of some ids matter."""
+"""Sparing a large table a full scan and a shuffle when only the rows of some ids matter."""
 
 from __future__ import annotations
 
+from itertools import accumulate, chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from loanloom.sources.storage import materialize
 # The bitmap never has more words than this, however many ids go in, so it is safe to broadcast.
 # A prime keeps regularly spaced ids from piling onto a few words.
 MAX_WORDS = 1_000_003
+# The ids are covered by at most this many ranges, with the widest gaps left between them.
+MAX_RANGES = 8
 
 
 def word_of(id_column: str) -> str:
@@ -27,15 +31,36 @@ class IdFilter:
     """A bitmap of the integers in column ``key`` of ``ids``, folded to a bounded size.
 
     Like a Bloom filter it errs in one direction only: ids that share a bit with a listed one pass
-    as well. It therefore goes before an exact join and never replaces it.
+    as well. It therefore goes before an exact join and never replaces it. The ids' ranges are
+    pushed into the scan, where Parquet skips the files and pages that lie outside them.
     """
 
     def __init__(self, ids: DataFrame, key: str):
         word = f"pmod({word_of(key)}, {MAX_WORDS})"
-        words = ids.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit_of(key)})"))
-        self._words = F.broadcast(materialize(words))
+        words = materialize(
+            ids.groupBy(*named(_word=word)).agg(
+                *named(_bits=f"bit_or({bit_of(key)})", low=f"min({key})", high=f"max({key})")
+            )
+        )
+        self._words = F.broadcast(words.select("_word", "_bits"))
         self._passes = F.expr(f"{word} = _word AND (_bits & {bit_of(key)}) != 0")
+        within = (f"({key} >= {low}L AND {key} <= {high}L)" for low, high in _ranges(words))
+        self._in_range = " OR ".join(within) or "false"
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """All rows with a listed id, and possibly others."""
-        return rows.join(self._words, self._passes, "left_semi")
+        return rows.where(self._in_range).join(self._words, self._passes, "left_semi")
+
+
+def _ranges(words: DataFrame) -> list[tuple[int, int]]:
+    """Ids within about 1% of each other are taken together first: at most 8,200 stretches."""
+    magnitude = "sign(low) * floor(64 * log2(abs(double(low)) + 1))"
+    extents = words.dropna().groupBy(F.expr(magnitude)).agg(F.min("low"), F.max("high"))
+    stretches = sorted((low, high) for _, low, high in extents.collect())
+    if not stretches:
+        return []
+    reaches = list(accumulate((high for _, high in stretches), max))
+    gaps = [(reach, low) for reach, (low, _) in zip(reaches, stretches[1:]) if low > reach + 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
+    ends = [stretches[0][0], *chain(*widest), reaches[-1]]
+    return list(zip(ends[::2], ends[1::2]))

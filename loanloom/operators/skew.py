@@ -121,13 +121,15 @@ def join_summary(
     how: str = "inner",
     nulls_match: bool = False,
     spread_by: Sequence[str] = (),
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Hand what an aggregation found out about each key back to that key's rows.
 
     ``summary`` is materialized and has at most one narrow row per key. It is broadcast only if a
-    count shows it to be small. Otherwise the rows' hot keys are salted, whether it has them or not.
+    count, or the known bound ``n_rows``, shows it to be small. Otherwise the rows' hot keys are
+    salted, whether it has them or not.
     """
-    if summary.count() <= MAX_BROADCAST_ROWS:
+    if (summary.count() if n_rows is None else n_rows) <= MAX_BROADCAST_ROWS:
         return _join_on(rows, F.broadcast(summary), keys, how, nulls_match)
     return HotKeys.find(rows, *keys).join(rows, summary, how, nulls_match, spread_by)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,17 +19,27 @@ def screen(applications: DataFrame, loads: Sequence[str] = ()) -> DataFrame:
     """One row per id (and per load, if ``loads`` tells several apart), the null id included.
 
     An id is ``accepted`` if all its rows agree and fit the tables. They agree exactly when the
-    least equals the greatest, which can be aggregated before the shuffle.
+    least equals the greatest, which can be aggregated before the shuffle. Where a collation lets
+    several spellings agree, each column keeps its smallest one by code point.
     """
     version = f"struct({', '.join(_VALUES)})"
     return (
         applications.groupBy(*loads, "loan_id")
-        .agg(*named(version=f"min({version})", conflict=f"min({version}) != max({version})"))
-        .selectExpr(*loads, "loan_id", "loan_id AS client_id", "version.*", "conflict")
-        .select("*", *named(accepted=f"loan_id IS NOT NULL AND NOT conflict AND NOT {_TOO_LONG}"))
+        .agg(
+            *named(conflict=f"min({version}) != max({version})", too_long=f"any({_TOO_LONG})"),
+            *named(**_smallest(applications, _VALUES)),
+        )
+        .selectExpr(*loads, "loan_id", "loan_id AS client_id", *_VALUES, "conflict", "too_long")
+        .select("*", *named(accepted="loan_id IS NOT NULL AND NOT conflict AND NOT too_long"))
+        .drop("too_long")
     )
 
 
+def _smallest(rows: DataFrame, names: Iterable[str]) -> dict[str, str]:
+    texts = {name for name, kind in rows.dtypes if kind.startswith("string")}
+    return {name: f"min({name}{' COLLATE UTF8_BINARY' * (name in texts)})" for name in names}
+
+
 def rejects(applications: DataFrame, screened: DataFrame) -> DataFrame:
     """Every row of an id that is not accepted, with the ``reason``."""
     refused = screened.where("NOT accepted").select("loan_id")
@@ -46,7 +56,10 @@ def rejects(applications: DataFrame, screened: DataFrame) -> DataFrame:
 def unscreened(applications: DataFrame, spec: TableSpec) -> DataFrame:
     """What a strict load offers a table: a loan for every row, and each distinct client."""
     rows = applications.where("loan_id IS NOT NULL").selectExpr("*", "loan_id AS client_id")
-    return rows.select(*spec.columns).distinct() if spec == CLIENTS else rows
+    if spec != CLIENTS:
+        return rows
+    versions = rows.groupBy(*named(**{f"_{name}": name for name in spec.columns}))
+    return versions.agg(*named(**_smallest(rows, spec.columns))).select(*spec.columns)
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:

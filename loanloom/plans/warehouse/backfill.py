@@ -65,7 +65,7 @@ def backfill(warehouse: Warehouse, applications: DataFrame, payments: DataFrame)
         lambda: record.stage(totals),
         lambda: warehouse.stage(CLIENTS, firsts.where("new_client")),
         lambda: warehouse.stage(LOANS, firsts.where("new_loan")),
-        lambda: warehouse.stage(PAYMENTS, with_payment_ids(added, stored)),
+        lambda: warehouse.stage(PAYMENTS, with_payment_ids(added, warehouse.table(PAYMENTS))),
     )
     folders = {insert.spec.name: insert.folder for insert in warehouse.checked(inserts)}
     together.commit(record_folder, folders)

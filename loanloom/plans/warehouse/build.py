@@ -102,6 +102,6 @@ class Load:
         """The delivery is looked over while the applications are still being screened."""
         typed = typed_payments(self.raw_payments, self.rules.typing)
         delivery = Delivery(typed, self.rules.matching)
-        stored, loans = self.warehouse.read(PAYMENTS), delivery.relevant(self.warehouse.read(LOANS))
+        table, loans = self.warehouse.table(PAYMENTS), delivery.relevant(self.warehouse.read(LOANS))
         loans = applications.loan_ids_after_load(screening.result(), loans)
-        return with_payment_ids(delivery.new_payments(loans, stored), stored)
+        return with_payment_ids(delivery.new_payments(loans, table.read()), table)

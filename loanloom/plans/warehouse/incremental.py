@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from loanloom.functions import risk
-from loanloom.functions.sql_text import identifier
 from loanloom.operators.id_filter import IdFilter
+from loanloom.operators.skew import join_summary
 from loanloom.plans.ingest.raw_load import RawLayer
 from loanloom.plans.warehouse import views
 from loanloom.plans.warehouse.build import Load, LoadRules
 from loanloom.plans.warehouse.payments import MatchRules
 from loanloom.plans.warehouse.typed_rows import TypingRules, typed_applications, typed_payments
-from loanloom.schemas import APPLICATION_DATASET, PAYMENT_DATASET
+from loanloom.schemas import APPLICATION_DATASET, LOANS, PAYMENT_DATASET, TableSpec, raw_table
 from loanloom.sources.ledger import Ledger
-from loanloom.sources.tables import Table
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.storage import materialize
+from loanloom.sources.tables import APPEND
+from loanloom.sources.warehouse import Warehouse, with_standard_columns
 
-_STARTED, _FINISHED = "started", "finished"
+_RAW_PAYMENT = raw_table(PAYMENT_DATASET).columns
 
-# The version of each raw table, by dataset.
-Versions = Mapping[str, int]
+# Raw payments that had no loan when a build saw them. Its commit here is a build's last step, and
+# notes the versions of the raw tables and of the loans that the build reached.
+EARLY_PAYMENTS = TableSpec("quarantine", "early_payments", {**_RAW_PAYMENT, "awaited": "bigint"})
 
 
 def build_from_raw(
@@ -36,37 +36,40 @@ def build_from_raw(
 
     A build notes at its first start how far the raw tables reach, so that it works on the same
     rows when it is resumed. Nulls match here, which makes offering a payment twice harmless.
+    Payments that came before their loan are offered again along with its application.
     """
-    raw = RawLayer(warehouse).tables
+    raw, loans, early = RawLayer(warehouse).tables, *map(warehouse.table, (LOANS, EARLY_PAYMENTS))
     builds = Ledger(warehouse.spark, warehouse.path("builds"))
     start = builds.find(load_id) or builds.add(
-        _STARTED, load_id, None, {dataset: table.version for dataset, table in raw.items()}
+        "started", load_id, None, {dataset: table.version for dataset, table in raw.items()}
     )
-    finished = [entry.details for entry in builds.entries() if entry.action == _FINISHED]
-    seen = {dataset: max((done[dataset] for done in finished), default=0) for dataset in raw}
+    if not early.has(load_id):
+        seen = early.ledger.entries()[-1].details if early.version else {}
+        reach = {dataset: max(start.details[dataset], seen.get(dataset, 0)) for dataset in raw}
+        applications, payments = (
+            with_standard_columns(raw[name].appended_between(seen.get(name, 0), reach[name]), name)
+            for name in (APPLICATION_DATASET, PAYMENT_DATASET)
+        )
+        offered = payments = payments.select(*_RAW_PAYMENT)
+        if seen:
+            new_ids = _unknown_ids(typed_applications(applications), loans.read(seen[LOANS.name]))
+            waiting = IdFilter(new_ids, "awaited").candidates(early.read())
+            due = join_summary(waiting, new_ids, ["awaited"], "left_semi")
+            offered = payments.union(due.select(*_RAW_PAYMENT))
+        rules = LoadRules(typing, MatchRules(nulls_match=True), strict)
+        Load(warehouse, load_id, applications, offered, rules).run()
 
-    rules = LoadRules(typing, MatchRules(nulls_match=True), strict)
-    dataset = Load(warehouse, load_id, *_unseen_rows(raw, seen, start.details), rules).run()
-    builds.add(_FINISHED, load_id, None, start.details)
+        typed = typed_payments(payments).selectExpr("*", "loan_id AS awaited")
+        orphans = join_summary(typed, _unknown_ids(typed, loans.read()), ["awaited"], "left_semi")
+        folder = early.stage(orphans.sortWithinPartitions("awaited"))
+        early.commit(folder, APPEND, load_id, {**reach, LOANS.name: loans.version})
     views.PD_SCORES.create(warehouse)
     views.expected_loss(lgd).create(warehouse)
-    return dataset
-
+    return views.MODEL_DATASET.read(warehouse)
 
-def _unseen_rows(
-    raw: Mapping[str, Table], seen: Versions, reach: Versions
-) -> tuple[DataFrame, DataFrame]:
-    """The raw applications and payments to offer.
 
-    Earlier payments come along once more if their application is among the new ones, since they
-    were dropped when they had no loan yet.
-    """
-    applications, payments = (
-        raw[dataset].appended_between(seen[dataset], reach[dataset])
-        for dataset in (APPLICATION_DATASET, PAYMENT_DATASET)
-    )
-    if seen[PAYMENT_DATASET]:
-        earlier = typed_payments(raw[PAYMENT_DATASET].appended_between(0, seen[PAYMENT_DATASET]))
-        overtaking = IdFilter(typed_applications(applications), "loan_id").candidates(earlier)
-        payments = payments.union(overtaking.select(*map(identifier, payments.columns)))
-    return applications, payments
+def _unknown_ids(rows: DataFrame, loans: DataFrame) -> DataFrame:
+    """The rows' distinct loan ids that are not among the loans, as ``awaited``."""
+    ids = materialize(rows.select("loan_id").distinct()).dropna()
+    known = IdFilter(ids, "loan_id").candidates(loans)
+    return materialize(ids.join(known, "loan_id", "left_anti").toDF("awaited"))

@@ -7,15 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql_text import any_null
-from loanloom.operators.concurrency import side_by_side
+from loanloom.functions.sql_text import any_null, named
 from loanloom.operators.constraints import with_new_keys
 from loanloom.operators.id_filter import IdFilter
 from loanloom.operators.skew import HotKeys
 from loanloom.schemas import PAYMENT_MATCH_KEY, PAYMENT_VALUES
+from loanloom.sources.tables import Table
 
 _NULLABLE_KEY = PAYMENT_MATCH_KEY[1:]
 _BEYOND_INT = 2**32
+# The order in which rows with the same match key are looked at.
+_LOAN, _STORED, _OFFERED = range(3)
 
 HAS_NULL_KEY = any_null(_NULLABLE_KEY)
 
@@ -44,39 +46,56 @@ class Delivery:
 
     def __init__(self, payments: DataFrame, rules: MatchRules = MatchRules()):
         self.payments, self.rules = payments, rules
-        self._own_loans, (self._by_loan, self._by_key) = side_by_side(
-            payments.sparkSession,
-            lambda: IdFilter(payments, "loan_id"),
-            lambda: HotKeys.find_each(self._comparable(payments), ["loan_id"], PAYMENT_MATCH_KEY),
-        )
+        self._own_loans = IdFilter(payments, "loan_id")
 
     def new_payments(self, loans: DataFrame, stored: DataFrame) -> DataFrame:
-        """The payments of known loans whose match key is not stored yet.
+        """The payments of known loans whose match key is not stored yet, in one shuffle.
 
-        Loans are joined last. That shuffle leaves each loan's payments next to each other in the
-        written files, where the feature view can total them before it shuffles.
+        Loans, stored keys and delivered payments are sorted together by loan, so a window can
+        answer both questions, and each loan's payments lie side by side in the written files. A
+        pooled account is cut into slices by match key. Only mass copies of one key take salted
+        joins.
         """
-        return self.with_loan(self.not_stored(self.payments, stored), loans)
-
-    def not_stored(self, some: DataFrame, stored: DataFrame) -> DataFrame:
-        """Those of ``some`` of the delivered payments whose match key no stored payment has."""
-        offered = self._comparable(some.select(*PAYMENT_VALUES))
-        new = self._by_key.join(offered, self._stored_keys(stored), "left_anti")
-        return self._restored(new.distinct() if self.rules.collapse_repeats else new)
-
-    def with_loan(self, some: DataFrame, loans: DataFrame) -> DataFrame:
-        """Those of ``some`` of the delivered payments whose id is among the loans."""
-        return self._by_loan.join(some, self._loan_ids(loans), "left_semi")
-
-    def without_loan(self, some: DataFrame, loans: DataFrame) -> DataFrame:
-        """The opposite of ``with_loan``; it includes the payments without an id."""
-        return self._by_loan.join(some, self._loan_ids(loans), "left_anti")
+        offered = self._comparable(self.payments.select(*PAYMENT_VALUES))
+        history = self._comparable(self.relevant(stored).select(*PAYMENT_MATCH_KEY)).dropna()
+        both = offered.selectExpr("*", f"{_OFFERED} AS kind").unionByName(
+            history.selectExpr("*", f"{_STORED} AS kind"), allowMissingColumns=True
+        )
+        by_loan, by_key = HotKeys.find_each(both, ["loan_id"], PAYMENT_MATCH_KEY)
+        key = ", ".join(_NULLABLE_KEY)
+        sliced = both.where(f"NOT {by_key.is_hot}").select(
+            "*", *named(slice=f"int(pmod(xxhash64({key}), {by_loan.n_salts}))")
+        )
+        known = self._loan_ids(loans).select(
+            "*", *named(kind=str(_LOAN), slice=f"explode(sequence(0, {by_loan.n_salts} - 1))")
+        )
+        so_far = f"OVER (PARTITION BY loan_id, slice ORDER BY {key}, kind ROWS UNBOUNDED PRECEDING)"
+        last_stored = f"last(if(kind = {_STORED}, struct({key}), NULL), true) {so_far}"
+        new = (
+            sliced.unionByName(known, allowMissingColumns=True)
+            .select("*", *named(first_kind=f"first(kind) {so_far}", last_stored=last_stored))
+            .where(f"kind = {_OFFERED} AND first_kind = {_LOAN}")
+            .where(f"NOT last_stored <=> struct({key})")
+            .select(*PAYMENT_VALUES, "slice")
+        )
+        if by_key.salts:
+            copied = history.where(by_key.is_hot).distinct()
+            unseen = by_key.join(offered.where(by_key.is_hot), copied, "left_anti")
+            of_known = by_loan.join(unseen, self._loan_ids(loans), "left_semi")
+            new = new.unionByName(of_known, allowMissingColumns=True)
+        return self._restored(new.distinct() if self.rules.collapse_repeats else new).drop("slice")
+
+    def without_loan(self, loans: DataFrame) -> DataFrame:
+        """The delivered payments whose id is not among the loans, those without one included."""
+        by_loan = HotKeys.find(self.payments, "loan_id")
+        return by_loan.join(self.payments, self._loan_ids(loans), "left_anti")
 
     def marked(self, loans: DataFrame, stored: DataFrame) -> DataFrame:
         """All payments, with whether their loan ``is_known`` and their match key ``is_stored``."""
         offered = self._comparable(self.payments)
-        marked = self._restored(self._by_key.mark(offered, self._stored_keys(stored), "is_stored"))
-        return self._by_loan.mark(marked, self._loan_ids(loans), "is_known")
+        by_loan, by_key = HotKeys.find_each(offered, ["loan_id"], PAYMENT_MATCH_KEY)
+        marked = self._restored(by_key.mark(offered, self._stored_keys(stored), "is_stored"))
+        return by_loan.mark(marked, self._loan_ids(loans), "is_known")
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         """Drop most rows of loans that do not occur in the delivery, and none of those that do."""
@@ -102,6 +121,6 @@ class Delivery:
         return rows.withColumns(as_ints) if self.rules.nulls_match else rows
 
 
-def with_payment_ids(payments: DataFrame, stored: DataFrame) -> DataFrame:
+def with_payment_ids(payments: DataFrame, stored: Table) -> DataFrame:
     """Give each payment a unique id above all stored ones."""
-    return with_new_keys(payments.select(*PAYMENT_VALUES), "payment_id", stored)
+    return with_new_keys(payments.select(*PAYMENT_VALUES), "payment_id", stored.highest_key())

@@ -14,8 +14,18 @@ from loanloom.plans.warehouse import applications, audits, strict, views
 from loanloom.plans.warehouse.backfill import backfill
 from loanloom.plans.warehouse.build import Load, LoadRules
 from loanloom.plans.warehouse.payments import IDEMPOTENT
-from loanloom.plans.warehouse.typed_rows import typed_applications, typed_payments
-from loanloom.schemas import APPLICATION_FEED, CLIENTS, LOANS, PAYMENT_FEED, PAYMENTS, SCORES
+from loanloom.plans.warehouse.typed_rows import TypingRules, typed_applications, typed_payments
+from loanloom.schemas import (
+    APPLICATION_FEED,
+    CLIENT_VALUES,
+    CLIENTS,
+    LOAN_VALUES,
+    LOANS,
+    PAYMENT_FEED,
+    PAYMENTS,
+    REKEYED_FEED,
+    SCORES,
+)
 from loanloom.sources.warehouse import Tables, Warehouse, open_tables, open_trial
 
 FIRST_LOAD, SECOND_LOAD = "load-1", "load-2"
@@ -52,6 +62,31 @@ def warehouse_load_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.warehouse.table(LOANS).marked(load.load_id, "is_new")
 
 
+def warehouse_load_collated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All clients and their loans after a load that ignores case and trailing spaces.
+
+    The delivered applications and those typed in at branches form one load. Rows that differ only
+    in such spelling agree, and the smallest spelling by code point is stored.
+    """
+    extract, warehouse = open_trial(spark, data_dir)
+    raw = extract.read(APPLICATION_FEED).union(extract.read(REKEYED_FEED))
+    rules = LoadRules(TypingRules(collation="UTF8_LCASE_RTRIM"))
+    load = Load(warehouse, FIRST_LOAD, raw, rules=rules)
+    load.insert(load.quarantine, CLIENTS, LOANS)
+    clients = warehouse.table(CLIENTS).marked(FIRST_LOAD, "client_is_new")
+    loans = warehouse.table(LOANS).marked(FIRST_LOAD, "loan_is_new")
+    # Adaptive execution could not split a client's many loans on the right of an outer join.
+    without_loans = clients.join(loans.select("client_id").distinct(), "client_id", "left_anti")
+    return (
+        loans.join(clients, "client_id")
+        .unionByName(without_loans, allowMissingColumns=True)
+        .select(
+            "client_id", "loan_id", *CLIENT_VALUES, *LOAN_VALUES, "client_is_new", "loan_is_new"
+        )
+        .fillna(False, "loan_is_new")
+    )
+
+
 def warehouse_load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that a load appends, with their days past due and their new ids.
 

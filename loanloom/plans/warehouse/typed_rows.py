@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.conversions import days_past_due, to_amount, to_integer
 from loanloom.functions.sql_text import named
-from loanloom.schemas import APPLICATION_DATASET, MONEY, PAYMENT_DATASET
+from loanloom.schemas import APPLICATION_DATASET, CLIENTS, LOANS, MONEY, PAYMENT_DATASET
 
 # The raw columns that hold numbers, and the type that each must fit.
 RAW_NUMBER_TYPES = {
@@ -37,7 +37,7 @@ class TypingRules:
     """``whole_floats`` reads day offsets such as ``-412.0``, which are otherwise null.
 
     ``collation`` decides which texts are equal; ``UTF8_LCASE_RTRIM`` ignores case and trailing
-    spaces as many relational databases do.
+    spaces as many relational databases do. Spaces that do not count are cut at a length limit.
     """
 
     whole_floats: bool = False
@@ -47,16 +47,22 @@ class TypingRules:
 def typed_applications(raw: DataFrame, rules: TypingRules = TypingRules()) -> DataFrame:
     """Add the client's and the loan's columns. One id serves as ``loan_id`` and ``client_id``."""
     collate = f" COLLATE {rules.collation}" if rules.collation else ""
+
+    def text(name: str, limit: int) -> str:
+        if collate.upper().endswith("_RTRIM"):
+            name = f"if(length(rtrim({name})) <= {limit}, left({name}, {limit}), {name})"
+        return name + collate
+
     return raw.select(
         "*",
         *named(
             loan_id=to_integer("sk_id_curr", "bigint"),
             gender=f"if(code_gender{collate} IN ('M', 'F'), rtrim(code_gender), NULL){collate}",
             income=to_amount("amt_income_total"),
-            education=f"name_education_type{collate}",
-            family_status=f"name_family_status{collate}",
+            education=text("name_education_type", CLIENTS.max_lengths["education"]),
+            family_status=text("name_family_status", CLIENTS.max_lengths["family_status"]),
             region_rating=to_integer("region_rating_client"),
-            product_type=f"name_contract_type{collate}",
+            product_type=text("name_contract_type", LOANS.max_lengths["product_type"]),
             principal=to_amount("amt_credit"),
             annuity=to_amount("amt_annuity"),
             goods_price=to_amount("amt_goods_price"),

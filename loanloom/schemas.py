@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import date
 
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
+# The day up to which the tables of outcomes are complete.
+REPORTING_DATE = date(2025, 2, 28)
 
 
 @dataclass(frozen=True)
@@ -74,6 +77,8 @@ def _delivered(dataset: str) -> TableSpec:
 
 APPLICATION_FEED = _delivered(APPLICATION_DATASET)
 PAYMENT_FEED = _delivered(PAYMENT_DATASET)
+# Applications that branches typed in by hand.
+REKEYED_FEED = replace(APPLICATION_FEED, name="application_rekeyed")
 
 CLIENT_VALUES = {
     "gender": "string",
@@ -185,3 +190,16 @@ LANDING_FILES = TableSpec(
         "file_text": "string",
     },
 )
+
+# What became of the stored loans.
+LOAN_DATES = TableSpec("feed", "loan_dates", {"loan_id": "bigint", "applied_on": "date"})
+LOAN_DEFAULTS = TableSpec(
+    "feed",
+    "loan_defaults",
+    {"loan_id": "bigint", "defaulted_on": "date", "balance": MONEY, "closed_on": "date"},
+)
+LOAN_RECOVERIES = TableSpec(
+    "feed",
+    "loan_recoveries",
+    {"recovery_id": "bigint", "loan_id": "bigint", "booked_on": "date", "amount": MONEY},
+)

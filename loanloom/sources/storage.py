@@ -48,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in tasks, by a zip in the shared folder, once per application."""
+    """Make this package importable in tasks, by one zip per application in the shared folder."""
     package = Path(__file__).resolve().parents[1]
     with _shipping:
         # A package that is no folder came in a zip with ``--py-files``, and is there already.
@@ -96,6 +96,21 @@ class Location:
         """Like ``absolute``, but percent-encoded as Spark reports the paths of files."""
         return self._files.makeQualified(self._path).toUri().toString()
 
+    def matching(self, pattern: str) -> bool:
+        """Whether anything below this folder matches a glob pattern."""
+        found = self._files.globStatus(self._new_path(f"{escape_glob(self.absolute())}/{pattern}"))
+        return bool(found)
+
+    def modified(self) -> int:
+        """The time of the last change, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
+    def move(self, path: str) -> None:
+        """Rename this folder to a path that is not taken."""
+        target = self._new_path(path)
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise FileExistsError(f"{self.absolute()} could not become {path}")
+
     def read(self, name: str) -> str | None:
         """The text of a small file in this folder, or None if there is no such file."""
         path = self._new_path(self._path, name)

@@ -1,21 +1,23 @@
 """Parquet tables in the Spark catalog that change wholly or not at all.
 
-Each change is a partition of ``<table>__commits``. The name that people query is a view over
-the committed partitions, so replacing that view publishes a change in one step, and a DataFrame
-read earlier keeps showing the rows of its time. Nothing is ever overwritten or deleted.
+Each change is a folder that the table's ledger names. Reading builds a DataFrame from the ledger,
+which keeps showing the rows of its time, and leaves the catalog alone. For people who query by
+name, writers attach the folders as partitions of ``<table>__commits`` and replace a view over them,
+which publishes a change in one step. Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.functions.sql_text import identifier, literal
+from loanloom.functions.sql_text import identifier, literal, lookup
 from loanloom.operators.id_filter import IdFilter
 from loanloom.schemas import TableSpec
-from loanloom.sources.ledger import Entry, Ledger
+from loanloom.sources.ledger import Details, Entry, Ledger
 from loanloom.sources.storage import escape_glob, unique_name
 
 CREATE, APPEND, UPSERT, REPLACE = "create", "append", "upsert", "replace"
@@ -34,20 +36,27 @@ class Table:
     def __init__(
         self, spark: SparkSession, spec: TableSpec, name: str, folder: str, adopt: str | None = None
     ):
-        self.spark, self.spec, self.name, self.folder = spark, spec, name, folder
+        self.spark, self.spec, self._name, self.folder = spark, spec, name, folder
         self.ledger = Ledger(spark, folder)
         entries = self.ledger.entries() or [self.ledger.add(CREATE, "", adopt, spec.columns)]
         self.columns = dict(entries[0].details)
         self._ddl = ", ".join(f"{identifier(name)} {kind}" for name, kind in self.columns.items())
-        self._names = ", ".join(map(identifier, self.columns))
-        self._n_published, self._all_versions, self._has_upserts = 0, "", False
-        self._publishing = Lock()
-        self._publish()
+        self._names = list(map(identifier, self.columns))
+        self._n_published, self._publishing = 0, Lock()
+        self._highest: dict[str, int] = {}
 
-    def read(self) -> DataFrame:
-        """The rows that are committed now."""
-        self._publish()
-        return self.spark.table(self.name)
+    @property
+    def name(self) -> str:
+        """The name to query. A catalog that lacks the view gets it, but none is ever replaced."""
+        with self._publishing:
+            if not self._n_published and not self.spark.catalog.tableExists(self._name):
+                current = self._attach(self._live())
+                self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self._name} AS {current}")
+        return self._name
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows that are committed now, or that were at an earlier version."""
+        return self._rows(self._live(version), lambda rows: rows)
 
     def read_for(self, rows: DataFrame) -> DataFrame:
         """The committed rows that have the key of one of these rows, and possibly some more.
@@ -55,13 +64,13 @@ class Table:
         The rest is dropped before upserts are resolved, so a small change to a large table does
         not shuffle all of it.
         """
-        versions = IdFilter(rows, self.spec.key).candidates(self.history())
-        return self.spark.sql(self._current_rows("{versions}"), versions=versions)
+        return self._rows(self._live(), IdFilter(rows, self.spec.key).candidates)
 
     def history(self) -> DataFrame:
-        """All rows written since the table was last replaced, each with its ``commit_no``."""
-        self._publish()
-        return self.spark.sql(self._all_versions)
+        """All rows of an append-only table, each with the ``commit_no`` that added it."""
+        numbers = {e.folder.rpartition("/")[2]: e.number for e in self._live() if e.number}
+        folder = "element_at(split(_metadata.file_path, '/'), -2)"
+        return self.read().selectExpr("*", f"coalesce({lookup([numbers], folder)}, 0) AS commit_no")
 
     @property
     def version(self) -> int:
@@ -69,12 +78,26 @@ class Table:
         return self.ledger.entries()[-1].number
 
     def has(self, label: str) -> bool:
-        """Whether a change with this label is committed."""
-        return self.ledger.find(label) is not None
+        """For a writer: whether its change is committed. If so, the view is sure to show it."""
+        is_committed = self.ledger.find(label) is not None
+        if is_committed:
+            self._publish()
+        return is_committed
+
+    def highest_key(self) -> int:
+        """The highest key, or 0. The next commit notes it, so that no file is searched twice."""
+        live = self._live()
+        noted = [e.details for e in live[1:] if "highest_key" in e.details]
+        known = noted[-1] if noted else {"highest_key": 0, "as_of": -1}
+        since = self.staged(*(e.folder for e in live if e.folder and e.number > known["as_of"]))
+        highest = since.selectExpr(f"greatest(max({self.spec.key}), {known['highest_key']}L)")
+        self._highest = {"highest_key": highest.first()[0], "as_of": live[-1].number}
+        return self._highest["highest_key"]
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows, matched by column name, to a new folder that no reader sees yet."""
-        self._publish()
+        # Reading the ledger now makes the commit fail if another job commits in between.
+        self.ledger.entries()
         folder = f"{self.folder}/{unique_name()}"
         casts = (
             f"CAST({identifier(name)} AS {kind}) AS {identifier(name)}"
@@ -88,10 +111,10 @@ class Table:
         return self.spark.read.schema(self._ddl).parquet(*map(escape_glob, folders))
 
     def commit(
-        self, folder: str, action: str, label: str, details: Mapping[str, str] | None = None
+        self, folder: str, action: str, label: str, details: Details | None = None
     ) -> None:
         """Make a staged folder count, as an ``APPEND``, an ``UPSERT`` or a ``REPLACE``."""
-        self.ledger.add(action, label, folder, details)
+        self.ledger.add(action, label, folder, {**self._highest, **(details or {})})
         self._publish()
 
     def append(self, rows: DataFrame, label: str) -> None:
@@ -143,56 +166,57 @@ class Table:
     def _entry(self, label: str) -> Entry:
         if entry := self.ledger.find(label):
             return entry
-        raise LookupError(f"{self.name} has no load {label!r}")
+        raise LookupError(f"{self._name} has no load {label!r}")
 
-    def _live(self) -> list[Entry]:
-        entries = self.ledger.entries()
+    def _live(self, version: int | None = None) -> list[Entry]:
+        entries = self.ledger.entries()[: None if version is None else version + 1]
         return entries[max(e.number for e in entries if e.action in (CREATE, REPLACE)) :]
 
+    def _rows(self, live: list[Entry], narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        written = [entry for entry in live if entry.folder]
+        if not (age := self._age(live)):
+            return narrowed(self.staged(*(entry.folder for entry in written)))
+        versions = (
+            self.staged(e.folder).selectExpr("*", f"{e.number} AS commit_no") for e in written
+        )
+        aged = narrowed(reduce(DataFrame.union, versions)).selectExpr("*", f"{age} AS _age")
+        return aged.where("_age = 1").select(*self._names)
+
+    def _age(self, live: list[Entry]) -> str | None:
+        """The expression that is 1 for each key's last version; None if no row is superseded."""
+        if UPSERT not in [entry.action for entry in live if entry.folder][1:]:
+            return None
+        return f"row_number() OVER (PARTITION BY {self.spec.key} ORDER BY commit_no DESC)"
+
     def _publish(self) -> None:
-        """Bring the catalog up to date with the ledger."""
+        """Replace the view until it matches the ledger, so that being slow undoes nothing."""
         with self._publishing:
-            live = self._live()
-            if live[-1].number < self._n_published:
-                return
-            self._all_versions = self._attach(live)
-            self._has_upserts = UPSERT in [entry.action for entry in live if entry.folder][1:]
-            current = self._current_rows(f"({self._all_versions})")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {current}")
-            self._n_published = live[-1].number + 1
-
-    def _current_rows(self, versions: str) -> str:
-        """The query that picks, from rows with a ``commit_no``, each upserted key's last one."""
-        if self._has_upserts:
-            age = f"row_number() OVER (PARTITION BY {self.spec.key} ORDER BY commit_no DESC)"
-            versions = f"(SELECT *, {age} AS _age FROM {versions}) WHERE _age = 1"
-        return f"SELECT {self._names} FROM {versions}"
+            while (live := self._live())[-1].number >= self._n_published:
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self._name} AS {self._attach(live)}")
+                self._n_published = live[-1].number + 1
 
     def _attach(self, live: list[Entry]) -> str:
-        """Make the commits known to the catalog; return the query for all their rows."""
-        parts = []
+        """Make the commits known to the catalog; return the query for the rows that they leave."""
+        names, parts = ", ".join(self._names), []
         if live[0].action == CREATE and live[0].folder:
-            adopted = self._attach_adopted(live[0])
-            parts.append(f"SELECT {self._names}, 0 AS commit_no FROM {adopted}")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self._name}__adopted ({self._ddl})"
+                f" USING parquet LOCATION {literal(live[0].folder)}"
+            )
+            parts.append(f"SELECT {names}, 0 AS commit_no FROM {self._name}__adopted")
         if live[-1].action != CREATE or not parts:
             parts.append(
-                f"SELECT {self._names}, commit_no FROM {self._attach_commits(live)}"
+                f"SELECT {names}, commit_no FROM {self._attach_commits(live)}"
                 f" WHERE commit_no BETWEEN {live[0].number} AND {live[-1].number}"
             )
-        return " UNION ALL ".join(parts)
-
-    def _attach_adopted(self, creation: Entry) -> str:
-        table = f"{self.name}__adopted"
-        if not self._n_published:
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {table} ({self._ddl})"
-                f" USING parquet LOCATION {literal(creation.folder)}"
-            )
-        return table
+        rows = f"({' UNION ALL '.join(parts)})"
+        if age := self._age(live):
+            rows = f"(SELECT *, {age} AS _age FROM {rows}) WHERE _age = 1"
+        return f"SELECT {names} FROM {rows}"
 
     def _attach_commits(self, live: list[Entry]) -> str:
         """Register the commits' folders as partitions, and return that table's name."""
-        table = f"{self.name}__commits"
+        table = f"{self._name}__commits"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({self._ddl}, commit_no int)"
             f" USING parquet PARTITIONED BY (commit_no) LOCATION {literal(self.folder)}"

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import product
 from threading import Lock
 from urllib.parse import unquote
@@ -38,10 +38,14 @@ _ADOPTABLE = (CLIENTS, LOANS, PAYMENTS, SCORES, MODEL_TERMS)
 
 @dataclass(frozen=True)
 class StagedInsert:
-    """New rows of a table that are written to ``folder`` but that no reader sees yet."""
+    """New rows of a table that are written to ``folder`` but that no reader sees yet.
+
+    ``parents`` may hold, by foreign key, the part of the parent table that the rows can refer to.
+    """
 
     spec: TableSpec
     folder: str
+    parents: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -112,7 +116,9 @@ class Warehouse:
         if spec in (APPLICATION_FEED, PAYMENT_FEED):
             rows = self.table(raw_table(spec.name)).history()
             delivery = named(batch_no="commit_no", sent_at="CAST(NULL AS timestamp_ntz)")
-            return rows.select(*DELIVERED_COLUMNS[spec.name], *delivery)
+            return with_standard_columns(rows, spec.name).select(
+                *DELIVERED_COLUMNS[spec.name], *delivery
+            )
         return self.table(spec).read()
 
     def define_view(self, name: str, sql: str) -> str:
@@ -123,14 +129,14 @@ class Warehouse:
             self._views[name] = sql
         return name
 
-    def insert(self, spec: TableSpec, rows: DataFrame, label: str) -> None:
+    def insert(self, spec: TableSpec, rows: DataFrame, label: str, **parents: DataFrame) -> None:
         """Append rows if all of them keep the table's constraints, else raise and add none."""
         if not self.table(spec).has(label):
-            self.commit_inserts([self.stage(spec, rows)], label)
+            self.commit_inserts([self.stage(spec, rows, **parents)], label)
 
-    def stage(self, spec: TableSpec, rows: DataFrame) -> StagedInsert:
+    def stage(self, spec: TableSpec, rows: DataFrame, **parents: DataFrame) -> StagedInsert:
         """Write rows for a later ``commit_inserts``."""
-        return StagedInsert(spec, self.table(spec).stage(rows))
+        return StagedInsert(spec, self.table(spec).stage(rows), parents)
 
     def commit_inserts(self, inserts: Sequence[StagedInsert], label: str) -> None:
         """Commit in order, up to the first insert that breaks a constraint, which raises."""
@@ -169,7 +175,10 @@ class Warehouse:
         spec = insert.spec
         if spec.key is None:
             return
-        parents = {column: self.read(parent) for column, parent in spec.parents.items()}
+        parents = {
+            column: insert.parents[column] if column in insert.parents else self.read(parent)
+            for column, parent in spec.parents.items()
+        }
         for column, other in product(parents, together):
             if other.spec == spec.parents[column]:
                 parents[column] = parents[column].union(self.table(other.spec).staged(other.folder))
@@ -185,6 +194,12 @@ class Warehouse:
 Tables = Extract | Warehouse
 
 
+def with_standard_columns(raw: DataFrame, dataset: str) -> DataFrame:
+    """A raw table's rows, with nulls for the standard columns that its first header lacked."""
+    absent = [name for name in DELIVERED_COLUMNS[dataset] if name not in raw.columns]
+    return raw.select("*", *named(**dict.fromkeys(absent, "string(NULL)")))
+
+
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables that a report reads: a warehouse if the folder holds one, else an extract."""
     if any(Location(spark, f"{folder}/{layer}").exists() for layer in ("raw", "dwh")):

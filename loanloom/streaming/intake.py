@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from loanloom.functions.conversions import too_long
 from loanloom.functions.sql_text import named
+from loanloom.operators.id_filter import IdFilter
 from loanloom.plans.ingest.deliveries import matching_files
 from loanloom.plans.ingest.raw_load import RawLayer
 from loanloom.plans.warehouse.typed_rows import typed_applications
 from loanloom.schemas import LOAN_VALUES, LOANS, TableSpec
 from loanloom.sources.landing import watch_landing
-from loanloom.sources.storage import cached
+from loanloom.sources.storage import cached, materialize
 from loanloom.streaming.runner import Sink, StreamRunner
 
 LOAN_INTAKE = TableSpec(
     "dwh",
     "loan_intake",
     {"loan_id": "bigint", "n_rows": "bigint", "first_batch": "int", "status": "string"}
-    | LOAN_VALUES,
+    | LOAN_VALUES
+    # A digest of what the earliest batch says, which is kept even where its values are not.
+    | {"version": "string"},
     key="loan_id",
 )
 APPLICATIONS_WITHOUT_ID = "applications_without_id"
@@ -43,44 +45,66 @@ def ingest_files(runner: StreamRunner, landing_path: str) -> RawLayer:
 
 
 def book_loans(runner: StreamRunner, raw_applications: DataFrame) -> DataFrame:
-    """Keep one intake row per new id, decided by the id's earliest batch; return the table."""
+    """Keep one intake row per new id, decided by the id's earliest batch; return the table.
+
+    The table itself is the stream's memory. A micro-batch merges its rows with what the table holds
+    for the same ids, and looks up only those ids among the loans.
+    """
     warehouse = runner.warehouse
-    table, typed = warehouse.table(LOAN_INTAKE), typed_applications(raw_applications)
-    without_id = typed.where("loan_id IS NULL").select(*raw_applications.columns)
-    set_aside = partial(warehouse.quarantine, APPLICATIONS_WITHOUT_ID)
-    runner.run(
-        Sink.upserting(table, _earliest_versions(typed, warehouse.read(LOANS))),
-        Sink(APPLICATIONS_WITHOUT_ID, without_id, set_aside),
+    table = warehouse.table(LOAN_INTAKE)
+
+    def book(batch: DataFrame, label: str) -> None:
+        typed = typed_applications(batch)
+        without_id = typed.where("loan_id IS NULL").select(*batch.columns)
+        warehouse.quarantine(APPLICATIONS_WITHOUT_ID, without_id, label)
+        arrived = materialize(_merged(_as_intake(typed.where("loan_id IS NOT NULL"))))
+        booked = IdFilter(arrived, "loan_id").candidates(warehouse.read(LOANS))
+        earlier = table.read_for(arrived).join(arrived, "loan_id", "left_semi")
+        new = arrived.join(booked, "loan_id", "left_anti")
+        table.upsert(_merged(new.unionByName(earlier)), label)
+
+    runner.run(Sink(LOAN_INTAKE.name, raw_applications, book))
+    return table.read().drop("version")
+
+
+def _as_intake(applications: DataFrame) -> DataFrame:
+    """What each application would be booked as if it were its id's only one."""
+    return applications.select(
+        "loan_id",
+        *named(
+            n_rows="1L",
+            first_batch="batch_no",
+            status=f"if({too_long(LOANS.max_lengths)}, 'too_long', 'booked')",
+            version=f"md5(to_json(struct({', '.join(LOAN_VALUES)})))",
+        ),
+        *LOAN_VALUES,
     )
-    return table.read()
 
 
-def _earliest_versions(applications: DataFrame, loans: DataFrame) -> DataFrame:
-    """The state per id is a count and the least and greatest version within its earliest batch.
+def _merged(intake: DataFrame) -> DataFrame:
+    """One intake row per id, from the least and the greatest version within its earliest batch.
 
-    Being a minimum and a maximum, they come out the same in whatever order rows arrive.
+    Being a minimum and a maximum, they come out the same in whatever order rows arrive. A conflict
+    has a null version, which sorts first and so outlasts every later row of that batch.
     """
-    loan = f"struct({', '.join(LOAN_VALUES)}) AS loan"
-    status = f"""CASE WHEN conflict THEN 'conflict'
-                      WHEN {too_long(LOANS.max_lengths)} THEN 'too_long'
-                      ELSE 'booked' END"""
+    values = ", ".join(LOAN_VALUES)
     return (
-        applications.where("loan_id IS NOT NULL")
-        .groupBy("loan_id")
+        intake.groupBy("loan_id")
         .agg(
             *named(
-                n_rows="count(*)",
-                least=f"min(struct(batch_no, {loan}))",
-                greatest=f"max(struct(-bigint(batch_no) AS earliness, {loan}))",
+                n_rows="sum(n_rows)",
+                least=f"min(struct(first_batch, version, status, {values}))",
+                greatest="max(struct(-bigint(first_batch) AS earliness, version))",
             )
         )
-        # After the aggregation there is one row per id, so no id can skew this join.
-        .join(loans.select("loan_id"), "loan_id", "left_anti")
-        .selectExpr("*", "least.loan.*", "least.loan != greatest.loan AS conflict")
         .select(
             "loan_id",
             "n_rows",
-            *named(first_batch="least.batch_no", status=status),
-            *named(**{name: f"if(status = 'booked', {name}, NULL)" for name in LOAN_VALUES}),
+            *named(
+                first_batch="least.first_batch",
+                version="if(least.version = greatest.version, least.version, NULL)",
+                status="if(version IS NULL, 'conflict', least.status)",
+            ),
+            *named(**{name: f"if(status = 'booked', least.{name}, NULL)" for name in LOAN_VALUES}),
         )
     )

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.sql_text import money_total, named
 from loanloom.operators.concurrency import side_by_side
-from loanloom.operators.skew import HotKeys
+from loanloom.operators.id_filter import IdFilter
+from loanloom.operators.skew import join_summary
 from loanloom.plans.features import repayment
 from loanloom.plans.warehouse.payments import Delivery, MatchRules, with_payment_ids
 from loanloom.plans.warehouse.typed_rows import RAW_NUMBER_TYPES, typed_payments
+from loanloom.plans.warehouse.views import View
 from loanloom.schemas import (
     LOANS,
     MONEY_TOTAL,
@@ -20,7 +22,7 @@ from loanloom.schemas import (
     PAYMENTS,
     TableSpec,
 )
-from loanloom.sources.storage import cached
+from loanloom.sources.storage import materialize
 from loanloom.sources.warehouse import Warehouse
 from loanloom.streaming.runner import Sink, StreamRunner
 
@@ -36,8 +38,13 @@ DAILY_DELINQUENCY = TableSpec(
     key="sent_day",
 )
 RELEASED = TableSpec("dwh", "released_payments", {**PAYMENT_VALUES, "batch_no": "int"})
-WAITING = replace(RELEASED, name="waiting_payments")
+HELD = replace(RELEASED, name="held_payments")
 APPLICATIONS_SEEN = TableSpec("dwh", "applications_seen", {"loan_id": "bigint", "batch_no": "int"})
+WAITING = View(
+    "waiting_payments",
+    "SELECT * FROM {held} LEFT ANTI JOIN {seen} USING (loan_id)",
+    {"held": HELD, "seen": APPLICATIONS_SEEN},
+)
 PAYMENTS_WITHOUT_LOAN = "payments_without_loan"
 
 
@@ -53,16 +60,15 @@ def load_payments(runner: StreamRunner, raw_payments: DataFrame) -> DataFrame:
 
     def append(batch: DataFrame, label: str) -> None:
         delivery = Delivery(typed_payments(batch), MatchRules(nulls_match=True))
-        loans, stored = warehouse.read(LOANS), table.marked(f"{name}/", "is_own")
-        known = delivery.with_loan(delivery.payments.select(*PAYMENT_VALUES), loans)
-        offered = delivery.not_stored(known, stored.where("NOT is_own"))
-        new = _distinct_except(offered, delivery.relevant(stored.where("is_own")))
-        as_delivered = delivery.payments.select(*batch.columns, "loan_id")
-        unknown = delivery.without_loan(as_delivered, loans).drop("loan_id")
+        loans = materialize(delivery.relevant(warehouse.read(LOANS)).select("loan_id"))
+        stored = materialize(delivery.relevant(table.marked(f"{name}/", "is_own")))
+        offered = delivery.new_payments(loans, stored.where("NOT is_own"))
+        new = _distinct_except(offered, stored.where("is_own")).sortWithinPartitions("loan_id")
+        unknown = delivery.without_loan(loans).select(*batch.columns)
         side_by_side(
             warehouse.spark,
             lambda: warehouse.quarantine(PAYMENTS_WITHOUT_LOAN, unknown, label),
-            lambda: warehouse.insert(PAYMENTS, with_payment_ids(new, stored), label),
+            lambda: warehouse.insert(PAYMENTS, with_payment_ids(new, table), label, loan_id=loans),
         )
 
     runner.run(Sink(name, raw_payments, append))
@@ -116,10 +122,11 @@ def match_payments(
     """Hold payments of loans that are not stored until an application with their id arrives.
 
     A stream-to-stream join would keep every payment in state for ever, a pooled account's all in
-    one partition. Here only the payments that still wait are kept, in a table.
+    one partition. Here the early payments are appended to a table, and an id's first application
+    releases them. A batch looks up only its own ids and rewrites nothing.
     """
     warehouse = runner.warehouse
-    seen, released, waiting = map(warehouse.table, (APPLICATIONS_SEEN, RELEASED, WAITING))
+    seen, released, held = map(warehouse.table, (APPLICATIONS_SEEN, RELEASED, HELD))
     # Rows are typed inside the batch, where each pass converts only the columns that it needs.
     payments = raw_payments.select(*RAW_NUMBER_TYPES[PAYMENT_DATASET], "batch_no")
     events = payments.selectExpr("*", "true AS is_payment").unionByName(
@@ -127,22 +134,29 @@ def match_payments(
     )
 
     def match(batch: DataFrame, label: str) -> None:
-        # The waiting table changes last: until then a retry sees the same rows waiting.
-        if waiting.has(label):
+        # The applications are committed last: until then a retry takes the same ones for new.
+        if seen.has(label):
             return
         typed = typed_payments(batch).where("loan_id IS NOT NULL")
-        arrived = typed.where("is_payment").selectExpr(*WAITING.columns, "false AS waited")
-        pool = arrived.union(waiting.read().selectExpr("*", "true"))
-        hot, _ = side_by_side(
-            warehouse.spark,
-            lambda: HotKeys.find(pool, "loan_id"),
-            lambda: seen.append(_first_batches(typed.where("is_payment IS NULL")), label),
+        own = IdFilter(typed, "loan_id")
+        standing = materialize(
+            _standing_of_ids(
+                typed, own.candidates(warehouse.read(LOANS)), own.candidates(seen.read())
+            )
         )
-        standing = _standing_of_ids(warehouse.read(LOANS), seen.read())
-        with cached(hot.join(pool, standing, "left").where("waited OR booked IS NOT TRUE")) as held:
-            released.append(held.where("applied"), label)
-            waiting.replace(held.where("applied IS NOT TRUE"), label)
-
+        arrived = join_summary(
+            typed.where("is_payment").select(
+                *HELD.columns
+            ), standing.where("NOT booked"), ["loan_id"]
+        )
+        newly_applied = standing.where("applied AND NOT applied_before")
+        freed = join_summary(own.candidates(held.read()), newly_applied, ["loan_id"], "left_semi")
+        released.append(arrived.where("applied").select(*HELD.columns).union(freed), label)
+        held.append(arrived.where("NOT applied").sortWithinPartitions("loan_id"), label)
+        applications = _first_batches(typed.where("is_payment IS NULL"))
+        seen.append(applications.sortWithinPartitions("loan_id"), label)
+
+    WAITING.create(warehouse)
     runner.run(Sink("payment_matching", events, match))
 
 
@@ -152,7 +166,7 @@ def matching_status(warehouse: Warehouse) -> DataFrame:
     return (
         warehouse.read(RELEASED)
         .selectExpr("*", "'released' AS status")
-        .union(warehouse.read(WAITING).selectExpr("*", "'waiting'"))
+        .union(WAITING.over(warehouse).selectExpr("*", "'waiting'"))
         .groupBy("loan_id", "status", "batch_no")
         .agg(*named(n="count(*)", paid=money_total("paid_amount")))
         .join(applied, "loan_id", "left")
@@ -167,13 +181,20 @@ def matching_status(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _standing_of_ids(loans: DataFrame, applications: DataFrame) -> DataFrame:
-    """Per id, whether it is ``booked`` as a loan and whether somebody ``applied`` under it."""
+def _standing_of_ids(events: DataFrame, loans: DataFrame, applications: DataFrame) -> DataFrame:
+    """Per id of a batch: whether it is ``booked``, and ``applied`` for by now or before it."""
     return (
-        loans.selectExpr("loan_id", "true AS is_loan")
-        .union(applications.selectExpr("loan_id", "false"))
+        events.selectExpr("loan_id", "if(is_payment, 'payment', 'application') AS sign")
+        .union(loans.selectExpr("loan_id", "'loan'"))
+        .union(applications.selectExpr("loan_id", "'earlier'"))
         .groupBy("loan_id")
-        .agg(*named(booked="any(is_loan)", applied="any(NOT is_loan)"))
+        .agg(
+            *named(
+                booked="any(sign = 'loan')",
+                applied="any(sign IN ('application', 'earlier'))",
+                applied_before="any(sign = 'earlier')",
+            )
+        )
     )
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 from loanloom import schemas
@@ -44,6 +44,12 @@ def write_all(folder: Path, seed: int = 1) -> None:
     for spec, rows in tables:
         draw.shuffle(rows)
         write_table(folder, spec, rows)
+    write_table(folder, schemas.REKEYED_FEED, _rekeyed(draw))
+    write_table(folder, schemas.LOAN_DATES, [(n, _day(draw)) for n in STORED_IDS[3:] + NEW_IDS[:9]])
+    defaults = [(n, _day(draw), _money(draw), _day(draw)) for n in STORED_IDS[6:] + NEW_IDS[:3]]
+    write_table(folder, schemas.LOAN_DEFAULTS, defaults)
+    recoveries = [(n, draw.randrange(110), _day(draw), _money(draw)) for n in range(150)]
+    write_table(folder, schemas.LOAN_RECOVERIES, recoveries + recoveries[:50])
 
 
 def unpack_landing(data_dir: str, root: Path) -> None:
@@ -79,6 +85,11 @@ def _time(draw: random.Random) -> object:
     return NOON + timedelta(hours=12 * draw.randrange(6))
 
 
+def _day(draw: random.Random) -> date | None:
+    edges = [None, date(2025, 2, 28), date(2025, 3, 1), date(2023, 12, 31), date(2024, 1, 1)]
+    return _sometimes(draw, date(2022, 1, 1) + timedelta(draw.randrange(1100)), edges, 0.25)
+
+
 def _clients(draw: random.Random) -> list[tuple]:
     return [
         (
@@ -148,6 +159,23 @@ def _applications(draw: random.Random) -> list[tuple]:
     return [(*row, draw.randrange(1, 13), _time(draw)) for row in rows + rows[:30]]
 
 
+def _rekeyed(draw: random.Random) -> list[tuple]:
+    """Three typings of each application, which mostly differ only in case and trailing spaces."""
+    rows = []
+    for application_id in range(140, 200):
+        row = _application(draw, application_id)
+        for _ in range(3):
+            typed = list(row)
+            for index in (2, 3, 8, 9):
+                if text := row[index]:
+                    harmless = draw.choice(
+                        [text, text.upper(), text + " ", text.lower() + " " * 120]
+                    )
+                    typed[index] = _sometimes(draw, harmless, [" " + text, text + "\t", None], 0.03)
+            rows.append((*typed, 1, NOON))
+    return rows
+
+
 def _raw_payment(draw: random.Random, key: tuple) -> list[str | None]:
     junk = JUNK_NUMBERS + EXTREME_INTEGERS
     return [

@@ -39,12 +39,15 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
+    "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     MONEY: pa.decimal128(18, 2),
 }
 
 
 def shared_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

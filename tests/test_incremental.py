@@ -1,15 +1,22 @@
 """Builds from the raw tables, delivery after delivery. The files are made up for the tests."""
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
 
-from loanloom.plans.ingest.raw_load import load_raw
+from loanloom.operators import id_filter
+from loanloom.plans.ingest.raw_load import RawLayer, load_raw
 from loanloom.plans.warehouse.incremental import build_from_raw
 from loanloom.plans.warehouse.queries import load_reconciliation
-from loanloom.schemas import LANDING_FILES, LOANS, PAYMENTS
+from loanloom.plans.warehouse.typed_rows import TypingRules
+from loanloom.schemas import LANDING_FILES, LOANS, PAYMENT_DATASET, PAYMENTS
 from loanloom.sources.extract import Extract
 from loanloom.sources.warehouse import PREFIX_SETTING
 from tests.support import NOON, Stopped, assert_same_rows, column, settings, stop, write_table
 
+PAYMENT_HEADER = "SK_ID_CURR,AMT_PAYMENT,DAYS_INSTALMENT"
+
 
 @pytest.fixture
 def deliver(warehouse, tmp_path):
@@ -19,7 +26,7 @@ def deliver(warehouse, tmp_path):
     def load(day, applications, payments):
         texts = {
             "application_train.csv": "\n".join(["SK_ID_CURR,AMT_CREDIT", *applications]),
-            "installments_payments.csv": "\n".join(["SK_ID_CURR,AMT_PAYMENT", *payments]),
+            "installments_payments.csv": "\n".join([PAYMENT_HEADER, *payments]),
         }
         for name, text in texts.items():
             files.append((len(files), day, name, NOON, text))
@@ -42,6 +49,18 @@ def test_later_builds_take_corrections_and_early_payments_and_double_nothing(war
     assert warehouse.spark.table(f"{warehouse.prefix}quarantine.applications").count() == 2
 
 
+def test_a_later_build_reads_no_earlier_raw_payment(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(id_filter, "MAX_WORDS", 1)
+    deliver("monday", ["1,100", "2,200"], ["1,10,-412.0", "2,20,-412.0", "3,30,-412.0"])
+    build_from_raw(warehouse, "monday")
+    (earlier,) = RawLayer(warehouse).tables[PAYMENT_DATASET].read().inputFiles()
+    Path(urlsplit(earlier).path).write_bytes(b"spoilt on purpose, so that reading it fails")
+    deliver("tuesday", ["3,300", "65,100"], [])
+    build_from_raw(warehouse, "tuesday", TypingRules(whole_floats=True))
+    stored = warehouse.read(PAYMENTS).select("loan_id", "due_day_offset")
+    assert_same_rows(stored.collect(), [(1, None), (2, None), (3, -412)])
+
+
 def test_rows_that_arrive_during_a_stop_go_to_the_next_build(warehouse, deliver, monkeypatch):
     deliver("monday", ["1,100"], ["1,10"])
     monkeypatch.setattr(warehouse.table(PAYMENTS), "commit", stop)

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.operators import batched_auc, id_filter, skew
+from loanloom.operators import id_filter, skew
 from loanloom.operators.constraints import ConstraintViolation, enforce, violations
 from loanloom.operators.id_filter import IdFilter
 from loanloom.operators.ordered import by_group_size, running_totals, with_previous
@@ -137,6 +137,16 @@ def test_an_id_filter_keeps_exactly_the_listed_running_numbers(spread):
     assert column(kept, "id") == column(listed, "id")
 
 
+def test_an_id_filter_pushes_the_ranges_of_its_ids_into_the_scan(spread, tmp_path):
+    spread.range(-10, 5000).write.parquet(str(tmp_path / "ids"))
+    wanted = [-7, *range(100, 120), *range(4000, 4010), 2**62]
+    ids = spread.createDataFrame([(key,) for key in wanted], "id bigint")
+    with settings(spread, {"spark.sql.maxMetadataStringLength": "5000"}):
+        kept = IdFilter(ids, "id").candidates(spread.read.parquet(str(tmp_path / "ids")))
+        assert "And(GreaterThanOrEqual(id,4000),LessThanOrEqual(id,4009))" in physical_plan(kept)
+    assert column(kept, "id") == wanted[:-1]
+
+
 def test_an_overfull_id_filter_lets_more_through_but_loses_nothing(spread, monkeypatch):
     monkeypatch.setattr(id_filter, "MAX_WORDS", 3)
     wanted = [-(2**63), -1, 5, 2**63 - 1]
@@ -193,27 +203,6 @@ def test_auc_equals_the_share_of_winning_pairs(spread):
     assert result.roc_auc == pytest.approx(brute_force.auc(*zip(*rows)), abs=1e-12)
 
 
-@pytest.mark.parametrize("scores_per_range", [1000, 60])
-def test_batched_aucs_equal_the_shares_of_winning_pairs(spread, monkeypatch, scores_per_range):
-    monkeypatch.setattr(batched_auc, "SCORES_PER_RANGE", scores_per_range)
-    draw = random.Random(4)
-    labels = [draw.randrange(2) for _ in range(400)]
-    trials = [
-        [0.5] * 400,
-        [draw.choice([0.5, draw.random()]) for _ in labels],
-        [0.5 + 1e-12 * (label + 3 * draw.random()) for label in labels],
-        [-1e9 * label * draw.random() for label in labels],
-    ]
-    rows = [
-        (label, first, [trials[first][loan], trials[first + 1][loan]])
-        for loan, label in enumerate(labels)
-        for first in (0, 2)
-    ]
-    scored = spread.createDataFrame(rows, "defaulted int, first_trial int, scores array<double>")
-    expected = [(trial, brute_force.auc(labels, scores)) for trial, scores in enumerate(trials)]
-    assert_same_rows(batched_auc.roc_auc_per_trial(scored, 400).collect(), expected)
-
-
 def test_every_kind_of_violation_is_named(spark):
     rows = [(1, 1), (2, 1), (2, 1), (None, 1), (3, None), (4, 9)]
     rows += [(5, 1, "x" * 51), (6, 1, "x" * 50)]

@@ -3,12 +3,14 @@
 import pytest
 
 from loanloom.catalogue import QUERIES
+from loanloom.operators import skew
 from loanloom.plans.warehouse.payments import Delivery
 from loanloom.plans.warehouse.views import MODEL_DATASET
 from loanloom.schemas import LOANS, PAYMENTS
 from loanloom.sources.extract import Extract
 from tests.support import physical_plan, settings, shared_data
 
+WHOLE_FILTERS = {"spark.sql.maxMetadataStringLength": "5000"}
 SMALL_SKEW = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -65,3 +67,16 @@ def test_new_payments_come_out_together_by_loan(spread, sample):
     new = Delivery(payments).new_payments(extract.read(LOANS), payments.where("payment_id % 9 = 0"))
     places = new.selectExpr("loan_id", "spark_partition_id()").distinct()
     assert places.count() == new.select("loan_id").distinct().count()
+
+
+def test_a_load_shuffles_its_payments_once_even_with_a_pooled_account(spread, sample, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    extract = Extract(spread, sample)
+    payments = extract.read(PAYMENTS)
+    with settings(spread, {"spark.sql.shuffle.partitions": "40", **WHOLE_FILTERS}):
+        new = Delivery(payments).new_payments(extract.read(LOANS), payments.where("dpd_days > 0"))
+        plan = physical_plan(new)
+        pooled = new.selectExpr("loan_id", "spark_partition_id()").where("loan_id = 3000000")
+        assert pooled.distinct().count() > 4
+    assert plan.count("Exchange hashpartitioning") == plan.count("Sort [") == 1
+    assert plan.count("GreaterThanOrEqual(loan_id,") >= 2

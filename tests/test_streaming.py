@@ -1,13 +1,18 @@
 """Streams end in the same state however they are cut, stopped and restarted."""
 
+import math
 import shutil
+import threading
+from functools import partialmethod
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanloom.catalogue import QUERIES
+from loanloom.operators.concurrency import background
 from loanloom.schemas import (
     APPLICATION_FEED,
     LANDING_FILES,
@@ -15,13 +20,21 @@ from loanloom.schemas import (
     PAYMENTS,
     SCORE_REQUESTS,
     SCORE_UPLOADS,
+    SCORES,
 )
 from loanloom.sources.extract import Extract
 from loanloom.sources.tables import Table
 from loanloom.sources.warehouse import open_trial
-from loanloom.streaming import intake, queries
+from loanloom.streaming import intake, payments, queries, scores
 from loanloom.streaming.runner import StreamRunner
-from tests.support import Stopped, assert_matches_sql, column, expected_rows, run_sql
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    column,
+    expected_rows,
+    run_sql,
+    selected_names,
+)
 
 FEEDS = (APPLICATION_FEED, PAYMENT_FEED, LANDING_FILES, SCORE_REQUESTS, SCORE_UPLOADS)
 
@@ -38,11 +51,11 @@ STOPPED_AFTER = {
 }
 
 
-def deliver_half(source: str, data_dir: Path, half: int) -> None:
+def deliver_part(source: str, data_dir: Path, part: int, n_parts: int = 2) -> None:
     for name in map(Extract.file_name, FEEDS):
         rows = pq.read_table(Path(source, name))
         (data_dir / name).mkdir(exist_ok=True)
-        pq.write_table(rows[half::2], data_dir / name / f"{half}.parquet")
+        pq.write_table(rows[part::n_parts], data_dir / name / f"{part}.parquet")
 
 
 @pytest.mark.parametrize("name", STOPPED_AFTER)
@@ -58,9 +71,9 @@ def test_a_replayed_batch_changes_nothing(spread, awkward, tmp_path, monkeypatch
         if table.spec.name == STOPPED_AFTER[name]:
             raise Stopped
 
-    deliver_half(awkward, data_dir, 0)
+    deliver_part(awkward, data_dir, 0)
     QUERIES[name](spread, data_dir)
-    deliver_half(awkward, data_dir, 1)
+    deliver_part(awkward, data_dir, 1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
         patch.setattr(Table, "commit", commit_then_stop)
         QUERIES[name](spread, data_dir)
@@ -68,6 +81,47 @@ def test_a_replayed_batch_changes_nothing(spread, awkward, tmp_path, monkeypatch
     assert_rows_set_aside(warehouse, name, awkward)
 
 
+@pytest.fixture(scope="module")
+def in_ten_batches(request, spark, awkward, tmp_path_factory):
+    """Each stream's result and warehouse after its rows came in ten files, in no order."""
+    without_feeds = shutil.ignore_patterns(*map(Extract.file_name, FEEDS))
+    data_dir = shutil.copytree(
+        awkward, tmp_path_factory.mktemp("ten") / "data", ignore=without_feeds
+    )
+    for part in range(10):
+        deliver_part(awkward, data_dir, 7 * part % 10, n_parts=10)
+    own = threading.local()
+
+    def run(name):
+        own.trial = open_trial(spark, data_dir)
+        return QUERIES[name](spark, data_dir), own.trial[1]
+
+    with pytest.MonkeyPatch.context() as patch, background(spark) as start:
+        patch.setattr(Extract, "stream", partialmethod(Extract.stream, files_per_batch=1))
+        patch.setattr(queries, "open_trial", lambda *_: own.trial)
+        return {name: start(run, name) for name in selected_names(request)}
+
+
+@pytest.mark.parametrize(
+    ("name", "feed", "table"),
+    [
+        ("stream_loan_intake", APPLICATION_FEED, intake.LOAN_INTAKE),
+        ("stream_payments_load", PAYMENT_FEED, PAYMENTS),
+        ("stream_payment_matching", PAYMENT_FEED, payments.HELD),
+        ("stream_request_scoring", SCORE_REQUESTS, scores.DECISIONS),
+        ("stream_score_upsert", SCORE_UPLOADS, SCORES),
+    ],
+)
+def test_a_batch_writes_no_more_rows_than_it_brings(in_ten_batches, awkward, name, feed, table):
+    result, warehouse = in_ten_batches[name].result()
+    assert_matches_sql(result, name, awkward)
+    assert_rows_set_aside(warehouse, name, awkward)
+    commits = warehouse.table(table).ledger.entries()[1:]
+    written = [len(pq.read_table(urlsplit(commit.folder).path)) for commit in commits]
+    n_delivered = len(pq.read_table(Path(awkward, Extract.file_name(feed))))
+    assert len(written) == 10 and max(written) <= math.ceil(n_delivered / 10)
+
+
 def assert_rows_set_aside(warehouse, name, data_dir):
     def quarantined(table):
         return warehouse.spark.table(f"{warehouse.prefix}quarantine.{table}").count()

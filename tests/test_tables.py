@@ -50,6 +50,49 @@ def test_a_reader_keeps_the_rows_of_its_time(spark, warehouse):
     assert len(table.superseded_folders()) == 1
 
 
+@pytest.mark.parametrize(
+    "use",
+    [lambda table: (table.read(), table.name), lambda table: table.has("first")],
+    ids=["reader", "resumed writer"],
+)
+def test_a_slow_job_cannot_undo_a_commit(spark, warehouse, monkeypatch, use):
+    writer = warehouse.table(NOTES)
+    writer.replace(notes(spark, (1, "old")), "first")
+    slow = warehouse.reopened().table(NOTES)
+    live = slow._live
+
+    def overtaken(*args):
+        seen = live(*args)
+        writer.replace(notes(spark, (1, "new")), "second")
+        return seen
+
+    monkeypatch.setattr(slow, "_live", overtaken)
+    use(slow)
+    assert column(spark.table(writer.name), "text") == column(writer.read(), "text") == ["new"]
+
+
+def test_a_writer_that_stopped_before_replacing_the_view_makes_up_for_it(
+    spark, warehouse, monkeypatch
+):
+    table = warehouse.table(NOTES)
+    table.append(notes(spark, (1, "a")), "first")
+    monkeypatch.setattr(table, "_publish", stop)
+    with pytest.raises(Stopped):
+        table.append(notes(spark, (2, "b")), "second")
+    warehouse.reopened().table(NOTES).append(notes(spark, (2, "b")), "second")
+    assert column(spark.table(table.name), "id") == [1, 2]
+
+
+def test_the_highest_key_is_sought_only_in_new_files(spark, warehouse):
+    table = warehouse.table(NOTES)
+    for label, key in enumerate([7, 9, 8]):
+        table.highest_key()
+        table.append(notes(spark, (key, "a")), str(label))
+    reopened, searched = warehouse.reopened().table(NOTES), []
+    reopened.staged = lambda *folders: searched.extend(folders) or table.staged(*folders)
+    assert reopened.highest_key() == 9 and len(searched) == 1
+
+
 def test_upserts_supersede_by_key_and_are_compacted(spark, warehouse, monkeypatch):
     monkeypatch.setattr(tables, "UPSERTS_BEFORE_COMPACTION", 3)
     table, expected = warehouse.table(NOTES), {}

@@ -105,12 +105,12 @@ def test_tried_batches_write_what_passes_and_name_the_offenders(spark, warehouse
 
 
 def test_a_collation_lets_spellings_agree(warehouse):
-    spellings = [("1", "m", "School"), ("1", "M ", "SCHOOL "), ("2", "x", "School")]
+    spellings = [("1", "M ", "School"), ("1", "m", "SCHOOL" + " " * 200), ("2", "x", "School")]
     names = ("sk_id_curr", "code_gender", "name_education_type")
     rows = [dict(zip(names, row)) for row in spellings]
     load_of(warehouse, rows, typing=TypingRules(collation="UTF8_LCASE_RTRIM")).run()
-    clients = warehouse.read(CLIENTS).selectExpr("client_id", "upper(gender)")
-    assert_same_rows(clients.collect(), [(1, "M"), (2, None)])
+    clients = warehouse.read(CLIENTS).select("client_id", "gender", "education")
+    assert_same_rows(clients.collect(), [(1, "M", "SCHOOL" + " " * 94), (2, None, "School")])
 
 
 def load_batch_by_batch(data_dir):
