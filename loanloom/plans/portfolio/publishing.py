@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from loanloom.functions.conversions import finite
 from loanloom.functions.sql_text import named, total
@@ -14,7 +15,7 @@ from loanloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_FAULTS = ("n_null_ids", "n_repeated_ids", "n_not_finite")
+FAULTS = ("n_null_ids", "n_repeated_ids", "n_not_finite")
 
 
 def as_staged_scores(scored: DataFrame) -> DataFrame:
@@ -37,23 +38,25 @@ def validate_runs(uploads: DataFrame) -> DataFrame:
                 n_not_finite="sum(not_finite)",
             )
         )
-        .select("*", *named(is_valid=" + ".join(_FAULTS) + " = 0"))
+        .select("*", *named(is_valid=" + ".join(FAULTS) + " = 0"))
     )
 
 
-def publish_runs(warehouse: Warehouse, uploads: DataFrame) -> int | None:
-    """Publish the last valid run and return its number; refused runs are logged with reasons.
+def offer_runs(warehouse: Warehouse, uploads: DataFrame) -> Iterator[Row]:
+    """Publish each valid run in turn, and yield every run's verdict once it has taken effect.
 
-    Each run replaces the whole table, so earlier valid runs would leave no trace and are skipped.
+    A valid run replaces the whole table in one step. Refused runs are logged with their reasons.
     """
-    latest = None
     for run in sorted(validate_runs(uploads).collect()):
         if run.is_valid:
-            latest = run.run_no
+            label = f"run-{run.run_no}-{unique_name()}"
+            warehouse.table(SCORES).replace(uploads.where(f"run_no = {run.run_no}"), label)
         else:
-            faults = {fault: run[fault] for fault in _FAULTS if run[fault]}
+            faults = {fault: run[fault] for fault in FAULTS if run[fault]}
             log.warning("scoring run %d refused: %s", run.run_no, faults)
-    if latest is not None:
-        label = f"run-{latest}-{unique_name()}"
-        warehouse.table(SCORES).replace(uploads.where(f"run_no = {latest}"), label)
-    return latest
+        yield run
+
+
+def publish_runs(warehouse: Warehouse, uploads: DataFrame) -> int | None:
+    """Offer all runs, and return the number of the last one that was published."""
+    return max((run.run_no for run in offer_runs(warehouse, uploads) if run.is_valid), default=None)

@@ -4,14 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.plans.evaluation.monitoring import latest_uploads
 from loanloom.plans.modelling import training
-from loanloom.plans.portfolio import publishing, reports, scheduled, what_if
+from loanloom.plans.portfolio import dashboard, outcomes, publishing, reports, scheduled, what_if
+from loanloom.plans.portfolio.value_at_risk import value_at_risk
 from loanloom.plans.warehouse import views
 from loanloom.plans.warehouse.build import Load
-from loanloom.schemas import CLIENTS, LANDING_FILES, LOANS, PAYMENTS, SCORE_UPLOADS, SCORES
+from loanloom.schemas import (
+    CLIENTS,
+    LANDING_FILES,
+    LOAN_DATES,
+    LOAN_DEFAULTS,
+    LOAN_RECOVERIES,
+    LOANS,
+    PAYMENTS,
+    SCORE_UPLOADS,
+    SCORES,
+)
 from loanloom.sources.database import Database
 from loanloom.sources.extract import Extract
+from loanloom.sources.storage import materialize
 from loanloom.sources.warehouse import Tables, Warehouse, open_tables, open_trial
 
 RUN_ID = "run-1"
@@ -51,8 +62,7 @@ def scores_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after the outside scoring runs have been offered to it.
 
     A run with a null or repeated loan id, or with a score that is not finite, is refused and
-    logged. The last valid run replaces the whole table in one step, so readers never see a
-    mixture.
+    logged. Each valid run replaces the whole table in one step, so readers never see a mixture.
     """
     extract, warehouse = open_trial(spark, data_dir)
     publishing.publish_runs(warehouse, extract.read(SCORE_UPLOADS))
@@ -73,18 +83,30 @@ def scores_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the modelling view and its scores as CSV, and return what the files hold.
+    """Export the modelling view and its scores as CSV twice; return what the folder then holds.
 
     The export is for tools outside Spark and loses nothing, except that empty text comes back as
-    null.
+    null. Each one replaces the last at the same path.
     """
     extract, warehouse = open_trial(spark, data_dir)
-    rows = views.scored_dataset(extract)
+    rows = materialize(views.scored_dataset(extract))
     export = training.dataset_export(warehouse)
     export.write(rows)
+    export.write(rows)
     return export.read(rows.schema)
 
 
+def dashboard_export_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a dashboard finds at its one export path, at the start and after each scoring run.
+
+    A run that is published refreshes the export; a refused one leaves it as it was. The figures
+    are read from the CSV files, as the dashboard would read them.
+    """
+    extract, warehouse = open_trial(spark, data_dir)
+    export = training.dataset_export(warehouse)
+    return dashboard.follow_runs(warehouse, extract.read(SCORE_UPLOADS), export)
+
+
 def top_risk_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten loans most likely to default, with all their features.
 
@@ -143,11 +165,41 @@ def expected_loss_stress(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_run_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What publishing each outside scoring run would do to flags and to expected loss.
 
-    For approving a run before it replaces the staged scores. One row per run with usable scores
-    for stored loans, counting the loans that would gain, change or lose their score.
+    For approving a run before it replaces the staged scores. One row per run, with the faults for
+    which publishing would refuse it, or else the loans that would gain, change or lose their score.
     """
     tables = open_tables(spark, data_dir)
-    return what_if.publishing_impact(_exposures(tables), latest_uploads(tables.read(SCORE_UPLOADS)))
+    return what_if.publishing_impact(_exposures(tables), tables.read(SCORE_UPLOADS))
+
+
+def expected_loss_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected loss against what was really lost, per product and year of application.
+
+    Three further totals put in the real defaults, then the real balances of the settled cases, then
+    their real recoveries. The steps between them show which assumption was off, and by how much.
+    """
+    tables = open_tables(spark, data_dir)
+    cases = outcomes.cases(*map(tables.read, (LOANS, LOAN_DEFAULTS, LOAN_RECOVERIES)))
+    return outcomes.loss_backtest(_exposures(tables), tables.read(LOAN_DATES), cases)
+
+
+def vintage_default_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's loans of each product that has defaulted, by months of age.
+
+    Cohorts compare at equal age, which shows whether newer business goes bad faster. Defaults
+    without a date are in no curve and are counted in ``n_undated``.
+    """
+    tables = open_tables(spark, data_dir)
+    return outcomes.vintage_curves(*map(tables.read, (LOANS, LOAN_DATES, LOAN_DEFAULTS)))
+
+
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The total loss that is not exceeded with 50, 90, 95 and 99 percent probability.
+
+    Defaults share one economic factor, so bad years hit many loans at once. ``unexpected_loss`` is
+    what capital has to cover beyond the expected loss.
+    """
+    return value_at_risk(views.expected_loss().over(open_tables(spark, data_dir)))
 
 
 def _exposures(tables: Tables) -> DataFrame:

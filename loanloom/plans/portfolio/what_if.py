@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions import risk
 from loanloom.functions.sql_text import as_rows, literal, money_total, named, total
+from loanloom.operators.skew import join_summary
+from loanloom.plans.portfolio.publishing import FAULTS, validate_runs
+from loanloom.sources.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -28,9 +31,10 @@ SCENARIOS = (
 
 
 def stress(exposed: DataFrame, scenarios: Sequence[Scenario] = SCENARIOS) -> DataFrame:
-    """Per product and scenario, the expected loss of the loans whose score is a probability.
+    """Per product and scenario, the loans, their exposure and their expected loss.
 
-    Scaling the odds rather than the score keeps every stressed score between 0 and 1.
+    Scaling the odds rather than the score keeps every stressed score between 0 and 1. Loans whose
+    score is missing or no probability add no loss; ``n_unscored`` and its exposure show them.
     """
     each_scenario = as_rows(
         {
@@ -40,15 +44,17 @@ def stress(exposed: DataFrame, scenarios: Sequence[Scenario] = SCENARIOS) -> Dat
         }
         for scenario in scenarios
     )
+    usable = f"if({risk.IS_PROBABILITY}, pd_score, NULL)"
     return (
-        exposed.where(risk.IS_PROBABILITY)
-        .select("product_type", "pd_score", "principal", each_scenario)
+        exposed.select("product_type", "principal", *named(pd_score=usable), each_scenario)
         .select("*", *named(stressed="factor * pd_score / (1 + (factor - 1) * pd_score)"))
         .groupBy("product_type", "scenario")
         .agg(
             *named(
                 n_loans="count(*)",
                 exposure=money_total("principal"),
+                n_unscored="count_if(pd_score IS NULL)",
+                unscored_exposure=money_total("principal", "pd_score IS NULL"),
                 mean_pd="avg(stressed)",
                 expected_loss=total("stressed * lgd * double(principal)"),
             )
@@ -57,38 +63,45 @@ def stress(exposed: DataFrame, scenarios: Sequence[Scenario] = SCENARIOS) -> Dat
 
 
 def publishing_impact(
-    exposed: DataFrame, runs: DataFrame, lgd: float = risk.LOSS_GIVEN_DEFAULT
+    exposed: DataFrame, uploads: DataFrame, lgd: float = risk.LOSS_GIVEN_DEFAULT
 ) -> DataFrame:
-    """Per run, what would change if its scores, one per loan, replaced the staged ones.
+    """Per run, what would change if it alone were offered to the staged scores.
 
-    A loan that the run lacks would lose its score and so count as safe, which lowers expected
-    loss without any change in risk. ``el_dropped`` shows that part by itself.
+    The rules are those of publishing: a run with a fault is refused and changes nothing, and a
+    valid one goes in as it is, even with scores that are no probabilities (``n_out_of_range``). A
+    loan that it does not score would count as safe, which lowers expected loss without any change
+    in risk. ``el_dropped`` shows that part by itself.
     """
+    verdicts = materialize(validate_runs(uploads))
+    valid = join_summary(uploads, verdicts.where("is_valid"), ["run_no"], "left_semi")
     now = exposed.selectExpr(f"struct(count(pd_score) AS n_scored, {total('el')} AS el)")
     was_flagged, is_flagged = risk.flagged(), risk.flagged(score="offered")
+    changes = {
+        "n_out_of_range": "count_if(offered NOT BETWEEN 0 AND 1)",
+        "n_rescored": "count(pd_score)",
+        "n_newly_scored": "count_if(pd_score IS NULL)",
+        "n_newly_flagged": f"count_if({is_flagged} AND {was_flagged} IS NOT TRUE)",
+        "n_cleared": f"count_if({was_flagged} AND NOT {is_flagged})",
+    }
+    el_offered = total(risk.expected_loss("offered", "principal", lgd))
     per_run = (
-        runs.selectExpr("run_no", "loan_id", "pd_score AS offered")
+        valid.selectExpr("run_no", "loan_id", "pd_score AS offered")
+        .where("offered IS NOT NULL")
         .join(exposed, "loan_id")
         .groupBy("run_no")
-        .agg(
+        .agg(*named(**changes, el_rescored=total("el"), el_offered=el_offered))
+    )
+    return (
+        verdicts.join(per_run, "run_no", "left")
+        .fillna(0)
+        .withColumn("now", now.scalar())
+        .select(
+            *("run_no", "is_valid", *FAULTS, *changes),
             *named(
-                n_rescored="count(pd_score)",
-                n_newly_scored="count_if(pd_score IS NULL)",
-                n_newly_flagged=f"count_if({is_flagged} AND {was_flagged} IS NOT TRUE)",
-                n_cleared=f"count_if({was_flagged} AND NOT {is_flagged})",
-                el_rescored=total("el"),
-                el_after=total(risk.expected_loss("offered", "principal", lgd)),
-            )
+                n_dropped="if(is_valid, now.n_scored - n_rescored, 0)",
+                el_before="now.el",
+                el_dropped="if(n_dropped = 0, 0D, now.el - el_rescored)",
+                el_after="if(is_valid, el_offered, now.el)",
+            ),
         )
     )
-    return per_run.withColumn("now", now.scalar()).selectExpr(
-        "run_no",
-        "n_rescored",
-        "n_newly_scored",
-        "now.n_scored - n_rescored AS n_dropped",
-        "n_newly_flagged",
-        "n_cleared",
-        "now.el AS el_before",
-        "if(now.n_scored = n_rescored, 0D, now.el - el_rescored) AS el_dropped",
-        "el_after",
-    )

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loanloom.sources.ledger import Ledger
-from loanloom.sources.storage import escape_glob, unique_name
-from loanloom.sources.tables import REPLACE
+from loanloom.sources.storage import Location, escape_glob, unique_name
 
 # RFC 4180 with a header. Spark's defaults would escape with backslashes and trim outer spaces.
 _DIALECT = {
@@ -16,35 +14,36 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_MARKER = "_loanloom_export"
 
 
 class CsvExport:
-    """A folder whose current export is the part files in the subfolder ``current()``.
+    """A folder that always holds the part files of the latest export, and of no other.
 
-    A new export replaces the last one only once it is complete, and deletes nothing. Subfolders
-    are numbered, so other tools can take the highest one that has a ``_SUCCESS`` file.
+    A new export is written next to it and takes its place by renaming once it is complete. Nothing
+    is deleted: earlier exports stay in ``<folder>.versions`` for the owner's retention policy.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-        self._ledger = Ledger(spark, folder)
+        self.spark, self.folder = spark, folder.rstrip("/")
 
     def write(self, rows: DataFrame) -> str:
         """Null and empty text both become an empty cell. Returns the folder with the files."""
-        name = f"{len(self._ledger.entries()):06d}-{unique_name()}"
-        rows.write.options(**_DIALECT, emptyValue="").csv(f"{self.folder}/{name}")
-        return self._ledger.add(REPLACE, name, f"{self.folder}/{name}").folder
-
-    def current(self) -> str:
-        """The folder with the files of the last complete export."""
-        entries = self._ledger.entries()
-        if not entries:
-            raise FileNotFoundError(f"nothing has been exported to {self.folder}")
-        return entries[-1].folder
+        current = Location(self.spark, self.folder)
+        version = f"{self.folder}.versions/{unique_name()}"
+        if current.exists() and current.read(_MARKER) is None:
+            raise FileExistsError(f"{self.folder} exists and is not an export")
+        rows.write.options(**_DIALECT, emptyValue="").csv(f"{version}-draft")
+        draft = Location(self.spark, f"{version}-draft")
+        draft.create(_MARKER, "")
+        if current.exists():
+            current.move(f"{version}-replaced")
+        draft.move(self.folder)
+        return self.folder
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The current export's rows. A header or a cell that does not fit the schema fails."""
         reader = self.spark.read.schema(schema).options(
             **_DIALECT, multiLine=True, lineSep="\n", enforceSchema=False, mode="FAILFAST"
         )
-        return reader.csv(escape_glob(self.current()))
+        return reader.csv(escape_glob(self.folder))

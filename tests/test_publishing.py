@@ -79,13 +79,30 @@ def test_an_export_is_strict_csv_and_replaces_the_last_one(spark, tmp_path):
     rows = list(enumerate([*TRICKY_TEXTS, " x ", "NA", '""', "lone\rreturn", "\\", None]))
     folder = export.write(spark.createDataFrame(rows, schema).repartition(2))
     assert_same_rows(export.read(schema).collect(), rows)
-    files = Path(folder).glob("*.csv")
+    assert folder == str(tmp_path / "export")
+    files = Path(folder).rglob("*.csv")
     parsed = [brute_force.parse_csv(file.read_bytes().decode()) for file in files]
     assert [records[0] for records in parsed] == [["id", "text"]] * 2
     written = [(int(key), text or None) for records in parsed for key, text in records[1:]]
     assert_same_rows(written, rows)
 
 
+def test_a_folder_that_is_no_export_is_left_alone(spark, tmp_path):
+    (tmp_path / "theirs.csv").write_text("kept")
+    with pytest.raises(FileExistsError):
+        CsvExport(spark, str(tmp_path)).write(spark.range(1))
+    assert [path.name for path in tmp_path.iterdir()] == ["theirs.csv"]
+
+
+def test_every_valid_run_is_published_in_its_turn(spark, warehouse):
+    uploads = frame(spark, SCORE_UPLOADS, [(1, 1, 0.1), (None, 2, 0.2), (1, 3, 0.3)])
+    shown = [
+        column(warehouse.read(SCORES), "pd_score")
+        for _ in publishing.offer_runs(warehouse, uploads)
+    ]
+    assert shown == [[0.1], [0.1], [0.3]]
+
+
 def test_new_scores_replace_only_those_of_new_loans(spark, awkward):
     extract, warehouse = open_trial(spark, awkward)
     Load.of_feeds(extract, warehouse, "first").run()
