@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from loanloom.functions.conversions import finite
-from loanloom.functions.sql_text import array_of, as_rows, listed, literal, named
+from loanloom.functions.sql_text import array_of, as_rows, listed, literal, named, total
 from loanloom.operators.ordered import running_totals
+from loanloom.operators.skew import join_summary
 from loanloom.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from loanloom.sources.storage import materialize
 
 NOT_FEATURES = ("loan_id", "client_id", "default_flag")
 PERCENTS = (1, 25, 50, 75, 99)
@@ -60,12 +62,17 @@ def summarise(rows: DataFrame, features: Features, groups: Sequence[str] = ()) -
     """What an encoding is learnt from: a row per numeric feature and a row per category.
 
     ``median`` is exact, read off the ranks of the distinct values. ``std`` is the population
-    standard deviation once the missing values are set to that median.
+    standard deviation once the missing values are set to that median. ``index`` numbers a feature's
+    categories from 0 in sorted order.
     """
     ranked = running_totals(
         value_counts(rows, features, groups),
         ["number", "category"],
-        {"rank": "if(number IS NULL, 0, n)", "mass": "coalesce(n * number, 0)"},
+        {
+            "rank": "if(number IS NULL, 0, n)",
+            "mass": "coalesce(n * number, 0)",
+            "categories": "int(category IS NOT NULL)",
+        },
         [*groups, "feature"],
     )
     mean = "try_divide(mass_total, rank_total)"
@@ -77,6 +84,7 @@ def summarise(rows: DataFrame, features: Features, groups: Sequence[str] = ()) -
             *named(
                 n_rows="sum(n)",
                 n_present="max(rank_total)",
+                index="greatest(max(categories_running) - 1, 0)",
                 low="min(number) FILTER (WHERE 2 * rank_running >= rank_total)",
                 high="min(number) FILTER (WHERE 2 * rank_running > rank_total)",
                 mean=f"max({mean})",
@@ -90,6 +98,7 @@ def summarise(rows: DataFrame, features: Features, groups: Sequence[str] = ()) -
             "category",
             "n_rows",
             "n_present",
+            "index",
             *named(
                 median="(low + high) / 2",
                 std=f"if(constant, 0D, sqrt((squares + {filling}) / n_rows))",
@@ -112,31 +121,27 @@ def vocabulary(loans: DataFrame, clients: DataFrame) -> DataFrame:
     """Each feature's categories in sorted order, and the mode that stands in for nulls.
 
     A client counts once per loan; loans are counted before the join, however many one client has.
-    The windows run over the counted categories, as many rows as the model has terms.
     """
     of_loan, of_client = (
         Features((), tuple(name for name in CATEGORICAL_FEATURES if name in table.columns))
         for table in (loans, clients)
     )
     borrowers = loans.groupBy("client_id").count().join(clients, "client_id", "left")
-    feature = "PARTITION BY feature"
-    mode = f"min_by(category, struct(category IS NULL, -n, category)) OVER ({feature})"
-    return (
-        value_counts(loans, of_loan)
-        .union(value_counts(borrowers, of_client, n="sum(count)"))
-        .select(
-            "feature",
-            "category",
-            *named(
-                n_loans="n",
-                position=f"row_number() OVER ({feature} ORDER BY category NULLS LAST) - 1",
-                is_mode=f"category = {mode}",
-                n_null=f"sum(if(category IS NULL, n, 0)) OVER ({feature})",
-            ),
-        )
-        .where("category IS NOT NULL")
-        .select("*", *named(n_after_fill="n_loans + if(is_mode, n_null, 0)"))
-        .drop("n_null")
+    counts = materialize(
+        value_counts(loans, of_loan).union(value_counts(borrowers, of_client, n="sum(count)"))
+    )
+    mode = "min_by(category, struct(category IS NULL, -n, category))"
+    fills = counts.groupBy("feature").agg(*named(mode=mode, n_null=total("n", "category IS NULL")))
+    ranked = running_totals(counts.dropna(subset="category"), ["category"], {"k": "1"}, ["feature"])
+    return join_summary(ranked, fills, ["feature"], n_rows=len(CATEGORICAL_FEATURES)).select(
+        "feature",
+        "category",
+        *named(
+            n_loans="n",
+            position="int(k_running - 1)",
+            is_mode="category = mode",
+            n_after_fill="n + if(category = mode, n_null, 0)",
+        ),
     )
 
 

@@ -8,9 +8,11 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from loanloom.functions import risk
-from loanloom.functions.sql_text import array_of, listed, named, total
+from loanloom.functions.sql_text import array_of, as_rows, listed, literal, named, total
 from loanloom.operators.ordered import running_totals
+from loanloom.operators.skew import join_summary
 from loanloom.plans.features.distributions import Features, value_counts
+from loanloom.sources.storage import materialize
 
 N_BINS = 10
 
@@ -23,23 +25,21 @@ def information_value(dataset: DataFrame, features: Features = Features()) -> Da
     counts = value_counts(
         dataset, features, n_loans="count(*)", n_defaults="count_if(default_flag = 1)"
     )
-    number = "string(count(quantile) OVER (PARTITION BY feature ORDER BY quantile) - 1)"
-    value = f"sum({risk.divergence('good', 'bad')}) OVER (PARTITION BY feature)"
-    return (
-        _binned(counts, "n_loans", "n_defaults")
-        .select(
-            "*",
-            *named(
-                bin=f"if(quantile IS NULL, category, {number})",
-                good=risk.smoothed_share("n_loans - n_defaults", "feature"),
-                bad=risk.smoothed_share("n_defaults", "feature"),
-            ),
-        )
-        .select(
-            *("feature", "bin", "n_loans", "n_defaults"),
-            *named(woe="ln(good / bad)", information_value=value),
+    bins = materialize(_binned(counts, "n_loans", "n_defaults"))
+    shares = _with_shares(bins, features, good="n_loans - n_defaults", bad="n_defaults")
+    overall = shares.groupBy("feature").agg(
+        *named(
+            quantiles="sort_array(collect_set(quantile))",
+            information_value=f"sum({risk.divergence('good', 'bad')})",
         )
     )
+    return join_summary(shares, overall, ["feature"], n_rows=len(features.names)).select(
+        "feature",
+        *named(bin="coalesce(string(array_position(quantiles, quantile) - 1), category)"),
+        *("n_loans", "n_defaults"),
+        *named(woe="ln(good / bad)"),
+        "information_value",
+    )
 
 
 def drift(baseline: DataFrame, requests: DataFrame, features: Features = Features()) -> DataFrame:
@@ -47,12 +47,11 @@ def drift(baseline: DataFrame, requests: DataFrame, features: Features = Feature
     typed = [f"double({name}) AS {name}" for name in features.numeric] + list(features.categorical)
     both = baseline.selectExpr(*typed, "true AS is_old").union(requests.selectExpr(*typed, "false"))
     counts = value_counts(both, features, old="count_if(is_old)", new="count_if(NOT is_old)")
-    shares = {f"{side}_share": risk.smoothed_share(side, "feature") for side in ("old", "new")}
+    bins = materialize(_binned(counts, "old", "new"))
     every_feature = listed(baseline.sparkSession, feature=features.names)
     missing = "quantile IS NULL AND category IS NULL"
     return (
-        _binned(counts, "old", "new")
-        .select("*", *named(**shares))
+        _with_shares(bins, features, old_share="old", new_share="new")
         .unionByName(every_feature, allowMissingColumns=True)
         .groupBy("feature")
         .agg(
@@ -67,30 +66,57 @@ def drift(baseline: DataFrame, requests: DataFrame, features: Features = Feature
 
 
 def correlations(dataset: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for every two columns, over the rows where both have a value."""
-    names = sorted(names)
-    firsts, seconds = zip(*combinations(range(len(names)), 2))
-    pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
-    measured = (
-        dataset.select(*named(values=array_of(f"double({name})" for name in names)))
-        .selectExpr("values", f"posexplode({array_of(map(str, firsts))}) AS (pair, first)")
-        .select("pair", *named(a="values[first]", b=f"values[{array_of(map(str, seconds))}[pair]]"))
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("pair")
-        .agg(
-            *named(
-                n_pairs="count(*)",
-                correlation=f"if(min(a) < max(a) AND min(b) < max(b), {pearson}, NULL)",
-            )
-        )
+    """Pearson's coefficient for every two columns, over the rows where both have a value.
+
+    One aggregation finds all moments of the rows that lack the same columns. Only these few groups
+    are then put together pair by pair, by the law of total covariance.
+    """
+    pairs = list(combinations(sorted(names), 2))
+    moments = {
+        name: f"struct(avg({name}) AS mean, var_pop({name}) AS var, min({name}) AS low,"
+        f" max({name}) AS high)"
+        for name in names
+    }
+    covariances = array_of(f"covar_pop({a}, {b})" for a, b in pairs)
+    each_pair = as_rows(
+        {
+            "feature_a": literal(a),
+            "feature_b": literal(b),
+            "a": a,
+            "b": b,
+            "cov": f"covariances[{k}]",
+        }
+        for k, (a, b) in enumerate(pairs)
     )
-    pairs = listed(
-        dataset.sparkSession,
-        pair=range(len(firsts)),
-        feature_a=[names[index] for index in firsts],
-        feature_b=[names[index] for index in seconds],
+    of_pair = "OVER (PARTITION BY feature_a, feature_b)"
+    shifts = {
+        f"{x}_shift": f"{x}.mean - sum(n * {x}.mean) {of_pair} / sum(n) {of_pair}" for x in "ab"
+    }
+    spreads = " * ".join(f"sqrt(sum(n * ({x}.var + {x}_shift * {x}_shift)))" for x in "ab")
+    pearson = f"try_divide(sum(n * (cov + a_shift * b_shift)), {spreads})"
+    both_vary = "min(a.low) < max(a.high) AND min(b.low) < max(b.high)"
+    measured = (
+        dataset.select(*named(**{name: f"double({name})" for name in names}))
+        .groupBy(*named(gaps=array_of(f"{name} IS NULL" for name in names)))
+        .agg(*named(n="count(*)", covariances=covariances, **moments))
+        .select("n", each_pair)
+        .where("cov IS NOT NULL")
+        .select("*", *named(**shifts))
+        .groupBy("feature_a", "feature_b")
+        .agg(*named(n_pairs="sum(n)", correlation=f"if({both_vary}, {pearson}, NULL)"))
     )
-    return pairs.join(measured, "pair", "left").drop("pair").fillna(0, "n_pairs")
+    firsts, seconds = zip(*pairs)
+    every_pair = listed(dataset.sparkSession, feature_a=firsts, feature_b=seconds)
+    return every_pair.join(measured, ["feature_a", "feature_b"], "left").fillna(0, "n_pairs")
+
+
+def _with_shares(bins: DataFrame, features: Features, **counts: str) -> DataFrame:
+    """Add each bin's named shares of its feature, after adding half a row to every bin."""
+    sums = {f"{name}_sum": f"sum({count} + 0.5D)" for name, count in counts.items()}
+    shares = {name: f"({count} + 0.5D) / {name}_sum" for name, count in counts.items()}
+    totals = bins.groupBy("feature").agg(*named(**sums))
+    joined = join_summary(bins, totals, ["feature"], n_rows=len(features.names))
+    return joined.select(*bins.columns, *named(**shares))
 
 
 def _binned(counts: DataFrame, base: str, other: str) -> DataFrame:

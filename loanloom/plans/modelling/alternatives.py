@@ -10,15 +10,15 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql_text import array_of, as_rows, listed, literal, lookup, named
-from loanloom.operators.ordered import WHOLE_GROUP
+from loanloom.functions.conversions import finite
+from loanloom.functions.sql_text import array_of, as_rows, listed, literal, named
+from loanloom.operators.ordered import WHOLE_GROUP, running_totals
 from loanloom.operators.ranking import roc_auc
+from loanloom.operators.skew import join_summary
 from loanloom.operators.split import SEED
 from loanloom.plans.features.distributions import Features
-from loanloom.plans.modelling import scorecard
-from loanloom.plans.modelling.encoding import scaled
 from loanloom.plans.modelling.fitting import fit_models, labelled
-from loanloom.plans.modelling.scorecard import NUMERIC, Scorecard
+from loanloom.plans.modelling.scorecard import NUMERIC
 from loanloom.plans.modelling.training import SplitDataset
 from loanloom.sources.storage import materialize
 
@@ -34,23 +34,20 @@ TREE_SETTINGS = {"maxIter": 16, "maxDepth": 3, "stepSize": 0.4, "minInstancesPer
 def cross_validate(
     dataset: DataFrame, penalties: Sequence[float] = PENALTIES, n_folds: int = N_FOLDS
 ) -> DataFrame:
-    """Each fold's ROC-AUC under each C, learnt from the other folds in shared passes."""
+    """Each fold's ROC-AUC under each C, learnt from the other folds."""
     rows = labelled(dataset).select("*", *named(fold=f"int(pmod(loan_id, {n_folds}))"))
-    other_folds = f"array_remove(sequence(0, {n_folds - 1}), fold) AS samples"
-    fits = fit_models(rows.selectExpr("*", other_folds), Features.of(dataset), penalties)
+    other_folds = f"array_remove(sequence(0, {n_folds - 1}), fold)"
+    model = fit_models(rows, Features.of(dataset), penalties, samples=other_folds).model
 
-    trials = [(fold, c) for c in penalties for fold in range(n_folds)]
-    cards = [fits[trial].model if trial in fits else Scorecard() for trial in trials]
-    own_trials = f"explode(sequence(fold, {len(trials) - 1}, {n_folds}))"
-    scored = rows.select("*", *named(trial=own_trials)).select(
-        "trial", "defaulted", *named(pd_score=scorecard.probability(cards, "trial"))
-    )
+    trials = [(fold, c) for fold in range(n_folds) for c in penalties]
+    own_trials = f"explode(sequence(fold * {len(penalties)}, (fold + 1) * {len(penalties)} - 1))"
+    scored = model.score(rows.select("*", *named(trial=own_trials)), "trial")
     grid = listed(
         dataset.sparkSession,
         trial=range(len(trials)),
         c=[c for _, c in trials],
         fold=[fold for fold, _ in trials],
-        fitted=[trial in fits for trial in trials],
+        fitted=[trial in model.cards for trial in range(len(trials))],
     )
     n_test = "coalesce(n_defaults + n_others, 0)"
     # Adding the folds up in a fixed order lets equally good penalties tie exactly.
@@ -76,18 +73,15 @@ def score_by_product(dataset: DataFrame, min_per_class: int = MIN_LOANS_PER_CLAS
     rows = labelled(dataset)
     enough = f"least(count_if(defaulted = 0), count_if(defaulted = 1)) >= {min_per_class}"
     eligible = rows.groupBy("product_type").agg(*named(enough=enough)).where("enough")
-    products = [row.product_type for row in scorecard.collect_terms(eligible, "product_type")]
     # Model 0 is the portfolio's.
-    numbers = {product: number for number, product in enumerate(products, start=1)}
-    unnamed = numbers.pop(None, 0)
-    found = lookup([numbers], "product_type")
-    rows = rows.selectExpr("*", f"nvl2(product_type, coalesce({found}, 0), {unnamed}) AS model")
-
-    samples = rows.selectExpr("*", "array_distinct(array(0, model)) AS samples")
-    fits = fit_models(samples, Features.of(dataset))
-    cards = [fits[key].model for key in sorted(fits)]
-    pd_score = scorecard.probability(cards, "model") if cards else "double(NULL)"
-    return rows.select("loan_id", "product_type", *named(own_model="model > 0", pd_score=pd_score))
+    numbered = running_totals(eligible, ["product_type"], {"number": "1"})
+    numbers = materialize(numbered.select("product_type", "number_running"))
+    rows = join_summary(
+        rows, numbers, ["product_type"], "left", nulls_match=True, spread_by=["loan_id"]
+    ).select("*", *named(card="int(coalesce(number_running, 0))"))
+    model = fit_models(rows, Features.of(dataset), samples="array_distinct(array(0, card))").model
+    scored = model.score(rows, "card")
+    return scored.select("loan_id", "product_type", *named(own_model="card > 0"), "pd_score")
 
 
 def boosted_challenger(split: SplitDataset, **tree_settings: float) -> DataFrame:
@@ -97,12 +91,19 @@ def boosted_challenger(split: SplitDataset, **tree_settings: float) -> DataFrame
     categories by risk in training, works for any number of them and has a place for unseen ones.
     """
     champion = split.fit().model
-    points = scorecard.points([champion])
-    inputs = [scaled(term) for term in champion.terms if term.kind == NUMERIC]
+    points = champion.points()
+    medians = champion.terms.where(f"kind = {literal(NUMERIC)}").select("feature", "fill_number")
+    inputs = [
+        f"coalesce({finite(name)}, {literal(fill)})" for name, fill in sorted(medians.collect())
+    ]
     inputs += [points.get(name, "0D") for name in split.features.categorical]
-    vector = array_to_vector(F.expr(array_of(inputs)))
-    kept = ("loan_id", "defaulted", "in_test", "pd_score")
-    rows = materialize(champion.score(split.rows).select(*kept, vector.alias("inputs")))
+    rows = materialize(
+        champion.look_up(split.rows).select(
+            *("loan_id", "defaulted", "in_test"),
+            *named(pd_score=champion.probability(points)),
+            array_to_vector(F.expr(array_of(inputs))).alias("inputs"),
+        )
+    )
     learner = GBTClassifier(
         featuresCol="inputs", labelCol="defaulted", seed=SEED, **(TREE_SETTINGS | tree_settings)
     )

@@ -1,166 +1,194 @@
-"""From feature columns to model input: fill gaps, scale numbers and one-hot encode categories."""
+"""From feature columns to model input: fill gaps, scale numbers and one-hot encode categories.
+
+The categories stay in a table that rows are joined to, so a feature may have any number of them.
+"""
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass, replace
-from itertools import groupby
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanloom.functions.conversions import finite
-from loanloom.functions.sql_text import array_of, literal
-from loanloom.operators.logistic import BatchEncoder
+from loanloom.functions.sql_text import array_of, literal, named
 from loanloom.plans.features.distributions import Features, summarise
-from loanloom.plans.modelling.scorecard import (
-    CATEGORY,
-    INTERCEPT,
-    NUMERIC,
-    Scorecard,
-    Term,
-    collect_terms,
-    terms_frame,
-)
-from loanloom.schemas import MODEL_TERMS, TableSpec
+from loanloom.plans.modelling.scorecard import CATEGORY, NUMERIC, look_up_categories
+from loanloom.schemas import TableSpec
+from loanloom.sources.storage import materialize
 from loanloom.sources.warehouse import Warehouse
 
-ENCODING_TERMS = TableSpec("dwh", "encoding_terms", {"position": "int", **MODEL_TERMS.columns})
+# One row per model input. ``index`` counts within the feature, and a number has no category.
+ENCODING = TableSpec(
+    "dwh",
+    "encoding",
+    {
+        "sample": "int",
+        "feature_no": "bigint",
+        "feature": "string",
+        "category": "string",
+        "index": "bigint",
+        "n_rows": "bigint",
+        "median": "double",
+        "divisor": "double",
+        "missing_category": "string",
+    },
+)
+
+
+@dataclass(frozen=True)
+class Block:
+    """One feature's ``width`` model inputs, from position ``start``, and what fills its gaps."""
+
+    feature: str
+    kind: str
+    width: int
+    fill_text: str
+    fill_number: float
+    divisor: float
+    start: int
+
+    @property
+    def scaled(self) -> str:
+        """The expression for a numeric feature's input."""
+        value = f"coalesce({finite(self.feature)}, {literal(self.fill_number)})"
+        return f"{value} / {literal(self.divisor)}"
+
+    @property
+    def centre(self) -> float:
+        """The input of a numeric feature that has no value."""
+        return self.fill_number / self.divisor
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """One weightless term per model input: the numbers, then each feature's sorted categories.
+    """The model inputs of one or more samples: the numbers, then each feature's sorted categories.
 
-    Numbers are scaled but not centred. A feature that had no value in training has no terms,
-    and a category that was not seen there encodes as all zeros.
+    Numbers are scaled but not centred. A feature that had no value in training has no inputs, and
+    a category that was not seen there encodes as all zeros.
     """
 
-    terms: tuple[Term, ...] = ()
+    table: DataFrame
+    blocks: Mapping[int, Sequence[Block]]
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Encoding:
+        """The encoding in a stored or materialized table with the columns of ``ENCODING``."""
+        mode = "min_by(category, struct(-n_rows, category))"
+        outline = table.groupBy("sample", "feature_no", "feature").agg(
+            *named(
+                kind=f"if(count(category) = 0, {literal(NUMERIC)}, {literal(CATEGORY)})",
+                width="count(*)",
+                fill_text=f"coalesce(max(missing_category), {mode}, '')",
+                fill_number="coalesce(max(median), 0D)",
+                divisor="coalesce(max(divisor), 1D)",
+            )
+        )
+        blocks = defaultdict(list)
+        for sample, _, *fields in sorted(outline.collect()):
+            blocks[sample].append(Block(*fields, sum(block.width for block in blocks[sample])))
+        return cls(table, blocks)
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> Encoding:
         """The encoding that was saved last, for applying it to other rows."""
-        rows = collect_terms(warehouse.read(ENCODING_TERMS), "position")
-        return cls(tuple(Term(*row[1:]) for row in rows))
+        return cls.of(warehouse.read(ENCODING))
 
     def save(self, warehouse: Warehouse, label: str) -> None:
         """Store the encoding by itself. That of a fitted model is saved along with its weights."""
-        rows = [{"position": index, **asdict(term)} for index, term in enumerate(self.terms)]
-        table = warehouse.table(ENCODING_TERMS)
-        table.replace(terms_frame(warehouse.spark, ENCODING_TERMS, rows), label)
+        warehouse.table(ENCODING).replace(self.table, label)
 
-    @property
-    def numeric(self) -> list[Term]:
-        return [term for term in self.terms if term.kind == NUMERIC]
+    def of_kind(self, kind: str, sample: int = 0) -> list[Block]:
+        return [block for block in self.blocks[sample] if block.kind == kind]
 
-    @property
-    def categorical(self) -> dict[str, list[Term]]:
-        """Each categorical feature's terms, which all have the same ``fill_text``."""
-        terms = (term for term in self.terms if term.kind == CATEGORY)
-        return {name: list(own) for name, own in groupby(terms, lambda term: term.feature)}
-
-    def with_weights(self, intercept: float, weights: Iterable[float]) -> Scorecard:
-        """The model that has these weights, in the order of the terms."""
-        fitted = (replace(t, weight=float(w)) for t, w in zip(self.terms, weights, strict=True))
-        return Scorecard((Term(INTERCEPT, INTERCEPT, weight=float(intercept)), *fitted))
-
-    def dense(self) -> str:
-        """The expression for a row's model input as an array of doubles."""
-        blocks = [f"CAST({array_of(map(scaled, self.numeric))} AS array<double>)"]
-        for terms in self.categorical.values():
-            categories = array_of(literal(term.category) for term in terms)
-            blocks.append(f"transform({categories}, c -> double(c = {filled(terms[0])}))")
-        return f"concat({', '.join(blocks)})"
+    def width(self, sample: int = 0) -> int:
+        return sum(block.width for block in self.blocks[sample])
 
-    @property
-    def centre(self) -> np.ndarray:
-        """The model input with every number at its fill value and no category set."""
-        return np.array([term.fill_number / term.divisor for term in self.terms])
+    def terms(self) -> DataFrame:
+        """Each ``sample``'s model terms without their weights, and the ``position`` of each."""
+        outline = [
+            {"sample": sample, **asdict(block)}
+            for sample, blocks in self.blocks.items()
+            for block in blocks
+        ]
+        blocks = self.table.sparkSession.createDataFrame(pa.Table.from_pylist(outline))
+        inputs = self.table.select("sample", "feature", "category", "index")
+        return inputs.join(blocks, ["sample", "feature"]).select(
+            *("sample", "kind", "feature", "fill_text", "fill_number", "divisor"),
+            *named(
+                position="start + index",
+                term="concat_ws('=', feature, category)",
+                category="coalesce(category, '')",
+            ),
+        )
+
+    def dense(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``, the model input as an array of doubles."""
+        numbers = array_of(block.scaled for block in self.of_kind(NUMERIC))
+        parts = [f"CAST({numbers} AS array<double>)"] + [
+            f"transform(sequence(0, {block.width - 1}), k -> double(k <=> _of_{block.feature}))"
+            for block in self.of_kind(CATEGORY)
+        ]
+        features = named(features=f"concat({', '.join(parts)})")
+        return self._with_indexes(rows, 0).select(*rows.columns, *features)
 
-    def batch_encoder(self) -> BatchEncoder:
-        """``dense`` minus ``centre`` for Arrow batches, after a column of ones for the intercept.
+    def centred_vectors(self, rows: DataFrame, sample: int) -> DataFrame:
+        """Add ``features``, the model input less each number's ``centre``, as a sparse vector.
 
         The shift moves only the intercept, and keeps a fit stable where a large number hardly
-        varies. Numbers must come as finite doubles or null, and categories as text.
+        varies. Spark ML's encoders would put every category into the plan as column metadata, so
+        the vector is read from its JSON form instead.
         """
-        numbers = [(term.feature, term.fill_number, term.divisor) for term in self.numeric]
-        blocks = [
-            (name, terms[0].fill_text, [term.category for term in terms])
-            for name, terms in self.categorical.items()
+        entries = [
+            f"struct({block.start} AS at, {block.scaled} - {literal(block.centre)} AS value)"
+            if block.kind == NUMERIC
+            else f"struct(int({block.start} + _of_{block.feature}) AS at, 1D AS value)"
+            for block in self.blocks[sample]
         ]
-        width = len(self.terms)
-
-        def encode(batch: pa.RecordBatch) -> np.ndarray:
-            x = np.ones((len(batch), 1 + width), order="F")
-            for column, (name, fill, divisor) in enumerate(numbers, start=1):
-                x[:, column] = (batch[name].fill_null(fill).to_numpy() - fill) / divisor
-            start = 1 + len(numbers)
-            for name, fill, categories in blocks:
-                found = pc.index_in(batch[name].fill_null(fill), pa.array(categories)).fill_null(-1)
-                end = start + len(categories)
-                x[:, start:end] = found.to_numpy()[:, None] == np.arange(len(categories))
-                start = end
-            return x
-
-        return encode
-
-
-def scaled(term: Term) -> str:
-    """The expression for a numeric term's value."""
-    value = f"coalesce({finite(term.feature)}, {literal(term.fill_number)})"
-    return f"{value} / {literal(term.divisor)}"
-
+        vector = f"""struct(
+            0 AS type, {self.width(sample)} AS size, _set.at AS indices, _set.value AS values)"""
+        parsed = F.from_json(
+            F.expr(f"to_json(struct({vector} AS vector))"), StructType().add("vector", VectorUDT())
+        )
+        return (
+            self._with_indexes(rows, sample)
+            .select("*", *named(_set=f"filter({array_of(entries)}, e -> e.at IS NOT NULL)"))
+            .select(*rows.columns, parsed["vector"].alias("features"))
+        )
+
+    def _with_indexes(self, rows: DataFrame, sample: int) -> DataFrame:
+        own = self.table.where(f"sample = {sample}")
+        texts = {
+            block.feature: f"coalesce(string({block.feature}), {literal(block.fill_text)})"
+            for block in self.of_kind(CATEGORY, sample)
+        }
+        known = own.selectExpr("0 AS card", "feature", "category", "index AS value")
+        return look_up_categories(rows, texts, known, self.width(sample))
 
-def filled(term: Term) -> str:
-    """The expression for the text that a category term is compared with."""
-    return f"coalesce(string({term.feature}), {literal(term.fill_text)})"
 
-
-def learn_encodings(
-    rows: DataFrame, features: Features, missing_category: str | None = None
-) -> dict[int, Encoding]:
-    """Learn one encoding per value of the column ``sample``, all in one pass.
+def learn_encoding(
+    rows: DataFrame, features: Features, missing_category: str | None = None, sample: str = "0"
+) -> Encoding:
+    """Learn medians, scales, modes and categories, for each value of ``sample`` in one pass.
 
     A null category takes the most frequent one or, if ``missing_category`` names one, is a
     category of its own.
     """
-    summaries = defaultdict(lambda: defaultdict(list))
-    for row in collect_terms(summarise(rows, features, ["sample"]), "sample"):
-        summaries[row["sample"]][row.feature].append(row)
-    learnt = {}
-    for sample, summary in summaries.items():
-        terms = _numeric_terms(summary[name][0] for name in features.numeric)
-        for name in features.categorical:
-            terms += _category_terms(name, summary[name], missing_category)
-        learnt[sample] = Encoding(tuple(terms))
-    return learnt
-
-
-def learn_encoding(
-    rows: DataFrame, features: Features, missing_category: str | None = None
-) -> Encoding:
-    """Learn medians, scales, modes and categories from all the rows."""
-    one_sample = rows.selectExpr("*", "0 AS sample")
-    return learn_encodings(one_sample, features, missing_category).get(0, Encoding())
-
-
-def _numeric_terms(summary: Iterable[Row]) -> list[Term]:
-    return [
-        Term(row.feature, NUMERIC, row.feature, fill_number=row.median, divisor=row.divisor)
-        for row in summary
-        if row.n_present
-    ]
-
-
-def _category_terms(name: str, summary: Iterable[Row], missing_category: str | None) -> list[Term]:
-    counts = Counter()
-    for row in summary:
-        counts[missing_category if row.category is None else row.category] += row.n_rows
-    categories = sorted(counts.keys() - {None})
-    mode = max(categories, key=counts.get, default="")
-    fill = mode if missing_category is None else missing_category
-    return [Term(f"{name}={category}", CATEGORY, name, category, fill) for category in categories]
+    stand_in = f"string({literal(missing_category)})"
+    prepared = rows.select(
+        *features.numeric,
+        *named(**{name: f"coalesce(string({name}), {stand_in})" for name in features.categorical}),
+        *named(sample=sample),
+    )
+    feature_no = f"array_position({array_of(map(literal, features.names))}, feature)"
+    table = (
+        summarise(prepared, features, ["sample"])
+        .where("n_present > 0 OR category IS NOT NULL")
+        .select("*", *named(feature_no=feature_no, missing_category=stand_in))
+    )
+    return Encoding.of(materialize(table.select(*ENCODING.columns)))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions import risk
 from loanloom.functions.sql_text import array_of, listed, literal, named
-from loanloom.operators.batched_auc import roc_auc_per_trial
 from loanloom.operators.ordered import running_totals
+from loanloom.operators.ranking import roc_auc
 from loanloom.operators.split import SEED
 from loanloom.plans.features.distributions import Features
-from loanloom.plans.modelling.scorecard import Scorecard, log_odds, points
+from loanloom.plans.modelling.scorecard import Scorecard
 from loanloom.sources.storage import materialize
 
 N_REASONS = 3
@@ -23,9 +23,9 @@ def reason_codes(dataset: DataFrame, model: Scorecard, n_reasons: int = N_REASON
     Contributions are ranked at nine decimals, so that noise in the last digits decides nothing.
     The ranking happens inside the row and needs no shuffle.
     """
-    parts, names = points([model]), Features.of(dataset).names
+    parts, names = model.points(), Features.of(dataset).names
     contributions = {
-        name: f"{parts.get(name, '0D')} - {literal(model.missing_points(name))}" for name in names
+        name: f"{parts.get(name, '0D')} - {model.missing_points(name)}" for name in names
     }
     candidates = array_of(
         f"struct(-rint({name} * 1e9) AS place, {literal(name)} AS feature, {name} AS contribution)"
@@ -33,7 +33,8 @@ def reason_codes(dataset: DataFrame, model: Scorecard, n_reasons: int = N_REASON
     )
     first_few = f"slice(sort_array({candidates}), 1, {n_reasons})"
     return (
-        dataset.select("loan_id", *named(**contributions))
+        model.look_up(dataset)
+        .select("loan_id", *named(**contributions))
         .selectExpr("loan_id", f"posexplode({first_few}) AS (index, reason)")
         .where("reason.place < 0")
         .selectExpr("loan_id", "index + 1 AS reason_rank", "reason.feature", "reason.contribution")
@@ -46,43 +47,46 @@ def permutation_importance(
     """How much exact ROC-AUC is lost, on average, when one feature is shuffled across all loans.
 
     The model is a sum of points per feature, so a shuffle only swaps one summand for that of
-    another loan, and one pairing of the loans serves all features.
+    another loan, and one pairing of the loans serves all features. The points are added up afresh
+    in the model's own order, so that loans with equal values tie exactly.
     """
-    names, parts = Features.of(dataset).names, points([model])
+    parts = model.points()
     loans = materialize(
-        dataset.select(
+        model.look_up(dataset).select(
             "loan_id",
-            *named(
-                defaulted=risk.defaulted("default_flag"),
-                log_odds=log_odds([model]),
-                points=array_of(parts.get(name, "0D") for name in names),
-            ),
+            *named(defaulted=risk.defaulted("default_flag"), points=array_of(parts.values())),
         )
     )
-    # Ordering 0 lines the loans up, and every ordering hands each place in line a donor. In
-    # ordering 0 that is the loan itself, which yields the unshuffled scores.
-    orderings = loans.select("*", *named(shuffle=f"explode(sequence(0, {n_shuffles}))"))
+    # Ordering 0 lines the loans up, and every other ordering hands each place in line a donor.
+    orderings = loans.select("loan_id", *named(shuffle=f"explode(sequence(0, {n_shuffles}))"))
     orderings = orderings.select("*", *named(draw=f"xxhash64({seed}, shuffle, loan_id)"))
-    lined_up = running_totals(orderings, ["draw"], {"place": "1"}, ["shuffle"])
-    donors = lined_up.selectExpr(
-        "place_running", f"shuffle * {len(names)} AS first_trial", "points AS lent"
-    )
-    swapped = risk.logistic("nanvl(log_odds + (borrowed - own), log_odds)")
-    scores = f"zip_with(points, lent, (own, borrowed) -> {swapped})"
-    scored = (
-        lined_up.where("shuffle = 0")
-        .join(donors, "place_running")
-        .select("defaulted", "first_trial", *named(scores=scores))
+    places = running_totals(orderings, ["draw"], {"place": "1"}, ["shuffle"])
+    lined_up = places.where("shuffle = 0").select("place_running", "loan_id").join(loans, "loan_id")
+    donors = places.where("shuffle > 0").join(loans, "loan_id")
+    swapped = {name: f"if(swap = {k}, lent[{k}], points[{k}])" for k, name in enumerate(parts)}
+    shuffled = (
+        lined_up.join(
+            donors.selectExpr("place_running", "shuffle", "points AS lent"), "place_running"
+        )
+        .selectExpr("*", "posexplode(lent) AS (swap, borrowed)")
+        .select("defaulted", "shuffle", "swap", *named(pd_score=model.probability(swapped)))
     )
-    trials = listed(
-        dataset.sparkSession,
-        trial=range((1 + n_shuffles) * len(names)),
-        feature=names * (1 + n_shuffles),
+    unchanged = {name: f"points[{k}]" for k, name in enumerate(parts)}
+    scored = loans.select("defaulted", *named(pd_score=model.probability(unchanged)))
+    base_auc = f"double({literal(roc_auc(scored).first().roc_auc)})"
+    drops = (
+        roc_auc(shuffled, ["shuffle", "swap"])
+        .groupBy("swap")
+        .agg(*named(drops=f"sort_array(collect_list({base_auc} - roc_auc))"))
     )
+    # A feature that the model does not use has no drops, and so loses nothing.
+    names, swaps = Features.of(dataset).names, {name: k for k, name in enumerate(parts)}
+    features = listed(dataset.sparkSession, feature=names, swap=[swaps.get(n, -1) for n in names])
+    mean_drop = f"aggregate(drops, 0D, (so_far, drop) -> so_far + drop) / {n_shuffles}"
     return (
-        trials.join(roc_auc_per_trial(scored, loans.count()), "trial", "left")
-        .select("*", *named(base_auc="first(roc_auc) OVER (PARTITION BY feature ORDER BY trial)"))
-        .groupBy("feature", "base_auc")
-        .agg(*named(auc_drop=f"sum(base_auc - roc_auc) / {n_shuffles}"))
+        features.join(drops, "swap", "left")
+        .select(
+            "feature", *named(base_auc=base_auc, auc_drop=f"coalesce({mean_drop}, 0 * base_auc)")
+        )
         .select("feature", "base_auc", *named(shuffled_auc="base_auc - auc_drop"), "auc_drop")
     )

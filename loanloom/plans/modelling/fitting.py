@@ -1,49 +1,53 @@
-"""Fitting logistic models: the encoding, the class weights and the coefficients."""
+"""Fitting logistic models: the encoding, the class weights and the coefficients.
+
+Every model, however wide, is fitted by Spark ML's L-BFGS on sparse vectors. It minimises half the
+sum of the squared weights plus C times the weighted log loss; the intercept is not penalised.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from loanloom.functions import risk
-from loanloom.functions.conversions import finite
 from loanloom.functions.sql_text import literal, named
-from loanloom.operators.concurrency import side_by_side
-from loanloom.operators.logistic import MAX_ITERATIONS, Problem, Solution, minimise
+from loanloom.operators.concurrency import background, side_by_side
 from loanloom.plans.features.distributions import Features
-from loanloom.plans.modelling.encoding import Encoding, filled, learn_encodings, scaled
-from loanloom.plans.modelling.scorecard import Scorecard
+from loanloom.plans.modelling.encoding import Encoding, learn_encoding
+from loanloom.plans.modelling.scorecard import CATEGORY, INTERCEPT, NUMERIC, Scorecard
+from loanloom.schemas import MODEL_TERMS
 from loanloom.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
+# Each iteration is a job, whose cost would otherwise lie in starting tasks that have little to do.
+ROWS_PER_TASK = 200_000
+
 
 @dataclass(frozen=True)
 class FitSettings:
-    """``balanced`` gives both classes the same total weight.
-
-    Newton's method needs memory for the square of a model's width, so models that are wider than
-    ``max_newton_width`` are left to Spark ML's L-BFGS, which minimises the same objective.
-    """
+    """``balanced`` gives both classes the same total weight."""
 
     balanced: bool = True
     missing_category: str | None = None
-    max_iterations: int = MAX_ITERATIONS
-    max_newton_width: int = 256
+    max_iterations: int = 300
+    tolerance: float = 1e-8
 
 
 @dataclass(frozen=True)
-class Fit:
-    """A fitted model, with the value of the objective that it reached and how it got there."""
+class Solution:
+    """A sample's intercept and weights, the objective at them, and how the fit got there."""
 
-    model: Scorecard
+    sample: int
+    intercept: float
+    weights: np.ndarray
     objective: float
     iterations: int
     converged: bool
@@ -53,63 +57,58 @@ class Fit:
         return f"{outcome} after {self.iterations} iterations, objective {self.objective:.6f}"
 
 
+@dataclass(frozen=True)
+class Fit:
+    """Fitted models and their solutions, both by card. It is false if none could be fitted."""
+
+    model: Scorecard
+    solutions: Mapping[int, Solution]
+
+    def __bool__(self) -> bool:
+        return bool(self.solutions)
+
+    def __str__(self) -> str:
+        return "; ".join(map(str, self.solutions.values()))
+
+
 def labelled(dataset: DataFrame) -> DataFrame:
     """The modelling view with the 0/1 label ``defaulted``, computed once for the passes to come."""
     return materialize(dataset.select("*", *named(defaulted=risk.defaulted("default_flag"))))
 
 
-def fit_model(
-    rows: DataFrame, features: Features, c: float = 1.0, settings: FitSettings = FitSettings()
-) -> Fit | None:
-    """Fit the label ``defaulted``; None if the rows lack a class."""
-    one_sample = rows.selectExpr("*", "array(0) AS samples")
-    return fit_models(one_sample, features, [c], settings).get((0, c))
-
-
 def fit_models(
     rows: DataFrame,
     features: Features,
     penalties: Sequence[float] = (1.0,),
     settings: FitSettings = FitSettings(),
     label: str = "defaulted",
-) -> dict[tuple[int, float], Fit]:
-    """Fit a model for each sample and each inverse penalty C.
+    samples: str = "array(0)",
+) -> Fit:
+    """Fit a model for each sample and each inverse penalty C, on materialized rows.
 
-    The array ``samples`` has the numbers of the samples that a row belongs to. Every sample learns
-    its own encoding and class weights. One that lacks a class gets no model.
+    ``samples`` gives the numbers of the samples that a row belongs to, and ``label``, from 0 to 1,
+    may depend on ``sample``. Every sample learns its own encoding and class weights; one that lacks
+    a class gets no model. The k-th penalty's card is ``sample * len(penalties) + k``.
     """
-    rows = rows.selectExpr(
-        "samples",
-        f"double({label}) AS label",
-        *(f"{finite(name)} AS {name}" for name in features.numeric),
-        *(f"string({name}) AS {name}" for name in features.categorical),
-    )
-    by_sample = rows.selectExpr("*", "explode(samples) AS sample")
-    encodings, balancing = side_by_side(
+    rows = rows.select("*", *named(sample=f"explode({samples})"))
+    rows = rows.select("sample", *features.names, *named(label=f"double({label})"))
+    encoding, sizes = side_by_side(
         rows.sparkSession,
-        lambda: learn_encodings(by_sample, features, settings.missing_category),
-        lambda: _balancing_weights(by_sample),
+        lambda: learn_encoding(rows, features, settings.missing_category, "sample"),
+        rows.groupBy("sample").agg(*named(n="count(*)", ones="sum(label)")).collect,
     )
-    problems = [
-        Problem(sample, len(encodings[sample].terms), c, weights if settings.balanced else (1, 1))
-        for sample, weights in balancing.items()
-        for c in penalties
-    ]
-    narrow = [problem for problem in problems if problem.width <= settings.max_newton_width]
-    encoders = {problem.sample: encodings[problem.sample].batch_encoder() for problem in narrow}
-    solutions = minimise(rows, narrow, encoders, settings.max_iterations)
-    fits = {}
-    for problem in problems:
-        encoding = encodings[problem.sample]
-        solution = solutions.get(problem) or _fit_wide(by_sample, encoding, problem, settings)
-        # Both ways fit centred inputs, whereas the model is stated for uncentred ones.
-        intercept, weights = solution.weights[0], solution.weights[1:]
-        model = encoding.with_weights(intercept - encoding.centre @ weights, weights)
-        fit = Fit(model, solution.objective, solution.iterations, solution.converged)
-        level = logging.INFO if fit.converged else logging.WARNING
-        log.log(level, "sample %d, C=%g: %s", problem.sample, problem.c, fit)
-        fits[problem.sample, problem.c] = fit
-    return fits
+    sizes = [size for size in sorted(sizes) if 0 < size.ones < size.n]
+    with background(rows.sparkSession) as start:
+        inputs = [start(_weighted_vectors, rows, encoding, size, settings) for size in sizes]
+        running = {
+            size.sample * len(penalties) + k: start(
+                _solve, own.result(), encoding, size, c, settings
+            )
+            for size, own in zip(sizes, inputs)
+            for k, c in enumerate(penalties)
+        }
+    solutions = {card: solution.result() for card, solution in running.items()}
+    return Fit(_scorecard(encoding, solutions), solutions)
 
 
 def class_weights(rows: DataFrame) -> DataFrame:
@@ -127,47 +126,80 @@ def class_weights(rows: DataFrame) -> DataFrame:
     )
 
 
-def _balancing_weights(rows: DataFrame) -> dict[int, tuple[float, float]]:
-    sizes = rows.groupBy("sample").agg(*named(n="count(*)", ones="sum(label)")).collect()
-    return {
-        sample: (n / (2 * (n - ones)), n / (2 * ones))
-        for sample, n, ones in sorted(sizes)
-        if 0 < ones < n
-    }
+def _weighted_vectors(
+    rows: DataFrame, encoding: Encoding, size: Row, settings: FitSettings
+) -> DataFrame | None:
+    """A sample's training rows, or None if no feature has a value in it.
+
+    A label between 0 and 1 counts as both outcomes, each with its share of the weight.
+    """
+    if not encoding.width(size.sample):
+        return None
+    say_0, say_1 = (
+        literal(size.n / (2 * n_class) if settings.balanced else 1.0)
+        for n_class in (size.n - size.ones, size.ones)
+    )
+    outcomes = f"posexplode(array((1 - label) * {say_0}, label * {say_1})) AS (label, say)"
+    vectors = encoding.centred_vectors(rows.where(f"sample = {size.sample}"), size.sample)
+    weighted = materialize(vectors.selectExpr("features", outcomes).where("say > 0"))
+    return weighted.coalesce(math.ceil(size.n / ROWS_PER_TASK))
 
 
-def _fit_wide(
-    rows: DataFrame, encoding: Encoding, problem: Problem, settings: FitSettings
+def _solve(
+    vectors: DataFrame | None, encoding: Encoding, size: Row, c: float, settings: FitSettings
 ) -> Solution:
-    """Fit on sparse vectors. Spark ML averages the loss, so its penalty is divided likewise."""
-    inputs = [
-        f"{scaled(term)} - {literal(centre)} AS {term.feature}_encoded"
-        for term, centre in zip(encoding.numeric, encoding.centre)
-    ]
-    stages = []
-    for name, terms in encoding.categorical.items():
-        inputs.append(f"array({filled(terms[0])}) AS {name}")
-        categories = [term.category for term in terms]
-        stages.append(CountVectorizerModel.from_vocabulary(categories, name, f"{name}_encoded"))
-    # A label between 0 and 1 counts as both outcomes, each with its share of the weight.
-    weight_0, weight_1 = problem.class_weights
-    outcomes = f"posexplode(array((1 - label) * {weight_0}D, label * {weight_1}D)) AS (label, say)"
-    rows = rows.where(f"sample = {problem.sample}").selectExpr(*inputs, outcomes).where("say > 0")
-    scale = problem.c * rows.selectExpr("sum(say)").first()[0]
-    encoded = dict.fromkeys(f"{term.feature}_encoded" for term in encoding.terms)
-    assembler = VectorAssembler(inputCols=list(encoded), outputCol="features")
-    learner = LogisticRegression(
+    """Spark ML averages the loss over weights that add up to n, so its penalty is divided too."""
+    if vectors is None:
+        share = 0.5 if settings.balanced else size.ones / size.n
+        loss = -share * math.log(share) - (1 - share) * math.log1p(-share)
+        log_odds = math.log(share / (1 - share))
+        return Solution(size.sample, log_odds, np.empty(0), c * size.n * loss, 0, True)
+    fitted = LogisticRegression(
         weightCol="say",
-        regParam=1 / scale,
+        regParam=1 / (c * size.n),
         standardization=False,
         maxIter=settings.max_iterations,
-        tol=1e-9,
-    )
-    model = Pipeline(stages=[*stages, assembler, learner]).fit(rows).stages[-1]
-    iterations = model.summary.totalIterations
-    return Solution(
-        np.r_[model.intercept, model.coefficients.toArray()],
-        model.summary.objectiveHistory[-1] * scale,
-        iterations,
-        iterations < settings.max_iterations,
+        tol=settings.tolerance,
+    ).fit(vectors)
+    summary = fitted.summary
+    intercept, weights = fitted.intercept, fitted.coefficients.toArray().copy()
+    loss = summary.objectiveHistory[-1] * c * size.n - weights @ weights / 2
+    for block in encoding.of_kind(NUMERIC, size.sample):
+        intercept -= block.centre * weights[block.start]
+    # Every training row has exactly one category of a feature, so moving their mean weight into
+    # the intercept changes no score and lowers the penalty. L-BFGS is slow in just that direction.
+    for block in encoding.of_kind(CATEGORY, size.sample):
+        own = weights[block.start : block.start + block.width]
+        intercept += own.mean()
+        own -= own.mean()
+    objective, iterations = float(loss + weights @ weights / 2), summary.totalIterations
+    converged = iterations < settings.max_iterations
+    solution = Solution(size.sample, intercept, weights, objective, iterations, converged)
+    level = logging.INFO if converged else logging.WARNING
+    log.log(level, "sample %d, C=%g: %s", size.sample, c, solution)
+    return solution
+
+
+def _scorecard(encoding: Encoding, solutions: Mapping[int, Solution]) -> Scorecard:
+    """Join the weights to the terms of the encoding. The intercept, at position -1, has none."""
+    spark = encoding.table.sparkSession
+    if not solutions:
+        return Scorecard.of(spark.createDataFrame([], MODEL_TERMS.ddl))
+    weights = pa.concat_tables(
+        pa.table(
+            {
+                "card": np.full(len(solution.weights) + 1, card),
+                "sample": np.full(len(solution.weights) + 1, solution.sample),
+                "position": np.arange(-1, len(solution.weights)),
+                "weight": np.r_[solution.intercept, solution.weights],
+            }
+        )
+        for card, solution in solutions.items()
     )
+    of_intercept = dict(zip(MODEL_TERMS.columns, (INTERCEPT, INTERCEPT, "", "", "", 0.0, 1.0)))
+    terms = spark.createDataFrame(weights)
+    if len(weights) > len(solutions):
+        terms = terms.join(encoding.terms(), ["sample", "position"], "left").fillna(of_intercept)
+    else:
+        terms = terms.select("*", *named(**{k: literal(v) for k, v in of_intercept.items()}))
+    return Scorecard.of(materialize(terms.select("card", *MODEL_TERMS.columns)))

@@ -8,14 +8,18 @@ from loanloom.functions import risk
 from loanloom.functions.sql_text import literal, named
 from loanloom.plans.evaluation.classification import holdout_summary
 from loanloom.plans.features.distributions import Features
-from loanloom.plans.modelling import alternatives, explaining, fitting, severity, training
+from loanloom.plans.modelling import alternatives, backtest, explaining, fitting, severity, training
 from loanloom.plans.modelling.encoding import learn_encoding
 from loanloom.plans.modelling.scorecard import Scorecard
 from loanloom.plans.modelling.training import MissingClass, SplitDataset
+from loanloom.plans.portfolio import outcomes
 from loanloom.plans.warehouse.views import MODEL_DATASET
 from loanloom.schemas import (
     CATEGORICAL_FEATURES,
     CLIENTS,
+    LOAN_DATES,
+    LOAN_DEFAULTS,
+    LOAN_RECOVERIES,
     LOANS,
     PAYMENTS,
     SCORE_REQUESTS,
@@ -54,7 +58,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = fitting.labelled(dataset)
     encoding = learn_encoding(rows, Features.of(dataset))
     encoding.save(warehouse, "all loans")
-    return rows.select("loan_id", *named(features=encoding.dense(), default_flag="defaulted"))
+    return encoding.dense(rows).select("loan_id", "features", *named(default_flag="defaulted"))
 
 
 def pd_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +68,8 @@ def pd_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     scale of ``feature_matrix``. The iterations used and whether the fit converged are logged.
     """
     fit = _fit_all_loans(open_tables(spark, data_dir))
-    if fit is None:
-        return spark.createDataFrame([], "term string, weight double, objective double")
-    terms = fit.model.to_frame(spark)
-    return terms.select("term", "weight", *named(objective=literal(fit.objective)))
+    objective = fit.solutions[0].objective if fit else 0.0
+    return fit.model.terms.select("term", "weight", *named(objective=literal(objective)))
 
 
 def pd_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +94,7 @@ def pd_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         return holdout_summary(split.fit().model.score(split.rows))
     except MissingClass:
-        return holdout_summary(Scorecard().score(split.rows)).limit(0)
+        return holdout_summary(split.rows.selectExpr("*", "0D AS pd_score")).limit(0)
 
 
 def pd_model_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +105,14 @@ def pd_model_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables, warehouse = open_tables(spark, data_dir), Warehouse.trial(spark)
     fit = _fit_all_loans(tables)
-    if fit is None:
+    if not fit:
         return spark.createDataFrame([], "request_id bigint, n_unseen int, pd_score double")
     fit.model.save(warehouse, "all loans")
     model = Scorecard.load(warehouse.reopened())
-    answers = model.score(tables.read(SCORE_REQUESTS)).select(
-        "request_id", *named(n_unseen=model.count_unknown(CATEGORICAL_FEATURES)), "pd_score"
+    answers = model.look_up(tables.read(SCORE_REQUESTS)).select(
+        "request_id",
+        *named(n_unseen=model.count_unknown(CATEGORICAL_FEATURES)),
+        *named(pd_score=model.probability(model.points())),
     )
     return answers.dropDuplicates(["request_id"])
 
@@ -186,9 +190,33 @@ def lgd_ead_models(spark: SparkSession, data_dir: str) -> DataFrame:
     constant 0.45 and the whole principal, for comparison.
     """
     tables = open_tables(spark, data_dir)
-    return severity.modelled_expected_loss(*map(tables.read, (CLIENTS, LOANS, PAYMENTS, SCORES)))
+    history = severity.from_instalments(tables.read(LOANS), tables.read(PAYMENTS))
+    return severity.modelled_expected_loss(history, *map(tables.read, (CLIENTS, LOANS, SCORES)))
 
 
-def _fit_all_loans(tables: Tables) -> fitting.Fit | None:
+def recovery_severity_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``lgd_ead_models``, but learnt from what the collections desk recorded.
+
+    Exposure comes from the balances on the day of default, and loss given default from what the
+    settled cases recovered. Where there is such a register, it is the better evidence.
+    """
+    tables = open_tables(spark, data_dir)
+    cases = outcomes.cases(*map(tables.read, (LOANS, LOAN_DEFAULTS, LOAN_RECOVERIES)))
+    history = severity.from_collections(cases)
+    return severity.modelled_expected_loss(history, *map(tables.read, (CLIENTS, LOANS, SCORES)))
+
+
+def pd_out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a model that was retrained every New Year would have scored each year's applicants.
+
+    Each year's model knows only the earlier loans, and of their defaults only those that had
+    happened by then. One row per dated loan; ``vintage_auc`` is its year's ROC-AUC.
+    """
+    tables = open_tables(spark, data_dir)
+    dates, defaults = tables.read(LOAN_DATES), tables.read(LOAN_DEFAULTS)
+    return backtest.replay_yearly_training(MODEL_DATASET.over(tables), dates, defaults)
+
+
+def _fit_all_loans(tables: Tables) -> fitting.Fit:
     dataset = MODEL_DATASET.over(tables)
-    return fitting.fit_model(fitting.labelled(dataset), Features.of(dataset))
+    return fitting.fit_models(fitting.labelled(dataset), Features.of(dataset))

@@ -1,174 +1,157 @@
-"""A logistic model together with its encoding, as a small table of terms.
+"""Logistic models together with their encoding, as a table of terms.
 
-Scoring compiles the terms into one SQL expression. It so needs no ML runtime, no Python worker
-and no shuffle, and works on streams as it does on tables.
+A term adds its weight times a value to the log-odds. A numeric term's value is the feature (or
+``fill_number``) over ``divisor``. A category term's is 1 where the feature (or ``fill_text``)
+equals ``category``, else 0. Scoring is plain SQL: a few constants per feature and a join to the
+categories, with no ML runtime and no Python worker.
 """
 
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 
 from loanloom.functions import risk
 from loanloom.functions.conversions import finite
-from loanloom.functions.sql_text import literal, lookup, named, pick
-from loanloom.plans.features.distributions import Features
-from loanloom.schemas import MODEL_TERMS, TableSpec
+from loanloom.functions.sql_text import array_of, literal, lookup, named
+from loanloom.operators.skew import join_summary
+from loanloom.schemas import MODEL_TERMS
 from loanloom.sources.warehouse import Tables, Warehouse
 
 INTERCEPT, NUMERIC, CATEGORY = "intercept", "numeric", "category"
 
-# Terms travel inside query plans. More than this means an id or free text is among the features.
-MAX_TERMS = 100_000
-
-_LARGEST = sys.float_info.max
-
 
 @dataclass(frozen=True)
-class Term:
-    """One summand of the log-odds: ``weight`` times a value.
+class Scorecard:
+    """One model, or several that the column ``card`` of ``terms`` numbers from 0.
 
-    A numeric term's value is the feature (or ``fill_number``) over ``divisor``. A category
-    term's is 1 where the feature (or ``fill_text``) equals ``category``, else 0.
+    ``outline`` has one row per card and feature, however many categories there are. Methods with
+    a parameter ``card`` take an expression that says which model a row gets.
     """
 
-    term: str
-    kind: str
-    feature: str = ""
-    category: str = ""
-    fill_text: str = ""
-    fill_number: float = 0.0
-    divisor: float = 1.0
-    weight: float = 0.0
-
-    @property
-    def slope(self) -> float:
-        """What one more unit of a numeric feature adds to the log-odds."""
-        return _bounded(self.weight / self.divisor)
-
-
-@dataclass(frozen=True)
-class Scorecard:
-    """The log-odds of default are the sum of these terms."""
+    terms: DataFrame
+    outline: Sequence[Row]
 
-    terms: tuple[Term, ...] = ()
+    @classmethod
+    def of(cls, terms: DataFrame) -> Scorecard:
+        """The model in a stored or materialized table with the columns of ``MODEL_TERMS``."""
+        terms = terms if "card" in terms.columns else terms.selectExpr("*", "0 AS card")
+        slope = _bounded("weight / divisor")
+        if_missing = f"""CASE kind
+            WHEN {literal(NUMERIC)} THEN {_bounded(f"fill_number * {slope}")}
+            WHEN {literal(CATEGORY)} THEN if(fill_text = category, weight, 0D)
+            ELSE weight END"""
+        name = f"if(kind = {literal(INTERCEPT)}, '', feature)"
+        outline = terms.groupBy("card", "kind", *named(name=name)).agg(
+            *named(
+                n_terms="count(*)",
+                slope=_bounded(f"sum({slope})"),
+                if_missing=_bounded(f"sum({if_missing})"),
+            )
+        )
+        return cls(terms, sorted(outline.collect()))
 
     @classmethod
     def load(cls, source: Tables) -> Scorecard:
         """The model that was saved last."""
-        rows = collect_terms(source.read(MODEL_TERMS), "term")
-        if not rows:
+        model = cls.of(source.read(MODEL_TERMS))
+        if not model.cards:
             raise LookupError("there is no saved model; train one first")
-        return cls(tuple(Term(**row.asDict()) for row in rows))
+        return model
 
     def save(self, warehouse: Warehouse, label: str) -> None:
         """Make this the warehouse's model. Earlier ones stay in storage but are not loaded."""
-        warehouse.table(MODEL_TERMS).replace(self.to_frame(warehouse.spark), label)
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        return terms_frame(spark, MODEL_TERMS, [asdict(term) for term in self.terms])
+        warehouse.table(MODEL_TERMS).replace(self.terms.where("card = 0"), label)
 
     @property
-    def intercept(self) -> float:
-        return _bounded(sum(term.weight for term in self.terms if term.kind == INTERCEPT))
-
-    def terms_of(self, feature: str) -> list[Term]:
-        return [term for term in self.terms if term.feature == feature and term.kind != INTERCEPT]
-
-    def slope(self, feature: str) -> float:
-        """What one more unit of a numeric feature adds to the log-odds."""
-        return _bounded(sum(term.slope for term in self.terms_of(feature)))
-
-    def category_points(self, feature: str) -> dict[str, float]:
-        """What each of the feature's known categories adds to the log-odds."""
-        points = defaultdict(float)
-        for term in self.terms_of(feature):
-            points[term.category] += term.weight
-        return dict(points)
+    def cards(self) -> set[int]:
+        """The numbers of the models that there are."""
+        return {row.card for row in self.outline}
+
+    def features(self, kind: str) -> list[str]:
+        return sorted({row.name for row in self.outline if row.kind == kind})
+
+    def score(self, rows: DataFrame, card: str = "0", name: str = "pd_score") -> DataFrame:
+        """Add the probability of default, which is null for a card that has no model."""
+        scores = named(**{name: self.probability(self.points(card), card)})
+        return self.look_up(rows, card).select(*rows.columns, *scores)
+
+    def look_up(self, rows: DataFrame, card: str = "0") -> DataFrame:
+        """Add the columns that the expressions of ``points`` and ``count_unknown`` read."""
+        texts = {name: f"string({name})" for name in self.features(CATEGORY)}
+        n_terms = sum(row.n_terms for row in self.outline)
+        return look_up_categories(rows, texts, self._category_points(), n_terms, card)
+
+    def points(self, card: str = "0") -> dict[str, str]:
+        """Each feature's part of the log-odds."""
+        parts = {}
+        for name in self.features(NUMERIC):
+            slope, missing = self._constant(name, "slope", card), self.missing_points(name, card)
+            parts[name] = f"coalesce({finite(name)} * {slope}, {missing})"
+        for name in self.features(CATEGORY):
+            missing = self.missing_points(name, card)
+            parts[name] = f"if({name} IS NULL, {missing}, coalesce(_of_{name}, 0D))"
+        return parts
 
-    def missing_points(self, feature: str) -> float:
+    def missing_points(self, feature: str, card: str = "0") -> str:
         """What the feature adds to the log-odds when it has no value."""
-        return _bounded(
-            sum(
-                _bounded(term.fill_number * term.slope)
-                if term.kind == NUMERIC
-                else term.weight * (term.fill_text == term.category)
-                for term in self.terms_of(feature)
-            )
-        )
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``pd_score``, the probability of default."""
-        return rows.select("*", *named(pd_score=probability([self])))
+        return self._constant(feature, "if_missing", card)
 
-    def to_pipeline(self) -> PipelineModel:
-        """The model for Spark ML, which can save, load and apply it without this package."""
-        statement = f"SELECT *, {probability([self])} AS pd_score FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=statement)])
+    def probability(self, parts: Mapping[str, str], card: str = "0") -> str:
+        """The score for these parts, added in their order. Opposite overflows cancel."""
+        log_odds = " + ".join([self.missing_points("", card), *parts.values()])
+        return risk.logistic(f"nanvl({log_odds}, 0D)")
 
     def count_unknown(self, categorical: Sequence[str]) -> str:
         """How many of a row's non-null categories the model has no term for."""
-        unknown = (
-            f"int({name} IS NOT NULL AND {lookup([self.category_points(name)], name)} IS NULL)"
-            for name in categorical
+        found = {name: f"_of_{name}" for name in self.features(CATEGORY)}
+        return " + ".join(
+            f"int({name} IS NOT NULL AND {found.get(name, 'NULL')} IS NULL)" for name in categorical
         )
-        return " + ".join(unknown)
-
-
-def features_of(cards: Sequence[Scorecard]) -> Features:
-    """The features that any of these models uses."""
-    used = {(term.feature, term.kind) for card in cards for term in card.terms}
-    numeric, categorical = (
-        tuple(sorted(name for name, kind in used if kind == wanted))
-        for wanted in (NUMERIC, CATEGORY)
-    )
-    return Features(numeric, categorical)
-
-
-def points(cards: Sequence[Scorecard], chooser: str = "0") -> Mapping[str, str]:
-    """Each feature's part of the log-odds, under the card whose index ``chooser`` gives."""
-    features, parts = features_of(cards), {}
-    for name in features.names:
-        missing = pick([literal(card.missing_points(name)) for card in cards], chooser)
-        if name in features.numeric:
-            slope = pick([literal(card.slope(name)) for card in cards], chooser)
-            parts[name] = f"coalesce({finite(name)} * {slope}, {missing})"
-        else:
-            known = lookup([card.category_points(name) for card in cards], name, chooser)
-            parts[name] = f"if({name} IS NULL, {missing}, coalesce({known}, 0D))"
-    return parts
-
-
-def log_odds(cards: Sequence[Scorecard], chooser: str = "0") -> str:
-    """The sum of all parts. It is never NaN: parts that overflow in opposite directions cancel."""
-    intercept = pick([literal(card.intercept) for card in cards], chooser)
-    return f"nanvl({' + '.join([intercept, *points(cards, chooser).values()])}, 0D)"
 
+    def to_pipeline(self) -> PipelineModel:
+        """A copy for Spark ML, which holds all terms itself and works without this package."""
+        known = {name: {} for name in self.features(CATEGORY)}
+        for row in self._category_points().where("card = 0").toLocalIterator():
+            known[row.feature][row.category] = row.value
+        found = "".join(f", {lookup([known[name]], name)} AS _of_{name}" for name in known)
+        helpers = ", ".join(["_scored", *(f"_of_{name}" for name in known)])
+        statement = f"""SELECT * EXCEPT ({helpers}), {self.probability(self.points())} AS pd_score
+            FROM (SELECT *, true AS _scored{found} FROM __THIS__)"""
+        return PipelineModel([SQLTransformer(statement=statement)])
 
-def probability(cards: Sequence[Scorecard], chooser: str = "0") -> str:
-    """The probability of default, under the card whose index ``chooser`` gives."""
-    return risk.logistic(log_odds(cards, chooser))
+    def _category_points(self) -> DataFrame:
+        categories = self.terms.where(f"kind = {literal(CATEGORY)}")
+        return categories.groupBy("card", "feature", "category").agg(*named(value="sum(weight)"))
 
+    def _constant(self, feature: str, field: str, card: str) -> str:
+        by_card = dict.fromkeys(self.cards, 0.0)
+        by_card |= {row.card: row[field] for row in self.outline if row.name == feature}
+        choices = map(by_card.get, range(max(by_card, default=0) + 1))
+        return f"double(get({array_of(map(literal, choices))}, {card}))"
 
-def terms_frame(spark: SparkSession, spec: TableSpec, rows: list[dict]) -> DataFrame:
-    """Hand a few rows to Spark. By way of Arrow, reading them later needs no Python worker."""
-    return spark.createDataFrame(pa.Table.from_pylist(rows) if rows else [], spec.ddl)
 
+def look_up_categories(
+    rows: DataFrame, texts: Mapping[str, str], known: DataFrame, n_known: int, card: str = "0"
+) -> DataFrame:
+    """Add ``_of_<feature>`` for each feature's text: its ``value`` in ``known``, or null.
 
-def collect_terms(rows: DataFrame, order: str) -> list[Row]:
-    """Fetch rows of which there is one per model term, refusing an absurd number of them."""
-    collected = rows.orderBy(order).limit(MAX_TERMS + 1).collect()
-    if len(collected) > MAX_TERMS:
-        raise ValueError(f"over {MAX_TERMS} model terms: is a categorical feature free text?")
-    return collected
+    ``known`` has at most ``n_known`` rows of ``card``, ``feature``, ``category`` and ``value``. The
+    key is a single text, so that where it is small all features share one broadcast.
+    """
+    keyed = known.select(*named(_key="concat(card, ' ', feature, '=', category)"), "value")
+    for name, text in texts.items():
+        rows = rows.select("*", *named(_key=f"concat({card}, {literal(f' {name}=')}, {text})"))
+        values = keyed.withColumnRenamed("value", f"_of_{name}")
+        rows = join_summary(rows, values, ["_key"], "left", n_rows=n_known).drop("_key")
+    return rows
 
 
-def _bounded(value: float) -> float:
-    return float(min(max(value, -_LARGEST), _LARGEST))
+def _bounded(value: str) -> str:
+    largest = literal(sys.float_info.max)
+    return f"least(greatest({value}, -{largest}), {largest})"

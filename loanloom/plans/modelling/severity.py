@@ -1,11 +1,7 @@
 """Loss given default and exposure at default per loan, in place of a constant and the principal.
 
-The warehouse records neither the day of default nor later recoveries, so both are read from the
-instalments of the loans that defaulted. An instalment is troubled if it was paid short or at
-least 30 days late:
-
-* exposure is the share of the principal that the untroubled instalments did not repay;
-* loss given default is the share of the troubled instalments' dues that was never paid.
+Both are learnt from a history of defaults with two shares each: ``exposed_share`` of the principal
+was still owed, and ``lost_share`` of that was never paid.
 """
 
 from __future__ import annotations
@@ -18,7 +14,6 @@ from loanloom.operators.id_filter import IdFilter
 from loanloom.plans.features.delinquency import ONSET_DAYS, instalments
 from loanloom.plans.features.distributions import Features
 from loanloom.plans.modelling.fitting import FitSettings, fit_models
-from loanloom.plans.modelling.scorecard import probability
 from loanloom.schemas import MONEY, NUMERIC_FEATURES, PAY_FEATURES
 from loanloom.sources.storage import materialize
 
@@ -26,8 +21,12 @@ from loanloom.sources.storage import materialize
 APPLICATION_FEATURES = Features(tuple(n for n in NUMERIC_FEATURES if n not in PAY_FEATURES))
 
 
-def realised_severity(loans: DataFrame, payments: DataFrame) -> DataFrame:
-    """The defaulted loans that have instalments, with ``lost_share`` and ``exposed_share``."""
+def from_instalments(loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """The history as far as the instalments of the defaulted loans tell it.
+
+    An instalment is troubled if it was paid short or at least 30 days late. Exposed is what the
+    untroubled ones did not repay, and lost is the part of the troubled dues that was never paid.
+    """
     troubled = f"(delay >= {ONSET_DAYS} OR paid < owed)"
     defaults = loans.where("status_default = 1")
     history = (
@@ -50,32 +49,45 @@ def realised_severity(loans: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def from_collections(cases: DataFrame) -> DataFrame:
+    """The history in the collections register. An open case does not yet show what is lost."""
+    return cases.select(
+        "*",
+        *named(
+            lost_share=f"if(is_settled, {_share_left('recovered', 'balance')}, NULL)",
+            exposed_share=f"1 - {_share_left('balance', 'principal')}",
+        ),
+    )
+
+
 def modelled_expected_loss(
-    clients: DataFrame, loans: DataFrame, payments: DataFrame, scores: DataFrame
+    history: DataFrame, clients: DataFrame, loans: DataFrame, scores: DataFrame
 ) -> DataFrame:
     """Every loan's learnt ``lgd``, ``ead`` and ``el``, next to the ``flat_el`` of the constants.
 
-    Both shares are fitted as fractional logistic regressions, which keeps them between 0 and 1.
-    Where the history has nothing to learn from, the constants stay.
+    Both shares are fitted as fractional logistic regressions, which keeps them between 0 and 1. A
+    share that was always 0 or always 1 is taken as it was. Only without history do constants stay.
     """
-    history = materialize(
-        realised_severity(loans, payments)
-        .join(clients, "client_id", "left")
-        .selectExpr("*", "posexplode(array(lost_share, exposed_share)) AS (sample, share)")
-        .selectExpr("*", "array(sample) AS samples")
+    shares = materialize(
+        history.join(clients, "client_id", "left")
+        .selectExpr("*", "posexplode(array(lost_share, exposed_share)) AS (target, share)")
         .where("share IS NOT NULL")
     )
-    fits = fit_models(history, APPLICATION_FEATURES, [1.0], FitSettings(balanced=False), "share")
-    lgd, exposed = (
-        probability([fits[sample, 1.0].model]) if (sample, 1.0) in fits else literal(constant)
-        for sample, constant in enumerate((risk.LOSS_GIVEN_DEFAULT, 1.0))
-    )
-    scored = loans.join(scores.select("loan_id", "pd_score"), "loan_id", "left")
-    return scored.join(clients, "client_id", "left").select(
+    settings = FitSettings(balanced=False)
+    model = fit_models(
+        shares, APPLICATION_FEATURES, [1.0], settings, "share", "array(target)"
+    ).model
+    observed = dict(shares.groupBy("target").avg("share").collect())
+    lost = f"coalesce(lost, {literal(observed.get(0, risk.LOSS_GIVEN_DEFAULT))})"
+    exposed = f"coalesce(exposed, {literal(observed.get(1, 1.0))})"
+
+    rows = loans.join(scores.select("loan_id", "pd_score"), "loan_id", "left")
+    rows = rows.join(clients, "client_id", "left")
+    return model.score(model.score(rows, "0", "lost"), "1", "exposed").select(
         "loan_id",
         *named(
             pd="coalesce(pd_score, 0D)",
-            lgd=lgd,
+            lgd=lost,
             ead=f"CAST(principal * CAST({exposed} AS decimal(13,12)) AS {MONEY})",
             el="pd * lgd * double(ead)",
             flat_el=risk.expected_loss("pd", "principal"),

@@ -16,7 +16,7 @@ from loanloom.operators.ranking import roc_auc
 from loanloom.operators.split import SEED, TEST_SHARE, holdout
 from loanloom.plans.evaluation import classification
 from loanloom.plans.features.distributions import Features
-from loanloom.plans.modelling.fitting import Fit, FitSettings, fit_model, labelled
+from loanloom.plans.modelling.fitting import Fit, FitSettings, fit_models, labelled
 from loanloom.plans.portfolio.publishing import as_staged_scores
 from loanloom.plans.portfolio.reports import top_risk
 from loanloom.plans.warehouse import views
@@ -53,8 +53,8 @@ class SplitDataset:
 
     def fit(self, settings: FitSettings = FitSettings()) -> Fit:
         """Fit on the training part alone."""
-        fit = fit_model(self.rows.where("NOT in_test"), self.features, settings=settings)
-        if fit is None:
+        fit = fit_models(self.rows.where("NOT in_test"), self.features, settings=settings)
+        if not fit:
             raise MissingClass("the training loans must include defaults and non-defaults")
         return fit
 
@@ -110,10 +110,9 @@ def train(warehouse: Warehouse, settings: FitSettings = FitSettings()) -> Traini
     dataset = views.MODEL_DATASET.read(warehouse)
     split = SplitDataset.of(dataset)
     fit = split.fit(settings)
-    exported = fit.model.score(split.rows).select(*dataset.columns, "pd_score")
-    scored = materialize(
-        fit.model.score(split.rows).select("loan_id", "defaulted", "in_test", "pd_score")
-    )
+    with_scores = fit.model.score(split.rows)
+    exported = with_scores.select(*dataset.columns, "pd_score")
+    scored = materialize(with_scores.select("loan_id", "defaulted", "in_test", "pd_score"))
 
     held_out = scored.where("in_test")
     with background(warehouse.spark) as start:

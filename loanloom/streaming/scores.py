@@ -34,23 +34,23 @@ def answer_requests(runner: StreamRunner, requests: DataFrame) -> DataFrame:
     """
     model = Scorecard.load(runner.warehouse)
     values = [*map(finite, NUMERIC_FEATURES), *CATEGORICAL_FEATURES]
-    answers = model.score(requests).select(
-        "request_id",
-        "pd_score",
-        *named(
-            predicted_default=f"int({risk.flagged()})",
-            n_filled=" + ".join(f"int({value} IS NULL)" for value in values),
-            n_unknown=model.count_unknown(CATEGORICAL_FEATURES),
-        ),
-    )
     table = runner.warehouse.table(DECISIONS)
 
-    def append_unanswered(batch: DataFrame, label: str) -> None:
-        with cached(batch.dropDuplicates(["request_id"])) as distinct:
-            answered = table.read_for(distinct)
-            table.append(distinct.join(answered, "request_id", "left_anti"), label)
+    def answer(batch: DataFrame, label: str) -> None:
+        answers = model.look_up(batch).select(
+            "request_id",
+            *named(
+                pd_score=model.probability(model.points()),
+                predicted_default=f"int({risk.flagged()})",
+                n_filled=" + ".join(f"int({value} IS NULL)" for value in values),
+                n_unknown=model.count_unknown(CATEGORICAL_FEATURES),
+            ),
+        )
+        with cached(answers.dropDuplicates(["request_id"])) as distinct:
+            unanswered = distinct.join(table.read_for(distinct), "request_id", "left_anti")
+            table.append(unanswered.sortWithinPartitions("request_id"), label)
 
-    runner.run(Sink(DECISIONS.name, answers, append_unanswered))
+    runner.run(Sink(DECISIONS.name, requests, answer))
     return table.read()
 
 

@@ -9,22 +9,35 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from loanloom.plans.features.distributions import Features
-from loanloom.plans.modelling import alternatives, explaining, queries, severity
+from loanloom.plans.modelling import alternatives, explaining, queries
 from loanloom.plans.modelling.encoding import Encoding, learn_encoding
-from loanloom.plans.modelling.fitting import FitSettings, fit_model, labelled
-from loanloom.plans.modelling.scorecard import NUMERIC, Scorecard, Term
+from loanloom.plans.modelling.fitting import fit_models, labelled
+from loanloom.plans.modelling.scorecard import NUMERIC, Scorecard
 from loanloom.plans.modelling.training import MissingClass, SplitDataset, dataset_export, train
 from loanloom.plans.warehouse.views import MODEL_DATASET
-from loanloom.schemas import CATEGORICAL_FEATURES, CLIENTS, LOANS, PAYMENTS, SCORE_REQUESTS, SCORES
+from loanloom.schemas import (
+    CATEGORICAL_FEATURES,
+    CLIENTS,
+    LOAN_DEFAULTS,
+    LOAN_RECOVERIES,
+    LOANS,
+    MODEL_TERMS,
+    PAYMENTS,
+    REPORTING_DATE,
+    SCORE_REQUESTS,
+    SCORES,
+)
 from loanloom.sources.extract import Extract
 from loanloom.sources.warehouse import open_trial
 from tests import awkward_tables, brute_force
 from tests.brute_force import LogisticModel, auc, loans_with_features
 from tests.support import (
     Stopped,
+    as_if_large_and_skewed,
     assert_same_rows,
     column,
     frame,
+    physical_plan,
     run_sql,
     shared_data,
     stop,
@@ -43,6 +56,13 @@ def assert_scores_close(actual, expected):
     assert (actual - expected).abs().mean(skipna=False) < SCORE_TOLERANCE
 
 
+def numeric_model(spark, weights, divisor=1.0):
+    terms = [
+        (name, NUMERIC, name, "", "", 0.0, divisor, weight) for name, weight in weights.items()
+    ]
+    return Scorecard.of(frame(spark, MODEL_TERMS, terms))
+
+
 def test_the_encoding_fills_scales_and_ignores_unseen_categories(spark, warehouse):
     schema = "x double, constant int, absent double, kind string"
     kinds, numbers = ["b", "b", "a", "a", None], [1.0, 2.0, 4.0, 9.0, math.inf]
@@ -53,8 +73,8 @@ def test_the_encoding_fills_scales_and_ignores_unseen_categories(spark, warehous
         learnt = learn_encoding(rows, Features.of(rows), missing_category)
         learnt.save(warehouse, f"nulls as {missing_category}")
         encoding = Encoding.load(warehouse.reopened())
-        assert encoding == learnt
-        first, second = (row[0] for row in new.selectExpr(encoding.dense()).collect())
+        assert encoding.blocks == learnt.blocks
+        first, second = (row.features for row in encoding.dense(new).collect())
         assert first == pytest.approx([3 / spread, 7, *blocks[0]])
         assert second == pytest.approx([6 / spread, 5, *blocks[1]])
 
@@ -69,14 +89,39 @@ def test_the_fit_reaches_the_minimum(spread, awkward, sample):
     assert fit.objective.iloc[0] == pytest.approx(exact.objective(exact.weights), rel=1e-8)
 
 
-def test_wide_models_reach_the_same_minimum_with_spark_ml(spark, awkward):
-    dataset = MODEL_DATASET.over(Extract(spark, awkward))
-    fit = fit_model(labelled(dataset), Features.of(dataset), 0.5, FitSettings(max_newton_width=3))
-    exact = LogisticModel(loans_with_features(awkward), c=0.5)
-    weights = pd.Series({term.term: term.weight for term in fit.model.terms})
-    assert fit.converged
-    assert fit.objective == pytest.approx(exact.objective(weights), rel=1e-9)
-    assert fit.objective == pytest.approx(exact.objective(exact.weights), rel=1e-6)
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_model(spark, awkward):
+    dataset, loans = MODEL_DATASET.over(Extract(spark, awkward)), loans_with_features(awkward)
+    with as_if_large_and_skewed(spark):
+        rows = labelled(dataset)
+        fit = fit_models(rows, Features.of(dataset), [0.5])
+        scores = by_loan(fit.model.score(rows)).pd_score
+    exact, solution = LogisticModel(loans, c=0.5), fit.solutions[0]
+    weights = fit.model.terms.toPandas().set_index("term").weight
+    assert solution.converged
+    assert solution.objective == pytest.approx(exact.objective(weights), rel=1e-9)
+    assert solution.objective == pytest.approx(exact.objective(exact.weights), rel=1e-6)
+    assert_scores_close(scores, exact.score(loans))
+
+
+def test_any_number_of_categories_is_encoded_without_entering_a_plan(spark):
+    dataset = spark.range(52_000).selectExpr(
+        "id AS loan_id",
+        "id % 97 AS income",
+        "concat('school ', id div 2) AS education",
+        "int(hash(id div 2) % 5 = 0) AS default_flag",
+    )
+    folds = alternatives.cross_validate(dataset).collect()
+    assert len(folds) == 12 and all(row.roc_auc > 0.9 for row in folds if row.c == 1)
+    model = fit_models(labelled(dataset), Features.of(dataset)).model
+    assert model.terms.count() == 26_002
+    assert "school 1" not in physical_plan(model.score(dataset))
+
+
+def test_loans_without_any_feature_value_get_an_intercept(spark):
+    rows = spark.range(10).selectExpr("double(NULL) AS x", "int(id < 3) AS defaulted")
+    assert column(
+        fit_models(rows, Features(("x",), ())).model.score(rows), "pd_score"
+    ) == [0.5] * 10
 
 
 def test_a_huge_constant_feature_does_not_upset_the_fit(spark):
@@ -84,7 +129,8 @@ def test_a_huge_constant_feature_does_not_upset_the_fit(spark):
         "id AS x", "1e15 AS huge", "int(id % 7 < id / 200) AS defaulted"
     )
     with_it, without = (
-        fit_model(rows, Features(names, ())).objective for names in (("x", "huge"), ("x",))
+        fit_models(rows, Features(names, ())).solutions[0].objective
+        for names in (("x", "huge"), ("x",))
     )
     assert with_it == pytest.approx(without, rel=1e-9)
 
@@ -165,9 +211,9 @@ def test_a_reloaded_model_scores_untidy_requests(spark, awkward):
 
 def test_extreme_values_still_score_between_0_and_1(spark):
     weights = {"a": 5.0, "b": -5.0, "c": 0.0}
-    terms = (Term(name, NUMERIC, name, divisor=1e-300, weight=weights[name]) for name in weights)
     extremes = [(1e308,) * 3, (1e308, 0.0, 0.0), (0.0, 1e308, 0.0)]
-    model, rows = Scorecard(tuple(terms)), spark.createDataFrame(extremes, list(weights))
+    model = numeric_model(spark, weights, divisor=1e-300)
+    rows = spark.createDataFrame(extremes, list(weights))
     assert [row.pd_score for row in model.score(rows).collect()] == [0.5, 1, 0]
 
 
@@ -231,16 +277,61 @@ def test_shuffles_repeat_and_leave_a_constant_feature_alone(spark):
     dataset = spark.range(400).selectExpr(
         "id AS loan_id", "id AS signal", "3 AS constant", "int(id >= 300) AS default_flag"
     )
-    model = Scorecard(tuple(Term(n, NUMERIC, n, weight=0.01) for n in ("signal", "constant")))
+    model = numeric_model(spark, {"signal": 0.01, "constant": 0.01})
     constant, signal = sorted(explaining.permutation_importance(dataset, model).collect())
     assert constant.auc_drop == 0 and signal.auc_drop == pytest.approx(0.5, abs=0.05)
     again = explaining.permutation_importance(dataset.repartition(3), model)
     assert sorted(again.collect()) == [constant, signal]
 
 
-def test_severity_models_predict_loans_that_they_did_not_learn_from(spark):
+@pytest.mark.parametrize(
+    ("feature", "values"),
+    [("gender", "'M', 'F'"), ("region_rating", "3, 1"), ("income", "41000.1, 250000.7")],
+)
+def test_shuffling_a_two_valued_feature_keeps_its_ties(spark, feature, values):
+    extract = Extract(spark, shared_data("sf0.001"))
+    alike = dict.fromkeys(Features().numeric, "7.3D") | dict.fromkeys(CATEGORICAL_FEATURES, "'x'")
+    columns = alike | {feature: f"if(id % 2 = 0, {values})", "default_flag": "int(id % 2 = 0)"}
+    dataset = spark.range(4000).selectExpr(
+        "id AS loan_id", *(f"{sql} AS {name}" for name, sql in columns.items())
+    )
+    result = explaining.permutation_importance(dataset, Scorecard.load(extract)).collect()
+    (row,) = (row for row in result if row.auc_drop)
+    assert row.feature == feature and row.base_auc in (0, 1)
+    assert row.shuffled_auc == pytest.approx(0.5, abs=0.5 / math.sqrt(2000))
+
+
+def test_each_vintage_is_scored_by_what_was_known_before_it(spread, awkward):
+    dated = """SELECT loan_id, year(applied_on) AS vintage, year(defaulted_on)::DOUBLE AS known_in
+        FROM loan_dates LEFT JOIN loan_defaults USING (loan_id) WHERE applied_on <= '2025-02-28'"""
+    years = run_sql(dated, awkward).to_pandas().set_index("loan_id")
+    loans = loans_with_features(awkward).join(years, how="inner")
+    result = by_loan(queries.pd_out_of_time_backtest(spread, awkward))
+    assert dict(result.vintage) == dict(loans.vintage) and result.pd_score.notna().any()
+    for vintage, tested in loans.groupby("vintage"):
+        earlier, own = loans[loans.vintage < vintage], result.loc[tested.index]
+        earlier = earlier.assign(label=earlier.label * (earlier.known_in < vintage))
+        assert set(zip(own.n_train, own.n_train_defaults)) == {(len(earlier), earlier.label.sum())}
+        if earlier.label.nunique() < 2:
+            assert own.pd_score.isna().all() and own.vintage_auc.isna().all()
+        else:
+            assert_scores_close(own.pd_score, LogisticModel(earlier).score(tested))
+            assert list(own.vintage_auc) == pytest.approx(
+                [auc(tested.label, own.pd_score)] * len(own)
+            )
+
+
+def severity_of(spark, folder, query, loans, **rows):
+    for spec in (CLIENTS, PAYMENTS, SCORES, LOAN_DEFAULTS, LOAN_RECOVERIES):
+        write_table(folder, spec, rows.get(spec.name, []))
+    write_table(folder, LOANS, loans)
+    return query(spark, folder)
+
+
+@pytest.mark.parametrize("query", [queries.lgd_ead_models, queries.recovery_severity_models])
+def test_severity_models_predict_loans_that_they_did_not_learn_from(spark, tmp_path, query):
     draw, truth = random.Random(5), {"secured": (0.2, 0.5), "unsecured": (0.7, 0.9)}
-    loans, payments = [], []
+    loans, payments, defaults, recoveries = [], [], [], []
     for loan_id in range(600):
         product = draw.choice(list(truth))
         lost, exposed = (share + draw.uniform(-0.1, 0.1) for share in truth[product])
@@ -248,15 +339,29 @@ def test_severity_models_predict_loans_that_they_did_not_learn_from(spark):
         loans.append((loan_id, loan_id, product, 1000, None, None, int(loan_id < 400)))
         payments.append((1, loan_id, 1, -60, -60, repaid, repaid, 0))
         payments.append((2, loan_id, 2, -30, 0, 100, recovered, 30))
-    tables = ((CLIENTS, []), (LOANS, loans), (PAYMENTS, payments), (SCORES, [(599, 0.1)]))
-    result = by_loan(severity.modelled_expected_loss(*(frame(spark, *table) for table in tables)))
+        is_closed = loan_id % 4 > 0
+        defaults.append(
+            (loan_id, None, round(1000 * exposed), REPORTING_DATE if is_closed else None)
+        )
+        recoveries += [(loan_id, loan_id, None, round(1000 * exposed * (1 - lost)))] * 2 * is_closed
+    tables = {"payments": payments, "loan_defaults": defaults, "loan_recoveries": recoveries}
+    result = by_loan(
+        severity_of(spark, tmp_path, query, loans, stg_pd_scores=[(599, 0.1)], **tables)
+    )
     for loan_id, _, product, *_ in loans[400:]:
         predicted = result.lgd[loan_id], float(result.ead[loan_id]) / 1000
         assert predicted == pytest.approx(truth[product], abs=0.02)
     assert result.el[599] == pytest.approx(0.1 * result.lgd[599] * float(result.ead[599]))
 
 
-def test_severity_falls_back_on_the_constants_without_history(spark):
-    tables = ((CLIENTS, []), (LOANS, [(1, 1, None, 80)]), (PAYMENTS, []), (SCORES, [(1, 0.5)]))
-    result = severity.modelled_expected_loss(*(frame(spark, *table) for table in tables))
+def test_severity_falls_back_on_the_constants_without_history(spark, tmp_path):
+    loans = [(1, 1, None, 80)]
+    result = severity_of(spark, tmp_path, queries.lgd_ead_models, loans, stg_pd_scores=[(1, 0.5)])
     assert_same_rows(result.collect(), [(1, 0.5, 0.45, 80, 18.0, 18.0)])
+
+
+def test_a_history_of_total_losses_is_believed(spark, tmp_path):
+    loans = [(n, n, "Cash", 1000, None, None, 1) for n in range(50)]
+    payments = [(n, n, 1, -60, None, 100, 0, None) for n in range(50)]
+    result = severity_of(spark, tmp_path, queries.lgd_ead_models, loans, payments=payments)
+    assert set(result.select("lgd", "ead").collect()) == {(1.0, 1000)}
