@@ -6,8 +6,9 @@ import inspect
 import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
+from itertools import chain
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.catalogue import QUERIES
 from loanloom.functions.risk import LOSS_GIVEN_DEFAULT
@@ -27,8 +28,6 @@ from loanloom.sources.warehouse import PREFIX_SETTING, Warehouse
 from loanloom.streaming import intake, payments, scores
 from loanloom.streaming.runner import StreamRunner
 
-_FAILED_FILES_SHOWN = 1000
-
 # Each stream's job, and the feeds that it takes.
 _FEED_STREAMS = {
     "loans": (intake.book_loans, [APPLICATION_FEED]),
@@ -49,7 +48,7 @@ _OPTIONS = {
     "--probe-headers": {
         "action": BooleanOptionalAction,
         "default": True,
-        "help": "give a new raw table all columns of its first file, not just the standard ones",
+        "help": "give a new raw table the columns of its first sound file, not the standard ones",
     },
     "--whole-floats": {"action": "store_true", "help": "read day offsets written like -412.0"},
     "--collation": {"help": "compare texts under this collation, such as UTF8_LCASE_RTRIM"},
@@ -78,8 +77,8 @@ def _run(args: Namespace) -> None:
 def _load_raw(args: Namespace) -> None:
     """Append new delivered CSV files to the raw tables."""
     report = raw_load.load_raw(args.landing, _warehouse(args), args.probe_headers)
-    report.groupBy("dataset", "status").count().show()
-    report.where("status != 'loaded'").orderBy("folder").show(_FAILED_FILES_SHOWN, truncate=False)
+    _print_all(report.groupBy("dataset", "status").count())
+    _print_all(report.where("status != 'loaded'").orderBy("folder"))
 
 
 def _build(args: Namespace) -> None:
@@ -91,7 +90,7 @@ def _backfill(args: Namespace) -> None:
     """Apply a backlog of numbered deliveries in order."""
     applications = typed_applications(_feeds(args).read(APPLICATION_FEED), _typing(args))
     repayments = typed_payments(_feeds(args).read(PAYMENT_FEED), _typing(args))
-    backfill(_warehouse(args), applications, repayments).orderBy("batch_no").show()
+    _print_all(backfill(_warehouse(args), applications, repayments).orderBy("batch_no"))
 
 
 def _train(args: Namespace) -> None:
@@ -105,7 +104,7 @@ def _score_new(args: Namespace) -> None:
 
 
 def _publish(args: Namespace) -> None:
-    """Replace the staged scores with the last valid outside run."""
+    """Replace the staged scores with each valid outside run in turn."""
     publishing.publish_runs(_warehouse(args), _feeds(args).read(SCORE_UPLOADS))
 
 
@@ -183,6 +182,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.handler(args)
 
 
+def _print_all(rows: DataFrame) -> None:
+    """Every row as a tab-separated line, fetched one partition at a time."""
+    for row in chain([rows.columns], rows.toLocalIterator()):
+        print(*row, sep="\t")
+
+
 def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 

@@ -25,11 +25,16 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The named SQL, preceded by everything that it builds on."""
-    steps = ",\n".join(f"{step} AS (\n{_texts()[step]}\n)" for step in _steps(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return with_sources(f"SELECT * FROM {name}")
 
 
-def _steps(name: str) -> list[str]:
-    sources = re.findall(r"(?:FROM|JOIN)\s+(\w+)", _texts()[name])
-    earlier = (step for source in sources if source in _texts() for step in _steps(source))
-    return list(dict.fromkeys([*earlier, name]))
+def with_sources(sql: str) -> str:
+    """Any SQL, preceded by the named results that it selects from."""
+    steps = ",\n".join(f"{step} AS (\n{_texts()[step]}\n)" for step in _sources(sql))
+    return f"WITH {steps}\nSELECT * FROM (\n{sql}\n)"
+
+
+def _sources(sql: str) -> list[str]:
+    direct = [name for name in re.findall(r"(?:FROM|JOIN)\s+(\w+)", sql) if name in _texts()]
+    steps = (step for name in direct for step in (*_sources(_texts()[name]), name))
+    return list(dict.fromkeys(steps))

@@ -49,10 +49,10 @@ def header_names(record: str) -> str:
     return f"transform({csv_text.cells(record)}, name -> {csv_text.ascii_lower('name')})"
 
 
-def check_files(files: DataFrame, records: DataFrame, layouts: Layouts) -> DataFrame:
-    """Add each file's ``status``, its ``n_rows`` to load and its ``positions``.
+def inspect_files(files: DataFrame, records: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+    """Add each file's header ``names``, its ``n_records`` and its ``fault`` under any layout.
 
-    ``positions`` says for each column of the dataset's layout which cell fills it, or -1.
+    A header must have the ``required`` names, and no empty or repeated one.
     """
     # A file has few different widths, so the first grouping leaves little to shuffle.
     shapes = (
@@ -71,20 +71,37 @@ def check_files(files: DataFrame, records: DataFrame, layouts: Layouts) -> DataF
             )
         )
     )
-    # The intersection has no duplicates, so it is shorter for repeated names as well.
-    status = f"""CASE
+    flaws = ["size(array_distinct(names)) < size(names)", "array_contains(names, '')"]
+    flaws += [f"NOT array_contains(names, {literal(name)})" for name in required]
+    fault = f"""CASE
         WHEN n_records IS NULL THEN 'empty'
         WHEN broken OR widest > size(names) THEN 'malformed'
-        WHEN size(array_intersect(names, {_layout(layouts)})) < size(names) THEN 'bad_header'
-        ELSE 'loaded'
+        WHEN {" OR ".join(flaws)} THEN 'bad_header'
     END"""
     return (
         files.join(shapes, "file_id", "left")
         .select("*", *named(names=header_names("header")))
-        .select("*", *named(status=status))
+        .select(*files.columns, "names", "n_records", *named(fault=fault))
+    )
+
+
+def first_headers(inspected: DataFrame, files: DataFrame) -> Layouts:
+    """Per dataset, the names in the sound file that arrived first; ``files`` has the arrivals."""
+    sound = inspected.where("fault IS NULL").join(files.select("file_id", "arrived_at"), "file_id")
+    earliest = named(names="min_by(names, struct(arrived_at, file_id))")
+    return dict(sound.groupBy("dataset").agg(*earliest).collect())
+
+
+def check_files(inspected: DataFrame, layouts: Layouts) -> DataFrame:
+    """Add each inspected file's ``status``, its ``n_rows`` to load and its ``positions``.
+
+    ``positions`` says for each column of the dataset's layout which cell fills it, or -1.
+    """
+    fits = f"size(array_except(names, {_layout(layouts)})) = 0"
+    return (
+        inspected.select("*", *named(status=f"coalesce(fault, if({fits}, 'loaded', 'bad_header'))"))
         .select(
-            *files.columns,
-            "status",
+            "*",
             *named(
                 n_rows="if(status = 'loaded', n_records - 1, 0)",
                 positions=f"transform({_layout(layouts)}, n -> int(array_position(names, n)) - 1)",

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from loanloom.functions.conversions import to_number, whole_float
-from loanloom.functions.sql_text import as_rows, literal, named
+from loanloom.functions.sql_text import as_rows, listed, literal, named
 from loanloom.schemas import MONEY
 
 CATEGORY_COLUMNS = (
@@ -63,6 +63,7 @@ def cardinality(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
         {"column_name": literal(name), "nulls": f"{name}_null", "sketch": f"{name}_sketch"}
         for name in columns
     )
+    every_column = listed(raw.sparkSession, column_name=columns)
     return (
         raw.groupBy("batch_no")
         .agg(*named(size="count(*)", **measures))
@@ -75,6 +76,8 @@ def cardinality(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
                 n_distinct="hll_sketch_estimate(hll_union_agg(sketch))",
             )
         )
+        .join(every_column, "column_name", "right")
+        .fillna(0, ["n_rows", "n_null", "n_distinct"])
     )
 
 

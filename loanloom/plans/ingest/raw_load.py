@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.functions import csv_text
 from loanloom.functions.sql_text import identifier, literal, named
@@ -14,10 +17,10 @@ from loanloom.operators.concurrency import background
 from loanloom.operators.skew import join_summary
 from loanloom.plans.ingest import deliveries
 from loanloom.plans.ingest.deliveries import Layouts
-from loanloom.schemas import DELIVERED_COLUMNS, TableSpec, raw_table
+from loanloom.schemas import CLIENTS, DELIVERED_COLUMNS, LOANS, TableSpec, raw_table
 from loanloom.sources.landing import Landing, open_landing
-from loanloom.sources.storage import materialize
-from loanloom.sources.tables import TableGroup
+from loanloom.sources.storage import materialize, unique_name
+from loanloom.sources.tables import Table, TableGroup
 from loanloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,9 +34,27 @@ FILE_LOG = TableSpec(
         "dataset": "string",
         "status": "string",
         "n_rows": "bigint",
+        "place": "bigint",
+        "digest": "bigint",
+    },
+)
+# What the last load found in each folder, the files that are missing included.
+LOAD_REPORT = TableSpec(
+    "raw",
+    "load_report",
+    {
+        "folder": "string",
+        "dataset": "string",
+        "file_id": "bigint",
+        "status": "string",
+        "rows_loaded": "bigint",
     },
 )
 
+_ID_COLUMN = "sk_id_curr"
+# Names that the tables and the build use themselves.
+_OWN_NAMES = {"file_id", "commit_no", "reason", *CLIENTS.columns, *LOANS.columns}
+
 
 @dataclass(frozen=True)
 class StagedFiles:
@@ -44,13 +65,23 @@ class StagedFiles:
 
 
 class RawLayer:
-    """The raw tables and the log of every file that was loaded into them or refused."""
+    """The raw tables and the log of every file that was loaded into them or refused.
+
+    Without ``layouts``, a table that does not exist yet takes its columns from the first sound
+    file, and only files that have the id column are sound.
+    """
 
-    def __init__(self, warehouse: Warehouse, layouts: Layouts = DELIVERED_COLUMNS):
+    def __init__(self, warehouse: Warehouse, layouts: Layouts | None = DELIVERED_COLUMNS):
+        self._warehouse, self._is_probing = warehouse, layouts is None
         self.file_log = warehouse.table(FILE_LOG)
-        self.tables = {name: warehouse.table(raw_table(name, layouts[name])) for name in layouts}
-        self.layouts = {name: list(table.columns)[1:] for name, table in self.tables.items()}
-        self._together = TableGroup(self.file_log, self.tables.values())
+        self.tables: dict[str, Table] = {}
+        existing = (name for name in DELIVERED_COLUMNS if warehouse.has_table(raw_table(name)))
+        self._open(dict.fromkeys(existing, ()) if layouts is None else layouts)
+
+    @property
+    def layouts(self) -> Layouts:
+        """The header names that each table's columns after ``file_id`` stand for."""
+        return {name: [*map(unquote, table.columns)][1:] for name, table in self.tables.items()}
 
     def load(self, landing: Landing, files: DataFrame) -> None:
         """Load the ``files`` (rows of folder, dataset and file id) that are not in the log yet."""
@@ -65,7 +96,7 @@ class RawLayer:
         if pending.isEmpty():
             return None
         records = materialize(landing.records(pending))
-        verdicts = materialize(deliveries.check_files(pending, records, self.layouts))
+        verdicts = materialize(self._judge(landing, pending, records))
         outcomes = verdicts.groupBy("dataset", "status").count().collect()
         for dataset, status, n_files in outcomes:
             level = logging.INFO if status == "loaded" else logging.WARNING
@@ -90,7 +121,7 @@ class RawLayer:
                     dataset=literal(dataset),
                     n_rows="count(*)",
                     n_null_cells=" + ".join(
-                        f"count_if({identifier(name)} IS NULL)" for name in self.layouts[dataset]
+                        f"count_if({identifier(name)} IS NULL)" for name in list(table.columns)[1:]
                     ),
                     n_without_id="count_if(sk_id_curr IS NULL)",
                 )
@@ -99,12 +130,37 @@ class RawLayer:
         )
         return reduce(DataFrame.unionByName, counts)
 
+    def _open(self, layouts: Layouts) -> None:
+        """Open these tables too. One that exists keeps its columns."""
+        for name, header in layouts.items():
+            self.tables[name] = self._warehouse.table(raw_table(name, _column_names(header)))
+        self._together = TableGroup(self.file_log, self.tables.values())
+
+    def _judge(self, landing: Landing, files: DataFrame, records: DataFrame) -> DataFrame:
+        """A file that was written anew with the very content that it last had is 'unchanged'."""
+        required = [_ID_COLUMN] if self._is_probing else []
+        last_digests = (
+            self.file_log.history()
+            .where("place IS NOT NULL")
+            .groupBy("place")
+            .agg(*named(last_digest="max_by(digest, commit_no)"))
+        )
+        inspected = (
+            deliveries.inspect_files(landing.with_digests(files), records, required)
+            .join(last_digests, "place", "left")
+            .withColumn("fault", F.expr("if(digest = last_digest, 'unchanged', fault)"))
+        )
+        if self._is_probing and len(self.tables) < len(DELIVERED_COLUMNS):
+            inspected = materialize(inspected)
+            self._open(deliveries.first_headers(inspected, landing.files()))
+        return deliveries.check_files(inspected, {**DELIVERED_COLUMNS, **self.layouts})
+
     def _stage_rows(self, dataset: str, records: DataFrame, verdicts: DataFrame) -> str:
         """Write the sound files' records, each cell under the column that its header names."""
         loadable = verdicts.where(f"status = 'loaded' AND dataset = {literal(dataset)}")
         columns = {
             name: csv_text.unless_missing(f"get(cells, positions[{index}])")
-            for index, name in enumerate(self.layouts[dataset])
+            for index, name in enumerate(list(self.tables[dataset].columns)[1:])
         }
         layouts = loadable.select("file_id", "positions")
         rows = join_summary(records.where("NOT is_header"), layouts, ["file_id"])
@@ -116,32 +172,30 @@ def load_raw(landing_path: str, warehouse: Warehouse, probe_headers: bool = Fals
     """Load each delivery folder's two files and report what became of every one.
 
     A faulty file adds no rows and holds up no other file. With ``probe_headers``, a raw table
-    that does not exist yet gets the columns of its first file instead of the standard layout.
+    that does not exist yet gets the columns of its first sound file instead of the standard layout.
+    A file that was replaced under its name is loaded as a further delivery. The report is kept as
+    the table ``raw.load_report``.
     """
     landing = open_landing(warehouse.spark, landing_path)
     chosen = deliveries.choose_files(landing.files())
-    layouts = dict(DELIVERED_COLUMNS)
-    new = [dataset for dataset in layouts if not warehouse.has_table(raw_table(dataset))]
-    if probe_headers and new:
-        layouts.update(first_headers(landing, chosen.where(chosen.dataset.isin(new))))
-    layer = RawLayer(warehouse, layouts)
+    layer = RawLayer(warehouse, None if probe_headers else DELIVERED_COLUMNS)
     layer.load(landing, chosen)
     outcomes = layer.file_log.read().select("file_id", "status", "n_rows")
-    return chosen.join(outcomes, "file_id", "left").select(
+    report = chosen.join(outcomes, "file_id", "left").select(
         "folder",
         "dataset",
         "file_id",
         *named(status="coalesce(status, 'missing')", rows_loaded="coalesce(n_rows, 0)"),
     )
-
-
-def first_headers(landing: Landing, chosen: DataFrame) -> Layouts:
-    """Per dataset, the names in the first folder's file, then any standard ones that it lacks."""
-    present = chosen.where("file_id IS NOT NULL")
-    firsts = present.groupBy("dataset").agg(*named(file_id="min_by(file_id, folder)"))
-    headers = landing.headers(firsts).join(firsts, "file_id")
-    found = headers.selectExpr("dataset", deliveries.header_names("record")).dropna().collect()
-    return {
-        dataset: list(dict.fromkeys([*filter(None, names), *DELIVERED_COLUMNS[dataset]]))
-        for dataset, names in found
-    }
+    warehouse.table(LOAD_REPORT).replace(report, unique_name())
+    return warehouse.read(LOAD_REPORT)
+
+
+def _column_names(header: Sequence[str]) -> list[str]:
+    """The header's names, percent-encoded where Spark would take one for another or expand it."""
+    taken, names = set(_OWN_NAMES), []
+    for name in header:
+        is_safe = name.upper().lower() not in taken and name[0] != "_" and not set(name) & set("%$")
+        names.append(name if is_safe else "".join(f"%{byte:02x}" for byte in name.encode()))
+        taken.add(name.upper().lower())
+    return names

@@ -1,8 +1,7 @@
 -- The records of the sound files, each as a map from column name to text.
 SELECT file_id, dataset,
-       map(names, [if(cell IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN',
-                               '-nan', '<NA>', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND',
-                               '1.#QNAN', '-1.#QNAN'), NULL, cell)
+       map(names, [if(list_contains(markers, cell), NULL, cell)
                    FOR cell IN list_resize(cells, len(names))]) AS cell
-FROM file_statuses JOIN file_records USING (file_id)
+FROM (SELECT *, (SELECT list(marker) FROM missing_markers) AS markers FROM file_statuses)
+JOIN file_records USING (file_id)
 WHERE status = 'loaded' AND record_no > 1

@@ -36,6 +36,22 @@ def read_records(spark: SparkSession, paths: Sequence[str], file_id: str) -> Dat
     return ordered.union(plain).union(cut_off).where("record != ''")
 
 
+def content_digests(spark: SparkSession, paths: Sequence[str], file_id: str) -> DataFrame:
+    """``file_id, of_lines``: a hash of all lines with their numbers, however the file is split."""
+    lines = _read_lines(spark, paths, file_id)
+    lines = materialize(
+        lines.selectExpr("file_id", "block", "line_no", "xxhash64(text, n_bytes) AS hash")
+    )
+    blocks = lines.groupBy("file_id", "block").agg(*named(n="count(*)", first="min(line_no)"))
+    shift = "sum(n) OVER (PARTITION BY file_id ORDER BY block) - n - first"
+    shifts = materialize(blocks.select("file_id", "block", *named(shift=shift)))
+    return (
+        join_summary(lines, shifts, ["file_id", "block"], spread_by=["line_no"])
+        .groupBy("file_id")
+        .agg(*named(of_lines="bit_xor(xxhash64(line_no + shift, hash))"))
+    )
+
+
 def _read_lines(spark: SparkSession, paths: Sequence[str], file_id: str) -> DataFrame:
     """``block`` and ``line_no`` order a file's lines.
 

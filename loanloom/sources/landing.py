@@ -8,20 +8,26 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import count, takewhile
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.functions import csv_text
-from loanloom.functions.sql_text import named
+from loanloom.functions.sql_text import listed, named
 from loanloom.operators.id_filter import IdFilter
 from loanloom.schemas import LANDING_FILES
-from loanloom.sources.csv_files import read_records
-from loanloom.sources.storage import Location, escape_glob
+from loanloom.sources.csv_files import content_digests, read_records
+from loanloom.sources.storage import Location, escape_glob, materialize
 
 _RECORDS_PER_CHUNK = 5000
 _SCHEME = r"^[^:/]+:/+"
+_FILE_METADATA = {
+    "uri": "_metadata.file_path",
+    "size": "_metadata.file_size",
+    "modified": "unix_millis(_metadata.file_modification_time)",
+}
 
 
 @dataclass(frozen=True)
@@ -31,8 +37,12 @@ class ArchiveLanding:
     entries: DataFrame
 
     def files(self) -> DataFrame:
-        """``file_id, folder, file_name`` of everything in the landing place."""
-        return self.entries.select("file_id", "folder", "file_name")
+        """``file_id, folder, file_name, arrived_at`` of everything in the landing place."""
+        return self.entries.select("file_id", "folder", "file_name", "arrived_at")
+
+    def with_digests(self, files: DataFrame) -> DataFrame:
+        """An archived file is never replaced, so it needs no ``place`` and no ``digest``."""
+        return files.select("*", *named(place="bigint(NULL)", digest="bigint(NULL)"))
 
     def headers(self, files: DataFrame) -> DataFrame:
         """The first ``record`` of each of these files."""
@@ -57,24 +67,34 @@ class ArchiveLanding:
 
 @dataclass(frozen=True)
 class FolderLanding:
-    """Real files of any size under ``root_uri``; ``entries`` has each one's ``uri``.
+    """Real files of any size under ``root_uri``; ``entries`` has ``uri, size, modified``.
 
-    A file is known by its path below the root. It must be complete when it appears, and a
-    correction has to come as a new delivery.
+    A file must be complete when it appears. It is known by its path below the root, its size and
+    its time of modification, so one that is replaced under the same name counts as a new file.
     """
 
     entries: DataFrame
     root_uri: str
 
     def files(self) -> DataFrame:
-        """``file_id, folder, file_name`` of everything in the landing place."""
+        """``file_id, folder, file_name, arrived_at`` of everything in the landing place."""
         path = f"url_decode(replace({self._below_root('uri')}, '+', '%2B'))"
-        return self.entries.select(
+        return self._identified().select(
+            "file_id",
             *named(
-                file_id=self._file_id("uri"),
                 folder=rf"regexp_replace({path}, r'/?[^/]*\z', '')",
                 file_name=f"substring_index({path}, '/', -1)",
-            )
+                arrived_at="timestamp_millis(modified)",
+            ),
+        )
+
+    def with_digests(self, files: DataFrame) -> DataFrame:
+        """Add ``place`` and ``digest``, which tell whether a path's content has really changed."""
+        own = self._identified().join(files, "file_id")
+        lines = content_digests(files.sparkSession, self._paths(files), self._id_in_scans)
+        return own.join(lines, "file_id", "left").select(
+            *files.columns,
+            *named(place=f"xxhash64({self._below_root('uri')})", digest="xxhash64(size, of_lines)"),
         )
 
     def headers(self, files: DataFrame) -> DataFrame:
@@ -83,19 +103,26 @@ class FolderLanding:
 
     def records(self, files: DataFrame) -> DataFrame:
         """All records of these files, which are read in parallel blocks."""
-        wanted = self.entries.selectExpr("uri", f"{self._file_id('uri')} AS file_id").join(
-            files.select("file_id"), "file_id", "left_semi"
-        )
-        # Spark's readers take a list of paths, and this one is part of a listing it holds anyway.
-        paths = [unquote(row.uri) for row in wanted.collect()]
-        return read_records(wanted.sparkSession, paths, self._file_id("_metadata.file_path"))
+        return read_records(files.sparkSession, self._paths(files), self._id_in_scans)
+
+    def _paths(self, files: DataFrame) -> list[str]:
+        """Spark's readers take a list of paths. It has those of one load, not of all deliveries."""
+        wanted = self._identified().join(files.select("file_id"), "file_id", "left_semi")
+        return [unquote(row.uri) for row in wanted.select("uri").collect()]
+
+    def _identified(self) -> DataFrame:
+        return self.entries.select("*", *named(file_id=self._file_id(*_FILE_METADATA)))
+
+    @property
+    def _id_in_scans(self) -> str:
+        return self._file_id(*_FILE_METADATA.values())
 
     def _below_root(self, uri: str) -> str:
         root = re.sub(_SCHEME, "", self.root_uri).rstrip("/")
         return f"substring(regexp_replace({uri}, r'{_SCHEME}', ''), {len(root) + 2})"
 
-    def _file_id(self, uri: str) -> str:
-        return f"xxhash64({self._below_root(uri)})"
+    def _file_id(self, uri: str, size: str, modified: str) -> str:
+        return f"xxhash64({self._below_root(uri)}, {size}, {modified})"
 
 
 Landing = ArchiveLanding | FolderLanding
@@ -106,14 +133,11 @@ def open_landing(spark: SparkSession, path: str) -> Landing:
     location = _existing(spark, path)
     if _is_archive(path):
         return ArchiveLanding(spark.read.schema(LANDING_FILES.ddl).parquet(escape_glob(path)))
-    # Unlike a scan, the listing includes files of length zero.
-    listing = spark.read.text(escape_glob(path), recursiveFileLookup=True).inputFiles()
-    entries = spark.createDataFrame(pa.table({"uri": pa.array(listing, pa.string())}))
-    return FolderLanding(entries, location.uri())
+    return FolderLanding(materialize(_list_files(spark, location)), location.uri())
 
 
 def watch_landing(spark: SparkSession, path: str) -> Landing:
-    """The landing place with its entries as a stream. Files of length zero are not announced."""
+    """The landing place with its entries as a stream, which tells of no empty or replaced file."""
     location = _existing(spark, path)
     if _is_archive(path):
         parent, _, name = escape_glob(location.absolute()).rpartition("/")
@@ -125,7 +149,28 @@ def watch_landing(spark: SparkSession, path: str) -> Landing:
         .option("recursiveFileLookup", True)
         .load(escape_glob(path))
     )
-    return FolderLanding(arrivals.selectExpr("_metadata.file_path AS uri"), location.uri())
+    return FolderLanding(arrivals.select(*named(**_FILE_METADATA)), location.uri())
+
+
+def _list_files(spark: SparkSession, root: Location) -> DataFrame:
+    """Spark passes over folders whose names start with '_' or '.', unless they are named to it."""
+    depths = takewhile(lambda above: root.matching(f"{above}*"), ("*/" * n for n in count()))
+    hidden = [f"{above}[_.]*" for above in depths if root.matching(f"{above}[_.]*/*")]
+    top = escape_glob(root.absolute())
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    scan = reader.load([top, *(f"{top}/{pattern}" for pattern in hidden)])
+    filled = materialize(scan.select(*named(**_FILE_METADATA)))
+
+    # A scan leaves out the files of length zero. Only these are fetched from Spark's listing.
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listing = DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark)
+    same_file = F.regexp_replace("value", _SCHEME, "") == F.regexp_replace("uri", _SCHEME, "")
+    empty = [row.value for row in listing.join(filled, same_file, "left_anti").collect()]
+    if not empty:
+        return filled
+    times = [Location(spark, unquote(uri)).modified() for uri in empty]
+    return filled.union(listed(spark, uri=empty, size=[0] * len(empty), modified=times))
 
 
 def _existing(spark: SparkSession, path: str) -> Location:

@@ -6,6 +6,7 @@ import pytest
 from loanloom.plans.evaluation import calibration, classification, discrimination, queries
 from loanloom.plans.features.queries import approx_feature_quantiles
 from loanloom.plans.ingest import profiling
+from loanloom.plans.ingest import profiling
 from loanloom.plans.ingest.queries import approx_heavy_loans, approx_raw_cardinality
 from tests import brute_force
 from tests.support import run_sql, shared_data
@@ -139,6 +140,11 @@ def test_estimated_cardinalities(spread, data_dir):
         assert row.n_distinct == pytest.approx(texts.nunique(), rel=0.03)
 
 
+def test_an_empty_feed_still_has_its_whole_table_rows(spark):
+    profile = profiling.cardinality(spark.createDataFrame([], "a string, batch_no int"), ["a"])
+    assert profile.collect() == [("a", None, 0, 0, 0)]
+
+
 def test_heavy_loans_are_all_found(spread, data_dir):
     payments = brute_force.table("typed_payments", data_dir).dropna(subset="loan_id")
     counts, sizes = payments.value_counts(["batch_no", "loan_id"]), payments.batch_no.value_counts()

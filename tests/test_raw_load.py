@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from loanloom.plans.ingest import deliveries
-from loanloom.plans.ingest.raw_load import RawLayer, load_raw
+from loanloom.plans.ingest.raw_load import LOAD_REPORT, RawLayer, load_raw
+from loanloom.plans.warehouse.incremental import build_from_raw
 from loanloom.schemas import APPLICATION_DATASET, DELIVERED_COLUMNS, LANDING_FILES, PAYMENT_DATASET
 from loanloom.sources.csv_files import read_records
 from loanloom.sources.landing import open_landing
@@ -41,7 +42,7 @@ def test_a_folder_loads_like_an_archive_of_it(spread, warehouse, awkward, tmp_pa
     landing = open_landing(spread, str(root))
     archived = [
         (file_id, folder, name, NOON, (root / folder / name).read_bytes().decode())
-        for file_id, folder, name in landing.files().collect()
+        for file_id, folder, name, _ in landing.files().collect()
     ]
     write_table(tmp_path, LANDING_FILES, archived)
     chosen = deliveries.choose_files(landing.files())
@@ -121,6 +122,42 @@ def test_the_first_header_can_shape_the_table_once(warehouse, tmp_path):
     assert column(report.where("status = 'bad_header'"), "folder") == ["later"]
 
 
+def test_only_a_sound_header_shapes_a_table_whatever_its_names(warehouse, tmp_path):
+    deliver(tmp_path, "a", "SK_ID_CURR;TARGET\n1;0\n")
+    report = load_raw(str(tmp_path), warehouse, probe_headers=True)
+    assert column(report, "status") == ["bad_header", "missing"]
+    assert not RawLayer(warehouse, None).tables
+
+    header = ["sk_id_curr", "file_id", "É", "é", "${a.b} `100%`", "income"]
+    deliver(tmp_path, "b", csv_file(header, [list("123456")]))
+    load_raw(str(tmp_path), warehouse.reopened(), probe_headers=True)
+    assert RawLayer(warehouse, None).layouts == {APPLICATION_DATASET: header}
+    assert raw_rows(warehouse).first()[1:] == tuple("123456")
+    assert build_from_raw(warehouse, "first").select("loan_id", "income").collect() == [(1, None)]
+
+
+def test_a_replaced_file_is_loaded_unless_its_text_is_the_same(spread, warehouse, tmp_path):
+    body = "SK_ID_CURR\n" + "1\n2\n" * 400
+    versions = [(body, 800), (body, 0), (body[:-4] + "2\n1\n", 800), ("", 0), ("", 0), (body, 800)]
+    statuses = []
+    for number, (text, n_rows) in enumerate(versions):
+        deliver(tmp_path, "daily", text)
+        with settings(spread, SMALL_BLOCKS if number % 2 else {}):
+            report = load_raw(str(tmp_path), warehouse.reopened()).dropna().first()
+        statuses.append(report.status)
+        assert report.rows_loaded == n_rows
+    assert statuses == ["loaded", "unchanged", "loaded", "empty", "unchanged", "loaded"]
+    assert raw_rows(warehouse).count() == 2400
+
+
+def test_folders_are_found_whatever_they_are_called(warehouse, tmp_path):
+    folders = [".dot", "_late", "_late/_later", "day=1", "plain/_inner/deep"]
+    for folder in folders:
+        deliver(tmp_path, folder, "SK_ID_CURR\n1\n")
+    assert column(load_raw(str(tmp_path), warehouse).where("rows_loaded = 1"), "folder") == folders
+    assert warehouse.read(LOAD_REPORT).where("status = 'missing'").count() == len(folders)
+
+
 def test_nothing_is_written_without_a_landing_place_and_a_destination(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     with pytest.raises(FileNotFoundError):
