@@ -21,7 +21,7 @@ from loanloom.sources.storage import escape_glob, shared_folder, unique_name
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters, null ones too, and those in which no language has half the words."""
+    """Drop null and letterless texts, and those in which no language has half the words."""
     return language_id.keep_identified(docs, production_language_model(docs))
 
 
@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or a whole short one."""
+    """Drop documents with ten consecutive words of a benchmark item, or with a whole short one."""
     return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
