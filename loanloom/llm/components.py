@@ -39,7 +39,7 @@ def smallest_in_component(nodes: DataFrame, links: DataFrame, key: str, value: s
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for each linked node; a component is named after one of its nodes."""
+    """``node`` and ``component`` of each linked node; a component is named by one of its nodes."""
     edges = links.select(*links.columns[:2]).toDF("a", "b")
     levels = []
     while True:
@@ -81,7 +81,8 @@ def _stars_of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _contract(ends: np.ndarray) -> pa.RecordBatch:
     """Union-find on arrays: hook the higher-ranked root under the lower, then shorten the paths."""
-    ranks, first, places = np.unique(ends.ravel() * _SCRAMBLE, return_index=True, return_inverse=True)
+    scrambled = ends.ravel() * _SCRAMBLE
+    ranks, first, places = np.unique(scrambled, return_index=True, return_inverse=True)
     nodes, parent = ends.ravel()[first], np.arange(len(ranks))
     a, b = places.reshape(2, -1)
     while (apart := a != b).any():

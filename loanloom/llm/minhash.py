@@ -36,7 +36,7 @@ class Banding:
 
     @classmethod
     def tuned(cls, threshold: float, recall: float, max_hashes: int) -> Banding:
-        """The most selective bands that let a pair at the threshold collide with chance ``recall``."""
+        """The most selective bands in which a pair at the threshold collides with this chance."""
         if not (0 < threshold <= 1 and 0 < recall < 1):
             raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
         for n_rows in range(max_hashes, 0, -1):
@@ -61,7 +61,7 @@ class Banding:
 
 
 def crowds(signed: DataFrame) -> DataFrame:
-    """``pivot`` and ``member`` for the sets that collide; ``signed`` has ``member`` and ``buckets``.
+    """``pivot`` and ``member`` of the sets that collide, from each ``member``'s ``buckets``.
 
     A bucket's pivot is the member with the most company over all its buckets. That tends to be the
     original among its variants, and the same one in every band.
@@ -87,17 +87,20 @@ def verified_links(members: DataFrame, sets: DataFrame, threshold: float) -> Dat
     large = HotKeys.find(members, "pivot")
     of_pivots = sets.selectExpr("member AS pivot", "shingles AS of_pivot")
     jaccard = "n_common / (size(shingles) + size(of_pivot) - n_common)"
+    followers = members.where("member != pivot").join(sets, "member")
     judged = checkpoint(
-        large.join(members.where("member != pivot").join(sets, "member"), of_pivots, spread_by=["member"])
+        large.join(followers, of_pivots, spread_by=["member"])
         .selectExpr("*", "size(array_intersect(shingles, of_pivot)) AS n_common")
         .select("pivot", "member", *named(is_settled=f"{jaccard} >= {literal(threshold)}"))
     )
     settled = judged.where("is_settled").select("member", "pivot")
-    rest = _links_in_tiles(_tiles(_with_a_chance(judged, sets, threshold, large), large), sets, threshold)
-    return checkpoint(settled.union(rest.select("node", "root")))
+    tiles = _tiles(_with_a_chance(judged, sets, threshold, large), large)
+    return checkpoint(settled.union(_links_in_tiles(tiles, sets, threshold).select("node", "root")))
 
 
-def _with_a_chance(judged: DataFrame, sets: DataFrame, threshold: float, large: HotKeys) -> DataFrame:
+def _with_a_chance(
+    judged: DataFrame, sets: DataFrame, threshold: float, large: HotKeys
+) -> DataFrame:
     """Leave out the members of large crowds that have too many shingles of their own for any link.
 
     Such a crowd forms around a passage that many otherwise different sets contain.
@@ -106,7 +109,8 @@ def _with_a_chance(judged: DataFrame, sets: DataFrame, threshold: float, large:
     packed = checkpoint(sizes.where(f"n > {BLOCK_MEMBERS} AND n_open > 0").select("pivot"))
     if packed.isEmpty():
         return judged
-    marked = large.join(judged, packed.selectExpr("*", "true AS is_packed"), "left", spread_by=["member"])
+    marks = packed.selectExpr("*", "true AS is_packed")
+    marked = large.join(judged, marks, "left", spread_by=["member"])
     hopeless = (
         sets.join(marked.where("is_packed"), "member", "left_semi")
         .selectExpr("member", "size(shingles) AS size", "explode(shingles) AS shingle")

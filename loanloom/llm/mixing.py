@@ -56,7 +56,7 @@ class Mix:
     _seed: int
 
     def accounts(self) -> DataFrame:
-        """Per input row: its ``size``, its source's figures, its ``copies`` and what is ``taken``."""
+        """Per input row: its ``size``, its source's figures, its ``copies`` and ``taken``."""
         return self._with_plan(self._sizes).select(
             "doc_id",
             "source",

@@ -47,7 +47,7 @@ def shared_anchors(scanned: DataFrame) -> DataFrame:
 
 
 def repeated_passages(suspects: DataFrame, window_words: int) -> DataFrame:
-    """``start`` and ``end`` of each run of windows that a smaller id has, and that id as ``holder``.
+    """``start`` and ``end`` of each run of windows that a smaller id, its ``holder``, has.
 
     ``suspects`` has the document key, ``text`` and the shared ``anchors``. Windows are compared by
     64-bit hashes. Each task first settles the copies that it sees together, so a window that a
@@ -62,7 +62,8 @@ def repeated_passages(suspects: DataFrame, window_words: int) -> DataFrame:
                 wanted = np.isin(window_anchors(hashes, window_words), anchors.values.to_numpy())
                 starts = np.flatnonzero(wanted)
                 own = run_hashes(hashes, window_words)[starts]
-                held.append(np.stack(np.broadcast_arrays(own, key_id.as_py(), digest.as_py(), starts)))
+                columns = np.broadcast_arrays(own, key_id.as_py(), digest.as_py(), starts)
+                held.append(np.stack(columns))
                 n_held += len(starts)
                 if n_held >= WINDOWS_IN_MEMORY:
                     yield _settle(*np.concatenate(held, axis=1))

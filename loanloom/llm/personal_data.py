@@ -75,9 +75,9 @@ def seed_spans(text: str) -> str:
     """The SQL expression for the valid matches of the seed patterns, by kind and then start."""
     digits = "regexp_replace(hit.value, '[^0-9]', '')"
     doubled = "array(0, 2, 4, 6, 8, 1, 3, 5, 7, 9)[int(_digit)]"
-    luhn_sum = f"""aggregate(
-        transform(split(reverse({digits}), ''), (_digit, _k) -> if(_k % 2 = 0, int(_digit), {doubled})),
-        0, (_sum, _term) -> _sum + _term)"""
+    terms = f"""transform(
+        split(reverse({digits}), ''), (_digit, _k) -> if(_k % 2 = 0, int(_digit), {doubled}))"""
+    luhn_sum = f"aggregate({terms}, 0, (_sum, _term) -> _sum + _term)"
     is_address = "forall(split(hit.value, '[.]'), _part -> try_cast(_part AS int) <= 255 IS TRUE)"
     is_card = f"if(length({digits}) BETWEEN 13 AND 19, {luhn_sum} % 10 = 0, false)"
     return f"""concat(
@@ -118,7 +118,7 @@ def bootstrap(mentions: DataFrame, min_confidence: float, max_passes: int) -> Da
 
 
 def _score_patterns(judged_edges: DataFrame) -> DataFrame:
-    """Each pattern's likeliest kind, with a lower bound on the share of its instances that have it."""
+    """Each pattern's likeliest kind, with a lower bound on that kind's share of its instances."""
     votes = array_of(
         f"struct({total('confidence', f'kind = {literal(kind)}')} AS k, {literal(kind)} AS kind)"
         for kind in SEED_KINDS
@@ -152,8 +152,9 @@ def _mentions(text: str) -> str:
             f"transform({lexical}, _phrase -> xxhash64(_phrase))",
         ),
     )
+    tokens = spans.matches(text, IDENTIFIER)
     return f"""transform(
-        filter({spans.matches(text, IDENTIFIER)}, hit -> length(hit.value) >= {SHORTEST_IDENTIFIER}),
+        filter({tokens}, hit -> length(hit.value) >= {SHORTEST_IDENTIFIER}),
         hit -> named_struct(
             'start', hit.start, 'end', hit.end, 'instance', hit.value, 'patterns', {patterns}))"""
 

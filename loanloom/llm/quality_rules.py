@@ -65,10 +65,11 @@ def judge_quality(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``stratum``, the ``text_statistics`` and the verdict.
 
-    The verdict is ``base_failed``, ``severity``, ``worst_rule``, ``cutoff`` and ``kept``. ``labels``
-    has ``doc_id`` and ``quality``, 1 for good. The guarantee is about good documents that pass the
-    base rules. A stratum with too few labels to prove any cutoff has none, and only the base
-    rules reject there; so it is everywhere without labels. A severity equal to the cutoff is kept.
+    The verdict is ``base_failed``, ``severity``, ``worst_rule``, ``cutoff`` and ``kept``.
+    ``labels`` has ``doc_id`` and ``quality``, 1 for good. The guarantee is about good documents
+    that pass the base rules. A stratum with too few labels to prove any cutoff has none, and only
+    the base rules reject there; so it is everywhere without labels. A severity equal to the cutoff
+    is kept.
 
     Null and empty texts have no words and fail the base rules; texts count whole at any length.
     Null is a stratum like any other. Repeated rows each get their row, but one text is evidence
@@ -89,8 +90,8 @@ def judge_quality(
     )
     scored = (
         measured.select("doc_id", "stratum", "digest", "counts.*")
-        .select("*", *named(base_failed=base_failed, worst=f"if(n_words > 0, array_max({worst}), NULL)"))
-        .select("*", "worst.*")
+        .select("*", *named(worst=f"if(n_words > 0, array_max({worst}), NULL)"))
+        .select("*", *named(base_failed=base_failed), "worst.*")
         .drop("worst")
     )
     good = labels.groupBy("doc_id").agg(*named(is_good="bool_and(quality = 1)")).where("is_good")
@@ -177,12 +178,12 @@ def _repeated_words(words: str) -> str:
         paired = f"transform(_runs, (_run, _at) -> xxhash64(_run, get(_runs, _at + {span})))"
         hashes, span = let("_runs", hashes, paired), 2 * span
     windows = f"slice({hashes}, 1, greatest(size({words}) - {REPEAT_WINDOW - 1}, 0))"
-    by_hash = "sort_array(transform(_windows, (_hash, _at) -> named_struct('hash', _hash, 'at', _at)))"
+    placed = "transform(_windows, (_hash, _at) -> named_struct('hash', _hash, 'at', _at))"
     starts = """sort_array(filter(_sorted, (_window, _k) ->
         _window.hash = get(_sorted, _k - 1).hash OR _window.hash = get(_sorted, _k + 1).hash).at)"""
     n_covered = f"""aggregate(
         transform(_starts, (_at, _k) -> least(get(_starts, _k + 1) - _at, {REPEAT_WINDOW})),
         0L, (_sum, _n) -> _sum + _n)"""
-    counted = let("_starts", let("_sorted", by_hash, starts), n_covered)
+    counted = let("_starts", let("_sorted", f"sort_array({placed})", starts), n_covered)
     all_differ = "size(array_distinct(_windows)) = size(_windows)"
     return let("_windows", windows, f"if({all_differ}, 0L, {counted})")

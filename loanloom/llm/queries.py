@@ -48,7 +48,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's e-mail and IP addresses, card and phone numbers, and identifiers like them."""
+    """Each document's e-mail and IP addresses, card and phone numbers, and other identifiers."""
     found = personal_data.find_personal_data(_documents(spark, data_dir))
     return _span_report(found, personal_data.SEED_KINDS)
 
@@ -95,7 +95,7 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's assigned secrets, access keys, hex strings and other random-looking tokens."""
+    """Each document's assigned secrets, access keys, hex strings and other random tokens."""
     found = secret_scan.scan_secrets(_documents(spark, data_dir))
     return _span_report(found, secret_scan.FORMAT_KINDS)
 
@@ -106,7 +106,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         _documents(spark, data_dir), read_table(spark, data_dir, "labels")
     )
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", "worst_rule", "severity", "cutoff")
+    verdict = ("base_failed", "kept", "worst_rule", "severity", "cutoff")
+    return judged.select("doc_id", *counts, *verdict)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,10 +133,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _span_report(found: DataFrame, base_kinds: tuple[str, ...]) -> DataFrame:
     """Counts and a digest of the spans that fixed patterns found, then all spans as text."""
+    counts = {f"n_{kind}": f"bigint(size({spans.of_kinds('spans', kind)}))" for kind in base_kinds}
     return found.select(
         "doc_id",
-        *named(**{f"n_{kind}": f"bigint(size({spans.of_kinds('spans', kind)}))" for kind in base_kinds}),
         *named(
+            **counts,
             base_sha256=f"sha2({spans.as_text(spans.of_kinds('spans', *base_kinds))}, 256)",
             spans=spans.as_text("spans"),
         ),

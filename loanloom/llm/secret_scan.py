@@ -27,7 +27,7 @@ from loanloom.llm.spans import let, spans_of
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet, and the bits per character from which ``window`` characters of it look random."""
+    """An alphabet, and the entropy from which ``window`` characters of it look random."""
 
     alphabet: str
     window: int
@@ -55,7 +55,9 @@ ALLOW_LIST = (
     r"(?i)example|placeholder|changeme|abcdefgh|0123456789",
 )
 
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 FORMAT_KINDS = ("assign", "access", "hex")
 ENTROPY_KIND = "entropy"
@@ -100,13 +102,12 @@ def secret_spans(text: str, classes: Sequence[CharacterClass], allow_list: Seque
         f"THEN {peak_entropy('hit.value', each)} >= {literal(each.min_bits)}"
         for each in classes
     )
+    looks_random = f"CASE WHEN {allowed} THEN false {verdicts} ELSE false END"
     found = (
         spans_of(text, "assign", ASSIGNMENT, f"length({assigned}) >= 12"),
         spans_of(text, "access", "AKIA[A-Z0-9]+", "length(hit.value) >= 18"),
         spans_of(text, "hex", "[0-9a-f]{16,}"),
-        spans_of(
-            text, ENTROPY_KIND, candidate, f"CASE WHEN {allowed} THEN false {verdicts} ELSE false END"
-        ),
+        spans_of(text, ENTROPY_KIND, candidate, looks_random),
     )
     return spans.by_start(f"concat({', '.join(found)})", [*FORMAT_KINDS, ENTROPY_KIND])
 
@@ -134,8 +135,8 @@ def peak_entropy(value: str, of: CharacterClass) -> str:
         'counts', array_repeat(0, {len(of.alphabet) + 1}), 'sum', 0D,
         'least', {literal(c_log_c[width])})"""
     symbols = f"transform(split({value}, ''), _letter -> instr({literal(of.alphabet)}, _letter))"
-    least = let("_symbols", symbols, f"aggregate({moves}, {empty}, (_state, _move) -> {step}).least")
-    return f"({literal(math.log2(width))} - {least} / {width})"
+    slid = let("_symbols", symbols, f"aggregate({moves}, {empty}, (_state, _move) -> {step})")
+    return f"({literal(math.log2(width))} - {slid}.least / {width})"
 
 
 def _any_of(characters: str) -> str:

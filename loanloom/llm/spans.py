@@ -33,7 +33,8 @@ def matches(text: str, pattern: str) -> str:
     ``before`` and ``after`` are the texts up to the neighbouring matches.
     """
     regex = literal(pattern)
-    ends = running("transform(_found, (_value, _i) -> length(_gaps[_i]) + length(_value))", "{} + {}")
+    strides = "transform(_found, (_value, _i) -> length(_gaps[_i]) + length(_value))"
+    ends = running(strides, "{} + {}")
     located = """transform(_found, (_value, _i) -> named_struct(
         'start', _ends[_i] - length(_value), 'end', _ends[_i], 'value', _value,
         'before', _gaps[_i], 'after', _gaps[_i + 1]))"""

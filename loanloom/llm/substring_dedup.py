@@ -29,6 +29,7 @@ from loanloom.operators.skew import HotKeys
 
 _SCAN_SCHEMA = """_id long, _digest long, anchors array<long>,
     paragraphs array<struct<start: int, end: int, member: long, buckets: array<long>>>"""
+_SET_SCHEMA = "member long, shingles array<long>"
 _WORD = re.compile(rb"\S+")
 
 
@@ -126,7 +127,9 @@ def _scan(docs: DataFrame, repeats: Repeats) -> DataFrame:
             if n_words >= repeats.min_words:
                 member = xxhash.xxh3_64_intdigest(hashes[start:end].tobytes()) - 2**63
                 buckets = banding.buckets(shingles[start : end - repeats.shingle_words + 1])
-                paragraphs.append({"start": start, "end": end, "member": member, "buckets": buckets})
+                paragraphs.append(
+                    {"start": start, "end": end, "member": member, "buckets": buckets}
+                )
         anchors = distinct_values(passages.window_anchors(hashes, repeats.min_words))
         yield {"_id": key_id, "_digest": digest, "anchors": anchors, "paragraphs": paragraphs}
 
@@ -152,7 +155,7 @@ def _shingle_sets(suspects: DataFrame, repeats: Repeats) -> DataFrame:
             yield {"member": each["member"], "shingles": distinct_values(own)}
 
     own = suspects.selectExpr("text", "filter(paragraphs, p -> p._digest = _digest) AS paragraphs")
-    sets = flat_map(own.where("array_size(paragraphs) > 0"), of_document, "member long, shingles array<long>")
+    sets = flat_map(own.where("array_size(paragraphs) > 0"), of_document, _SET_SCHEMA)
     return checkpoint(sets.dropDuplicates(["member"]))
 
 

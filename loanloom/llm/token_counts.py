@@ -55,7 +55,9 @@ def token_count(text: Column, tokenizer_file: str) -> Column:
     spec = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
     _require_plain_bpe(spec)
     model = spec["model"]
-    merges = "\n".join(pair if isinstance(pair, str) else " ".join(pair) for pair in model["merges"])
+    merges = "\n".join(
+        pair if isinstance(pair, str) else " ".join(pair) for pair in model["merges"]
+    )
     word_end = model.get("end_of_word_suffix") or ""
     specials = [token["content"] for token in spec["added_tokens"]]
     splitting = json.dumps(

@@ -82,7 +82,8 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
     if isinstance(schema, bool) or _is_reference(value):
         return
     kinds = schema.get("type", list(_TYPES))
-    if not any(type(value) in _TYPES[kind] for kind in ([kinds] if isinstance(kinds, str) else kinds)):
+    allowed = [kinds] if isinstance(kinds, str) else kinds
+    if not any(type(value) in _TYPES[kind] for kind in allowed):
         yield f"{path} type"
     if "enum" in schema and canonical_json(value) not in map(canonical_json, schema["enum"]):
         yield f"{path} enum"
@@ -91,7 +92,9 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
             if not holds(measure(value), schema[keyword]):
                 yield f"{path} {keyword}"
     if isinstance(value, dict):
-        yield from (f"{path}.{name} required" for name in schema.get("required", ()) if name not in value)
+        yield from (
+            f"{path}.{name} required" for name in schema.get("required", ()) if name not in value
+        )
         for name in sorted(value):
             rule = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
             yield from violations(value[name], rule, f"{path}.{name}")

@@ -41,7 +41,7 @@ _LINK = ["conversation", "id", "use"]
 def format_conversations(
     messages: DataFrame, tools: Mapping[str, Mapping], messages_per_record: int = 1000
 ) -> DataFrame:
-    """One row per ``conv_id`` and ``part``: ``json``, ``problems`` and the numbers of what it holds.
+    """One row per ``conv_id`` and ``part``: its ``json``, its ``problems`` and some counts.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_calls``, an
     array of ``id``, ``name`` and ``arguments`` (JSON text), and ``tool_call_id``, which makes a
@@ -53,10 +53,10 @@ def format_conversations(
     ``invalid_json``, a broken schema rule, ``cycle``, ``unknown_dependency``, ``missing_id``,
     ``missing_result`` and ``orphan_result``.
 
-    Repeated rows count once. Messages that tie on their turn are ordered by a hash of their content,
-    and a null turn comes last. A null ``conv_id`` is a conversation like any other, and a null role
-    or text is written as null. Texts are kept whole. No rows give no rows, and other columns are
-    ignored.
+    Repeated rows count once. Messages that tie on their turn are ordered by a hash of their
+    content, and a null turn comes last. A null ``conv_id`` is a conversation like any other, and a
+    null role or text is written as null. Texts are kept whole. No rows give no rows, and other
+    columns are ignored.
     """
     for schema in tools.values():
         tool_arguments.require_supported(schema)
@@ -116,7 +116,8 @@ def check_calls(calls: list[Mapping], tools: Mapping[str, Mapping]) -> list[dict
 
 
 def _check_call(call: Mapping, tools: Mapping[str, Mapping]) -> dict:
-    problems = ["missing_id"] * (call["id"] is None) + ["unknown_tool"] * (call["name"] not in tools)
+    faults = {"missing_id": call["id"] is None, "unknown_tool": call["name"] not in tools}
+    problems = [fault for fault, applies in faults.items() if applies]
     try:
         arguments = tool_arguments.parse(call["arguments"])
     except ValueError:
@@ -138,6 +139,7 @@ def _identified(messages: DataFrame) -> DataFrame:
     if dict(messages.dtypes).get("tool_calls", "").startswith("array<struct"):
         one = "struct(string(c.id), string(c.name), string(c.arguments))"
         calls = f"transform(array_compact(tool_calls), c -> {one})"
+    answered = "tool_call_id" if "tool_call_id" in messages.columns else "NULL"
     shaped = messages.select(
         "conv_id",
         *named(
@@ -145,15 +147,16 @@ def _identified(messages: DataFrame) -> DataFrame:
             turn=f"coalesce(bigint(turn), {_LAST_TURN})",
             role="make_valid_utf8(string(role))",
             text="make_valid_utf8(string(text))",
-            tool_call_id=f"string({'tool_call_id' if 'tool_call_id' in messages.columns else 'NULL'})",
+            tool_call_id=f"string({answered})",
             calls=f"coalesce(CAST({calls} AS {_CALLS}), array())",
         ),
     )
-    return shaped.selectExpr("*", "xxhash64(to_json(struct(role, text, tool_call_id, calls))) AS digest")
+    content = "to_json(struct(role, text, tool_call_id, calls))"
+    return shaped.select("*", *named(digest=f"xxhash64({content})"))
 
 
 def _linked(checked: DataFrame) -> DataFrame:
-    """Each message's key with the ``place`` that it belongs at, ``is_linked`` and its ``problems``."""
+    """Each message's key with the ``place`` where it belongs, ``is_linked`` and ``problems``."""
     mentions = checked.selectExpr(
         *_MESSAGE,
         """inline(concat(
@@ -210,7 +213,9 @@ def _checked(calls: Column, tools: Mapping[str, Mapping]) -> Column:
 
     @batch_udf(_CHECKED_CALLS)
     def validate_and_order(lists: pa.Array) -> pa.Array:
-        return pa.array([each and check_calls(each, tools) for each in lists.to_pylist()], arrow_type)
+        return pa.array(
+            [each and check_calls(each, tools) for each in lists.to_pylist()], arrow_type
+        )
 
     return validate_and_order(calls)
 

@@ -32,8 +32,10 @@ SYLLABLES = {
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "two words", "😀 é́ İ ß\x00  x  ", "1 2 3"]
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = """_id _digest _salt _span _found hit doc found size draw score lang_pred spans words
-    fingerprint component_id n_words start end kept weight target epoch rank new_text digest""".split()
+CLASHING_NAMES = """
+    _id _digest _salt _span _found hit doc found size draw score lang_pred spans words fingerprint
+    component_id n_words start end kept weight target epoch rank new_text digest
+""".split()
 
 
 def prose(seed: int, n_words: int, lang: str = "aa") -> str:

@@ -18,7 +18,9 @@ PLANTED = [
 
 def write_tables(folder, rows):
     pq.write_table(document_table(rows), folder / "documents.parquet")
-    pq.write_table(pa.table({"item_id": [1], "text": [prose(999, 30)]}), folder / "benchmark.parquet")
+    pq.write_table(
+        pa.table({"item_id": [1], "text": [prose(999, 30)]}), folder / "benchmark.parquet"
+    )
     return str(folder)
 
 

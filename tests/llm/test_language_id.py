@@ -81,7 +81,9 @@ def test_without_labels_nothing_is_learned_and_only_letterless_texts_go(spark):
 def test_the_sample_and_the_model_depend_on_the_texts_alone(spark):
     renumbered = [(-doc_id, text, lang, "elsewhere") for doc_id, text, lang in LABELLED[::-1]]
     first, second = (
-        fit_language_model(documents(spark, rows), 10, 30, epochs=1) for rows in (LABELLED, renumbered)
+        fit_language_model(
+            documents(spark, rows), 10, 30, epochs=1
+        ) for rows in (LABELLED, renumbered)
     )
     assert np.array_equal(first.weights, second.weights)
 

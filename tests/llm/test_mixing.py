@@ -65,7 +65,10 @@ def test_the_corpus_has_the_copies_that_the_accounts_name(spark):
 def test_the_seed_chooses_the_fractional_epoch(spark):
     docs = documents(spark, [(n, "w", None, "only") for n in range(100)])
     first, second = (
-        {row.doc_id for row in mix_sources(docs, by_name({"only": 1}), 0.3, seed=seed).corpus().collect()}
+        {
+            row.doc_id
+            for row in mix_sources(docs, by_name({"only": 1}), 0.3, seed=seed).corpus().collect()
+        }
         for seed in (1, 2)
     )
     assert len(first) == len(second) == 30 and first != second

@@ -3,8 +3,6 @@
 import random
 import re
 
-import pytest
-
 from loanloom.llm import queries
 from loanloom.llm.personal_data import find_personal_data, redact_personal_data
 from tests.llm.support import documents, prose, sample_rows, sha256, with_odd_rows
@@ -16,7 +14,9 @@ def digits_of(value):
 
 
 def passes_luhn(digits):
-    return (sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])) % 10 == 0
+    return (
+        sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+    ) % 10 == 0
 
 
 SEEDS = {
@@ -28,7 +28,9 @@ SEEDS = {
     ),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits_of(value)) <= 15),
 }
-PIECES = [*"@ . . - + ( ) a b.c 😀 é 1. 25. 0000255 256 4111 1111 +1 99999999999 ٣".split(), " ", " "]
+PIECES = [
+    *"@ . . - + ( ) a b.c 😀 é 1. 25. 0000255 256 4111 1111 +1 99999999999 ٣".split(), " ", " "
+]
 
 
 def by_seeds(text):
@@ -60,7 +62,13 @@ def test_seed_spans_equal_a_plain_search(spark):
 
 
 def test_very_long_runs_and_very_many_matches(spark):
-    texts = ["a" * 300_000 + " 1", "7" * 300_000, "1 " * 200_000, "x@y" + ".z" * 100_000, "é a@b.cd " * 20_000]
+    texts = [
+        "a" * 300_000 + " 1",
+        "7" * 300_000,
+        "1 " * 200_000,
+        "x@y" + ".z" * 100_000,
+        "é a@b.cd " * 20_000,
+    ]
     found = dict(find_personal_data(documents(spark, enumerate(texts))).collect())
     assert [len(found[index]) for index in range(5)] == [0, 0, 0, 1, 20_000]
     assert found[4][-1] == ("email", len(texts[4]) - 7, len(texts[4]) - 1)
@@ -99,10 +107,12 @@ def test_no_documents(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
-def test_the_query_on_sample_tables(spark, scale):
-    found = {row.doc_id: row for row in queries.personal_data_spans(spark, shared_data(scale)).collect()}
-    for row in sample_rows("documents", scale):
+def test_the_query_on_sample_tables(spark):
+    found = {
+        row.doc_id: row
+        for row in queries.personal_data_spans(spark, shared_data("sf0.01")).collect()
+    }
+    for row in sample_rows("documents", "sf0.01"):
         spans, own = by_seeds(row["text"]), found[row["doc_id"]]
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert own[1:5] == tuple(sum(span[0] == kind for span in spans) for kind in SEEDS)

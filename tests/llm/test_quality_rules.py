@@ -78,7 +78,9 @@ def test_each_stratum_gets_the_strictest_cutoff_that_its_labels_prove(spark):
     ]
     labels = [(row[0], 1) for row in good] + [(1002, 1), (1002, 0), (1001, None), (None, 1), (0, 1)]
     with as_if_large_and_skewed(spark):
-        judged = judge_quality(documents(spark, good + unlabelled), labels_of(spark, labels)).collect()
+        judged = judge_quality(
+            documents(spark, good + unlabelled), labels_of(spark, labels)
+        ).collect()
     assert {row.stratum: row.cutoff for row in judged} == {"plain": 1.0, None: 2.0, "copies": None}
     rejected = {row.doc_id: row.worst_rule for row in judged if not row.kept}
     assert rejected == dict.fromkeys([1001, 1002, 1012], "symbols")
@@ -89,9 +91,13 @@ def test_no_documents(spark):
 
 
 def test_the_query_keeps_good_documents_and_rejects_junk(spark):
-    verdicts = {row.doc_id: row for row in queries.quality_verdicts(spark, shared_data("sf0.1")).collect()}
+    verdicts = {
+        row.doc_id: row for row in queries.quality_verdicts(spark, shared_data("sf0.1")).collect()
+    }
     for row in sample_rows("documents", "sf0.1")[::10]:
         assert tuple(verdicts[row["doc_id"]][name] for name in COUNTS) == counts_of(row["text"])
-    outcomes = Counter((row["quality"], verdicts[row["doc_id"]].kept) for row in sample_rows("labels", "sf0.1"))
+    outcomes = Counter(
+        (row["quality"], verdicts[row["doc_id"]].kept) for row in sample_rows("labels", "sf0.1")
+    )
     assert outcomes[1, False] < 0.1 * outcomes[1, True]
     assert outcomes[0, True] < 0.05 * outcomes[0, False]

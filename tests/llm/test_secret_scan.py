@@ -11,17 +11,32 @@ import pytest
 from loanloom.llm import queries
 from loanloom.llm.secret_scan import CHARACTER_CLASSES, peak_entropy, redact_secrets, scan_secrets
 from tests.llm.support import documents, prose, sample_rows, sha256, with_odd_rows
-from tests.support import assert_same_rows, physical_plan, shared_data
+from tests.support import physical_plan, shared_data
 
 FORMATS = {
     "assign": (
-        r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]"""
+        r"""\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         lambda found: len(found[2]) >= 12,
     ),
     "access": ("AKIA[A-Z0-9]+", lambda found: len(found[0]) >= 18),
     "hex": ("[0-9a-f]+", lambda found: len(found[0]) >= 16),
 }
-PIECES = ["token", "API_KEY", "paſsword", "=", " : ", '"', " ", "😀", "é", "AKIA", "Q7ZP4M2", "0fa31c9e", "\n"]
+PIECES = [
+    "token",
+    "API_KEY",
+    "paſsword",
+    "=",
+    " : ",
+    '"',
+    " ",
+    "😀",
+    "é",
+    "AKIA",
+    "Q7ZP4M2",
+    "0fa31c9e",
+    "\n",
+]
 
 
 def by_formats(text):
@@ -71,7 +86,9 @@ def test_updated_counts_give_the_entropy_of_counting_afresh(spark, of):
 
 def test_random_tokens_are_found_and_lookalikes_are_not(spark):
     draw = random.Random(2)
-    alphabets = ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + "0123456789+/"]
+    alphabets = [
+        "0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + "0123456789+/"
+    ]
     secrets = ["".join(draw.choices(alphabet, k=40)) for alphabet in alphabets for _ in range(30)]
     secrets.append("A" * 200 + secrets[-1] + "A" * 200)
     harmless = [

@@ -59,7 +59,9 @@ def test_components_equal_a_comparison_of_all_pairs(spread):
 @pytest.mark.parametrize("max_distance", [1, 2, 3])
 def test_anchors_find_every_link_and_no_other(spread, max_distance):
     draw, values = random.Random(max_distance), set()
-    for bits in [*combinations(range(64), 2), *(draw.sample(range(64), n % 4 + 1) for n in range(300))]:
+    for bits in [
+        *combinations(range(64), 2), *(draw.sample(range(64), n % 4 + 1) for n in range(300))
+    ]:
         if len(values) < 1200 or len(bits) != 2 or bits[1] - bits[0] in (1, 31):
             start = draw.getrandbits(64)
             values |= {start - 2**63, (start ^ sum(1 << bit for bit in bits)) - 2**63}
@@ -89,8 +91,13 @@ def test_components_of_chains_hubs_and_random_links(spark):
 
 
 def test_batches_are_recut_at_the_borders_of_groups():
-    batches = [pa.record_batch({"k": pa.array(keys, pa.int64())}) for keys in ([1, 1], [], [1, 2], [3], [3])]
-    assert [table["k"].to_pylist() for table in whole_groups(batches, "k")] == [[1, 1, 1], [2], [3, 3]]
+    batches = [
+        pa.record_batch({"k": pa.array(keys, pa.int64())})
+        for keys in ([1, 1], [], [1, 2], [3], [3])
+    ]
+    assert [
+        table["k"].to_pylist() for table in whole_groups(batches, "k")
+    ] == [[1, 1, 1], [2], [3, 3]]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
@@ -102,7 +109,9 @@ def test_exactly_one_row_of_each_component_stays(spark, monkeypatch, broadcast_b
     prints = [own for _, own, _ in brute_force(ROWS)]
     group = smallest_reachable(prints, close_pairs(prints, 2))
     expected = {(group[own], smallest) for _, own, smallest in brute_force(ROWS)}
-    assert_same_rows([(group[fingerprint_of(row.text)], row.doc_id) for row in kept.collect()], expected)
+    assert_same_rows(
+        [(group[fingerprint_of(row.text)], row.doc_id) for row in kept.collect()], expected
+    )
 
 
 def test_no_documents(spark):
@@ -112,4 +121,6 @@ def test_no_documents(spark):
 def test_the_query_on_sample_tables(spark):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents", "sf0.01")]
     expected = [(doc_id, f"{own:016x}", smallest) for doc_id, own, smallest in brute_force(rows)]
-    assert_same_rows(queries.near_duplicate_groups(spark, shared_data("sf0.01")).collect(), expected)
+    assert_same_rows(
+        queries.near_duplicate_groups(spark, shared_data("sf0.01")).collect(), expected
+    )

@@ -32,7 +32,9 @@ def brute_force(rows):
         for k in range(len(words) - 49):
             if holder.setdefault(b" ".join(words[k : k + 50]), doc[0]) < doc[0]:
                 gone[doc].update(range(k, k + 50))
-    links = [(a, b) for a, b in combinations(paragraphs, 2) if is_alike(paragraphs[a], paragraphs[b])]
+    links = [
+        (a, b) for a, b in combinations(paragraphs, 2) if is_alike(paragraphs[a], paragraphs[b])
+    ]
     for (doc, start, end), keeper in smallest_reachable(paragraphs, links).items():
         if keeper != (doc, start, end):
             gone[doc].update(range(start, end))
@@ -61,9 +63,13 @@ def test_what_is_removed_and_how_the_gaps_close(spark):
         None,
     ]
     found = remove_repeats(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
-    expected = [texts[0], " Before.\n\nAfter. ", f"é  {prose(6, 300)} the end\n", texts[3], "", None]
+    expected = [
+        texts[0], " Before.\n\nAfter. ", f"é  {prose(6, 300)} the end\n", texts[3], "", None
+    ]
     assert [row.text for row in found] == expected
-    assert [row.removals for row in found[1:3]] == [[(1, 141, "paragraph", 0)], [(301, 351, "passage", 0)]]
+    assert [row.removals for row in found[1:3]] == [
+        [(1, 141, "paragraph", 0)], [(301, 351, "passage", 0)]
+    ]
 
 
 def test_chains_crowds_and_odd_rows_equal_a_comparison_of_all_pairs(spark, monkeypatch):
@@ -71,7 +77,9 @@ def test_chains_crowds_and_odd_rows_equal_a_comparison_of_all_pairs(spark, monke
     texts = [edited(base, *range(10, 10 + 12 * n, 12)) for n in range(11)]
     texts += [edited(prose(2, 90), *draw.sample(range(90), draw.randint(0, 3))) for _ in range(60)]
     texts += [f"{prose(100 + n, n)} {prose(3, 70)} {prose(200 + n, 25)}" for n in range(40)]
-    texts += [f"{prose(4, 60)}\n{prose(4, 60)}", "again " * 300, f"{prose(5, 60_000)} {prose(3, 55)}"]
+    texts += [
+        f"{prose(4, 60)}\n{prose(4, 60)}", "again " * 300, f"{prose(5, 60_000)} {prose(3, 55)}"
+    ]
     draw.shuffle(texts)
     rows = with_odd_rows(enumerate(texts))
     monkeypatch.setattr(minhash, "BLOCK_MEMBERS", 6)
@@ -82,11 +90,16 @@ def test_chains_crowds_and_odd_rows_equal_a_comparison_of_all_pairs(spark, monke
 
 def test_no_link_within_a_crowd_is_lost_whatever_its_pivot(spread, monkeypatch):
     draw = random.Random(1)
-    sets = {n: {*draw.sample(range(16), 13), *range(100 * n + 100, 100 * n + 100 + n % 5)} for n in range(90)}
+    sets = {
+        n: {*draw.sample(range(16), 13), *range(100 * n + 100, 100 * n + 100 + n % 5)}
+        for n in range(90)
+    }
     monkeypatch.setattr(minhash, "BLOCK_MEMBERS", 7)
     links = minhash.verified_links(
         spread.createDataFrame([(0, n) for n in sets], "pivot long, member long"),
-        spread.createDataFrame([(n, list(own)) for n, own in sets.items()], "member long, shingles array<long>"),
+        spread.createDataFrame(
+            [(n, list(own)) for n, own in sets.items()], "member long, shingles array<long>"
+        ),
         0.8,
     )
     expected = [(a, b) for a, b in combinations(sets, 2) if is_alike(sets[a], sets[b])]

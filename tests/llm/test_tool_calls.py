@@ -118,13 +118,17 @@ def test_nulls_ties_repeats_and_a_very_long_text(formatted):
 
 def test_a_very_long_conversation_continues_in_parts(spark):
     rows = [calling(1, 2 * n, call("same", *["first"] * (n > 0))) for n in range(300)]
-    rows += [calling(1, -1, call("first")), *(result(1, 1000 + n, "same", str(n)) for n in range(300))]
+    rows += [
+        calling(1, -1, call("first")), *(result(1, 1000 + n, "same", str(n)) for n in range(300))
+    ]
     with as_if_large_and_skewed(spark):
         found = records(spark, rows, messages_per_record=100)
     assert [found[1, part].n_messages for part in range(len(found))] == [100] * 6 + [1]
     texts = [text for part in range(7) for text in contents(found[1, part])]
     assert texts == [None, *(text for n in range(300) for text in (None, str(n)))]
-    assert [problem for row in found.values() for problem in row.problems] == ["first: missing_result"]
+    assert [
+        problem for row in found.values() for problem in row.problems
+    ] == ["first: missing_result"]
 
 
 def test_no_messages(spark):
@@ -134,7 +138,9 @@ def test_no_messages(spark):
 def test_calls_that_are_free_to_go_keep_their_order():
     given = [call("d", "b", "c"), call("c", "a"), call("b"), call("a"), call("e", "earlier")]
     checked = check_calls([dict(zip(("name", "id", "arguments"), each)) for each in given], TOOLS)
-    assert [(each["id"], each["needs"]) for each in checked] == [*((k, []) for k in "bacd"), ("e", ["earlier"])]
+    assert [
+        (each["id"], each["needs"]) for each in checked
+    ] == [*((k, []) for k in "bacd"), ("e", ["earlier"])]
 
 
 @pytest.mark.parametrize(
@@ -152,7 +158,9 @@ def test_arguments_against_a_schema(arguments, expected):
     assert list(tool_arguments.violations(tool_arguments.parse(arguments), LOOKUP)) == expected
 
 
-@pytest.mark.parametrize("text", [None, "", "NaN", "1e999", '"\\ud800"', "[" * 5000 + "]" * 5000], ids=range(6))
+@pytest.mark.parametrize(
+    "text", [None, "", "NaN", "1e999", '"\\ud800"', "[" * 5000 + "]" * 5000], ids=range(6)
+)
 def test_what_canonical_json_cannot_hold_is_invalid(text):
     with pytest.raises(ValueError):
         tool_arguments.parse(text)
@@ -171,5 +179,7 @@ def test_plain_conversations_make_the_round_trip(spark):
         for row in found
         for message in json.loads(row.json)["messages"]
     ]
-    given = sorted(sample_rows("conversations", "sf0.01"), key=lambda row: (row["conv_id"], row["turn"]))
+    given = sorted(
+        sample_rows("conversations", "sf0.01"), key=lambda row: (row["conv_id"], row["turn"])
+    )
     assert read_back == [(row["conv_id"], row["role"], row["text"]) for row in given]
