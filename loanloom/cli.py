@@ -15,7 +15,7 @@ from loanloom.functions.risk import LOSS_GIVEN_DEFAULT
 from loanloom.plans.ingest import raw_load
 from loanloom.plans.modelling import training
 from loanloom.plans.modelling.fitting import FitSettings
-from loanloom.plans.portfolio import publishing, scheduled
+from loanloom.plans.portfolio import dashboard, publishing, scheduled
 from loanloom.plans.warehouse.backfill import backfill
 from loanloom.plans.warehouse.incremental import build_from_raw
 from loanloom.plans.warehouse.migrate import import_tables
@@ -55,6 +55,7 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "refuse a load instead of quarantining rows"},
     "--missing-category": {"help": "encode null categories under this name, not as the mode"},
     "--lgd": {"type": float, "default": LOSS_GIVEN_DEFAULT, "help": "loss given default"},
+    "--refresh-export": {"action": "store_true", "help": "export anew after each published run"},
     "--interval": {"help": "keep running, such as '1 minute'; otherwise stop when caught up"},
     "--files-per-batch": {"type": int, "help": "work a backlog off in steps of this many files"},
     "--table": {"default": SCORES.name, "help": "name of the table in the database"},
@@ -105,7 +106,11 @@ def _score_new(args: Namespace) -> None:
 
 def _publish(args: Namespace) -> None:
     """Replace the staged scores with each valid outside run in turn."""
-    publishing.publish_runs(_warehouse(args), _feeds(args).read(SCORE_UPLOADS))
+    warehouse, uploads = _warehouse(args), _feeds(args).read(SCORE_UPLOADS)
+    if args.refresh_export:
+        _print_all(dashboard.follow_runs(warehouse, uploads, training.dataset_export(warehouse)))
+    else:
+        publishing.publish_runs(warehouse, uploads)
 
 
 def _sync_scores(args: Namespace) -> None:
@@ -157,7 +162,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
     "backfill": (_backfill, (*_DESTINATION, "--feeds", *_TYPING)),
     "train": (_train, (*_DESTINATION, "--missing-category")),
     "score-new": (_score_new, (*_DESTINATION, "--run-id", "--lgd")),
-    "publish": (_publish, (*_DESTINATION, "--feeds")),
+    "publish": (_publish, (*_DESTINATION, "--feeds", "--refresh-export")),
     "sync-scores": (_sync_scores, (*_DESTINATION, "--table")),
     "import-database": (_import_database, (*_DESTINATION, "--schema")),
     "watch": (_watch, (*_DESTINATION, "--landing", "--interval")),

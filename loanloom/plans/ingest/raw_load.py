@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions import csv_text
-from loanloom.functions.sql_text import identifier, literal, named
+from loanloom.functions.sql_text import as_rows, identifier, literal, named
 from loanloom.operators.concurrency import background
 from loanloom.operators.skew import join_summary
 from loanloom.plans.ingest import deliveries
@@ -130,6 +130,25 @@ class RawLayer:
         )
         return reduce(DataFrame.unionByName, counts)
 
+    def column_profile(self, dataset: str) -> DataFrame:
+        """Each header name's ``position``, with the rows, nulls and code points in its column."""
+        rows = self.tables[dataset].read()
+        sums = {
+            f"of_{k}": f"struct(count_if({name} IS NULL) AS nulls, sum(length({name})) AS chars)"
+            for k, name in enumerate(map(identifier, rows.columns[1:]), start=1)
+        }
+        each_column = as_rows(
+            {
+                "dataset": literal(dataset),
+                "column_name": literal(name),
+                "position": str(k),
+                "n_null": f"of_{k}.nulls",
+                "n_chars": f"coalesce(of_{k}.chars, 0)",
+            }
+            for k, name in enumerate(self.layouts[dataset], start=1)
+        )
+        return rows.agg(*named(n_rows="count(*)", **sums)).select("n_rows", each_column)
+
     def _open(self, layouts: Layouts) -> None:
         """Open these tables too. One that exists keeps its columns."""
         for name, header in layouts.items():

@@ -21,6 +21,7 @@ from loanloom.schemas import LANDING_FILES
 from loanloom.sources.csv_files import content_digests, read_records
 from loanloom.sources.storage import Location, escape_glob, materialize
 
+_LARGE_FILE_BYTES = 1 << 20
 _RECORDS_PER_CHUNK = 5000
 _SCHEME = r"^[^:/]+:/+"
 _FILE_METADATA = {
@@ -52,17 +53,16 @@ class ArchiveLanding:
     def records(self, files: DataFrame) -> DataFrame:
         """All records of these files, and perhaps of others: an exact join would move all text.
 
-        A large file's records are dealt out in chunks, so that many tasks parse them.
+        Only a large file's records are shuffled, in chunks, so that many tasks parse them.
         """
         split = f"posexplode({csv_text.records('file_text')}) AS (position, record)"
-        return (
-            IdFilter(files, "file_id")
-            .candidates(self.entries)
-            .selectExpr("file_id", split)
-            .selectExpr("*", f"position div {_RECORDS_PER_CHUNK} AS chunk")
-            .repartition("file_id", "chunk")
-            .selectExpr("file_id", "position = 0 AS is_header", "record")
+        own = IdFilter(files, "file_id").candidates(self.entries)
+        is_large = F.octet_length("file_text") > _LARGE_FILE_BYTES
+        small, large = (
+            own.where(side).selectExpr("file_id", split) for side in (~is_large, is_large)
         )
+        dealt_out = large.repartition("file_id", F.expr(f"position div {_RECORDS_PER_CHUNK}"))
+        return small.union(dealt_out).selectExpr("file_id", "position = 0 AS is_header", "record")
 
 
 @dataclass(frozen=True)

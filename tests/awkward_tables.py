@@ -6,6 +6,7 @@ Everything here is made up for the tests, the broken numbers and the corrupted f
 from __future__ import annotations
 
 import math
+import os
 import random
 from datetime import date, timedelta
 from pathlib import Path
@@ -53,10 +54,12 @@ def write_all(folder: Path, seed: int = 1) -> None:
 
 
 def unpack_landing(data_dir: str, root: Path) -> None:
-    """Write the archived deliveries out as real files."""
+    """Write the archived deliveries out as real files, dated in the order of their ids."""
     for file in run_sql("SELECT * FROM landing_files", data_dir).to_pylist():
-        (root / file["folder"]).mkdir(parents=True, exist_ok=True)
-        (root / file["folder"] / file["file_name"]).write_bytes(file["file_text"].encode())
+        path = root / file["folder"] / file["file_name"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["file_text"].encode())
+        os.utime(path, (NOON.timestamp() + file["file_id"],) * 2)
 
 
 def csv_file(header: list[str], rows: list[list[str | None]], ending: str = "\n") -> str:

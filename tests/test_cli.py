@@ -47,7 +47,8 @@ def test_a_stopped_run_is_resumed_and_reported_on(spark, dwh, awkward, tmp_path,
 
 def test_outside_scores_are_published_and_copied_to_a_database(spark, dwh, awkward, tmp_path):
     destination = ["--warehouse", str(tmp_path), "--adopt", awkward]
-    cli.main(["publish", *destination, "--feeds", awkward])
+    cli.main(["publish", *destination, "--feeds", awkward, "--refresh-export"])
+    assert any((tmp_path / "exports" / "scored_dataset").glob("*.csv"))
     published = spark.table(f"{dwh}.stg_pd_scores").drop("scored_at")
     assert_matches_sql(published, "scores_publish", awkward)
 

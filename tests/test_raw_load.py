@@ -103,6 +103,20 @@ def test_a_faulty_file_adds_nothing_and_stops_no_other(spread, warehouse, tmp_pa
     assert column(raw_rows(warehouse), "target") == ["7"]
 
 
+def test_a_large_archived_file_is_dealt_out_among_tasks(spread, tmp_path):
+    files = [
+        (1, "a", "large.csv", NOON, "TARGET\n" + f"{'1' * 40}\n" * 30_000),
+        (2, "a", "b", NOON, "A\n1"),
+    ]
+    write_table(tmp_path, LANDING_FILES, files)
+    landing = open_landing(spread, str(tmp_path / "landing_files.parquet"))
+    records = landing.records(landing.files()).selectExpr("*", "spark_partition_id() AS task")
+    assert records.count() == 30_003 and column(
+        records.where("is_header"), "record"
+    ) == ["A", "TARGET"]
+    assert records.where("file_id = 1").select("task").distinct().count() > 1
+
+
 def test_later_runs_load_only_new_deliveries(warehouse, tmp_path):
     deliver(tmp_path, "monday", "SK_ID_CURR\n1\n1\n")
     load_raw(str(tmp_path), warehouse)
