@@ -22,7 +22,8 @@ from loanloom.sources.storage import escape_glob, unique_name
 
 CREATE, APPEND, UPSERT, REPLACE = "create", "append", "upsert", "replace"
 
-# Readers resolve upserts by key; after this many the table is rewritten to spare them the work.
+# Readers resolve upserts by key. This many are merged into one, and so are this many merged ones,
+# which keeps the folders few without ever rewriting the rows that no upsert touched.
 UPSERTS_BEFORE_COMPACTION = 16
 
 
@@ -56,7 +57,7 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows that are committed now, or that were at an earlier version."""
-        return self._rows(self._live(version), lambda rows: rows)
+        return self._rows(self._live(version))
 
     def read_for(self, rows: DataFrame) -> DataFrame:
         """The committed rows that have the key of one of these rows, and possibly some more.
@@ -128,8 +129,13 @@ class Table:
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Let rows, one per key, supersede those with the same key. Only they are written."""
         self._write(rows, UPSERT, label)
-        if sum(entry.action == UPSERT for entry in self._live()) >= UPSERTS_BEFORE_COMPACTION:
-            self.replace(self.read(), f"{label}/compaction")
+        while True:
+            last = self._live()[-UPSERTS_BEFORE_COMPACTION:]
+            level = last[-1].details.get("level", 0)
+            if any(e.action != UPSERT or e.details.get("level", 0) > level for e in last):
+                return
+            merged = {"level": level + 1, "since": last[0].number}
+            self.commit(self.stage(self._rows(last)), UPSERT, f"{label}/merge-{level}", merged)
 
     def added_by(self, label: str) -> DataFrame:
         """The rows that the change with this label wrote."""
@@ -157,7 +163,8 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for the owner's retention policy."""
-        return [entry.folder for entry in self.ledger.entries()[1 : self._live()[0].number]]
+        needed = {entry.number for entry in self._live()}
+        return [entry.folder for entry in self.ledger.entries()[1:] if entry.number not in needed]
 
     def _write(self, rows: DataFrame, action: str, label: str) -> None:
         if not self.has(label):
@@ -169,10 +176,16 @@ class Table:
         raise LookupError(f"{self._name} has no load {label!r}")
 
     def _live(self, version: int | None = None) -> list[Entry]:
-        entries = self.ledger.entries()[: None if version is None else version + 1]
-        return entries[max(e.number for e in entries if e.action in (CREATE, REPLACE)) :]
-
-    def _rows(self, live: list[Entry], narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The entries that no later replacement or merge has taken the place of."""
+        live: list[Entry] = []
+        for entry in self.ledger.entries()[: None if version is None else version + 1]:
+            since = {REPLACE: 0, UPSERT: entry.details.get("since")}.get(entry.action)
+            if since is not None:
+                live = [earlier for earlier in live if earlier.number < since]
+            live.append(entry)
+        return live
+
+    def _rows(self, live: list[Entry], narrowed: Callable = lambda rows: rows) -> DataFrame:
         written = [entry for entry in live if entry.folder]
         if not (age := self._age(live)):
             return narrowed(self.staged(*(entry.folder for entry in written)))
@@ -207,7 +220,7 @@ class Table:
         if live[-1].action != CREATE or not parts:
             parts.append(
                 f"SELECT {names}, commit_no FROM {self._attach_commits(live)}"
-                f" WHERE commit_no BETWEEN {live[0].number} AND {live[-1].number}"
+                f" WHERE commit_no IN ({', '.join(str(entry.number) for entry in live)})"
             )
         rows = f"({' UNION ALL '.join(parts)})"
         if age := self._age(live):

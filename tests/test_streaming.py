@@ -3,6 +3,7 @@
 import math
 import shutil
 import threading
+from contextlib import suppress
 from functools import partialmethod
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -16,6 +17,7 @@ from loanloom.operators.concurrency import background
 from loanloom.schemas import (
     APPLICATION_FEED,
     LANDING_FILES,
+    LOANS,
     PAYMENT_FEED,
     PAYMENTS,
     SCORE_REQUESTS,
@@ -122,6 +124,45 @@ def test_a_batch_writes_no_more_rows_than_it_brings(in_ten_batches, awkward, nam
     assert len(written) == 10 and max(written) <= math.ceil(n_delivered / 10)
 
 
+def shuffle_files(spark):
+    folders = spark._jvm.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+
+@pytest.mark.parametrize(
+    ("job", "feeds"),
+    [
+        (intake.book_loans, [APPLICATION_FEED]),
+        (payments.load_payments, [PAYMENT_FEED]),
+        (payments.match_payments, [APPLICATION_FEED, PAYMENT_FEED]),
+        (scores.answer_requests, [SCORE_REQUESTS]),
+        (scores.upsert_scores, [SCORE_UPLOADS]),
+    ],
+)
+def test_a_batch_does_not_shuffle_the_stored_rows_of_other_ids(spread, crowded, job, feeds):
+    extract, warehouse = crowded
+    before, n_bytes = shuffle_files(spread), 0
+    job(StreamRunner(warehouse), *map(extract.stream, feeds))
+    for path in shuffle_files(spread) - before:
+        with suppress(FileNotFoundError):
+            n_bytes += path.stat().st_size
+    assert n_bytes < 500_000
+
+
+@pytest.fixture(scope="module")
+def crowded(spark, awkward):
+    """A warehouse in whose tables 200,000 other ids alone would make a shuffle of 1.6 MB."""
+    extract, warehouse = open_trial(spark, awkward)
+    of_streams = (intake.LOAN_INTAKE, payments.HELD, payments.APPLICATIONS_SEEN, scores.DECISIONS)
+    for spec in (LOANS, PAYMENTS, SCORES, *of_streams):
+        values = (
+            f"{'xxhash64(id) div 2' if name.endswith('_id') else 'NULL'} AS {name}"
+            for name in spec.columns
+        )
+        warehouse.table(spec).append(spark.range(200_000).selectExpr(*values), "others")
+    return extract, warehouse
+
+
 def assert_rows_set_aside(warehouse, name, data_dir):
     def quarantined(table):
         return warehouse.spark.table(f"{warehouse.prefix}quarantine.{table}").count()

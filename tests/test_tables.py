@@ -103,6 +103,18 @@ def test_upserts_supersede_by_key_and_are_compacted(spark, warehouse, monkeypatc
     assert len(table.superseded_folders()) == 3
 
 
+def test_many_upserts_never_rewrite_the_rows_that_they_leave_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "UPSERTS_BEFORE_COMPACTION", 2)
+    table, expected = warehouse.table(NOTES), dict.fromkeys(range(50), "stored")
+    table.replace(notes(spark, *expected.items()), "start")
+    for number in range(5):
+        table.upsert(notes(spark, (number % 3, str(number))), str(number))
+        expected[number % 3] = str(number)
+    assert dict(table.read().collect()) == dict(spark.table(table.name).collect()) == expected
+    written = [table.staged(entry.folder).count() for entry in table.ledger.entries()[2:]]
+    assert written == [1, 1, 2, 1, 1, 2, 3, 1] and len(table.superseded_folders()) == 6
+
+
 def test_reading_for_a_few_keys_drops_the_others_before_any_shuffle(spark, warehouse):
     table = warehouse.table(NOTES)
     table.upsert(notes(spark, (1, "a"), (2, "b"), (3, "c")), "first")
