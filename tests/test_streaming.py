@@ -125,7 +125,7 @@ def test_a_batch_writes_no_more_rows_than_it_brings(in_ten_batches, awkward, nam
 
 
 def shuffle_files(spark):
-    folders = spark._jvm.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
     return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
 
 
