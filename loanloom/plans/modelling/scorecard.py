@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -21,6 +22,7 @@ from loanloom.functions.conversions import finite
 from loanloom.functions.sql_text import array_of, literal, lookup, named
 from loanloom.operators.skew import join_summary
 from loanloom.schemas import MODEL_TERMS
+from loanloom.sources.storage import materialize
 from loanloom.sources.warehouse import Tables, Warehouse
 
 INTERCEPT, NUMERIC, CATEGORY = "intercept", "numeric", "category"
@@ -85,7 +87,7 @@ class Scorecard:
         """Add the columns that the expressions of ``points`` and ``count_unknown`` read."""
         texts = {name: f"string({name})" for name in self.features(CATEGORY)}
         n_terms = sum(row.n_terms for row in self.outline)
-        return look_up_categories(rows, texts, self._category_points(), n_terms, card)
+        return look_up_categories(rows, texts, self._category_points, n_terms, card)
 
     def points(self, card: str = "0") -> dict[str, str]:
         """Each feature's part of the log-odds."""
@@ -117,7 +119,7 @@ class Scorecard:
     def to_pipeline(self) -> PipelineModel:
         """A copy for Spark ML, which holds all terms itself and works without this package."""
         known = {name: {} for name in self.features(CATEGORY)}
-        for row in self._category_points().where("card = 0").toLocalIterator():
+        for row in self._category_points.where("card = 0").toLocalIterator():
             known[row.feature][row.category] = row.value
         found = "".join(f", {lookup([known[name]], name)} AS _of_{name}" for name in known)
         helpers = ", ".join(["_scored", *(f"_of_{name}" for name in known)])
@@ -125,9 +127,11 @@ class Scorecard:
             FROM (SELECT *, true AS _scored{found} FROM __THIS__)"""
         return PipelineModel([SQLTransformer(statement=statement)])
 
+    @cached_property
     def _category_points(self) -> DataFrame:
         categories = self.terms.where(f"kind = {literal(CATEGORY)}")
-        return categories.groupBy("card", "feature", "category").agg(*named(value="sum(weight)"))
+        summed = categories.groupBy("card", "feature", "category").agg(*named(value="sum(weight)"))
+        return materialize(summed)
 
     def _constant(self, feature: str, field: str, card: str) -> str:
         by_card = dict.fromkeys(self.cards, 0.0)

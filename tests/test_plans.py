@@ -37,7 +37,10 @@ def sample():
     ],
 )
 def test_no_more_shuffles_than_needed(spread, sample, name, n_shuffles):
-    assert physical_plan(QUERIES[name](spread, sample)).count("Exchange ") == n_shuffles
+    plan = physical_plan(QUERIES[name](spread, sample))
+    n_category_lookups = 4 if name == "saved_model_scoring" else 0
+    assert plan.count(" Exchange ") == n_shuffles
+    assert plan.count("BroadcastExchange ") == n_category_lookups
 
 
 def test_the_riskiest_ids_reach_the_scans_of_payments_and_clients(spread, sample):
