@@ -55,7 +55,8 @@ class IdFilter:
 def _ranges(words: DataFrame) -> list[tuple[int, int]]:
     """Ids within about 1% of each other are taken together first: at most 8,200 stretches."""
     magnitude = "sign(low) * floor(64 * log2(abs(double(low)) + 1))"
-    extents = words.dropna().groupBy(F.expr(magnitude)).agg(F.min("low"), F.max("high"))
+    bounded = words.dropna().coalesce(1)
+    extents = bounded.groupBy(F.expr(magnitude)).agg(F.min("low"), F.max("high"))
     stretches = sorted((low, high) for _, low, high in extents.collect())
     if not stretches:
         return []

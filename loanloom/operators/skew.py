@@ -8,6 +8,7 @@ are salted explicitly.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -63,6 +64,10 @@ class HotKeys:
                 salts[key_set][key_hash] = SALTS_PER_PARTITION * 2 ** math.ceil(math.log2(filled))
         return [cls(keys, found) for keys, found in zip(key_sets, salts)]
 
+    def __or__(self, other: HotKeys) -> HotKeys:
+        """The values that are hot in either of two tables."""
+        return HotKeys(self.keys, Counter(self.salts) | Counter(other.salts))
+
     @property
     def is_hot(self) -> str:
         """The condition that a row has one of these values; never null."""

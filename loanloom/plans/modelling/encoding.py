@@ -10,10 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import pyarrow as pa
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from loanloom.functions.conversions import finite
 from loanloom.functions.sql_text import array_of, literal, named
@@ -138,28 +135,21 @@ class Encoding:
         return self._with_indexes(rows, 0).select(*rows.columns, *features)
 
     def centred_vectors(self, rows: DataFrame, sample: int) -> DataFrame:
-        """Add ``features``, the model input less each number's ``centre``, as a sparse vector.
+        """Add ``features`` to a sample's own rows: the sparse input less each number's ``centre``.
 
         The shift moves only the intercept, and keeps a fit stable where a large number hardly
         varies. Spark ML's encoders would put every category into the plan as column metadata, so
-        the vector is read from its JSON form instead.
+        the vector is built as the struct in which Spark ML stores one.
         """
-        entries = [
-            f"struct({block.start} AS at, {block.scaled} - {literal(block.centre)} AS value)"
-            if block.kind == NUMERIC
-            else f"struct(int({block.start} + _of_{block.feature}) AS at, 1D AS value)"
-            for block in self.blocks[sample]
-        ]
-        vector = f"""struct(
-            0 AS type, {self.width(sample)} AS size, _set.at AS indices, _set.value AS values)"""
-        parsed = F.from_json(
-            F.expr(f"to_json(struct({vector} AS vector))"), StructType().add("vector", VectorUDT())
-        )
-        return (
-            self._with_indexes(rows, sample)
-            .select("*", *named(_set=f"filter({array_of(entries)}, e -> e.at IS NOT NULL)"))
-            .select(*rows.columns, parsed["vector"].alias("features"))
-        )
+        entries = {
+            str(block.start): f"{block.scaled} - {literal(block.centre)}"
+            for block in self.of_kind(NUMERIC, sample)
+        }
+        for block in self.of_kind(CATEGORY, sample):
+            entries[f"int({block.start} + _of_{block.feature})"] = "1D"
+        vector = f"""struct(0Y AS type, {self.width(sample)} AS size,
+            {array_of(entries)} AS indices, {array_of(entries.values())} AS values)"""
+        return self._with_indexes(rows, sample).select(*rows.columns, *named(features=vector))
 
     def _with_indexes(self, rows: DataFrame, sample: int) -> DataFrame:
         own = self.table.where(f"sample = {sample}")

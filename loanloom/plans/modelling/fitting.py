@@ -14,7 +14,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import StructType
 
 from loanloom.functions import risk
 from loanloom.functions.sql_text import literal, named
@@ -23,13 +25,17 @@ from loanloom.plans.features.distributions import Features
 from loanloom.plans.modelling.encoding import Encoding, learn_encoding
 from loanloom.plans.modelling.scorecard import CATEGORY, INTERCEPT, NUMERIC, Scorecard
 from loanloom.schemas import MODEL_TERMS
-from loanloom.sources.storage import materialize
+from loanloom.sources.storage import escape_glob, materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
 # Each iteration is a job, whose cost would otherwise lie in starting tasks that have little to do.
 ROWS_PER_TASK = 200_000
 
+_TRAINING_ROW = (
+    StructType().add("features", VectorUDT()).add("label", "integer").add("say", "double")
+)
+
 
 @dataclass(frozen=True)
 class FitSettings:
@@ -90,23 +96,21 @@ def fit_models(
     may depend on ``sample``. Every sample learns its own encoding and class weights; one that lacks
     a class gets no model. The k-th penalty's card is ``sample * len(penalties) + k``.
     """
+    spark = rows.sparkSession
     rows = rows.select("*", *named(sample=f"explode({samples})"))
     rows = rows.select("sample", *features.names, *named(label=f"double({label})"))
     encoding, sizes = side_by_side(
-        rows.sparkSession,
+        spark,
         lambda: learn_encoding(rows, features, settings.missing_category, "sample"),
         rows.groupBy("sample").agg(*named(n="count(*)", ones="sum(label)")).collect,
     )
     sizes = [size for size in sorted(sizes) if 0 < size.ones < size.n]
-    with background(rows.sparkSession) as start:
-        inputs = [start(_weighted_vectors, rows, encoding, size, settings) for size in sizes]
-        running = {
-            size.sample * len(penalties) + k: start(
-                _solve, own.result(), encoding, size, c, settings
-            )
-            for size, own in zip(sizes, inputs)
-            for k, c in enumerate(penalties)
-        }
+    with scratch_folder(spark) as folder, background(spark) as start:
+        inputs = [start(_training_rows, rows, encoding, size, settings, folder) for size in sizes]
+        running = {}
+        for size, vectors in zip(sizes, inputs):
+            for card, c in enumerate(penalties, start=size.sample * len(penalties)):
+                running[card] = start(_solve, vectors.result(), encoding, size, c, settings)
     solutions = {card: solution.result() for card, solution in running.items()}
     return Fit(_scorecard(encoding, solutions), solutions)
 
@@ -126,10 +130,10 @@ def class_weights(rows: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_vectors(
-    rows: DataFrame, encoding: Encoding, size: Row, settings: FitSettings
+def _training_rows(
+    rows: DataFrame, encoding: Encoding, size: Row, settings: FitSettings, folder: str
 ) -> DataFrame | None:
-    """A sample's training rows, or None if no feature has a value in it.
+    """Write a sample's rows and read them as Spark ML vectors; None if no feature has a value.
 
     A label between 0 and 1 counts as both outcomes, each with its share of the weight.
     """
@@ -141,8 +145,10 @@ def _weighted_vectors(
     )
     outcomes = f"posexplode(array((1 - label) * {say_0}, label * {say_1})) AS (label, say)"
     vectors = encoding.centred_vectors(rows.where(f"sample = {size.sample}"), size.sample)
-    weighted = materialize(vectors.selectExpr("features", outcomes).where("say > 0"))
-    return weighted.coalesce(math.ceil(size.n / ROWS_PER_TASK))
+    path = f"{folder}/{size.sample}"
+    vectors.selectExpr("features", outcomes).where("say > 0").write.parquet(path)
+    written = rows.sparkSession.read.schema(_TRAINING_ROW).parquet(escape_glob(path))
+    return written.coalesce(math.ceil(size.n / ROWS_PER_TASK))
 
 
 def _solve(

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from loanloom.functions import risk
+from loanloom.operators.concurrency import side_by_side
 from loanloom.operators.id_filter import IdFilter
 from loanloom.operators.skew import join_summary
 from loanloom.plans.ingest.raw_load import RawLayer
 from loanloom.plans.warehouse import views
+from loanloom.plans.warehouse.applications import screen
 from loanloom.plans.warehouse.build import Load, LoadRules
 from loanloom.plans.warehouse.payments import MatchRules
 from loanloom.plans.warehouse.typed_rows import TypingRules, typed_applications, typed_payments
@@ -57,17 +59,28 @@ def build_from_raw(
             due = join_summary(waiting, new_ids, ["awaited"], "left_semi")
             offered = payments.union(due.select(*_RAW_PAYMENT))
         rules = LoadRules(typing, MatchRules(nulls_match=True), strict)
-        Load(warehouse, load_id, applications, offered, rules).run()
-
-        typed = typed_payments(payments).selectExpr("*", "loan_id AS awaited")
-        orphans = join_summary(typed, _unknown_ids(typed, loans.read()), ["awaited"], "left_semi")
-        folder = early.stage(orphans.sortWithinPartitions("awaited"))
+        before = loans.read()
+        _, folder = side_by_side(
+            warehouse.spark,
+            Load(warehouse, load_id, applications, offered, rules).run,
+            lambda: early.stage(_too_early(payments, applications, before, typing)),
+        )
         early.commit(folder, APPEND, load_id, {**reach, LOANS.name: loans.version})
     views.PD_SCORES.create(warehouse)
     views.expected_loss(lgd).create(warehouse)
     return views.MODEL_DATASET.read(warehouse)
 
 
+def _too_early(
+    payments: DataFrame, applications: DataFrame, loans: DataFrame, typing: TypingRules
+) -> DataFrame:
+    """The raw payments that will still lack their loan once these applications are loaded."""
+    accepted = screen(typed_applications(applications, typing)).where("accepted")
+    typed = typed_payments(payments).selectExpr("*", "loan_id AS awaited")
+    unknown = _unknown_ids(typed, loans.select("loan_id").union(accepted.select("loan_id")))
+    return join_summary(typed, unknown, ["awaited"], "left_semi").sortWithinPartitions("awaited")
+
+
 def _unknown_ids(rows: DataFrame, loans: DataFrame) -> DataFrame:
     """The rows' distinct loan ids that are not among the loans, as ``awaited``."""
     ids = materialize(rows.select("loan_id").distinct()).dropna()

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import any_null, named
+from loanloom.operators.concurrency import side_by_side
 from loanloom.operators.constraints import with_new_keys
 from loanloom.operators.id_filter import IdFilter
 from loanloom.operators.skew import HotKeys
@@ -46,7 +48,11 @@ class Delivery:
 
     def __init__(self, payments: DataFrame, rules: MatchRules = MatchRules()):
         self.payments, self.rules = payments, rules
-        self._own_loans = IdFilter(payments, "loan_id")
+        self._own_loans, self._hot = side_by_side(
+            payments.sparkSession,
+            lambda: IdFilter(payments, "loan_id"),
+            lambda: _hot_loans_and_keys(self._comparable(payments)),
+        )
 
     def new_payments(self, loans: DataFrame, stored: DataFrame) -> DataFrame:
         """The payments of known loans whose match key is not stored yet, in one shuffle.
@@ -61,7 +67,7 @@ class Delivery:
         both = offered.selectExpr("*", f"{_OFFERED} AS kind").unionByName(
             history.selectExpr("*", f"{_STORED} AS kind"), allowMissingColumns=True
         )
-        by_loan, by_key = HotKeys.find_each(both, ["loan_id"], PAYMENT_MATCH_KEY)
+        by_loan, by_key = map(operator.or_, self._hot, _hot_loans_and_keys(history))
         key = ", ".join(_NULLABLE_KEY)
         sliced = both.where(f"NOT {by_key.is_hot}").select(
             "*", *named(slice=f"int(pmod(xxhash64({key}), {by_loan.n_salts}))")
@@ -87,13 +93,13 @@ class Delivery:
 
     def without_loan(self, loans: DataFrame) -> DataFrame:
         """The delivered payments whose id is not among the loans, those without one included."""
-        by_loan = HotKeys.find(self.payments, "loan_id")
+        by_loan, _ = self._hot
         return by_loan.join(self.payments, self._loan_ids(loans), "left_anti")
 
     def marked(self, loans: DataFrame, stored: DataFrame) -> DataFrame:
         """All payments, with whether their loan ``is_known`` and their match key ``is_stored``."""
         offered = self._comparable(self.payments)
-        by_loan, by_key = HotKeys.find_each(offered, ["loan_id"], PAYMENT_MATCH_KEY)
+        by_loan, by_key = self._hot
         marked = self._restored(by_key.mark(offered, self._stored_keys(stored), "is_stored"))
         return by_loan.mark(marked, self._loan_ids(loans), "is_known")
 
@@ -121,6 +127,10 @@ class Delivery:
         return rows.withColumns(as_ints) if self.rules.nulls_match else rows
 
 
+def _hot_loans_and_keys(payments: DataFrame) -> list[HotKeys]:
+    return HotKeys.find_each(payments, ["loan_id"], PAYMENT_MATCH_KEY)
+
+
 def with_payment_ids(payments: DataFrame, stored: Table) -> DataFrame:
     """Give each payment a unique id above all stored ones."""
     return with_new_keys(payments.select(*PAYMENT_VALUES), "payment_id", stored.highest_key())

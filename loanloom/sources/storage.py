@@ -72,6 +72,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A newly named folder in the shared one, which is removed when the block ends."""
+    path = f"{shared_folder(spark)}/scratch_{unique_name()}"
+    own = Location(spark, path)
+    try:
+        yield path
+    finally:
+        own._files.delete(own._path, True)
+
+
 def escape_glob(path: str) -> str:
     """A path that Spark's readers take literally."""
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
