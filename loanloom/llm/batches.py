@@ -17,6 +17,8 @@ from loanloom.sources.storage import ship_library
 LONGEST_RUN = 1024
 # Rows are turned into Python objects this many at a time.
 ROWS_AT_A_TIME = 1000
+# Spark's default is 64 MB, of which the JVM and each Python worker would hold several copies.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 
 def odd_numbers(count: int, seed: int) -> np.ndarray:
@@ -60,13 +62,13 @@ def distinct_values(values: np.ndarray) -> np.ndarray:
 
 def batch_udf(returns: str) -> Callable:
     """Spark's ``arrow_udf`` decorator, for functions that use this package."""
-    ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(returns)
 
 
 def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     """Spark's ``mapInArrow``, for functions that use this package."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -96,3 +98,10 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         waiting.append(batch.slice(last_group))
     if waiting:
         yield pa.Table.from_batches(waiting)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and make batches of text small unless the session has chosen a size."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
