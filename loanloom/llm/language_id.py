@@ -28,6 +28,7 @@ from loanloom.llm import crf
 from loanloom.llm.batches import batch_udf, borders_of, map_batches, offsets_of
 from loanloom.llm.corpus import TEXT, checkpoint
 from loanloom.llm.word_features import N_FEATURES, Features, Words
+from loanloom.operators.skew import join_summary
 
 UNDETERMINED = "und"
 
@@ -205,11 +206,14 @@ def _after_epoch(
 
 
 def _sample(rows: DataFrame, per_language: int) -> DataFrame:
-    """The distinct texts with the lowest hashes. Their cut is found without moving any text."""
-    draws = rows.select("lang", *named(draw="xxhash64(text)")).distinct()
-    lowest = draws.selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY draw) AS rank")
-    cuts = lowest.where(f"rank <= {per_language}").groupBy("lang").max("draw").collect()
-    return rows.where(f"xxhash64(text) <= {lookup([dict(cuts)], 'lang')}").distinct()
+    """Hashes deal a language's texts into that many lots, and the lowest of each lot is taken.
+
+    Only the hashes are aggregated, so no text moves unless it is chosen and copies count once.
+    """
+    drawn = rows.select("*", *named(draw="xxhash64(text)"))
+    lots = drawn.groupBy("lang", F.expr(f"pmod(draw, {per_language})"))
+    chosen = checkpoint(lots.agg(*named(draw="min(draw)")).select("lang", "draw"))
+    return join_summary(drawn, chosen, ["lang", "draw"], "left_semi").drop("draw").distinct()
 
 
 def _first_by_hash(rows: DataFrame, per_language: int) -> DataFrame:
