@@ -8,6 +8,7 @@ components are never collected, hubs are salted, and every pass ends in a checkp
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -51,8 +52,10 @@ def components(links: DataFrame) -> DataFrame:
         )
         levels.append(hooked.select("node", "component").distinct())
         edges = hooked.where("root != component").selectExpr("component AS a", "root AS b")
-        if not edges.count():
+        if not (n_edges := edges.count()):
             break
+        # As the graph shrinks, fuller tasks keep contracting much of it by themselves.
+        edges = edges.coalesce(math.ceil(n_edges / LINKS_IN_MEMORY))
 
     labels = levels.pop()
     for moves in map(checkpoint, reversed(levels)):

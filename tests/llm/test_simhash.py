@@ -80,7 +80,9 @@ def test_near_copies_do_not_share_one_home(spark):
     assert max(row["count"] for row in homes) < len(variants) / 10
 
 
-def test_components_of_chains_hubs_and_random_links(spark):
+@pytest.mark.parametrize("links_per_task", [2, 1000])
+def test_components_of_chains_hubs_and_random_links(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr("loanloom.llm.components.LINKS_IN_MEMORY", links_per_task)
     draw = random.Random(0)
     links = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1400)]
     links += [tuple(draw.sample(range(-(2**63), -(2**63) + 500), 2)) for _ in range(300)]
