@@ -37,13 +37,28 @@ def window_anchors(hashes: np.ndarray, window_words: int) -> np.ndarray:
     return lowest
 
 
-def shared_anchors(scanned: DataFrame) -> DataFrame:
-    """For each ``_id``, those of its distinct ``anchors`` that another row has too."""
-    entries = scanned.selectExpr("_id", "explode(anchors) AS anchor")
+def originals(scanned: DataFrame) -> DataFrame:
+    """Each distinct text that has ``anchors``, under its smallest id and with its ``n_rows``."""
+    texts = scanned.where("size(anchors) > 0").groupBy("_digest")
+    return checkpoint(
+        texts.agg(*named(_id="min(_id)", n_rows="count(*)", anchors="first(anchors)"))
+    )
+
+
+def whole_copies(scanned: DataFrame, texts: DataFrame) -> DataFrame:
+    """A later copy of one of these ``originals`` is one passage, and needs no windows."""
+    rows = scanned.selectExpr(*KEY, "0 AS start", "n_words AS end")
+    copied = texts.where("n_rows > 1").selectExpr("_digest", "_id AS holder")
+    return HotKeys.find(rows, "_digest").join(rows, copied).where("holder < _id")
+
+
+def shared_anchors(texts: DataFrame) -> DataFrame:
+    """For each of these ``originals``, those of its anchors that another one has too."""
+    entries = texts.selectExpr(*KEY, "explode(anchors) AS anchor")
     counted = entries.groupBy("anchor").agg(*named(n="count(*)"))
     shared = checkpoint(counted.where("n > 1").select("anchor"))
-    found = HotKeys.find(entries, "anchor").join(entries, shared, spread_by=["_id"])
-    return checkpoint(found.groupBy("_id").agg(*named(anchors="collect_set(anchor)")))
+    found = HotKeys.find(entries, "anchor").join(entries, shared, spread_by=KEY)
+    return checkpoint(found.groupBy(*KEY).agg(*named(anchors="collect_set(anchor)")))
 
 
 def repeated_passages(suspects: DataFrame, window_words: int) -> DataFrame:

@@ -27,7 +27,7 @@ from loanloom.llm.components import smallest_in_component
 from loanloom.llm.corpus import KEY, as_doc_id, checkpoint
 from loanloom.operators.skew import HotKeys
 
-_SCAN_SCHEMA = """_id long, _digest long, anchors array<long>,
+_SCAN_SCHEMA = """_id long, _digest long, n_words int, anchors array<long>,
     paragraphs array<struct<start: int, end: int, member: long, buckets: array<long>>>"""
 _SET_SCHEMA = "member long, shingles array<long>"
 _WORD = re.compile(rb"\S+")
@@ -94,7 +94,8 @@ def find_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     )
     crowds = minhash.crowds(distinct)
     colliding = distinct.select("member", "earliest.*").join(crowds, "member", "left_semi")
-    suspects = _suspects(docs, colliding, passages.shared_anchors(scanned))
+    texts = passages.originals(scanned)
+    suspects = _suspects(docs, colliding, passages.shared_anchors(texts))
 
     links = minhash.verified_links(crowds, _shingle_sets(suspects, repeats), repeats.threshold)
     keepers = distinct.join(
@@ -107,9 +108,11 @@ def find_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
         .where(f"keeper != {place}")
         .select(*KEY, "start", "end", *named(kind="'paragraph'", seen_in=as_doc_id("keeper._id")))
     )
-    of_passages = passages.repeated_passages(
-        suspects.where("anchors IS NOT NULL"), repeats.min_words
-    ).select(*KEY, "start", "end", *named(kind="'passage'", seen_in="holder"))
+    of_passages = (
+        passages.repeated_passages(suspects.where("anchors IS NOT NULL"), repeats.min_words)
+        .union(passages.whole_copies(scanned, texts))
+        .select(*KEY, "start", "end", *named(kind="'passage'", seen_in="holder"))
+    )
     return of_paragraphs.union(of_passages)
 
 
@@ -131,20 +134,21 @@ def _scan(docs: DataFrame, repeats: Repeats) -> DataFrame:
                     {"start": start, "end": end, "member": member, "buckets": buckets}
                 )
         anchors = distinct_values(passages.window_anchors(hashes, repeats.min_words))
-        yield {"_id": key_id, "_digest": digest, "anchors": anchors, "paragraphs": paragraphs}
+        found = {"n_words": len(hashes), "anchors": anchors, "paragraphs": paragraphs}
+        yield {"_id": key_id, "_digest": digest, **found}
 
     return flat_map(corpus.keyed_texts(docs), of_document, _SCAN_SCHEMA)
 
 
 def _suspects(docs: DataFrame, colliding: DataFrame, anchors: DataFrame) -> DataFrame:
     """The texts that need a second look, with their colliding paragraphs and shared anchors."""
-    paragraphs = colliding.groupBy("_id").agg(
-        *named(paragraphs="collect_list(struct(_digest, start, end, member))")
+    paragraphs = colliding.groupBy(*KEY).agg(
+        *named(paragraphs="collect_list(struct(start, end, member))")
     )
-    wanted = checkpoint(paragraphs.join(anchors, "_id", "full"))
+    wanted = checkpoint(paragraphs.join(anchors, KEY, "full"))
     size = "64 + 48 * coalesce(array_size(paragraphs), 0) + 8 * coalesce(array_size(anchors), 0)"
     side = F.broadcast(wanted) if corpus.is_small(wanted, size) else wanted
-    return checkpoint(corpus.keyed_texts(docs).join(side, "_id"))
+    return checkpoint(corpus.keyed_texts(docs).join(side, KEY))
 
 
 def _shingle_sets(suspects: DataFrame, repeats: Repeats) -> DataFrame:
@@ -154,8 +158,7 @@ def _shingle_sets(suspects: DataFrame, repeats: Repeats) -> DataFrame:
             own = shingles[each["start"] : each["end"] - repeats.shingle_words + 1]
             yield {"member": each["member"], "shingles": distinct_values(own)}
 
-    own = suspects.selectExpr("text", "filter(paragraphs, p -> p._digest = _digest) AS paragraphs")
-    sets = flat_map(own.where("array_size(paragraphs) > 0"), of_document, _SET_SCHEMA)
+    sets = flat_map(suspects.select("text", "paragraphs").dropna(), of_document, _SET_SCHEMA)
     return checkpoint(sets.dropDuplicates(["member"]))
 
 
