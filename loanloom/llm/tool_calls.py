@@ -6,14 +6,13 @@ results that their arguments refer to, and the results follow their message in t
 Arguments are checked against the tools' JSON Schemas. Nothing is dropped for being faulty: the
 record names its problems, so that a later filter can decide.
 
-Linking and ordering work on narrow rows, and the texts join them at the end. Positions come from
-range slices and records have a bounded length, so no task holds a whole conversation.
+Linking and ordering work on narrow rows; the texts are shuffled once, into their records. Positions
+come from range slices and records have a bounded length, so no task holds a whole conversation.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
 from collections.abc import Mapping
 
 import pyarrow as pa
@@ -28,11 +27,12 @@ from loanloom.llm.batches import batch_udf
 from loanloom.llm.corpus import checkpoint
 from loanloom.llm.tool_arguments import canonical_json
 from loanloom.operators.ordered import running_totals
-from loanloom.operators.skew import HotKeys
+from loanloom.operators.skew import HotKeys, join_summary
 
+_CALL_FIELDS = ("id", "name", "arguments")
 _CALLS = "array<struct<id: string, name: string, arguments: string>>"
-_CHECKED_CALLS = """array<struct<
-    id: string, json: string, needs: array<string>, problems: array<string>>>"""
+_DEPENDENCIES = "array<struct<id: string, needs: array<string>>>"
+_RECORD = "struct<n_calls: long, n_linked: long, problems: array<string>, json: string>"
 _LAST_TURN = 2**63 - 1
 _MESSAGE = ["conversation", "turn", "digest"]
 _LINK = ["conversation", "id", "use"]
@@ -60,32 +60,33 @@ def format_conversations(
     """
     for schema in tools.values():
         tool_arguments.require_supported(schema)
-    distinct = _identified(messages).dropDuplicates(_MESSAGE)
-    checked = checkpoint(distinct.withColumn("calls", _checked(F.col("calls"), tools)))
-    placed = running_totals(
-        _linked(checked), ["place", "turn", "digest"], {"position": "1"}, ["conversation"]
+    identified = _identified(messages)
+    calls = _dependencies(F.col("calls")).alias("calls")
+    outlines = checkpoint(identified.select(*_MESSAGE, "tool_call_id", calls).distinct())
+    order = ["place", "turn", "digest"]
+    placed = running_totals(_linked(outlines), order, {"position": "1"}, ["conversation"]).select(
+        *_MESSAGE,
+        *named(
+            part=f"(position_running - 1) div {messages_per_record}",
+            entry="struct(position_running, turn, digest, is_linked, problems)",
+        ),
     )
-    entry = "struct(position_running, role, text, tool_call_id, calls.json AS calls, problems)"
+    overflow = checkpoint(placed.where("part > 0").drop("entry"))
+    texts = join_summary(identified, overflow, _MESSAGE, "left").fillna(0, "part")
+    message = "struct(turn, digest, role, text, tool_call_id, calls)"
     return (
-        checked.join(placed, _MESSAGE)
-        .groupBy("conv_id", *named(part=f"(position_running - 1) div {messages_per_record}"))
+        texts.select("conversation", "conv_id", "part", *named(message=message))
+        .unionByName(placed.select("conversation", "part", "entry"), allowMissingColumns=True)
+        .groupBy("conversation", "part")
         .agg(
             *named(
-                n_messages="count(*)",
-                n_calls="sum(size(calls))",
-                n_linked="count_if(is_linked)",
-                entries=f"sort_array(collect_list({entry}))",
+                conv_id="max(conv_id)",
+                messages="collect_set(message)",
+                entries="sort_array(collect_list(entry))",
             )
         )
-        .select(
-            "conv_id",
-            "part",
-            "n_messages",
-            "n_calls",
-            "n_linked",
-            *named(problems="flatten(entries.problems)"),
-            _record(F.col("entries")).alias("json"),
-        )
+        .withColumn("record", _record(F.col("entries"), F.col("messages"), tools))
+        .select("conv_id", "part", *named(n_messages="bigint(size(entries))"), "record.*")
     )
 
 
@@ -127,7 +128,8 @@ def _check_call(call: Mapping, tools: Mapping[str, Mapping]) -> dict:
         problems += tool_arguments.violations(arguments, tools.get(call["name"], True))
     return {
         "id": call["id"],
-        "json": canonical_json({**call, "arguments": arguments}),
+        "name": call["name"],
+        "arguments": arguments,
         "needs": sorted(set(tool_arguments.references(arguments))),
         "problems": problems,
     }
@@ -155,9 +157,9 @@ def _identified(messages: DataFrame) -> DataFrame:
     return shaped.select("*", *named(digest=f"xxhash64({content})"))
 
 
-def _linked(checked: DataFrame) -> DataFrame:
+def _linked(outlines: DataFrame) -> DataFrame:
     """Each message's key with the ``place`` where it belongs, ``is_linked`` and ``problems``."""
-    mentions = checked.selectExpr(
+    mentions = outlines.selectExpr(
         *_MESSAGE,
         """inline(concat(
             transform(calls, (c, slot) -> struct(c.id AS id, true AS is_call, slot AS slot)),
@@ -182,7 +184,7 @@ def _linked(checked: DataFrame) -> DataFrame:
             WHEN result IS NULL THEN array(concat(id, ': missing_result')) END AS problems""",
     )
 
-    needs = checked.selectExpr(*_MESSAGE, "inline(calls)").selectExpr(
+    needs = outlines.selectExpr(*_MESSAGE, "inline(calls)").selectExpr(
         *_MESSAGE, "id AS asker", "explode(needs) AS id"
     )
     first_uses = calls.where("use = 1").selectExpr("conversation", "id", "call.turn AS made_at")
@@ -192,10 +194,9 @@ def _linked(checked: DataFrame) -> DataFrame:
         .where("made_at IS NULL OR made_at >= turn")
         .selectExpr(*_MESSAGE, "array(concat_ws(': ', asker, 'unknown_dependency')) AS problems")
     )
-    own = "flatten(transform(calls, c -> transform(c.problems, p -> concat_ws(': ', c.id, p))))"
     return checkpoint(
-        checked.select(*_MESSAGE, *named(problems=own))
-        .union(of_needs)
+        outlines.select(*_MESSAGE)
+        .unionByName(of_needs, allowMissingColumns=True)
         .unionByName(of_links, allowMissingColumns=True)
         .groupBy(*_MESSAGE)
         .agg(
@@ -208,30 +209,44 @@ def _linked(checked: DataFrame) -> DataFrame:
     )
 
 
-def _checked(calls: Column, tools: Mapping[str, Mapping]) -> Column:
-    arrow_type = to_arrow_type(DataType.fromDDL(_CHECKED_CALLS))
+def _dependencies(calls: Column) -> Column:
+    arrow_type = to_arrow_type(DataType.fromDDL(_DEPENDENCIES))
 
-    @batch_udf(_CHECKED_CALLS)
-    def validate_and_order(lists: pa.Array) -> pa.Array:
-        return pa.array(
-            [each and check_calls(each, tools) for each in lists.to_pylist()], arrow_type
-        )
+    @batch_udf(_DEPENDENCIES)
+    def in_topological_order(lists: pa.Array) -> pa.Array:
+        return pa.array([each and check_calls(each, {}) for each in lists.to_pylist()], arrow_type)
 
-    return validate_and_order(calls)
+    return in_topological_order(calls)
 
 
-def _record(entries: Column) -> Column:
-    def message(entry: Mapping) -> dict:
-        fields = {"role": entry["role"], "content": entry["text"]}
-        if entry["tool_call_id"] is not None:
-            fields["tool_call_id"] = entry["tool_call_id"]
-        if entry["calls"]:
-            fields["tool_calls"] = list(map(json.loads, entry["calls"]))
-        return fields
+def _record(entries: Column, messages: Column, tools: Mapping[str, Mapping]) -> Column:
+    arrow_type = to_arrow_type(DataType.fromDDL(_RECORD))
 
-    @batch_udf("string")
-    def serialise(records: pa.Array) -> pa.Array:
-        texts = (canonical_json({"messages": list(map(message, each.as_py()))}) for each in records)
-        return pa.array(texts, pa.string())
+    @batch_udf(_RECORD)
+    def serialise(entries: pa.Array, messages: pa.Array) -> pa.Array:
+        records = (_serialise(a.as_py(), b.as_py(), tools) for a, b in zip(entries, messages))
+        return pa.array(records, arrow_type)
 
-    return serialise(entries)
+    return serialise(entries, messages)
+
+
+def _serialise(entries: list[dict], messages: list[dict], tools: Mapping[str, Mapping]) -> dict:
+    """Write the messages in the order of their entries, validating the calls on the way."""
+    by_key = {(message["turn"], message["digest"]): message for message in messages}
+    written, problems = [], []
+    for entry in entries:
+        message = by_key[entry["turn"], entry["digest"]]
+        written.append(fields := {"role": message["role"], "content": message["text"]})
+        if message["tool_call_id"] is not None:
+            fields["tool_call_id"] = message["tool_call_id"]
+        for call in check_calls(message["calls"], tools):
+            fields.setdefault("tool_calls", []).append({key: call[key] for key in _CALL_FIELDS})
+            caller = "" if call["id"] is None else f"{call['id']}: "
+            problems += [caller + problem for problem in call["problems"]]
+        problems += entry["problems"]
+    return {
+        "n_calls": sum(len(message["calls"]) for message in messages),
+        "n_linked": sum(entry["is_linked"] for entry in entries),
+        "problems": problems,
+        "json": canonical_json({"messages": written}),
+    }
