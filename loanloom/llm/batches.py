@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,26 @@ def distinct_values(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
+def python_values(array: pa.Array) -> list:
+    """Like ``to_pylist``, but column by column, which is several times as fast on nested types."""
+    kind = array.type
+    if pa.types.is_list(kind):
+        items = python_values(array.values)
+        values = [items[start:end] for start, end in pairwise(array.offsets.to_numpy().tolist())]
+    elif pa.types.is_struct(kind):
+        names = kind.names
+        values = [dict(zip(names, row)) for row in zip(*map(python_values, array.flatten()))]
+    elif pa.types.is_integer(kind):
+        values = array.fill_null(0).to_numpy().tolist()
+    elif pa.types.is_string(kind):
+        return array.to_numpy(zero_copy_only=False).tolist()
+    else:
+        return array.to_pylist()
+    for place in np.flatnonzero(array.is_null()).tolist():
+        values[place] = None
+    return values
+
+
 def batch_udf(returns: str) -> Callable:
     """Spark's ``arrow_udf`` decorator, for functions that use this package."""
     _prepare(SparkSession.active())

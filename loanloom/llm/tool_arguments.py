@@ -33,21 +33,25 @@ _STRUCTURE = {"type", "enum", "required", "properties", "additionalProperties",
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 
 
+def _number(digits: str) -> int | float:
+    if not math.isfinite(value := float(digits)):
+        raise ValueError(f"{digits} is not a finite number")
+    return int(value) if value.is_integer() and abs(value) < 2**53 else value
+
+
+_READER = json.JSONDecoder(parse_float=_number, parse_constant=_number)
+_WRITER = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+
+
 def canonical_json(value: Any) -> str:
     """One spelling per value: keys in code-point order, no spaces, and only necessary escapes."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return _WRITER.encode(value)
 
 
 def parse(text: str | None) -> Any:
     """Strict JSON, with whole numbers as integers. Raises ``ValueError`` for anything else."""
-
-    def number(digits: str) -> int | float:
-        if not math.isfinite(value := float(digits)):
-            raise ValueError(f"{digits} is not a finite number")
-        return int(value) if value.is_integer() and abs(value) < 2**53 else value
-
     try:
-        value = json.loads(text or "", parse_float=number, parse_constant=number)
+        value = _READER.decode(text or "")
         canonical_json(value).encode()
         list(references(value))
     except RecursionError as error:

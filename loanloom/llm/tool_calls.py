@@ -6,13 +6,15 @@ results that their arguments refer to, and the results follow their message in t
 Arguments are checked against the tools' JSON Schemas. Nothing is dropped for being faulty: the
 record names its problems, so that a later filter can decide.
 
-Linking and ordering work on narrow rows; the texts are shuffled once, into their records. Positions
-come from range slices and records have a bounded length, so no task holds a whole conversation.
+Linking and ordering work on narrow rows; the texts are shuffled once, into their records. Records
+have a bounded length, and a conversation that needs several is ranked in range slices, so no task
+has to hold all of it.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from collections.abc import Mapping
 
 import pyarrow as pa
@@ -23,10 +25,10 @@ from pyspark.sql.types import DataType
 
 from loanloom.functions.sql_text import named
 from loanloom.llm import tool_arguments
-from loanloom.llm.batches import batch_udf
+from loanloom.llm.batches import batch_udf, python_values
 from loanloom.llm.corpus import checkpoint
 from loanloom.llm.tool_arguments import canonical_json
-from loanloom.operators.ordered import running_totals
+from loanloom.operators.ordered import by_group_size, running_totals
 from loanloom.operators.skew import HotKeys, join_summary
 
 _CALL_FIELDS = ("id", "name", "arguments")
@@ -58,35 +60,29 @@ def format_conversations(
     null role or text is written as null. Texts are kept whole. No rows give no rows, and other
     columns are ignored.
     """
+    if messages_per_record < 1:
+        raise ValueError("a record holds at least one message")
     for schema in tools.values():
         tool_arguments.require_supported(schema)
     identified = _identified(messages)
     calls = _dependencies(F.col("calls")).alias("calls")
     outlines = checkpoint(identified.select(*_MESSAGE, "tool_call_id", calls).distinct())
-    order = ["place", "turn", "digest"]
-    placed = running_totals(_linked(outlines), order, {"position": "1"}, ["conversation"]).select(
-        *_MESSAGE,
-        *named(
-            part=f"(position_running - 1) div {messages_per_record}",
-            entry="struct(position_running, turn, digest, is_linked, problems)",
-        ),
-    )
-    overflow = checkpoint(placed.where("part > 0").drop("entry"))
-    texts = join_summary(identified, overflow, _MESSAGE, "left").fillna(0, "part")
+    notes = _link_notes(outlines)
     message = "struct(turn, digest, role, text, tool_call_id, calls)"
+    texts = identified.select(*_MESSAGE, "conv_id", *named(message=message))
+    noted = notes.select(*_MESSAGE, *named(note="struct(turn, digest, place, problem)"))
+    pieces = texts.unionByName(noted, allowMissingColumns=True)
     return (
-        texts.select("conversation", "conv_id", "part", *named(message=message))
-        .unionByName(placed.select("conversation", "part", "entry"), allowMissingColumns=True)
+        join_summary(pieces, _later_parts(outlines, notes, messages_per_record), _MESSAGE, "left")
+        .fillna(0, "part")
         .groupBy("conversation", "part")
         .agg(
             *named(
-                conv_id="max(conv_id)",
-                messages="collect_set(message)",
-                entries="sort_array(collect_list(entry))",
+                conv_id="max(conv_id)", messages="collect_set(message)", notes="collect_list(note)"
             )
         )
-        .withColumn("record", _record(F.col("entries"), F.col("messages"), tools))
-        .select("conv_id", "part", *named(n_messages="bigint(size(entries))"), "record.*")
+        .withColumn("record", _record(F.col("messages"), F.col("notes"), tools))
+        .select("conv_id", "part", *named(n_messages="bigint(size(messages))"), "record.*")
     )
 
 
@@ -153,24 +149,28 @@ def _identified(messages: DataFrame) -> DataFrame:
             calls=f"coalesce(CAST({calls} AS {_CALLS}), array())",
         ),
     )
-    content = "to_json(struct(role, text, tool_call_id, calls))"
-    return shaped.select("*", *named(digest=f"xxhash64({content})"))
+    # The hash passes over nulls, so it is also told where they are.
+    call_gaps = "transform(calls, c -> array(isnull(c.id), isnull(c.name), isnull(c.arguments)))"
+    gaps = f"isnull(role), isnull(text), isnull(tool_call_id), size(calls), {call_gaps}"
+    return shaped.select("*", *named(digest=f"xxhash64({gaps}, role, text, tool_call_id, calls)"))
 
 
-def _linked(outlines: DataFrame) -> DataFrame:
-    """Each message's key with the ``place`` where it belongs, ``is_linked`` and ``problems``."""
+def _link_notes(outlines: DataFrame) -> DataFrame:
+    """Under a message's key: the ``place`` of the call that it answers, or one ``problem``."""
     mentions = outlines.selectExpr(
         *_MESSAGE,
         """inline(concat(
             transform(calls, (c, slot) -> struct(c.id AS id, true AS is_call, slot AS slot)),
             array(struct(tool_call_id AS id, false AS is_call, -1 AS slot))))""",
     ).where("id IS NOT NULL")
+
+    def with_uses(rows: DataFrame, sliced: bool) -> DataFrame:
+        order, groups = ["turn", "digest", "slot"], ["conversation", "id", "is_call"]
+        counted = running_totals(rows, order, {"use": "1"}, groups, sliced)
+        return counted.selectExpr(*rows.columns, "use_running AS use")
+
     # Numbering the uses of an id makes the join key unique on both sides, so it cannot be skewed.
-    numbered = checkpoint(
-        running_totals(
-            mentions, ["turn", "digest", "slot"], {"use": "1"}, ["conversation", "id", "is_call"]
-        ).selectExpr(*_MESSAGE, "id", "is_call", "slot", "use_running AS use")
-    )
+    numbered = checkpoint(by_group_size(mentions, "conversation", with_uses))
     calls, results = (
         numbered.where(condition).select(*_LINK, *named(**{name: "struct(turn, digest, slot)"}))
         for name, condition in (("call", "is_call"), ("result", "NOT is_call"))
@@ -180,8 +180,8 @@ def _linked(outlines: DataFrame) -> DataFrame:
         "coalesce(result, call).turn AS turn",
         "coalesce(result, call).digest AS digest",
         "if(result IS NULL, NULL, call) AS place",
-        """CASE WHEN call IS NULL THEN array(concat(id, ': orphan_result'))
-            WHEN result IS NULL THEN array(concat(id, ': missing_result')) END AS problems""",
+        """CASE WHEN call IS NULL THEN concat(id, ': orphan_result')
+            WHEN result IS NULL THEN concat(id, ': missing_result') END AS problem""",
     )
 
     needs = outlines.selectExpr(*_MESSAGE, "inline(calls)").selectExpr(
@@ -192,21 +192,27 @@ def _linked(outlines: DataFrame) -> DataFrame:
         HotKeys.find(needs, "conversation", "id")
         .join(needs, first_uses, "left", spread_by=["turn", "digest"])
         .where("made_at IS NULL OR made_at >= turn")
-        .selectExpr(*_MESSAGE, "array(concat_ws(': ', asker, 'unknown_dependency')) AS problems")
+        .selectExpr(*_MESSAGE, "concat_ws(': ', asker, 'unknown_dependency') AS problem")
     )
-    return checkpoint(
-        outlines.select(*_MESSAGE)
-        .unionByName(of_needs, allowMissingColumns=True)
-        .unionByName(of_links, allowMissingColumns=True)
+    return checkpoint(of_links.unionByName(of_needs, allowMissingColumns=True))
+
+
+def _later_parts(outlines: DataFrame, notes: DataFrame, messages_per_record: int) -> DataFrame:
+    """The key and ``part`` of each message that its conversation's first record cannot hold."""
+    sizes = outlines.groupBy("conversation").agg(*named(n="count(*)"))
+    overlong = checkpoint(sizes.where(f"n > {messages_per_record}").select("conversation"))
+    places = notes.select(*_MESSAGE, "place").unionByName(
+        outlines.select(*_MESSAGE), allowMissingColumns=True
+    )
+    placed = (
+        join_summary(places, overlong, ["conversation"], spread_by=["turn", "digest"])
         .groupBy(*_MESSAGE)
-        .agg(
-            *named(
-                is_linked="count(place) > 0",
-                place="coalesce(min(place), struct(turn, digest, -1 AS slot))",
-                problems="sort_array(flatten(collect_list(problems)))",
-            )
-        )
+        .agg(*named(place="coalesce(min(place), struct(turn, digest, -1 AS slot))"))
     )
+    order = ["place", "turn", "digest"]
+    ranked = running_totals(placed, order, {"position": "1"}, ["conversation"])
+    part = f"(position_running - 1) div {messages_per_record}"
+    return checkpoint(ranked.select(*_MESSAGE, *named(part=part)).where("part > 0"))
 
 
 def _dependencies(calls: Column) -> Column:
@@ -214,39 +220,47 @@ def _dependencies(calls: Column) -> Column:
 
     @batch_udf(_DEPENDENCIES)
     def in_topological_order(lists: pa.Array) -> pa.Array:
-        return pa.array([each and check_calls(each, {}) for each in lists.to_pylist()], arrow_type)
+        ordered = [each and check_calls(each, {}) for each in python_values(lists)]
+        return pa.array(ordered, arrow_type)
 
     return in_topological_order(calls)
 
 
-def _record(entries: Column, messages: Column, tools: Mapping[str, Mapping]) -> Column:
+def _record(messages: Column, notes: Column, tools: Mapping[str, Mapping]) -> Column:
     arrow_type = to_arrow_type(DataType.fromDDL(_RECORD))
 
     @batch_udf(_RECORD)
-    def serialise(entries: pa.Array, messages: pa.Array) -> pa.Array:
-        records = (_serialise(a.as_py(), b.as_py(), tools) for a, b in zip(entries, messages))
-        return pa.array(records, arrow_type)
+    def serialise(messages: pa.Array, notes: pa.Array) -> pa.Array:
+        records = zip(python_values(messages), python_values(notes))
+        return pa.array((_serialise(*record, tools) for record in records), arrow_type)
+
+    return serialise(messages, notes)
 
-    return serialise(entries, messages)
 
+def _serialise(messages: list[dict], notes: list[dict], tools: Mapping[str, Mapping]) -> dict:
+    """Write the messages by turn, each result after its call, validating the calls on the way."""
+    places, noted = {}, defaultdict(list)
+    for note in notes:
+        if note["place"]:
+            places[note["turn"], note["digest"]] = tuple(note["place"].values())
+        else:
+            noted[note["turn"], note["digest"]].append(note["problem"])
 
-def _serialise(entries: list[dict], messages: list[dict], tools: Mapping[str, Mapping]) -> dict:
-    """Write the messages in the order of their entries, validating the calls on the way."""
     by_key = {(message["turn"], message["digest"]): message for message in messages}
     written, problems = [], []
-    for entry in entries:
-        message = by_key[entry["turn"], entry["digest"]]
+    for key in sorted(by_key, key=lambda key: (places.get(key, (*key, -1)), key)):
+        message = by_key[key]
         written.append(fields := {"role": message["role"], "content": message["text"]})
         if message["tool_call_id"] is not None:
             fields["tool_call_id"] = message["tool_call_id"]
-        for call in check_calls(message["calls"], tools):
-            fields.setdefault("tool_calls", []).append({key: call[key] for key in _CALL_FIELDS})
+        for call in message["calls"] and check_calls(message["calls"], tools):
+            fields.setdefault("tool_calls", []).append({name: call[name] for name in _CALL_FIELDS})
             caller = "" if call["id"] is None else f"{call['id']}: "
             problems += [caller + problem for problem in call["problems"]]
-        problems += entry["problems"]
+        problems += sorted(noted.get(key, ()))
     return {
         "n_calls": sum(len(message["calls"]) for message in messages),
-        "n_linked": sum(entry["is_linked"] for entry in entries),
+        "n_linked": len(places),
         "problems": problems,
         "json": canonical_json({"messages": written}),
     }

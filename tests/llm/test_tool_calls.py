@@ -1,11 +1,14 @@
 """Every conversation in this file is made up for the tests."""
 
 import json
+import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from loanloom.llm import tool_arguments
+from loanloom.llm.batches import python_values
 from loanloom.llm.corpus import read_table
 from loanloom.llm.tool_calls import check_calls, format_conversations
 from tests.llm.support import CLASHING_NAMES, prose, sample_rows
@@ -131,6 +134,41 @@ def test_a_very_long_conversation_continues_in_parts(spark):
     ] == ["first: missing_result"]
 
 
+def test_cutting_into_parts_changes_neither_order_nor_problems(spark):
+    draw = random.Random(0)
+    rows = []
+    for n in range(4000):
+        conv_id, turn = draw.choice([1] * 20 + [2, None]), draw.choice([None, *range(200)])
+        own, other = (f"id{draw.randrange(30)}" for _ in range(2))
+        kinds = (
+            saying(conv_id, turn, str(n)),
+            calling(conv_id, turn, call(own, other), call(f"once{n}")),
+            result(conv_id, turn, own, str(n)),
+        )
+        rows += [draw.choice(kinds)] * draw.choice([1, 1, 2])
+    whole = records(spark, rows, messages_per_record=len(rows))
+    with as_if_large_and_skewed(spark):
+        cut = records(spark, rows, messages_per_record=64)
+    assert sum(record.n_messages for record in whole.values()) == 4000
+    for (conv_id, _), record in whole.items():
+        parts = [cut[conv_id, part] for part in range(-(-record.n_messages // 64))]
+        messages = [message for part in parts for message in json.loads(part.json)["messages"]]
+        assert messages == json.loads(record.json)["messages"]
+        assert [problem for part in parts for problem in part.problems] == record.problems
+
+
+def test_messages_that_differ_only_in_which_field_is_null_stay_apart(spark):
+    rows = [saying(1, 0, "x", None), saying(1, 0, None, "x")]
+    rows += [calling(1, 0, ("x", None, None)), calling(1, 0, (None, "x", None))]
+    assert len(contents(records(spark, rows)[1, 0])) == 4
+
+
+def test_nested_arrow_values_convert_exactly():
+    rows = [[{"n": 2**62 + 1, "text": "ä", "inner": {"on": True}}, None], None, [], [{"n": None}]]
+    for array in (pa.array(rows), pa.array(rows * 2).slice(3), pa.array(rows).slice(0, 0)):
+        assert python_values(array) == array.to_pylist()
+
+
 def test_no_messages(spark):
     assert records(spark, []) == {}
 
