@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -134,22 +135,47 @@ class Encoding:
         features = named(features=f"concat({', '.join(parts)})")
         return self._with_indexes(rows, 0).select(*rows.columns, *features)
 
-    def centred_vectors(self, rows: DataFrame, sample: int) -> DataFrame:
-        """Add ``features`` to a sample's own rows: the sparse input less each number's ``centre``.
+    def covariances(self, rows: DataFrame, sample: int) -> np.ndarray:
+        """The covariance matrix of the numeric inputs over a sample's own rows, in one pass."""
+        centred = self._centred(sample)
+        if not centred:
+            return np.empty((0, 0))
+        # Row 0, for the constant factor, holds the means; the others hold the mean products.
+        factors = f"posexplode({array_of(['1D', *centred])}) AS (place, factor)"
+        moments = (
+            rows.select(*named(**centred))
+            .selectExpr("*", factors)
+            .groupBy("place")
+            .agg(*named(means=array_of(f"avg(factor * {name})" for name in centred)))
+        )
+        means, *products = (row.means for row in sorted(moments.collect()))
+        return np.array(products) - np.outer(means, means)
+
+    def centred_vectors(self, rows: DataFrame, sample: int, axes: np.ndarray) -> DataFrame:
+        """Add ``features`` to a sample's own rows: the sparse input, with the numbers turned.
 
-        The shift moves only the intercept, and keeps a fit stable where a large number hardly
-        varies. Spark ML's encoders would put every category into the plan as column metadata, so
-        the vector is built as the struct in which Spark ML stores one.
+        Each number's ``centre`` is taken off, and they are then measured along the columns of
+        ``axes``. The shift moves only the intercept, and keeps a fit stable where a large number
+        hardly varies. Spark ML's encoders would put every category into the plan as column
+        metadata, so the vector is built as the struct in which Spark ML stores one.
         """
+        centred = self._centred(sample)
         entries = {
-            str(block.start): f"{block.scaled} - {literal(block.centre)}"
-            for block in self.of_kind(NUMERIC, sample)
+            str(k): " + ".join(f"{literal(share)} * {name}" for share, name in zip(axis, centred))
+            for k, axis in enumerate(axes.T.tolist())
         }
         for block in self.of_kind(CATEGORY, sample):
             entries[f"int({block.start} + _of_{block.feature})"] = "1D"
         vector = f"""struct(0Y AS type, {self.width(sample)} AS size,
             {array_of(entries)} AS indices, {array_of(entries.values())} AS values)"""
-        return self._with_indexes(rows, sample).select(*rows.columns, *named(features=vector))
+        inputs = self._with_indexes(rows, sample).select("*", *named(**centred))
+        return inputs.select(*rows.columns, *named(features=vector))
+
+    def _centred(self, sample: int) -> dict[str, str]:
+        return {
+            f"_centred_{block.start}": f"{block.scaled} - {literal(block.centre)}"
+            for block in self.of_kind(NUMERIC, sample)
+        }
 
     def _with_indexes(self, rows: DataFrame, sample: int) -> DataFrame:
         own = self.table.where(f"sample = {sample}")

@@ -2,6 +2,10 @@
 
 Every model, however wide, is fitted by Spark ML's L-BFGS on sparse vectors. It minimises half the
 sum of the squared weights plus C times the weighted log loss; the intercept is not penalised.
+
+Amounts and payment counts are strongly correlated, which would cost L-BFGS many passes over the
+loans. So the numbers are turned to their principal axes, and the fitted weights are turned back.
+A rotation changes neither the scores nor the penalty, and so leaves the minimum where it is.
 """
 
 from __future__ import annotations
@@ -77,6 +81,14 @@ class Fit:
         return "; ".join(map(str, self.solutions.values()))
 
 
+@dataclass(frozen=True)
+class _TrainingSet:
+    """A sample's Spark ML vectors, and the axes along which they measure the numeric inputs."""
+
+    vectors: DataFrame
+    axes: np.ndarray
+
+
 def labelled(dataset: DataFrame) -> DataFrame:
     """The modelling view with the 0/1 label ``defaulted``, computed once for the passes to come."""
     return materialize(dataset.select("*", *named(defaulted=risk.defaulted("default_flag"))))
@@ -106,11 +118,14 @@ def fit_models(
     )
     sizes = [size for size in sorted(sizes) if 0 < size.ones < size.n]
     with scratch_folder(spark) as folder, background(spark) as start:
-        inputs = [start(_training_rows, rows, encoding, size, settings, folder) for size in sizes]
+        inputs = [
+            start(_training_set, rows, encoding, size, min(penalties), settings, folder)
+            for size in sizes
+        ]
         running = {}
-        for size, vectors in zip(sizes, inputs):
+        for size, training in zip(sizes, inputs):
             for card, c in enumerate(penalties, start=size.sample * len(penalties)):
-                running[card] = start(_solve, vectors.result(), encoding, size, c, settings)
+                running[card] = start(_solve, training.result(), encoding, size, c, settings)
     solutions = {card: solution.result() for card, solution in running.items()}
     return Fit(_scorecard(encoding, solutions), solutions)
 
@@ -130,9 +145,9 @@ def class_weights(rows: DataFrame) -> DataFrame:
     )
 
 
-def _training_rows(
-    rows: DataFrame, encoding: Encoding, size: Row, settings: FitSettings, folder: str
-) -> DataFrame | None:
+def _training_set(
+    rows: DataFrame, encoding: Encoding, size: Row, c: float, settings: FitSettings, folder: str
+) -> _TrainingSet | None:
     """Write a sample's rows and read them as Spark ML vectors; None if no feature has a value.
 
     A label between 0 and 1 counts as both outcomes, each with its share of the weight.
@@ -144,18 +159,36 @@ def _training_rows(
         for n_class in (size.n - size.ones, size.ones)
     )
     outcomes = f"posexplode(array((1 - label) * {say_0}, label * {say_1})) AS (label, say)"
-    vectors = encoding.centred_vectors(rows.where(f"sample = {size.sample}"), size.sample)
+    own = rows.where(f"sample = {size.sample}")
+    axes = _principal_axes(encoding.covariances(own, size.sample), 1 / (c * size.n))
+    vectors = encoding.centred_vectors(own, size.sample, axes)
     path = f"{folder}/{size.sample}"
     vectors.selectExpr("features", outcomes).where("say > 0").write.parquet(path)
     written = rows.sparkSession.read.schema(_TRAINING_ROW).parquet(escape_glob(path))
-    return written.coalesce(math.ceil(size.n / ROWS_PER_TASK))
+    return _TrainingSet(written.coalesce(math.ceil(size.n / ROWS_PER_TASK)), axes)
+
+
+def _principal_axes(covariances: np.ndarray, least_variance: float) -> np.ndarray:
+    """An orthogonal matrix whose columns decorrelate the inputs, and leave constant ones alone.
+
+    Spark ML scales every input to variance 1. Along an axis of less than ``least_variance`` that
+    would make the penalty too steep to search, so such axes share out the next wider one evenly.
+    """
+    varies = covariances.diagonal() > 0
+    variances, turned = np.linalg.eigh(covariances[np.ix_(varies, varies)])
+    blended = turned[:, : np.searchsorted(variances, least_variance) + 1]
+    even_first, _ = np.linalg.qr(np.ones((blended.shape[1], 1)), mode="complete")
+    blended[:] = blended[:, ::-1] @ even_first.T
+    axes = np.eye(len(covariances))
+    axes[np.ix_(varies, varies)] = turned
+    return axes
 
 
 def _solve(
-    vectors: DataFrame | None, encoding: Encoding, size: Row, c: float, settings: FitSettings
+    training: _TrainingSet | None, encoding: Encoding, size: Row, c: float, settings: FitSettings
 ) -> Solution:
     """Spark ML averages the loss over weights that add up to n, so its penalty is divided too."""
-    if vectors is None:
+    if training is None:
         share = 0.5 if settings.balanced else size.ones / size.n
         loss = -share * math.log(share) - (1 - share) * math.log1p(-share)
         log_odds = math.log(share / (1 - share))
@@ -166,10 +199,12 @@ def _solve(
         standardization=False,
         maxIter=settings.max_iterations,
         tol=settings.tolerance,
-    ).fit(vectors)
+    ).fit(training.vectors)
     summary = fitted.summary
     intercept, weights = fitted.intercept, fitted.coefficients.toArray().copy()
     loss = summary.objectiveHistory[-1] * c * size.n - weights @ weights / 2
+    numbers = slice(len(training.axes))
+    weights[numbers] = training.axes @ weights[numbers]
     for block in encoding.of_kind(NUMERIC, size.sample):
         intercept -= block.centre * weights[block.start]
     # Every training row has exactly one category of a feature, so moving their mean weight into

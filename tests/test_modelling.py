@@ -22,6 +22,7 @@ from loanloom.schemas import (
     LOAN_RECOVERIES,
     LOANS,
     MODEL_TERMS,
+    NUMERIC_FEATURES,
     PAYMENTS,
     REPORTING_DATE,
     SCORE_REQUESTS,
@@ -135,6 +136,38 @@ def test_a_huge_constant_feature_does_not_upset_the_fit(spark):
     assert with_it == pytest.approx(without, rel=1e-9)
 
 
+@pytest.mark.parametrize("gap", [1e-2, 1e-4, 3e-5, 1e-6, 1e-10, 0.0])
+def test_nearly_equal_features_are_fitted_to_the_minimum(spark, gap):
+    draw = np.random.default_rng(0)
+    size, apart, income = draw.normal(size=(3, 2000))
+    numbers = {"income": income, "principal": size, "goods_price": size + gap * apart}
+    label = (size + apart + draw.logistic(size=2000) > 2).astype(int)
+    loans = pd.DataFrame(numbers).reindex(columns=[*NUMERIC_FEATURES, *CATEGORICAL_FEATURES])
+    rows = spark.createDataFrame(pd.DataFrame({**numbers, "defaulted": label}))
+    penalties = (0.001, 1.0)
+    fit = fit_models(rows, Features(tuple(numbers), ()), penalties)
+    for c, solution in zip(penalties, fit.solutions.values()):
+        exact = LogisticModel(loans.assign(label=label), c)
+        weights = pd.Series([*solution.weights, solution.intercept], [*numbers, "intercept"])
+        assert solution.converged
+        assert exact.objective(weights) == pytest.approx(exact.objective(exact.weights), rel=1e-6)
+
+
+def test_a_model_of_constants_or_of_categories_alone_is_fitted(spark):
+    rows = spark.range(40).selectExpr("7 AS x", "string(id % 2) AS kind", "id % 2 AS defaulted")
+    constant, both, categories = (
+        fit_models(rows, Features(*names)).solutions[0].objective
+        for names in ((("x",), ()), (("x",), ("kind",)), ((), ("kind",)))
+    )
+    assert constant == pytest.approx(40 * math.log(2))
+    assert both == pytest.approx(categories) and both < constant
+
+
+def test_correlated_amounts_and_counts_do_not_prolong_the_fit(spark):
+    dataset = MODEL_DATASET.over(Extract(spark, shared_data("sf0.1")))
+    assert fit_models(labelled(dataset), Features.of(dataset)).solutions[0].iterations < 75
+
+
 def test_spark_ml_saves_and_applies_a_model_without_changing_a_score(spark, awkward, tmp_path):
     extract = Extract(spark, awkward)
     model, requests = Scorecard.load(extract), extract.read(SCORE_REQUESTS)
