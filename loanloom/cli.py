@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.catalogue import QUERIES
 from loanloom.functions.risk import LOSS_GIVEN_DEFAULT
+from loanloom.plans.features.stored import refresh_features
 from loanloom.plans.ingest import raw_load
 from loanloom.plans.modelling import training
 from loanloom.plans.modelling.fitting import FitSettings
@@ -94,6 +95,11 @@ def _backfill(args: Namespace) -> None:
     _print_all(backfill(_warehouse(args), applications, repayments).orderBy("batch_no"))
 
 
+def _refresh_features(args: Namespace) -> None:
+    """Merge the new payments into the stored features, which training and reports then read."""
+    refresh_features(_warehouse(args))
+
+
 def _train(args: Namespace) -> None:
     """Fit, evaluate and save the default model, and publish its scores."""
     training.train(_warehouse(args), FitSettings(missing_category=args.missing_category))
@@ -160,6 +166,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
     "load-raw": (_load_raw, (*_DESTINATION, "--landing", "--probe-headers")),
     "build": (_build, (*_DESTINATION, "--run-id", *_TYPING, "--strict", "--lgd")),
     "backfill": (_backfill, (*_DESTINATION, "--feeds", *_TYPING)),
+    "refresh-features": (_refresh_features, _DESTINATION),
     "train": (_train, (*_DESTINATION, "--missing-category")),
     "score-new": (_score_new, (*_DESTINATION, "--run-id", "--lgd")),
     "publish": (_publish, (*_DESTINATION, "--feeds", "--refresh-export")),

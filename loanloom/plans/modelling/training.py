@@ -107,7 +107,8 @@ def train(warehouse: Warehouse, settings: FitSettings = FitSettings()) -> Traini
     kept under ``reports``, carry the same label.
     """
     label = f"training-{unique_name()}"
-    dataset = views.MODEL_DATASET.read(warehouse)
+    views.MODEL_DATASET.create(warehouse)
+    dataset = views.MODEL_DATASET.over(warehouse)
     split = SplitDataset.of(dataset)
     fit = split.fit(settings)
     with_scores = fit.model.score(split.rows)

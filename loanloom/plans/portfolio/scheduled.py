@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions import risk
 from loanloom.functions.sql_text import named
+from loanloom.plans.features.stored import refresh_features
 from loanloom.plans.ingest.raw_load import load_raw
 from loanloom.plans.modelling.scorecard import Scorecard
 from loanloom.plans.modelling.training import train
@@ -31,13 +32,14 @@ def run_all(
     probe_headers: bool = False,
     lgd: float = risk.LOSS_GIVEN_DEFAULT,
 ) -> DataFrame:
-    """Load files, build the warehouse, train and publish; return the expected-loss view.
+    """Load files, build warehouse and features, train and publish; return the expected-loss view.
 
     Started again with the same ``run_id``, it goes on at the first stage that did not finish.
     """
     stages = {
         "load": lambda: load_raw(landing_path, warehouse, probe_headers),
         "build": lambda: build_from_raw(warehouse, run_id, typing, lgd=lgd),
+        "features": lambda: refresh_features(warehouse),
         "train": lambda: train(warehouse),
     }
     finished = Ledger(warehouse.spark, warehouse.path("runs"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,20 +10,29 @@ from pyspark.sql import DataFrame
 from loanloom.functions import risk
 from loanloom.functions.sql_text import literal
 from loanloom.plans.features.repayment import FEATURE_AGGREGATES
+from loanloom.plans.features.stored import current_features
 from loanloom.schemas import CLIENTS, LOANS, PAY_FEATURES, PAYMENTS, SCORES, TableSpec
 from loanloom.sources.warehouse import Tables, Warehouse
 
 
 @dataclass(frozen=True)
 class View:
-    """A query whose ``{placeholders}`` stand for the tables and views in ``inputs``."""
+    """A query whose ``{placeholders}`` stand for the tables and views in ``inputs``.
+
+    ``stored`` gives the same rows more cheaply from what a warehouse keeps, or else None.
+    """
 
     name: str
     sql: str
     inputs: Mapping[str, TableSpec | View]
+    stored: Callable[[Warehouse], DataFrame | None] | None = None
 
     def over(self, source: Tables, **instead: DataFrame) -> DataFrame:
         """The view's rows, without adding it to the catalog; ``instead`` swaps tables by name."""
+        is_swapped = any(item.name in instead for item in self.inputs.values())
+        if self.stored and isinstance(source, Warehouse) and not is_swapped:
+            if (kept := self.stored(source)) is not None:
+                return kept
 
         def rows(item: TableSpec | View) -> DataFrame:
             if isinstance(item, View):
@@ -57,6 +66,7 @@ LOAN_PAY_FEATURES = View(
     + ", ".join(f"{sql} AS {name}" for name, sql in FEATURE_AGGREGATES.items())
     + " FROM {payments} GROUP BY loan_id",
     {"payments": PAYMENTS},
+    stored=current_features,
 )
 
 # Features join first: they arrive partitioned by loan. The client join then has plain shuffles
