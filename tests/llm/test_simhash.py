@@ -97,9 +97,8 @@ def test_batches_are_recut_at_the_borders_of_groups():
         pa.record_batch({"k": pa.array(keys, pa.int64())})
         for keys in ([1, 1], [], [1, 2], [3], [3])
     ]
-    assert [
-        table["k"].to_pylist() for table in whole_groups(batches, "k")
-    ] == [[1, 1, 1], [2], [3, 3]]
+    groups = [table["k"].to_pylist() for table in whole_groups(batches, "k")]
+    assert groups == [[1, 1, 1], [2], [3, 3]]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])

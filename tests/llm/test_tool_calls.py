@@ -129,9 +129,8 @@ def test_a_very_long_conversation_continues_in_parts(spark):
     assert [found[1, part].n_messages for part in range(len(found))] == [100] * 6 + [1]
     texts = [text for part in range(7) for text in contents(found[1, part])]
     assert texts == [None, *(text for n in range(300) for text in (None, str(n)))]
-    assert [
-        problem for row in found.values() for problem in row.problems
-    ] == ["first: missing_result"]
+    problems = [problem for row in found.values() for problem in row.problems]
+    assert problems == ["first: missing_result"]
 
 
 def test_cutting_into_parts_changes_neither_order_nor_problems(spark):
@@ -176,9 +175,8 @@ def test_no_messages(spark):
 def test_calls_that_are_free_to_go_keep_their_order():
     given = [call("d", "b", "c"), call("c", "a"), call("b"), call("a"), call("e", "earlier")]
     checked = check_calls([dict(zip(("name", "id", "arguments"), each)) for each in given], TOOLS)
-    assert [
-        (each["id"], each["needs"]) for each in checked
-    ] == [*((k, []) for k in "bacd"), ("e", ["earlier"])]
+    assert [each["id"] for each in checked] == list("bacde")
+    assert [each["needs"] for each in checked] == [[], [], [], [], ["earlier"]]
 
 
 @pytest.mark.parametrize(
