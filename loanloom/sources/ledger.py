@@ -18,6 +18,8 @@ from loanloom.sources.storage import Location
 
 Details = Mapping[str, str | int]
 
+ENTRIES_PER_PAGE = 100
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -31,7 +33,10 @@ class Entry:
 
 
 class Ledger:
-    """Numbered entries, one small JSON file each. One job at a time may add to a ledger."""
+    """Numbered entries, one small JSON file each. One job at a time may add to a ledger.
+
+    Every full page of entries is also copied into one file, so a long ledger opens in few reads.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._location = Location(spark, f"{folder}/_ledger")
@@ -41,8 +46,8 @@ class Ledger:
     def entries(self) -> list[Entry]:
         """All entries, oldest first, including those that other jobs have added meanwhile."""
         with self._lock:
-            while (text := self._location.read(self._next_file())) is not None:
-                self._known.append(Entry(**json.loads(text)))
+            while (text := self._read_next()) is not None:
+                self._known += (Entry(**json.loads(line)) for line in text.splitlines())
             return list(self._known)
 
     def find(self, label: str) -> Entry | None:
@@ -59,9 +64,18 @@ class Ledger:
         """
         with self._lock:
             entry = Entry(len(self._known), action, label, folder, dict(details or {}))
-            self._location.create(self._next_file(), json.dumps(asdict(entry)))
+            self._write(f"{entry.number:08d}.json", [entry])
             self._known.append(entry)
+            if len(self._known) % ENTRIES_PER_PAGE == 0:
+                page = self._known[-ENTRIES_PER_PAGE:]
+                self._write(f"{page[0].number:08d}.page", page)
             return entry
 
-    def _next_file(self) -> str:
-        return f"{len(self._known):08d}.json"
+    def _write(self, name: str, entries: list[Entry]) -> None:
+        self._location.create(name, "\n".join(json.dumps(asdict(entry)) for entry in entries))
+
+    def _read_next(self) -> str | None:
+        """The page that starts at the next number if there is one, and else that single entry."""
+        number = len(self._known)
+        page = number % ENTRIES_PER_PAGE == 0 and self._location.read(f"{number:08d}.page")
+        return page or self._location.read(f"{number:08d}.json")
