@@ -120,9 +120,8 @@ def test_any_number_of_categories_is_encoded_without_entering_a_plan(spark):
 
 def test_loans_without_any_feature_value_get_an_intercept(spark):
     rows = spark.range(10).selectExpr("double(NULL) AS x", "int(id < 3) AS defaulted")
-    assert column(
-        fit_models(rows, Features(("x",), ())).model.score(rows), "pd_score"
-    ) == [0.5] * 10
+    scored = fit_models(rows, Features(("x",), ())).model.score(rows)
+    assert column(scored, "pd_score") == [0.5] * 10
 
 
 def test_a_huge_constant_feature_does_not_upset_the_fit(spark):

@@ -111,9 +111,8 @@ def test_a_large_archived_file_is_dealt_out_among_tasks(spread, tmp_path):
     write_table(tmp_path, LANDING_FILES, files)
     landing = open_landing(spread, str(tmp_path / "landing_files.parquet"))
     records = landing.records(landing.files()).selectExpr("*", "spark_partition_id() AS task")
-    assert records.count() == 30_003 and column(
-        records.where("is_header"), "record"
-    ) == ["A", "TARGET"]
+    assert records.count() == 30_003
+    assert column(records.where("is_header"), "record") == ["A", "TARGET"]
     assert records.where("file_id = 1").select("task").distinct().count() > 1
 
 
