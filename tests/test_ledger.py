@@ -19,7 +19,9 @@ def test_a_long_ledger_opens_by_pages(spark, tmp_path, monkeypatch):
     names, read = [], Location.read
     monkeypatch.setattr(Location, "read", lambda own, name: names.append(name) or read(own, name))
     assert Ledger(spark, str(tmp_path)).entries() == added
-    assert len(names) == 4 + 2 + 1
+    # The last name of each kind is tried and found missing.
+    pages = [f"{number:08d}.page" for number in (0, 10, 20, 30, 40)]
+    assert names == [*pages, "00000040.json", "00000041.json", "00000042.json"]
 
 
 def test_a_stop_before_a_page_is_copied_loses_no_entry(spark, tmp_path, monkeypatch):
