@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,14 @@ from loanloom.functions.sql_text import literal, named
 from loanloom.llm.batches import borders_of, map_batches, odd_numbers, whole_groups
 from loanloom.llm.components import STAR_SCHEMA, stars
 from loanloom.llm.corpus import checkpoint
+from loanloom.operators.id_filter import IdFilter
 from loanloom.operators.skew import HotKeys
 
 # A tile holds two blocks of about this many members.
 BLOCK_MEMBERS = 500
 SHINGLES_AT_A_TIME = 4096
+# A short set's buckets outweigh its text, so only this many bands lie in a shuffle at once.
+BANDS_AT_A_TIME = 6
 
 
 @dataclass(frozen=True)
@@ -60,13 +64,13 @@ class Banding:
         return lowest.sum(axis=1).view(np.int64)
 
 
-def crowds(signed: DataFrame) -> DataFrame:
+def crowds(signed: DataFrame, banding: Banding) -> DataFrame:
     """``pivot`` and ``member`` of the sets that collide, from each ``member``'s ``buckets``.
 
     A bucket's pivot is the member with the most company over all its buckets. That tends to be the
-    original among its variants, and the same one in every band.
+    original among its variants, and the same one in every band. A member may have many rows.
     """
-    entries = signed.selectExpr("member", "explode(buckets) AS bucket")
+    entries = _likely_collisions(signed, banding)
     shared = checkpoint(entries.groupBy("bucket").agg(*named(n="count(*)")).where("n > 1"))
     large = HotKeys.find(entries, "bucket")
     colliding = checkpoint(
@@ -79,6 +83,23 @@ def crowds(signed: DataFrame) -> DataFrame:
     return checkpoint(with_pivot.select("pivot", "member").distinct())
 
 
+def _likely_collisions(signed: DataFrame, banding: Banding) -> DataFrame:
+    """Distinct ``member`` and ``bucket`` of each bucket with two members, and possibly of more."""
+    firsts = range(1, len(banding.multipliers) + 1, BANDS_AT_A_TIME)
+    mixed = [
+        checkpoint(
+            signed.selectExpr("member", f"explode({bands}) AS bucket")
+            .groupBy("bucket")
+            .agg(*named(is_mixed="min(member) < max(member)"))
+            .where("is_mixed")
+        )
+        for bands in (f"slice(buckets, {first}, {BANDS_AT_A_TIME})" for first in firsts)
+    ]
+    wanted = IdFilter(reduce(DataFrame.union, mixed), "bucket")
+    entries = signed.selectExpr("member", "explode(buckets) AS bucket")
+    return checkpoint(wanted.candidates(entries).distinct())
+
+
 def verified_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs that connect the members just as all pairs of a crowd with Jaccard >= threshold would.
 

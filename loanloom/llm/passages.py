@@ -38,8 +38,8 @@ def window_anchors(hashes: np.ndarray, window_words: int) -> np.ndarray:
 
 
 def originals(scanned: DataFrame) -> DataFrame:
-    """Each distinct text that has ``anchors``, under its smallest id and with its ``n_rows``."""
-    texts = scanned.where("size(anchors) > 0").groupBy("_digest")
+    """Each distinct text that has words, under its smallest id, with ``n_rows`` and ``anchors``."""
+    texts = scanned.where("n_words > 0").groupBy("_digest")
     return checkpoint(
         texts.agg(*named(_id="min(_id)", n_rows="count(*)", anchors="first(anchors)"))
     )

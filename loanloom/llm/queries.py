@@ -71,7 +71,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the paragraphs and passages of 50 or more words that came earlier.
+    """Each text without what came earlier: any paragraph, and passages of 50 or more words.
 
     ``class_id`` is the smallest id among the document and those that it repeats.
     """

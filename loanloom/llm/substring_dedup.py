@@ -1,6 +1,6 @@
 """Removing the paragraphs and long passages that a corpus repeats.
 
-Equal paragraphs are merged first. The distinct ones are banded by MinHash, the colliding ones are
+Equal paragraphs count as one. All that have a shingle are banded by MinHash, the colliding ones are
 joined and verified by exact Jaccard similarity (``minhash``), and of each connected component only
 the earliest paragraph stays. Passages that repeat inside or across paragraphs are found by a
 sliding min-hash (``passages``).
@@ -37,9 +37,13 @@ _WORD = re.compile(rb"\S+")
 class Repeats:
     """What counts as repeated. Words are separated by ASCII white space, with A-Z lower-cased.
 
-    A paragraph is a line of at least ``min_words`` words. Two are alike if the Jaccard similarity
-    of their shingles reaches ``threshold``; a pair right at it is found with chance ``recall``,
-    closer ones more surely. A passage is ``min_words`` or more words, and must repeat exactly.
+    A paragraph is a line with any number of words. Two are alike if the Jaccard similarity of
+    their shingles reaches ``threshold``; a pair right at it is found with chance ``recall``,
+    closer ones more surely. One that is shorter than a shingle must repeat exactly. So must a
+    passage, which is ``min_words`` or more words in a row, or a whole text of any length.
+
+    A few words are easily equal by chance, as on the last line of a wrapped sentence. So repeated
+    lines go only if those in a row add up to a shingle, or are all of their text.
     """
 
     min_words: int = 50
@@ -56,7 +60,7 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     ``passage``, and ``seen_in``, the id of a document that has it earlier. Removals may overlap.
     Earlier means a smaller id and, for paragraphs, then an earlier place; a null id comes last.
 
-    Null, empty and short texts come back as they are, and texts count whole at any length. Rows
+    Null, empty and blank texts come back as they are, and texts count whole at any length. Rows
     with equal id and text are one document and each get its result. No rows give no rows, and
     other columns are ignored.
     """
@@ -85,14 +89,13 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 def find_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """One row per removal: the document's key, ``start``, ``end``, ``kind`` and ``seen_in``."""
     if not 1 <= repeats.shingle_words <= repeats.min_words:
-        raise ValueError("a shingle has at least one word, and at most those of a paragraph")
-    scanned = checkpoint(_scan(docs, repeats))
-    places = scanned.select(*KEY, F.inline("paragraphs"))
+        raise ValueError("a shingle has at least one word, and at most those of a passage")
+    banding = minhash.Banding.tuned(repeats.threshold, repeats.recall, repeats.max_hashes)
+    scanned = checkpoint(_scan(docs, repeats, banding))
+    places = scanned.select(*KEY, "n_words", F.inline("paragraphs"))
     place = "struct(_id, _digest, start, end)"
-    distinct = checkpoint(
-        places.groupBy("member").agg(*named(earliest=f"min({place})", buckets="any_value(buckets)"))
-    )
-    crowds = minhash.crowds(distinct)
+    crowds = minhash.crowds(places, banding)
+    distinct = checkpoint(places.groupBy("member").agg(*named(earliest=f"min({place})")))
     colliding = distinct.select("member", "earliest.*").join(crowds, "member", "left_semi")
     texts = passages.originals(scanned)
     suspects = _suspects(docs, colliding, passages.shared_anchors(texts))
@@ -106,6 +109,7 @@ def find_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
         HotKeys.find(places, "member")
         .join(places, keepers, spread_by=[*KEY, "start"])
         .where(f"keeper != {place}")
+        .transform(_beyond_chance, repeats.shingle_words)
         .select(*KEY, "start", "end", *named(kind="'paragraph'", seen_in=as_doc_id("keeper._id")))
     )
     of_passages = (
@@ -116,23 +120,20 @@ def find_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     return of_paragraphs.union(of_passages)
 
 
-def _scan(docs: DataFrame, repeats: Repeats) -> DataFrame:
+def _scan(docs: DataFrame, repeats: Repeats, banding: minhash.Banding) -> DataFrame:
     """Each document's anchors, and the place, identity and buckets of each of its paragraphs."""
-    banding = minhash.Banding.tuned(repeats.threshold, repeats.recall, repeats.max_hashes)
 
     def of_document(key_id: int, digest: int, text: bytes) -> Iterator[dict]:
         lines = [line.split() for line in text.lower().split(b"\n")]
         hashes = word_hashes([word for line in lines for word in line])
         shingles = run_hashes(hashes, repeats.shingle_words)
         paragraphs, end = [], 0
-        for n_words in map(len, lines):
-            start, end = end, end + n_words
-            if n_words >= repeats.min_words:
-                member = xxhash.xxh3_64_intdigest(hashes[start:end].tobytes()) - 2**63
+        for n_words in filter(None, map(len, lines)):
+            start, end, buckets = end, end + n_words, None
+            member = xxhash.xxh3_64_intdigest(hashes[start:end].tobytes()) - 2**63
+            if n_words >= repeats.shingle_words:
                 buckets = banding.buckets(shingles[start : end - repeats.shingle_words + 1])
-                paragraphs.append(
-                    {"start": start, "end": end, "member": member, "buckets": buckets}
-                )
+            paragraphs.append({"start": start, "end": end, "member": member, "buckets": buckets})
         anchors = distinct_values(passages.window_anchors(hashes, repeats.min_words))
         found = {"n_words": len(hashes), "anchors": anchors, "paragraphs": paragraphs}
         yield {"_id": key_id, "_digest": digest, **found}
@@ -162,6 +163,16 @@ def _shingle_sets(suspects: DataFrame, repeats: Repeats) -> DataFrame:
     return checkpoint(sets.dropDuplicates(["member"]))
 
 
+def _beyond_chance(repeated: DataFrame, shingle_words: int) -> DataFrame:
+    """The repeated paragraphs whose unbroken run fills a shingle, or the text's ``n_words``."""
+    words = "sum(end - start) OVER (PARTITION BY _id, _digest"
+    return (
+        repeated.select("*", *named(run=f"end - {words} ORDER BY start)"))
+        .select("*", *named(n_in_run=f"{words}, run)"))
+        .where(f"n_in_run >= least({shingle_words}, n_words)")
+    )
+
+
 def _without(text: bytes, starts: list[int], ends: list[int]) -> bytes:
     """The text less some runs of words. Where a gap closes, a line break outlives a space."""
     words = [word.span() for word in _WORD.finditer(text)]

@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pytest
@@ -25,8 +25,8 @@ def brute_force(rows):
         lines = [line.split() for line in doc[1].encode().lower().split(b"\n")]
         words, start = [word for line in lines for word in line], 0
         for line in lines:
-            if len(line) >= 50:
-                shingles = {tuple(line[k : k + 5]) for k in range(len(line) - 4)}
+            if line:
+                shingles = {tuple(line[k : k + 5]) for k in range(max(len(line) - 4, 1))}
                 paragraphs[doc, start, start + len(line)] = set(map(hash, shingles))
             start += len(line)
         for k in range(len(words) - 49):
@@ -35,9 +35,13 @@ def brute_force(rows):
     links = [
         (a, b) for a, b in combinations(paragraphs, 2) if is_alike(paragraphs[a], paragraphs[b])
     ]
+    repeated = {doc: [False] * len(doc[1].encode().split()) for doc in distinct}
     for (doc, start, end), keeper in smallest_reachable(paragraphs, links).items():
-        if keeper != (doc, start, end):
-            gone[doc].update(range(start, end))
+        repeated[doc][start:end] = [keeper != (doc, start, end)] * (end - start)
+    for doc, marks in repeated.items():
+        for is_repeated, places in groupby(range(len(marks)), marks.__getitem__):
+            if is_repeated and len(run := list(places)) >= min(5, len(marks)):
+                gone[doc].update(run)
     for doc_id, text in rows:
         removed = gone[NO_ID if doc_id is None else doc_id, text or ""]
         words = (text or "").encode().split()
@@ -72,6 +76,30 @@ def test_what_is_removed_and_how_the_gaps_close(spark):
     ]
 
 
+def test_short_paragraphs_and_short_documents_are_matched_too(spark):
+    # The texts and their edits are made up for the test. No copy has 50 equal words in a row.
+    lines, verses = [prose(n, 40) for n in range(4)], [prose(10 + n, n) for n in range(1, 7)]
+    texts = [
+        "\n".join(lines),
+        "\n".join(edited(line, 39) for line in lines),
+        "\n".join(verses),
+        "\n".join(["A new title", *verses]),
+        prose(20, 3),
+        prose(20, 3),
+        edited(lines[0], 10, 20, 30),
+        " \n",
+        " \n",
+        f"{prose(21, 12)}\n{verses[0]}\n{prose(22, 12)}\n{verses[4]}",
+    ]
+    found = remove_repeats(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    expected = [texts[0], "", texts[2], "A new title", texts[4], "", *texts[6:9]]
+    expected.append(f"{prose(21, 12)}\n{verses[0]}\n{prose(22, 12)}")
+    assert [row.text for row in found] == expected
+    assert found[1].removals == [(40 * n, 40 * n + 40, "paragraph", 0) for n in range(4)]
+    assert found[5].removals == [(0, 3, "paragraph", 4), (0, 3, "passage", 4)]
+    assert found[8].removals == []
+
+
 def test_chains_crowds_and_odd_rows_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     draw, base = random.Random(0), prose(1, 150)
     texts = [edited(base, *range(10, 10 + 12 * n, 12)) for n in range(11)]
