@@ -85,6 +85,16 @@ def inspect_files(files: DataFrame, records: DataFrame, required: Sequence[str]
     )
 
 
+def with_recorded_arrivals(files: DataFrame, arrivals: DataFrame | None) -> DataFrame:
+    """Make ``arrived_at`` sort by each file's recorded ``arrival``, and those without one last."""
+    if arrivals is None:
+        return files
+    path = ["folder", "file_name"]
+    recorded = files.join(arrivals.select(*path, "arrival"), path, "left")
+    order = "struct(arrival IS NULL, arrival, arrived_at)"
+    return recorded.select("file_id", *path, *named(arrived_at=order))
+
+
 def first_headers(inspected: DataFrame, files: DataFrame) -> Layouts:
     """Per dataset, the names in the sound file that arrived first; ``files`` has the arrivals."""
     sound = inspected.where("fault IS NULL").join(files.select("file_id", "arrived_at"), "file_id")

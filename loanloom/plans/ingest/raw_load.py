@@ -68,11 +68,16 @@ class RawLayer:
     """The raw tables and the log of every file that was loaded into them or refused.
 
     Without ``layouts``, a table that does not exist yet takes its columns from the first sound
-    file, and only files that have the id column are sound.
+    file, and only files that have the id column are sound. ``arrivals`` is as for ``load_raw``.
     """
 
-    def __init__(self, warehouse: Warehouse, layouts: Layouts | None = DELIVERED_COLUMNS):
-        self._warehouse, self._is_probing = warehouse, layouts is None
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        layouts: Layouts | None = DELIVERED_COLUMNS,
+        arrivals: DataFrame | None = None,
+    ):
+        self._warehouse, self._is_probing, self._arrivals = warehouse, layouts is None, arrivals
         self.file_log = warehouse.table(FILE_LOG)
         self.tables: dict[str, Table] = {}
         existing = (name for name in DELIVERED_COLUMNS if warehouse.has_table(raw_table(name)))
@@ -171,7 +176,8 @@ class RawLayer:
         )
         if self._is_probing and len(self.tables) < len(DELIVERED_COLUMNS):
             inspected = materialize(inspected)
-            self._open(deliveries.first_headers(inspected, landing.files()))
+            arrived = deliveries.with_recorded_arrivals(landing.files(), self._arrivals)
+            self._open(deliveries.first_headers(inspected, arrived))
         return deliveries.check_files(inspected, {**DELIVERED_COLUMNS, **self.layouts})
 
     def _stage_rows(self, dataset: str, records: DataFrame, verdicts: DataFrame) -> str:
@@ -187,17 +193,25 @@ class RawLayer:
         return self.tables[dataset].stage(rows.select("file_id", *named(**columns)))
 
 
-def load_raw(landing_path: str, warehouse: Warehouse, probe_headers: bool = False) -> DataFrame:
+def load_raw(
+    landing_path: str,
+    warehouse: Warehouse,
+    probe_headers: bool = False,
+    arrivals: DataFrame | None = None,
+) -> DataFrame:
     """Load each delivery folder's two files and report what became of every one.
 
     A faulty file adds no rows and holds up no other file. With ``probe_headers``, a raw table
     that does not exist yet gets the columns of its first sound file instead of the standard layout.
     A file that was replaced under its name is loaded as a further delivery. The report is kept as
     the table ``raw.load_report``.
+
+    Copied or unpacked files have lost their times. ``arrivals`` then tells which came first, by
+    rows of ``folder``, ``file_name`` and a sortable ``arrival``. Files that it lacks come last.
     """
     landing = open_landing(warehouse.spark, landing_path)
     chosen = deliveries.choose_files(landing.files())
-    layer = RawLayer(warehouse, None if probe_headers else DELIVERED_COLUMNS)
+    layer = RawLayer(warehouse, None if probe_headers else DELIVERED_COLUMNS, arrivals)
     layer.load(landing, chosen)
     outcomes = layer.file_log.read().select("file_id", "status", "n_rows")
     report = chosen.join(outcomes, "file_id", "left").select(

@@ -180,3 +180,16 @@ def test_nothing_is_written_without_a_landing_place_and_a_destination(spark, tmp
     with pytest.raises(ValueError, match="not set"):
         Warehouse(spark, "")
     assert os.listdir(tmp_path) == []
+
+
+def test_recorded_arrivals_outrank_file_times_in_shaping_a_table(spark, warehouse, tmp_path):
+    name = f"{APPLICATION_DATASET}.csv"
+    for folder in ["unlisted", "second", "first"]:
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / name).write_text(f"sk_id_curr,{folder}\n1,a\n")
+    arrivals = spark.createDataFrame(
+        [("first", name, 1), ("second", name, 2)], "folder string, file_name string, arrival int"
+    )
+    report = load_raw(str(tmp_path), warehouse, probe_headers=True, arrivals=arrivals)
+    assert column(report.where("status = 'loaded'"), "folder") == ["first"]
+    assert column(report.where("status = 'bad_header'"), "folder") == ["second", "unlisted"]
