@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import named
-from loanloom.operators import skew
+from loanloom.operators import sizing, skew
 from loanloom.sources.storage import materialize
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -32,11 +32,15 @@ def by_group_size(
 ) -> DataFrame:
     """Run ``compute(rows, sliced)`` on the small groups and on the large ones, and unite them.
 
-    The small groups are shuffled once, and all of ``compute``'s aggregations and windows within a
-    group then reuse that partitioning. Only the large ones pay for being sliced.
+    The small groups are shuffled once, into as many tasks as their rows need, and all of
+    ``compute``'s aggregations and windows within a group then reuse that partitioning. Only the
+    large ones pay for being sliced.
     """
     large = skew.HotKeys.find(rows, group)
-    of_small = compute(rows.where(f"NOT {large.is_hot}").repartition(group), False)
+    small = rows.where(f"NOT {large.is_hot}")
+    n_tasks = sizing.tasks_for(rows.sparkSession, large.n_rows)
+    dealt_out = small.repartition(n_tasks, group) if n_tasks else small.repartition(group)
+    of_small = compute(dealt_out, False)
     if not large.salts:
         return of_small
     return of_small.unionByName(compute(rows.where(large.is_hot), True))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import array_of, identifier, named
+from loanloom.operators import sizing
 
 SAMPLE_SHARE = 0.01
 # The sample cannot tell a key with fewer rows from chance, and no task would notice it.
@@ -31,11 +32,12 @@ class HotKeys:
 
     ``salts`` maps each one's hash to the number of pieces that its rows are split into. There are
     always fewer such values than partitions. They only steer where rows go: a join's result is the
-    same whichever values are listed.
+    same whichever values are listed. ``n_rows`` estimates the rows of all values, and is 0 for few.
     """
 
     keys: Sequence[str]
     salts: Mapping[int, int] = field(default_factory=dict)
+    n_rows: float = field(default=0, compare=False)
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: str) -> HotKeys:
@@ -45,28 +47,35 @@ class HotKeys:
     @classmethod
     def find_each(cls, rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
         """Like ``find`` for several sets of columns, from one sample."""
-        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_partitions = sizing.session_partitions(rows.sparkSession)
         # The constant is a key that every row has, so the largest count is that of all rows.
         hashes = array_of([*map(_hash, key_sets), "0L"])
-        largest = (
+        by_size = (
             rows.sample(fraction=SAMPLE_SHARE, seed=0)
             .selectExpr(f"posexplode({hashes}) AS (key_set, key_hash)")
             .groupBy("key_set", "key_hash")
             .agg(*named(n_rows=f"count(*) / {SAMPLE_SHARE}D"))
             .where(f"n_rows >= {HOT_KEY_ROWS}")
             .orderBy(F.desc("n_rows"))
-            .take(1 + n_partitions * len(key_sets))
         )
+        largest = by_size.take(1 + n_partitions * len(key_sets))
+        n_in_all = largest[0].n_rows if largest else 0
+        if (n_tasks := sizing.tasks_for(rows.sparkSession, n_in_all) or 0) > n_partitions:
+            is_cut_short = len(largest) > n_partitions * len(key_sets)
+            if is_cut_short and largest[-1].n_rows > n_in_all / n_tasks:
+                largest = by_size.take(1 + n_tasks * len(key_sets))
+            n_partitions = n_tasks
         salts: list[dict[int, int]] = [{} for _ in key_sets]
         for key_set, key_hash, n_rows in largest:
-            filled = n_partitions * n_rows / largest[0].n_rows
+            filled = n_partitions * n_rows / n_in_all
             if key_set < len(key_sets) and filled > 1:
                 salts[key_set][key_hash] = SALTS_PER_PARTITION * 2 ** math.ceil(math.log2(filled))
-        return [cls(keys, found) for keys, found in zip(key_sets, salts)]
+        return [cls(keys, found, n_in_all) for keys, found in zip(key_sets, salts)]
 
     def __or__(self, other: HotKeys) -> HotKeys:
         """The values that are hot in either of two tables."""
-        return HotKeys(self.keys, Counter(self.salts) | Counter(other.salts))
+        salts = Counter(self.salts) | Counter(other.salts)
+        return HotKeys(self.keys, salts, self.n_rows + other.n_rows)
 
     @property
     def is_hot(self) -> str:
