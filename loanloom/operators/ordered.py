@@ -52,13 +52,15 @@ def running_totals(
     amounts: Mapping[str, str],
     groups: Sequence[str] = (),
     sliced: bool = True,
+    n_rows: int = 0,
 ) -> DataFrame:
     """Add ``<name>_running`` (this row included) and ``<name>_total`` for each named amount.
 
     ``order`` lists ascending expressions that tell all rows of a group apart. Amounts must not
-    be null; the amount ``1`` yields each row's rank and its group's size.
+    be null; the amount ``1`` yields each row's rank and its group's size. Given ``n_rows``, the
+    slices are of bounded size; otherwise Spark chooses their number.
     """
-    scan = _Scan(order, groups)
+    scan = _Scan(order, groups, n_rows)
     for name, amount in amounts.items():
         running, total = f"{name}_running", f"{name}_total"
         scan.local[running] = f"sum({amount}) OVER ({scan.within_slice} {_SO_FAR})"
@@ -97,6 +99,7 @@ class _Scan:
 
     order: Sequence[str]
     groups: Sequence[str]
+    n_rows: int = 0
     local: dict[str, str] = field(default_factory=dict)
     summary: dict[str, str] = field(default_factory=dict)
     carried: dict[str, str] = field(default_factory=dict)
@@ -123,7 +126,9 @@ class _Scan:
         running total.
         """
         keys = [F.expr(key) for key in (*self.groups, *self.order)]
-        ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        n_tasks = sizing.tasks_for(rows.sparkSession, self.n_rows)
+        cut = rows.repartitionByRange(n_tasks, *keys) if n_tasks else rows.repartitionByRange(*keys)
+        ranged = cut.sortWithinPartitions(*keys)
         slices = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
         n_slices = slices.rdd.getNumPartitions()
         if n_slices <= 1:

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import named, total
+from loanloom.operators import sizing
 from loanloom.operators.ordered import running_totals
+from loanloom.sources.storage import materialize
 
 # Over a score ladder: each default beats the others below it and half of those level with it.
 AUC = """try_divide(sum(defaults * (others_running - others / 2)),
                     double(sum(defaults)) * sum(others))"""
+# Over bands of scores: each default also beats all the others in lower bands.
+_AUC_OF_BANDS = """try_divide(sum(wins + defaults * (others_running - others)),
+                              double(sum(defaults)) * sum(others))"""
+_SAMPLED_PER_BAND = 100
 
 
 def score_ladder(scored: DataFrame, groups: Sequence[str] = (), **sums: str) -> DataFrame:
@@ -25,10 +35,56 @@ def score_ladder(scored: DataFrame, groups: Sequence[str] = (), **sums: str) ->
     return running_totals(levels, ["pd_score"], {name: name for name in sums}, groups)
 
 
-def roc_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Class sizes and the area under the ROC curve per group; null if a class is empty."""
+def roc_auc(scored: DataFrame, groups: Sequence[str] = (), n_rows: int = 0) -> DataFrame:
+    """Class sizes and the area under the ROC curve per group; null if a class is empty.
+
+    If ``n_rows`` says that the rows are many, the ladder is built and totalled band by band and
+    never stored. The result is the same.
+    """
+    if n_bands := sizing.tasks_for(scored.sparkSession, n_rows):
+        bands = materialize(_band_totals(_in_bands(scored, groups, n_rows, n_bands), groups))
+        steps, auc = running_totals(bands, ["_band"], {"others": "others"}, groups), _AUC_OF_BANDS
+    else:
+        steps, auc = score_ladder(scored, groups), AUC
+    return steps.groupBy(*groups).agg(
+        *named(n_defaults=total("defaults"), n_others=total("others"), roc_auc=auc)
+    )
+
+
+def _in_bands(scored: DataFrame, groups: Sequence[str], n_rows: int, n_bands: int) -> DataFrame:
+    """Give each task a ``_band`` of neighbouring scores. A sample only decides where bands end.
+
+    A score that would fill a band by itself is counted before the shuffle.
+    """
+    # Adding zero makes -0.0 a 0.0, so that no band can end between the two.
+    rows = scored.select(
+        *groups,
+        *named(score="pd_score + 0D", defaults="int(defaulted <=> 1)"),
+        *named(others="int(defaulted <=> 0)"),
+    )
+    sample = rows.sample(fraction=min(1.0, _SAMPLED_PER_BAND * n_bands / n_rows), seed=0)
+    shares = [step / n_bands for step in range(n_bands + 1)]
+    ends = Counter(sample.approxQuantile("score", shares, 0.1 / n_bands))
+    if common := [score for score, times in ends.items() if times > 1]:
+        is_common = F.col("score").isin(common).eqNullSafe(True)
+        rows = rows.where(~is_common).union(_levels(rows.where(is_common), groups))
+    splits = sorted({-math.inf, 0.0, *ends, math.inf})
+    banding = Bucketizer(splits=splits, inputCol="score", outputCol="_band", handleInvalid="keep")
+    banded = banding.transform(rows).withColumn("_band", F.expr("int(_band)"))
+    return banded.repartitionById(len(splits), "_band")
+
+
+def _band_totals(banded: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group and band: the class sizes, and the defaults' ``wins`` within the band."""
+    band = [*groups, "_band"]
+    so_far = f"OVER (PARTITION BY {', '.join(band)} ORDER BY score ROWS UNBOUNDED PRECEDING)"
     return (
-        score_ladder(scored, groups)
-        .groupBy(*groups)
-        .agg(*named(n_defaults=total("defaults"), n_others=total("others"), roc_auc=AUC))
+        _levels(banded, band)
+        .select("*", *named(wins=f"defaults * (sum(others) {so_far} - others / 2)"))
+        .groupBy(*band)
+        .agg(*named(defaults="sum(defaults)", others="sum(others)", wins="sum(wins)"))
     )
+
+
+def _levels(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys, "score").agg(*named(defaults="sum(defaults)", others="sum(others)"))

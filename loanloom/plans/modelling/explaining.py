@@ -8,6 +8,7 @@ from loanloom.functions import risk
 from loanloom.functions.sql_text import array_of, listed, literal, named
 from loanloom.operators.ordered import running_totals
 from loanloom.operators.ranking import roc_auc
+from loanloom.operators.sizing import partitioned
 from loanloom.operators.split import SEED
 from loanloom.plans.features.distributions import Features
 from loanloom.plans.modelling.scorecard import Scorecard
@@ -57,25 +58,31 @@ def permutation_importance(
             *named(defaulted=risk.defaulted("default_flag"), points=array_of(parts.values())),
         )
     )
+    n_loans = loans.count()
+    n_places = n_loans * (n_shuffles + 1)
+
+    def join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+        return partitioned(left, n_places, key).join(partitioned(right, n_places, key), key)
+
     # Ordering 0 lines the loans up, and every other ordering hands each place in line a donor.
     orderings = loans.select("loan_id", *named(shuffle=f"explode(sequence(0, {n_shuffles}))"))
     orderings = orderings.select("*", *named(draw=f"xxhash64({seed}, shuffle, loan_id)"))
-    places = running_totals(orderings, ["draw"], {"place": "1"}, ["shuffle"])
-    lined_up = places.where("shuffle = 0").select("place_running", "loan_id").join(loans, "loan_id")
-    donors = places.where("shuffle > 0").join(loans, "loan_id")
+    places = running_totals(orderings, ["draw"], {"place": "1"}, ["shuffle"], n_rows=n_places)
+    line = places.where("shuffle = 0").select("place_running", "loan_id")
+    lined_up = join(line, loans, "loan_id")
+    donors = join(places.where("shuffle > 0"), loans, "loan_id")
+    lent = donors.selectExpr("place_running", "shuffle", "points AS lent")
     swapped = {name: f"if(swap = {k}, lent[{k}], points[{k}])" for k, name in enumerate(parts)}
     shuffled = (
-        lined_up.join(
-            donors.selectExpr("place_running", "shuffle", "points AS lent"), "place_running"
-        )
+        join(lined_up, lent, "place_running")
         .selectExpr("*", "posexplode(lent) AS (swap, borrowed)")
         .select("defaulted", "shuffle", "swap", *named(pd_score=model.probability(swapped)))
     )
     unchanged = {name: f"points[{k}]" for k, name in enumerate(parts)}
     scored = loans.select("defaulted", *named(pd_score=model.probability(unchanged)))
-    base_auc = f"double({literal(roc_auc(scored).first().roc_auc)})"
+    base_auc = f"double({literal(roc_auc(scored, n_rows=n_loans).first().roc_auc)})"
     drops = (
-        roc_auc(shuffled, ["shuffle", "swap"])
+        roc_auc(shuffled, ["shuffle", "swap"], n_loans * n_shuffles * len(parts))
         .groupBy("swap")
         .agg(*named(drops=f"sort_array(collect_list({base_auc} - roc_auc))"))
     )

@@ -316,6 +316,16 @@ def test_shuffles_repeat_and_leave_a_constant_feature_alone(spark):
     assert sorted(again.collect()) == [constant, signal]
 
 
+def test_importances_do_not_depend_on_the_size_of_tasks(spark, monkeypatch):
+    dataset = spark.range(400).selectExpr(
+        "id AS loan_id", "id AS signal", "id % 3 AS noise", "int(id % 150 > 90) AS default_flag"
+    )
+    model = numeric_model(spark, {"signal": 0.01, "noise": 0.5})
+    expected = sorted(explaining.permutation_importance(dataset, model).collect())
+    monkeypatch.setattr("loanloom.operators.sizing.ROWS_PER_TASK", 200)
+    assert sorted(explaining.permutation_importance(dataset, model).collect()) == expected
+
+
 @pytest.mark.parametrize(
     ("feature", "values"),
     [("gender", "'M', 'F'"), ("region_rating", "3, 1"), ("income", "41000.1, 250000.7")],

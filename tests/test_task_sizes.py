@@ -2,7 +2,8 @@
 
 import pytest
 
-from loanloom.operators import sizing, skew
+from loanloom.operators import ranking, sizing, skew
+from loanloom.operators.ordered import running_totals
 from loanloom.plans.features import delinquency
 from tests.support import assert_same_rows
 
@@ -45,3 +46,22 @@ def test_the_arrears_of_many_loans_take_many_tasks(small_tasks):
 def test_every_key_that_overfills_a_task_is_hot(small_tasks):
     hot = skew.HotKeys.find(payments_of(small_tasks, 10, 2 * ROWS_PER_TASK), "loan_id")
     assert (len(hot.salts), hot.n_rows) == (10, 20 * ROWS_PER_TASK)
+
+
+def test_a_long_ranking_takes_many_slices(small_tasks):
+    ranked = running_totals(small_tasks.range(4000), ["id"], {"rank": "1"}, n_rows=4000)
+    assert fullest_task(ranked) < 2 * ROWS_PER_TASK
+    assert ranked.where("rank_running = id + 1").count() == 4000
+
+
+@pytest.mark.parametrize("groups", [[], ["segment"]])
+def test_the_auc_of_many_rows_is_exact_in_small_bands(small_tasks, groups):
+    odd = "array(NULL, double('NaN'), double('inf'), double('-inf'), 0D, -0D)[int(id % 6)]"
+    scored = small_tasks.range(4000).selectExpr(
+        "nullif(id % 5, 0) AS segment",
+        "int(pmod(hash(id), 7) < 2) AS defaulted",
+        f"CASE WHEN id < 90 THEN {odd} WHEN id < 2000 THEN 0.5D ELSE id % 700 / 700 END pd_score",
+    )
+    expected = ranking.roc_auc(scored, groups).collect()
+    assert set(ranking.roc_auc(scored, groups, n_rows=4000).collect()) == set(expected)
+    assert fullest_task(ranking._in_bands(scored, groups, 4000, 20)) < 2 * ROWS_PER_TASK
