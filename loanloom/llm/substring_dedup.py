@@ -6,7 +6,8 @@ the earliest paragraph stays. Passages that repeat inside or across paragraphs a
 sliding min-hash (``passages``).
 
 One pass over the corpus makes all signatures. Only the documents with a collision are looked at
-again, and only their colliding paragraphs' shingles are ever shuffled.
+again, and only their colliding paragraphs' shingles are ever shuffled. A bitmap of ids keeps the
+other texts out of the joins, so these stay where they are read.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from loanloom.llm import corpus, minhash, passages
 from loanloom.llm.batches import batch_udf, distinct_values, flat_map, run_hashes, word_hashes
 from loanloom.llm.components import smallest_in_component
 from loanloom.llm.corpus import KEY, as_doc_id, checkpoint
+from loanloom.operators.id_filter import IdFilter
 from loanloom.operators.skew import HotKeys
 
 _SCAN_SCHEMA = """_id long, _digest long, n_words int, anchors array<long>,
@@ -69,8 +71,12 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
         .groupBy(*KEY)
         .agg(*named(removals="sort_array(collect_set(struct(start, end, kind, seen_in)))"))
     )
-    texts = docs.selectExpr("doc_id", "string(text) AS text")
-    joined = corpus.with_findings(texts, by_document, "left", "64 + 72 * size(removals)")
+    texts = docs.select("doc_id", *named(text="string(text)", _id=corpus.DOCUMENT_KEY["_id"]))
+    repeating = IdFilter(by_document, "_id")
+    untouched = repeating.rest(texts).select("doc_id", "text", *named(removals="array()"))
+    joined = corpus.with_findings(
+        repeating.candidates(texts).drop("_id"), by_document, "left", "64 + 72 * size(removals)"
+    )
 
     @batch_udf("binary")
     def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
@@ -83,7 +89,7 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
         "doc.doc_id",
         F.coalesce(left, "doc.text").alias("text"),
         *named(removals="coalesce(removals, array())"),
-    )
+    ).union(untouched)
 
 
 def find_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -149,7 +155,7 @@ def _suspects(docs: DataFrame, colliding: DataFrame, anchors: DataFrame) -> Data
     wanted = checkpoint(paragraphs.join(anchors, KEY, "full"))
     size = "64 + 48 * coalesce(array_size(paragraphs), 0) + 8 * coalesce(array_size(anchors), 0)"
     side = F.broadcast(wanted) if corpus.is_small(wanted, size) else wanted
-    return checkpoint(corpus.keyed_texts(docs).join(side, KEY))
+    return checkpoint(IdFilter(wanted, "_id").candidates(corpus.keyed_texts(docs)).join(side, KEY))
 
 
 def _shingle_sets(suspects: DataFrame, repeats: Repeats) -> DataFrame:

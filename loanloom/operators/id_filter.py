@@ -51,6 +51,10 @@ class IdFilter:
         """All rows with a listed id, and possibly others."""
         return rows.where(self._in_range).join(self._words, self._passes, "left_semi")
 
+    def rest(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that ``candidates`` leaves out. None of them has a listed id."""
+        return rows.join(self._words, self._passes & F.expr(self._in_range), "left_anti")
+
 
 def _ranges(words: DataFrame) -> list[tuple[int, int]]:
     """Ids within about 1% of each other are taken together first: at most 8,200 stretches."""

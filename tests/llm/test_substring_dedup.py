@@ -160,3 +160,20 @@ def test_the_query_on_sample_tables(spark):
     for row in result.collect():
         assert row.n_removed_words == len(dict(rows)[row.doc_id].split()) - len(row.text.split())
         assert row.has_duplicate == (row.n_removed_words > 0) and row.class_id <= row.doc_id
+
+
+def test_texts_without_repeats_stay_out_of_the_join_with_the_removals(spread, monkeypatch):
+    texts = [(n, " ".join(f"w{n}x{k}" for k in range(8))) for n in range(40)]
+    rows = [*texts, (40, texts[0][1]), (40, "a text of its own"), (None, texts[1][1]), (41, None)]
+    joined, with_findings = [], corpus.with_findings
+
+    def recording(docs, *arguments):
+        joined.extend(row.doc_id for row in docs.collect())
+        return with_findings(docs, *arguments)
+
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(corpus, "with_findings", recording)
+    left = remove_repeats(spread.createDataFrame(rows, "doc_id long, text string"))
+    expected = [*texts, (40, ""), (40, "a text of its own"), (None, ""), (41, None)]
+    assert sorted((row[:2] for row in left.collect()), key=repr) == sorted(expected, key=repr)
+    assert sorted(joined, key=repr) == [40, 40, None]
