@@ -18,6 +18,7 @@ from loanloom.functions import csv_text
 from loanloom.functions.sql_text import listed, named
 from loanloom.operators.id_filter import IdFilter
 from loanloom.schemas import LANDING_FILES
+from loanloom.sources import mounted
 from loanloom.sources.csv_files import content_digests, read_records
 from loanloom.sources.storage import Location, escape_glob, materialize
 
@@ -133,6 +134,8 @@ def open_landing(spark: SparkSession, path: str) -> Landing:
     location = _existing(spark, path)
     if _is_archive(path):
         return ArchiveLanding(spark.read.schema(LANDING_FILES.ddl).parquet(escape_glob(path)))
+    if mounted.is_mounted(location.uri()) and location.is_folder():
+        return FolderLanding(mounted.list_files(spark, location.uri()), location.uri())
     return FolderLanding(materialize(_list_files(spark, location)), location.uri())
 
 

@@ -99,6 +99,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.getFileStatus(self._path).isDirectory()
+
     def absolute(self) -> str:
         """The path with its file system's scheme, for use from any process."""
         return self._files.makeQualified(self._path).toString()

@@ -5,11 +5,13 @@ from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from loanloom.plans.ingest import deliveries
 from loanloom.plans.ingest.raw_load import LOAD_REPORT, RawLayer, load_raw
 from loanloom.plans.warehouse.incremental import build_from_raw
 from loanloom.schemas import APPLICATION_DATASET, DELIVERED_COLUMNS, LANDING_FILES, PAYMENT_DATASET
+from loanloom.sources import mounted
 from loanloom.sources.csv_files import read_records
 from loanloom.sources.landing import open_landing
 from loanloom.sources.warehouse import Warehouse
@@ -21,6 +23,7 @@ from tests.support import (
     assert_same_rows,
     column,
     settings,
+    stop,
     write_table,
 )
 
@@ -193,3 +196,19 @@ def test_recorded_arrivals_outrank_file_times_in_shaping_a_table(spark, warehous
     report = load_raw(str(tmp_path), warehouse, probe_headers=True, arrivals=arrivals)
     assert column(report.where("status = 'loaded'"), "folder") == ["first"]
     assert column(report.where("status = 'bad_header'"), "folder") == ["second", "unlisted"]
+
+
+def test_tasks_list_the_same_files_as_the_readers_of_spark(spark, tmp_path, monkeypatch):
+    root = tmp_path / "landing 100%"
+    folders = ["", "_late/.dot/day=1", "a [1], %41 + {b}", "é\u00a0\u3000?#^`|<>", "!$&'();@~"]
+    for folder in folders:
+        deliver(root, folder, "SK_ID_CURR\n1\n")
+        deliver(root, folder, "", "installments_payments.csv")
+    for name in ["_SUCCESS", ".hidden", "application_train.csv._COPYING_"]:
+        deliver(root, "unfinished", "1", name)
+    with monkeypatch.context() as patch:
+        patch.setattr(mounted, "is_mounted", lambda _: False)
+        expected = open_landing(spark, str(root)).files().collect()
+    monkeypatch.setattr(DataFrameReader, "load", stop)
+    assert_same_rows(open_landing(spark, str(root)).files().collect(), expected)
+    assert len(expected) == 2 * len(folders)
