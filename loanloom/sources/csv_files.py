@@ -18,6 +18,7 @@ from loanloom.operators.skew import HotKeys, join_summary
 from loanloom.sources.storage import escape_glob, materialize
 
 _BROKEN_RECORD = literal('"')
+_LINE = r"(?!\z)([^\n]*+)\n?"
 
 
 def read_records(spark: SparkSession, paths: Sequence[str], file_id: str) -> DataFrame:
@@ -52,6 +53,27 @@ def content_digests(spark: SparkSession, paths: Sequence[str], file_id: str) ->
     )
 
 
+def records_of_whole_files(files: DataFrame) -> DataFrame:
+    """Like ``read_records``, for small files that are rows of ``file_id`` and ``content``."""
+    split = f"posexplode({csv_text.records('string(content)')}) AS (position, record)"
+    records = files.selectExpr("file_id", split)
+    return records.selectExpr("file_id", "position = 0 AS is_header", "record")
+
+
+def digests_of_whole_files(files: DataFrame) -> DataFrame:
+    """The very hashes of ``content_digests``, for rows of ``file_id`` and ``content``."""
+    # Latin-1 has a character for every byte, so even bytes that are no UTF-8 reach the hash.
+    unmarked = "if(substring(content, 1, 3) = X'EFBBBF', substring(content, 4), content)"
+    split = rf"posexplode(regexp_extract_all(decode({unmarked}, 'ISO-8859-1'), r'{_LINE}', 1))"
+    text = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+    of_line = f"xxhash64(encode({text}, 'ISO-8859-1'), length(line) + 1)"
+    return (
+        files.selectExpr("file_id", f"{split} AS (line_no, line)")
+        .groupBy("file_id")
+        .agg(*named(of_lines=f"bit_xor(xxhash64(bigint(line_no), {of_line}))"))
+    )
+
+
 def _read_lines(spark: SparkSession, paths: Sequence[str], file_id: str) -> DataFrame:
     """``block`` and ``line_no`` order a file's lines.
 

@@ -7,6 +7,7 @@ their files and hand out the records of chosen files as ``file_id, is_header, re
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count, takewhile
 from urllib.parse import unquote
@@ -18,8 +19,7 @@ from loanloom.functions import csv_text
 from loanloom.functions.sql_text import listed, named
 from loanloom.operators.id_filter import IdFilter
 from loanloom.schemas import LANDING_FILES
-from loanloom.sources import mounted
-from loanloom.sources.csv_files import content_digests, read_records
+from loanloom.sources import csv_files, mounted
 from loanloom.sources.storage import Location, escape_glob, materialize
 
 _LARGE_FILE_BYTES = 1 << 20
@@ -92,7 +92,7 @@ class FolderLanding:
     def with_digests(self, files: DataFrame) -> DataFrame:
         """Add ``place`` and ``digest``, which tell whether a path's content has really changed."""
         own = self._identified().join(files, "file_id")
-        lines = content_digests(files.sparkSession, self._paths(files), self._id_in_scans)
+        lines = self._read(files, csv_files.digests_of_whole_files, csv_files.content_digests)
         return own.join(lines, "file_id", "left").select(
             *files.columns,
             *named(place=f"xxhash64({self._below_root('uri')})", digest="xxhash64(size, of_lines)"),
@@ -103,13 +103,21 @@ class FolderLanding:
         return self.records(files).where("is_header").select("file_id", "record")
 
     def records(self, files: DataFrame) -> DataFrame:
-        """All records of these files, which are read in parallel blocks."""
-        return read_records(files.sparkSession, self._paths(files), self._id_in_scans)
+        """All records of these files. Large ones are read in parallel blocks."""
+        return self._read(files, csv_files.records_of_whole_files, csv_files.read_records)
 
-    def _paths(self, files: DataFrame) -> list[str]:
-        """Spark's readers take a list of paths. It has those of one load, not of all deliveries."""
+    def _read(self, files: DataFrame, whole: Callable, in_blocks: Callable) -> DataFrame:
+        """Unite what ``whole`` makes of small mounted files and ``in_blocks`` of all others."""
+        spark = files.sparkSession
         wanted = self._identified().join(files.select("file_id"), "file_id", "left_semi")
-        return [unquote(row.uri) for row in wanted.select("uri").collect()]
+        if not mounted.is_mounted(self.root_uri):
+            return in_blocks(spark, _paths(wanted), self._id_in_scans)
+        wanted = materialize(wanted)
+        is_large = F.col("size") > min(_LARGE_FILE_BYTES, _block_bytes(spark))
+        contents = mounted.read_files(wanted.where(~is_large))
+        found = whole(contents.select(*named(file_id=self._file_id(*_FILE_METADATA)), "content"))
+        large = _paths(wanted.where(is_large))
+        return found.union(in_blocks(spark, large, self._id_in_scans)) if large else found
 
     def _identified(self) -> DataFrame:
         return self.entries.select("*", *named(file_id=self._file_id(*_FILE_METADATA)))
@@ -176,6 +184,16 @@ def _list_files(spark: SparkSession, root: Location) -> DataFrame:
     return filled.union(listed(spark, uri=empty, size=[0] * len(empty), modified=times))
 
 
+def _paths(files: DataFrame) -> list[str]:
+    """Spark's readers take a list of paths. It has those of one load, not of all deliveries."""
+    return [unquote(row.uri) for row in files.select("uri").collect()]
+
+
+def _block_bytes(spark: SparkSession) -> int:
+    units = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return units.byteStringAsBytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+
+
 def _existing(spark: SparkSession, path: str) -> Location:
     if not path:
         raise ValueError("the landing place is not set")

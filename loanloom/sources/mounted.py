@@ -27,6 +27,8 @@ _MOUNTED = re.compile(r"file:(//)?(?=/(?!/))")
 _ENCODED = re.compile(r'[\x00-\x20"#%<>?\[\\\]^`{|}\x7f-\x9f\s]')
 _STATUS = "uri string, size long, modified long"
 _FILES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 2 << 20
+_BYTES_PER_TASK = 16 << 20
 
 
 def is_mounted(uri: str) -> bool:
@@ -49,6 +51,30 @@ def list_files(spark: SparkSession, root_uri: str) -> DataFrame:
     return reduce(DataFrame.union, depths)
 
 
+def read_files(files: DataFrame) -> DataFrame:
+    """``uri, size, modified, content`` of small files, from their listed ``uri`` and ``size``."""
+    spark = files.sparkSession
+    ship_library(spark)
+    n_files, n_bytes = files.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    n_at_once = min(n_files, spark.sparkContext.defaultParallelism)
+    dealt_out = files.select("uri").repartition(max(n_at_once, 1 + n_bytes // _BYTES_PER_TASK))
+    return dealt_out.mapInArrow(_read_files, f"{_STATUS}, content binary")
+
+
+def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, n_bytes = [], 0
+    for path in _paths(batches):
+        with open(path, "rb") as file:
+            content = file.read()
+            held.append({**_status(path, os.fstat(file.fileno())), "content": content})
+        n_bytes += len(content)
+        if n_bytes >= _BYTES_PER_BATCH or len(held) >= _FILES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held)
+
+
 def _list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     entries = (entry for folder in _paths(batches) for entry in _entries(folder))
     for some in batched(entries, _FILES_PER_BATCH):

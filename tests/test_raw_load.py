@@ -212,3 +212,22 @@ def test_tasks_list_the_same_files_as_the_readers_of_spark(spark, tmp_path, monk
     monkeypatch.setattr(DataFrameReader, "load", stop)
     assert_same_rows(open_landing(spark, str(root)).files().collect(), expected)
     assert len(expected) == 2 * len(folders)
+
+
+def test_small_files_read_whole_give_the_same_records_and_digests(spark, tmp_path, monkeypatch):
+    mark = "\N{BYTE ORDER MARK}"
+    texts = ["", "\n", mark, "A\n1", f"{mark}A\r\n\r\né\r\n", 'A\n"1\r\n2"\nA\n\n', f"{mark}\nA"]
+    for number, text in enumerate(texts):
+        deliver(tmp_path, f"drop {number}", text)
+    (tmp_path / "latin.csv").write_bytes(b"A\ncaf\xe9\n")
+    landing = open_landing(spark, str(tmp_path))
+
+    def read():
+        return [step(landing.files()).collect() for step in (landing.records, landing.with_digests)]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(mounted, "is_mounted", lambda _: False)
+        in_blocks = read()
+    monkeypatch.setattr(DataFrameReader, "text", stop)
+    for actual, expected in zip(read(), in_blocks):
+        assert_same_rows(actual, expected)
