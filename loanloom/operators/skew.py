@@ -122,6 +122,22 @@ class HotKeys:
             keys.append("_salt")
         return _join_on(rows, lookup, keys, how, nulls_match).drop("_salt")
 
+    def join_many(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Like ``join``, for rows too many and too wide to be sorted in the tasks that read them.
+
+        The hot rows stay where they are and get their few lookup rows by broadcast. The others are
+        joined in as many tasks as they need.
+        """
+        usual = (
+            sizing.partitioned(side.where(f"NOT {self.is_hot}"), self.n_rows, *self.keys)
+            for side in (rows, lookup)
+        )
+        joined = _join_on(*usual, self.keys, how, nulls_match=False)
+        if not self.salts:
+            return joined
+        hot = rows.where(self.is_hot), F.broadcast(lookup.where(self.is_hot))
+        return joined.union(_join_on(*hot, self.keys, how, nulls_match=False))
+
     def mark(self, rows: DataFrame, lookup: DataFrame, flag: str) -> DataFrame:
         """Add the column ``flag``: whether a lookup with one row per key has the row's key."""
         joined = self.join(rows, lookup.selectExpr(*self.keys, f"1 AS {flag}"), "left")

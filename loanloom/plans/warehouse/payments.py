@@ -12,6 +12,7 @@ from loanloom.functions.sql_text import any_null, named
 from loanloom.operators.concurrency import side_by_side
 from loanloom.operators.constraints import with_new_keys
 from loanloom.operators.id_filter import IdFilter
+from loanloom.operators.sizing import partitioned
 from loanloom.operators.skew import HotKeys
 from loanloom.schemas import PAYMENT_MATCH_KEY, PAYMENT_VALUES
 from loanloom.sources.tables import Table
@@ -54,6 +55,11 @@ class Delivery:
             lambda: _hot_loans_and_keys(self._comparable(payments)),
         )
 
+    @property
+    def n_rows(self) -> float:
+        """An estimate of the number of delivered payments, for sizing shuffles."""
+        return self._hot[0].n_rows
+
     def new_payments(self, loans: DataFrame, stored: DataFrame) -> DataFrame:
         """The payments of known loans whose match key is not stored yet, in one shuffle.
 
@@ -77,8 +83,9 @@ class Delivery:
         )
         so_far = f"OVER (PARTITION BY loan_id, slice ORDER BY {key}, kind ROWS UNBOUNDED PRECEDING)"
         last_stored = f"last(if(kind = {_STORED}, struct({key}), NULL), true) {so_far}"
-        new = (
-            sliced.unionByName(known, allowMissingColumns=True)
+        together = sliced.unionByName(known, allowMissingColumns=True)
+        new = self._counted(
+            partitioned(together, by_loan.n_rows, "loan_id", "slice")
             .select("*", *named(first_kind=f"first(kind) {so_far}", last_stored=last_stored))
             .where(f"kind = {_OFFERED} AND first_kind = {_LOAN}")
             .where(f"NOT last_stored <=> struct({key})")
@@ -88,13 +95,13 @@ class Delivery:
             copied = history.where(by_key.is_hot).distinct()
             unseen = by_key.join(offered.where(by_key.is_hot), copied, "left_anti")
             of_known = by_loan.join(unseen, self._loan_ids(loans), "left_semi")
-            new = new.unionByName(of_known, allowMissingColumns=True)
-        return self._restored(new.distinct() if self.rules.collapse_repeats else new).drop("slice")
+            new = new.unionByName(self._counted(of_known), allowMissingColumns=True)
+        return self._restored(new).drop("slice")
 
     def without_loan(self, loans: DataFrame) -> DataFrame:
         """The delivered payments whose id is not among the loans, those without one included."""
         by_loan, _ = self._hot
-        return by_loan.join(self.payments, self._loan_ids(loans), "left_anti")
+        return by_loan.join_many(self.payments, self._loan_ids(loans), "left_anti")
 
     def marked(self, loans: DataFrame, stored: DataFrame) -> DataFrame:
         """All payments, with whether their loan ``is_known`` and their match key ``is_stored``."""
@@ -107,6 +114,9 @@ class Delivery:
         """Drop most rows of loans that do not occur in the delivery, and none of those that do."""
         return self._own_loans.candidates(rows)
 
+    def _counted(self, new: DataFrame) -> DataFrame:
+        return new.distinct() if self.rules.collapse_repeats else new
+
     def _loan_ids(self, loans: DataFrame) -> DataFrame:
         return self.relevant(loans).select("loan_id")
 

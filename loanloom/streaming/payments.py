@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from loanloom.functions.sql_text import money_total, named
 from loanloom.operators.concurrency import side_by_side
 from loanloom.operators.id_filter import IdFilter
+from loanloom.operators.sizing import partitioned
 from loanloom.operators.skew import join_summary
 from loanloom.plans.features import repayment
-from loanloom.plans.warehouse.payments import Delivery, MatchRules, with_payment_ids
+from loanloom.plans.warehouse.payments import IDEMPOTENT, Delivery, with_payment_ids
 from loanloom.plans.warehouse.typed_rows import RAW_NUMBER_TYPES, typed_payments
 from loanloom.plans.warehouse.views import View
 from loanloom.schemas import (
@@ -59,11 +60,12 @@ def load_payments(runner: StreamRunner, raw_payments: DataFrame) -> DataFrame:
     table = warehouse.table(PAYMENTS)
 
     def append(batch: DataFrame, label: str) -> None:
-        delivery = Delivery(typed_payments(batch), MatchRules(nulls_match=True))
+        delivery = Delivery(typed_payments(batch), IDEMPOTENT)
         loans = materialize(delivery.relevant(warehouse.read(LOANS)).select("loan_id"))
         stored = materialize(delivery.relevant(table.marked(f"{name}/", "is_own")))
         offered = delivery.new_payments(loans, stored.where("NOT is_own"))
-        new = _distinct_except(offered, stored.where("is_own")).sortWithinPartitions("loan_id")
+        own = stored.where("is_own")
+        new = _except(offered, own, delivery.n_rows + own.count()).sortWithinPartitions("loan_id")
         unknown = delivery.without_loan(loans).select(*batch.columns)
         side_by_side(
             warehouse.spark,
@@ -75,11 +77,13 @@ def load_payments(runner: StreamRunner, raw_payments: DataFrame) -> DataFrame:
     return table.marked(f"{name}/", "is_own").where("is_own").drop("is_own")
 
 
-def _distinct_except(offered: DataFrame, appended: DataFrame) -> DataFrame:
-    """As one aggregation, so that copies of a payment collapse before they are shuffled."""
+def _except(offered: DataFrame, appended: DataFrame, n_rows: float) -> DataFrame:
+    """Neither side has copies of a payment, so their ``n_rows`` spread evenly over the tasks."""
+    both = offered.selectExpr(*PAYMENT_VALUES, "true AS is_new").union(
+        appended.selectExpr(*PAYMENT_VALUES, "false")
+    )
     return (
-        offered.selectExpr(*PAYMENT_VALUES, "true AS is_new")
-        .union(appended.selectExpr(*PAYMENT_VALUES, "false"))
+        partitioned(both, n_rows, *PAYMENT_VALUES)
         .groupBy(*PAYMENT_VALUES)
         .agg(*named(is_new="every(is_new)"))
         .where("is_new")

@@ -5,7 +5,10 @@ import pytest
 from loanloom.operators import ranking, sizing, skew
 from loanloom.operators.ordered import running_totals
 from loanloom.plans.features import delinquency
-from tests.support import assert_same_rows
+from loanloom.plans.warehouse.payments import IDEMPOTENT, Delivery
+from loanloom.schemas import LOANS, PAYMENT_FEED
+from loanloom.streaming.queries import stream_payments_load
+from tests.support import assert_same_rows, physical_plan, write_table
 
 ROWS_PER_TASK = 200
 
@@ -65,3 +68,32 @@ def test_the_auc_of_many_rows_is_exact_in_small_bands(small_tasks, groups):
     expected = ranking.roc_auc(scored, groups).collect()
     assert set(ranking.roc_auc(scored, groups, n_rows=4000).collect()) == set(expected)
     assert fullest_task(ranking._in_bands(scored, groups, 4000, 20)) < 2 * ROWS_PER_TASK
+
+
+def test_a_large_delivery_is_matched_in_many_tasks(small_tasks):
+    payments, loans = payments_of(small_tasks, 1000, 4), small_tasks.range(500).toDF("loan_id")
+    delivery = Delivery(payments, IDEMPOTENT)
+    new = delivery.new_payments(loans, payments.where("instalment_no = 1"))
+    for rows, n_rows in [(new, 1500), (delivery.without_loan(loans), 2000)]:
+        assert rows.count() == n_rows
+        assert fullest_task(rows) < ROWS_PER_TASK
+
+
+def test_a_large_streamed_batch_is_appended_once_by_many_tasks(small_tasks, tmp_path):
+    sent = [(str(n % 500), str(n // 500), "30", "30", "10", "9") for n in range(2000)]
+    write_table(tmp_path, LOANS, [(loan, loan) for loan in range(500)])
+    write_table(tmp_path, PAYMENT_FEED, [*sent, *sent[:300], *[sent[0]] * 500])
+    appended = stream_payments_load(small_tasks, str(tmp_path))
+    actual = appended.select("loan_id", "instalment_no").collect()
+    assert_same_rows(actual, [(n % 500, n // 500) for n in range(2000)])
+    assert len(appended.inputFiles()) >= len(sent) / ROWS_PER_TASK
+
+
+def test_pooled_accounts_are_set_aside_without_sorting_the_scanned_rows(small_tasks):
+    payments = payments_of(small_tasks, 1000, 4)
+    pooled = "CASE WHEN loan_id < 400 THEN nullif(loan_id % 3, 2) ELSE loan_id END AS loan_id"
+    payments = payments.selectExpr(*payments.columns[1:], pooled)
+    unknown = Delivery(payments).without_loan(small_tasks.range(1, 900).toDF("loan_id"))
+    assert physical_plan(unknown).count("Sort [") == 2
+    expected = payments.where("loan_id IS NULL OR loan_id NOT BETWEEN 1 AND 899")
+    assert_same_rows(unknown.collect(), expected.collect())
