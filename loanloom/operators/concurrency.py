@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -36,3 +37,16 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with background(spark) as start:
         running = [start(action) for action in actions]
     return [action.result() for action in running]
+
+
+class Once:
+    """A result that the first thread to ask works out while the others wait. No error is kept."""
+
+    def __init__(self):
+        self._lock, self._is_done, self._result = Lock(), False, None
+
+    def result(self, action: Callable[[], Any]) -> Any:
+        with self._lock:
+            if not self._is_done:
+                self._result, self._is_done = action(), True
+            return self._result

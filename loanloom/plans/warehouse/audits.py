@@ -11,8 +11,9 @@ from loanloom.functions.sql_text import as_rows, literal, money_total, named, to
 from loanloom.operators.id_filter import bit_of, word_of
 from loanloom.operators.skew import HotKeys, join_summary
 from loanloom.plans.warehouse.payments import HAS_NULL_KEY, Delivery
-from loanloom.schemas import CLIENT_VALUES, LOAN_VALUES, PAYMENT_VALUES, TableSpec
+from loanloom.schemas import CLIENT_VALUES, LOAN_VALUES, PAYMENT_VALUES
 from loanloom.sources.storage import materialize
+from loanloom.sources.tables import Table
 
 
 def orphans(payments: DataFrame, screened: DataFrame, loans: DataFrame) -> DataFrame:
@@ -116,22 +117,28 @@ def payments_per_loan(loans: DataFrame, payments: DataFrame) -> DataFrame:
     return loans.select("loan_id", "client_id").join(totals, "loan_id", "left").fillna(0)
 
 
-def growth(spec: TableSpec, before: DataFrame, between: DataFrame, after: DataFrame) -> DataFrame:
-    """What two loads added to a table, from its three states, and how many ids it has then."""
-    words = after.groupBy(*named(word=word_of(spec.key))).agg(
-        *named(n_rows="count(*)", n_ids=f"bit_count(bit_or({bit_of(spec.key)}))")
+def growth(table: Table, before: int, between: int, after: int) -> DataFrame:
+    """What two loads added to a table, from its three versions, and how many ids it has then.
+
+    Each version of an append-only table holds the one before, so one pass over the last will do.
+    """
+    parts = {
+        "n_stored": table.read(before),
+        "n_first": table.appended_between(before, between),
+        "n_second": table.appended_between(between, after),
+    }
+    ids = (
+        rows.select(*named(id=table.spec.key, part=str(index)))
+        for index, rows in enumerate(parts.values())
     )
+    counts = {name: f"count_if(part = {index})" for index, name in enumerate(parts)}
     return (
-        words.agg(*named(n_final=total("n_rows"), n_distinct_ids=total("n_ids")))
-        .withColumn("n_stored", before.selectExpr("count(*)").scalar())
-        .withColumn("n_between", between.selectExpr("count(*)").scalar())
-        .selectExpr(
-            f"{literal(spec.name)} AS table_name",
-            "n_stored",
-            "n_between - n_stored AS n_first",
-            "n_final - n_between AS n_second",
-            "n_final",
-            "n_distinct_ids",
+        reduce(DataFrame.union, ids)
+        .groupBy(*named(word=word_of("id")))
+        .agg(*named(**counts, n_ids=f"bit_count(bit_or({bit_of('id')}))"))
+        .select(
+            *named(table_name=literal(table.spec.name), **{name: total(name) for name in parts}),
+            *named(n_final=total(" + ".join(parts)), n_distinct_ids=total("n_ids")),
         )
     )
 

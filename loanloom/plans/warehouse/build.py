@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import Future
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 
-from loanloom.operators.concurrency import background
+from loanloom.operators.concurrency import Once, background
 from loanloom.plans.warehouse import applications, views
 from loanloom.plans.warehouse.payments import Delivery, MatchRules, with_payment_ids
 from loanloom.plans.warehouse.typed_rows import TypingRules, typed_applications, typed_payments
 from loanloom.schemas import APPLICATION_FEED, CLIENTS, LOANS, PAYMENT_FEED, PAYMENTS, TableSpec
 from loanloom.sources.extract import Extract
 from loanloom.sources.storage import materialize
+from loanloom.sources.tables import key_filter
 from loanloom.sources.warehouse import StagedInsert, Warehouse
 
 
@@ -39,6 +42,7 @@ class Load:
     raw_applications: DataFrame
     raw_payments: DataFrame | None = None
     rules: LoadRules = LoadRules()
+    _prepared: dict[str, Once] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def of_feeds(
@@ -48,6 +52,15 @@ class Load:
         raw = feeds.read(APPLICATION_FEED), feeds.read(PAYMENT_FEED)
         return cls(warehouse, load_id, *raw, rules)
 
+    def again(self, warehouse: Warehouse, load_id: str) -> Load:
+        """A further load of the same raw rows, which need not be screened or looked over again.
+
+        All of them are offered once more, and matched against what the warehouse holds by then.
+        """
+        repeated = replace(self, warehouse=warehouse, load_id=load_id)
+        repeated._prepared.update(self._prepared)
+        return repeated
+
     @property
     def quarantine(self) -> TableSpec:
         """The table of rejected applications, which keeps all their raw columns."""
@@ -74,7 +87,7 @@ class Load:
         if not pending:
             return []
         with background(self.warehouse.spark) as start:
-            screening = start(materialize, applications.screen(self._typed_applications()))
+            screening = start(self._once, "screened", self._screened)
             writes = [start(self._stage_one, spec, screening) for spec in pending]
         return [write.result() for write in writes]
 
@@ -83,13 +96,22 @@ class Load:
         if spec == PAYMENTS:
             rows = self._new_payments(screening)
         elif spec == self.quarantine:
-            rows = applications.rejects(self._typed_applications(), screening.result())
+            typed, screened = self._typed_applications(), screening.result()
+            rows = self._once("rejects", lambda: applications.rejects(typed, screened))
         else:
             screened = screening.result()
-            stored = self.warehouse.table(spec).read_for(screened)
+            ids = self._once("ids", lambda: key_filter(screened, "loan_id"))
+            stored = self.warehouse.table(spec).read_for(ids)
             rows = applications.absent_from(self._offered_to(spec, screened), stored, spec)
         return self.warehouse.stage(spec, rows)
 
+    def _once(self, name: str, prepare: Callable[[], Any]) -> Any:
+        """Only for what follows from the raw rows alone, since ``again`` hands it on."""
+        return self._prepared.setdefault(name, Once()).result(prepare)
+
+    def _screened(self) -> DataFrame:
+        return materialize(applications.screen(self._typed_applications()))
+
     def _typed_applications(self) -> DataFrame:
         return typed_applications(self.raw_applications, self.rules.typing)
 
@@ -101,7 +123,7 @@ class Load:
     def _new_payments(self, screening: Future[DataFrame]) -> DataFrame:
         """The delivery is looked over while the applications are still being screened."""
         typed = typed_payments(self.raw_payments, self.rules.typing)
-        delivery = Delivery(typed, self.rules.matching)
+        delivery = self._once("delivery", lambda: Delivery(typed, self.rules.matching))
         table, loans = self.warehouse.table(PAYMENTS), delivery.relevant(self.warehouse.read(LOANS))
         loans = applications.loan_ids_after_load(screening.result(), loans)
         return with_payment_ids(delivery.new_payments(loans, table.read()), table)

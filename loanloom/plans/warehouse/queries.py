@@ -129,12 +129,14 @@ def warehouse_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     extract, warehouse = open_trial(spark, data_dir)
     specs = (CLIENTS, LOANS, PAYMENTS)
-    snapshots = [[warehouse.read(spec) for spec in specs]]
-    for load_id in (FIRST_LOAD, SECOND_LOAD):
-        Load.of_feeds(extract, warehouse, load_id).run()
-        snapshots.append([warehouse.read(spec) for spec in specs])
-        warehouse = warehouse.reopened()
-    return reduce(DataFrame.unionByName, map(audits.growth, specs, *snapshots))
+    tables = [warehouse.table(spec) for spec in specs]
+    before = [table.version for table in tables]
+    load = Load.of_feeds(extract, warehouse, FIRST_LOAD)
+    load.run()
+    between = [table.version for table in tables]
+    load.again(warehouse.reopened(), SECOND_LOAD).run()
+    after = [table.version for table in tables]
+    return reduce(DataFrame.unionByName, map(audits.growth, tables, before, between, after))
 
 
 def warehouse_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,11 @@ CREATE, APPEND, UPSERT, REPLACE = "create", "append", "upsert", "replace"
 UPSERTS_BEFORE_COMPACTION = 16
 
 
+def key_filter(rows: DataFrame, key: str) -> IdFilter:
+    """The ids in column ``key``, for ``read_for`` of any table, whatever its own key is called."""
+    return IdFilter(rows.selectExpr(f"{key} AS _key"), "_key")
+
+
 class Table:
     """Opens the table in ``folder``, creating it if absent. An existing one is never altered.
 
@@ -59,13 +64,18 @@ class Table:
         """The rows that are committed now, or that were at an earlier version."""
         return self._rows(self._live(version))
 
-    def read_for(self, rows: DataFrame) -> DataFrame:
+    def read_for(self, rows: DataFrame | IdFilter) -> DataFrame:
         """The committed rows that have the key of one of these rows, and possibly some more.
 
         The rest is dropped before upserts are resolved, so a small change to a large table does
-        not shuffle all of it.
+        not shuffle all of it. Several reads can share the rows' ``key_filter``.
         """
-        return self._rows(self._live(), IdFilter(rows, self.spec.key).candidates)
+        keys = rows if isinstance(rows, IdFilter) else key_filter(rows, self.spec.key)
+
+        def narrowed(stored: DataFrame) -> DataFrame:
+            return keys.candidates(stored.selectExpr("*", f"{self.spec.key} AS _key")).drop("_key")
+
+        return self._rows(self._live(), narrowed)
 
     def history(self) -> DataFrame:
         """All rows of an append-only table, each with the ``commit_no`` that added it."""
