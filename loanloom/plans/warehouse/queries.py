@@ -106,8 +106,9 @@ def payments_load_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     extract, warehouse = open_trial(spark, data_dir)
     rules = LoadRules(matching=IDEMPOTENT)
-    Load.of_feeds(extract, warehouse, FIRST_LOAD, rules).insert(CLIENTS, LOANS, PAYMENTS)
-    Load.of_feeds(extract, warehouse, SECOND_LOAD, rules).insert(PAYMENTS)
+    load = Load.of_feeds(extract, warehouse, FIRST_LOAD, rules)
+    load.insert(CLIENTS, LOANS, PAYMENTS)
+    load.again(warehouse, SECOND_LOAD).insert(PAYMENTS)
     return warehouse.table(PAYMENTS).appended().drop("payment_id")
 
 

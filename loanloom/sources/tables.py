@@ -21,6 +21,8 @@ from loanloom.sources.ledger import Details, Entry, Ledger
 from loanloom.sources.storage import escape_glob, unique_name
 
 CREATE, APPEND, UPSERT, REPLACE = "create", "append", "upsert", "replace"
+# The detail in which a commit may give the highest key of its rows, or 0.
+HIGHEST_ADDED = "highest_added"
 
 # Readers resolve upserts by key. This many are merged into one, and so are this many merged ones,
 # which keeps the folders few without ever rewriting the rows that no upsert touched.
@@ -96,14 +98,25 @@ class Table:
         return is_committed
 
     def highest_key(self) -> int:
-        """The highest key, or 0. The next commit notes it, so that no file is searched twice."""
+        """The highest key, or 0. The next commit notes it, so that no file is searched twice.
+
+        The files of a checked insert are not searched at all, since the check has seen their keys.
+        """
         live = self._live()
         noted = [e.details for e in live[1:] if "highest_key" in e.details]
         known = noted[-1] if noted else {"highest_key": 0, "as_of": -1}
-        since = self.staged(*(e.folder for e in live if e.folder and e.number > known["as_of"]))
-        highest = since.selectExpr(f"greatest(max({self.spec.key}), {known['highest_key']}L)")
-        self._highest = {"highest_key": highest.first()[0], "as_of": live[-1].number}
-        return self._highest["highest_key"]
+        since = [e for e in live if e.folder and e.number > known["as_of"]]
+        highest = max([known["highest_key"], *(e.details.get(HIGHEST_ADDED, 0) for e in since)])
+        if unseen := [e.folder for e in since if HIGHEST_ADDED not in e.details]:
+            sought = self.staged(*unseen).selectExpr(f"greatest(max({self.spec.key}), {highest}L)")
+            highest = sought.first()[0]
+        self._highest = {"highest_key": highest, "as_of": live[-1].number}
+        return highest
+
+    @property
+    def numbered_from(self) -> int | None:
+        """The last answer of ``highest_key``, above which new rows are numbered, if any."""
+        return self._highest.get("highest_key")
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows, matched by column name, to a new folder that no reader sees yet."""

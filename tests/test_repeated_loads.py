@@ -3,13 +3,15 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from loanloom.operators.constraints import ConstraintViolation, enforce
 from loanloom.operators.id_filter import IdFilter
 from loanloom.plans.warehouse import applications, audits, queries
 from loanloom.plans.warehouse.build import Load
 from loanloom.schemas import APPLICATION_FEED, CLIENTS, LOANS, PAYMENT_FEED, PAYMENTS
 from loanloom.sources.warehouse import open_trial
-from tests.support import assert_same_rows, column, frame, physical_plan, write_table
+from tests.support import assert_same_rows, column, frame, physical_plan, stop, write_table
 
 
 @pytest.fixture
@@ -65,3 +67,51 @@ def test_growth_is_counted_in_one_pass_even_with_null_and_repeated_ids(spark, wa
     assert plan.count("FileScan") == plan.count("(1 paths)") == 3 and "Subquery" not in plan
     assert tuple(growth.first()) == ("clients", 4, 3, 2, 9, 4)
     assert tuple(audits.growth(table, 0, 0, 0).first()) == ("clients", 0, 0, 0, 0, 0)
+
+
+def test_two_idempotent_loads_look_over_each_feed_once(spark, lender, calls):
+    added = queries.payments_load_idempotent(spark, lender)
+    assert_same_rows(added.collect(), [(2, 1, 0, 0, None, None, 0), (2, 2, *[None] * 5)])
+    assert calls == {"screenings": 1, "bitmaps": 2}
+
+
+def metered(rows):
+    """The rows, and a count of how many of them tasks have read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+    passes = F.udf(lambda: n_read.add(1) or True, "boolean").asNondeterministic()
+    return rows.where(passes()), n_read
+
+
+def test_newly_numbered_rows_are_checked_in_one_pass(spark):
+    rows, n_read = metered(frame(spark, PAYMENTS, [(6, 900), (70, 900)]))
+    stored, loans = frame(spark, PAYMENTS, [(5, 900)]), frame(spark, LOANS, [(900, 1)])
+    assert enforce(rows, PAYMENTS, stored, {"loan_id": loans}, numbered_from=5) == 70
+    assert n_read.value == 2
+
+
+def test_an_empty_insert_reads_nothing_that_is_stored(spark):
+    stored, n_read = metered(frame(spark, PAYMENTS, [(5, 1)]))
+    assert enforce(frame(spark, PAYMENTS, []), PAYMENTS, stored, {"loan_id": stored}) is None
+    assert n_read.value == 0
+
+
+@pytest.mark.parametrize("numbered_from", [None, 0, 5, 99])
+def test_a_mistaken_start_of_the_numbers_changes_no_verdict(spark, numbered_from):
+    def check(*keys):
+        rows, stored = frame(spark, CLIENTS, zip(keys)), frame(spark, CLIENTS, [(5,)])
+        return enforce(rows, CLIENTS, stored, numbered_from=numbered_from)
+
+    assert check(-(2**63), 7) == 7
+    for keys, rule in [((5, 7), "repeated"), ((7, 7), "repeated"), ((None,), "missing")]:
+        with pytest.raises(ConstraintViolation, match=f"{rule} client_id"):
+            check(*keys)
+
+
+def test_checked_inserts_are_not_searched_for_the_highest_key(spark, warehouse, monkeypatch):
+    for label, keys in enumerate([[-4], [9, 2], [], [8]]):
+        warehouse.insert(CLIENTS, frame(spark, CLIENTS, zip(keys)), str(label))
+    reopened = warehouse.reopened().table(CLIENTS)
+    monkeypatch.setattr(reopened, "staged", stop)
+    assert reopened.highest_key() == 9
+    warehouse.table(CLIENTS).append(frame(spark, CLIENTS, [(12,)]), "unchecked")
+    assert warehouse.table(CLIENTS).highest_key() == 12
