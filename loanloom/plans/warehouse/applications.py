warehouse_backfill: shuffle each feed once, by loan

Symptom: A backfill of 0.08 GB wrote and read 245 MB of shuffle.
Evidence: Each step partitioned anew. Applications moved three times (55 MB). Payments moved by loan (83 MB), then by match key (92 MB), and the resent keys came back in a broadcast that grew with the input (17 MB).
Fix: Each feed is partitioned by loan once, and its aggregations, window and joins reuse that. The payment tasks follow the row count. A pooled account is sliced by match key; an id with very many applications and mass copies of one payment are still combined or salted first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1094 -> 952 s, shuffle 4.52 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.29 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 535 -> 502 MB; at 6 GB of input CPU 4365 -> 3359 s, shuffle 29.46 -> 9.65 GB, spill 0.00 -> 0.00 GB, read 6.72 -> 7.78 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 1065 -> 980 s, shuffle 4.38 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.33 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 535 -> 502 MB.

@@ -24,7 +24,7 @@ def screen(applications: DataFrame, loads: Sequence[str] = ()) -> DataFrame:
     """
     version = f"struct({', '.join(_VALUES)})"
     return (
-        applications.groupBy(*loads, "loan_id")
+        applications.groupBy("loan_id", *loads)
         .agg(
             *named(conflict=f"min({version}) != max({version})", too_long=f"any({_TOO_LONG})"),
             *named(**_smallest(applications, _VALUES)),

@@ -7,6 +7,7 @@ minimum. A backlog of a hundred deliveries so costs as much as one build of the
 
 from __future__ import annotations
 
+import operator
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame
 from loanloom.functions.sql_text import money_total, named, total
 from loanloom.operators.concurrency import side_by_side
 from loanloom.operators.id_filter import IdFilter
+from loanloom.operators.ordered import by_group_size
+from loanloom.operators.sizing import tasks_for
 from loanloom.operators.skew import HotKeys, join_summary
 from loanloom.plans.warehouse.applications import screen
 from loanloom.plans.warehouse.payments import HAS_NULL_KEY, with_payment_ids
@@ -41,6 +44,7 @@ APPLIED_BATCHES = TableSpec(
 
 # Stands for "stored already": lower than any batch number.
 _BEFORE_ALL = f"{-(2**32)}L"
+_KEY_WITHIN_LOAN = ", ".join(PAYMENT_MATCH_KEY[1:])
 
 
 def backfill(warehouse: Warehouse, applications: DataFrame, payments: DataFrame) -> DataFrame:
@@ -57,7 +61,7 @@ def backfill(warehouse: Warehouse, applications: DataFrame, payments: DataFrame)
     clients, loans, stored = (table.read() for table in tables)
 
     firsts = materialize(_first_accepted(applications, clients, loans))
-    outcomes = _payment_outcomes(payments, firsts.where("new_loan"), loans, stored)
+    outcomes = materialize(_payment_outcomes(payments, firsts.where("new_loan"), loans, stored))
     totals = _batch_totals(applications, firsts, outcomes)
     added = outcomes.where("outcome = 'added'")
     record_folder, *inserts = side_by_side(
@@ -73,13 +77,17 @@ def backfill(warehouse: Warehouse, applications: DataFrame, payments: DataFrame)
 
 
 def _first_accepted(applications: DataFrame, clients: DataFrame, loans: DataFrame) -> DataFrame:
-    """Each id's earliest accepted version, and whether it is a new client and a new loan."""
+    """Each id's earliest accepted version, and whether it is a new client and a new loan.
+
+    All steps share one shuffle by id. An id with very many rows is screened before it is shuffled.
+    """
+    with_id = applications.where("loan_id IS NOT NULL")
     return (
-        screen(applications, ["batch_no"])
+        by_group_size(with_id, "loan_id", lambda rows, _: screen(rows, ["batch_no"]))
         .where("accepted")
         .groupBy("loan_id")
-        .agg(*named(first="min_by(struct(*), batch_no)"))
-        .select("first.*")
+        .agg(*named(first="min_by(struct(* EXCEPT (loan_id)), batch_no)"))
+        .select("loan_id", "first.*")
         .join(clients.selectExpr("client_id AS loan_id", "1 AS old_client"), "loan_id", "left")
         .join(loans.selectExpr("loan_id", "1 AS old_loan"), "loan_id", "left")
         .select("*", *named(new_client="old_client IS NULL", new_loan="old_loan IS NULL"))
@@ -90,26 +98,60 @@ def _payment_outcomes(
     payments: DataFrame, new_loans: DataFrame, loans: DataFrame, stored: DataFrame
 ) -> DataFrame:
     """Mark each payment as 'orphaned', 'known' or 'added' in its batch."""
+    own_loans = IdFilter(payments, "loan_id")
     booked = new_loans.selectExpr("loan_id", "bigint(batch_no) AS booked_in").union(
-        loans.selectExpr("loan_id", _BEFORE_ALL)
+        own_loans.candidates(loans).selectExpr("loan_id", _BEFORE_ALL)
     )
-    placed = materialize(HotKeys.find(payments, "loan_id").join(payments, booked, "left"))
-    history = IdFilter(placed, "loan_id").candidates(stored)
-    sent_again = materialize(
-        placed.where("booked_in <= batch_no")
-        .selectExpr(*PAYMENT_MATCH_KEY, "bigint(batch_no) AS batch_no")
-        .union(history.selectExpr(*PAYMENT_MATCH_KEY, _BEFORE_ALL))
+    history = (
+        own_loans.candidates(stored)
         .where(f"NOT {HAS_NULL_KEY}")
-        .groupBy(*PAYMENT_MATCH_KEY)
-        .agg(*named(stored_in="min(batch_no)", last_in="max(batch_no)"))
-        .where("stored_in < last_in")
-        .drop("last_in")
+        .selectExpr(*PAYMENT_MATCH_KEY, f"{_BEFORE_ALL} AS batch_no")
+    )
+    hot = (HotKeys.find_each(rows, ["loan_id"], PAYMENT_MATCH_KEY) for rows in (payments, history))
+    by_loan, by_key = map(operator.or_, *hot)
+    sent = payments.unionByName(history, allowMissingColumns=True)
+    placed = _placed(sent.where(f"NOT {by_key.is_hot}"), booked, by_loan).unionByName(
+        _placed_copies(sent.where(by_key.is_hot), booked, by_loan)
+    )
+    outcome = f"""CASE WHEN booked_in IS NULL OR booked_in > batch_no THEN 'orphaned'
+                       WHEN {HAS_NULL_KEY} THEN 'added'
+                       WHEN first_in = {_BEFORE_ALL} OR last_in >= booked_in THEN 'known'
+                       ELSE 'added' END"""
+    return placed.select(*named(batch_no="int(batch_no)", outcome=outcome), *PAYMENT_VALUES)
+
+
+def _placed(sent: DataFrame, booked: DataFrame, by_loan: HotKeys) -> DataFrame:
+    """The delivered payments with their earlier batches and their loan's batch, in one shuffle.
+
+    A pooled account is cut into slices by match key, which keeps the rows of each key together.
+    """
+    keys, n_slices = ["loan_id", "slice"], by_loan.n_salts
+    sent = sent.select("*", *named(slice=f"int(pmod(xxhash64({_KEY_WITHIN_LOAN}), {n_slices}))"))
+    booked = booked.select("*", *named(slice=f"explode(sequence(0, {n_slices} - 1))"))
+    # A task holds two sorts at once, so it gets half the usual number of rows.
+    n_tasks = tasks_for(sent.sparkSession, 2 * by_loan.n_rows)
+    dealt_out = sent.repartition(n_tasks, *keys) if n_tasks else sent.repartition(*keys)
+    return _delivered(_with_earlier(dealt_out, *keys)).join(booked, keys, "left").drop("slice")
+
+
+def _placed_copies(sent: DataFrame, booked: DataFrame, by_loan: HotKeys) -> DataFrame:
+    """Like ``_placed``, for keys with too many rows for a task. One row stands for each batch."""
+    keys = [*PAYMENT_MATCH_KEY, "batch_no"]
+    earlier = materialize(_with_earlier(sent.select(*keys).distinct(), "loan_id"))
+    return by_loan.join(join_summary(_delivered(sent), earlier, keys, "left"), booked, "left")
+
+
+def _with_earlier(sent: DataFrame, *loan: str) -> DataFrame:
+    """Add the first and the last batch, before a row's own, that had its match key."""
+    before = f"""OVER (PARTITION BY {", ".join(loan)}, {_KEY_WITHIN_LOAN} ORDER BY batch_no
+                       RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    return sent.select(
+        "*", *named(first_in=f"min(batch_no) {before}", last_in=f"max(batch_no) {before}")
     )
-    outcome = """CASE WHEN booked_in IS NULL OR booked_in > batch_no THEN 'orphaned'
-                      WHEN stored_in < batch_no THEN 'known'
-                      ELSE 'added' END"""
-    matched = join_summary(placed, sent_again, PAYMENT_MATCH_KEY, "left")
-    return matched.select(*payments.columns, *named(outcome=outcome))
+
+
+def _delivered(sent: DataFrame) -> DataFrame:
+    return sent.where(f"NOT batch_no <=> {_BEFORE_ALL}")
 
 
 def _batch_totals(applications: DataFrame, firsts: DataFrame, outcomes: DataFrame) -> DataFrame:
